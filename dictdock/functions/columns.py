@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    """A column, given itself or by name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -25,8 +25,8 @@ def minimal_line(cells: Column | str) -> Column:
         quoted = F.concat(F.lit('"'), _doubled_quotes(cell), F.lit('"'))
         return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(cell)
 
-    line = F.array_join(F.transform(cells, written), ",", "")
-    return F.concat(F.regexp_replace(line, r"\A\z", '""'), F.lit("\r\n"))
+    line = F.concat(F.array_join(F.transform(cells, written), ",", ""), F.lit("\r\n"))
+    return F.when((F.array_size(cells) == 1) & (F.array_join(cells, "") == ""), '""\r\n').otherwise(line)
 
 
 def split_rows(content: Column) -> Column:

@@ -7,7 +7,7 @@ Spark's own casts accept far more (``1.0d``, ``2022-7-4``, ``yes``), so every ca
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dictdock.functions.columns import let
+from dictdock.functions.columns import as_column, let
 from dictdock.functions.text import matches, stripped
 
 INTEGER = "[+-]?[0-9]+"
@@ -32,10 +32,11 @@ _CAST_FORMS = {
 def read_as(text: Column | str, data_type: str) -> Column:
     """Read text as a Spark SQL type such as ``int`` or ``decimal(10,2)``. Strings stay as they are."""
     if data_type == "string":
-        return F.col(text) if isinstance(text, str) else text
+        return as_column(text)
     value = stripped(text)
     if data_type.startswith("decimal"):
-        return _decimal(value, data_type)
+        plain = F.when(matches(value, FIXED_POINT), value.try_cast(data_type))
+        return plain.when(matches(value, NUMBER), _with_exponent(value, data_type))
     if data_type == "double":
         number = value.try_cast("double")
         return F.when(matches(value, NUMBER) & (F.abs(number) < float("inf")), number)
@@ -72,7 +73,8 @@ def read_span(begin: Column | str, end: Column | str) -> Column:
 def decimal_text(text: Column, precision: Column, scale: Column) -> Column:
     """Read text as a decimal whose precision and scale vary by row, and print it with exactly that scale.
 
-    A cast needs a fixed type, so the number is counted in units of its last decimal place instead.
+    Most numbers already have that form. A cast needs a fixed type, so the others are counted in units of their
+    last decimal place, which limits them to 38 digits.
     """
 
     def printed(units: Column) -> Column:
@@ -82,19 +84,20 @@ def decimal_text(text: Column, precision: Column, scale: Column) -> Column:
         unsigned = F.concat(F.left(padded, F.length(padded) - scale), point, F.right(padded, scale))
         return F.when(F.length(digits) <= precision, F.concat(F.when(units < 0, "-").otherwise(""), unsigned))
 
-    def normalized(number: Column) -> Column:
-        whole_digits = F.length(F.substring_index(number, ".", 1))
-        width = whole_digits + F.when(scale > 0, scale + 1).otherwise(0)
-        fits = (whole_digits <= precision - scale) & (F.length(number) <= width)
-        zero_filled = F.rpad(F.rpad(number, F.greatest(F.length(number), whole_digits + 1), "."), width, "0")
+    def rescaled(number: Column) -> Column:
         parts = F.split(number, "[eE]")
         exponent = F.coalesce(F.get(parts, 1), F.lit("0")).try_cast("decimal(30,0)") + scale
-        units = _decimal(F.concat(F.get(parts, 0), F.lit("e"), exponent.cast("string")), "decimal(38,0)")
-        return F.when(fits & matches(number, r"(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"), zero_filled).when(
-            matches(number, NUMBER), let(units, printed)
-        )
+        scaled = F.concat(F.get(parts, 0), F.lit("e"), exponent.cast("string"))
+        units = let(scaled, lambda value: _with_exponent(value, "decimal(38,0)"))
+        return F.when(matches(number, NUMBER), let(units, printed))
 
-    return let(stripped(text), normalized)
+    def standard(number: Column) -> Column:
+        decimals = F.greatest(F.length(number) - F.instr(F.concat(number, F.lit(".")), "."), F.lit(0))
+        fits = (decimals == scale) & (F.length(number) - F.signum(scale) <= precision)
+        is_standard = fits & matches(number, r"(?:0|-?[1-9][0-9]*)(?:\.[0-9]+)?")
+        return F.when(is_standard, number).otherwise(let(stripped(number), rescaled))
+
+    return let(F.trim(text), standard)
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -102,12 +105,10 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
-def _decimal(value: Column, data_type: str) -> Column:
+def _with_exponent(value: Column, data_type: str) -> Column:
     # Extreme exponents are settled as doubles: a decimal cast refuses 0e999 and expands 1e-999999999.
-    exact = value.try_cast(data_type)
     size = F.abs(value.try_cast("double"))
-    with_exponent = F.when(size < 1e-40, F.lit(0).cast(data_type)).when(size < 1e39, exact)
-    return F.when(matches(value, FIXED_POINT), exact).when(matches(value, NUMBER), with_exponent)
+    return F.when(size < 1e-40, F.lit(0).cast(data_type)).when(size < 1e39, value.try_cast(data_type))
 
 
 def _truth(value: Column, true_words: str, false_words: str) -> Column:

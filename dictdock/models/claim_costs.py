@@ -29,10 +29,12 @@ _STEPS_PER_LOG_UNIT = 10_000
 
 def train(lines: DataFrame) -> DataFrame:
     """The median ``unit_price`` of each ``group`` of each ``level``, from lines with a positive ``amount``."""
-    step = F.round(F.log(F.col("amount") / _quantity()) * _STEPS_PER_LOG_UNIT).cast("int").alias("step")
+    step = F.round(F.log(F.col("amount") / _quantity()) * _STEPS_PER_LOG_UNIT).cast("int")
+    stepped = _with_inputs(lines).withColumn("step", step)
     groups = F.posexplode(F.array(*map(_group, LEVELS))).alias("level", "group")
-    medians = _with_inputs(lines).select(step, groups).dropna().groupBy("level", "group")
-    return medians.agg(F.exp(F.median("step") / _STEPS_PER_LOG_UNIT).alias("unit_price"))
+    histograms = stepped.select("step", groups).dropna().groupBy("level", "group", "step").count()
+    median = F.percentile("step", 0.5, F.col("count"))
+    return histograms.groupBy("level", "group").agg(F.exp(median / _STEPS_PER_LOG_UNIT).alias("unit_price"))
 
 
 def predict(model: DataFrame, lines: DataFrame) -> DataFrame:

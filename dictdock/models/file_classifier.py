@@ -24,9 +24,8 @@ SMOOTHING = 0.001
 
 def describe(files: DataFrame) -> DataFrame:
     """Each well-formed file's distinct element ``paths``, with the ``table_name`` that its name gives."""
-    file = ["file_id", "arrived_at", "table_name"]
-    elements = xml.read_elements(well_formed(route(files, "xml")), file)
-    return elements.groupBy(*file).agg(F.collect_set("path").alias("paths"))
+    paths = xml.distinct_paths(F.col("content")).alias("paths")
+    return well_formed(route(files, "xml")).select("file_id", "arrived_at", "table_name", paths)
 
 
 def train(described: DataFrame) -> PipelineModel:

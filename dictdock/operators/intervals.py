@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dictdock.operators.skew import first_per_key, lookup
+from dictdock.operators.skew import first_per_key, lookup, widen
 from dictdock.workspace import materialize
 
 SPAN = ["first_day", "last_day"]
+DAWN = -10_000_000
+"""A day number before any date."""
 
+_FEW_EVENTS = 16
 _SLOT_MICROS = 600 * 1_000_000
 
 
@@ -25,7 +28,8 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str], id_column: str) -> D
     sweep = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("day"), "is_end", f"a.{id_column}")
     begun = ends.withColumn("begun", F.count_if(F.col("is_end") == 0).over(sweep))
     ranked = materialize(begun.groupBy(*keys, "a").agg(F.min("begun").alias("rank"), F.max("begun").alias("reach")))
-    partners = ranked.where("reach > rank").select(*keys, "a", F.expr("explode(sequence(rank + 1, reach)) AS rank"))
+    leaders = widen(ranked.where("reach > rank"), *keys, "rank")
+    partners = leaders.select(*keys, "a", F.expr("explode(sequence(rank + 1, reach)) AS rank"))
     return lookup(partners, ranked.select(*keys, "rank", F.col("a").alias("b")), [*keys, "rank"], "inner").drop("rank")
 
 
@@ -77,14 +81,50 @@ def least_overlapping_ids(rows: DataFrame, overlaps: DataFrame, keys: Sequence[s
     return least.groupBy(*span_keys).agg(F.sort_array(F.collect_list(id_column)).alias("least_ids"))
 
 
+def coverage(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each key's whole timeline into stretches that are ``covered`` by its spans or not.
+
+    A stretch runs from day number ``since`` up to, but without, ``until``. Any day lies in exactly one, so a join
+    on it never multiplies rows, however the spans repeat or overlap. A row without a first day has no span.
+    """
+
+    def step(day: Column, change: int) -> Column:
+        return F.struct(day.alias("since"), F.lit(change).alias("change"))
+
+    steps = F.array(step(F.lit(DAWN), 0), step(F.unix_date("first_day"), 1), step(F.unix_date("last_day") + 1, -1))
+    days = rows.select(*keys, F.inline(steps)).dropna().groupBy(*keys, "since").agg(F.sum("change").alias("change"))
+    in_order = Window.partitionBy(*keys).orderBy("since")
+    until = F.lead("since", default=-DAWN).over(in_order)
+    return days.select(*keys, "since", until.alias("until"), (F.sum("change").over(in_order) > 0).alias("covered"))
+
+
 def match_in_time(probes: DataFrame, events: DataFrame, keys: Sequence[str], within_hours: int) -> DataFrame:
-    """For each distinct key and ``time`` (microseconds) of ``probes``: the key's ``events`` that are this near.
+    """Add to each probe the key's ``events`` whose ``time`` (in microseconds) is this near to its own.
 
-    Gives their number (``matches``) and the ``best``, the greatest ``struct<id, time>``. Time is cut into
-    ten-minute slots. A probe's range is the end of one slot, a run of whole slots and the start of another,
-    so it needs two running totals within a slot and one sliding total over per-slot summaries.
+    Gives their number (``matches``) and the ``best``, the greatest ``struct<id, time>``. The few events of an
+    ordinary key are simply tried in turn. Crowded keys, where that would be quadratic, are counted by slots.
     """
     reach = within_hours * 3600 * 1_000_000
+    some = first_per_key(events, keys, ["id"], _FEW_EVENTS + 1).groupBy(*keys)
+    listed = materialize(some.agg(F.collect_list(F.struct("id", "time")).alias("_events")))
+    is_crowded = F.coalesce(F.array_size("_events") > _FEW_EVENTS, F.lit(False))
+    near = F.filter("_events", lambda event: F.abs(event["time"] - F.col("time")) <= reach)
+    tried = lookup(probes, listed, keys).where(~is_crowded)
+    matched = tried.withColumns({"matches": F.array_size(near).cast("bigint"), "best": F.array_max(near)}).drop("_events")
+
+    crowded = listed.where(is_crowded).select(*keys)
+    if not crowded.isEmpty():
+        probes, events = (lookup(rows, crowded, keys, "left_semi") for rows in (probes, events))
+        matched = matched.unionByName(lookup(probes, _match_by_slots(probes, events, keys, reach), [*keys, "time"]))
+    return matched.fillna(0, "matches")
+
+
+def _match_by_slots(probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """``matches`` and ``best`` for each distinct key and time of the probes.
+
+    Time is cut into ten-minute slots. A probe's range is the end of one slot, a run of whole slots and the start
+    of another, so it needs two running totals within a slot and one sliding total over per-slot summaries.
+    """
     slots = reach // _SLOT_MICROS
     slot_keys = [*keys, "slot"]
 

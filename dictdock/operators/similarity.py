@@ -8,16 +8,16 @@ what is left, again and again, until every bucket has a small side. No candidate
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dictdock.functions.columns import constant
+from dictdock.functions.columns import constant, with_computed
 from dictdock.operators.frames import union
 from dictdock.operators.skew import lookup
 from dictdock.workspace import materialize
 
 MAX_EDITS = 2
-SMALL_SIDE = 64
+SMALL_SIDE = 32
 
 # Where each segment of a text can stand in a near text that is longer by 0, 1 or 2 characters. If the middle
 # segment is the only intact one, there is exactly one edit on either side of it.
@@ -40,16 +40,37 @@ def near_pairs(texts: DataFrame, scope: Sequence[str], small_side: int = SMALL_S
     while True:
         entries = materialize(_with_bucket_state(_split(entries), small_side))
         settled.append(entries.where("settled"))
-        entries = entries.where(~F.col("settled")).drop("settled")
-        if entries.isEmpty():
+        crowded = entries.where(~F.col("settled")).drop("settled")
+        if crowded.isEmpty():
             break
+        entries = materialize(_trim(crowded))
 
     candidates = union(settled)
-    shorter = candidates.where(~F.col("is_probe")).select(*scope, "bucket", F.col("text").alias("text_a"))
-    longer = candidates.where("is_probe").select(*scope, "bucket", "extra", F.col("text").alias("text_b"))
-    pairs = shorter.join(longer, [*scope, "bucket"]).where("extra > 0 OR text_a < text_b")
-    distance = F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance")
-    return pairs.select(*scope, "text_a", "text_b", distance).where("distance > 0").distinct()
+    shorter = candidates.where(~F.col("is_probe")).selectExpr(*scope, "bucket", "text AS text_a", "rest AS rest_a")
+    longer = candidates.where("is_probe").selectExpr(*scope, "bucket", "extra", "text AS text_b", "rest AS rest_b")
+    is_near = F.expr(f"(extra > 0 OR text_a < text_b) AND levenshtein(rest_a, rest_b, {MAX_EDITS}) >= 0")
+    pairs = shorter.join(longer, [*scope, "bucket"]).where(is_near).select(*scope, "text_a", "text_b").distinct()
+    return with_computed(pairs, distance=F.levenshtein("text_a", "text_b", MAX_EDITS)).where("distance > 0")
+
+
+def _trim(entries: DataFrame) -> DataFrame:
+    """Cut off the start and end that a whole bucket shares, and merge buckets that hold the same texts."""
+
+    def shared_length(texts: Column) -> Column:
+        # What the least and the greatest text begin with, all texts begin with.
+        differs = F.zip_with(F.split(F.min(texts), ""), F.split(F.max(texts), ""), lambda a, b: ~a.eqNullSafe(b))
+        return F.array_position(F.array_append(differs, True), True).cast("int") - 1
+
+    buckets = entries.groupBy("bucket").agg(
+        shared_length(F.col("rest")).alias("head"),
+        shared_length(F.reverse("rest")).alias("tail"),
+        F.min(F.length("rest")).alias("shortest"),
+    )
+    middle = F.expr("substring(rest, head + 1, length(rest) - least(head + tail, shortest))")
+    trimmed = lookup(entries, buckets, ["bucket"]).withColumn("rest", middle).select(*entries.columns).distinct()
+    members = (name for name in entries.columns if name != "bucket")
+    contents = trimmed.groupBy("bucket").agg(F.bit_xor(F.xxhash64(*members)).alias("contents"))
+    return lookup(trimmed, contents, ["bucket"]).drop("bucket").withColumnRenamed("contents", "bucket").distinct()
 
 
 def _split(entries: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _HOUR_SECONDS = 3600
+_SALTS = 64
 
 
 def lookup(
@@ -26,6 +27,22 @@ def lookup(
     return rows.join(keyed, condition if when is None else condition & when, how).drop("_key")
 
 
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], id_column: str, when: Column) -> DataFrame:
+    """An inner ``lookup`` in which each row meets many rows of a much smaller table.
+
+    Here the work lies in the output, which adaptive execution does not weigh. So every key is salted: its rows
+    are dealt out by their id, and the table is repeated for each salt.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(id_column), F.lit(_SALTS)))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return lookup(dealt, repeated, [*keys, "_salt"], "inner", when).drop("_salt")
+
+
+def widen(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread rows that are small but stand for much work, which Spark would pack into very few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
     """The first ``n`` rows of each key.
 

@@ -2,16 +2,15 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dictdock.functions.columns import let
 from dictdock.functions.text import matches
 from dictdock.functions.values import FIXED_POINT, INTEGER, read_as
-from dictdock.operators.frames import small_frame, union
-from dictdock.operators.skew import lookup
+from dictdock.operators.frames import small_frame
 from dictdock.sources import xml
 from dictdock.sources.xsd import SPARK_TYPES, Declaration, Schemas
-from dictdock.workspace import materialize
 
 WHOLE_FILE = -1
 """The ``element`` of a violation that concerns the file as a whole."""
@@ -27,10 +26,9 @@ TYPE_FORMS = {
 }
 
 _DECLARATION = (
-    "table_name string, path string, position int, max_occurs bigint, is_leaf boolean, xsd_type string, "
-    "facets map<string,array<string>>, required array<struct<path:string, needed:bigint>>"
+    "table_name string, path string, max_occurs bigint, xsd_type string, facets map<string,array<string>>, "
+    "sequence array<string>, min_occurs array<bigint>"
 )
-_FILE = ["file_id", "table_name"]
 
 
 def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
@@ -38,61 +36,94 @@ def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
 
     The rules are ``undeclared``, ``order``, ``too_many``, ``too_few``, ``text``, ``type`` and ``restriction``,
     or the status of a file that cannot be validated. As in conversion, names match in any case and namespace.
-    Only the outermost of nested undeclared elements is reported.
+    Nothing below an undeclared element is reported. Elements are never shuffled: each brings the list of its
+    children, and the declarations, which are no larger than the size-checked schemas, are broadcast.
     """
     can_validate = F.col("xml.root").isNotNull()
-    files = screened.withColumns(
-        {
-            "content": F.when(can_validate, F.col("content")),
-            "refusal": F.when(~can_validate, _finding(F.col("status"), F.col("reason"))),
-        }
-    )
-    declarations = small_frame(screened.sparkSession, _declarations(schemas), _DECLARATION)
-    known = declarations.select("table_name", F.col("path").alias("parent_path"), F.lit(True).alias("in_declared"))
-    elements = xml.read_elements(files, [*_FILE, "refusal"], keep_empty=True)
-    placed = elements.withColumn("parent_path", F.regexp_extract("path", "(.*)/", 1))
-    matched = lookup(lookup(placed, known, ["table_name", "parent_path"]), declarations, ["table_name", "path"])
-    relevant = matched.where(F.col("in_declared") | F.col("parent").isNull())
-    checked = materialize(
-        relevant.select(*_FILE, "element", "parent", "path", "position", "required", _own_findings().alias("findings"))
-    )
-    own = checked.select(*_FILE, F.coalesce("element", F.lit(WHOLE_FILE)).alias("element"), "path", F.inline("findings"))
-    declared = checked.dropna(subset="position")
-    return union([own, _out_of_order(declared), _too_few(declared)])
+    refusal = F.when(~can_validate, F.struct("status", "reason"))
+    files = screened.withColumns({"content": F.when(can_validate, F.col("content")), "refusal": refusal})
+    elements = xml.read_elements(files, ["file_id", "table_name", "refusal"]).fillna(WHOLE_FILE, "element")
+    declarations = F.broadcast(small_frame(screened.sparkSession, _declarations(schemas), _DECLARATION))
+    matched = elements.join(declarations, ["table_name", "path"], "left").where("xsd_type IS NOT NULL OR element <= 0")
+
+    # Most elements are plain text leaves or groups with exactly the declared children, and need no closer look.
+    as_declared = F.when(
+        F.col("sequence").isNull(), F.expr("xsd_type = 'string' AND facets IS NULL AND size(children) = 0")
+    ).otherwise(F.expr("children.name = sequence AND text = '' AND array_max(min_occurs) <= 1"))
+    doubtful = matched.where(~F.coalesce(as_declared, F.lit(False)) | F.expr("nth > max_occurs"))
+    findings = F.concat(_own_findings(), F.coalesce(_findings_among_children(), F.array()))
+    return doubtful.select("file_id", "table_name", F.inline(F.array_compact(findings)))
 
 
 def _declarations(schemas: Schemas) -> Iterator[tuple]:
-    def rows(table: str, node: Declaration, prefix: str, position: int) -> Iterator[tuple]:
+    def rows(table: str, node: Declaration, prefix: str) -> Iterator[tuple]:
         path = prefix + node.name.lower()
         facets = {kind: [value for other, value in node.facets if other == kind] for kind, _ in node.facets}
         children = {child.name.lower(): child for child in node.children or ()}
-        required = [(f"{path}/{name}", child.min_occurs) for name, child in children.items() if child.min_occurs]
-        yield table, path, position, node.max_occurs, node.children is None, node.xsd_type, facets, required
-        for child_position, child in enumerate(children.values()):
-            yield from rows(table, child, f"{path}/", child_position)
+        sequence = None if node.children is None else list(children)
+        min_occurs = [child.min_occurs for child in children.values()]
+        yield table, path, node.max_occurs, node.xsd_type, facets or None, sequence, min_occurs
+        for child in children.values():
+            yield from rows(table, child, f"{path}/")
 
     for table, schema in schemas.items():
         if schema.root:
-            yield from rows(table, schema.root, "", 0)
+            yield from rows(table, schema.root, "")
 
 
-def _finding(rule: Column | str, detail: Column | str) -> Column:
-    return F.struct(F.lit(rule).alias("rule"), F.lit(detail).alias("detail"))
+def _finding(rule: Column | str, detail: Column | str, child: Column | None = None, at: Column | None = None) -> Column:
+    """A violation by the element itself or by its ``child`` of that name, which may have a number ``at``."""
+    return F.struct(
+        (F.col("element") if at is None else at).alias("element"),
+        (F.col("path") if child is None else F.concat_ws("/", "path", child)).alias("path"),
+        F.lit(rule).alias("rule"),
+        F.lit(detail).alias("detail"),
+    )
 
 
 def _own_findings() -> Column:
-    """What can be told from one element and its declaration."""
-    text, is_leaf = F.col("text"), F.col("is_leaf")
-    broken = F.map_keys(F.map_filter("facets", lambda kind, limits: ~_satisfies(text, kind, limits)))
+    text = F.col("text")
+    broken = F.array_join(F.map_keys(F.map_filter("facets", lambda kind, limits: ~_satisfies(text, kind, limits))), ", ")
     content = (
-        F.when(F.col("element").isNull(), F.col("refusal"))
-        .when(is_leaf.isNull(), _finding("undeclared", "the schema does not declare this element here"))
-        .when(~is_leaf, F.when(text != "", _finding("text", "only elements are allowed here")))
+        F.when(F.col("refusal").isNotNull(), _finding(F.col("refusal.status"), F.col("refusal.reason")))
+        .when(F.col("xsd_type").isNull(), _finding("undeclared", "the schema has another root"))
+        .when(F.col("sequence").isNotNull(), F.when(text != "", _finding("text", "only elements are allowed here")))
         .when(~_has_its_type(text), _finding("type", F.format_string("'%s' is not a valid %s", text, "xsd_type")))
-        .when(F.size(broken) > 0, _finding("restriction", F.format_string("'%s' breaks %s", text, F.array_join(broken, ", "))))
+        .when(broken != "", _finding("restriction", F.format_string("'%s' breaks %s", text, broken)))
     )
     excess = _finding("too_many", F.format_string("occurrence %d of at most %d", "nth", "max_occurs"))
-    return F.array_compact(F.array(content, F.when(F.col("nth") > F.col("max_occurs"), excess)))
+    return F.array(content, F.when(F.col("nth") > F.col("max_occurs"), excess))
+
+
+def _findings_among_children() -> Column:
+    sequence = F.coalesce("sequence", F.array())
+
+    def position(run: Column) -> Column:
+        return F.array_position(sequence, run["name"])
+
+    def undeclared(run: Column) -> Column:
+        detail = F.format_string("%d not declared here", run["count"])
+        return F.when(position(run) == 0, _finding("undeclared", detail, run["name"], run["first"]))
+
+    def misplaced(declared: Column) -> Column:
+        def check(run: Column, i: Column) -> Column:
+            before = F.get(declared, i - 1)
+            detail = F.concat(F.lit("must come before "), before["name"])
+            return F.when(position(run) < position(before), _finding("order", detail, run["name"], run["first"]))
+
+        return F.transform(declared, check)
+
+    def too_few(name: Column, least: Column) -> Column:
+        runs = F.filter("children", lambda run: run["name"] == name)
+        found = F.aggregate(runs, F.lit(0).cast("bigint"), lambda total, run: total + run["count"])
+        return F.when(found < least, _finding("too_few", F.format_string("%d of at least %d", found, least), name))
+
+    findings = F.concat(
+        F.transform("children", undeclared),
+        let(F.filter("children", lambda run: position(run) > 0), misplaced),
+        F.zip_with(sequence, "min_occurs", too_few),
+    )
+    return F.when(F.col("xsd_type").isNotNull(), findings)
 
 
 def _has_its_type(text: Column) -> Column:
@@ -127,21 +158,3 @@ def _satisfies(text: Column, kind: Column, limits: Column) -> Column:
         "fractionDigits": F.length(fraction) <= size,
     }
     return F.coalesce(*(F.when(kind == name, test) for name, test in tests.items()))
-
-
-def _out_of_order(declared: DataFrame) -> DataFrame:
-    """Elements that the schema puts before their preceding sibling. A window is at most one file's records."""
-    before = F.lag(F.struct("position", "path")).over(Window.partitionBy("file_id", "parent").orderBy("element"))
-    early = declared.withColumn("before", before).where("position < before.position")
-    detail = F.concat(F.lit("must come before "), F.substring_index("before.path", "/", -1))
-    return early.select(*_FILE, "element", "path", F.lit("order").alias("rule"), detail.alias("detail"))
-
-
-def _too_few(declared: DataFrame) -> DataFrame:
-    """Required children that a parent lacks: its needs and its children are netted in one aggregation."""
-    child = F.struct(F.col("parent").alias("element"), "path", F.lit(-1).cast("bigint").alias("needed"))
-    needs = F.transform("required", lambda need: F.struct("element", need["path"].alias("path"), need["needed"].alias("needed")))
-    entries = declared.select(*_FILE, F.inline(F.concat(needs, F.array(child))))
-    lacking = entries.groupBy(*_FILE, "element", "path").agg(F.sum("needed").alias("lacking")).where("lacking > 0")
-    detail = F.format_string("%d more required", "lacking")
-    return lacking.select(*_FILE, "element", "path", F.lit("too_few").alias("rule"), detail.alias("detail"))

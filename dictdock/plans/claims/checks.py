@@ -8,7 +8,7 @@ from dictdock.functions.periods import release_label
 from dictdock.functions.text import identifier, non_blank, stripped
 from dictdock.functions.values import read_as, read_span
 from dictdock.operators.claims import amount, diagnosis_code, with_codes, with_patient
-from dictdock.operators.intervals import SPAN, least_overlapping_ids, span_overlaps
+from dictdock.operators.intervals import DAWN, SPAN, coverage, least_overlapping_ids, span_overlaps
 from dictdock.operators.releases import RELEASE, with_release_in_force
 from dictdock.operators.skew import lookup
 from dictdock.plans.dictionaries.tariffs import CODES, item_prices
@@ -21,10 +21,12 @@ CODE_LISTS = {"profil": "v002", "usl_ok": "v006", "vid_mp": "v008", "res_gosp":
 SEXES = ["1", "2"]
 INPATIENT = "1"
 
+_CODE_PROBLEM = "struct<field_name:string, code:string, problem:string>"
+
 
 def price_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every billed amount against price times quantity, in the tariff release in force for its period."""
-    tariffs = read_table(spark, data_dir, "tariffs")
+    tariffs = read_for_parsing(spark, data_dir, "tariffs")
     lines = with_codes(read_for_parsing(spark, data_dir, "claim_services"), *CODES).select(
         "line_id", "sender_id", "ot_per", *CODES, read_as("kol_usl", "decimal(6,0)").alias("quantity"), amount()
     )
@@ -48,29 +50,31 @@ def validate_claim_codes(spark: SparkSession, data_dir: str, output: str | None
     The failing lines are written whole, with their ``problems``, to a quarantine table.
     """
     entries = with_codes(read_table(spark, data_dir, "code_lists"), "code")
-    spans = entries.groupBy("code", "list_name").agg(F.collect_set(read_span("datebeg", "dateend")).alias("spans"))
-    # All five fields are looked up in one table, so that Spark builds and ships it once.
-    by_code = spans.groupBy("code").agg(F.map_from_entries(F.collect_list(F.struct("list_name", "spans"))).alias("lists"))
-
-    def includes_day(span: Column) -> Column:
-        return F.col("day").between(span["first_day"], F.coalesce(span["last_day"], "day"))
+    spans = with_computed(entries, span=read_span("datebeg", "dateend")).select("list_name", "code", "span.*")
+    validity = materialize(coverage(spans, ["list_name", "code"]))
 
     lines = read_for_parsing(spark, data_dir, "claim_services")
-    checked = lines.withColumn("day", read_as("date_out", "date"))
+    checked = lines.withColumn("day", F.coalesce(F.unix_date(read_as("date_out", "date")), F.lit(DAWN)))
+    problem = (
+        F.when(F.col("code").isNull(), "missing")
+        .when(F.col("covered").isNull(), "unknown")
+        .when(F.col("day") == DAWN, "no_date")
+        .when(~F.col("covered"), "not_valid")
+    )
     for field, list_name in CODE_LISTS.items():
-        listed = F.col("lists")[list_name]
-        problem = (
-            F.when(F.col("code").isNull(), "missing")
-            .when(listed.isNull(), "unknown")
-            .when(F.col("day").isNull(), "no_date")
-            .when(~F.exists(listed, includes_day), "not_valid")
+        asked = checked.withColumns({"list_name": F.lit(list_name), "code": non_blank(field)})
+        matched = lookup(asked, validity, ["list_name", "code"], when=F.expr("since <= day AND day < until"))
+        checked = matched.select(*checked.columns, problem.alias(f"{field}_problem"))
+
+    findings = (
+        F.when(
+            F.col(f"{field}_problem").isNotNull(),
+            F.struct(F.lit(field), non_blank(field), f"{field}_problem").cast(_CODE_PROBLEM),
         )
-        finding = F.struct(F.lit(field).alias("field_name"), "code", problem.alias("problem"))
-        matched = lookup(checked.withColumn("code", non_blank(field)), by_code, ["code"])
-        checked = matched.withColumn(f"{field}_finding", finding).drop("lists")
-    findings = F.array(*(f"{field}_finding" for field in CODE_LISTS))
-    judged = with_computed(checked, problems=F.filter(findings, lambda finding: finding["problem"].isNotNull()))
-    failing = judged.where(F.size("problems") > 0).select(*lines.columns, "problems")
+        for field in CODE_LISTS
+    )
+    failing = checked.dropna(how="all", subset=[f"{field}_problem" for field in CODE_LISTS])
+    failing = failing.select(*lines.columns, F.array_compact(F.array(*findings)).alias("problems"))
     return publish(failing, output_folder(spark, "quarantine", output)).select("line_id", F.inline("problems"))
 
 

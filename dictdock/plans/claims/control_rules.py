@@ -23,7 +23,7 @@ from dictdock.functions.text import captured, matches, non_blank
 from dictdock.functions.values import FIXED_POINT, read_as, read_span
 from dictdock.operators.claims import with_patient
 from dictdock.operators.export import xml_column_names
-from dictdock.operators.skew import last_per_key, lookup
+from dictdock.operators.skew import fan_out, last_per_key, lookup
 from dictdock.plans.files.xml_records import read_convertible
 from dictdock.sinks.stores import publish
 from dictdock.sources import xml
@@ -76,7 +76,8 @@ def check_claims(
     facts = treated.select("line_id", "sender_id", read_as("date_out", "date").alias("day"), values.alias("values"))
     in_span = F.col("day").between(F.col("span.first_day"), F.coalesce("span.last_day", "day"))
     is_meant = F.col("usl_test").isNull() | F.array_contains("if_values", F.get("values", "if_field"))
-    tested = lookup(facts, applied, ["sender_id"], "inner", in_span & is_meant).withColumn("value", F.get("values", "field"))
+    tested = fan_out(facts, applied, ["sender_id"], "line_id", in_span & is_meant)
+    tested = tested.withColumn("value", F.get("values", "field"))
     judged = tested.select(*_RULE, "line_id", "id_test", "field_name", "source", "value", _passes().alias("passes"))
 
     suspects = judged.where(~F.col("passes") | F.col("source").isNotNull())

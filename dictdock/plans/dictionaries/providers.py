@@ -9,7 +9,7 @@ from dictdock.operators.casting import clean_text_columns
 from dictdock.operators.frames import halves
 from dictdock.operators.releases import RELEASE, current_rows, with_release
 from dictdock.operators.similarity import near_pairs
-from dictdock.operators.skew import lookup
+from dictdock.operators.skew import lookup, widen
 from dictdock.sinks.stores import ReplaceTable, publish
 from dictdock.sources.tables import read_for_parsing, read_table
 from dictdock.workspace import materialize, output_folder
@@ -17,6 +17,7 @@ from dictdock.workspace import materialize, output_folder
 SHORTEST_COMPARED_NAME = 8
 MASTER_DETAILS = ["name_lpu", "adres", "level_s"]
 
+_CODES_PER_BLOCK = 300
 _PROVIDER = ["sender_id", "code_lpu"]
 
 
@@ -90,11 +91,17 @@ def similar_provider_names(spark: SparkSession, data_dir: str) -> DataFrame:
     names = materialize(named.dropna().where(F.length("text") >= SHORTEST_COMPARED_NAME).distinct())
 
     # Names are matched once, however many codes bear them; only the matches are widened to codes.
-    shared = names.groupBy("sender_id", "text").count().where("count > 1")
-    equal = shared.select("sender_id", F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("distance"))
-    pairs = near_pairs(names, ["sender_id"]).unionByName(equal)
+    bearers = names.groupBy("sender_id", "text").count()
+    equal = bearers.where("count > 1").selectExpr("sender_id", "text AS text_a", "text AS text_b", "0 AS distance")
+    matches = near_pairs(names, ["sender_id"]).unionByName(equal)
+
+    # The codes of a very common name come in blocks, so that their pairs are spread over many tasks.
+    block = F.pmod(F.hash("code"), F.ceil(F.col("count") / _CODES_PER_BLOCK))
+    blocks = lookup(names, bearers, ["sender_id", "text"]).groupBy("sender_id", "text", block)
+    blocks = blocks.agg(F.sort_array(F.collect_list("code")).alias("codes"))
     for side in "ab":
-        codes = names.withColumnsRenamed({"text": f"text_{side}", "code": side})
-        pairs = lookup(pairs, codes, ["sender_id", f"text_{side}"], "inner")
-    ordered = pairs.where("a != b").groupBy("sender_id", F.least("a", "b").alias("code_a"), F.greatest("a", "b").alias("code_b"))
+        codes = blocks.selectExpr("sender_id", f"text AS text_{side}", f"codes AS {side}")
+        matches = lookup(matches, codes, ["sender_id", f"text_{side}"], "inner")
+    pairs = widen(matches).withColumn("a", F.explode("a")).withColumn("b", F.explode("b")).where("a != b")
+    ordered = pairs.groupBy("sender_id", F.least("a", "b").alias("code_a"), F.greatest("a", "b").alias("code_b"))
     return ordered.agg(F.min("distance").alias("distance"))

@@ -8,7 +8,7 @@ from dictdock.operators.claims import with_codes
 from dictdock.operators.releases import RELEASE, calendar, with_release
 from dictdock.operators.skew import lookup
 from dictdock.sinks.stores import publish
-from dictdock.sources.tables import read_table
+from dictdock.sources.tables import read_for_parsing
 from dictdock.workspace import output_folder
 
 CODES = ["code_lpu", "code_usl"]
@@ -23,7 +23,7 @@ def item_prices(tariffs: DataFrame) -> DataFrame:
 
 def tariff_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that one release lists more than once: a ``repeat``, or a ``conflict`` if the prices differ."""
-    listed = _coded(read_table(spark, data_dir, "tariffs")).groupBy(*ITEM, *STAMP)
+    listed = _coded(read_for_parsing(spark, data_dir, "tariffs")).groupBy(*ITEM, *STAMP)
     counted = listed.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("tarif").alias("n_prices"),
@@ -44,7 +44,7 @@ def tariff_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tariff_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that each release ``added``, ``removed`` or ``repriced`` against the sender's previous release."""
-    prices = _with_neighbours(read_table(spark, data_dir, "tariffs"))
+    prices = _with_neighbours(read_for_parsing(spark, data_dir, "tariffs"))
     unlisted = F.lit(None).cast("decimal(10,2)")
     # A price speaks for its own release and, if it is the last of a run, for the release that drops it.
     steps = F.array(
@@ -74,7 +74,7 @@ def tariff_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tariff_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compress the full snapshots into a table of price versions, each with the releases in which it held."""
-    prices = _with_neighbours(read_table(spark, data_dir, "tariffs"))
+    prices = _with_neighbours(read_for_parsing(spark, data_dir, "tariffs"))
     version = F.count_if(~F.col("price").eqNullSafe(F.col("price_before"))).over(_item_order()).cast("int")
     history = (
         prices.withColumn("version", version)

@@ -77,7 +77,7 @@ def outline_unknown_xml(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("file_id").alias("files"),
         F.count("*").alias("occurrences"),
         F.max("nth").alias("max_repeats"),
-        F.bool_or("has_children").alias("has_children"),
+        F.bool_or(F.size("children") > 0).alias("has_children"),
         F.max(F.length("text")).alias("max_length"),
     )
 

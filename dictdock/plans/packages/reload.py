@@ -10,7 +10,7 @@ from dictdock.sinks.dictionary_store import STORE_KEY, DictionaryStore, stamped_
 from dictdock.sinks.stores import ReplaceTable
 from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import Schemas, read_schemas
-from dictdock.workspace import cached, materialize, output_folder
+from dictdock.workspace import materialize, output_folder, staged
 
 
 def reload_manifest(store: ReplaceTable, packages: DataFrame, schemas: Schemas) -> None:
@@ -37,7 +37,7 @@ def reload_dictionary_tables(spark: SparkSession, data_dir: str, output: str | N
     store = DictionaryStore(spark, output_folder(spark, "dictionaries", output))
 
     def load(chosen: DataFrame, figure: str) -> DataFrame:
-        with cached(screening.elected_members(chosen, schemas)) as members:
+        with staged(screening.elected_members(chosen, schemas)) as members:
             store.load(members, schemas)
         supplied = store.packages().select(*STORE_KEY, F.explode("tables").alias("table_name"), F.lit(0).alias(figure))
         return supplied.union(store.counts().drop("delivery_id"))

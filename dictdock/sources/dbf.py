@@ -59,8 +59,8 @@ def read_fields(files: DataFrame, names: Sequence[str], keep: Sequence[str], kee
     """
     located = {name: find_field(F.col("dbf.fields"), name) for name in names}
     records = _explode_records(with_computed(files, **located), [*keep, *names], keep_empty)
-    texts = (_stored_text(F.col("record"), F.col(name)).alias(name) for name in names)
-    return records.select(*keep, "row_index", *texts)
+    cut = records.withColumns({name: _unpadded(F.col("record"), F.col(name)) for name in names})
+    return cut.select(*keep, "row_index", *(_stored_text(F.col(name)).alias(name) for name in names))
 
 
 def read_typed(files: DataFrame, columns: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
@@ -78,7 +78,7 @@ def read_typed(files: DataFrame, columns: Mapping[str, str], keep: Sequence[str]
 def read_stored(files: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """One row per live record with the file's ``fields`` and the stored text of each in ``cells``."""
     records = _explode_records(files, [*keep, "dbf.fields"], keep_empty)
-    cells = F.transform("fields", lambda field: _stored_text(F.col("record"), field))
+    cells = F.transform(F.transform("fields", lambda field: _unpadded(F.col("record"), field)), _stored_text)
     return records.select(*keep, "fields", "row_index", cells.alias("cells"))
 
 
@@ -187,9 +187,13 @@ def _field_bytes(record: Column, field: Column) -> Column:
     return F.substring(record, field["offset"] + 1, field["length"])
 
 
-def _stored_text(record: Column, field: Column) -> Column:
-    # The plain trim removes long padding far faster than the one that takes a set of characters.
-    return _decoded(F.rtrim(F.rtrim(_latin1(_field_bytes(record, field))), F.lit(" \0")), F.col("code_page"))
+def _unpadded(record: Column, field: Column) -> Column:
+    return F.rtrim(_latin1(_field_bytes(record, field)))
+
+
+def _stored_text(unpadded: Column) -> Column:
+    is_final = (F.length(unpadded) == F.octet_length(unpadded)) & ~unpadded.endswith("\0")
+    return F.when(is_final, unpadded).otherwise(_decoded(F.rtrim(unpadded, F.lit(" \0")), F.col("code_page")))
 
 
 def _latin1(data: Column) -> Column:

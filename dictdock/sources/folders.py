@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.functions.names import last_segment
+from dictdock.operators.skew import widen
 from dictdock.sources.expand import expand
 from dictdock.sources.tables import STREAM_BATCH_BYTES
 from dictdock.storage import locate, qualify
@@ -33,24 +34,20 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     start = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"), F.lit(False).alias("recursive"))
     top = expand(start, entries, start.columns, _ENTRY, keep=[])
-    spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
-    found = expand(spread, descend, top.columns, _ENTRY, keep=[])
+    found = expand(widen(top, "path"), descend, top.columns, _ENTRY, keep=[])
     return found.where(F.col("is_file") & ~F.col("path").rlike("(^|/)[._]")).drop("is_file")
 
 
 def read_files(paths: DataFrame, folder: str, keep: Sequence[str]) -> DataFrame:
     """Fetch as ``content`` the file that each row's ``path`` names within ``folder``."""
-    spark = paths.sparkSession
-    uri = qualify(spark, folder)
+    uri = qualify(paths.sparkSession, folder)
 
     def fetch(path: str) -> Iterator[tuple]:
         filesystem, root = locate(uri)
         with filesystem.open_input_file(f"{root}/{path}") as file:
             yield (file.read(),)
 
-    # A list of paths is tiny beside the files, so Spark would otherwise give it very few tasks.
-    spread = paths.repartition(spark.sparkContext.defaultParallelism, "path")
-    return expand(spread, fetch, ["path"], "content binary", keep)
+    return expand(widen(paths, "path"), fetch, ["path"], "content binary", keep)
 
 
 def read_inbox(spark: SparkSession, folder: str, id_column: str) -> DataFrame:

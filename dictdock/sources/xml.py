@@ -9,7 +9,7 @@ text is what precedes its first child, stripped. Only ``inspect`` accepts docume
 import io
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from xml.etree.ElementTree import Element, iterparse
+from xml.etree.ElementTree import Element, fromstring, iterparse
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 from dictdock.sources.expand import expand
 from dictdock.sources.xsd import Declaration, Schemas, usable
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def inspect(content: Column, record_name: Column) -> Column:
@@ -142,23 +142,33 @@ def read_leftovers(files: DataFrame, schemas: Schemas, keep: Sequence[str]) -> D
     return expand(files, leftovers, ["content", "table_name"], produced, keep)
 
 
-def read_elements(files: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
-    """One row per element, for documents of unknown shape.
+def read_elements(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per element, for documents of unknown shape. A file without content gives one row of nulls.
 
-    ``element`` and ``parent`` number start tags, ``path`` starts at the root, ``nth`` counts from 1 among
-    siblings of the same name and ``tag`` is the name as written, after any ``{namespace}``. With
-    ``keep_empty``, a file without content gives one row of nulls.
+    ``element`` numbers the start tags, ``path`` starts at the root, ``nth`` counts from 1 among siblings of the
+    same name and ``tag`` is the name as written, after any ``{namespace}``. ``children`` lists the runs of equally
+    named children, each with the number of its ``first`` element.
     """
 
     def elements(content: bytes | None) -> Iterable[tuple]:
-        if content is None:
-            return [(None,) * 7] if keep_empty else []
-        return _elements(content)
+        return [(None,) * 6] if content is None else _elements(content)
 
-    produced = "element bigint, parent bigint, path string, nth bigint, tag string, text string, has_children boolean"
+    runs = "array<struct<name:string, first:bigint, count:bigint>>"
+    produced = f"element bigint, path string, nth bigint, tag string, text string, children {runs}"
     return expand(files, elements, ["content"], produced, keep)
 
 
+def distinct_paths(content: Column) -> Column:
+    """The sorted paths of a document's elements, each once."""
+
+    @F.arrow_udf("array<string>")
+    def element_paths(contents: pa.Array) -> pa.Array:
+        paths = [sorted({element[1] for element in _elements(content.as_py())}) for content in contents]
+        return pa.array(paths, pa.list_(pa.string()))
+
+    return element_paths(content)
+
+
 class _LocalNames(dict):
     """Lower-cased local names by tag, worked out once per document."""
 
@@ -186,12 +196,15 @@ def _inspect(content: bytes | None, record_name: str | None) -> tuple:
     except (expat.ExpatError, LookupError, ValueError) as error:
         return None, None, str(error)
     if record_name is None:
-        return root, sum(parent == 0 for _, parent, *_ in _elements(content)), None
+        return root, sum(path.count("/") == 1 for _, path, *_ in _elements(content)), None
     return root, sum(count for tag, count in counts.items() if names[tag] == record_name), None
 
 
 def _records(content: bytes, record_name: str, names: _LocalNames) -> Iterator[Element]:
-    """Complete record elements in start-tag order. Each outermost record is freed once it has been used."""
+    """Complete record elements in start-tag order. In a large document, each is freed once it has been used."""
+    if len(content) <= _CHUNK_BYTES:
+        yield from [element for element in fromstring(content).iter() if names[element.tag] == record_name]
+        return
     started = []
     for event, element in iterparse(io.BytesIO(content), ("start", "end")):
         if names[element.tag] != record_name:
@@ -205,19 +218,22 @@ def _records(content: bytes, record_name: str, names: _LocalNames) -> Iterator[E
 
 
 def _elements(content: bytes) -> Iterator[tuple]:
+    """The elements in the order of their end tags, so the root comes last."""
     names, number = _LocalNames(), 0
-    ancestors = [(None, None, "", 1, {})]
+    ancestors = [(None, "", 1, {}, [])]
     for event, element in iterparse(io.BytesIO(content), ("start", "end")):
-        if event == "start":
-            parent, _, parent_path, _, siblings = ancestors[-1]
-            name = names[element.tag]
-            nth = siblings[name] = siblings.get(name, 0) + 1
-            ancestors.append((number, parent, f"{parent_path}/{name}" if number else name, nth, {}))
-            number += 1
-        else:
-            *place, children = ancestors.pop()
-            yield *place, element.tag, (element.text or "").strip(), bool(children)
+        if event == "end":
+            own_number, path, nth, _, runs = ancestors.pop()
+            yield own_number, path, nth, element.tag, (element.text or "").strip(), runs
             element.clear()
+            continue
+        _, parent_path, _, counts, runs = ancestors[-1]
+        name = names[element.tag]
+        counts[name] = counts.get(name, 0) + 1
+        _, first, length = runs.pop() if runs and runs[-1][0] == name else (name, number, 0)
+        runs.append((name, first, length + 1))
+        ancestors.append((number, f"{parent_path}/{name}" if number else name, counts[name], {}, []))
+        number += 1
 
 
 def _enclosing(paths: Sequence[str]) -> list[str]:

@@ -74,10 +74,10 @@ def match_patients(lines: DataFrame, patients: DataFrame, output: str) -> DataFr
         nearby = waiting.read().where(near(2))
         touched = materialize(lookup(nearby, batch.select(*PATIENT_KEY).distinct(), PATIENT_KEY, "left_semi"))
         affected = touched.where(F.col("is_line") & near(1))
-        found = match_in_time(affected, touched.where("NOT is_line AND perscode != ''"), PATIENT_KEY, PATIENT_WAIT_HOURS)
-        matched = lookup(affected, found, [*PATIENT_KEY, "time"]).select(
+        candidates = touched.where("NOT is_line AND perscode != ''")
+        matched = match_in_time(affected, candidates, PATIENT_KEY, PATIENT_WAIT_HOURS).select(
             F.col("id").alias("line_id"),
-            F.coalesce("matches", F.lit(0)).alias("matches"),
+            "matches",
             F.col("best.id").alias("row_id"),
             F.expr("(best.time - time) div 1000000").alias("lag_seconds"),
         )

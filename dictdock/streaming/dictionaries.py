@@ -16,7 +16,7 @@ from dictdock.sinks.stores import LoadTable, ReplaceTable
 from dictdock.sources import dbf, xml
 from dictdock.sources.xsd import Schemas, read_schemas
 from dictdock.streaming.runner import drain, replay
-from dictdock.workspace import cached, output_folder
+from dictdock.workspace import output_folder, staged
 
 TARIFF_TABLE = "tmu"
 TARIFF_COLUMNS = {"code_lpu": "string", "code_usl": "string", "tarif": "decimal(10,2)"}
@@ -34,7 +34,7 @@ def ingest_packages(packages: DataFrame, schemas: Schemas, output: str) -> DataF
     rejected = LoadTable(packages.sparkSession, f"{output}/rejected")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(screening.elected_members(batch, schemas)) as members:
+        with staged(screening.elected_members(batch, schemas)) as members:
             store.load(members, schemas)
             rejected.append(members.where(is_rejected()).select(*_REJECTION), batch_id)
 
@@ -59,7 +59,7 @@ def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataF
 
     def load(batch: DataFrame, batch_id: int) -> None:
         hashed = screening.screen_xml(batch, schemas).withColumn("sha256", F.sha2("content", 256))
-        with cached(hashed.select(*sighting, "content")) as screened:
+        with staged(hashed.select(*sighting, "content")) as screened:
             new = first_per_key(convertible(screened), _VERSION, ["file_id"])
             if seen.exists():
                 new = new.join(convertible(seen.read()).select(*_VERSION).distinct(), _VERSION, "left_anti")
@@ -90,7 +90,7 @@ def keep_current_tariffs(files: DataFrame, output: str) -> DataFrame:
     def load(batch: DataFrame, _batch_id: int) -> None:
         lists = convertible(screening.screen_dbf(batch), TARIFF_TABLE).withColumn("period", period_number("file_period"))
         candidates = lists.select("sender_id", *rank, "file_period", "dbf", "content")
-        with cached(store.versions.newer(last_per_key(candidates, ["sender_id"], rank))) as newest:
+        with staged(store.versions.newer(last_per_key(candidates, ["sender_id"], rank))) as newest:
             prices = dbf.read_typed(newest, TARIFF_COLUMNS, ["sender_id", "file_id", "file_period"])
             store.replace(prices, newest.select("sender_id", *rank))
 

@@ -1,20 +1,20 @@
 """Intermediate results that survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from dictdock.storage import qualify
+from dictdock.storage import qualify, temporary_folder
 
 CONCURRENT_JOBS = 8
 
-T = TypeVar("T")
+# Rows may hold whole files, and Spark reads up to a row group of them into memory at once.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,12 +44,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_through(rows: DataFrame, path: str) -> DataFrame:
+def write_through(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and read it back. Unlike a checkpoint, this gives the planner true sizes."""
-    rows.write.parquet(path)
+    rows.write.options(**_SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Hold ``rows`` as a table in the shared folder for the actions of one job, each of which reads only its part."""
+    with temporary_folder(shared_folder(rows.sparkSession)) as folder:
+        yield write_through(rows, f"{folder}/rows", partition_by)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one job. Lineage stays, so lost blocks are computed again."""
@@ -60,7 +67,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
