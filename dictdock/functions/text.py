@@ -1,4 +1,4 @@
-"""White space and identifiers in delivered text."""
+"""White space, identifiers and patterns in delivered text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,23 +6,21 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import as_column
 
 # The 29 characters that count as white space. Spark's trim knows one of them and its \s six.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SPACE_CLASS = r"[\p{IsWhite_Space}\x1C-\x1F]"
 
 
 def stripped(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return _unless_tidy(text, F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def non_blank(text: Column | str) -> Column:
     """The stripped text, or null if nothing is left. Codes are compared in this form."""
-    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
-    return _unless_tidy(text, F.when(trimmed != "", trimmed))
+    last, trimmed = F.substring(text, -1, 1), stripped(text)
+    # Most codes start and end with visible ASCII, and seeing that is three times cheaper than stripping.
+    is_tidy = (F.least(text, last) >= "!") & (F.greatest(text, last) < "\x7f")
+    return F.when(is_tidy, as_column(text)).when(trimmed != "", trimmed)
 
 
 def cleaned(text: Column | str) -> Column:
@@ -48,9 +46,3 @@ def matches(text: Column | str, pattern: str) -> Column:
 def captured(text: Column | str, pattern: str, group: int) -> Column:
     """One group of a match of all of the text, or null if the text does not match."""
     return F.nullif(F.regexp_extract(text, rf"\A(?:{pattern})\z", group), F.lit(""))
-
-
-def _unless_tidy(text: Column | str, trimmed: Column) -> Column:
-    """Skip ``trimmed`` for text that starts and ends with visible ASCII, as most does; it costs three times more."""
-    last = F.substring(text, -1, 1)
-    return F.when((F.least(text, last) >= "!") & (F.greatest(text, last) < "\x7f"), as_column(text)).otherwise(trimmed)

@@ -31,20 +31,23 @@ _CAST_FORMS = {
 
 def read_as(text: Column | str, data_type: str) -> Column:
     """Read text as a Spark SQL type such as ``int`` or ``decimal(10,2)``. Strings stay as they are."""
+    text = as_column(text)
     if data_type == "string":
-        return as_column(text)
+        return text
     value = stripped(text)
-    if data_type.startswith("decimal"):
-        plain = F.when(matches(value, FIXED_POINT), value.try_cast(data_type))
-        return plain.when(matches(value, NUMBER), _with_exponent(value, data_type))
-    if data_type == "double":
-        number = value.try_cast("double")
-        return F.when(matches(value, NUMBER) & (F.abs(number) < float("inf")), number)
     if data_type == "boolean":
         return _truth(value, "true|1", "false|0")
     if data_type == "binary":
         return F.when(matches(value, f"(?=.){_BASE64}"), F.unbase64(value))
-    return F.when(matches(value, _CAST_FORMS[data_type]), value.try_cast(data_type))
+    if data_type == "double":
+        number = value.try_cast("double")
+        return F.when(matches(value, NUMBER) & (F.abs(number) < float("inf")), number)
+    # Nearly all text has its form as it stands, which spares the stripping.
+    if data_type.startswith("decimal"):
+        as_it_stands = F.when(matches(text, f" *{FIXED_POINT}"), text.try_cast(data_type))
+        return as_it_stands.when(matches(value, NUMBER), _with_exponent(value, data_type))
+    form = _CAST_FORMS[data_type]
+    return F.when(matches(text, form), text.try_cast(data_type)).when(matches(value, form), value.try_cast(data_type))
 
 
 def read_date(text: Column | str, form: str) -> Column:

@@ -33,8 +33,8 @@ def fit_centres(providers: DataFrame) -> list[list[float]]:
     """The group centres of the best of several k-means runs, sorted so that group numbers are stable."""
     mixes = materialize(providers.groupBy("mix").count())
     distinct = mixes.count()
-    if not distinct:
-        return []
+    if distinct <= PEER_GROUPS:
+        return sorted(row.mix for row in mixes.take(PEER_GROUPS))
     # Seeding samples by position, so a fixed arrangement of the rows is what makes a rerun agree.
     arranged = mixes.repartition(distinct // _MIXES_PER_TASK + 1, "mix").sortWithinPartitions("mix")
     points = materialize(arranged.withColumn("features", array_to_vector(F.col("mix"))))

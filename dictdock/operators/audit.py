@@ -34,9 +34,8 @@ def manifest_pieces(members: DataFrame, keep: Sequence[str]) -> DataFrame:
     values = F.array(*(F.col(name).cast("string") for name in MANIFEST_COLUMNS))
     line = minimal_line(F.when(is_package_row(), F.lit(MANIFEST_COLUMNS)).otherwise(values))
     listed = _with_manifest_columns(members).where(_is_readable() | (F.col("status") == ACCEPTED))
-    return listed.select(
-        *keep, F.lit("manifest.csv").alias("entry"), F.col("member_index").alias("position"), line.alias("data")
-    )
+    piece = {"entry": F.lit("manifest.csv"), "position": F.col("member_index"), "data": line.cast("binary")}
+    return listed.withColumns(piece).select(*keep, *piece)
 
 
 def missing_columns(records: DataFrame, schemas: Schemas, file_key: Sequence[str]) -> DataFrame:

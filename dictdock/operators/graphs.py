@@ -86,7 +86,7 @@ def subtree_totals(nodes: DataFrame, scope: Sequence[str], measures: Sequence[st
         )
         arrived = state.where(F.col("up").isNull()).select(*keys, "least", "own", *measures)
         handed_up = climbing.select(*scope, F.col("up").alias("node"), F.lit(True).alias("reached"), *measures)
-        parts = moved.unionByName(arrived, True).unionByName(handed_up, True)
+        parts = moved.unionByName(arrived, allowMissingColumns=True).unionByName(handed_up, allowMissingColumns=True)
         return parts.groupBy(*keys).agg(
             *(F.max(name).alias(name) for name in ("up", "least", "own", "reached", "relabelled")),
             *(F.try_sum(name).alias(name) for name in measures),

@@ -110,7 +110,8 @@ def match_in_time(probes: DataFrame, events: DataFrame, keys: Sequence[str], wit
     is_crowded = F.coalesce(F.array_size("_events") > _FEW_EVENTS, F.lit(False))
     near = F.filter("_events", lambda event: F.abs(event["time"] - F.col("time")) <= reach)
     tried = lookup(probes, listed, keys).where(~is_crowded)
-    matched = tried.withColumns({"matches": F.array_size(near).cast("bigint"), "best": F.array_max(near)}).drop("_events")
+    figures = F.array_size(near).cast("bigint").alias("matches"), F.array_max(near).alias("best")
+    matched = tried.select(*probes.columns, *figures)
 
     crowded = listed.where(is_crowded).select(*keys)
     if not crowded.isEmpty():
@@ -144,13 +145,14 @@ def _match_by_slots(probes: DataFrame, events: DataFrame, keys: Sequence[str], r
 
     bounds = asked.select("*", F.explode(F.array(F.col("time") - reach, F.col("time") + reach)).alias("at"))
     in_slot = Window.partitionBy(*slot_keys)
-    partial = F.when(F.col("at") < F.col("time"), totals(in_slot.orderBy(F.desc("at"))))
-    edges = slotted(bounds).unionByName(found, True).withColumn("part", partial.otherwise(totals(in_slot.orderBy("at"))))
+    from_here, up_to_here = totals(in_slot.orderBy(F.desc("at"))), totals(in_slot.orderBy("at"))
+    inner_part = F.when(F.col("at") < F.col("time"), from_here).otherwise(up_to_here)
+    edges = slotted(bounds).unionByName(found, allowMissingColumns=True).withColumn("part", inner_part)
 
     centres = slotted(asked.withColumn("at", F.col("time")))
-    summaries = centres.unionByName(found, True).groupBy(*slot_keys).agg(*combined)
+    summaries = centres.unionByName(found, allowMissingColumns=True).groupBy(*slot_keys).agg(*combined)
     between = Window.partitionBy(*keys).orderBy("slot").rangeBetween(1 - slots, slots - 1)
     middles = lookup(centres, summaries.select(*slot_keys, totals(between).alias("part")), slot_keys, "inner")
 
-    parts = edges.where(F.col("time").isNotNull()).unionByName(middles, True).select(*keys, "time", "part.*")
-    return parts.groupBy(*keys, "time").agg(*combined)
+    parts = edges.where(F.col("time").isNotNull()).unionByName(middles, allowMissingColumns=True)
+    return parts.select(*keys, "time", "part.*").groupBy(*keys, "time").agg(*combined)

@@ -128,6 +128,11 @@ def winners(packages: DataFrame, schemas: Schemas, *tables: str) -> DataFrame:
     return convertible(elect_winners(convertible(screen_packages(packages, schemas, tables))))
 
 
+def winners_of(members: DataFrame, ext: str) -> DataFrame:
+    """Those of the elected members that won and are of one format."""
+    return convertible(members).where(F.col("ext") == ext)
+
+
 def well_formed(files: DataFrame) -> DataFrame:
     """The XML files that parse from end to end, whatever their names."""
     inspected = with_computed(files, xml=xml.inspect(F.col("content"), F.lit("")))

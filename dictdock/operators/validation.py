@@ -83,7 +83,8 @@ def _finding(rule: Column | str, detail: Column | str, child: Column | None = No
 
 def _own_findings() -> Column:
     text = F.col("text")
-    broken = F.array_join(F.map_keys(F.map_filter("facets", lambda kind, limits: ~_satisfies(text, kind, limits))), ", ")
+    unmet = F.map_filter("facets", lambda kind, limits: ~_satisfies(text, kind, limits))
+    broken = F.array_join(F.map_keys(unmet), ", ")
     content = (
         F.when(F.col("refusal").isNotNull(), _finding(F.col("refusal.status"), F.col("refusal.reason")))
         .when(F.col("xsd_type").isNull(), _finding("undeclared", "the schema has another root"))

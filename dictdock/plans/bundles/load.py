@@ -48,7 +48,8 @@ def load_bundle_text_tables(spark: SparkSession, data_dir: str, output: str | No
     rows = materialize(csv.read_rows(files.withColumn("names", names), [*BUNDLE_TABLE, "names"]))
 
     def text_field(name: Column) -> Column:
-        return F.struct(name.alias("name"), F.lit("C").alias("type"), F.lit(0).alias("length"), F.lit(0).alias("decimal"))
+        zero = F.lit(0)
+        return F.struct(name.alias("name"), F.lit("C").alias("type"), zero.alias("length"), zero.alias("decimal"))
 
     headers = rows.where(F.col("row_index") == HEADER_ROW)
     layouts = united_layouts(headers.withColumn("fields", F.transform(without_repeats("cells"), text_field)))

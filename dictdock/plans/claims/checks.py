@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from dictdock.functions.columns import with_computed
 from dictdock.functions.periods import release_label
-from dictdock.functions.text import identifier, non_blank, stripped
+from dictdock.functions.text import identifier, non_blank
 from dictdock.functions.values import read_as, read_span
-from dictdock.operators.claims import amount, diagnosis_code, with_codes, with_patient
+from dictdock.operators.claims import PATIENT_KEY, amount, diagnosis_code, with_codes, with_patient
 from dictdock.operators.intervals import DAWN, SPAN, coverage, least_overlapping_ids, span_overlaps
 from dictdock.operators.releases import RELEASE, with_release_in_force
 from dictdock.operators.skew import lookup
@@ -80,14 +80,17 @@ def validate_claim_codes(spark: SparkSession, data_dir: str, output: str | None
 
 def validate_claim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose main diagnosis is unknown, has no patient, or does not fit the patient's sex or age."""
-    sex = F.when(stripped("sex").isin(SEXES), stripped("sex")).alias("sex")
+    sex = F.when(non_blank("sex").isin(SEXES), non_blank("sex")).alias("sex")
     rules = (
         read_table(spark, data_dir, "diagnoses")
         .groupBy(diagnosis_code("mkb").alias("diagnosis"))
         .agg(F.collect_set(F.struct(sex, "vozr_in", "vozr_out")).alias("rules"))
     )
     lines = read_for_parsing(spark, data_dir, "claim_services").select(
-        "line_id", "batch_id", "perscode", diagnosis_code("mkb1").alias("diagnosis"), read_as("date_in", "date").alias("day")
+        "line_id",
+        *PATIENT_KEY,
+        diagnosis_code("mkb1").alias("diagnosis"),
+        read_as("date_in", "date").alias("day"),
     )
     patient = F.struct(sex, read_as("birthday", "date").alias("birthday"))
     treated = with_patient(lines, read_table(spark, data_dir, "claim_patients"), patient)
@@ -134,15 +137,16 @@ def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stays are counted by running totals and never paired, so a policy number used for millions costs no more.
     """
-    inpatient = read_for_parsing(spark, data_dir, "claim_services").where(stripped("usl_ok") == INPATIENT)
-    nights = with_computed(inpatient, first_day=read_as("date_in", "date"), last_day=F.date_sub(read_as("date_out", "date"), 1))
-    insured = with_patient(nights.where("first_day <= last_day"), read_table(spark, data_dir, "claim_patients"), identifier("enp"))
+    inpatient = read_for_parsing(spark, data_dir, "claim_services").where(non_blank("usl_ok") == INPATIENT)
+    admitted, discharged = read_as("date_in", "date"), read_as("date_out", "date")
+    nights = with_computed(inpatient, first_day=admitted, last_day=discharged - 1).where("first_day <= last_day")
+    insured = with_patient(nights, read_table(spark, data_dir, "claim_patients"), identifier("enp"))
     site = F.concat_ws("/", "sender_id", non_blank("code_lpu")).alias("site")
     stays = materialize(insured.dropna(subset="patient").select("line_id", "patient", site, *SPAN))
 
     anywhere = materialize(span_overlaps(stays, ["patient"]).where("touching > 1"))
     overlapping = materialize(lookup(stays, anywhere, ["patient", *SPAN], "inner"))
-    on_site = span_overlaps(overlapping, ["patient", "site"]).select("patient", "site", *SPAN, F.col("touching").alias("on_site"))
+    on_site = span_overlaps(overlapping, ["patient", "site"]).withColumnRenamed("touching", "on_site")
     least = least_overlapping_ids(overlapping, anywhere, ["patient"], "line_id")
     return lookup(lookup(overlapping, on_site, ["patient", "site", *SPAN]), least, ["patient", *SPAN]).select(
         "line_id",

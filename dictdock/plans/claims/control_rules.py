@@ -131,7 +131,7 @@ def _interpret(rules: DataFrame, dictionaries: DataFrame, schemas: Schemas) -> D
         "allowed": _listed("val_el"),
     }
     columns = dictionaries.select("sender_id", "table_name", F.explode(xml_column_names(schemas)).alias("column"))
-    sources = columns.select("sender_id", F.concat_ws("/", "table_name", "column").alias("source"), F.lit(True).alias("has_source"))
+    sources = columns.selectExpr("sender_id", "concat_ws('/', table_name, column) AS source", "true AS has_source")
     status = (
         F.when(F.col("field").isNull(), "unknown_field")
         .when(F.col("span").isNull(), "no_span")
@@ -147,8 +147,9 @@ def _passes() -> Column:
     value = F.col("value")
     number = read_as(value, "double")
     other = F.when(F.col("operand_field").isNull(), F.col("operand")).otherwise(F.get("values", "operand_field"))
-    difference = F.coalesce(number - read_as(other, "double"), F.date_diff(read_as(value, "date"), read_as(other, "date")))
-    actual = F.when(difference < 0, "<").when(difference > 0, ">").when((difference == 0) | (value == other), "=").otherwise("<>")
+    days_apart = F.date_diff(read_as(value, "date"), read_as(other, "date"))
+    difference = F.coalesce(number - read_as(other, "double"), days_apart, F.when(value == other, 0))
+    actual = F.when(difference < 0, "<").when(difference > 0, ">").when(difference == 0, "=").otherwise("<>")
     whole, fraction = (F.length(F.regexp_extract(value, r"([0-9]+)\.?([0-9]*)", group)) for group in (1, 2))
     fits = matches(value, FIXED_POINT) & (whole <= F.col("width") - F.col("decimals")) & (fraction <= F.col("decimals"))
     verdict = (
@@ -168,7 +169,8 @@ def _listed_values(rules: DataFrame, dictionaries: DataFrame, schemas: Schemas)
     """The distinct values of the dictionary columns that rules name. No other dictionary is parsed."""
     named = rules.select("sender_id", "source", F.lower("nsi_obj").alias("table_name")).distinct()
     files = lookup(dictionaries, named, ["sender_id", "table_name"], "left_semi")
-    cells = xml.read_records(files, schemas, ["sender_id", "table_name"]).select("*", F.posexplode("cells").alias("ordinal", "value"))
+    records = xml.read_records(files, schemas, ["sender_id", "table_name"])
+    cells = records.select("sender_id", "table_name", F.posexplode("cells").alias("ordinal", "value"))
     source = F.concat_ws("/", "table_name", xml_column_names(schemas)[F.col("ordinal")])
     values = cells.select("sender_id", source.alias("source"), "value", F.lit(True).alias("is_listed"))
     return lookup(values, named, ["sender_id", "source"], "left_semi").distinct()

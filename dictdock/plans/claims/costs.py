@@ -89,7 +89,8 @@ def approx_claim_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_lines"),
         F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return sketched.select("code_usl", "n_lines", *(F.get("quantiles", i).alias(name) for i, name in enumerate(QUANTILES)))
+    quantiles = (F.get("quantiles", i).alias(name) for i, name in enumerate(QUANTILES))
+    return sketched.select("code_usl", "n_lines", *quantiles)
 
 
 def frequent_diagnosis_services(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ WITH texts AS (
     FROM claim_services
 ), lines AS (
     SELECT *,
-           CASE WHEN date_in ~ '^\d{4}-\d\d-\d\d$' AND date_in >= '0001' THEN TRY_CAST(date_in AS DATE) END AS first_day,
-           CASE WHEN date_out ~ '^\d{4}-\d\d-\d\d$' AND date_out >= '0001' THEN TRY_CAST(date_out AS DATE) END AS last_day
+           CASE WHEN date_in ~ '^\d{4}-\d\d-\d\d$' AND date_in >= '0001'
+                THEN TRY_CAST(date_in AS DATE) END AS first_day,
+           CASE WHEN date_out ~ '^\d{4}-\d\d-\d\d$' AND date_out >= '0001'
+                THEN TRY_CAST(date_out AS DATE) END AS last_day
     FROM texts
 )
 SELECT line_id, first_value(line_id) OVER service AS original_line_id,
@@ -16,5 +18,6 @@ SELECT line_id, first_value(line_id) OVER service AS original_line_id,
             THEN TRY_CAST(sum_rub AS DECIMAL(10, 2)) END AS amount
 FROM lines
 WHERE COLUMNS(['code_lpu', 'perscode', 'code_usl', 'first_day', 'last_day']) IS NOT NULL
-WINDOW service AS (PARTITION BY sender_id, code_lpu, perscode, code_usl, first_day, last_day ORDER BY received_at, line_id)
+WINDOW service AS (PARTITION BY sender_id, code_lpu, perscode, code_usl, first_day, last_day
+                   ORDER BY received_at, line_id)
 QUALIFY line_id <> original_line_id

@@ -5,7 +5,8 @@ WITH lines AS (
                                  '^[\s\pZ\x0B\x1C-\x1F\x85]+|[\s\pZ\x0B\x1C-\x1F\x85]+$', '', 'g'), '')
     FROM claim_services
 )
-SELECT upper(mkb1) AS diagnosis, code_usl, count(*) AS lines_estimate, CAST(sum(count(*)) OVER () AS BIGINT) AS total_lines
+SELECT upper(mkb1) AS diagnosis, code_usl, count(*) AS lines_estimate,
+       CAST(sum(count(*)) OVER () AS BIGINT) AS total_lines
 FROM lines
 WHERE mkb1 IS NOT NULL AND code_usl IS NOT NULL
 GROUP BY upper(mkb1), code_usl

@@ -90,7 +90,8 @@ class ClaimStore:
         stored = self.lines.read().groupBy(*_BATCH, "batch_id")
         survivors = stored.agg(F.count("*").alias("n_lines"), total(amount()).alias("amount"))
         noted = self.lines.versions.log.read().select(*_BATCH, "batch_id", "lines").distinct()
-        submitted = noted.groupBy(*_BATCH).agg((F.count("*") - 1).alias("replaced_batches"), F.sum("lines").alias("lines"))
+        others = (F.count("*") - 1).alias("replaced_batches")
+        submitted = noted.groupBy(*_BATCH).agg(others, F.sum("lines").alias("lines"))
         return survivors.join(submitted, _BATCH).withColumn("replaced_lines", F.expr("lines - n_lines")).drop("lines")
 
 

@@ -14,7 +14,8 @@ WITH lines AS (
 ), stays AS (
     SELECT line_id, sender_id, code_lpu, policy,
            CASE WHEN date_in ~ '^\d{4}-\d\d-\d\d$' AND date_in >= '0001' THEN TRY_CAST(date_in AS DATE) END AS admitted,
-           CASE WHEN date_out ~ '^\d{4}-\d\d-\d\d$' AND date_out >= '0001' THEN TRY_CAST(date_out AS DATE) END AS discharged
+           CASE WHEN date_out ~ '^\d{4}-\d\d-\d\d$' AND date_out >= '0001'
+                THEN TRY_CAST(date_out AS DATE) END AS discharged
     FROM lines JOIN patients USING (batch_id, perscode)
     WHERE usl_ok = '1' AND regexp_matches(policy, '[1-9]') AND admitted < discharged
 )
@@ -22,5 +23,6 @@ SELECT a.line_id, count(*) AS n_overlaps,
        count(*) FILTER (a.sender_id <> b.sender_id OR a.code_lpu IS DISTINCT FROM b.code_lpu) AS n_elsewhere,
        min(b.line_id) AS first_other_line_id
 FROM stays a
-JOIN stays b ON a.policy = b.policy AND a.line_id <> b.line_id AND a.admitted < b.discharged AND b.admitted < a.discharged
+JOIN stays b
+  ON a.policy = b.policy AND a.line_id <> b.line_id AND a.admitted < b.discharged AND b.admitted < a.discharged
 GROUP BY a.line_id

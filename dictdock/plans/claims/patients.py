@@ -28,7 +28,9 @@ def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     without_policy = F.coalesce(F.concat(F.lit("social "), "social"), F.concat(F.lit("row "), "row_id"))
     members = placed.select("row_id", "policy", F.coalesce("component", "node", without_policy).alias("person"))
     persons = members.groupBy("person").agg(
-        F.min("row_id").alias("person_id"), F.count("*").alias("person_rows"), F.count_distinct("policy").alias("policies")
+        F.min("row_id").alias("person_id"),
+        F.count("*").alias("person_rows"),
+        F.count_distinct("policy").alias("policies"),
     )
     return lookup(members, persons, ["person"]).drop("person", "policy")
 

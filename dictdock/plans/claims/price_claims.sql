@@ -1,7 +1,8 @@
 -- Each billed amount against the tariff release in force.
 WITH stamped AS (
     SELECT sender_id, tarif, ot_per_y || ot_per_m AS period, ot_per_y || '-' || ot_per_m || '-' || ot_per_n AS label,
-           dense_rank() OVER (PARTITION BY sender_id ORDER BY [ot_per_y, ot_per_m, lpad(ot_per_n, 3, '0'), ot_per_n]) AS place,
+           dense_rank() OVER (PARTITION BY sender_id
+                              ORDER BY [ot_per_y, ot_per_m, lpad(ot_per_n, 3, '0'), ot_per_n]) AS place,
            nullif(regexp_replace(COLUMNS(['code_lpu', 'code_usl']),
                                  '^[\s\pZ\x0B\x1C-\x1F\x85]+|[\s\pZ\x0B\x1C-\x1F\x85]+$', '', 'g'), '')
     FROM tariffs

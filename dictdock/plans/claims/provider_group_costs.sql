@@ -5,16 +5,19 @@ WITH RECURSIVE listed AS (
                                  '^[\s\pZ\x0B\x1C-\x1F\x85]+|[\s\pZ\x0B\x1C-\x1F\x85]+$', '', 'g'), '')
     FROM providers
     WHERE ot_per_y ~ '^\d\d$' AND ot_per_m ~ '^\d\d$' AND ot_per_n ~ '^\d{1,3}$'
-    QUALIFY rank() OVER (PARTITION BY sender_id ORDER BY [ot_per_y, ot_per_m, lpad(ot_per_n, 3, '0'), ot_per_n] DESC) = 1
+    QUALIFY rank() OVER (PARTITION BY sender_id
+                         ORDER BY [ot_per_y, ot_per_m, lpad(ot_per_n, 3, '0'), ot_per_n] DESC) = 1
 ), nodes AS (
     SELECT c.sender_id, c.code_lpu, min(p.code_lpu) AS parent_code
-    FROM listed c LEFT JOIN listed p ON p.sender_id = c.sender_id AND p.code_lpu = c.code_ur AND p.code_lpu <> c.code_lpu
+    FROM listed c
+    LEFT JOIN listed p ON p.sender_id = c.sender_id AND p.code_lpu = c.code_ur AND p.code_lpu <> c.code_lpu
     WHERE c.code_lpu IS NOT NULL
     GROUP BY ALL
 ), reach AS (
     SELECT sender_id, code_lpu AS member, code_lpu FROM nodes
     UNION
-    SELECT sender_id, member, parent_code FROM reach JOIN nodes USING (sender_id, code_lpu) WHERE parent_code IS NOT NULL
+    SELECT sender_id, member, parent_code
+    FROM reach JOIN nodes USING (sender_id, code_lpu) WHERE parent_code IS NOT NULL
 ), texts AS (
     SELECT line_id, sender_id,
            nullif(regexp_replace(COLUMNS(['code_lpu', 'sum_rub']),

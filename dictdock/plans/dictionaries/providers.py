@@ -51,7 +51,8 @@ class ProviderMaster:
         if exists:
             merged = self.table.versions.read().select("sender_id", F.explode("merged").alias("release"))
             incoming = lookup(incoming, merged, RELEASE, "left_anti")
-        listings = materialize(incoming.groupBy(*RELEASE, "code_lpu").agg(F.max(F.struct(*MASTER_DETAILS)).alias("details")))
+        details = F.max(F.struct(*MASTER_DETAILS)).alias("details")
+        listings = materialize(incoming.groupBy(*RELEASE, "code_lpu").agg(details))
 
         releases = listings.select(*RELEASE)
         spans = {"first_release": F.col("release"), "last_release": F.col("release"), "releases": F.lit(1)}

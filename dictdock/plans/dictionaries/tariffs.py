@@ -14,6 +14,8 @@ from dictdock.workspace import output_folder
 CODES = ["code_lpu", "code_usl"]
 ITEM = ["sender_id", *CODES]
 
+_STEP = "struct<release:string, previous_release:string, old_price:decimal(10,2), new_price:decimal(10,2)>"
+
 
 def item_prices(tariffs: DataFrame) -> DataFrame:
     """Each item's ``price`` in each release that prices it: the greatest of its rows there."""
@@ -45,22 +47,12 @@ def tariff_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that each release ``added``, ``removed`` or ``repriced`` against the sender's previous release."""
     prices = _with_neighbours(read_for_parsing(spark, data_dir, "tariffs"))
-    unlisted = F.lit(None).cast("decimal(10,2)")
     # A price speaks for its own release and, if it is the last of a run, for the release that drops it.
-    steps = F.array(
-        F.struct("release", "previous_release", F.col("price_before").alias("old_price"), F.col("price").alias("new_price")),
-        F.when(
-            F.col("price_after").isNull(),
-            F.struct(
-                F.col("next_release").alias("release"),
-                F.col("release").alias("previous_release"),
-                F.col("price").alias("old_price"),
-                unlisted.alias("new_price"),
-            ),
-        ),
-    )
+    own = F.struct("release", "previous_release", "price_before", "price").cast(_STEP)
+    dropping = F.struct("next_release", "release", "price", "price_after").cast(_STEP)
+    steps = F.array(own, F.when(F.col("price_after").isNull(), dropping))
     changes = prices.select(*ITEM, F.inline(steps)).dropna(subset=["release", "previous_release"])
-    change = F.when(F.col("old_price").isNull(), "added").when(F.col("new_price").isNull(), "removed").otherwise("repriced")
+    change = F.when(F.isnull("old_price"), "added").when(F.isnull("new_price"), "removed").otherwise("repriced")
     return changes.where("old_price IS DISTINCT FROM new_price").select(
         "sender_id",
         release_label("release").alias("release_label"),
@@ -105,4 +97,5 @@ def _with_neighbours(tariffs: DataFrame) -> DataFrame:
         return F.when(release == F.col(neighbour), price)
 
     prices = lookup(item_prices(tariffs), calendar(tariffs), RELEASE)
-    return prices.withColumns({"price_before": price_in("previous_release", -1), "price_after": price_in("next_release", 1)})
+    before, after = price_in("previous_release", -1), price_in("next_release", 1)
+    return prices.withColumns({"price_before": before, "price_after": after})

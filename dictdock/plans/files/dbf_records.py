@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.functions.columns import with_computed
+from dictdock.functions.names import dictionary_table, last_segment
 from dictdock.functions.text import non_blank
 from dictdock.operators.audit import NOT_COUNTABLE
 from dictdock.operators.graphs import follow_chains
-from dictdock.operators.layouts import first_of_each_name
+from dictdock.operators.layouts import first_of_each_name, united_columns, united_layouts, upper_names
 from dictdock.operators.screening import convertible, screen_dbf
 from dictdock.operators.skew import last_per_key
 from dictdock.sources import dbf
+from dictdock.sources.dbf_blocks import BLOCK_BYTES, read_blocks
+from dictdock.sources.folders import list_files
 from dictdock.sources.tables import read_for_parsing
 
 FACTOR_TABLE, TERRITORY_TABLE = "ksl", "ctd"
@@ -40,6 +43,24 @@ def dbf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbf.read_typed(read_convertible(spark, data_dir, FACTOR_TABLE), FACTOR_COLUMNS, ["file_id"])
 
 
+def scan_dbf_folder(spark: SparkSession, folder: str, table: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The sound files of one table below a folder as one table, typed by the union of their headers.
+
+    Each file is read in blocks by many tasks, so it may be far larger than a row or a task could hold.
+    Sorting by ``path``, ``first_record`` and ``row_index`` restores the order of the records.
+    """
+    paths = list_files(spark, folder).where(dictionary_table(last_segment("path"), F.lit("dbf")) == table)
+
+    def sound(blocks: DataFrame) -> DataFrame:
+        described = {"table_name": F.lit(table), "names": upper_names("dbf.fields.name")}
+        return dbf.with_header(blocks).where(F.col("dbf.error").isNull()).withColumns(described)
+
+    layouts = united_layouts(sound(read_blocks(paths, folder, None)).select("table_name", "dbf.fields"))
+    records = dbf.read_records(sound(read_blocks(paths, folder, block_bytes)), ["path", "first_record", "names"])
+    place = ["path", "first_record", "row_index"]
+    return records.select(*place, *united_columns(layouts.get(table, []), place))
+
+
 def dbf_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's live and deleted records, code page and records with undecodable text; -1 if it is not sound."""
     return dbf.with_header(read_for_parsing(spark, data_dir, "dbf_files")).select(

@@ -1,6 +1,7 @@
 -- Each loose file's table and period, from its name.
 WITH files AS (
-    SELECT 'xml' AS kind, file_id, file_name, file_name ~ '^[A-Za-z0-9]{4}\d{4}\.[Xx][Mm][Ll]$' AS valid_name FROM xml_files
+    SELECT 'xml' AS kind, file_id, file_name, file_name ~ '^[A-Za-z0-9]{4}\d{4}\.[Xx][Mm][Ll]$' AS valid_name
+    FROM xml_files
     UNION ALL
     SELECT 'dbf', file_id, file_name, file_name ~ '^[A-Za-z0-9]{3,6}\d{4}\.[Dd][Bb][Ff]$' FROM dbf_files
 )

@@ -19,7 +19,8 @@ VALIDITY_COLUMNS = ["datebeg", "dateend"]
 def xml_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column, to choose sizes and real types for what the schemas leave as unbounded text."""
     files, schemas = read_convertible(spark, data_dir)
-    cells = xml.read_records(files, schemas, ["table_name"]).select("table_name", F.posexplode("cells").alias("ordinal", "value"))
+    records = xml.read_records(files, schemas, ["table_name"])
+    cells = records.select("table_name", F.posexplode("cells").alias("ordinal", "value"))
     value, frequency = F.col("value"), F.col("count")
     is_filled = value != ""
 
@@ -65,7 +66,8 @@ def dictionary_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = pairs.join(copies.select("file_id", "digest", "copies"), "file_id").join(
         old, ["previous_file_id", "digest"], "left"
     )
-    kept = compared.groupBy(*pairs.columns).agg(F.sum(F.least("copies", F.coalesce("old_copies", F.lit(0)))).alias("kept"))
+    in_both = F.least("copies", F.coalesce("old_copies", F.lit(0)))
+    kept = compared.groupBy(*pairs.columns).agg(F.sum(in_both).alias("kept"))
     changes = {"added": F.col("records") - F.col("kept"), "removed": F.col("previous_records") - F.col("kept")}
     return kept.withColumns(changes).drop("records", "previous_records")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dictdock.functions.columns import constant
+from dictdock.functions.columns import constant, distinct_names
 from dictdock.operators.casting import cast_columns, xsd_casts
 from dictdock.operators.export import xml_column_names
 from dictdock.operators.graphs import follow_chains
@@ -35,10 +35,14 @@ def xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def xml_flatten(spark: SparkSession, data_dir: str, table: str = INSURER_TABLE) -> DataFrame:
+def xml_flatten(
+    spark: SparkSession, data_dir: str, table: str = INSURER_TABLE, separator: str = "-", keep_case: bool = False
+) -> DataFrame:
     """One dictionary as a flat text table, its nested leaves named ``parent-child``, level by level."""
     files, schemas = read_convertible(spark, data_dir, table)
-    columns = (F.coalesce(F.get("cells", i), F.lit("")).alias(name) for i, name in enumerate(schemas[table].column_names))
+    names = (separator.join(leaf.steps) for leaf in schemas[table].leaves)
+    names = distinct_names(names if keep_case else map(str.lower, names), ["file_id", "row_index"])
+    columns = (xml.cell_text(ordinal).alias(name) for ordinal, name in enumerate(names))
     return xml.read_records(files, schemas, ["file_id"]).select("file_id", "row_index", *columns)
 
 

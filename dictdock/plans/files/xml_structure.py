@@ -31,7 +31,7 @@ def xml_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every file's records as a manifest would: by the schema of its base name, -1 if that fails."""
     files = read_for_parsing(spark, data_dir, "xml_files").withColumn("basename", basename("file_name"))
     inspected = screening.inspect_xml(files, read_schemas(spark, data_dir), F.col("basename"))
-    return inspected.select("file_id", "basename", F.coalesce("xml.records", F.lit(audit.NOT_COUNTABLE)).alias("records"))
+    return inspected.select("file_id", "basename", "xml.records").fillna(audit.NOT_COUNTABLE, "records")
 
 
 def missing_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def xml_lost_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {table: {leaf.path: leaf.csv_name for leaf in schema.leaves} for table, schema in schemas.items()}
     name = constant(names, "map<string,map<string,string>>")[F.col("table_name")][F.col("path")]
     leftovers = xml.read_leftovers(files, schemas, ["file_id", "table_name"])
-    repeats = leftovers.select("file_id", "row_index", name.alias("column_name"), "occurrence", F.col("text").alias("value"))
-    return repeats.dropna(subset="column_name")
+    repeats = leftovers.withColumns({"column_name": name, "value": F.col("text")})
+    return repeats.dropna(subset="column_name").select("file_id", "row_index", "column_name", "occurrence", "value")
 
 
 def xml_undeclared_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def xml_undeclared_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def outline_unknown_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline the dictionaries that have no schema yet, path by path, so that one can be written."""
     files = screening.route(read_for_parsing(spark, data_dir, "xml_files"), "xml")
-    unknown = files.where(F.col("table_name").isNotNull() & ~F.col("table_name").isin(list(read_schemas(spark, data_dir))))
+    unknown = files.dropna(subset="table_name").where(~F.col("table_name").isin(list(read_schemas(spark, data_dir))))
     elements = xml.read_elements(screening.well_formed(unknown), ["file_id", "table_name"])
     return elements.groupBy("table_name", F.col("path").alias("element_path")).agg(
         F.count_distinct("file_id").alias("files"),

@@ -45,7 +45,8 @@ def record_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = read_table(spark, data_dir, "manifest_store").where("records_read >= 0")
     sizes = _with_release(counted.groupBy(*_EDITION).agg(F.max("records_read").alias("records")))
     dictionary = Window.partitionBy(*_DICTIONARY)
-    compared = sizes.withColumns({"usual": F.median("records").over(dictionary), "sizes": F.count("*").over(dictionary)})
+    usual, how_many = F.median("records").over(dictionary), F.count("*").over(dictionary)
+    compared = sizes.withColumns({"usual": usual, "sizes": how_many})
     direction = F.when(F.col("records") < F.col("usual") / OUTLIER_FACTOR, "low").when(
         F.col("records") > F.col("usual") * OUTLIER_FACTOR, "high"
     )

@@ -69,7 +69,7 @@ def member_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each standing package, which dictionaries were ``delivered``, came ``empty``, ``failed`` or are ``absent``."""
+    """Per standing package, which dictionaries were ``delivered``, came ``empty``, ``failed`` or are ``absent``."""
     schemas = read_schemas(spark, data_dir)
     expected = sorted({*schemas, *EXPECTED_DBF_TABLES})
     members = screening.screen_packages(deliveries.standing(read_table(spark, data_dir, "packages")), schemas)

@@ -7,7 +7,7 @@ from dictdock.functions.periods import STAMP, release_key, stamp
 from dictdock.functions.text import non_blank, stripped
 from dictdock.functions.values import read_as
 from dictdock.operators import deliveries, screening
-from dictdock.operators.export import winners_of
+from dictdock.operators.screening import winners_of
 from dictdock.operators.skew import lookup
 from dictdock.sources import dbf
 from dictdock.sources.tables import read_table
@@ -35,7 +35,8 @@ def tariff_totals_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_orphan_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider codes that a package's tariffs name but the sender's provider list at that release does not."""
-    files = _standing_dbf_files(spark, data_dir, TARIFF_TABLE, PROVIDER_TABLE).withColumn("release", release_key(*STAMP))
+    files = _standing_dbf_files(spark, data_dir, TARIFF_TABLE, PROVIDER_TABLE)
+    files = files.withColumn("release", release_key(*STAMP))
     package = ["sender_id", "release", "delivery_id"]
     records = dbf.read_fields(files, ["code_lpu"], [*package, "table_name"], keep_empty=True)
     codes = materialize(records.groupBy(*package, "table_name", non_blank("code_lpu").alias("code_lpu")).count())

@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch runs several plans; with the default of 100 entries, each batch compiles them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column operation triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

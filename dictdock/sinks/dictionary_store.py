@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import distinct_names
 from dictdock.functions.periods import STAMP, stamp
 from dictdock.operators.deliveries import ARRIVAL_ORDER
-from dictdock.operators.export import winners_of, xml_column_names
+from dictdock.operators.export import xml_column_names
 from dictdock.operators.layouts import MAX_COLUMNS, without_repeats
-from dictdock.operators.screening import ACCEPTED, OK
+from dictdock.operators.screening import ACCEPTED, OK, winners_of
 from dictdock.operators.skew import last_per_key
 from dictdock.sinks.stores import ReplaceTable
 from dictdock.sources import dbf, xml
@@ -66,5 +66,6 @@ class DictionaryStore:
         rows = self.records.read().where(F.col("table_name") == name)
         keys = rows.select(F.posexplode(F.map_keys("record"))).groupBy("col").agg(F.min("pos").alias("pos"))
         fields = [field for _, field in sorted(collect_metadata(keys.select("pos", "col"), MAX_COLUMNS, "columns"))]
-        columns = (F.col("record")[field].alias(alias) for field, alias in zip(fields, distinct_names(fields, STORE_KEY)))
+        names = distinct_names(fields, STORE_KEY)
+        columns = (F.col("record")[field].alias(name) for field, name in zip(fields, names))
         return rows.select(*columns, *STORE_KEY)

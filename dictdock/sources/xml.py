@@ -79,6 +79,11 @@ def read_records(
     return expand(files, records, ["content", "table_name"], produced, keep)
 
 
+def cell_text(ordinal: int) -> Column:
+    """The value in one of a record's ``cells``: empty text if the element is missing."""
+    return F.expr(f"coalesce(cells[{ordinal}], '')")
+
+
 def read_nested(files: DataFrame, record: Declaration, keep: Sequence[str]) -> DataFrame:
     """One row per record of one table, as a ``record`` struct with lower-case fields and every repeat.
 

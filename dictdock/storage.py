@@ -29,7 +29,7 @@ def locate(uri: str) -> tuple[FileSystem, str]:
 @contextmanager
 def temporary_folder(parent_uri: str) -> Iterator[str]:
     """Make a uniquely named folder under ``parent_uri`` and remove that folder, and only it, afterwards."""
-    uri = f"{parent_uri}/staging-{uuid4().hex}"
+    uri = f"{parent_uri}/_staging-{uuid4().hex}"
     filesystem, path = locate(uri)
     filesystem.create_dir(path)
     try:

@@ -73,7 +73,8 @@ def find_bursts(xml_files: DataFrame, dbf_files: DataFrame, output: str) -> Data
 
 def stream_delivery_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the loose files, which carry no package key, and return the bursts in which they were uploaded."""
-    return replay(spark, data_dir, ["xml_files", "dbf_files"], partial(find_bursts, output=output_folder(spark, "bursts")))
+    job = partial(find_bursts, output=output_folder(spark, "bursts"))
+    return replay(spark, data_dir, ["xml_files", "dbf_files"], job)
 
 
 def _arrivals(**inboxes: DataFrame) -> DataFrame:

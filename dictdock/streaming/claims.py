@@ -26,7 +26,7 @@ def check_providers(lines: DataFrame, providers: DataFrame, output: str) -> Data
     ``<output>/totals`` exactly once, so the job holds no state.
     """
     totals = LoadTable(lines.sparkSession, f"{output}/totals")
-    listings = with_codes(with_release(providers), "code_lpu").select(*RELEASE, "code_lpu", F.lit(True).alias("is_listed"))
+    listings = with_codes(with_release(providers), "code_lpu").selectExpr(*RELEASE, "code_lpu", "true AS is_listed")
     standing = F.when(F.col("release").isNull(), "no_release").when(F.col("is_listed"), "listed").otherwise("unlisted")
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +61,8 @@ def match_patients(lines: DataFrame, patients: DataFrame, output: str) -> DataFr
     results = UpsertTable(lines.sparkSession, f"{output}/matches", ["line_id"])
 
     def side(rows: DataFrame, id_column: str) -> DataFrame:
-        columns = {"id": F.col(id_column), "time": F.unix_micros("received_at"), "is_line": F.lit(id_column == "line_id")}
+        is_line = F.lit(id_column == "line_id")
+        columns = {"id": F.col(id_column), "time": F.unix_micros("received_at"), "is_line": is_line}
         return with_codes(rows, "perscode").withColumns(columns).select(*PATIENT_KEY, *columns).fillna("")
 
     def rematch(batch: DataFrame, batch_id: int) -> None:

@@ -65,8 +65,9 @@ def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataF
                 new = new.join(convertible(seen.read()).select(*_VERSION).distinct(), _VERSION, "left_anti")
             named = new.withColumn("names", without_repeats(xml_column_names(schemas)))
             flat = xml.read_records(named, schemas, [*_VERSION, "names"])
+            record = F.map_from_arrays("names", "cells").alias("record")
             # Records go first: a version counts as seen only once they are stored.
-            records.append(flat.select(*_VERSION, "row_index", F.map_from_arrays("names", "cells").alias("record")), batch_id)
+            records.append(flat.select(*_VERSION, "row_index", record), batch_id)
             seen.append(screened.select(*sighting), batch_id)
 
     drain(files, output, load)
@@ -83,13 +84,13 @@ def stream_new_xml_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_current_tariffs(files: DataFrame, output: str) -> DataFrame:
-    """Keep in ``<output>/tariffs`` each sender's price list of the latest period; a late, older file changes nothing."""
+    """Keep in ``<output>/tariffs`` each sender's latest price list. A late, older file changes nothing."""
     rank = ["period", "arrived_at", "file_id"]
     store = ReplaceTable(files.sparkSession, f"{output}/tariffs", ["sender_id"], rank)
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        lists = convertible(screening.screen_dbf(batch), TARIFF_TABLE).withColumn("period", period_number("file_period"))
-        candidates = lists.select("sender_id", *rank, "file_period", "dbf", "content")
+        screened = screening.screen_dbf(batch).withColumn("period", period_number("file_period"))
+        candidates = convertible(screened, TARIFF_TABLE).select("sender_id", *rank, "file_period", "dbf", "content")
         with staged(store.versions.newer(last_per_key(candidates, ["sender_id"], rank))) as newest:
             prices = dbf.read_typed(newest, TARIFF_COLUMNS, ["sender_id", "file_id", "file_period"])
             store.replace(prices, newest.select("sender_id", *rank))

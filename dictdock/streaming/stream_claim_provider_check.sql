@@ -1,7 +1,8 @@
 -- Each batch's lines by whether the provider release in force lists their provider.
 WITH listings AS (
     SELECT sender_id, ot_per_y || ot_per_m AS period,
-           dense_rank() OVER (PARTITION BY sender_id ORDER BY [ot_per_y, ot_per_m, lpad(ot_per_n, 3, '0'), ot_per_n]) AS place,
+           dense_rank() OVER (PARTITION BY sender_id
+                              ORDER BY [ot_per_y, ot_per_m, lpad(ot_per_n, 3, '0'), ot_per_n]) AS place,
            nullif(regexp_replace(COLUMNS(['code_lpu']),
                                  '^[\s\pZ\x0B\x1C-\x1F\x85]+|[\s\pZ\x0B\x1C-\x1F\x85]+$', '', 'g'), '')
     FROM providers
@@ -22,7 +23,9 @@ SELECT sender_id, batch_id,
        count(is_listed) AS listed,
        count(place) - count(is_listed) AS unlisted,
        count(*) - count(place) AS no_release,
-       CAST(coalesce(sum(amount) FILTER (place IS NOT NULL AND is_listed IS NULL), 0) AS DECIMAL(20, 2)) AS unlisted_amount
+       CAST(coalesce(sum(amount) FILTER (place IS NOT NULL AND is_listed IS NULL), 0) AS DECIMAL(20, 2))
+           AS unlisted_amount
 FROM lines
-LEFT JOIN (SELECT DISTINCT sender_id, place, code_lpu, true AS is_listed FROM listings) USING (sender_id, place, code_lpu)
+LEFT JOIN (SELECT DISTINCT sender_id, place, code_lpu, true AS is_listed FROM listings)
+USING (sender_id, place, code_lpu)
 GROUP BY sender_id, batch_id

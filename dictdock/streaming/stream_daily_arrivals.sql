@@ -1,6 +1,7 @@
 -- Files, bytes, misnamed and empty files per inbox and UTC day.
 WITH arrivals AS (
-    SELECT 'zip' AS kind, arrived_at, content, file_name ~ '^[Nn][Ss][Ii]\d{5,7}\.[Zz][Ii][Pp]$' AS valid_name FROM packages
+    SELECT 'zip' AS kind, arrived_at, content, file_name ~ '^[Nn][Ss][Ii]\d{5,7}\.[Zz][Ii][Pp]$' AS valid_name
+    FROM packages
     UNION ALL
     SELECT 'xml', arrived_at, content, file_name ~ '^[A-Za-z0-9]{4}\d{4}\.[Xx][Mm][Ll]$' FROM xml_files
     UNION ALL

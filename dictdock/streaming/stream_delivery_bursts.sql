@@ -2,10 +2,13 @@
 WITH files AS (
     SELECT 'xml' AS kind, * FROM xml_files UNION ALL SELECT 'dbf', * FROM dbf_files
 ), paused AS (
-    SELECT *, epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (PARTITION BY sender_id ORDER BY arrived_at) AS pause
+    SELECT *, epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (PARTITION BY sender_id
+                                                                     ORDER BY arrived_at) AS pause
     FROM files
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY sender_id ORDER BY arrived_at) AS burst FROM paused
+    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY sender_id
+                                                         ORDER BY arrived_at) AS burst
+    FROM paused
 )
 SELECT sender_id, min(arrived_at) AS started_at, max(arrived_at) AS ended_at,
        count(*) FILTER (kind = 'xml') AS n_xml,

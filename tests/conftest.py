@@ -43,6 +43,21 @@ def landing(request) -> Landing:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, object]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def table(spark):
     """Builds a DataFrame with the schema of a landing table."""

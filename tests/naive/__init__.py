@@ -2,3 +2,16 @@
 
 Each function has the name of the query that it checks, takes the landing tables and yields the expected rows.
 """
+
+import inspect
+from importlib import import_module
+
+
+def brute_force_versions():
+    modules = [import_module(f"{__name__}.{name}") for name in ("packages", "files", "bundles", "claims")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -50,7 +50,9 @@ def reconcile_record_counts(data):
         for table in {*manifest, *bundle.csv}:
             counts = sorted({row.records_read for row in manifest[table]})
             rows = len(bundle.csv[table][1:]) if table in bundle.csv else None
-            verdicts = {"not_in_manifest": not counts, "no_csv": rows is None, "match": rows in counts, "mismatch": True}
+            verdicts = {
+                "not_in_manifest": not counts, "no_csv": rows is None, "match": rows in counts, "mismatch": True
+            }
             yield sender, name, table, counts, rows, next(filter(verdicts.get, verdicts))
 
 
@@ -106,5 +108,7 @@ def cast_dbf_lenient(data):
         for index, cells in enumerate(zip(*(_column(bundle.csv["kdg"], name) for name in names))):
             texts = {name: cell for name, cell in zip(names, cells) if name in fields and cell is not None}
             too_long = {n for n, text in texts.items() if fields[n][1] == "C" and fields[n][2] < min(len(text), 8001)}
-            errors = [n for n, text in texts.items() if (is_unparsable(text, types[n]) if n in types else n in too_long)]
+            errors = [
+                n for n, text in texts.items() if (is_unparsable(text, types[n]) if n in types else n in too_long)
+            ]
             yield *key, index, *(to_type(texts.get(name), types.get(name, "string")) for name in names), errors

@@ -18,7 +18,8 @@ def load_registry_tables(data):
         if data.registry.get(table) is None:
             yield table, -1, "error" if table in data.registry else "missing", *[None] * 5
         for ordinal, field in enumerate(data.registry.get(table) or []):
-            texts, data_type = [getattr(row, field[0].lower(), None) for row in sources.get(table, [])], field_type(field)
+            texts = [getattr(row, field[0].lower(), None) for row in sources.get(table, [])]
+            data_type = field_type(field)
             nulls = sum(to_type(text, data_type) is None for text in texts)
             errors = sum(is_faulty(text, field, data_type) for text in texts)
             yield table, ordinal, "ok", field[0], data_type.replace("logical", "boolean"), len(texts), nulls, errors

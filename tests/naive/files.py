@@ -8,7 +8,19 @@ from hashlib import sha256
 from itertools import combinations, pairwise
 
 from tests.naive.formats import children, convertible, descend, name_of, text_of, value_of, walk
-from tests.naive.values import COMPACT, DOTTED, NUMBER, clean, group, is_unparsable, strip, to_date, to_decimal, to_span, to_type
+from tests.naive.values import (
+    COMPACT,
+    DOTTED,
+    NUMBER,
+    clean,
+    group,
+    is_unparsable,
+    strip,
+    to_date,
+    to_decimal,
+    to_span,
+    to_type,
+)
 
 
 def _texts(row):
@@ -126,7 +138,14 @@ def dictionary_tree_paths(data):
         parents = {value_of(r, "id"): value_of(r, "parent") for r in reversed(file.records) if value_of(r, "id")}
         for node in parents:
             if path := _chain(parents, node):
-                yield file.file_id, node, "orphan" if parents[path[-1]] else "rooted", path[-1], len(path) - 1, path[::-1]
+                yield (
+                    file.file_id,
+                    node,
+                    "orphan" if parents[path[-1]] else "rooted",
+                    path[-1],
+                    len(path) - 1,
+                    path[::-1],
+                )
             else:
                 yield file.file_id, node, "ring", None, None, None
 
@@ -167,7 +186,11 @@ def outline_unknown_xml(data):
 
 
 def xml_name_fold(data):
-    found = [((f.table, _path(e), e.namespaceURI or "", e.localName), f.file_id) for f in convertible(data.xml_files) for e in walk(f.root)]
+    found = [
+        ((f.table, _path(e), e.namespaceURI or "", e.localName), f.file_id)
+        for f in convertible(data.xml_files)
+        for e in walk(f.root)
+    ]
     return [(*key, len(hits), len(set(hits))) for key, hits in group(found, lambda hit: hit[0]).items()]
 
 
@@ -185,7 +208,14 @@ def dictionary_record_changes(data):
     for files in _series(data.xml_files).values():
         for earlier, later in pairwise([None, *files]):
             old, new = (Counter(tuple(_texts(row)) for row in (file.rows if file else [])) for file in (earlier, later))
-            yield later.file_id, later.table, earlier and earlier.file_id, (old & new).total(), (new - old).total(), (old - new).total()
+            yield (
+                later.file_id,
+                later.table,
+                earlier and earlier.file_id,
+                (old & new).total(),
+                (new - old).total(),
+                (old - new).total(),
+            )
 
 
 def code_validity_overlaps(data):
@@ -219,7 +249,9 @@ def json_descriptor_sink(data):
 def dbf_record_count(data):
     for file in data.dbf_files:
         if file.dbf.sound:
-            texts = [[text for text, field in zip(record, file.dbf.fields) if field[1] == "C"] for record in file.dbf.stored]
+            texts = [
+                [text for text, field in zip(record, file.dbf.fields) if field[1] == "C"] for record in file.dbf.stored
+            ]
             garbled = sum("\N{REPLACEMENT CHARACTER}" in "".join(record) for record in texts)
             yield file.file_id, file.count, file.dbf.deleted, file.dbf.codec, garbled
         else:
@@ -229,7 +261,9 @@ def dbf_record_count(data):
 def dbf_scan(data):
     names = "idsl code usl_ok npr uslkoef zkoef date_in date_out kdd".split()
     for file in convertible(data.dbf_files, "ksl"):
-        for index, (idsl, code, setting, npr, title, factor, begin, end, kdd) in enumerate(zip(*map(file.dbf.column, names))):
+        for index, (
+            idsl, code, setting, npr, title, factor, begin, end, kdd
+        ) in enumerate(zip(*map(file.dbf.column, names))):
             codes = to_decimal(idsl, 6, 0), clean(code), to_decimal(setting, 1, 0), to_decimal(npr, 2, 0), clean(title)
             days = to_date(begin, COMPACT), to_date(end, COMPACT)
             yield file.file_id, index, *codes, to_decimal(factor, 7, 5), *days, to_decimal(kdd, 5, 3)
@@ -240,7 +274,9 @@ def dbf_schema_drift(data):
         for pair in pairwise(files):
             for name in {name.upper() for file in pair for name in file.header}:
                 places = [file.dbf.position(name) for file in pair]
-                old, new = (None if at is None else "{1}{2}.{3}".format(*f.dbf.fields[at]) for f, at in zip(pair, places))
+                old, new = (
+                    None if at is None else "{1}{2}.{3}".format(*f.dbf.fields[at]) for f, at in zip(pair, places)
+                )
                 changes = {
                     "added": not old,
                     "dropped": not new,
@@ -264,5 +300,7 @@ def territory_code_chains(data):
 def stream_current_tariffs(data):
     for sender, files in group(convertible(data.dbf_files, "tmu"), lambda file: file.sender_id).items():
         file = max(reversed(files), key=lambda file: (file.period[2:], file.period[:2]))
-        for index, (provider, service, price) in enumerate(zip(*map(file.dbf.column, ("CODE_LPU", "CODE_USL", "TARIF")))):
+        for index, (provider, service, price) in enumerate(
+            zip(*map(file.dbf.column, ("CODE_LPU", "CODE_USL", "TARIF")))
+        ):
             yield sender, index, file.file_id, file.period, clean(provider), clean(service), to_decimal(price, 10, 2)

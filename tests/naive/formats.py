@@ -108,7 +108,9 @@ class Dbf:
         if end is None or len(content) < start:
             return
         entries = [content[at : at + 32] for at in range(32, end, 32)]
-        self.fields = [(e[:11].split(b"\0")[0].decode(self.codec, "replace"), chr(e[11]), e[16], e[17]) for e in entries]
+        self.fields = [
+            (e[:11].split(b"\0")[0].decode(self.codec, "replace"), chr(e[11]), e[16], e[17]) for e in entries
+        ]
         known = all(field[1] in "CNFDL" for field in self.fields)
         self.sound = known and 1 + sum(f[2] for f in self.fields) == width and len(content) >= start + declared * width
         if self.sound:
@@ -168,7 +170,9 @@ def examine(file, name, ext, schemas):
         file.dbf = Dbf(file.content)
         faults["parse_error"] = not file.dbf.sound
         if file.dbf.sound:
-            file.count, file.header, file.rows = len(file.dbf.stored), [f[0] for f in file.dbf.fields], file.dbf.values()
+            file.count = len(file.dbf.stored)
+            file.header = [f[0] for f in file.dbf.fields]
+            file.rows = file.dbf.values()
     elif file.content is not None:
         root, schema = file.root, file.schema = parse_xml(file.content), schemas.get(file.basename)
         faults |= {"no_schema": not schema, "parse_error": not root}
@@ -197,7 +201,9 @@ class Landing:
 
     @cached_property
     def registry(self):
-        return {f.path[9:-5]: parse_json(f.content) for f in self.rows("schema_files") if f.path.startswith("registry/")}
+        return {
+            f.path[9:-5]: parse_json(f.content) for f in self.rows("schema_files") if f.path.startswith("registry/")
+        }
 
     @cached_property
     def xml_files(self):
@@ -259,7 +265,9 @@ def _unzip(content):
         filename = info.filename.split("/")[-1]
         ext = filename.rsplit(".", 1)[1].lower() if "." in filename else ""
         modified = "%04d-%02d-%02d %02d:%02d:%02d" % info.date_time
-        member = SimpleNamespace(index=index, path=info.filename, filename=filename, ext=ext, modified=modified, content=None)
+        member = SimpleNamespace(
+            index=index, path=info.filename, filename=filename, ext=ext, modified=modified, content=None
+        )
         with suppress(zipfile.BadZipFile, zlib.error):
             member.content = archive.read(info)
         if filename:

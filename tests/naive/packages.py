@@ -20,7 +20,17 @@ def _size(content):
 def _manifest(package):
     for m in package.members:
         if m.content is not None:
-            yield m.index, package.file_name, *package.key[1:], m.filename, m.basename, m.ext, _digest(m.content), m.modified, m.count
+            yield (
+                m.index,
+                package.file_name,
+                *package.key[1:],
+                m.filename,
+                m.basename,
+                m.ext,
+                _digest(m.content),
+                m.modified,
+                m.count,
+            )
 
 
 def _winners(data, ext, table=None):
@@ -70,7 +80,16 @@ def distinct_package_keys(data):
 def archive_explode(data):
     for p in data.packages:
         for m in p.entries or []:
-            yield p.delivery_id, m.index, m.path, m.filename, m.ext, m.ext in ("xml", "dbf"), _size(m.content), _digest(m.content)
+            yield (
+                p.delivery_id,
+                m.index,
+                m.path,
+                m.filename,
+                m.ext,
+                m.ext in ("xml", "dbf"),
+                _size(m.content),
+                _digest(m.content),
+            )
 
 
 def member_filter(data):
@@ -95,7 +114,9 @@ def sender_scorecard(data):
     for key, packages in group(data.packages, lambda p: (p.sender_id, p.arrived_at.year)).items():
         accepted = [p for p in packages if p.accepted]
         resent = sum(data.sends[p.key][0] is not p for p in accepted)
-        late = sum((p.arrived_at.year, p.arrived_at.month) > (2000 + int(p.stamp[1]), int(p.stamp[2])) for p in accepted)
+        late = sum(
+            (p.arrived_at.year, p.arrived_at.month) > (2000 + int(p.stamp[1]), int(p.stamp[2])) for p in accepted
+        )
         failed = [m.status != "ok" for p in accepted for m in p.members]
         rate = sum(failed) / len(failed) if failed else None
         yield *key, len(packages), len(packages) - len(accepted), resent, late, len(failed), sum(failed), rate
@@ -104,7 +125,9 @@ def sender_scorecard(data):
 def resend_differences(data):
     for sends in data.sends.values():
         for earlier, later in pairwise(sends):
-            old, new = ({m.filename.lower(): m.content for m in p.members if m.content is not None} for p in (earlier, later))
+            old, new = (
+                {m.filename.lower(): m.content for m in p.members if m.content is not None} for p in (earlier, later)
+            )
             for name in old | new:
                 if name in old and name in new:
                     change = "same" if old[name] == new[name] else "changed"
@@ -131,7 +154,9 @@ def replace_packages(data):
 
 
 def incremental_ingest(data):
-    return [(*p.stamp, table, p.delivery_id, m.count) for p in data.standing for table, m in p.winners.items() if m.count]
+    return [
+        (*p.stamp, table, p.delivery_id, m.count) for p in data.standing for table, m in p.winners.items() if m.count
+    ]
 
 
 def reload_dictionary_tables(data):
@@ -176,7 +201,14 @@ def tariff_totals_by_period(data):
     ]
     for key, rows in group(records, lambda record: record[0]).items():
         prices = [row[2] for row in rows if row[2] is not None]
-        yield *key, len({row[1] for row in rows}), len(rows), len(prices), sum(prices) if prices else None, max(prices, default=None)
+        yield (
+            *key,
+            len({row[1] for row in rows}),
+            len(rows),
+            len(prices),
+            sum(prices) if prices else None,
+            max(prices, default=None),
+        )
 
 
 def package_orphan_tariffs(data):

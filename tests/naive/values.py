@@ -8,7 +8,9 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-ISO, DOTTED, COMPACT = r"(?P<y>....)-(?P<m>..)-(?P<d>..)", r"(?P<d>..)\.(?P<m>..)\.(?P<y>....)", "(?P<y>....)(?P<m>..)(?P<d>..)"
+ISO = r"(?P<y>....)-(?P<m>..)-(?P<d>..)"
+DOTTED = r"(?P<d>..)\.(?P<m>..)\.(?P<y>....)"
+COMPACT = "(?P<y>....)(?P<m>..)(?P<d>..)"
 
 
 def strip(text):

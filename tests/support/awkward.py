@@ -9,13 +9,30 @@ from pathlib import Path
 from random import Random
 from xml.sax.saxutils import escape
 
-from tests.support.builders import Damaged, archive, at, dbf, descriptor, fields_of, flat_xsd, leaf, parent, restricted, write_landing, xsd
+from tests.support.builders import (
+    Damaged,
+    archive,
+    at,
+    dbf,
+    descriptor,
+    fields_of,
+    flat_xsd,
+    leaf,
+    parent,
+    restricted,
+    write_landing,
+    xsd,
+)
 
 NBSP, WIDE_SPACE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
-TEXTS = ["", " ", "7", "007", "NULL", 'a "b"', "a,b", "x\\", "Ёж № 5", " два  слова ", "a\nb", "a\r\n\tb", f"a{NBSP}b{NBSP}", "<&>", "😀", "ｚ"]
-NUMBERS = ["", " ", "0", "-0", "+5", "7", "007", "7.0", " 12.5", "-0.004", "100.005", "-2.5", "1e2", "15E-1", "1.", ".5", "12,50", "1 0", "***", "9.999", "99999999.995", "3000000000", "1.0d", "NaN", "٣"]
-ISO_DATES = ["", "2024-02-29", "2023-02-29", "2024-03-01", " 2024-03-04", "2024-03-09\n", "2025-02-28", "2025-03-01", "2024-3-1", "01.03.2024", "0000-01-01", "1500-01-01", "9999-12-31"]
-DOTTED_DATES = ["", " ", "01.01.2024", "29.02.2024", "01.03.2024", "04.03.2024 ", "31.12.9999", "31.02.2024", "2024-01-01", "1.3.2024"]
+TEXTS = ["", " ", "7", "007", "NULL", 'a "b"', "a,b", "x\\", "<&>", "Ёж № 5", "😀", "ｚ"]
+TEXTS += [" два  слова ", "a\nb", "a\r\n\tb", f"a{NBSP}b{NBSP}"]
+NUMBERS = ["", " ", "0", "-0", "+5", "7", "007", "7.0", " 12.5", "-0.004", "100.005", "-2.5", "1e2", "15E-1", "9.999"]
+NUMBERS += ["1.", ".5", "12,50", "1 0", "***", "99999999.995", "3000000000", "1.0d", "NaN", "٣"]
+ISO_DATES = ["2024-02-29", "2024-03-01", " 2024-03-04", "2024-03-09\n", "2025-02-28", "2025-03-01", "1500-01-01"]
+ISO_DATES += ["9999-12-31", "", "2023-02-29", "2024-3-1", "01.03.2024", "0000-01-01"]
+DOTTED_DATES = ["01.01.2024", "29.02.2024", "01.03.2024", "04.03.2024 ", "31.12.9999"]
+DOTTED_DATES += ["", " ", "31.02.2024", "2024-01-01", "1.3.2024"]
 CODES = ["A", "A", "A ", f"{WIDE_SPACE}A", "a", "B", "C", "D", "E", "F", "", " ", None]
 UPDATES = ["1", "01", "001", "2", "9", "10", "0", "00"]
 PERIODS = ["0124", "0124", "0224", "1223", "1324"]
@@ -26,16 +43,25 @@ TYPED_VALUES = {
     "SUMMA": ("decimal", [*NUMBERS, "0e999", "1e-999", "1e17"]),
     "KOEF": ("double", [*NUMBERS, "1e999", "INF"]),
     "D_SIGN": ("date", ISO_DATES),
-    "D_EDIT": ("dateTime", ["2024-03-31T02:30:00", "2024-01-01T10:00:00.5", "2024-01-01", "2024-01-01T24:00:00", "2024-01-01T10:00:00Z"]),
+    "D_EDIT": (
+        "dateTime",
+        ["2024-03-31T02:30:00", "2024-01-01T10:00:00.5", "2024-01-01", "2024-01-01T24:00:00", "2024-01-01T10:00:00Z"],
+    ),
     "ACTUAL": ("boolean", ["true", "FALSE", "1", "0", "yes", ""]),
     "SEAL": ("base64Binary", ["QQ==", "QUJD", "QQ=", "Q Q=", "QUI=", "", "===="]),
     "YEAR_WORK": ("gYear", ["2024", "24"]),
 }
 # Per XML table: its root, its record element and, for each child, its values or its own children.
 XML_TABLES = {
-    "v002": ("packet", "zap", {"IDPR": ["1", "1", "01", "2", ""], "PR-NAME": TEXTS, "DATEBEG": DOTTED_DATES, "DATEEND": DOTTED_DATES}),
+    "v002": (
+        "packet",
+        "zap",
+        {"IDPR": ["1", "1", "01", "2", ""], "PR-NAME": TEXTS, "DATEBEG": DOTTED_DATES, "DATEEND": DOTTED_DATES},
+    ),
     "m002": ("book", "entry", {"ID": [*"123456789", ""], "PARENT": [*"1234567890", "", ""]}),
-    "x008": ("packet", "zap", {name: values for name, (_, values) in TYPED_VALUES.items()} | {"Signer": {"Rank": NUMBERS}}),
+    "x008": (
+        "packet", "zap", {name: values for name, (_, values) in TYPED_VALUES.items()} | {"Signer": {"Rank": NUMBERS}}
+    ),
     "f002": (
         "packet",
         "insCompany",
@@ -126,11 +152,16 @@ class Maker(Random):
     def deliveries(self, count, make):
         files = [make() for _ in range(count - count // 6)]
         files += self.choices(files, k=count // 6)
-        return [(i, self.sender(), name, self.moment(), data) for i, (name, data) in zip(self.sample(range(999), count), files)]
+        return [
+            (i, self.sender(), name, self.moment(), data)
+            for i, (name, data) in zip(self.sample(range(999), count), files)
+        ]
 
     def file_name(self, table, ext):
         name = f"{self.choice([table, table.upper()])}{self.choice(PERIODS)}.{self.rarely(ext, ext.upper())}"
-        return self.rarely(name, f"{table}.{ext}", f"0124.{ext}", f"12.{ext}", f".{ext}", f" {name}", f"{name}\n", f"копия {name}")
+        return self.rarely(
+            name, f"{table}.{ext}", f"0124.{ext}", f"12.{ext}", f".{ext}", f" {name}", f"{name}\n", f"копия {name}"
+        )
 
     def xml_file(self):
         table = self.choice(list(XML_TABLES))
@@ -143,15 +174,26 @@ class Maker(Random):
         def content(shape):
             if isinstance(shape, list):
                 text = escape(value := self.choice(shape), {"\r": "&#13;"})
-                return self.rarely(text, f"<![CDATA[{value}]]>", f"{text}<!-- <{record}> -->{text}", f"{text}<b>x</b>tail")
-            parts = [element(name, content(child)) for name, child in shape.items() for _ in range(self.rarely(1, 0, 2, 3))]
-            return "".join(parts) + self.rarely("", "<extra><below/></extra>", element(record, parts[0] if parts else ""))
+                return self.rarely(
+                    text, f"<![CDATA[{value}]]>", f"{text}<!-- <{record}> -->{text}", f"{text}<b>x</b>tail"
+                )
+            parts = [
+                element(name, content(child)) for name, child in shape.items() for _ in range(self.rarely(1, 0, 2, 3))
+            ]
+            return "".join(parts) + self.rarely(
+                "", "<extra><below/></extra>", element(record, parts[0] if parts else "")
+            )
 
         body = "".join(element(record, content(shape)) for _ in range(self.choice([0, 1, 4, 12])))
-        name, encoding = prefix + case(self.rarely(root, root, "other")), self.choice(["utf-8", "windows-1251", "utf-16"])
+        name = prefix + case(self.rarely(root, root, "other"))
+        encoding = self.choice(["utf-8", "windows-1251", "utf-16"])
         prolog = f'<?xml version="1.0" encoding="{encoding}"?>{self.rarely("", "", "", "<!DOCTYPE packet>")}'
-        data = f'{prolog}<{name} xmlns:n="urn:made-up"><entries>{body}</entries></{name}>'.encode(encoding, "xmlcharrefreplace")
-        return self.file_name(table, "xml"), self.rarely(data, data[:-3], b"", data + b"<", data.replace(b"utf-8", b"klingon"))
+        document = f'{prolog}<{name} xmlns:n="urn:made-up"><entries>{body}</entries></{name}>'
+        data = document.encode(encoding, "xmlcharrefreplace")
+        return (
+            self.file_name(table, "xml"),
+            self.rarely(data, data[:-3], b"", data + b"<", data.replace(b"utf-8", b"klingon")),
+        )
 
     def cell(self, name, kind):
         if name.upper() in ("CODE_LPU", "OKATOOLD", "OKATONEW"):
@@ -164,7 +206,10 @@ class Maker(Random):
         table = self.choice(list(DBF_LAYOUTS))
         layout = self.choice(DBF_LAYOUTS[table]).replace("9000", "90")
         records = [
-            [self.rarely(value := self.cell(name, kind), value, value, b"a\x98", b"1\0 \0") for name, kind, _, _ in fields_of(layout)]
+            [
+                self.rarely(value := self.cell(name, kind), value, value, b"a\x98", b"1\0 \0")
+                for name, kind, _, _ in fields_of(layout)
+            ]
             for _ in range(self.choice([0, 2, 9, 14]))
         ]
         data = dbf(layout, records, self.choice([0, 0x26, 0x65, 0xC9]), deleted=self.sample(range(14), 3))
@@ -176,24 +221,48 @@ class Maker(Random):
         for _ in range(self.choice([0, 1, 5, 9, 9])):
             name, data = self.choice([self.xml_file, self.dbf_file])()
             member = self.rarely("", "data/", "../", "выгрузка/v1.2/") + name, data
-            members.append(self.rarely(member, (name, Damaged(data)), ("old.xml/", b""), ("LIST", data), ("in.zip", archive([member]))))
+            members.append(
+                self.rarely(
+                    member, (name, Damaged(data)), ("old.xml/", b""), ("LIST", data), ("in.zip", archive([member]))
+                )
+            )
         name = f"NSI{self.choice(PERIODS)}{self.choice(UPDATES[:7])}.zip"
         data = archive(members + members[: self.rarely(0, 1)])
-        return self.rarely(name, name.swapcase(), "NSI0124.zip", "NSI01241234.zip", name + "\n"), self.rarely(data, data[:-9], b"")
+        return (
+            self.rarely(name, name.swapcase(), "NSI0124.zip", "NSI01241234.zip", name + "\n"),
+            self.rarely(data, data[:-9], b""),
+        )
 
     def manifest_row(self):
-        period, update = self.rarely(self.choice(PERIODS), "124", "01241", "ab24"), self.rarely(self.choice(UPDATES), "", "1 ", "x")
+        period = self.rarely(self.choice(PERIODS), "124", "01241", "ab24")
+        update = self.rarely(self.choice(UPDATES), "", "1 ", "x")
         table, count = self.choice(["tmu", "tmu", "v002", "Ёж", ""]), self.choice([-1, 0, 2, 4, 4, 5, 9, 30])
-        return self.sender(), "NSI.zip", period, update, f"{table}0124.dbf", table, "dbf", self.choice("aaAb"), "2024-01-01 00:00:00", count
+        return (
+            self.sender(),
+            "NSI.zip",
+            period,
+            update,
+            f"{table}0124.dbf",
+            table,
+            "dbf",
+            self.choice("aaAb"),
+            "2024-01-01 00:00:00",
+            count,
+        )
 
     def csv_file(self, fields):
         def line(cells):
-            quoted = ['"' + c.replace('"', '""') + '"' if set(c) & set('",\r\n') or self.random() < 0.2 else c for c in cells]
+            quoted = [
+                '"' + c.replace('"', '""') + '"' if set(c) & set('",\r\n') or self.random() < 0.2 else c for c in cells
+            ]
             return ",".join(quoted) + self.choice(["\n", "\r\n", "\n\r\n"])
 
         fields = self.rarely(fields, fields[1:], fields[::-1], fields + fields[:1])
         rows = [
-            [self.choice(ISO_DATES) if kind == "D" else self.rarely(self.cell(name, kind), "True") for name, kind, _, _ in fields]
+            [
+                self.choice(ISO_DATES) if kind == "D" else self.rarely(self.cell(name, kind), "True")
+                for name, kind, _, _ in fields
+            ]
             for _ in range(self.choice([0, 2, 4, 9]))
         ]
         header = [self.rarely(field[0], field[0].lower()) for field in fields]
@@ -212,9 +281,13 @@ class Maker(Random):
                 yield *key, f"json/{table}.json", self.rarely(text, *broken).encode()
 
     def stamp(self):
-        year, month, update = self.choice([("23", "12", "9"), ("23", "12", "10"), ("24", "02", "01"), ("24", "02", "1")])
+        year, month, update = self.choice(
+            [("23", "12", "9"), ("23", "12", "10"), ("24", "02", "01"), ("24", "02", "1")]
+        )
         usual = {"sender_id": self.sender(), "ot_per_y": year, "ot_per_m": month, "ot_per_n": update}
-        return usual | self.rarely({}, {"ot_per_y": None}, {"ot_per_m": "2"}, {"ot_per_n": "1 "}, {"ot_per_n": "1000"}, {"ot_per_y": "21"})
+        return usual | self.rarely(
+            {}, {"ot_per_y": None}, {"ot_per_m": "2"}, {"ot_per_n": "1 "}, {"ot_per_n": "1000"}, {"ot_per_y": "21"}
+        )
 
     def provider(self):
         name = list(self.choice(['Клиника "Выдумка" № 1', "КЛИНИКА ВЫДУМКА 12", "Made-up 😀 clinic", "Short 12"]))
@@ -226,7 +299,9 @@ class Maker(Random):
         return self.stamp() | codes | details | {"name_lpu": self.rarely("".join(name), None)}
 
     def tariff(self):
-        price = self.choice([None, Decimal("7.00"), Decimal("7.00"), Decimal("7.00"), Decimal("12.50"), Decimal("-2.50")])
+        price = self.choice(
+            [None, Decimal("7.00"), Decimal("7.00"), Decimal("7.00"), Decimal("12.50"), Decimal("-2.50")]
+        )
         return self.stamp() | {"code_lpu": self.choice(CODES), "code_usl": self.choice(CODES), "tarif": price}
 
     def diagnosis(self):
@@ -235,7 +310,12 @@ class Maker(Random):
 
     def code_list_entry(self):
         dates = [self.rarely(self.choice(DOTTED_DATES), None) for _ in range(2)]
-        return self.choice(["v002", "v006", "v008", "v009", "v012"]), self.choice(["1", " 1", "2", "01", "", None]), "made up", *dates
+        return (
+            self.choice(["v002", "v006", "v008", "v009", "v012"]),
+            self.choice(["1", " 1", "2", "01", "", None]),
+            "made up",
+            *dates,
+        )
 
     def receipt(self):
         batch = {"batch_id": self.choice([1, 1, 1, 2, 3, 4]), "batch_name": self.choice(["R1", "R1 ", "R2"])}
@@ -248,14 +328,22 @@ class Maker(Random):
         }
 
     def claim_line(self, line_id):
-        choices = dict.fromkeys(["usl_ok", "profil", "vid_mp", "res_gosp", "ish_mov"], ["1", "1", "1 ", "2", "3", "4", "01", ""])
+        choices = dict.fromkeys(
+            ["usl_ok", "profil", "vid_mp", "res_gosp", "ish_mov"], ["1", "1", "1 ", "2", "3", "4", "01", ""]
+        )
         choices |= dict.fromkeys(["date_in", "date_out"], ISO_DATES) | dict.fromkeys(["mkb1", "code_usl"], CODES)
-        choices |= {"sum_rub": NUMBERS, "kol_usl": ["1", "1", "1.5", "0", "", "1000000"], "mkb2": ["T", "no", "?", "False"]}
-        return self.receipt() | {"line_id": line_id} | {name: self.rarely(self.choice(v), None) for name, v in choices.items()}
+        choices |= {
+            "sum_rub": NUMBERS, "kol_usl": ["1", "1", "1.5", "0", "", "1000000"], "mkb2": ["T", "no", "?", "False"]
+        }
+        return self.receipt() | {"line_id": line_id} | {
+            name: self.rarely(self.choice(v), None) for name, v in choices.items()
+        }
 
     def patient(self, row_id):
         def number(most):
-            return self.rarely(self.choice(["{}", "{}", " {}-", "0{}"]).format(self.randrange(most)), None, "000", "none")
+            return self.rarely(
+                self.choice(["{}", "{}", " {}-", "0{}"]).format(self.randrange(most)), None, "000", "none"
+            )
 
         person = {"birthday": self.choice([*ISO_DATES, None]), "sex": self.choice(["1", "2 ", "0", None])}
         return self.receipt() | person | {"row_id": row_id, "enp": number(self.choice([2, 60])), "snils": number(90)}

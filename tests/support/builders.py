@@ -8,6 +8,7 @@ import warnings
 import zipfile
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,7 +47,8 @@ def parent(name: str, *children: str, repeated: bool = False) -> str:
     """A group's declaration. A child that is only a name stands for a text leaf."""
     body = "".join(child if child.startswith("<") else leaf(child) for child in children)
     occurs = 'minOccurs="0" maxOccurs="unbounded"' if repeated else ""
-    return f'<xs:element name="{name}" {occurs}><xs:complexType><xs:sequence>{body}</xs:sequence></xs:complexType></xs:element>'
+    content = f"<xs:complexType><xs:sequence>{body}</xs:sequence></xs:complexType>"
+    return f'<xs:element name="{name}" {occurs}>{content}</xs:element>'
 
 
 def xsd(root: str) -> str:
@@ -58,7 +60,7 @@ def flat_xsd(*children: str) -> str:
 
 
 def flat_xml(*records: dict) -> bytes:
-    bodies = ("".join(f"<{name}>{value}</{name}>" for name, value in record.items()) for record in records)
+    bodies = ("".join(f"<{name}>{escape(str(value))}</{name}>" for name, value in record.items()) for record in records)
     return f"<packet>{''.join(f'<zap>{body}</zap>' for body in bodies)}</packet>".encode()
 
 
@@ -105,6 +107,13 @@ def arrow_table(name: str, rows) -> pa.Table:
     return pa.Table.from_pylist(records, pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()}))
 
 
+def write_tree(folder: Path, files: dict[str, bytes | str]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def write_landing(folder: Path, **tables) -> str:
     """Write all landing tables, empty unless given, and return their folder."""
     folder.mkdir(parents=True, exist_ok=True)

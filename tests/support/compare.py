@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -16,10 +17,21 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def assert_same_rows(frame: DataFrame, expected) -> None:
     actual, wanted = Counter(rows_of(frame)), Counter(map(_plain, expected))
     extra, lacking = list((actual - wanted).elements()), list((wanted - actual).elements())
-    report = f"{len(extra)} unexpected: {sorted(extra, key=repr)[:4]}\n{len(lacking)} lacking: {sorted(lacking, key=repr)[:4]}"
+    differences = {"unexpected": extra, "lacking": lacking}
+    report = "\n".join(f"{len(rows)} {kind}: {sorted(rows, key=repr)[:4]}" for kind, rows in differences.items())
     assert len(extra) + len(lacking) == 0, report
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as adaptive execution left it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_below(folder: Path) -> list[str]:
+    return sorted(str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file())
+
+
 def run_sql(sql: str, folder: str):
     """The Arrow result of DuckDB SQL over the landing tables in a folder."""
     with duckdb.connect() as connection:

@@ -1,19 +1,12 @@
 """Every report that has one right answer against its SQL or its brute-force version, on built and sample data."""
 
-import inspect
-
 import pytest
 
 from dictdock.catalog import equivalent_sql, reports
-from tests.naive import bundles, claims, files, packages
+from tests.naive import brute_force_versions
 from tests.support.compare import assert_same_rows, run_sql
 
-BRUTE_FORCE = {
-    name: function
-    for module in (packages, files, bundles, claims)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+BRUTE_FORCE = brute_force_versions()
 
 
 @pytest.mark.parametrize("name", equivalent_sql())
