@@ -1,16 +1,16 @@
-"""Which packages count.
+"""Which deliveries count, and which one each follows.
 
 A package is *accepted* if its name is valid and its ZIP directory opens. Its *key* is its sender, period and
 update. The last accepted package of a key, by arrival time and then id, is the key's *standing* package.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dictdock.functions.columns import with_computed
 from dictdock.functions.names import NAME_PATTERNS, is_valid_name
 from dictdock.functions.text import captured
-from dictdock.operators.skew import first_per_key, last_per_key
+from dictdock.operators.skew import first_per_key, last_per_key, with_previous
 from dictdock.sources import archives
 
 PACKAGE_KEY = ["sender_id", "nsi_ot_per", "nsi_number"]
@@ -46,3 +46,8 @@ def standing(packages: DataFrame) -> DataFrame:
 def first_sent(packages: DataFrame) -> DataFrame:
     """The first accepted package of each key."""
     return first_per_key(accepted(packages), PACKAGE_KEY, ARRIVAL_ORDER)
+
+
+def with_previous_file(files: DataFrame, value: Column) -> DataFrame:
+    """Add to loose files ``previous``: the ``value`` of the sender's preceding file of the same table."""
+    return with_previous(files, ["sender_id", "table_name"], ["arrived_at", "file_id"], value)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HOUR_SECONDS = 3600
+from dictdock.workspace import materialize
+
 _SALTS = 64
 
 
@@ -58,16 +59,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], id_column: str, value: Column) -> DataFrame:
-    """Add ``previous``: the ``value`` of the key's preceding row by ``arrived_at``, then id.
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Add ``previous``: the ``value`` of the key's preceding row in an ``order`` without ties.
 
-    A plain ``lag`` would sort a hot key in one task. Here rows are ordered within each hour, and an hour's
-    first row takes its value from a summary that has only one row per key and hour.
+    A plain ``lag`` would sort a hot key in one task. Here all rows are cut into ranges of even size, and a key's
+    first row in a range takes its value from a summary that has only one row per key and range.
     """
-    hourly = rows.withColumn("_hour", F.floor(F.unix_seconds("arrived_at") / _HOUR_SECONDS))
-    hour_keys = [*keys, "_hour"]
-    closing = hourly.groupBy(*hour_keys).agg(F.max_by(value, F.struct("arrived_at", id_column)).alias("_last"))
-    carried = closing.select(*hour_keys, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_hour")).alias("_last"))
-    in_hour = Window.partitionBy(*hour_keys).orderBy("arrived_at", id_column)
-    previous = F.when(F.row_number().over(in_hour) == 1, F.col("_last")).otherwise(F.lag(value).over(in_hour))
-    return hourly.join(carried, hour_keys).withColumn("previous", previous).drop("_hour", "_last")
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    range_keys = [*keys, "_range"]
+    closing = ranged.groupBy(*range_keys).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    carried = closing.withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_range")))
+    in_range = Window.partitionBy(*range_keys).orderBy(*order)
+    previous = F.when(F.row_number().over(in_range) == 1, F.col("_last")).otherwise(F.lag(value).over(in_range))
+    return ranged.join(carried, range_keys).withColumn("previous", previous).drop("_range", "_last")

@@ -12,7 +12,7 @@ from dictdock.operators.claims import amount, total
 from dictdock.operators.definitions import lenient_definitions, write_definitions
 from dictdock.operators.frames import halves, small_frame, union
 from dictdock.operators.skew import last_per_key, lookup
-from dictdock.sinks.stores import ReplaceTable, publish
+from dictdock.sinks.stores import ReplaceTable, UpsertTable, publish
 from dictdock.sources.descriptors import Field, parse_descriptor
 from dictdock.sources.tables import read_for_parsing, read_table
 from dictdock.sources.xsd import schema_texts
@@ -24,6 +24,8 @@ REGISTRY_SOURCES = {"p": "claim_patients", "u": "claim_services"}
 
 _RECEIPT = ["batch_id", "sender_id", "batch_name", "received_at"]
 _BATCH = ["sender_id", "batch_name"]
+_SUBMISSION = [*_BATCH, "batch_id"]
+_SUBMISSION_ORDER = ["submitted_at", "batch_id"]
 _FIELD_FIGURES = (
     "table_name string, ordinal int, status string, column_name string, data_type string, "
     "n_rows bigint, n_null bigint, n_errors bigint"
@@ -72,26 +74,23 @@ class ClaimStore:
     """Claim lines in which the latest submission of a sender's batch name replaces its predecessors whole."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.lines = ReplaceTable(spark, path, _BATCH, rank=["submitted_at", "batch_id"])
+        self.lines = ReplaceTable(spark, f"{path}/lines", _BATCH, rank=_SUBMISSION_ORDER)
+        self.submissions = UpsertTable(spark, f"{path}/submissions", _SUBMISSION)
 
     def merge(self, lines: DataFrame) -> None:
         """Merge whole submissions, in any order and any number of times. Outdated ones are only noted."""
-        submission, versions = [*_BATCH, "batch_id"], self.lines.versions
-        submissions = materialize(
-            lines.groupBy(*submission).agg(F.max("received_at").alias("submitted_at"), F.count("*").alias("lines"))
-        )
-        # A submission that is stored already must not be noted again, or this load would stand in for it.
-        unseen = lookup(submissions, versions.read(), submission, "left_anti") if versions.exists() else submissions
-        winning = versions.newer(last_per_key(submissions, _BATCH, versions.rank))
-        self.lines.replace(lookup(lines, winning, submission, "left_semi"), unseen)
+        sizes = F.max("received_at").alias("submitted_at"), F.count("*").alias("lines")
+        submissions = materialize(lines.groupBy(*_SUBMISSION).agg(*sizes))
+        winning = materialize(self.lines.versions.newer(last_per_key(submissions, _BATCH, _SUBMISSION_ORDER)))
+        self.submissions.upsert(submissions)
+        self.lines.replace(lookup(lines, winning, _SUBMISSION, "left_semi"), winning)
 
     def summary(self) -> DataFrame:
         """Each surviving submission's stored lines and amount, and what it replaced."""
-        stored = self.lines.read().groupBy(*_BATCH, "batch_id")
+        stored = self.lines.read().groupBy(*_SUBMISSION)
         survivors = stored.agg(F.count("*").alias("n_lines"), total(amount()).alias("amount"))
-        noted = self.lines.versions.log.read().select(*_BATCH, "batch_id", "lines").distinct()
         others = (F.count("*") - 1).alias("replaced_batches")
-        submitted = noted.groupBy(*_BATCH).agg(others, F.sum("lines").alias("lines"))
+        submitted = self.submissions.read().groupBy(*_BATCH).agg(others, F.sum("lines").alias("lines"))
         return survivors.join(submitted, _BATCH).withColumn("replaced_lines", F.expr("lines - n_lines")).drop("lines")
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dictdock.operators.deliveries import with_previous_file
 from dictdock.operators.layouts import cell_named, upper_names
-from dictdock.operators.skew import with_previous
 from dictdock.plans.files.dbf_records import read_convertible
 from dictdock.sinks.files import write_files
 from dictdock.sources import dbf
@@ -47,7 +47,7 @@ def json_descriptor_sink(spark: SparkSession, data_dir: str, output: str | None
 def dbf_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields ``added``, ``dropped``, ``retyped``, ``resized`` or ``moved`` since the sender's previous file."""
     files = read_convertible(spark, data_dir).select("file_id", "sender_id", "table_name", "arrived_at", "dbf.fields")
-    linked = with_previous(materialize(files), ["sender_id", "table_name"], "file_id", F.struct("file_id", "fields"))
+    linked = with_previous_file(materialize(files), F.struct("file_id", "fields"))
     changed = linked.where(F.col("fields") != F.col("previous.fields")).withColumns(
         {"new_names": upper_names("fields.name"), "old_names": upper_names("previous.fields.name")}
     )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import with_computed
 from dictdock.functions.text import matches
 from dictdock.functions.values import DOTTED_DATE, NUMBER, read_date, read_span
+from dictdock.operators.deliveries import with_previous_file
 from dictdock.operators.export import xml_column_names
 from dictdock.operators.intervals import overlapping_pairs
-from dictdock.operators.skew import with_previous
 from dictdock.plans.files.xml_records import read_convertible
 from dictdock.sources import xml
 from dictdock.workspace import materialize
@@ -54,7 +54,7 @@ def dictionary_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = materialize(records.groupBy(*file, digest).agg(F.count("row_index").alias("copies")))
 
     sizes = copies.groupBy(*file).agg(F.sum("copies").alias("records"))
-    linked = with_previous(sizes, ["sender_id", "table_name"], "file_id", F.struct("file_id", "records"))
+    linked = with_previous_file(sizes, F.struct("file_id", "records"))
     pairs = linked.select(
         "file_id",
         "table_name",

@@ -131,7 +131,7 @@ def resend_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     sends = digests.where(F.col("filename").isNull()).select(*PACKAGE_KEY, *ARRIVAL_ORDER)
-    resends = with_previous(sends, PACKAGE_KEY, "delivery_id", F.col("delivery_id")).dropna(subset="previous")
+    resends = with_previous(sends, PACKAGE_KEY, ARRIVAL_ORDER, F.col("delivery_id")).dropna(subset="previous")
     sides = resends.select("delivery_id", "previous", F.explode(F.array("delivery_id", "previous")).alias("side"))
     files = digests.dropna(subset="filename").select(F.col("delivery_id").alias("side"), "filename", "file")
     compared = (

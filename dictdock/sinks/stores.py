@@ -19,6 +19,8 @@ from dictdock.operators.skew import last_per_key, lookup
 from dictdock.storage import locate, qualify
 
 LOAD = "load"
+LOADS_PER_COMPACTION = 50
+
 _COMMIT_FILE = "_committed.json"
 
 
@@ -112,7 +114,8 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows of new keys and update those of known ones."""
-        self.log.append(rows)
+        if self.log.append(rows) % LOADS_PER_COMPACTION == 0:
+            self.compact()
 
     def exists(self) -> bool:
         return self.log.exists()

@@ -45,17 +45,19 @@ TABLE_SCHEMAS = {
     "claim_patients": f"row_id bigint, {_CLAIM}, {_strings('enp fam im birthday sex okato_nas snils vnov')}",
 }
 
-STREAM_BATCH_BYTES = 64 << 30
-"""The most input that a stream takes in one micro-batch."""
-
 # Spark gives a scan task at least 4 MiB of Parquet, but parsing 128 KiB of it is already worth a task.
 _SMALLEST_SCAN_BYTES = 4 << 20
 _SMALLEST_TASK_BYTES = 128 << 10
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a landing table lies; it may be one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landing table, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.operators.frames import halves
-from dictdock.sources.tables import STREAM_BATCH_BYTES, TABLE_SCHEMAS, read_table
+from dictdock.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from dictdock.storage import temporary_folder
 from dictdock.workspace import run_together, shared_folder
 
+BATCH_FILES = 500
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+
+def stream_table(spark: SparkSession, folder: str, name: str, batch_files: int = BATCH_FILES) -> DataFrame:
     """A folder to which Parquet files of one landing table are being added, as a stream of bounded batches."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES).parquet(folder)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", batch_files).parquet(folder)
 
 
 def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -31,16 +33,20 @@ def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], Non
 def replay(spark: SparkSession, data_dir: str, names: Sequence[str], job: Callable[..., DataFrame]) -> DataFrame:
     """Backfill a streaming job from landing tables and return its result.
 
-    The earlier half of each table arrives first. The job works it off, stops, and is restarted for the rest.
+    Tables of many files are streamed where they lie. A small table would make just one batch, so it is fed
+    through an inbox instead: the job works off its earlier half, stops, and is restarted for the rest.
     """
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    inboxes = {name: table_path(data_dir, name) for name in names}
+    small = [name for name in names if len(tables[name].inputFiles()) <= BATCH_FILES]
 
-    def in_two_waves(name: str) -> list[DataFrame]:
-        rows = read_table(spark, data_dir, name)
+    def in_two_waves(rows: DataFrame) -> list[DataFrame]:
         return halves(rows, F.unix_seconds("arrived_at" if "arrived_at" in rows.columns else "received_at"))
 
-    with temporary_folder(shared_folder(spark)) as inboxes:
-        for wave in zip(*run_together(spark, (partial(in_two_waves, name) for name in names))):
-            writes = (partial(rows.write.parquet, f"{inboxes}/{name}", "append") for name, rows in zip(names, wave))
-            run_together(spark, writes)
-            result = job(*(stream_table(spark, f"{inboxes}/{name}", name) for name in names))
+    with temporary_folder(shared_folder(spark)) as folder:
+        inboxes |= {name: f"{folder}/{name}" for name in small}
+        waves = dict(zip(small, run_together(spark, (partial(in_two_waves, tables[name]) for name in small))))
+        for wave in range(2):
+            run_together(spark, (partial(waves[name][wave].write.parquet, inboxes[name], "append") for name in small))
+            result = job(*(stream_table(spark, inboxes[name], name) for name in names))
     return result

@@ -110,12 +110,14 @@ def test_matching_in_time_for_quiet_and_crowded_keys(spark):
     assert_same_rows(intervals.match_in_time(*frames, ["key"], within_hours=2), expected)
 
 
-def test_previous_rows_are_found_across_hours(spark):
+def test_previous_rows_are_found_across_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     random = Random(4)
     rows = sorted((random.randrange(3), at(random.randrange(-20, 20) * 20), i) for i in range(150))
     expected = [(b[2], a[2] if a[0] == b[0] else None) for a, b in zip([(None,), *rows], rows)]
     frame = small_frame(spark, rows, "key int, arrived_at timestamp, id int")
-    assert_same_rows(skew.with_previous(frame, ["key"], "id", F.col("id")).select("id", "previous"), expected)
+    linked = skew.with_previous(frame, ["key"], ["arrived_at", "id"], F.col("id"))
+    assert_same_rows(linked.select("id", "previous"), expected)
 
 
 def test_a_hot_key_is_split_even_when_the_table_was_just_aggregated(spark, configure):
