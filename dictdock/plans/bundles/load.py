@@ -10,14 +10,14 @@ from dictdock.operators.casting import CAST_ERRORS, LOGICAL, MAX_PRECISION, Cast
 from dictdock.operators.definitions import LONGEST_SIZED_TEXT, strict_type
 from dictdock.operators.layouts import united_columns, united_layouts, upper_names, without_repeats
 from dictdock.operators.screening import OK
-from dictdock.sinks.dictionaries import STAMPED, with_stamp, write_dictionaries
+from dictdock.sinks.dictionaries import STAMPED, staged_by_table, with_stamp, write_dictionaries
 from dictdock.sources import bundles, csv
 from dictdock.sources.bundles import BUNDLE_TABLE
 from dictdock.sources.csv import HEADER_ROW
 from dictdock.sources.dbf import find_field
 from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import read_schemas
-from dictdock.workspace import materialize, output_folder
+from dictdock.workspace import materialize, output_folder, staged, write_through
 
 TARIFF_TABLE, COEFFICIENT_TABLE = "tmu", "kdg"
 
@@ -44,8 +44,8 @@ def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_bundle_text_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the converted XML dictionaries into stamped all-text tables; return their rows, the header as row -1."""
     files = bundles.text_tables(read_table(spark, data_dir, "bundle_files"), list(read_schemas(spark, data_dir)))
-    names = upper_names(without_repeats("header"))
-    rows = materialize(csv.read_rows(files.withColumn("names", names), [*BUNDLE_TABLE, "names"]))
+    parsed = csv.read_rows(files.withColumn("names", upper_names(without_repeats("header"))), [*BUNDLE_TABLE, "names"])
+    rows = write_through(parsed, output_folder(spark, "bundle-rows"), ["table_name"])
 
     def text_field(name: Column) -> Column:
         zero = F.lit(0)
@@ -54,7 +54,7 @@ def load_bundle_text_tables(spark: SparkSession, data_dir: str, output: str | No
     headers = rows.where(F.col("row_index") == HEADER_ROW)
     layouts = united_layouts(headers.withColumn("fields", F.transform(without_repeats("cells"), text_field)))
     _write(rows, layouts, output_folder(spark, "text-tables", output), STAMPED)
-    return rows.drop("names")
+    return rows.select(*BUNDLE_TABLE, "row_index", "cells")
 
 
 def judge_strictly(tables: DataFrame) -> DataFrame:
@@ -110,26 +110,12 @@ def load_bundle_typed_tables(spark: SparkSession, data_dir: str, output: str | N
 
     A table that cannot be loaded gets one row, with ordinal -1, whose status says why.
     """
-    tables = materialize(judge_strictly(bundles.described_tables(read_table(spark, data_dir, "bundle_files"))))
-    rows = materialize(read_strictly(tables))
-    layouts = united_layouts(tables.where(F.col("status") == OK))
-    _write(rows, layouts, output_folder(spark, "typed-tables", output), [*STAMPED, CAST_ERRORS])
-
-    # Header rows count for nothing, but give the fields of a table without data rows their figures.
-    is_data = F.col("row_index") != HEADER_ROW
-    zipped = F.posexplode(F.arrays_zip("fields", "cells", "failed")).alias("ordinal", "cell")
-    cells = rows.select(*BUNDLE_TABLE, "row_index", zipped)
-    value, kind = F.when(is_data, F.col("cell.cells")), F.col("cell.fields.type")
-    column = [*BUNDLE_TABLE, "ordinal", F.lit(OK).alias("status"), F.col("cell.fields.name").alias("column_name")]
-    figures = cells.groupBy(*column).agg(
-        F.count_if(is_data).alias("n_rows"),
-        F.count_if(is_data & value.isNull()).alias("n_null"),
-        F.count_if(is_data & F.col("cell.failed")).alias("n_errors"),
-        F.try_sum(F.when(kind == "N", value.try_cast("decimal(38,8)"))).alias("total"),
-        F.max(F.when(kind == "D", value.try_cast("date"))).alias("last_date"),
-    )
-    failures = tables.where(F.col("status") != OK).select(*BUNDLE_TABLE, F.lit(-1).alias("ordinal"), "status")
-    return figures.unionByName(failures, allowMissingColumns=True)
+    judged = judge_strictly(bundles.described_tables(read_table(spark, data_dir, "bundle_files")))
+    with staged(judged) as tables, staged_by_table(read_strictly(tables)) as rows:
+        layouts = united_layouts(tables.where(F.col("status") == OK))
+        _write(rows, layouts, output_folder(spark, "typed-tables", output), [*STAMPED, CAST_ERRORS])
+        failures = tables.where(F.col("status") != OK).select(*BUNDLE_TABLE, F.lit(-1).alias("ordinal"), "status")
+        return materialize(_field_figures(rows).unionByName(failures, allowMissingColumns=True))
 
 
 def cast_dbf_strict(spark: SparkSession, data_dir: str, table: str = TARIFF_TABLE) -> DataFrame:
@@ -146,22 +132,41 @@ def cast_dbf_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     A column is null where a bundle's descriptor or CSV header lacks it.
     """
 
-    def located(name: str) -> Column:
+    def place(name: Column) -> Column:
+        position = F.array_position(upper_names("header"), F.upper(name)).cast("int") - 1
+        return F.when(find_field(F.col("fields"), name).isNotNull(), position)
+
+    def max_length(name: Column) -> Column:
         field = find_field(F.col("fields"), name)
-        place = F.array_position(upper_names("header"), name.upper()).cast("int") - 1
-        max_length = F.when((field["type"] == "C") & (field["length"] <= LONGEST_SIZED_TEXT), field["length"])
-        return F.when(field.isNotNull(), F.struct(place.alias("place"), max_length.alias("max_length")))
+        return F.when((field["type"] == "C") & (field["length"] <= LONGEST_SIZED_TEXT), field["length"])
 
     tables = bundles.described_tables(_files_of(spark, data_dir, COEFFICIENT_TABLE)).dropna(subset="fields")
-    placed = with_computed(tables, **{name: located(name) for name in COEFFICIENT_COLUMNS})
-    rows = _data_rows(csv.read_rows(placed, ["sender_id", "bundle_name", *COEFFICIENT_COLUMNS]))
+    names = F.lit(list(COEFFICIENT_COLUMNS))
+    placed = with_computed(tables, places=F.transform(names, place), max_lengths=F.transform(names, max_length))
+    rows = _data_rows(csv.read_rows(placed, ["sender_id", "bundle_name", "places", "max_lengths"]))
     casts = [
-        Cast(name, F.get("cells", F.col(name)["place"]), data_type, F.col(name)["max_length"])
-        for name, data_type in COEFFICIENT_COLUMNS.items()
+        Cast(name, F.get("cells", F.get("places", i)), data_type, F.get("max_lengths", i))
+        for i, (name, data_type) in enumerate(COEFFICIENT_COLUMNS.items())
     ]
     return cast_columns(rows, casts, before=_ROW_KEY)
 
 
+def _field_figures(rows: DataFrame) -> DataFrame:
+    # Header rows count for nothing, but give the fields of a table without data rows their figures.
+    is_data = F.col("row_index") != HEADER_ROW
+    zipped = F.posexplode(F.arrays_zip("fields", "cells", "failed")).alias("ordinal", "cell")
+    cells = rows.select(*BUNDLE_TABLE, "row_index", zipped)
+    value, kind = F.when(is_data, F.col("cell.cells")), F.col("cell.fields.type")
+    column = [*BUNDLE_TABLE, "ordinal", F.lit(OK).alias("status"), F.col("cell.fields.name").alias("column_name")]
+    return cells.groupBy(*column).agg(
+        F.count_if(is_data).alias("n_rows"),
+        F.count_if(is_data & value.isNull()).alias("n_null"),
+        F.count_if(is_data & F.col("cell.failed")).alias("n_errors"),
+        F.try_sum(F.when(kind == "N", value.try_cast("decimal(38,8)"))).alias("total"),
+        F.max(F.when(kind == "D", value.try_cast("date"))).alias("last_date"),
+    )
+
+
 def _files_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     paths = [f"csv/{table}.csv", f"json/{table}.json"]
     return read_table(spark, data_dir, "bundle_files").where(F.col("path").isin(paths))

@@ -1,4 +1,4 @@
-"""Converting loose dictionaries to CSV, in one pass over the files and without a shuffle of their records.
+"""Converting loose dictionaries to CSV. Records are shuffled only to share out a very large DBF.
 
 A file's output is ``<output>/files/<file_id>/csv/<table>.csv``, beside ``json/<table>.json`` for a DBF.
 The table ``<output>/outcomes`` gives every file's status, with the reason if it was skipped.
@@ -13,6 +13,7 @@ from dictdock.sinks.files import write_files
 from dictdock.sinks.stores import publish
 from dictdock.sources import csv, xml
 from dictdock.sources.folders import read_files, read_inbox
+from dictdock.sources.sizes import by_file_size
 from dictdock.sources.tables import read_for_parsing
 from dictdock.sources.xsd import Schemas, read_schema_folder, read_schemas
 from dictdock.workspace import output_folder
@@ -28,7 +29,12 @@ def convert_xml(files: DataFrame, schemas: Schemas, output: str) -> DataFrame:
 
 def convert_dbf(files: DataFrame, output: str) -> DataFrame:
     """Convert DBF files to cleaned CSV with a descriptor each, and return each file's outcome."""
-    return _write(export.dbf_pieces(_emptied_unless_ok(screen_dbf(files)), _OUTCOME), output)
+
+    def pieces(part: DataFrame, large: bool) -> DataFrame:
+        decoded = export.dbf_pieces(_emptied_unless_ok(screen_dbf(part)), _OUTCOME, spread=large)
+        return decoded.repartition("file_id") if large else decoded
+
+    return _write(by_file_size(files, pieces), output)
 
 
 def convert_xml_folder(spark: SparkSession, inbox: str, schema_folder: str, output: str) -> DataFrame:

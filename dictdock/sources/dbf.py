@@ -1,7 +1,7 @@
 """dBASE III files held in a ``content`` column, decoded entirely with built-in expressions.
 
 A file's layout travels with it in the ``dbf`` struct that ``with_header`` adds, so one plan reads any mix of
-layouts and code pages.
+layouts and code pages. The records of a large file are decoded by many tasks (see ``sizes.explode_records``).
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import let, with_computed
 from dictdock.functions.text import cleaned, non_blank, stripped
 from dictdock.functions.values import COMPACT_DATE, decimal_text, read_as, read_date
+from dictdock.sources.sizes import explode_records
 
 FIELD_TYPES = ["C", "N", "F", "D", "L"]
 CP866_LANGUAGE_BYTES = [0x26, 0x65]
@@ -48,7 +49,7 @@ def count_garbled() -> Column:
             texts, lambda field: F.contains(_field_bytes(record, field), F.lit(b"\x98"))
         )
 
-    return F.array_size(F.filter(_records(LIVE, F.col("dbf.record_length")), is_garbled)).cast("bigint")
+    return F.array_size(F.filter(_live_records(), is_garbled)).cast("bigint")
 
 
 def read_fields(files: DataFrame, names: Sequence[str], keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
@@ -57,9 +58,11 @@ def read_fields(files: DataFrame, names: Sequence[str], keep: Sequence[str], kee
     Names match in any case and are located once per file. Other fields are never decoded. With
     ``keep_empty``, a file without records still gives one row, whose ``row_index`` is null.
     """
-    located = {name: find_field(F.col("dbf.fields"), name) for name in names}
-    records = _explode_records(with_computed(files, **located), [*keep, *names], keep_empty)
-    cut = records.withColumns({name: _unpadded(F.col("record"), F.col(name)) for name in names})
+    found = F.transform(F.lit(list(names)), lambda name: find_field(F.col("dbf.fields"), name))
+    located = with_computed(files, places=F.transform(found, lambda field: F.array(field["offset"], field["length"])))
+    records = explode_records(located, _live_records(), [*keep, "places", "dbf.code_page"], keep_empty)
+    data = (F.expr(f"substring(record, places[{i}][0] + 1, places[{i}][1])") for i in range(len(names)))
+    cut = records.withColumns(dict(zip(names, map(_unpadded, data))))
     return cut.select(*keep, "row_index", *(_stored_text(F.col(name)).alias(name) for name in names))
 
 
@@ -75,25 +78,30 @@ def read_typed(files: DataFrame, columns: Mapping[str, str], keep: Sequence[str]
     return read_fields(files, list(columns), keep).withColumns(values)
 
 
-def read_stored(files: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
+def read_stored(
+    files: DataFrame, keep: Sequence[str], keep_empty: bool = False, spread: bool | None = None
+) -> DataFrame:
     """One row per live record with the file's ``fields`` and the stored text of each in ``cells``."""
-    records = _explode_records(files, [*keep, "dbf.fields"], keep_empty)
-    cells = F.transform(F.transform("fields", lambda field: _unpadded(F.col("record"), field)), _stored_text)
+    records = explode_records(files, _live_records(), [*keep, "dbf.fields", "dbf.code_page"], keep_empty, spread)
+    unpadded = F.transform("fields", lambda field: _unpadded(_field_bytes(F.col("record"), field)))
+    cells = F.transform(unpadded, _stored_text)
     return records.select(*keep, "fields", "row_index", cells.alias("cells"))
 
 
-def read_records(files: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
+def read_records(
+    files: DataFrame, keep: Sequence[str], keep_empty: bool = False, spread: bool | None = None
+) -> DataFrame:
     """As ``read_stored``, but ``cells`` has each value in its standard text form, or null.
 
     Text is cleaned, numbers have exactly their declared decimals, dates are YYYY-MM-DD and logicals are
     ``True`` or ``False``.
     """
-    return read_stored(files, keep, keep_empty).withColumn("cells", _values())
+    return read_stored(files, keep, keep_empty, spread).withColumn("cells", _values())
 
 
-def find_field(fields: Column, name: str) -> Column:
+def find_field(fields: Column, name: Column) -> Column:
     """The first field of this name, in any case, or null."""
-    return F.get(F.filter(fields, lambda field: F.upper(field["name"]) == name.upper()), 0)
+    return F.get(F.filter(fields, lambda field: F.upper(field["name"]) == F.upper(name)), 0)
 
 
 @cache
@@ -161,10 +169,9 @@ def _records(flag: bytes, width: Column) -> Column:
     return F.when(F.col("dbf.fields").isNotNull() & F.col("dbf.error").isNull(), let(F.col("content"), cut))
 
 
-def _explode_records(files: DataFrame, keep: Sequence[str], keep_empty: bool) -> DataFrame:
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    records = explode(_records(LIVE, F.col("dbf.record_length"))).alias("row_index", "record")
-    return files.select(*keep, "dbf.code_page", records).withColumn("row_index", F.col("row_index").cast("bigint"))
+@cache
+def _live_records() -> Column:
+    return _records(LIVE, F.col("dbf.record_length"))
 
 
 @cache
@@ -187,8 +194,8 @@ def _field_bytes(record: Column, field: Column) -> Column:
     return F.substring(record, field["offset"] + 1, field["length"])
 
 
-def _unpadded(record: Column, field: Column) -> Column:
-    return F.rtrim(_latin1(_field_bytes(record, field)))
+def _unpadded(data: Column) -> Column:
+    return F.rtrim(_latin1(data))
 
 
 def _stored_text(unpadded: Column) -> Column:

@@ -1,11 +1,8 @@
 """The landing tables: Parquet tables named ``<table>.parquet`` in one folder."""
 
-from urllib.parse import unquote
-
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from dictdock.storage import locate
+from dictdock.sources.sizes import spread_small_table
 
 
 def _strings(names: str) -> str:
@@ -45,10 +42,6 @@ TABLE_SCHEMAS = {
     "claim_patients": f"row_id bigint, {_CLAIM}, {_strings('enp fam im birthday sex okato_nas snils vnov')}",
 }
 
-# Spark gives a scan task at least 4 MiB of Parquet, but parsing 128 KiB of it is already worth a task.
-_SMALLEST_SCAN_BYTES = 4 << 20
-_SMALLEST_TASK_BYTES = 128 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a landing table lies; it may be one file or a folder of files."""
@@ -61,20 +54,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landing table that is about to get costly per-row work.
-
-    If it is stored in too few pieces to occupy the cluster, its rows are spread evenly first.
-    A table of at least one file per core is never shuffled for this.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
-        return rows
-    total_bytes = pieces = 0
-    for filesystem, path in (locate(unquote(uri)) for uri in files):
-        with filesystem.open_input_file(path) as file:
-            total_bytes += file.size()
-            pieces += min(pq.read_metadata(file).num_row_groups, file.size() // _SMALLEST_SCAN_BYTES + 1)
-    tasks = min(cores, total_bytes // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * pieces else rows
+    """A landing table that is about to get costly per-row work, and so should occupy all cores even if small."""
+    return spread_small_table(read_table(spark, data_dir, name))

@@ -19,9 +19,9 @@ from dictdock.workspace import run_together, shared_folder
 BATCH_FILES = 500
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, batch_files: int = BATCH_FILES) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A folder to which Parquet files of one landing table are being added, as a stream of bounded batches."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", batch_files).parquet(folder)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", BATCH_FILES).parquet(folder)
 
 
 def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:

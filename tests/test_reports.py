@@ -3,6 +3,9 @@
 import pytest
 
 from dictdock.catalog import equivalent_sql, reports
+from dictdock.sources import sizes
+from dictdock.sources.tables import read_table
+from dictdock.streaming import runner
 from tests.naive import brute_force_versions
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -23,3 +26,28 @@ def test_report_equals_its_brute_force_version(spark, landing, name):
     expected = list(BRUTE_FORCE[name](landing))
     assert expected
     assert_same_rows(reports()[name](spark, landing.folder), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "convert_dbf_files",
+        "dbf_scan",
+        "convert_packages",
+        "package_orphan_tariffs",
+        "load_bundle_typed_tables",
+        "cast_dbf_lenient",
+    ],
+)
+def test_sharing_out_large_files_changes_no_result(spark, awkward, configure, monkeypatch, name):
+    monkeypatch.setattr(sizes, "LARGE_FILE_BYTES", 200)
+    monkeypatch.setattr(sizes, "RECORDS_PER_SLICE", 3)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    assert_same_rows(reports()[name](spark, awkward.folder), BRUTE_FORCE[name](awkward))
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward, monkeypatch, tmp_path):
+    monkeypatch.setattr(runner, "BATCH_FILES", 2)
+    read_table(spark, awkward.folder, "dbf_files").repartition(5).write.parquet(str(tmp_path / "dbf_files.parquet"))
+    name = "stream_current_tariffs"
+    assert_same_rows(reports()[name](spark, str(tmp_path)), BRUTE_FORCE[name](awkward))
