@@ -72,7 +72,7 @@ def check_claims(
     applied = understood.where(F.col("status") == APPLIED)
 
     treated = with_patient(lines, patients, F.struct(*PATIENT_FIELDS))
-    values = F.array(*map(non_blank, LINE_FIELDS), *(non_blank(f"patient.{name}") for name in PATIENT_FIELDS))
+    values = F.transform(F.array(*LINE_FIELDS, *(f"patient.{name}" for name in PATIENT_FIELDS)), non_blank)
     facts = treated.select("line_id", "sender_id", read_as("date_out", "date").alias("day"), values.alias("values"))
     in_span = F.col("day").between(F.col("span.first_day"), F.coalesce("span.last_day", "day"))
     is_meant = F.col("usl_test").isNull() | F.array_contains("if_values", F.get("values", "if_field"))

@@ -36,7 +36,7 @@ def read_registry_descriptors(spark: SparkSession, data_dir: str) -> dict[str, l
     """The fields of each registry descriptor; None for one that is broken or that Spark's types cannot follow."""
     texts = schema_texts(read_table(spark, data_dir, "schema_files"), r"registry/([^/]+)\.json")
     parsed = {table: parse_descriptor(text) for table, text in texts.items()}
-    return {table: fields if fields and all(map(fits_spark, fields)) else None for table, fields in parsed.items()}
+    return {table: fields if all(map(fits_spark, fields or [])) else None for table, fields in parsed.items()}
 
 
 def cast_claim_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def load_registry_tables(spark: SparkSession, data_dir: str, output: str | None
 
     figures = run_together(spark, (partial(load, table) for table in loadable))
     write_definitions(lenient_definitions(spark, loadable), f"{output}/sql")
-    skipped = ((t, -1, "error" if t in descriptors else "missing") for t in REGISTRY_TABLES if t not in loadable)
+    unusable = (table for table in REGISTRY_TABLES if descriptors.get(table) is None)
+    skipped = ((table, -1, "error" if table in descriptors else "missing") for table in unusable)
     return union([small_frame(spark, skipped, _FIELD_FIGURES), *figures])
 
 

@@ -8,9 +8,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows cost far more to process here than their size suggests, so a hot key is worth splitting early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch runs several plans; with the default of 100 entries, each batch compiles them all again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a longer method, and wide tables generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column operation triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
