@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dictdock.catalog import reports
-from dictdock.operators.definitions import write_definitions, xsd_definitions
+from dictdock.operators.definitions import lenient_definitions, write_definitions, xsd_definitions
+from dictdock.operators.screening import screen_stored_packages
 from dictdock.plans.files.convert import convert_dbf_folder, convert_xml_folder
-from dictdock.plans.packages.convert import convert_folder, convert_pending
+from dictdock.plans.landing import FILE_KEYS, land_files
+from dictdock.plans.packages.convert import convert_folder, convert_pending, write_manifests
 from dictdock.plans.packages.load import load_dbf, load_xml
 from dictdock.session import build_session
-from dictdock.sources.folders import read_inbox, stream_inbox
-from dictdock.sources.xsd import read_schema_folder
+from dictdock.sources.descriptors import parse_descriptor
+from dictdock.sources.folders import list_inbox, read_inbox, stream_inbox
+from dictdock.sources.xsd import folder_texts, read_schema_folder
 from dictdock.streaming.dictionaries import ingest_packages
 
 _FOLDERS = {
@@ -57,10 +60,21 @@ def ingest(spark: SparkSession, inbox: str, schemas: str, output: str) -> None:
     counts.groupBy("table_name").sum("n_rows").orderBy("table_name").show(1000)
 
 
+def manifests(spark: SparkSession, inbox: str, schemas: str, output: str) -> None:
+    """Audit ZIP packages of any size without converting them."""
+    listed = list_inbox(spark, inbox, "delivery_id")
+    rows = write_manifests(screen_stored_packages(listed, inbox, read_schema_folder(spark, schemas)), output)
+    print(rows.count(), "members listed")
+
+
 def table_definitions(spark: SparkSession, schemas: str, output: str) -> None:
-    """Write a CREATE TABLE statement for each schema."""
-    written = write_definitions(xsd_definitions(spark, read_schema_folder(spark, schemas)), output)
-    print(written.count(), "definitions written")
+    """Write a CREATE TABLE statement for each XSD and, by the lenient rules, for each JSON descriptor."""
+    descriptors = {table: parse_descriptor(text) for table, text in folder_texts(spark, schemas, "json").items()}
+    from_schemas = {t: schema for t, schema in read_schema_folder(spark, schemas).items() if t not in descriptors}
+    definitions = xsd_definitions(spark, from_schemas).unionByName(lenient_definitions(spark, descriptors))
+    print(write_definitions(definitions, output).count(), "definitions written")
+    if broken := [table for table, fields in descriptors.items() if fields is None]:
+        print("Broken descriptors:", *broken)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -69,6 +83,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         for name, function in reports().items():
             print(f"{name:29} {inspect.getdoc(function).splitlines()[0].replace('``', '')}")
+    elif options.command == "land":
+        landed = land_files(spark or build_session(), options.folder, options.data_dir, options.table)
+        print(options.table, "now holds", landed.count(), "files")
     elif options.command == "report":
         _report(spark or build_session(), options)
     else:
@@ -78,13 +95,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dictdock", description="Convert, audit and load deliveries of dictionaries.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for job in (convert_packages, convert_xml, convert_dbf, bundle_pending, load_tables, ingest, table_definitions):
+    conversions = [convert_packages, convert_xml, convert_dbf, manifests, bundle_pending]
+    for job in (*conversions, load_tables, ingest, table_definitions):
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         folders = list(inspect.signature(job).parameters)[1:]
         for name in folders:
             command.add_argument(name, help=_FOLDERS[name])
         command.set_defaults(job=job, folders=folders)
 
+    land = commands.add_parser("land", help="Add the new files of a folder to a landing table.")
+    land.add_argument("table", choices=FILE_KEYS)
+    land.add_argument("folder", help="an inbox, a folder of bundles, or the parent of xsd/ and registry/")
+    land.add_argument("data_dir", help="folder of the landing tables")
+
     commands.add_parser("list", help="List the jobs and reports that run on landing tables.")
     report = commands.add_parser("report", help="Run one of them.")
     report.add_argument("name", choices=reports(), metavar="name", help="a name that 'list' shows")

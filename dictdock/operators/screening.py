@@ -50,9 +50,10 @@ def screen_xml(files: DataFrame, schemas: Schemas) -> DataFrame:
     return _with_verdict(inspected, _xml_status(schemas), _xml_reason(schemas), F.col("xml.records"))
 
 
-def screen_dbf(files: DataFrame) -> DataFrame:
+def screen_dbf(files: DataFrame, code_page: str | None = None) -> DataFrame:
     """Route and inspect loose DBF files, adding ``status``, ``reason`` and their number of ``records``."""
-    return _with_verdict(dbf.with_header(route(files, "dbf")), _dbf_status(), F.col("dbf.error"), dbf.count_records())
+    inspected = dbf.with_header(route(files, "dbf"), code_page=code_page)
+    return _with_verdict(inspected, _dbf_status(), F.col("dbf.error"), dbf.count_records())
 
 
 def convertible(screened: DataFrame, *tables: str) -> DataFrame:
@@ -63,9 +64,8 @@ def convertible(screened: DataFrame, *tables: str) -> DataFrame:
 
 def unpack_data_members(packages: DataFrame, tables: Sequence[str] = (), with_source: bool = False) -> DataFrame:
     """A row per package and per XML or DBF member of the validly named ones, optionally of some tables only."""
-    stem = rf"(\A|/)({'|'.join(map(re.escape, tables))})[0-9]{{4}}" if tables else ""
     named = identify(packages).withColumn("content", F.when(F.col("valid_name"), F.col("content")))
-    return archives.unpack(named, PACKAGE_COLUMNS, rf"{stem}\.({'|'.join(DATA_EXTENSIONS)})\Z", with_source)
+    return archives.unpack(named, PACKAGE_COLUMNS, _member_pattern(tables), with_source)
 
 
 def screen_packages(
@@ -75,36 +75,14 @@ def screen_packages(
 
     An XML member is counted by the schema of its ``basename``, so even a misnamed one has ``records``.
     """
-    is_xml = F.col("ext") == "xml"
-    members = unpack_data_members(packages, tables, with_source).withColumns(
-        {"table_name": dictionary_table("filename", F.col("ext")), "basename": basename("filename")}
-    )
-    schemas = {table: schema for table, schema in schemas.items() if not tables or table in tables}
-    inspected = dbf.with_header(inspect_xml(members, schemas, F.when(is_xml, F.col("basename"))), ~is_xml)
-    judged = _with_verdict(
-        inspected,
-        F.when(is_xml, _xml_status(schemas)).otherwise(_dbf_status()),
-        F.when(is_xml, _xml_reason(schemas)).otherwise(F.col("dbf.error")),
-        F.coalesce("xml.records", dbf.count_records()),
-    )
-    damaged, misnamed = F.col("error").isNotNull(), F.col("nsi_ot_per").isNull()
-    status = (
-        F.when(misnamed, "bad_name")
-        .when(is_package_row(), F.when(damaged, "bad_archive").otherwise(ACCEPTED))
-        .when(damaged, "bad_member")
-        .otherwise(F.col("status"))
-    )
-    reason = F.when(~misnamed & (damaged | is_package_row()), F.col("error")).otherwise(F.col("reason"))
-    content = F.when(status.isin(OK, ACCEPTED), F.col("content"))
-    return judged.withColumns(
-        {
-            "status": status,
-            "reason": reason,
-            "filename": F.coalesce("filename", "file_name"),
-            "sha256": F.when(~is_package_row(), F.sha2("content", 256)),
-            "content": content,
-        }
-    )
+    needed = {table: schema for table, schema in schemas.items() if not tables or table in tables}
+    return _screen_members(unpack_data_members(packages, tables, with_source), needed)
+
+
+def screen_stored_packages(listed: DataFrame, folder: str, schemas: Schemas) -> DataFrame:
+    """``screen_packages`` for the listed files of an inbox, which may be larger than a row or a task can hold."""
+    members = archives.unpack_stored(identify(listed), folder, PACKAGE_COLUMNS, _member_pattern(()))
+    return _screen_members(members.where(is_package_row() | F.col("nsi_ot_per").isNotNull()), schemas)
 
 
 def elect_winners(members: DataFrame) -> DataFrame:
@@ -158,6 +136,43 @@ def expected_root(schemas: Schemas) -> Column:
     return constant(roots, "map<string,string>")[F.col("table_name")]
 
 
+def _member_pattern(tables: Sequence[str]) -> str:
+    stem = rf"(\A|/)({'|'.join(map(re.escape, tables))})[0-9]{{4}}" if tables else ""
+    return rf"{stem}\.({'|'.join(DATA_EXTENSIONS)})\Z"
+
+
+def _screen_members(unpacked: DataFrame, schemas: Schemas) -> DataFrame:
+    is_xml = F.col("ext") == "xml"
+    members = unpacked.withColumns(
+        {"table_name": dictionary_table("filename", F.col("ext")), "basename": basename("filename")}
+    )
+    inspected = dbf.with_header(inspect_xml(members, schemas, F.when(is_xml, F.col("basename"))), ~is_xml)
+    judged = _with_verdict(
+        inspected,
+        F.when(is_xml, _xml_status(schemas)).otherwise(_dbf_status()),
+        F.when(is_xml, _xml_reason(schemas)).otherwise(F.col("dbf.error")),
+        F.coalesce("xml.records", dbf.count_records()),
+    )
+    damaged, misnamed = F.col("error").isNotNull(), F.col("nsi_ot_per").isNull()
+    status = (
+        F.when(misnamed, "bad_name")
+        .when(is_package_row(), F.when(damaged, "bad_archive").otherwise(ACCEPTED))
+        .when(damaged, "bad_member")
+        .otherwise(F.col("status"))
+    )
+    reason = F.when(~misnamed & (damaged | is_package_row()), F.col("error")).otherwise(F.col("reason"))
+    content = F.when(status.isin(OK, ACCEPTED), F.col("content"))
+    return judged.withColumns(
+        {
+            "status": status,
+            "reason": reason,
+            "filename": F.coalesce("filename", "file_name"),
+            "sha256": F.when(~is_package_row(), F.sha2("content", 256)),
+            "content": content,
+        }
+    )
+
+
 def _xml_status(schemas: Schemas) -> Column:
     root = expected_root(schemas)
     return (

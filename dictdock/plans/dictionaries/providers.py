@@ -87,7 +87,7 @@ def merge_provider_master(spark: SparkSession, data_dir: str, output: str | None
 
 def similar_provider_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a sender's current codes whose names, reduced to letters and digits, are at most two edits apart."""
-    current = current_rows(read_table(spark, data_dir, "providers"))
+    current = current_rows(read_for_parsing(spark, data_dir, "providers"))
     named = current.select("sender_id", non_blank("code_lpu").alias("code"), plain_form("name_lpu").alias("text"))
     names = materialize(named.dropna().where(F.length("text") >= SHORTEST_COMPARED_NAME).distinct())
 

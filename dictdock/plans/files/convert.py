@@ -27,11 +27,11 @@ def convert_xml(files: DataFrame, schemas: Schemas, output: str) -> DataFrame:
     return _write(export.xml_pieces(records, schemas, _OUTCOME), output)
 
 
-def convert_dbf(files: DataFrame, output: str) -> DataFrame:
+def convert_dbf(files: DataFrame, output: str, code_page: str | None = None) -> DataFrame:
     """Convert DBF files to cleaned CSV with a descriptor each, and return each file's outcome."""
 
     def pieces(part: DataFrame, large: bool) -> DataFrame:
-        decoded = export.dbf_pieces(_emptied_unless_ok(screen_dbf(part)), _OUTCOME, spread=large)
+        decoded = export.dbf_pieces(_emptied_unless_ok(screen_dbf(part, code_page)), _OUTCOME, spread=large)
         return decoded.repartition("file_id") if large else decoded
 
     return _write(by_file_size(files, pieces), output)

@@ -9,6 +9,7 @@ from dictdock.functions.values import DOTTED_DATE, NUMBER, read_date, read_span
 from dictdock.operators.deliveries import with_previous_file
 from dictdock.operators.export import xml_column_names
 from dictdock.operators.intervals import overlapping_pairs
+from dictdock.operators.skew import lookup
 from dictdock.plans.files.xml_records import read_convertible
 from dictdock.sources import xml
 from dictdock.workspace import materialize
@@ -63,9 +64,8 @@ def dictionary_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("previous.records", F.lit(0)).alias("previous_records"),
     )
     old = copies.select(F.col("file_id").alias("previous_file_id"), "digest", F.col("copies").alias("old_copies"))
-    compared = pairs.join(copies.select("file_id", "digest", "copies"), "file_id").join(
-        old, ["previous_file_id", "digest"], "left"
-    )
+    new = lookup(copies.select("file_id", "digest", "copies"), pairs, ["file_id"])
+    compared = lookup(new, old, ["previous_file_id", "digest"])
     in_both = F.least("copies", F.coalesce("old_copies", F.lit(0)))
     kept = compared.groupBy(*pairs.columns).agg(F.sum(in_both).alias("kept"))
     changes = {"added": F.col("records") - F.col("kept"), "removed": F.col("previous_records") - F.col("kept")}

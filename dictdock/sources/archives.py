@@ -1,4 +1,4 @@
-"""ZIP archives held in a ``content`` column."""
+"""ZIP archives, held in a ``content`` column or lying on storage."""
 
 import io
 import lzma
@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dictdock.functions.names import extension, last_segment
-from dictdock.sources.expand import expand
+from dictdock.operators.skew import widen
+from dictdock.sources.expand import MAX_CONTENT_BYTES, expand
+from dictdock.storage import open_file, qualify
 
 ARCHIVE_ROW = -1
 """The ``member_index`` of the row that stands for the archive itself."""
 
-# A Spark value ends at 2 GiB. The reader stops at an entry's declared size, so no entry inflates past this.
-MAX_MEMBER_BYTES = 1900 << 20
+SHARE_BYTES = 32 << 20
 
 _MEMBER = "member_index int, member_path string, modified string, content binary, error string"
 _DAMAGE = (
@@ -40,7 +41,7 @@ def opens(content: Column) -> Column:
 
     @F.arrow_udf("boolean")
     def zip_opens(contents: pa.Array) -> pa.Array:
-        return pa.array([_open(content.as_py())[0] is not None for content in contents], pa.bool_())
+        return pa.array([_open(io.BytesIO(content.as_py()))[0] is not None for content in contents], pa.bool_())
 
     return zip_opens(content)
 
@@ -52,33 +53,83 @@ def unpack(archives: DataFrame, keep: Sequence[str], wanted: str = "", with_sour
     entries whose path holds the pattern ``wanted`` are inflated and listed. With ``with_source``, the
     archive's own row keeps its bytes.
     """
-    pattern = re.compile(wanted, re.ASCII | re.IGNORECASE)
 
-    def members(content: bytes | None) -> Iterator[tuple]:
-        archive, error = _open(content)
+    def rows(content: bytes | None) -> Iterator[tuple]:
+        archive, error = _open(io.BytesIO(content))
         yield ARCHIVE_ROW, None, None, content if archive and with_source else None, error
-        for index, entry in enumerate(archive.infolist() if archive else ()):
-            path = entry.orig_filename
-            if not path.endswith("/") and pattern.search(path):
-                modified = "{:04}-{:02}-{:02} {:02}:{:02}:{:02}".format(*entry.date_time)
-                yield index, path, modified, *_inflate(archive, entry)
+        yield from _members(archive, wanted)
 
+    return _with_names(expand(archives, rows, ["content"], _MEMBER, keep))
+
+
+def unpack_stored(
+    paths: DataFrame, folder: str, keep: Sequence[str], wanted: str = "", share_bytes: int = SHARE_BYTES
+) -> DataFrame:
+    """``unpack`` for the archives that ``path`` names within ``folder``, which may be of any size.
+
+    A large archive is opened by many tasks, each of which fetches and inflates only its share of the members.
+    """
+    uri = qualify(paths.sparkSession, folder)
+
+    def plan(path: str) -> Iterator[tuple]:
+        with open_file(f"{uri}/{path}") as file:
+            shares = file.size() // share_bytes + 1
+        return ((share, shares) for share in range(shares))
+
+    def rows(path: str, share: int, shares: int) -> Iterator[tuple]:
+        with open_file(f"{uri}/{path}") as file:
+            archive, error = _open(_StoredFile(file))
+            if share == 0:
+                yield ARCHIVE_ROW, None, None, None, error
+            yield from _members(archive, wanted, slice(share, None, shares))
+
+    planned = widen(expand(paths, plan, ["path"], "share int, shares int", paths.columns), "path", "share")
+    return _with_names(expand(planned, rows, ["path", "share", "shares"], _MEMBER, keep))
+
+
+class StorageError(Exception):
+    """Storage failed to deliver bytes. That says nothing about the archive, so the task fails and is retried."""
+
+
+class _StoredFile:
+    """An open file whose read errors cannot be mistaken for damage to the archive."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self.seek, self.seekable, self.tell = file, file.seek, file.seekable, file.tell
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as error:
+            raise StorageError(error) from error
+
+
+def _with_names(members: DataFrame) -> DataFrame:
     filename = last_segment("member_path")
-    rows = expand(archives, members, ["content"], _MEMBER, keep)
-    return rows.withColumns({"filename": filename, "ext": extension(filename)})
+    return members.withColumns({"filename": filename, "ext": extension(filename)})
 
 
-def _open(content: bytes | None) -> tuple[zipfile.ZipFile | None, str | None]:
+def _open(file: io.BytesIO | _StoredFile) -> tuple[zipfile.ZipFile | None, str | None]:
     try:
-        return zipfile.ZipFile(io.BytesIO(content or b"")), None
+        return zipfile.ZipFile(file), None
     except _DAMAGE as error:
         return None, repr(error)
 
 
+def _members(archive: zipfile.ZipFile | None, wanted: str, share: slice = slice(None)) -> Iterator[tuple]:
+    for index, entry in list(enumerate(archive.infolist() if archive else ()))[share]:
+        path = entry.orig_filename
+        if not path.endswith("/") and re.search(wanted, path, re.ASCII | re.IGNORECASE):
+            modified = "{:04}-{:02}-{:02} {:02}:{:02}:{:02}".format(*entry.date_time)
+            yield index, path, modified, *_inflate(archive, entry)
+
+
 def _inflate(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[bytes | None, str | None]:
-    if entry.file_size > MAX_MEMBER_BYTES:
+    if entry.file_size > MAX_CONTENT_BYTES:
         return None, f"{entry.file_size} bytes do not fit in a row"
     try:
-        return archive.read(entry), None
+        # Asking for a size keeps an entry that understates its own from inflating far beyond it.
+        with archive.open(entry) as member:
+            return member.read(entry.file_size + 1), None
     except _DAMAGE as error:
         return None, repr(error)

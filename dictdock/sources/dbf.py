@@ -16,6 +16,7 @@ from dictdock.functions.values import COMPACT_DATE, decimal_text, read_as, read_
 from dictdock.sources.sizes import explode_records
 
 FIELD_TYPES = ["C", "N", "F", "D", "L"]
+CODE_PAGES = ["cp1251", "cp866"]
 CP866_LANGUAGE_BYTES = [0x26, 0x65]
 LIVE, DELETED = b" ", b"*"
 
@@ -25,12 +26,16 @@ _FIELDS = "array<struct<name:string, type:string, length:int, decimal:int, offse
 _HIGH_BYTES = bytes(range(128, 256))
 
 
-def with_header(files: DataFrame, applies: Column | None = None) -> DataFrame:
+def with_header(files: DataFrame, applies: Column | None = None, code_page: str | None = None) -> DataFrame:
     """Add ``dbf``: the ``fields``, ``code_page`` and sizes of each file, or only of those where ``applies``.
 
-    ``dbf.fields`` is null if the header is not whole. ``dbf.error`` says why a file is not sound.
+    ``dbf.fields`` is null if the header is not whole. ``dbf.error`` says why a file is not sound. A header's
+    language byte decides the code page, unless one of ``CODE_PAGES`` is given for files that state it wrongly.
     """
-    return with_computed(files, dbf=_header() if applies is None else F.when(applies, _header()))
+    if code_page not in (None, *CODE_PAGES):
+        raise ValueError(f"The code page must be one of {CODE_PAGES}")
+    header = _header(code_page)
+    return with_computed(files, dbf=header if applies is None else F.when(applies, header))
 
 
 @cache
@@ -105,16 +110,16 @@ def find_field(fields: Column, name: Column) -> Column:
 
 
 @cache
-def _header() -> Column:
+def _header(code_page: str | None) -> Column:
     content = F.col("content")
 
     def sizes(head: Column) -> Column:
-        language = _unsigned(head, 29, 1)
+        stated = F.when(_unsigned(head, 29, 1).isin(CP866_LANGUAGE_BYTES), "cp866").otherwise("cp1251")
         return F.struct(
             _unsigned(head, 4, 4).alias("declared"),
             _unsigned(head, 8, 2).cast("int").alias("header_length"),
             _unsigned(head, 10, 2).cast("int").alias("record_length"),
-            F.when(language.isin(CP866_LANGUAGE_BYTES), "cp866").otherwise("cp1251").alias("code_page"),
+            (F.lit(code_page) if code_page else stated).alias("code_page"),
         )
 
     def checked(header: Column, fields: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from dictdock.operators.skew import widen
 from dictdock.sources.expand import expand
-from dictdock.storage import locate, qualify
+from dictdock.storage import open_file, qualify
 
 BLOCK_BYTES = 8 << 20
 
@@ -26,8 +26,7 @@ def read_blocks(paths: DataFrame, folder: str, block_bytes: int | None = BLOCK_B
     uri = qualify(paths.sparkSession, folder)
 
     def ranges(path: str) -> Iterator[tuple]:
-        filesystem, root = locate(uri)
-        with filesystem.open_input_file(f"{root}/{path}") as file:
+        with open_file(f"{uri}/{path}") as file:
             declared, header_length, record_length = struct.unpack("<4xIHH", file.read(12).ljust(12, b"\0"))
             is_whole = record_length > 0 and file.size() >= header_length + declared * record_length
         if not is_whole:
@@ -40,8 +39,7 @@ def read_blocks(paths: DataFrame, folder: str, block_bytes: int | None = BLOCK_B
                 yield first, min(step, declared - first), header_length, record_length
 
     def fetch(path: str, first: int, count: int, header_length: int, record_length: int) -> Iterator[tuple]:
-        filesystem, root = locate(uri)
-        with filesystem.open_input_file(f"{root}/{path}") as file:
+        with open_file(f"{uri}/{path}") as file:
             header = file.read(header_length)
             records = file.read_at(count * record_length, header_length + first * record_length)
         yield (header and header[:4] + count.to_bytes(4, "little") + header[8:] + records,)

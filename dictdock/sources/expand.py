@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 BATCH_ROWS = 8192
 BATCH_BYTES = 32 << 20
+MAX_CONTENT_BYTES = 1900 << 20
+"""The largest file that fits in a row, since a Spark value ends at 2 GiB."""
 
 
 def expand(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from dictdock.functions.names import last_segment
 from dictdock.operators.skew import widen
-from dictdock.sources.expand import expand
-from dictdock.storage import locate, qualify
+from dictdock.sources.expand import MAX_CONTENT_BYTES, expand
+from dictdock.storage import locate, open_file, qualify
 
 STREAM_BATCH_BYTES = 64 << 30
 
@@ -44,21 +44,32 @@ def read_files(paths: DataFrame, folder: str, keep: Sequence[str]) -> DataFrame:
     uri = qualify(paths.sparkSession, folder)
 
     def fetch(path: str) -> Iterator[tuple]:
-        filesystem, root = locate(uri)
-        with filesystem.open_input_file(f"{root}/{path}") as file:
+        with open_file(f"{uri}/{path}") as file:
+            if file.size() > MAX_CONTENT_BYTES:
+                raise ValueError(f"{path} does not fit in a row; read it with unpack_stored or read_blocks")
             yield (file.read(),)
 
     return expand(widen(paths, "path"), fetch, ["path"], "content binary", keep)
 
 
-def read_inbox(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
-    """The files of an inbox with the columns of ``packages``, ``xml_files`` or ``dbf_files``.
+def list_inbox(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
+    """The files of an inbox, each with an id, ``sender_id``, ``file_name``, ``arrived_at`` and its ``path``.
 
     A file below a top folder named by a number belongs to that sender, any other to sender 0. It arrived
     at its modification time, and its id is a hash of that time and its path.
     """
-    files = read_files(list_files(spark, folder), folder, ["path", "modified_micros"])
-    return _as_deliveries(files.withColumn("arrived_at", F.timestamp_micros("modified_micros")), id_column)
+    files = list_files(spark, folder).withColumn("arrived_at", F.timestamp_micros("modified_micros"))
+    return _as_deliveries(files, id_column, "path")
+
+
+def fetch_listed(listed: DataFrame, folder: str) -> DataFrame:
+    """Replace the ``path`` of listed files by their ``content``."""
+    return read_files(listed, folder, listed.drop("path").columns)
+
+
+def read_inbox(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
+    """The files of ``list_inbox`` with the columns of ``packages``, ``xml_files`` or ``dbf_files``."""
+    return fetch_listed(list_inbox(spark, folder, id_column), folder)
 
 
 def stream_inbox(spark: SparkSession, folder: str, id_column: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
@@ -66,16 +77,16 @@ def stream_inbox(spark: SparkSession, folder: str, id_column: str, batch_bytes:
     uri = qualify(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     files = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(uri)
-    relative = F.substr("path", F.lit(len(uri) + 2))
-    return _as_deliveries(files.withColumns({"path": relative, "arrived_at": files.modificationTime}), id_column)
+    relative = files.withColumns({"path": F.substr("path", F.lit(len(uri) + 2)), "arrived_at": files.modificationTime})
+    return _as_deliveries(relative, id_column, "content")
 
 
-def _as_deliveries(files: DataFrame, id_column: str) -> DataFrame:
+def _as_deliveries(files: DataFrame, id_column: str, payload: str) -> DataFrame:
     sender = F.regexp_extract("path", r"\A([0-9]+)/", 1).try_cast("bigint")
     return files.select(
         F.shiftrightunsigned(F.xxhash64("path", F.unix_millis("arrived_at")), 1).alias(id_column),
         F.coalesce(sender, F.lit(0)).alias("sender_id"),
         last_segment("path").alias("file_name"),
         "arrived_at",
-        "content",
+        payload,
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dictdock.functions.columns import let
 from dictdock.operators.skew import widen
-from dictdock.storage import locate
+from dictdock.storage import open_file
 
 LARGE_FILE_BYTES = 16 << 20
 RECORDS_PER_SLICE = 2000
@@ -70,7 +70,7 @@ def _few_input_files(rows: DataFrame) -> list[tuple[int, pq.FileMetaData]]:
     if len(uris) > rows.sparkSession.sparkContext.defaultParallelism or not all(u.endswith(".parquet") for u in uris):
         return []
     files = []
-    for filesystem, path in (locate(unquote(uri)) for uri in uris):
-        with filesystem.open_input_file(path) as file:
+    for uri in uris:
+        with open_file(unquote(uri)) as file:
             files.append((file.size(), pq.read_metadata(file)))
     return files

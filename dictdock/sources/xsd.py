@@ -10,7 +10,6 @@ from xml.etree import ElementTree
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dictdock.functions.names import last_segment
 from dictdock.functions.text import captured
 from dictdock.sources.tables import read_table
 from dictdock.workspace import collect_metadata
@@ -135,9 +134,13 @@ def read_schemas(spark: SparkSession, data_dir: str) -> Schemas:
 
 def read_schema_folder(spark: SparkSession, folder: str) -> Schemas:
     """The schemas in a folder of UTF-8 files named ``<table>.xsd``."""
-    files = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.xsd")
-    listed = files.select(F.lower(last_segment("_metadata.file_path")).alias("path"), files.value.alias("content"))
-    return {table: parse_schema(text) for table, text in schema_texts(listed, r"(.+)\.xsd").items()}
+    return {table: parse_schema(text) for table, text in folder_texts(spark, folder, "xsd").items()}
+
+
+def folder_texts(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
+    """The text of each schema or descriptor ``<table>.<suffix>`` in a folder, by lower-cased table."""
+    files = spark.read.text(str(folder), wholetext=True, pathGlobFilter=f"*.{suffix}")
+    return schema_texts(files.selectExpr("lower(_metadata.file_name) AS path", "value AS content"), rf"(.+)\.{suffix}")
 
 
 def schema_texts(files: DataFrame, path_pattern: str) -> dict[str, str]:

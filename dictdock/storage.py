@@ -2,15 +2,18 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 from uuid import uuid4
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Connecting to a remote store is slow, so each process does it once per bucket or name node.
+_connections: dict[str, tuple[FileSystem, str]] = {}
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI that Spark itself would use for ``path``, so that every machine means the same place."""
@@ -23,7 +26,24 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return LocalFileSystem(), "/" + rest.lstrip("/")
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    authority, _, path = rest.removeprefix("//").partition("/")
+    root_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if root_uri not in _connections:
+        _connections[root_uri] = FileSystem.from_uri(root_uri)
+    filesystem, root = _connections[root_uri]
+    return filesystem, f"{root.rstrip('/')}/{path}"
+
+
+def exists(uri: str) -> bool:
+    """Whether there is a file or folder at a qualified URI."""
+    filesystem, path = locate(uri)
+    return filesystem.get_file_info(path).type != FileType.NotFound
+
+
+def open_file(uri: str) -> NativeFile:
+    """Open the file at a qualified URI for reading at any position."""
+    filesystem, path = locate(uri)
+    return filesystem.open_input_file(path)
 
 
 @contextmanager
