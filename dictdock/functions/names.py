@@ -22,14 +22,14 @@ def is_valid_name(name: Column | str, kind: str) -> Column:
     return matches(name, NAME_PATTERNS[kind])
 
 
-def dictionary_table(name: Column | str, ext: Column) -> Column:
+def dictionary_table(name: Column | str, kind: Column | str) -> Column:
     """The lower-case table of a validly named dictionary file: ``FLK10125.dbf`` gives ``flk1``."""
-    return F.lower(_dictionary_name_part(name, ext, 1))
+    return F.lower(_dictionary_name_part(name, kind, 1))
 
 
-def dictionary_period(name: Column | str, ext: Column) -> Column:
+def dictionary_period(name: Column | str, kind: Column | str) -> Column:
     """The period of a validly named dictionary file: ``FLK10125.dbf`` gives ``0125``."""
-    return _dictionary_name_part(name, ext, 2)
+    return _dictionary_name_part(name, kind, 2)
 
 
 def last_segment(path: Column | str) -> Column:
@@ -53,6 +53,8 @@ def bundle_name(period: Column | str, update: Column | str) -> Column:
     return F.format_string(BUNDLE_FORMAT, period, update)
 
 
-def _dictionary_name_part(name: Column | str, ext: Column, group: int) -> Column:
-    parts = (F.when(ext == kind, captured(name, NAME_PATTERNS[kind], group)) for kind in DATA_EXTENSIONS)
-    return F.coalesce(*parts)
+def _dictionary_name_part(name: Column | str, kind: Column | str, group: int) -> Column:
+    """``kind`` is ``"xml"``, ``"dbf"`` or a column that says which of them applies."""
+    if isinstance(kind, str):
+        return captured(name, NAME_PATTERNS[kind], group)
+    return F.coalesce(*(F.when(kind == ext, _dictionary_name_part(name, ext, group)) for ext in DATA_EXTENSIONS))

@@ -34,12 +34,11 @@ def is_rejected() -> Column:
 
 def route(files: DataFrame, kind: str) -> DataFrame:
     """Add ``kind``, ``table_name`` and ``file_period`` to loose files; an invalid name gives nulls."""
-    ext = F.lit(kind)
     return files.withColumns(
         {
-            "kind": ext,
-            "table_name": dictionary_table("file_name", ext),
-            "file_period": dictionary_period("file_name", ext),
+            "kind": F.lit(kind),
+            "table_name": dictionary_table("file_name", kind),
+            "file_period": dictionary_period("file_name", kind),
         }
     )
 

@@ -49,7 +49,7 @@ def scan_dbf_folder(spark: SparkSession, folder: str, table: str, block_bytes: i
     Each file is read in blocks by many tasks, so it may be far larger than a row or a task could hold.
     Sorting by ``path``, ``first_record`` and ``row_index`` restores the order of the records.
     """
-    paths = list_files(spark, folder).where(dictionary_table(last_segment("path"), F.lit("dbf")) == table)
+    paths = list_files(spark, folder).where(dictionary_table(last_segment("path"), "dbf") == table)
 
     def sound(blocks: DataFrame) -> DataFrame:
         described = {"table_name": F.lit(table), "names": upper_names("dbf.fields.name")}

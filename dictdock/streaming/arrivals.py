@@ -1,7 +1,5 @@
 """Watching the inboxes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +7,7 @@ from dictdock.functions.names import is_valid_name
 from dictdock.functions.values import utc_date
 from dictdock.operators.frames import union
 from dictdock.sinks.stores import UpsertTable
-from dictdock.streaming.runner import drain, replay
-from dictdock.workspace import output_folder
+from dictdock.streaming.runner import drain_totals, replay
 
 BURST_GAP_SECONDS = 30 * 60
 
@@ -29,14 +26,13 @@ def count_daily_arrivals(packages: DataFrame, xml_files: DataFrame, dbf_files: D
             F.count_if(F.col("bytes") == 0).alias("empty_files"),
         )
     )
-    drain(totals, output, lambda changed, _batch_id: days.upsert(changed), mode="update")
+    drain_totals(totals, output, days)
     return days.read()
 
 
-def stream_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all three inboxes and return their figures per day."""
-    job = partial(count_daily_arrivals, output=output_folder(spark, "arrivals"))
-    return replay(spark, data_dir, ["packages", "xml_files", "dbf_files"], job)
+    return replay(spark, data_dir, ["packages", "xml_files", "dbf_files"], count_daily_arrivals, output)
 
 
 def find_bursts(xml_files: DataFrame, dbf_files: DataFrame, output: str) -> DataFrame:
@@ -58,7 +54,7 @@ def find_bursts(xml_files: DataFrame, dbf_files: DataFrame, output: str) -> Data
             F.sum("bytes").alias("total_bytes"),
         )
     )
-    drain(totals, output, lambda changed, _batch_id: slots.upsert(changed), mode="update")
+    drain_totals(totals, output, slots)
 
     in_order = Window.partitionBy("sender_id").orderBy("slot")
     pause_micros = F.unix_micros("started_at") - F.lag(F.unix_micros("ended_at")).over(in_order)
@@ -71,10 +67,9 @@ def find_bursts(xml_files: DataFrame, dbf_files: DataFrame, output: str) -> Data
     ).drop("burst")
 
 
-def stream_delivery_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the loose files, which carry no package key, and return the bursts in which they were uploaded."""
-    job = partial(find_bursts, output=output_folder(spark, "bursts"))
-    return replay(spark, data_dir, ["xml_files", "dbf_files"], job)
+    return replay(spark, data_dir, ["xml_files", "dbf_files"], find_bursts, output)
 
 
 def _arrivals(**inboxes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dictdock.operators.skew import lookup
 from dictdock.sinks.stores import LoadTable, UpsertTable
 from dictdock.sources.tables import read_table
 from dictdock.streaming.runner import drain, replay
-from dictdock.workspace import materialize, output_folder
+from dictdock.workspace import materialize
 
 PATIENT_WAIT_HOURS = 24
 
@@ -44,10 +44,10 @@ def check_providers(lines: DataFrame, providers: DataFrame, output: str) -> Data
     return totals.read().groupBy("sender_id", "batch_id").agg(*counts, doubtful.alias("unlisted_amount"))
 
 
-def stream_claim_provider_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_claim_provider_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the claim lines past the provider dictionary and total the doubtful amounts per batch."""
-    providers, output = read_table(spark, data_dir, "providers"), output_folder(spark, "provider-check")
-    return replay(spark, data_dir, ["claim_services"], partial(check_providers, providers=providers, output=output))
+    job = partial(check_providers, providers=read_table(spark, data_dir, "providers"))
+    return replay(spark, data_dir, ["claim_services"], job, output)
 
 
 def match_patients(lines: DataFrame, patients: DataFrame, output: str) -> DataFrame:
@@ -88,7 +88,6 @@ def match_patients(lines: DataFrame, patients: DataFrame, output: str) -> DataFr
     return results.read()
 
 
-def stream_claim_patient_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_claim_patient_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream claim lines and patient rows, and show for each line whether its patient came within a day."""
-    job = partial(match_patients, output=output_folder(spark, "patient-match"))
-    return replay(spark, data_dir, ["claim_services", "claim_patients"], job)
+    return replay(spark, data_dir, ["claim_services", "claim_patients"], match_patients, output)

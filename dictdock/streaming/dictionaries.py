@@ -16,7 +16,7 @@ from dictdock.sinks.stores import LoadTable, ReplaceTable
 from dictdock.sources import dbf, xml
 from dictdock.sources.xsd import Schemas, read_schemas
 from dictdock.streaming.runner import drain, replay
-from dictdock.workspace import output_folder, staged
+from dictdock.workspace import staged
 
 TARIFF_TABLE = "tmu"
 TARIFF_COLUMNS = {"code_lpu": "string", "code_usl": "string", "tarif": "decimal(10,2)"}
@@ -42,10 +42,10 @@ def ingest_packages(packages: DataFrame, schemas: Schemas, output: str) -> DataF
     return store.counts()
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the delivered packages into period-stamped dictionary tables and count what is stored."""
-    job = partial(ingest_packages, schemas=read_schemas(spark, data_dir), output=output_folder(spark, "ingest"))
-    return replay(spark, data_dir, ["packages"], job)
+    job = partial(ingest_packages, schemas=read_schemas(spark, data_dir))
+    return replay(spark, data_dir, ["packages"], job, output)
 
 
 def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataFrame:
@@ -77,10 +77,10 @@ def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataF
     return stored.join(versions, _VERSION, "right").fillna(0, "n_rows")
 
 
-def stream_new_xml_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_xml_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the loose XML files, converting only content that the sender has not delivered before."""
-    job = partial(store_new_versions, schemas=read_schemas(spark, data_dir), output=output_folder(spark, "versions"))
-    return replay(spark, data_dir, ["xml_files"], job)
+    job = partial(store_new_versions, schemas=read_schemas(spark, data_dir))
+    return replay(spark, data_dir, ["xml_files"], job, output)
 
 
 def keep_current_tariffs(files: DataFrame, output: str) -> DataFrame:
@@ -99,6 +99,6 @@ def keep_current_tariffs(files: DataFrame, output: str) -> DataFrame:
     return store.read().select("sender_id", "row_index", "file_id", "file_period", *TARIFF_COLUMNS)
 
 
-def stream_current_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_tariffs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the loose DBF files and return each sender's current price list."""
-    return replay(spark, data_dir, ["dbf_files"], partial(keep_current_tariffs, output=output_folder(spark, "tariffs")))
+    return replay(spark, data_dir, ["dbf_files"], keep_current_tariffs, output)

@@ -10,32 +10,54 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from dictdock.operators.frames import halves
+from dictdock.sinks.stores import UpsertTable
 from dictdock.sources.tables import TABLE_SCHEMAS, read_table, table_path
-from dictdock.storage import temporary_folder
-from dictdock.workspace import run_together, shared_folder
+from dictdock.storage import exists, temporary_folder
+from dictdock.workspace import output_folder, run_together, shared_folder
 
 BATCH_FILES = 500
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A folder to which Parquet files of one landing table are being added, as a stream of bounded batches."""
     return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", BATCH_FILES).parquet(folder)
 
 
-def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass each micro-batch that is waiting to ``handle``, which must tolerate seeing the last one again."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    _writer(stream, output, handle).start().awaitTermination()
+
+
+def drain_totals(totals: DataFrame, output: str, table: UpsertTable) -> None:
+    """Advance a streaming aggregation and upsert the groups that changed into ``table``."""
+    spark = totals.sparkSession
+    writer = _writer(totals, output, lambda changed, _batch_id: table.upsert(changed)).outputMode("update")
+    # Each shuffle partition gets a state store, and these are never merged. A query copies the setting as it starts.
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    query.awaitTermination()
 
 
-def replay(spark: SparkSession, data_dir: str, names: Sequence[str], job: Callable[..., DataFrame]) -> DataFrame:
-    """Backfill a streaming job from landing tables and return its result.
+def replay(
+    spark: SparkSession, data_dir: str, names: Sequence[str], job: Callable[..., DataFrame], output: str | None
+) -> DataFrame:
+    """Run a streaming job over landing tables, into a new ``output`` folder, and return its result.
 
     Tables of many files are streamed where they lie. A small table would make just one batch, so it is fed
     through an inbox instead: the job works off its earlier half, stops, and is restarted for the rest.
     """
+    output = output_folder(spark, "stream", output)
+    if exists(f"{output}/checkpoint"):
+        raise FileExistsError(f"{output} holds the progress of another stream, which a replay would count again")
     tables = {name: read_table(spark, data_dir, name) for name in names}
     inboxes = {name: table_path(data_dir, name) for name in names}
     small = [name for name in names if len(tables[name].inputFiles()) <= BATCH_FILES]
@@ -48,5 +70,10 @@ def replay(spark: SparkSession, data_dir: str, names: Sequence[str], job: Callab
         waves = dict(zip(small, run_together(spark, (partial(in_two_waves, tables[name]) for name in small))))
         for wave in range(2):
             run_together(spark, (partial(waves[name][wave].write.parquet, inboxes[name], "append") for name in small))
-            result = job(*(stream_table(spark, inboxes[name], name) for name in names))
+            result = job(*(stream_table(spark, inboxes[name], name) for name in names), output=output)
     return result
+
+
+def _writer(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+    return writer.foreachBatch(handle).trigger(availableNow=True)
