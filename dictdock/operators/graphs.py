@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dictdock.operators.skew import lookup
@@ -53,9 +53,10 @@ def follow_chains(links: DataFrame, scope: Sequence[str], with_path: bool = Fals
         return state.where("ended").unionByName(advanced.select(*state.columns))
 
     # While any finite chain is open, every step ends at least one; so what a step leaves open for good is rings.
-    with _steps(state, doubled, [~F.col("ended")]) as states:
+    with _steps(state, doubled) as states:
         open_before = None
-        for state, (still_open,) in states:
+        for state in states:
+            still_open = state.where(~F.col("ended")).count()
             if still_open in (0, open_before):
                 break
             open_before = still_open
@@ -93,9 +94,10 @@ def subtree_totals(nodes: DataFrame, scope: Sequence[str], measures: Sequence[st
         )
 
     # The reached nodes shrink to exactly the members of rings; each ring then agrees on its least node.
-    with _steps(state, doubled, [F.col("reached"), F.col("reached") & F.col("relabelled")]) as states:
+    with _steps(state, doubled) as states:
         reached_before = None
-        for state, (reached, relabelled) in states:
+        for state in states:
+            reached, relabelled = state.where("reached").agg(F.count("*"), F.count_if("relabelled")).first()
             if reached in (0, reached_before) and not relabelled:
                 break
             reached_before = reached
@@ -124,6 +126,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return lookup(links, downward.groupBy("node").agg(F.min(other).alias("least")), ["node"])
 
     def starred(downward: DataFrame) -> DataFrame:
+        # Each node hands first its greater neighbours, then its lesser ones, over to the least node that it knows.
         upward = downward.select(other.alias("node"), node.alias("component"))
         large = with_least(upward, downward).select(other.alias("node"), F.coalesce(least, node).alias("component"))
         small = with_least(large, large).select(F.when(other == least, node).otherwise(other), least)
@@ -134,26 +137,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         degrees = ends.groupBy("end").agg(F.count("*").alias("edges"), F.min("is_centre").alias("always_centre"))
         return degrees.where("always_centre = 0 AND edges > 1").isEmpty()
 
-    with _steps(downward.distinct(), starred, [F.lit(True)]) as states:
-        return materialize(next(state for state, (edges,) in states if not edges or is_stars(state)))
+    with _steps(downward.distinct(), starred) as states:
+        return materialize(next(filter(is_stars, states)))
 
 
 @contextmanager
-def _steps(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], conditions: Sequence[Column]
-) -> Iterator[Iterator[tuple[DataFrame, list[int]]]]:
-    """The results of applying ``step`` again and again, each with how many of its rows meet the ``conditions``.
+def _steps(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[Iterator[DataFrame]]:
+    """The results of applying ``step`` again and again, each a written table that lasts until the block ends."""
 
-    Each result is a written table that lasts until the block ends. The rows are counted as they are written.
-    """
-
-    def states(folder: str) -> Iterator[tuple[DataFrame, list[int]]]:
+    def states(folder: str) -> Iterator[DataFrame]:
         state = write_through(start, f"{folder}/0")
         for number in count(1):
-            tally = Observation()
-            observed = step(state).observe(tally, F.array(*map(F.count_if, conditions)).alias("counts"))
-            state = write_through(observed, f"{folder}/{number}")
-            yield state, tally.get["counts"]
+            state = write_through(step(state), f"{folder}/{number}")
+            yield state
 
     with temporary_folder(shared_folder(start.sparkSession)) as folder:
         yield states(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dictdock.functions.periods import STAMP, period_number, release_key, release_period
-from dictdock.operators.skew import lookup
+from dictdock.operators.skew import broadcast_if_few, lookup
 
 RELEASE = ["sender_id", "release"]
 _LAST_PERIOD = 9999
@@ -27,27 +27,30 @@ def releases(stamped: DataFrame) -> DataFrame:
 def calendar(stamped: DataFrame) -> DataFrame:
     """Each release with the sender's ``previous_release`` and ``next_release``."""
     in_order = Window.partitionBy("sender_id").orderBy("release")
-    return releases(stamped).withColumns(
-        {"previous_release": F.lag("release").over(in_order), "next_release": F.lead("release").over(in_order)}
-    )
+    neighbours = {"previous_release": F.lag("release").over(in_order), "next_release": F.lead("release").over(in_order)}
+    return broadcast_if_few(releases(stamped).withColumns(neighbours))
 
 
 def current_rows(stamped: DataFrame) -> DataFrame:
     """The rows of each sender's last release."""
     current = releases(stamped).groupBy("sender_id").agg(F.max("release").alias("release"))
-    return lookup(with_release(stamped), current, RELEASE, "left_semi")
+    return lookup(with_release(stamped), broadcast_if_few(current), RELEASE, "left_semi")
 
 
-def with_release_in_force(facts: DataFrame, stamped: DataFrame, period: str = "ot_per") -> DataFrame:
-    """Add to each fact, in a batch or a stream, its sender's last ``release`` that is not after its period.
-
-    This as-of join is an equi-join on sender and year: each release is listed under every year in which it
-    is in force, so a fact meets at most a year's worth of candidates and exactly one fits.
-    """
+def periods_in_force(stamped: DataFrame) -> DataFrame:
+    """The periods from which and until which each release is its sender's last, listed under every year of them."""
     closing = releases(stamped).groupBy("sender_id", release_period("release").alias("_from"))
     until = F.lead("_from", default=_LAST_PERIOD + 1).over(Window.partitionBy("sender_id").orderBy("_from")) - 1
     spans = closing.agg(F.max("release").alias("release")).withColumn("_until", until)
-    years = spans.withColumn("_year", F.explode(F.sequence(F.expr("_from div 100"), F.expr("_until div 100"))))
+    return broadcast_if_few(spans.selectExpr("*", "explode(sequence(_from div 100, _until div 100)) AS _year"))
+
+
+def with_release_in_force(facts: DataFrame, in_force: DataFrame, period: str = "ot_per") -> DataFrame:
+    """Add to each fact its sender's last ``release`` that is not after its period, from ``periods_in_force``.
+
+    This as-of join is an equi-join on sender and year, so a fact meets at most a year's worth of candidates,
+    of which exactly one fits.
+    """
     dated = facts.withColumn("_period", period_number(period)).withColumn("_year", F.expr("_period div 100"))
     in_span = F.col("_period").between(F.col("_from"), F.col("_until"))
-    return lookup(dated, years, ["sender_id", "_year"], when=in_span).drop("_period", "_year", "_from", "_until")
+    return lookup(dated, in_force, ["sender_id", "_year"], when=in_span).select(*facts.columns, "release")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dictdock.workspace import materialize
 
+MAX_BROADCAST_ROWS = 500_000
+
 _SALTS = 64
 
 
@@ -28,6 +30,16 @@ def lookup(
     return rows.join(keyed, condition if when is None else condition & when, how).drop("_key")
 
 
+def broadcast_if_few(summary: DataFrame) -> DataFrame:
+    """Count a narrow summary of a large table, and mark it for broadcast only if it has few enough rows.
+
+    Spark takes a summary to be about as large as its input. It would learn better only after it had begun to
+    shuffle the other side of the join. A larger summary is left to the shuffle, as in any ``lookup``.
+    """
+    summary = materialize(summary)
+    return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
+
+
 def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], id_column: str, when: Column) -> DataFrame:
     """An inner ``lookup`` in which each row meets many rows of a much smaller table.
 

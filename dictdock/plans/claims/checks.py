@@ -9,7 +9,7 @@ from dictdock.functions.text import identifier, non_blank
 from dictdock.functions.values import read_as, read_span
 from dictdock.operators.claims import PATIENT_KEY, amount, diagnosis_code, with_codes, with_patient
 from dictdock.operators.intervals import DAWN, SPAN, coverage, least_overlapping_ids, span_overlaps
-from dictdock.operators.releases import RELEASE, with_release_in_force
+from dictdock.operators.releases import RELEASE, periods_in_force, with_release_in_force
 from dictdock.operators.skew import lookup
 from dictdock.plans.dictionaries.tariffs import CODES, item_prices
 from dictdock.sinks.stores import publish
@@ -30,7 +30,7 @@ def price_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = with_codes(read_for_parsing(spark, data_dir, "claim_services"), *CODES).select(
         "line_id", "sender_id", "ot_per", *CODES, read_as("kol_usl", "decimal(6,0)").alias("quantity"), amount()
     )
-    priced = lookup(with_release_in_force(lines, tariffs), item_prices(tariffs), [*RELEASE, *CODES])
+    priced = lookup(with_release_in_force(lines, periods_in_force(tariffs)), item_prices(tariffs), [*RELEASE, *CODES])
     expected = (F.col("price") * F.col("quantity")).cast("decimal(18,2)")
     verdict = (
         F.when(F.col("release").isNull(), "no_release")

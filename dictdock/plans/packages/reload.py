@@ -16,7 +16,7 @@ from dictdock.workspace import materialize, output_folder, staged
 def reload_manifest(store: ReplaceTable, packages: DataFrame, schemas: Schemas) -> None:
     """Replace the stored manifest rows of each standing package. One without manifest rows replaces nothing."""
     members = screening.screen_packages(deliveries.standing(packages), schemas)
-    store.replace(materialize(audit.manifest(members, ["sender_id"])))
+    store.replace(audit.manifest(members, ["sender_id"]))
 
 
 def replace_packages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -160,8 +160,10 @@ class ReplaceTable:
 
         A version that ranks below the stored one changes nothing, and neither does loading one again.
         """
-        versions = rows.select(*self.keys).distinct() if versions is None else versions
-        self.versions.upsert(versions.withColumn("rows_load", F.lit(self.rows.append(rows))))
+        load = self.rows.append(rows)
+        if versions is None:
+            versions = self.rows.read(with_load=True).where(F.col(LOAD) == load).select(*self.keys).distinct()
+        self.versions.upsert(versions.withColumn("rows_load", F.lit(load)))
 
     def read(self) -> DataFrame:
         current = self.versions.read().select(*self.keys, F.col("rows_load").alias(LOAD))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dictdock.operators.claims import PATIENT_KEY, amount, total, with_codes
 from dictdock.operators.intervals import match_in_time
-from dictdock.operators.releases import RELEASE, with_release, with_release_in_force
+from dictdock.operators.releases import RELEASE, periods_in_force, with_release, with_release_in_force
 from dictdock.operators.skew import lookup
 from dictdock.sinks.stores import LoadTable, UpsertTable
 from dictdock.sources.tables import read_table
@@ -26,13 +26,14 @@ def check_providers(lines: DataFrame, providers: DataFrame, output: str) -> Data
     ``<output>/totals`` exactly once, so the job holds no state.
     """
     totals = LoadTable(lines.sparkSession, f"{output}/totals")
+    in_force = periods_in_force(providers)
     listings = with_codes(with_release(providers), "code_lpu").selectExpr(*RELEASE, "code_lpu", "true AS is_listed")
     standing = F.when(F.col("release").isNull(), "no_release").when(F.col("is_listed"), "listed").otherwise("unlisted")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         billed = with_codes(batch, "code_lpu").groupBy("sender_id", "batch_id", "ot_per", "code_lpu")
         summed = billed.agg(F.count("*").alias("lines"), F.sum(amount()).alias("amount"))
-        checked = lookup(with_release_in_force(summed, providers), listings.distinct(), [*RELEASE, "code_lpu"])
+        checked = lookup(with_release_in_force(summed, in_force), listings.distinct(), [*RELEASE, "code_lpu"])
         totals.append(checked.select(*summed.columns, standing.alias("standing")), batch_id)
 
     drain(lines, output, add)

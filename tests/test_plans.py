@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from dictdock.catalog import reports
+from dictdock.operators import skew
 from dictdock.workspace import shared_folder
 from tests.support.compare import executed_plan
 
@@ -45,11 +46,17 @@ def test_scans_read_only_what_they_need(plan):
 
 
 @pytest.mark.parametrize("name", ["price_claims", "duplicate_claims", "overlapping_stays", "validate_claim_diagnoses"])
-def test_joins_are_equi_joins_that_need_no_broadcast(plan, configure, name):
+def test_joins_are_equi_joins_that_need_no_broadcast(plan, configure, monkeypatch, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan(name))
 
 
+def test_a_summary_that_was_counted_as_small_spares_the_lines_a_shuffle(plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert re.findall(r"\w+Join", plan("price_claims")) == ["SortMergeJoin", "BroadcastHashJoin"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
