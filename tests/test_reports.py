@@ -1,31 +1,51 @@
 """Every report that has one right answer against its SQL or its brute-force version, on built and sample data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dictdock.catalog import equivalent_sql, reports
 from dictdock.sources import sizes
 from dictdock.sources.tables import read_table
 from dictdock.streaming import runner
+from dictdock.workspace import materialize
 from tests.naive import brute_force_versions
 from tests.support.compare import assert_same_rows, run_sql
 
 BRUTE_FORCE = brute_force_versions()
 
 
+@pytest.fixture(scope="module")
+def results(spark, landing, request):
+    """The finished runs of the selected reports. They are so small that running them side by side saves minutes."""
+
+    def run(name):
+        return materialize(reports()[name](spark, landing.folder))
+
+    names = {test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", equivalent_sql())
-def test_report_equals_its_sql(spark, landing, name):
-    expected = run_sql(equivalent_sql()[name], landing.folder)
-    result = reports()[name](spark, landing.folder)
+def test_report_equals_its_sql(landing, results, name):
+    expected, result = run_sql(equivalent_sql()[name], landing.folder), results[name].result()
     assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_same_rows(result, expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_report_equals_its_brute_force_version(spark, landing, name):
+def test_report_equals_its_brute_force_version(landing, results, name):
     expected = list(BRUTE_FORCE[name](landing))
     assert expected
-    assert_same_rows(reports()[name](spark, landing.folder), expected)
+    assert_same_rows(results[name].result(), expected)
+
+
+@pytest.mark.parametrize(("name", "table_name"), [("csv_sink_quoted", "xml_files"), ("csv_sink_minimal", "dbf_files")])
+def test_every_loose_file_gets_its_outcome(landing, results, name, table_name):
+    expected = [(f.file_id, f.status, f.count if f.status == "ok" else None) for f in getattr(landing, table_name)]
+    assert_same_rows(results[name].result().select("file_id", "status", "rows_written"), expected)
 
 
 @pytest.mark.parametrize(
