@@ -6,6 +6,8 @@ Spark's ``from_csv`` and ``to_csv`` need one fixed schema, but here every file h
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dictdock.functions.text import matches
+
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _QUOTED_BODY = '(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -45,7 +47,7 @@ def header_cells(content: Column) -> Column:
 
 
 def split_cells(row: Column) -> Column:
-    """The cells of one row, unquoted."""
+    """The cells of one row, unquoted. Rows in which no cell or every cell is plainly quoted are simply split."""
     quoted = rf'(?s)\A"({_QUOTED_BODY})"?(.*)'
 
     def unquoted(cell: Column) -> Column:
@@ -53,7 +55,11 @@ def split_cells(row: Column) -> Column:
         return F.when(cell.startswith('"'), F.concat(body, F.regexp_extract(cell, quoted, 2))).otherwise(cell)
 
     cells = F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(f",({_CELL})"), 1)
-    return F.when(row.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(row, ","))
+    return (
+        F.when(~row.contains('"'), F.split(row, ","))
+        .when(matches(row, '"[^"]*+"(?:,"[^"]*+")*+'), F.split(F.substring(row, 2, F.length(row) - 2), '","'))
+        .otherwise(F.transform(cells, unquoted))
+    )
 
 
 def _decoded(content: Column) -> Column:

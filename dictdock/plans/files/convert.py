@@ -1,9 +1,11 @@
-"""Converting loose dictionaries to CSV. Records are shuffled only to share out a very large DBF.
+"""Converting loose dictionaries to CSV. Records are shuffled only to share out a very large file.
 
 A file's output is ``<output>/files/<file_id>/csv/<table>.csv``, beside ``json/<table>.json`` for a DBF.
 The table ``<output>/outcomes`` gives every file's status, with the reason if it was skipped.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,22 +21,27 @@ from dictdock.sources.xsd import Schemas, read_schema_folder, read_schemas
 from dictdock.workspace import output_folder
 
 _OUTCOME = ["file_id", "file_name", "table_name", "status", "reason"]
+_MANY_ROWS = 100_000
 
 
 def convert_xml(files: DataFrame, schemas: Schemas, output: str) -> DataFrame:
     """Flatten XML files to fully quoted CSV, as their schemas say, and return each file's outcome."""
-    records = xml.read_records(_emptied_unless_ok(screen_xml(files, schemas)), schemas, _OUTCOME, keep_empty=True)
-    return _write(export.xml_pieces(records, schemas, _OUTCOME), output)
+
+    def pieces(part: DataFrame, spread: bool) -> DataFrame:
+        screened = _emptied_unless_ok(screen_xml(part, schemas))
+        records = xml.read_records(screened, schemas, _OUTCOME, keep_empty=True, spread=spread)
+        return export.xml_pieces(records, schemas, _OUTCOME)
+
+    return _write(files, pieces, output)
 
 
 def convert_dbf(files: DataFrame, output: str, code_page: str | None = None) -> DataFrame:
     """Convert DBF files to cleaned CSV with a descriptor each, and return each file's outcome."""
 
-    def pieces(part: DataFrame, large: bool) -> DataFrame:
-        decoded = export.dbf_pieces(_emptied_unless_ok(screen_dbf(part, code_page)), _OUTCOME, spread=large)
-        return decoded.repartition("file_id") if large else decoded
+    def pieces(part: DataFrame, spread: bool) -> DataFrame:
+        return export.dbf_pieces(_emptied_unless_ok(screen_dbf(part, code_page)), _OUTCOME, spread)
 
-    return _write(by_file_size(files, pieces), output)
+    return _write(files, pieces, output)
 
 
 def convert_xml_folder(spark: SparkSession, inbox: str, schema_folder: str, output: str) -> DataFrame:
@@ -72,9 +79,15 @@ def convert_dbf_files(spark: SparkSession, data_dir: str, output: str | None = N
 
 def read_converted(outcomes: DataFrame, output: str) -> DataFrame:
     """The rows of the CSV files that a conversion's outcomes name."""
-    files = read_files(outcomes.dropna(subset="path"), f"{output}/files", ["file_id", "table_name"])
-    rows = csv.read_rows(csv.with_header(files), ["file_id", "table_name"])
-    return rows.select("file_id", "row_index", "table_name", "cells")
+
+    def read(written: DataFrame, spread: bool) -> DataFrame:
+        files = read_files(written, f"{output}/files", ["file_id", "table_name"])
+        rows = csv.read_rows(csv.with_header(files), ["file_id", "table_name"], spread)
+        return rows.select("file_id", "row_index", "table_name", "cells")
+
+    is_long = F.col("rows_written") > _MANY_ROWS
+    rows, long = read(outcomes.where(~is_long), False), outcomes.where(is_long)
+    return rows if long.isEmpty() else rows.unionByName(read(long, True))
 
 
 def _emptied_unless_ok(screened: DataFrame) -> DataFrame:
@@ -82,9 +95,12 @@ def _emptied_unless_ok(screened: DataFrame) -> DataFrame:
     return screened.withColumn("content", F.when(F.col("status") == OK, F.col("content")))
 
 
-def _write(pieces: DataFrame, output: str) -> DataFrame:
+def _write(files: DataFrame, pieces: Callable[[DataFrame, bool], DataFrame], output: str) -> DataFrame:
+    def gathered(part: DataFrame, large: bool) -> DataFrame:
+        return pieces(part, True).repartition("file_id") if large else pieces(part, False)
+
     is_ok = F.col("status") == OK
-    placed = pieces.withColumn("path", F.when(is_ok, F.concat_ws("/", "file_id", "entry")))
+    placed = by_file_size(files, gathered).withColumn("path", F.when(is_ok, F.concat_ws("/", "file_id", "entry")))
     tables = write_files(placed, f"{output}/files", colocated=True).where(F.col("entry").startswith("csv/"))
     outcomes = tables.select(*_OUTCOME, "path", F.when(is_ok, F.col("pieces") - 1).alias("rows_written"))
     return publish(outcomes, f"{output}/outcomes")

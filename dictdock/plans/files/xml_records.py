@@ -25,7 +25,7 @@ def read_convertible(spark: SparkSession, data_dir: str, *tables: str) -> tuple[
 def xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insurer register as nested records, which keep the repeated groups that flattening loses."""
     files, schemas = read_convertible(spark, data_dir, INSURER_TABLE)
-    return xml.read_nested(files, schemas[INSURER_TABLE].record, ["file_id"]).select(
+    return xml.read_nested(files, schemas, INSURER_TABLE, ["file_id"]).select(
         "file_id",
         "row_index",
         "record.smocod",

@@ -1,6 +1,7 @@
 """Keeping all cores busy when a table lies in few pieces, or when one file holds a large share of all records."""
 
 from collections.abc import Callable, Sequence
+from statistics import fmean
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dictdock.functions.columns import let
 from dictdock.operators.skew import widen
-from dictdock.storage import open_file
+from dictdock.storage import file_size, open_file
 
 LARGE_FILE_BYTES = 16 << 20
 RECORDS_PER_SLICE = 2000
@@ -17,10 +18,12 @@ RECORDS_PER_SLICE = 2000
 # Spark gives a scan task at least 4 MiB of Parquet, but parsing 128 KiB of it is already worth a task.
 _SMALLEST_SCAN_BYTES = 4 << 20
 _SMALLEST_TASK_BYTES = 128 << 10
+_BUSY_CORE_BYTES = 1 << 30
+_FEW_FILES = 32
 
 
 def spread_small_table(rows: DataFrame) -> DataFrame:
-    """Spread a table that is stored in too few pieces. One of more files than there are cores is never shuffled."""
+    """Spread a table that is stored in too few pieces. A table of many files is never shuffled."""
     files = _few_input_files(rows)
     pieces = sum(min(footer.num_row_groups, size // _SMALLEST_SCAN_BYTES + 1) for size, footer in files)
     worth = sum(size for size, _ in files) // _SMALLEST_TASK_BYTES
@@ -31,10 +34,10 @@ def spread_small_table(rows: DataFrame) -> DataFrame:
 def by_file_size(files: DataFrame, read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """The rows of ``read(ordinary files, False)`` and of ``read(large files, True)``.
 
-    Reading the input twice costs far less than shuffling all of it for the sake of a few large files.
+    Reading the input twice costs far less than shuffling all of it for the sake of a few large files, and even
+    that is spared where no single file can hold the job up.
     """
-    groups = [footer.row_group(i) for _, footer in _few_input_files(files) for i in range(footer.num_row_groups)]
-    if groups and all(group.total_byte_size < LARGE_FILE_BYTES for group in groups):
+    if not _one_file_may_dominate(files):
         return read(files, False)
     is_large = F.coalesce(F.length("content") >= LARGE_FILE_BYTES, F.lit(False))
     return read(files.where(~is_large), False).unionByName(read(files.where(is_large), True))
@@ -64,10 +67,18 @@ def _slices(records: Column) -> Column:
     return F.transform(starts, lambda start: F.slice(records, start, RECORDS_PER_SLICE))
 
 
+def _one_file_may_dominate(files: DataFrame) -> bool:
+    """False if no row group could hold a large file, or if every core has more to do than any file could be."""
+    if groups := [footer.row_group(i) for _, footer in _few_input_files(files) for i in range(footer.num_row_groups)]:
+        return any(group.total_byte_size >= LARGE_FILE_BYTES for group in groups)
+    uris, cores = files.inputFiles(), files.sparkSession.sparkContext.defaultParallelism
+    return not uris or fmean(file_size(unquote(uri)) for uri in uris[:16]) * len(uris) < cores * _BUSY_CORE_BYTES
+
+
 def _few_input_files(rows: DataFrame) -> list[tuple[int, pq.FileMetaData]]:
     """The size and footer of each Parquet file behind ``rows``; none if there are many, or other inputs."""
     uris = rows.inputFiles()
-    if len(uris) > rows.sparkSession.sparkContext.defaultParallelism or not all(u.endswith(".parquet") for u in uris):
+    if len(uris) > _FEW_FILES or not all(uri.endswith(".parquet") for uri in uris):
         return []
     files = []
     for uri in uris:

@@ -4,11 +4,13 @@ Spark's XML source wants one row tag in one case and one schema per scan, keeps
 elements and returns the records that precede a fault. So documents are tokenized in Python, in bounded
 memory, and all that follows is DataFrame work. Elements match by lower-cased local name; an element's
 text is what precedes its first child, stripped. Only ``inspect`` accepts documents that are not well-formed.
+A large document is cut between records, so that many tasks share it.
 """
 
 import io
+import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from xml.parsers import expat
 
@@ -17,9 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
+from dictdock.operators.skew import widen
 from dictdock.sources.expand import expand
+from dictdock.sources.sizes import by_file_size
 from dictdock.sources.xsd import Declaration, Schemas, usable
 
+PIECE_BYTES = 1 << 20
+
 _CHUNK_BYTES = 2 << 20
 
 
@@ -44,13 +50,15 @@ def read_records(
     keep: Sequence[str],
     paths: Mapping[str, Sequence[str]] | None = None,
     keep_empty: bool = False,
+    spread: bool | None = None,
 ) -> DataFrame:
     """One row per record, for files of any mix of tables (``table_name``).
 
     ``cells`` has the text at each of the table's ``paths``, by default its schema's columns, following the
     first matching child at every step; a missing element gives null. ``groups`` lists the paths of the
     enclosing elements that were found. With ``keep_empty``, a file without records or without content still
-    gives one row, whose ``row_index`` is null.
+    gives one row, whose ``row_index`` is null. ``spread`` says whether to share out all files or none; by
+    default, the large ones are.
     """
     schemas = usable(schemas)
     if paths is None:
@@ -76,7 +84,7 @@ def read_records(
             yield None, None, None
 
     produced = "row_index bigint, cells array<string>, groups array<string>"
-    return expand(files, records, ["content", "table_name"], produced, keep)
+    return _expand_records(files, schemas, records, produced, keep, spread)
 
 
 def cell_text(ordinal: int) -> Column:
@@ -84,11 +92,12 @@ def cell_text(ordinal: int) -> Column:
     return F.expr(f"coalesce(cells[{ordinal}], '')")
 
 
-def read_nested(files: DataFrame, record: Declaration, keep: Sequence[str]) -> DataFrame:
+def read_nested(files: DataFrame, schemas: Schemas, table: str, keep: Sequence[str]) -> DataFrame:
     """One row per record of one table, as a ``record`` struct with lower-case fields and every repeat.
 
     Elements that may repeat are arrays. A missing group is null and a missing leaf empty text.
     """
+    record = schemas[table].record
 
     def nested(element: Element | None, declared: Declaration, names: _LocalNames) -> dict | str | None:
         if not declared.children:
@@ -107,13 +116,13 @@ def read_nested(files: DataFrame, record: Declaration, keep: Sequence[str]) -> D
                 value[name] = [nested(repeat, child, names) for repeat in found[name]]
         return value
 
-    def records(content: bytes) -> Iterator[tuple]:
+    def records(content: bytes, _table: str) -> Iterator[tuple]:
         names = _LocalNames()
         for row_index, element in enumerate(_records(content, record.name.lower(), names)):
             yield row_index, nested(element, record, names)
 
     produced = StructType([StructField("row_index", LongType()), StructField("record", _nested_type(record))])
-    return expand(files, records, ["content"], produced, keep)
+    return _expand_records(files, schemas, records, produced, keep)
 
 
 def read_leftovers(files: DataFrame, schemas: Schemas, keep: Sequence[str]) -> DataFrame:
@@ -144,7 +153,7 @@ def read_leftovers(files: DataFrame, schemas: Schemas, keep: Sequence[str]) -> D
                         parents.append((child, path + "/", is_read))
 
     produced = "row_index bigint, path string, is_declared boolean, occurrence int, text string"
-    return expand(files, leftovers, ["content", "table_name"], produced, keep)
+    return _expand_records(files, schemas, leftovers, produced, keep)
 
 
 def read_elements(files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -174,6 +183,31 @@ def distinct_paths(content: Column) -> Column:
     return element_paths(content)
 
 
+def _expand_records(
+    files: DataFrame,
+    schemas: Schemas,
+    produce: Callable[[bytes, str], Iterable[tuple]],
+    produced: StructType | str,
+    keep: Sequence[str],
+    spread: bool | None = None,
+) -> DataFrame:
+    """The rows that ``produce`` makes of each document and its table, numbered by ``row_index`` across pieces."""
+    if spread is None:
+        return by_file_size(files, lambda part, large: _expand_records(part, schemas, produce, produced, keep, large))
+    arguments = ["content", "table_name"]
+    if not spread:
+        return expand(files, produce, arguments, produced, keep)
+    record_names = {table: schema.record_name for table, schema in schemas.items()}
+
+    def cut(content: bytes | None, table: str) -> Iterable[tuple]:
+        return _pieces(content, record_names[table]) if content else [(0, None)]
+
+    carried = list(dict.fromkeys([*keep, "table_name"]))
+    pieces = widen(expand(files, cut, arguments, "first_row bigint, content binary", carried))
+    rows = expand(pieces, produce, arguments, produced, [*keep, "first_row"])
+    return rows.withColumn("row_index", F.col("row_index") + F.col("first_row")).drop("first_row")
+
+
 class _LocalNames(dict):
     """Lower-cased local names by tag, worked out once per document."""
 
@@ -205,6 +239,38 @@ def _inspect(content: bytes | None, record_name: str | None) -> tuple:
     return root, sum(count for tag, count in counts.items() if names[tag] == record_name), None
 
 
+def _pieces(content: bytes, record_name: str) -> Iterable[tuple[int, bytes]]:
+    """A document as smaller ones that each hold a run of its records, with the number of the first.
+
+    Every piece repeats the text before the first record and after the last. Cuts are found by a text search
+    and then proved by parsing the piece, so one inside a comment or a nested record is passed over. A document
+    that cannot be cut this way stays whole.
+    """
+    whole, tag = [(0, content)], rb"(?:[\w.-]+:)?" + re.escape(record_name.encode())
+    end_tag = re.compile(rb"(?i)</%s\s*>" % tag)
+    first = re.search(rb"(?i)<%s[\s/>]" % tag, content)
+    end = max((found.end() for found in end_tag.finditer(content, len(content) - _CHUNK_BYTES)), default=0)
+    if not first or end <= first.start():
+        return whole
+    head, tail = content[: first.start()], content[end:]
+    counts = [_inspect(head + body + tail, record_name)[1] for body in (b"", f"<{record_name}/>".encode())]
+    if counts != [0, 1] or re.search(rb"-->|]]>|\?>", tail):
+        return whole
+
+    runs, begin, first_row, reach = [], first.start(), 0, PIECE_BYTES
+    while begin < end:
+        stop = found.end() if (found := end_tag.search(content, begin + reach, end)) else end
+        _, count, error = _inspect(head + content[begin:stop] + tail, record_name)
+        if not error:
+            runs.append((first_row, slice(begin, stop)))
+            begin, first_row, reach = stop, first_row + count, PIECE_BYTES
+        elif stop < end:
+            reach *= 2
+        else:
+            return whole
+    return ((row, head + content[run] + tail) for row, run in runs)
+
+
 def _records(content: bytes, record_name: str, names: _LocalNames) -> Iterator[Element]:
     """Complete record elements in start-tag order. In a large document, each is freed once it has been used."""
     if len(content) <= _CHUNK_BYTES:

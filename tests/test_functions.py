@@ -110,10 +110,11 @@ def test_releases_sort_by_period_then_number_then_text(spark):
 @pytest.mark.parametrize(("line", "quoting"), [(quoted_line, csv.QUOTE_ALL), (minimal_line, csv.QUOTE_MINIMAL)])
 @few_large_examples
 @given(many(st.lists(st.text('aя", \r\n\\', max_size=4), min_size=1, max_size=3)))
-def test_writing_csv(spark, line, quoting, rows):
+def test_writing_csv_and_reading_it_back(spark, line, quoting, rows):
     expected = io.StringIO()
     csv.writer(expected, quoting=quoting).writerows(rows)
     assert "".join(evaluate(spark, line("x"), rows, "array<string>")) == expected.getvalue()
+    assert evaluate(spark, split_cells(split_rows(line("x"))[0]), rows, "array<string>") == rows
 
 
 @few_large_examples

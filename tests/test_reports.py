@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from dictdock.catalog import equivalent_sql, reports
-from dictdock.sources import sizes
+from dictdock.sources import sizes, xml
 from dictdock.sources.tables import read_table
 from dictdock.streaming import runner
 from dictdock.workspace import materialize
@@ -51,6 +51,9 @@ def test_every_loose_file_gets_its_outcome(landing, results, name, table_name):
 @pytest.mark.parametrize(
     "name",
     [
+        "convert_xml_files",
+        "xml_scan",
+        "xml_lost_repeats",
         "convert_dbf_files",
         "dbf_scan",
         "convert_packages",
@@ -62,6 +65,8 @@ def test_every_loose_file_gets_its_outcome(landing, results, name, table_name):
 def test_sharing_out_large_files_changes_no_result(spark, awkward, configure, monkeypatch, name):
     monkeypatch.setattr(sizes, "LARGE_FILE_BYTES", 200)
     monkeypatch.setattr(sizes, "RECORDS_PER_SLICE", 3)
+    monkeypatch.setattr("dictdock.plans.files.convert._MANY_ROWS", 5)
+    monkeypatch.setattr(xml, "PIECE_BYTES", 150)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     assert_same_rows(reports()[name](spark, awkward.folder), BRUTE_FORCE[name](awkward))
 
