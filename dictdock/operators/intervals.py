@@ -37,8 +37,8 @@ def span_overlaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each distinct closed span of a key: how many of the key's rows overlap it (``touching``), its own too.
 
     That is the rows begun by its last day less those ended before its first, read off running totals that
-    have one row per key and day. ``first_start`` and ``last_start`` number the key's distinct first days
-    that fall within the span.
+    have one row per key and day. Of the key's distinct first days, numbered from 1 to ``all_starts``, those
+    from ``first_start`` to ``last_start`` fall within the span.
     """
     spans = rows.groupBy(*keys, *SPAN).agg(F.count("*").alias("rows"))
     ends = spans.select("*", F.posexplode(F.array(*SPAN)).alias("is_end", "day"))
@@ -53,6 +53,7 @@ def span_overlaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("begins").over(so_far).alias("begun"),
         (F.sum("ends").over(so_far) - F.col("ends")).alias("ended_before"),
         F.count_if(F.col("begins") > 0).over(so_far).alias("starts"),
+        F.count_if(F.col("begins") > 0).over(Window.partitionBy(*keys)).alias("all_starts"),
     )
     # Running totals never fall, so a span's first day has the lesser and its last day the greater of each.
     return (
@@ -62,6 +63,7 @@ def span_overlaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             (F.max("begun") - F.min("ended_before")).alias("touching"),
             F.min("starts").alias("first_start"),
             F.max("starts").alias("last_start"),
+            F.max("all_starts").alias("all_starts"),
         )
     )
 
@@ -69,16 +71,23 @@ def span_overlaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def least_overlapping_ids(rows: DataFrame, overlaps: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """For each span of ``span_overlaps``: the two ``least_ids`` among the rows that overlap it, its own too.
 
-    Two spans overlap exactly if they share one of the key's first days, so it is enough to know the two
-    least ids on each of those days.
+    Two spans overlap exactly if one holds the other's first day. A key's first days are grouped into blocks of
+    1, 2, 4 and so on. Of each size, a span *starts* in one block and *covers* its first and last whole block.
+    Overlapping spans thus meet in some block in opposite roles, and only two ids per block and role matter.
     """
-    span_keys, day_keys = [*keys, *SPAN], [*keys, "start"]
-    covered = overlaps.select(*span_keys, F.explode(F.sequence("first_start", "last_start")).alias("start"))
+    span_keys, block_keys = [*keys, *SPAN], [*keys, "level", "block", "covers"]
+    sizes = overlaps.selectExpr("*", "explode(sequence(0, length(bin(all_starts)) - 1)) AS level")
+    first_whole, last_whole = F.expr("((first_start - 1) >> level) + 1"), F.expr("((last_start + 1) >> level) - 1")
+    covered = (F.when(first_whole <= last_whole, first_whole), F.when(first_whole < last_whole, last_whole))
+    roles = F.posexplode(F.array(F.expr("first_start >> level"), *covered)).alias("role", "block")
+    blocks = sizes.select(*span_keys, "level", roles).dropna(subset="block").withColumn("covers", F.col("role") > 0)
+
     leaders = first_per_key(rows.select(*span_keys, id_column), span_keys, [id_column], 2)
-    present = lookup(covered, leaders, span_keys, "inner").select(*day_keys, id_column)
-    met = lookup(covered, first_per_key(present, day_keys, [id_column], 2), day_keys, "inner")
-    least = first_per_key(met.select(*span_keys, id_column).distinct(), span_keys, [id_column], 2)
-    return least.groupBy(*span_keys).agg(F.sort_array(F.collect_list(id_column)).alias("least_ids"))
+    present = lookup(blocks, leaders, span_keys, "inner").select(*block_keys, id_column)
+    opposite = first_per_key(present, block_keys, [id_column], 2).withColumn("covers", ~F.col("covers"))
+    # A span is in at most three blocks of each size, so this set has at most a few hundred ids.
+    least = F.slice(F.sort_array(F.collect_set(id_column)), 1, 2).alias("least_ids")
+    return lookup(blocks, opposite, block_keys, "inner").groupBy(*span_keys).agg(least)
 
 
 def coverage(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

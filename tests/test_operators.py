@@ -84,7 +84,7 @@ def test_no_near_pair_is_missed_however_far_buckets_are_split(spark, small_side)
 def test_overlaps_of_spans(spark):
     random = Random(8)
     starts = [date(2024, 1, 1) + timedelta(random.randrange(300)) for _ in range(300)]
-    spans = [(i % 3 // 2, i, day, day + timedelta(random.choice([0, 0, 1, 3, 40]))) for i, day in enumerate(starts)]
+    spans = [(i % 3 // 2, i, day, day + timedelta(random.choice([0, 0, 1, 3, 9, 40]))) for i, day in enumerate(starts)]
     rows = small_frame(spark, spans, "key int, id int, first_day date, last_day date")
     meeting = {a: [b[1] for b in spans if a[0] == b[0] and a[2] <= b[3] and b[2] <= a[3]] for a in spans}
 
@@ -93,7 +93,7 @@ def test_overlaps_of_spans(spark):
     overlaps = intervals.span_overlaps(rows, ["key"])
     both = overlaps.join(intervals.least_overlapping_ids(rows, overlaps, ["key"], "id"), ["key", *intervals.SPAN])
     expected = {(a[0], *a[2:], len(others), tuple(others[:2])) for a, others in meeting.items()}
-    assert_same_rows(both.drop("first_start", "last_start"), expected)
+    assert_same_rows(both.select("key", *intervals.SPAN, "touching", "least_ids"), expected)
 
 
 def test_matching_in_time_for_quiet_and_crowded_keys(spark):
