@@ -7,6 +7,7 @@ Windows here therefore run over distinct releases, never over dictionary rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dictdock.functions.columns import with_computed
 from dictdock.functions.periods import STAMP, period_number, release_key, release_period
 from dictdock.operators.skew import broadcast_if_few, lookup
 
@@ -16,7 +17,7 @@ _LAST_PERIOD = 9999
 
 def with_release(stamped: DataFrame) -> DataFrame:
     """Add the sortable ``release`` key and leave out rows whose stamp is broken."""
-    return stamped.withColumn("release", release_key(*STAMP)).where(F.col("release").isNotNull())
+    return with_computed(stamped, release=release_key(*STAMP)).dropna(subset="release")
 
 
 def releases(stamped: DataFrame) -> DataFrame:

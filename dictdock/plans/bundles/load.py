@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dictdock.domain import COEFFICIENT_TABLE, TARIFF_TABLE
 from dictdock.functions.columns import with_computed
 from dictdock.functions.text import stripped
 from dictdock.functions.values import decimal_text, read_as
@@ -19,8 +20,6 @@ from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import read_schemas
 from dictdock.workspace import materialize, output_folder, staged, write_through
 
-TARIFF_TABLE, COEFFICIENT_TABLE = "tmu", "kdg"
-
 # The fields of the coefficient dictionary and their lenient types.
 COEFFICIENT_COLUMNS = {
     "code": "string",

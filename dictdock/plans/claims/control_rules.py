@@ -18,6 +18,7 @@ A blank value breaks any rule. A rule that cannot be understood is reported as s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dictdock.domain import RULE_TABLE
 from dictdock.functions.periods import period_number
 from dictdock.functions.text import captured, matches, non_blank
 from dictdock.functions.values import FIXED_POINT, read_as, read_span
@@ -31,7 +32,6 @@ from dictdock.sources.tables import read_for_parsing, read_table
 from dictdock.sources.xsd import Schemas
 from dictdock.workspace import materialize, output_folder
 
-RULE_TABLE = "q023"
 RULE_COLUMNS = ["id_test", "id_el", "usl_test", "nsi_obj", "nsi_el", "val_el", "datebeg", "dateend"]
 LINE_FIELDS = (
     "ot_per code_lpu msk_ot perscode vid_mp usl_ok nhistory profil mkb1 mkb2 code_usl code_md "

@@ -46,20 +46,13 @@ class ProviderMaster:
 
     def merge(self, providers: DataFrame) -> None:
         """Insert new providers, update known ones and mark withdrawn ones, from whole releases."""
-        incoming = with_release(providers).withColumn("code_lpu", non_blank("code_lpu"))
-        exists = self.table.versions.exists()
-        if exists:
-            merged = self.table.versions.read().select("sender_id", F.explode("merged").alias("release"))
-            incoming = lookup(incoming, merged, RELEASE, "left_anti")
-        details = F.max(F.struct(*MASTER_DETAILS)).alias("details")
-        listings = materialize(incoming.groupBy(*RELEASE, "code_lpu").agg(details))
-
+        listings = materialize(self._new_listings(providers))
         releases = listings.select(*RELEASE)
         spans = {"first_release": F.col("release"), "last_release": F.col("release"), "releases": F.lit(1)}
         entries = listings.dropna(subset="code_lpu").withColumns(spans).drop("release")
-        if exists:
+        if self.table.versions.exists():
             senders = listings.select("sender_id").distinct()
-            releases = releases.unionByName(lookup(merged, senders, ["sender_id"], "left_semi"))
+            releases = releases.unionByName(lookup(self._merged_releases(), senders, ["sender_id"], "left_semi"))
             entries = entries.unionByName(lookup(self.table.read(), senders, ["sender_id"], "left_semi").drop("active"))
 
         versions = materialize(releases.groupBy("sender_id").agg(F.collect_set("release").alias("merged")))
@@ -69,13 +62,24 @@ class ProviderMaster:
             F.max("last_release").alias("last_release"),
             F.sum("releases").alias("releases"),
         )
-        current = versions.select("sender_id", F.array_max("merged").alias("last_release"), F.lit(True).alias("active"))
+        current = versions.selectExpr("sender_id", "array_max(merged) AS last_release", "true AS active")
         self.table.replace(lookup(master, current, ["sender_id", "last_release"]).fillna(False, "active"), versions)
 
     def read(self) -> DataFrame:
+        """One row per sender and provider code."""
         labels = (release_label(name).alias(name) for name in ("first_release", "last_release"))
         return self.table.read().select(*_PROVIDER, "details.*", *labels, "releases", "active")
 
+    def _new_listings(self, providers: DataFrame) -> DataFrame:
+        """One row per code of each release not merged yet; a blank code, as null, still marks its release."""
+        incoming = with_release(providers).withColumn("code_lpu", non_blank("code_lpu"))
+        if self.table.versions.exists():
+            incoming = lookup(incoming, self._merged_releases(), RELEASE, "left_anti")
+        return incoming.groupBy(*RELEASE, "code_lpu").agg(F.max(F.struct(*MASTER_DETAILS)).alias("details"))
+
+    def _merged_releases(self) -> DataFrame:
+        return self.table.versions.read().select("sender_id", F.explode("merged").alias("release"))
+
 
 def merge_provider_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the earlier years' releases into the master, then the later ones, and return the master."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dictdock.domain import FACTOR_TABLE, TERRITORY_TABLE
 from dictdock.functions.columns import with_computed
 from dictdock.functions.names import dictionary_table, last_segment
 from dictdock.functions.text import non_blank
@@ -16,8 +17,6 @@ from dictdock.sources.dbf_blocks import BLOCK_BYTES, read_blocks
 from dictdock.sources.folders import list_files
 from dictdock.sources.tables import read_for_parsing
 
-FACTOR_TABLE, TERRITORY_TABLE = "ksl", "ctd"
-
 # The fields of the complexity-factor dictionary, as they are read whatever a file declares.
 FACTOR_COLUMNS = {
     "idsl": "decimal(6,0)",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dictdock.domain import AGREEMENT_TABLE, INSURER_TABLE, TREE_TABLE
 from dictdock.functions.columns import constant, distinct_names
 from dictdock.operators.casting import cast_columns, xsd_casts
 from dictdock.operators.export import xml_column_names
@@ -13,8 +14,6 @@ from dictdock.sources import xml
 from dictdock.sources.tables import read_for_parsing
 from dictdock.sources.xsd import Schemas, read_schemas
 
-INSURER_TABLE, TREE_TABLE, AGREEMENT_TABLE = "f002", "m002", "x008"
-
 
 def read_convertible(spark: SparkSession, data_dir: str, *tables: str) -> tuple[DataFrame, Schemas]:
     """The convertible loose XML files, optionally of some tables only, and all schemas."""

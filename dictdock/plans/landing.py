@@ -12,6 +12,7 @@ from dictdock.sources import archives
 from dictdock.sources.folders import fetch_listed, list_files, list_inbox, read_files
 from dictdock.sources.tables import read_table, table_path
 from dictdock.storage import exists, qualify
+from dictdock.workspace import SMALL_ROW_GROUPS
 
 # The tables that hold files, and the columns that tell whether a file has been landed already.
 FILE_KEYS = {
@@ -44,5 +45,5 @@ def land_files(spark: SparkSession, folder: str, data_dir: str, table: str) -> D
         rows = entries.selectExpr(*FILE_KEYS[table], "member_path AS path", "content").dropna()
     else:
         rows = fetch_listed(new(list_inbox(spark, folder, *FILE_KEYS[table])), folder)
-    rows.write.parquet(path, "append")
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(path, "append")
     return read_table(spark, data_dir, table)

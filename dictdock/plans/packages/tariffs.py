@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dictdock.domain import PROVIDER_TABLE, TARIFF_TABLE
 from dictdock.functions.periods import STAMP, release_key, stamp
 from dictdock.functions.text import non_blank, stripped
 from dictdock.functions.values import read_as
@@ -14,8 +15,6 @@ from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import read_schemas
 from dictdock.workspace import materialize
 
-TARIFF_TABLE, PROVIDER_TABLE = "tmu", "lpu"
-
 
 def tariff_totals_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tariffs the standing packages published, and at what prices, per period and care setting."""

@@ -118,9 +118,11 @@ class UpsertTable:
             self.compact()
 
     def exists(self) -> bool:
+        """Whether any load has been completed."""
         return self.log.exists()
 
     def read(self) -> DataFrame:
+        """The row that counts for each key."""
         return last_per_key(self.log.read(with_load=True), self.keys, [*self.rank, LOAD]).drop(LOAD)
 
     def newer(self, rows: DataFrame) -> DataFrame:
@@ -166,6 +168,7 @@ class ReplaceTable:
         self.versions.upsert(versions.withColumn("rows_load", F.lit(load)))
 
     def read(self) -> DataFrame:
+        """The rows of each key's current version."""
         current = self.versions.read().select(*self.keys, F.col("rows_load").alias(LOAD))
         return lookup(self.rows.read(with_load=True), current, [*self.keys, LOAD], "left_semi").drop(LOAD)
 

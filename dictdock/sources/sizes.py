@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import let
 from dictdock.operators.skew import widen
 from dictdock.storage import file_size, open_file
+from dictdock.workspace import STAGED_SIZE
 
 LARGE_FILE_BYTES = 16 << 20
 RECORDS_PER_SLICE = 2000
@@ -37,10 +38,12 @@ def by_file_size(files: DataFrame, read: Callable[[DataFrame, bool], DataFrame])
     Reading the input twice costs far less than shuffling all of it for the sake of a few large files, and even
     that is spared where no single file can hold the job up.
     """
-    if not _one_file_may_dominate(files):
+    is_staged = STAGED_SIZE in files.columns
+    size = F.col(STAGED_SIZE) if is_staged else F.length("content")
+    is_large = size >= LARGE_FILE_BYTES
+    if not _one_file_may_dominate(files) or (is_staged and files.where(is_large).isEmpty()):
         return read(files, False)
-    is_large = F.coalesce(F.length("content") >= LARGE_FILE_BYTES, F.lit(False))
-    return read(files.where(~is_large), False).unionByName(read(files.where(is_large), True))
+    return read(files.where(~is_large | size.isNull()), False).unionByName(read(files.where(is_large), True))
 
 
 def explode_records(

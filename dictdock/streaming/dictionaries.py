@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dictdock.domain import TARIFF_TABLE
 from dictdock.functions.periods import period_number
 from dictdock.operators import screening
 from dictdock.operators.export import xml_column_names
@@ -18,7 +19,6 @@ from dictdock.sources.xsd import Schemas, read_schemas
 from dictdock.streaming.runner import drain, replay
 from dictdock.workspace import staged
 
-TARIFF_TABLE = "tmu"
 TARIFF_COLUMNS = {"code_lpu": "string", "code_usl": "string", "tarif": "decimal(10,2)"}
 
 _VERSION = ["sender_id", "table_name", "sha256"]

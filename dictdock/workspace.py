@@ -8,13 +8,15 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from dictdock.storage import qualify, temporary_folder
 
 CONCURRENT_JOBS = 8
+STAGED_SIZE = "content_bytes"
 
 # Rows may hold whole files, and Spark reads up to a row group of them into memory at once.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,13 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def write_through(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and read it back. Unlike a checkpoint, this gives the planner true sizes."""
-    rows.write.options(**_SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
+    rows.write.options(**SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Hold ``rows`` as a table in the shared folder for the actions of one job, each of which reads only its part."""
+    """Hold ``rows`` as a table in the shared folder for the actions of one job, each of which reads only its part.
+
+    Files are staged with their size, so that large ones can be found without reading any content.
+    """
+    if "content" in rows.columns:
+        rows = rows.withColumn(STAGED_SIZE, F.length("content"))
     with temporary_folder(shared_folder(rows.sparkSession)) as folder:
         yield write_through(rows, f"{folder}/rows", partition_by)
 

@@ -10,6 +10,7 @@ from dictdock.sources.tables import read_table
 from dictdock.streaming import runner
 from dictdock.workspace import materialize
 from tests.naive import brute_force_versions
+from tests.support.builders import write_landing
 from tests.support.compare import assert_same_rows, run_sql
 
 BRUTE_FORCE = brute_force_versions()
@@ -76,3 +77,12 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward, monkeyp
     read_table(spark, awkward.folder, "dbf_files").repartition(5).write.parquet(str(tmp_path / "dbf_files.parquet"))
     name = "stream_current_tariffs"
     assert_same_rows(reports()[name](spark, str(tmp_path)), BRUTE_FORCE[name](awkward))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["load_dbf_tables", "territory_code_chains", "manifest_database_load", "provider_peer_groups", "claim_cost_rollup"],
+)
+def test_empty_tables_give_no_rows_but_a_grand_total(spark, tmp_path, name):
+    expected = [(0, "all", "all", "all", 0, 0, 0)] if name == "claim_cost_rollup" else []
+    assert_same_rows(reports()[name](spark, write_landing(tmp_path)), expected)

@@ -91,11 +91,11 @@ def test_a_micro_batch_is_appended_once(spark, rows, tmp_path):
     assert_same_rows(log.read(), INCOMING * 2)
 
 
-def test_an_upsert_keeps_the_highest_rank(spark, rows, tmp_path):
+def test_an_upsert_keeps_the_highest_rank_and_compacts_itself(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("dictdock.sinks.stores.LOADS_PER_COMPACTION", 3)
     latest = UpsertTable(spark, tmp_path, ["period"], rank=["update"])
     for value in [("0125", "2", "first"), ("0125", "2", "again"), ("0125", "1", "late")]:
         latest.upsert(rows([value]))
-    latest.compact()
     assert_same_rows(latest.log.read(), [("0125", "2", "again")])
     offered = [("0125", "2", "same"), ("0125", "3", "newer"), ("0225", "1", "unknown")]
     assert_same_rows(latest.newer(rows(offered)), offered[1:])
