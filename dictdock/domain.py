@@ -2,6 +2,7 @@
 
 AGREEMENT_TABLE = "x008"
 COEFFICIENT_TABLE = "kdg"
+DIAGNOSIS_TABLE = "mkb"
 FACTOR_TABLE = "ksl"
 INSURER_TABLE = "f002"
 PROVIDER_TABLE = "lpu"

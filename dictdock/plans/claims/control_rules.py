@@ -1,176 +1,252 @@
 """Checking claim lines against the control rules that each sender delivers as its q023 dictionary.
 
-A rule applies to the sender's lines whose last day of care lies within its validity span. Its parts are:
-
-``id_el``
-    The checked field of the line or its patient, in any case, optionally at the end of a path.
-``usl_test``
-    Blank, or a condition ``FIELD = a, b`` that limits the rule to lines with one of those values.
-``nsi_obj`` and ``nsi_el``
-    Blank, or an XML dictionary of the sender and its column, which must hold the value.
-``val_el``
-    Blank, or a test: a format (``T(6)``, ``N(10.2)``, ``D``), a range (``1..5``), a comparison with another
-    field or a constant (``<= DATE_OUT``, ``> 0``), or else a list of allowed values (``1, 2, 3``).
-
-A blank value breaks any rule. A rule that cannot be understood is reported as such and never passes silently.
+A file is a sender's whole set of rules. A line answers to the set of the latest period that is not after its own, or
+to the latest of all if its period cannot be read. The parts of a rule, whose names match in any case, are:
+
+``ID_EL``
+    The checked field: one of the line, or else one of its patient. Registry descriptors give fields their types.
+``VAL_EL``
+    Empty, or a test: ``REQUIRED``, ``TYPE``, ``IN a;b``, ``MASK 99-A``, or a comparison such as ``<= DATE_OUT``.
+``USL_TEST``
+    Empty, or a field and a test that a line must pass for the rule to apply.
+``NSI_OBJ`` and ``NSI_EL``
+    Empty, or a code list or ``mkb``, and the column of it that must hold the value.
+``TYPE_D``
+    The care settings to which the rule applies; all, if there are none.
+``DATEBEG`` and ``DATEEND``
+    The last days of care to which it applies. A line whose own cannot be read is checked regardless.
+
+Only ``REQUIRED`` can fail on a blank value. A rule that cannot be understood is reported and never applied in part.
 """
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dictdock.domain import RULE_TABLE
-from dictdock.functions.periods import period_number
-from dictdock.functions.text import captured, matches, non_blank
-from dictdock.functions.values import FIXED_POINT, read_as, read_span
+from dictdock.domain import DIAGNOSIS_TABLE, RULE_TABLE
+from dictdock.functions.columns import constant, let, with_computed
+from dictdock.functions.periods import period_number, stamp
+from dictdock.functions.text import captured, non_blank, stripped
+from dictdock.functions.values import read_as, read_span
 from dictdock.operators.claims import with_patient
-from dictdock.operators.export import xml_column_names
-from dictdock.operators.skew import fan_out, last_per_key, lookup
-from dictdock.plans.files.xml_records import read_convertible
+from dictdock.operators.frames import union
+from dictdock.operators.releases import RELEASE, periods_in_force, with_release, with_release_in_force
+from dictdock.operators.screening import convertible, screen_xml
+from dictdock.operators.skew import broadcast_if_few, fan_out, last_per_key, lookup
+from dictdock.plans.claims.load import read_registry_descriptors
 from dictdock.sinks.stores import publish
 from dictdock.sources import xml
+from dictdock.sources.descriptors import Field
 from dictdock.sources.tables import read_for_parsing, read_table
-from dictdock.sources.xsd import Schemas
+from dictdock.sources.xsd import Schemas, read_schemas
 from dictdock.workspace import materialize, output_folder
 
-RULE_COLUMNS = ["id_test", "id_el", "usl_test", "nsi_obj", "nsi_el", "val_el", "datebeg", "dateend"]
-LINE_FIELDS = (
-    "ot_per code_lpu msk_ot perscode vid_mp usl_ok nhistory profil mkb1 mkb2 code_usl code_md "
-    "date_in date_out kol_usl res_gosp ish_mov sum_rub"
-).split()
-PATIENT_FIELDS = "enp fam im birthday sex okato_nas snils vnov".split()
+RULE_SOURCES = ["rule_files", "xml_files"]
+RULE_PARTS = ["id_test", "id_el", "usl_test", "nsi_obj", "nsi_el", "val_el", "datebeg", "dateend"]
 APPLIED = "applied"
 
-_FIELDS = LINE_FIELDS + PATIENT_FIELDS
-_RULE = ["sender_id", "rule_row"]
-_CONDITION = r"(\w+)\s*=\s*(.+)"
-_FORMAT = r"([TN])\(([0-9]{1,4})(?:\.([0-9]{1,2}))?\)"
-_RANGE = rf"({FIXED_POINT})\s*\.\.\s*({FIXED_POINT})"
-_COMPARISON = r"(<>|<=|>=|<|>|=)\s*(.+)"
-
-
-def current_dictionaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Schemas]:
-    """Each sender's convertible XML file of the latest period, per table, and all schemas."""
-    files, schemas = read_convertible(spark, data_dir)
-    dated = files.withColumn("period", period_number("file_period"))
-    current = last_per_key(dated, ["sender_id", "table_name"], ["period", "arrived_at", "file_id"])
-    return materialize(current.select("sender_id", "table_name", "content")), schemas
-
-
-def delivered_rules(dictionaries: DataFrame, schemas: Schemas) -> DataFrame:
-    """The records of each sender's rule dictionary; a blank part is null."""
-    files = dictionaries.where(F.col("table_name") == RULE_TABLE)
-    records = xml.read_records(files, schemas, ["sender_id"], {RULE_TABLE: RULE_COLUMNS})
-    parts = (F.nullif(F.get("cells", i), F.lit("")).alias(name) for i, name in enumerate(RULE_COLUMNS))
-    return records.select("sender_id", F.col("row_index").alias("rule_row"), *parts)
-
-
-def check_claims(
-    lines: DataFrame, patients: DataFrame, rules: DataFrame, dictionaries: DataFrame, schemas: Schemas, output: str
-) -> DataFrame:
-    """Write each broken rule of each line to the table ``output``; return each rule's status and failures."""
-    understood = materialize(_interpret(rules, dictionaries, schemas))
-    applied = understood.where(F.col("status") == APPLIED)
-
-    treated = with_patient(lines, patients, F.struct(*PATIENT_FIELDS))
-    values = F.transform(F.array(*LINE_FIELDS, *(f"patient.{name}" for name in PATIENT_FIELDS)), non_blank)
-    facts = treated.select("line_id", "sender_id", read_as("date_out", "date").alias("day"), values.alias("values"))
-    in_span = F.col("day").between(F.col("span.first_day"), F.coalesce("span.last_day", "day"))
-    is_meant = F.col("usl_test").isNull() | F.array_contains("if_values", F.get("values", "if_field"))
-    tested = fan_out(facts, applied, ["sender_id"], "line_id", in_span & is_meant)
-    tested = tested.withColumn("value", F.get("values", "field"))
-    judged = tested.select(*_RULE, "line_id", "id_test", "field_name", "source", "value", _passes().alias("passes"))
-
-    suspects = judged.where(~F.col("passes") | F.col("source").isNotNull())
-    sourced = lookup(suspects, _listed_values(applied, dictionaries, schemas), ["sender_id", "source", "value"])
-    problem = (
-        F.when(F.col("value").isNull(), "blank")
-        .when(~F.col("passes"), "not_allowed")
-        .when(F.col("is_listed").isNull(), "not_in_dictionary")
-    )
-    broken = sourced.select(*_RULE, "id_test", "line_id", "field_name", "value", problem.alias("problem"))
-    failures = publish(broken.dropna(subset="problem"), output).groupBy(*_RULE)
-    counts = failures.agg(F.count("*").alias("failed_lines"), F.min("line_id").alias("first_line_id"))
-    report = understood.select(*_RULE, "id_test", "field_name", "status").join(counts, _RULE, "left")
-    return report.withColumn("failed_lines", F.when(F.col("status") == APPLIED, F.coalesce("failed_lines", F.lit(0))))
+_RULE = ["origin", "file_id", "row_index"]
+_SETTING_PATH = "type_md/type_d"
+_TEST = r"(?s)(REQUIRED|TYPE)|(IN|MASK|<=|>=|<|>|=) (.+)"
+_LATEST_PERIOD = "9999"
+
+
+class _Field(NamedTuple):
+    text: Column
+    data_type: str
+    length: int
 
 
-def apply_delivered_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check all claim lines against their senders' current control rules, exactly as those were delivered."""
-    dictionaries, schemas = current_dictionaries(spark, data_dir)
+def apply_control_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check all claim lines against their senders' delivered rules; return each rule's status and failures.
+
+    Rules come loose in both ``rule_files`` and ``xml_files``, and each ``origin`` has its own sets in force. Every
+    broken rule of every line is written to the table ``output``. ``undated_lines`` counts the failures of lines whose
+    last day of care cannot be read.
+    """
+    schemas, descriptors = read_schemas(spark, data_dir), read_registry_descriptors(spark, data_dir)
     lines, patients = read_for_parsing(spark, data_dir, "claim_services"), read_table(spark, data_dir, "claim_patients")
-    rules, output = delivered_rules(dictionaries, schemas), output_folder(spark, "violations", output)
-    return check_claims(lines, patients, rules, dictionaries, schemas, output)
+    fields = _fields(descriptors.get("p"), patients, "patient.") | _fields(descriptors.get("u"), lines)
+    listed = materialize(_listed_values(*(read_table(spark, data_dir, name) for name in ("code_lists", "diagnoses"))))
+    files = materialize(union(_rule_sets(read_table(spark, data_dir, name), name, schemas) for name in RULE_SOURCES))
+    rules = materialize(_interpret(_delivered_rules(files, schemas), fields, listed))
+
+    treated = with_patient(lines, patients, F.struct(*patients.columns))
+    facts = _with_sets_in_force(_facts(treated, fields), files)
+    broken = _violations(facts, rules.where(F.col("status") == APPLIED), fields, listed)
+    counts = publish(broken, output_folder(spark, "violations", output)).groupBy(*_RULE).agg(
+        F.count("*").alias("failed_lines"),
+        F.count_if("undated").alias("undated_lines"),
+        F.min("line_id").alias("first_line_id"),
+    )
+    report = rules.select(*_RULE, "sender_id", "id_test", "field_name", "status").join(counts, _RULE, "left")
+    figures = {name: F.coalesce(name, F.lit(0)) for name in ("failed_lines", "undated_lines")}
+    return report.withColumns({name: F.when(F.col("status") == APPLIED, figure) for name, figure in figures.items()})
+
+
+def _fields(described: list[Field] | None, rows: DataFrame, prefix: str = "") -> dict[str, _Field]:
+    def field(own: Field) -> _Field:
+        text = F.col(prefix + own.name.lower()) if own.name.lower() in rows.columns else F.lit(None)
+        data_type = {"N": f"decimal({own.length},{own.decimal})", "D": "date"}.get(own.type, "string")
+        return _Field(text.cast("string"), data_type, own.length)
 
+    return {own.name.lower(): field(own) for own in reversed(described or [])}
 
-def _field_index(name: Column) -> Column:
-    return F.nullif(F.array_position(F.lit(_FIELDS), F.lower(name)), F.lit(0)).cast("int") - 1
 
+def _listed_values(code_lists: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Each stripped ``value``, or null, of each ``source``: a dictionary and one of its text columns."""
 
-def _listed(text: Column | str) -> Column:
-    return F.split(text, r"\s*[,;]\s*")
+    def values(rows: DataFrame, dictionary: Column) -> DataFrame:
+        names = [name for name, data_type in rows.dtypes if data_type == "string"]
+        cells = rows.withColumn("dictionary", dictionary).unpivot("dictionary", names, "column", "text")
+        return cells.select(_source("dictionary", "column").alias("source"), non_blank("text").alias("value"))
 
+    return values(code_lists, F.col("list_name")).union(values(diagnoses, F.lit(DIAGNOSIS_TABLE))).distinct()
 
-def _interpret(rules: DataFrame, dictionaries: DataFrame, schemas: Schemas) -> DataFrame:
+
+def _source(dictionary: str, column: str) -> Column:
+    return F.nullif(F.lower(F.concat_ws("/", dictionary, column)), F.lit(""))
+
+
+def _rule_sets(files: DataFrame, origin: str, schemas: Schemas) -> DataFrame:
+    """The last convertible rule file of each sender and period."""
+    sound = convertible(screen_xml(files, schemas), RULE_TABLE).withColumn("update", F.lit("0"))
+    dated = with_release(sound.withColumns(stamp("file_period", "update"))).withColumn("origin", F.lit(origin))
+    return last_per_key(dated, RELEASE, ["arrived_at", "file_id"])
+
+
+def _delivered_rules(files: DataFrame, schemas: Schemas) -> DataFrame:
+    """The parts of each record, a blank one being null, and all its ``settings``, which flattening would cut to one."""
+    keep = ["origin", "file_id", *RELEASE]
+    records = xml.read_records(files, schemas, keep, {RULE_TABLE: [*RULE_PARTS, _SETTING_PATH]}, spread=False)
+    repeats = xml.read_leftovers(files, schemas, ["origin", "file_id"]).where(F.col("path") == _SETTING_PATH)
+    further = repeats.groupBy(*_RULE).agg(F.collect_set("text").alias("further"))
+    settings = F.array_append(F.coalesce("further", F.array()), F.element_at("cells", -1))
+    parts = (F.nullif(F.get("cells", i), F.lit("")).alias(name) for i, name in enumerate(RULE_PARTS))
+    named = F.filter(settings, lambda text: text != "").alias("settings")
+    return records.join(further, _RULE, "left").select(*keep, "row_index", *parts, named)
+
+
+def _interpret(rules: DataFrame, fields: Mapping[str, _Field], listed: DataFrame) -> DataFrame:
     """Take each rule's text apart once, so that checking a line needs no pattern matching on the rule."""
-    field_name = F.lower(F.regexp_extract("id_el", r"([^/.]*)\z", 1))
-    parts = {
-        "field_name": field_name,
-        "field": _field_index(field_name),
-        "span": read_span("datebeg", "dateend"),
-        "if_field": _field_index(captured("usl_test", _CONDITION, 1)),
-        "if_values": _listed(captured("usl_test", _CONDITION, 2)),
-        "source": F.nullif(F.lower(F.concat_ws("/", "nsi_obj", "nsi_el")), F.lit("")),
-        "format": captured("val_el", _FORMAT, 1),
-        "width": captured("val_el", _FORMAT, 2).cast("int"),
-        "decimals": F.coalesce(captured("val_el", _FORMAT, 3).cast("int"), F.lit(0)),
-        "low": captured("val_el", _RANGE, 1).cast("double"),
-        "high": captured("val_el", _RANGE, 2).cast("double"),
-        "relation": captured("val_el", _COMPARISON, 1),
-        "operand": captured("val_el", _COMPARISON, 2),
-        "operand_field": _field_index(captured("val_el", _COMPARISON, 2)),
-        "allowed": _listed("val_el"),
-    }
-    columns = dictionaries.select("sender_id", "table_name", F.explode(xml_column_names(schemas)).alias("column"))
-    sources = columns.selectExpr("sender_id", "concat_ws('/', table_name, column) AS source", "true AS has_source")
+    if_field, if_test = (captured("usl_test", "(?s)([^ ]+) (.+)", group) for group in (1, 2))
+    named = with_computed(rules, field_name=F.lower("id_el"), if_field=F.lower(if_field), if_test=if_test)
+    parsed = with_computed(
+        named,
+        test=_parse_test(F.col("field_name"), F.col("val_el"), fields),
+        condition=_parse_test(F.col("if_field"), F.col("if_test"), fields),
+        span=read_span("datebeg", "dateend"),
+        source=_source("nsi_obj", "nsi_el"),
+    )
     status = (
-        F.when(F.col("field").isNull(), "unknown_field")
+        F.when(F.col("test.place").isNull(), "unknown_field")
+        .when(F.col("val_el").isNotNull() & ~F.col("test.is_valid"), "unknown_test")
+        .when(F.col("usl_test").isNotNull() & ~F.col("condition.is_valid"), "unknown_condition")
+        .when(F.col("source").isNotNull() & F.col("is_known").isNull(), "unknown_dictionary")
         .when(F.col("span").isNull(), "no_span")
-        .when(F.col("usl_test").isNotNull() & F.col("if_field").isNull(), "unknown_condition")
-        .when(F.col("source").isNotNull() & F.col("has_source").isNull(), "unknown_dictionary")
         .otherwise(APPLIED)
     )
-    return lookup(rules.withColumns(parts), sources.distinct(), ["sender_id", "source"]).withColumn("status", status)
-
-
-def _passes() -> Column:
-    """Whether a line's ``value`` meets the rule's ``val_el``."""
-    value = F.col("value")
-    number = read_as(value, "double")
-    other = F.when(F.col("operand_field").isNull(), F.col("operand")).otherwise(F.get("values", "operand_field"))
-    days_apart = F.date_diff(read_as(value, "date"), read_as(other, "date"))
-    difference = F.coalesce(number - read_as(other, "double"), days_apart, F.when(value == other, 0))
-    actual = F.when(difference < 0, "<").when(difference > 0, ">").when(difference == 0, "=").otherwise("<>")
-    whole, fraction = (F.length(F.regexp_extract(value, r"([0-9]+)\.?([0-9]*)", group)) for group in (1, 2))
-    fits = matches(value, FIXED_POINT) & (whole <= F.col("width") - F.col("decimals")) & (fraction <= F.col("decimals"))
-    verdict = (
-        F.when(value.isNull(), False)
-        .when(F.col("val_el").isNull(), True)
-        .when(F.col("val_el") == "D", read_as(value, "date").isNotNull())
-        .when(F.col("format") == "T", F.length(value) <= F.col("width"))
-        .when(F.col("format") == "N", fits)
-        .when(F.col("low").isNotNull(), number.between(F.col("low"), F.col("high")))
-        .when(F.col("relation").isNotNull(), F.col("relation").contains(actual))
-        .otherwise(F.array_contains("allowed", value))
+    sources = listed.select("source", F.lit(True).alias("is_known")).distinct()
+    return lookup(parsed, sources, ["source"]).withColumn("status", status)
+
+
+def _parse_test(name: Column, text: Column, fields: Mapping[str, _Field]) -> Column:
+    described = {
+        key: {"place": place, "type": field.data_type, "length": field.length}
+        for place, (key, field) in enumerate(fields.items())
+    }
+    known = constant(described, "map<string,struct<place:int, type:string, length:int>>")
+    field, keyword = known[name], F.coalesce(captured(text, _TEST, 1), captured(text, _TEST, 2))
+    argument = captured(text, _TEST, 3)
+    other, bound = known[F.lower(argument)]["place"], _magnitude(argument, field["type"], fields)
+    can_compare = (field["type"] != "string") & (other.isNotNull() | bound.isNotNull())
+    is_valid = field.isNotNull() & (keyword.isin("REQUIRED", "TYPE", "IN", "MASK") | can_compare)
+    parts = {
+        **{key: field[key] for key in ("place", "type", "length")},
+        "keyword": keyword,
+        "mask": argument,
+        "items": F.transform(F.split(argument, ";"), lambda item: stripped(item)),
+        "other": other,
+        "bound": bound,
+        "is_valid": F.coalesce(is_valid, F.lit(False)),
+    }
+    return F.struct(*(value.alias(key) for key, value in parts.items()))
+
+
+def _magnitude(text: Column, data_type: Column, fields: Mapping[str, _Field]) -> Column:
+    """Text read as a type that varies by row, as a number in the same order: days, or units of the last place."""
+
+    def read(own_type: str) -> Column:
+        value = read_as(text, own_type)
+        return F.unix_date(value) if own_type == "date" else F.replace(value.try_cast("string"), F.lit("."))
+
+    cases = F.when(data_type.isNull(), None)
+    for own_type in sorted({field.data_type for field in fields.values()} - {"string"}):
+        cases = cases.when(data_type == own_type, read(own_type).cast("decimal(38,0)"))
+    return cases.cast("decimal(38,0)")
+
+
+def _facts(treated: DataFrame, fields: Mapping[str, _Field]) -> DataFrame:
+    facts = {
+        "period": F.when(period_number("ot_per").isNull(), _LATEST_PERIOD).otherwise(F.col("ot_per")),
+        "day": read_as("date_out", "date"),
+        "setting": non_blank("usl_ok"),
+        "values": F.array(*(non_blank(field.text) for field in fields.values())).cast("array<string>"),
+    }
+    return with_computed(treated, **facts).select("line_id", "sender_id", *facts)
+
+
+def _with_sets_in_force(facts: DataFrame, files: DataFrame) -> DataFrame:
+    """Each line once for every ``origin`` in which a ``release`` of its sender's rules is in force."""
+    columns = facts.columns
+    for origin in RULE_SOURCES:
+        in_force = periods_in_force(files.where(F.col("origin") == origin))
+        facts = with_release_in_force(facts, in_force, "period").withColumnRenamed("release", origin)
+    return facts.unpivot(columns, RULE_SOURCES, "origin", "release").dropna(subset="release")
+
+
+def _violations(facts: DataFrame, rules: DataFrame, fields: Mapping[str, _Field], listed: DataFrame) -> DataFrame:
+    undated = F.col("day").isNull()
+    in_span = undated | F.col("day").between(F.col("span.first_day"), F.coalesce("span.last_day", "day"))
+    in_setting = (F.size("settings") == 0) | F.array_contains("settings", F.col("setting"))
+    met = fan_out(facts, rules, ["origin", *RELEASE], "line_id", in_span & in_setting)
+    judged = with_computed(
+        met,
+        applies=F.col("usl_test").isNull() | _passes(F.col("condition"), fields),
+        passes=_passes(F.col("test"), fields),
+        value=F.get("values", "test.place"),
+    )
+    needs_listing = F.col("source").isNotNull() & F.col("value").isNotNull()
+    suspects = judged.where(F.col("applies") & (~F.col("passes") | needs_listing))
+    sourced = lookup(suspects, broadcast_if_few(listed.withColumn("is_listed", F.lit(True))), ["source", "value"])
+    problem = F.when(~F.col("passes"), "test").when(F.col("is_listed").isNull(), "dictionary").alias("problem")
+    found = sourced.select(*_RULE, "id_test", "line_id", "field_name", "value", problem, undated.alias("undated"))
+    return found.dropna(subset="problem")
+
+
+def _passes(test: Column, fields: Mapping[str, _Field]) -> Column:
+    """Whether a line's ``values`` pass a parsed test; null where it neither passes nor fails."""
+    keyword, text = test["keyword"], F.get("values", test["place"])
+    own = _magnitude(text, test["type"], fields)
+    other = F.coalesce(test["bound"], _magnitude(F.get("values", test["other"]), test["type"], fields))
+
+    def fits(symbol: Column, wanted: Column) -> Column:
+        is_digit, is_capital = symbol.between("0", "9"), symbol.between("A", "Z")
+        return F.when(wanted == "9", is_digit).when(wanted == "A", is_capital).otherwise(symbol == wanted)
+
+    def compare(sides: Column) -> Column:
+        found = F.when(sides[0] < sides[1], "<").when(sides[0] > sides[1], ">").when(sides[0] == sides[1], "=")
+        return keyword.contains(found)
+
+    symbols_fit = F.array_min(F.zip_with(F.split(text, ""), F.split(test["mask"], ""), fits))
+    has_type = F.when(test["type"] == "string", F.length(text) <= test["length"]).otherwise(own.isNotNull())
+    return (
+        F.when(keyword == "REQUIRED", text.isNotNull())
+        .when(text.isNull() | keyword.isNull(), None)
+        .when(keyword == "TYPE", has_type)
+        .when(keyword == "IN", F.array_contains(test["items"], text))
+        .when(keyword == "MASK", (F.length(text) == F.length(test["mask"])) & symbols_fit)
+        .otherwise(let(F.array(own, other), compare))
     )
-    return F.coalesce(verdict, F.lit(False))
-
-
-def _listed_values(rules: DataFrame, dictionaries: DataFrame, schemas: Schemas) -> DataFrame:
-    """The distinct values of the dictionary columns that rules name. No other dictionary is parsed."""
-    named = rules.select("sender_id", "source", F.lower("nsi_obj").alias("table_name")).distinct()
-    files = lookup(dictionaries, named, ["sender_id", "table_name"], "left_semi")
-    records = xml.read_records(files, schemas, ["sender_id", "table_name"])
-    cells = records.select("sender_id", "table_name", F.posexplode("cells").alias("ordinal", "value"))
-    source = F.concat_ws("/", "table_name", xml_column_names(schemas)[F.col("ordinal")])
-    values = cells.select("sender_id", source.alias("source"), "value", F.lit(True).alias("is_listed"))
-    return lookup(values, named, ["sender_id", "source"], "left_semi").distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dictdock.sources.sizes import spread_small_table
+from dictdock.storage import exists, qualify
 
 
 def _strings(names: str) -> str:
@@ -19,7 +20,9 @@ TABLE_SCHEMAS = {
     "packages": f"delivery_id bigint, {_FILE}",
     "xml_files": f"file_id bigint, {_FILE}",
     "dbf_files": f"file_id bigint, {_FILE}",
+    "rule_files": f"file_id bigint, {_FILE}",
     "schema_files": "path string, content string",
+    "strict_schemas": "path string, content string",
     "manifest_store": (
         f"sender_id bigint, {_strings('package_name nsi_ot_per nsi_number filename basename ext')}, "
         "sha256 string, modified string, records_read bigint"
@@ -42,6 +45,10 @@ TABLE_SCHEMAS = {
     "claim_patients": f"row_id bigint, {_CLAIM}, {_strings('enp fam im birthday sex okato_nas snils vnov')}",
 }
 
+# The tables in which a file can be landed again, and the columns that name what it then replaces.
+CORRECTABLE = {"schema_files": ["path"], "bundle_files": ["sender_id", "bundle_name"]}
+SUPERSEDED_FOLDER = "_superseded/editions"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a landing table lies; it may be one file or a folder of files."""
@@ -49,8 +56,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landing table, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One landing table, with its declared schema and without the editions of files that were corrected since."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    if name not in CORRECTABLE or not exists(qualify(spark, f"{path}/{SUPERSEDED_FOLDER}")):
+        return rows
+    editions, keys = read_editions(spark, data_dir, name), [*CORRECTABLE[name], "edition"]
+    superseded = spark.read.schema(editions.select(*keys).schema).parquet(f"{path}/{SUPERSEDED_FOLDER}")
+    return editions.join(superseded, keys, "left_anti").select(*rows.columns)
+
+
+def read_editions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All that was ever landed in a table of files, with the ``edition`` that brought it and its ``checksum``."""
+    schema = f"{TABLE_SCHEMAS[name]}, edition int, checksum string"
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).fillna(0, "edition")
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
