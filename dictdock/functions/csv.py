@@ -38,7 +38,8 @@ def split_rows(content: Column) -> Column:
 
 def count_data_rows(content: Column) -> Column:
     """How many rows follow the header; a quoted line break does not start one."""
-    return F.greatest(F.size(split_rows(content)) - 1, F.lit(0)).cast("bigint")
+    marks = F.translate(F.regexp_replace(_decoded(content), _ROW, "x"), "\r\n", "")
+    return F.greatest(F.length(marks) - 1, F.lit(0)).cast("bigint")
 
 
 def header_cells(content: Column) -> Column:

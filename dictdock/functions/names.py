@@ -1,25 +1,31 @@
 """What the names of packages, dictionary files and bundles say."""
 
+import hashlib
+from urllib.parse import quote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dictdock.functions.text import captured, matches
+from dictdock.settings import setting
 
-# Valid names by extension. A package gives its period (MMYY) and update; a dictionary its table and period.
-NAME_PATTERNS = {
-    "zip": r"(?i)NSI([0-9]{4})([0-9]{1,3})\.zip",
-    "xml": r"(?i)([a-z0-9]{4})([0-9]{4})\.xml",
-    "dbf": r"(?i)([a-z0-9]{3,6})([0-9]{4})\.dbf",
-}
 BUNDLE_PATTERN = "NSI([0-9]{4})([0-9]{1,3})_CONVERTED"
 BUNDLE_FORMAT = "NSI%s%s_CONVERTED"
 
 DATA_EXTENSIONS = ("xml", "dbf")
 
+# File systems allow names of 255 bytes. A longer one is cut here and told apart by its checksum.
+_LONGEST_PLAIN_NAME = 150
+
+
+def name_pattern(kind: str) -> str:
+    """The valid names of a kind. A package's gives its period and update, a dictionary's its table and period."""
+    return setting(f"{kind}Pattern")
+
 
 def is_valid_name(name: Column | str, kind: str) -> Column:
     """Whether ``name`` is valid for a file of this kind: ``zip``, ``xml`` or ``dbf``."""
-    return matches(name, NAME_PATTERNS[kind])
+    return matches(name, name_pattern(kind))
 
 
 def dictionary_table(name: Column | str, kind: Column | str) -> Column:
@@ -53,8 +59,22 @@ def bundle_name(period: Column | str, update: Column | str) -> Column:
     return F.format_string(BUNDLE_FORMAT, period, update)
 
 
+def folder_name(table: str) -> str:
+    """A name of bounded length under which any table, and no other, can be stored."""
+    plain = quote(table, safe="").replace(".", "%2E")
+    is_short = len(plain) <= _LONGEST_PLAIN_NAME
+    return plain if is_short else plain[:_LONGEST_PLAIN_NAME] + hashlib.sha256(table.encode()).hexdigest()
+
+
+def file_stem(table: Column | str) -> Column:
+    """As ``folder_name``, for a column of tables whose files get an extension."""
+    plain = F.url_encode(table)
+    shortened = F.concat(F.substring(plain, 1, _LONGEST_PLAIN_NAME), F.sha2(table, 256))
+    return F.when(F.length(plain) <= _LONGEST_PLAIN_NAME, plain).otherwise(shortened)
+
+
 def _dictionary_name_part(name: Column | str, kind: Column | str, group: int) -> Column:
     """``kind`` is ``"xml"``, ``"dbf"`` or a column that says which of them applies."""
     if isinstance(kind, str):
-        return captured(name, NAME_PATTERNS[kind], group)
+        return captured(name, name_pattern(kind), group)
     return F.coalesce(*(F.when(kind == ext, _dictionary_name_part(name, ext, group)) for ext in DATA_EXTENSIONS))

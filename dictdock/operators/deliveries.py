@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dictdock.functions.columns import with_computed
-from dictdock.functions.names import NAME_PATTERNS, is_valid_name
+from dictdock.functions.names import is_valid_name, name_pattern
 from dictdock.functions.text import captured
-from dictdock.operators.skew import first_per_key, last_per_key, with_previous
+from dictdock.operators.skew import lookup, sift, with_previous, without_keys
 from dictdock.sources import archives
+from dictdock.sources.large import with_large
+from dictdock.sources.sizes import spread_small_table
+from dictdock.workspace import materialize
 
 PACKAGE_KEY = ["sender_id", "nsi_ot_per", "nsi_number"]
 ARRIVAL_ORDER = ["arrived_at", "delivery_id"]
@@ -22,15 +25,16 @@ def identify(packages: DataFrame) -> DataFrame:
     return packages.withColumns(
         {
             "valid_name": is_valid_name("file_name", "zip"),
-            "nsi_ot_per": captured("file_name", NAME_PATTERNS["zip"], 1),
-            "nsi_number": captured("file_name", NAME_PATTERNS["zip"], 2),
+            "nsi_ot_per": captured("file_name", name_pattern("zip"), 1),
+            "nsi_number": captured("file_name", name_pattern("zip"), 2),
         }
     )
 
 
 def screen(packages: DataFrame) -> DataFrame:
     """As ``identify``, and add whether each package is ``accepted``."""
-    return with_computed(identify(packages), accepted=archives.opens(F.when(F.col("valid_name"), F.col("content"))))
+    opens = archives.opens(*(F.when(F.col("valid_name"), F.col(name)) for name in ("content", "large")))
+    return with_computed(identify(with_large(packages)), accepted=opens)
 
 
 def accepted(packages: DataFrame) -> DataFrame:
@@ -39,15 +43,28 @@ def accepted(packages: DataFrame) -> DataFrame:
 
 
 def standing(packages: DataFrame) -> DataFrame:
-    """The standing package of each key. Earlier sends are never unpacked."""
-    return last_per_key(accepted(packages), PACKAGE_KEY, ARRIVAL_ORDER)
+    """The standing package of each key, beside validly named ones that do not open, which unpacking rejects."""
+    return _one_per_key(packages, F.max_by("delivery_id", F.struct(*ARRIVAL_ORDER)))
 
 
 def first_sent(packages: DataFrame) -> DataFrame:
-    """The first accepted package of each key."""
-    return first_per_key(accepted(packages), PACKAGE_KEY, ARRIVAL_ORDER)
+    """As ``standing``, but with the first accepted package of each key."""
+    return _one_per_key(packages, F.min_by("delivery_id", F.struct(*ARRIVAL_ORDER)))
 
 
 def with_previous_file(files: DataFrame, value: Column) -> DataFrame:
     """Add to loose files ``previous``: the ``value`` of the sender's preceding file of the same table."""
     return with_previous(files, ["sender_id", "table_name"], ["arrived_at", "file_id"], value)
+
+
+def _one_per_key(packages: DataFrame, choice: Column) -> DataFrame:
+    """Leave out the accepted packages that are not their key's ``choice``, without shuffling any archive for it.
+
+    Names alone tell which keys were sent more than once, and only those packages have their directories read.
+    """
+    named = identify(packages).where("valid_name")
+    sent_again = named.groupBy(*PACKAGE_KEY).count().where("count > 1")
+    rivals = materialize(accepted(sift(named, sent_again, PACKAGE_KEY)[0]).select(*PACKAGE_KEY, *ARRIVAL_ORDER))
+    chosen = rivals.groupBy(*PACKAGE_KEY).agg(choice.alias("chosen"))
+    losers = lookup(rivals, chosen, PACKAGE_KEY).where("delivery_id != chosen")
+    return spread_small_table(without_keys(named, losers, ["delivery_id"]))

@@ -6,21 +6,24 @@ status is ``bad_name``, ``bad_archive`` or ``accepted``.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dictdock.functions.columns import constant, with_computed
 from dictdock.functions.names import DATA_EXTENSIONS, basename, dictionary_period, dictionary_table
 from dictdock.operators.deliveries import PACKAGE_KEY, identify
-from dictdock.sources import archives, dbf, xml
+from dictdock.sources import archives, dbf, large, xml
 from dictdock.sources.archives import ARCHIVE_ROW
 from dictdock.sources.xsd import Schemas, usable
 
 OK, SUPERSEDED, ACCEPTED = "ok", "superseded", "accepted"
 PACKAGE_COLUMNS = ["delivery_id", "file_name", "arrived_at", *PACKAGE_KEY]
 
+_AUDIT_COLUMNS = ["sha256", "records", "basename", "modified", "xml"]
+
 
 def is_package_row() -> Column:
     """Whether a row of ``screen_packages`` stands for the package rather than for one of its members."""
@@ -52,7 +55,7 @@ def screen_xml(files: DataFrame, schemas: Schemas) -> DataFrame:
 def screen_dbf(files: DataFrame, code_page: str | None = None) -> DataFrame:
     """Route and inspect loose DBF files, adding ``status``, ``reason`` and their number of ``records``."""
     inspected = dbf.with_header(route(files, "dbf"), code_page=code_page)
-    return _with_verdict(inspected, _dbf_status(), F.col("dbf.error"), dbf.count_records())
+    return _with_verdict(inspected, _dbf_status(), F.col("dbf.error"), dbf.count_live(files))
 
 
 def convertible(screened: DataFrame, *tables: str) -> DataFrame:
@@ -63,7 +66,7 @@ def convertible(screened: DataFrame, *tables: str) -> DataFrame:
 
 def unpack_data_members(packages: DataFrame, tables: Sequence[str] = (), with_source: bool = False) -> DataFrame:
     """A row per package and per XML or DBF member of the validly named ones, optionally of some tables only."""
-    named = identify(packages).withColumn("content", F.when(F.col("valid_name"), F.col("content")))
+    named = large.only_if(identify(packages), F.col("valid_name"))
     return archives.unpack(named, PACKAGE_COLUMNS, _member_pattern(tables), with_source)
 
 
@@ -75,7 +78,8 @@ def screen_packages(
     An XML member is counted by the schema of its ``basename``, so even a misnamed one has ``records``.
     """
     needed = {table: schema for table, schema in schemas.items() if not tables or table in tables}
-    return _screen_members(unpack_data_members(packages, tables, with_source), needed)
+    members = _screen_members(unpack_data_members(packages, tables, with_source), needed)
+    return members.where(is_package_row() | F.col("table_name").isin(*tables)) if tables else members
 
 
 def screen_stored_packages(listed: DataFrame, folder: str, schemas: Schemas) -> DataFrame:
@@ -87,22 +91,34 @@ def screen_stored_packages(listed: DataFrame, folder: str, schemas: Schemas) ->
 def elect_winners(members: DataFrame) -> DataFrame:
     """Leave ``ok`` only the last convertible member of each package and table; the others are ``superseded``.
 
-    The shuffle also spreads the unpacked members of a large package over many tasks.
+    It takes the rows of ``screen_packages`` as they come. A package's members then follow each other from the last
+    to the first, so the first convertible one of a table wins, and nothing is shuffled or held back.
     """
-    is_ok = F.col("status") == OK
-    last = F.max(F.when(is_ok, F.col("member_index"))).over(Window.partitionBy("delivery_id", "table_name"))
-    lost = is_ok & (F.col("member_index") < last)
-    return members.withColumn("status", F.when(lost, SUPERSEDED).otherwise(F.col("status")))
+
+    def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        package, supplied = None, set()
+        for batch in batches:
+            statuses = batch["status"].to_pylist()
+            keys = zip(batch["delivery_id"].to_pylist(), batch["table_name"].to_pylist())
+            for i, (delivery, table) in enumerate(keys):
+                if delivery != package:
+                    package, supplied = delivery, set()
+                if statuses[i] == OK:
+                    statuses[i] = SUPERSEDED if table in supplied else OK
+                    supplied.add(table)
+            yield batch.set_column(batch.schema.get_field_index("status"), "status", pa.array(statuses, pa.string()))
+
+    return members.mapInArrow(elect, members.schema)
 
 
 def elected_members(packages: DataFrame, schemas: Schemas) -> DataFrame:
     """``screen_packages`` and ``elect_winners``, without the audit columns that a load does not need."""
-    return elect_winners(screen_packages(packages, schemas).drop("sha256", "records", "basename", "modified", "xml"))
+    return elect_winners(screen_packages(packages, schemas).drop(*_AUDIT_COLUMNS))
 
 
 def winners(packages: DataFrame, schemas: Schemas, *tables: str) -> DataFrame:
     """The member that supplies each table of each package, optionally of some tables only."""
-    return convertible(elect_winners(convertible(screen_packages(packages, schemas, tables))))
+    return convertible(elect_winners(convertible(screen_packages(packages, schemas, tables)).drop(*_AUDIT_COLUMNS)))
 
 
 def winners_of(members: DataFrame, ext: str) -> DataFrame:
@@ -112,7 +128,7 @@ def winners_of(members: DataFrame, ext: str) -> DataFrame:
 
 def well_formed(files: DataFrame) -> DataFrame:
     """The XML files that parse from end to end, whatever their names."""
-    inspected = with_computed(files, xml=xml.inspect(F.col("content"), F.lit("")))
+    inspected = with_computed(files, xml=xml.inspect(files, F.lit("")))
     return inspected.where(F.col("xml.error").isNull()).drop("xml")
 
 
@@ -120,8 +136,7 @@ def inspect_xml(files: DataFrame, schemas: Schemas, table: Column) -> DataFrame:
     """Add ``xml``: the root, records and error of each file whose ``table`` has a schema."""
     if not schemas:
         return files.withColumn("xml", F.lit(None).cast("struct<root:string, records:bigint, error:string>"))
-    content = F.when(table.isin(*schemas), F.col("content"))
-    return with_computed(files, xml=xml.inspect(content, record_name(schemas, table)))
+    return with_computed(files, xml=xml.inspect(files, record_name(schemas, table), table.isin(*schemas)))
 
 
 def record_name(schemas: Schemas, table: Column) -> Column:
@@ -136,7 +151,8 @@ def expected_root(schemas: Schemas) -> Column:
 
 
 def _member_pattern(tables: Sequence[str]) -> str:
-    stem = rf"(\A|/)({'|'.join(map(re.escape, tables))})[0-9]{{4}}" if tables else ""
+    """The paths worth inflating. Whatever names are valid, a table's is part of its file's."""
+    stem = rf"({'|'.join(map(re.escape, tables))})[^/]*" if tables else ""
     return rf"{stem}\.({'|'.join(DATA_EXTENSIONS)})\Z"
 
 
@@ -145,12 +161,13 @@ def _screen_members(unpacked: DataFrame, schemas: Schemas) -> DataFrame:
     members = unpacked.withColumns(
         {"table_name": dictionary_table("filename", F.col("ext")), "basename": basename("filename")}
     )
-    inspected = dbf.with_header(inspect_xml(members, schemas, F.when(is_xml, F.col("basename"))), ~is_xml)
+    schema_name = F.when(is_xml, F.coalesce("table_name", "basename"))
+    inspected = dbf.with_header(inspect_xml(members, schemas, schema_name), ~is_xml)
     judged = _with_verdict(
         inspected,
         F.when(is_xml, _xml_status(schemas)).otherwise(_dbf_status()),
         F.when(is_xml, _xml_reason(schemas)).otherwise(F.col("dbf.error")),
-        F.coalesce("xml.records", dbf.count_records()),
+        F.coalesce("xml.records", dbf.count_live(members)),
     )
     damaged, misnamed = F.col("error").isNotNull(), F.col("nsi_ot_per").isNull()
     status = (
@@ -160,16 +177,9 @@ def _screen_members(unpacked: DataFrame, schemas: Schemas) -> DataFrame:
         .otherwise(F.col("status"))
     )
     reason = F.when(~misnamed & (damaged | is_package_row()), F.col("error")).otherwise(F.col("reason"))
-    content = F.when(status.isin(OK, ACCEPTED), F.col("content"))
-    return judged.withColumns(
-        {
-            "status": status,
-            "reason": reason,
-            "filename": F.coalesce("filename", "file_name"),
-            "sha256": F.when(~is_package_row(), F.sha2("content", 256)),
-            "content": content,
-        }
-    )
+    described = {"filename": F.coalesce("filename", "file_name"), "sha256": F.when(~is_package_row(), large.checksum())}
+    screened = judged.withColumns({"status": status, "reason": reason, **described})
+    return large.only_if(screened, F.col("status").isin(OK, ACCEPTED))
 
 
 def _xml_status(schemas: Schemas) -> Column:

@@ -1,6 +1,8 @@
 """Joins and per-key orderings that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,13 +22,15 @@ def lookup(
     Nothing is forced into a broadcast: Spark broadcasts the table only if it measures it as small. Otherwise
     adaptive execution splits the partitions of hot keys over many tasks. It does that only if both sides come
     straight from a shuffle and no later step reuses that shuffle, which fails whenever the table was just
-    aggregated by the same keys. Joining on a struct of the keys guarantees both. Null keys match nothing.
+    aggregated by the same keys. Joining on a struct of the keys guarantees both. Null keys match nothing, and
+    rows that have one are dealt out by their first id instead of meeting in one partition.
     """
-    key = F.struct(*keys)
-    keyed = table.select(key.alias("_key"), *(name for name in table.columns if name not in keys))
-    condition = key == F.col("_key")
-    for name in keys:
-        condition &= F.col(name).isNotNull()
+    is_complete = reduce(and_, (F.col(name).isNotNull() for name in keys))
+    ids = [name for name, data_type in rows.dtypes if data_type == "bigint" and name not in keys][:1]
+    salt = F.when(is_complete, 0).otherwise(F.hash(*ids)) if ids and how in ("left", "left_anti") else F.lit(0)
+    key = F.struct(*keys, F.lit(0).alias("_spread")).alias("_key")
+    keyed = table.select(key, *(name for name in table.columns if name not in keys))
+    condition = (F.struct(*keys, salt.alias("_spread")) == F.col("_key")) & is_complete
     return rows.join(keyed, condition if when is None else condition & when, how).drop("_key")
 
 
@@ -51,9 +55,39 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], id_column: s
     return lookup(dealt, repeated, [*keys, "_salt"], "inner", when).drop("_salt")
 
 
-def widen(rows: DataFrame, *by: str) -> DataFrame:
-    """Spread rows that are small but stand for much work, which Spark would pack into very few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+def widen(rows: DataFrame, *by: str, tasks: int = 0) -> DataFrame:
+    """Spread rows that are small but stand for much work, which Spark would pack into very few tasks.
+
+    There are at least ``tasks`` of them, and never fewer than cores. While dynamic allocation may still add cores,
+    there are never fewer than shuffle partitions either.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *by)
+
+
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without shuffling them, into those whose keys may be in ``table`` and those whose keys are not.
+
+    Only a bitmap of the table's key hashes is broadcast, and its size is fixed.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(64 * MAX_BROADCAST_ROWS))
+    word, place = F.shiftright(bit, 6), (bit % 64).cast("int")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(own_bit).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.getbit(F.coalesce("_bits", F.lit(0)), place) == 1
+    return probed.where(is_set).drop("_word", "_bits"), probed.where(~is_set).drop("_word", "_bits")
+
+
+def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join for rows that are costly to shuffle. If the table is too large to broadcast, they are sifted."""
+    table = materialize(table.select(*keys))
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), "left_anti")
+    doubtful, clear = sift(rows, table, keys)
+    return clear.unionByName(doubtful.join(table, list(keys), "left_anti"))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:

@@ -9,11 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dictdock.functions.csv import split_cells, split_rows
 from dictdock.operators import export
 from dictdock.operators.screening import OK, screen_dbf, screen_xml
+from dictdock.operators.skew import widen
 from dictdock.sinks.files import write_files
 from dictdock.sinks.stores import publish
-from dictdock.sources import csv, xml
+from dictdock.sources import csv, large, xml
 from dictdock.sources.folders import read_files, read_inbox
 from dictdock.sources.sizes import by_file_size
 from dictdock.sources.tables import read_for_parsing
@@ -81,9 +83,12 @@ def read_converted(outcomes: DataFrame, output: str) -> DataFrame:
     """The rows of the CSV files that a conversion's outcomes name."""
 
     def read(written: DataFrame, spread: bool) -> DataFrame:
-        files = read_files(written, f"{output}/files", ["file_id", "table_name"])
-        rows = csv.read_rows(csv.with_header(files), ["file_id", "table_name"], spread)
-        return rows.select("file_id", "row_index", "table_name", "cells")
+        file = ["file_id", "table_name"]
+        pieces = large.cut(read_files(written, f"{output}/files", file), csv.written_pieces, file)
+        lines = F.posexplode(split_rows(F.col("content")))
+        rows = (widen(pieces) if spread else pieces).select(*file, "first_row", lines)
+        cells = split_cells(F.col("col")).alias("cells")
+        return rows.select("file_id", (F.col("first_row") + F.col("pos")).alias("row_index"), "table_name", cells)
 
     is_long = F.col("rows_written") > _MANY_ROWS
     rows, long = read(outcomes.where(~is_long), False), outcomes.where(is_long)
@@ -92,12 +97,12 @@ def read_converted(outcomes: DataFrame, output: str) -> DataFrame:
 
 def _emptied_unless_ok(screened: DataFrame) -> DataFrame:
     """Skipped files stay in the flow, without content, so that the same pass yields their outcomes."""
-    return screened.withColumn("content", F.when(F.col("status") == OK, F.col("content")))
+    return large.only_if(screened, F.col("status") == OK)
 
 
 def _write(files: DataFrame, pieces: Callable[[DataFrame, bool], DataFrame], output: str) -> DataFrame:
-    def gathered(part: DataFrame, large: bool) -> DataFrame:
-        return pieces(part, True).repartition("file_id") if large else pieces(part, False)
+    def gathered(part: DataFrame, is_large: bool) -> DataFrame:
+        return pieces(part, True).repartition("file_id") if is_large else pieces(part, False)
 
     is_ok = F.col("status") == OK
     placed = by_file_size(files, gathered).withColumn("path", F.when(is_ok, F.concat_ws("/", "file_id", "entry")))

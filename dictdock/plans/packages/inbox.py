@@ -1,6 +1,6 @@
 """What has arrived, what it holds and what is still owed, straight from the raw packages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dictdock.functions.names import DATA_EXTENSIONS
@@ -9,9 +9,9 @@ from dictdock.functions.values import utc_date
 from dictdock.operators import deliveries, screening
 from dictdock.operators.deliveries import ARRIVAL_ORDER, PACKAGE_KEY
 from dictdock.operators.screening import ACCEPTED, OK, is_package_row, is_rejected
-from dictdock.operators.skew import lookup, with_previous
+from dictdock.operators.skew import sift, with_previous
 from dictdock.sinks.stores import publish
-from dictdock.sources import archives
+from dictdock.sources import archives, large
 from dictdock.sources.tables import read_for_parsing, read_table
 from dictdock.sources.xsd import read_schemas
 from dictdock.workspace import materialize, output_folder
@@ -24,7 +24,7 @@ def package_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every package with the period and update in its name. Only the name decides validity here."""
     packages = deliveries.identify(read_table(spark, data_dir, "packages")).withColumns(stamp())
     named = ["delivery_id", "file_name", "valid_name", "nsi_ot_per", "ot_per_y", "ot_per_m", "nsi_number"]
-    return packages.select(*named, _size_bytes())
+    return large.with_large(packages).select(*named, large.size_bytes())
 
 
 def distinct_package_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def distinct_package_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_explode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the members of every archive that opens, and store the bytes of XML and DBF members by ``kind``.
 
-    Size and checksum are null for a member that cannot be read. Member names never become output paths.
+    Size and checksum are null for a member that cannot be read. Member names never become output paths. A large
+    member is stored still compressed; ``large.cut`` reads it.
     """
     members = archives.unpack(read_for_parsing(spark, data_dir, "packages"), ["delivery_id"]).where(~is_package_row())
     is_data = F.col("ext").isin(*DATA_EXTENSIONS)
@@ -53,19 +54,21 @@ def archive_explode(spark: SparkSession, data_dir: str, output: str | None = Non
         "filename",
         "ext",
         is_data.alias("is_data"),
-        _size_bytes(),
-        F.sha2("content", 256).alias("sha256"),
-        F.when(is_data, F.col("content")).alias("content"),
+        large.size_bytes(),
+        large.checksum(),
+        "content",
+        "large",
         F.when(is_data & F.col("error").isNull(), F.col("ext")).otherwise("other").alias("kind"),
     )
-    return publish(listed, output_folder(spark, "members", output), ["kind"]).drop("content", "kind")
+    stored = publish(large.only_if(listed, is_data), output_folder(spark, "members", output), ["kind"])
+    return stored.drop("content", "large", "kind")
 
 
 def member_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The XML and DBF members of accepted packages. Other members are skipped before they are inflated."""
     members = screening.unpack_data_members(read_for_parsing(spark, data_dir, "packages")).where(~is_package_row())
     readable = F.col("error").isNull().alias("readable")
-    return members.select("delivery_id", "member_index", "filename", "ext", readable, _size_bytes())
+    return members.select("delivery_id", "member_index", "filename", "ext", readable, large.size_bytes())
 
 
 def delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,8 @@ def delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     members = screening.screen_packages(deliveries.standing(read_table(spark, data_dir, "packages")), schemas)
     # The package's own row stands in for every expected table, so that absent ones show up too.
     tables = F.when(is_package_row(), F.lit(expected)).otherwise(F.array("table_name"))
-    mentions = members.select("delivery_id", "member_index", "status", "records", F.explode(tables).alias("table_name"))
+    opened = members.where(F.col("status") != "bad_archive")
+    mentions = opened.select("delivery_id", "member_index", "status", "records", F.explode(tables).alias("table_name"))
     covered = (
         mentions.dropna(subset="table_name")
         .groupBy("delivery_id", "table_name")
@@ -123,8 +127,8 @@ def resend_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """File by file, what each re-sent package ``added``, ``removed``, ``changed`` or left the ``same``."""
     packages = deliveries.identify(read_table(spark, data_dir, "packages"))
     sent_again = packages.groupBy(*PACKAGE_KEY).count().where("count > 1").drop("count")
-    members = screening.unpack_data_members(lookup(packages, sent_again, PACKAGE_KEY, "left_semi"))
-    file = F.struct("member_index", _size_bytes(), F.sha2("content", 256).alias("sha256"))
+    members = screening.unpack_data_members(sift(packages, sent_again, PACKAGE_KEY)[0])
+    file = F.struct("member_index", large.size_bytes(), large.checksum())
     intact = members.where(F.col("error").isNull())
     digests = materialize(
         intact.select(*PACKAGE_KEY, *ARRIVAL_ORDER, F.lower("filename").alias("filename"), file.alias("file"))
@@ -179,7 +183,3 @@ def update_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("sender_id", "nsi_ot_per", "first_missing", "last_missing")
         .agg(F.sum(F.when(F.col("received"), 0).otherwise(F.col("broken"))).alias("broken_deliveries"))
     )
-
-
-def _size_bytes() -> Column:
-    return F.length("content").cast("bigint").alias("size_bytes")

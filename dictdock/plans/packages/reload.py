@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from dictdock.operators import audit, deliveries, screening
 from dictdock.operators.deliveries import PACKAGE_KEY
-from dictdock.operators.skew import lookup
+from dictdock.operators.skew import lookup, without_keys
 from dictdock.sinks.dictionary_store import STORE_KEY, DictionaryStore, stamped_records
 from dictdock.sinks.stores import ReplaceTable
 from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import Schemas, read_schemas
-from dictdock.workspace import materialize, output_folder, staged
+from dictdock.workspace import output_folder, staged
 
 
 def reload_manifest(store: ReplaceTable, packages: DataFrame, schemas: Schemas) -> None:
@@ -44,7 +44,7 @@ def reload_dictionary_tables(spark: SparkSession, data_dir: str, output: str | N
 
     before = load(deliveries.first_sent(packages), "rows_before")
     first_sends = store.packages()
-    after = load(deliveries.standing(packages).join(first_sends, "delivery_id", "left_anti"), "rows_after")
+    after = load(without_keys(deliveries.standing(packages), first_sends, ["delivery_id"]), "rows_after")
     resent = store.packages().join(first_sends, "delivery_id", "left_anti")
 
     counts = before.unionByName(after, allowMissingColumns=True).fillna(0).groupBy(*STORE_KEY, "table_name")
@@ -53,8 +53,12 @@ def reload_dictionary_tables(spark: SparkSession, data_dir: str, output: str | N
 
 
 def period_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dictionary record of the standing packages, followed by its package's year, month and update."""
+    """Every dictionary record of the standing packages, followed by its package's year, month and update.
+
+    Files of one table may differ in their fields, so each record has its ``columns`` beside its ``cells``.
+    """
     schemas = read_schemas(spark, data_dir)
-    members = screening.elected_members(deliveries.standing(read_table(spark, data_dir, "packages")), schemas)
-    records = stamped_records(materialize(screening.convertible(members)), schemas)
-    return records.select("delivery_id", "table_name", "row_index", F.map_values("record").alias("cells"), *STORE_KEY)
+    members = screening.winners(deliveries.standing(read_table(spark, data_dir, "packages")), schemas)
+    named = F.map_keys("record").alias("columns"), F.map_values("record").alias("cells")
+    records = stamped_records(members, schemas, spread=False)
+    return records.select("delivery_id", "table_name", "row_index", *named, *STORE_KEY)

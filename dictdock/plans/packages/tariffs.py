@@ -19,7 +19,7 @@ from dictdock.workspace import materialize
 def tariff_totals_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tariffs the standing packages published, and at what prices, per period and care setting."""
     files = _standing_dbf_files(spark, data_dir, TARIFF_TABLE)
-    records = dbf.read_fields(files, ["usl_ok", "tarif"], ["delivery_id", "ot_per_y", "ot_per_m"])
+    records = dbf.read_fields(files, ["usl_ok", "tarif"], ["delivery_id", "ot_per_y", "ot_per_m"], spread=False)
     priced = records.withColumns(
         {"usl_ok": F.coalesce(stripped("usl_ok"), F.lit("")), "price": read_as("tarif", "decimal(10,2)")}
     )
@@ -37,7 +37,7 @@ def package_orphan_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _standing_dbf_files(spark, data_dir, TARIFF_TABLE, PROVIDER_TABLE)
     files = files.withColumn("release", release_key(*STAMP))
     package = ["sender_id", "release", "delivery_id"]
-    records = dbf.read_fields(files, ["code_lpu"], [*package, "table_name"], keep_empty=True)
+    records = dbf.read_fields(files, ["code_lpu"], [*package, "table_name"], keep_empty=True, spread=False)
     codes = materialize(records.groupBy(*package, "table_name", non_blank("code_lpu").alias("code_lpu")).count())
 
     is_list = F.col("table_name") == PROVIDER_TABLE

@@ -7,9 +7,9 @@ from dictdock.functions.columns import distinct_names
 from dictdock.functions.periods import STAMP, stamp
 from dictdock.operators.deliveries import ARRIVAL_ORDER
 from dictdock.operators.export import xml_column_names
-from dictdock.operators.layouts import MAX_COLUMNS, without_repeats
+from dictdock.operators.layouts import most_columns, without_repeats
 from dictdock.operators.screening import ACCEPTED, OK, winners_of
-from dictdock.operators.skew import last_per_key
+from dictdock.operators.skew import last_per_key, without_keys
 from dictdock.sinks.stores import ReplaceTable
 from dictdock.sources import dbf, xml
 from dictdock.sources.xsd import Schemas
@@ -18,10 +18,11 @@ from dictdock.workspace import collect_metadata, materialize
 STORE_KEY = ["sender_id", *STAMP]
 
 
-def stamped_records(members: DataFrame, schemas: Schemas) -> DataFrame:
+def stamped_records(members: DataFrame, schemas: Schemas, spread: bool | None = None) -> DataFrame:
     """The records of the winning members, of both formats, with their package's sender and stamp.
 
-    Each ``record`` maps lower-case column names to text, so files of different layouts fit one table.
+    Each ``record`` maps lower-case column names to text, so files of different layouts fit one table. A missing XML
+    element is empty text.
     """
     keep = [*STORE_KEY, "delivery_id", "table_name"]
 
@@ -31,8 +32,9 @@ def stamped_records(members: DataFrame, schemas: Schemas) -> DataFrame:
     xml_files = named_winners("xml", xml_column_names(schemas))
     dbf_files = named_winners("dbf", F.transform("dbf.fields.name", F.lower))
     columns = [*keep, "row_index", F.map_from_arrays("names", "cells").alias("record")]
-    xml_records = xml.read_records(xml_files, schemas, [*keep, "names"]).select(*columns)
-    return xml_records.unionByName(dbf.read_records(dbf_files, [*keep, "names"]).select(*columns))
+    xml_records = xml.read_records(xml_files, schemas, [*keep, "names"], spread=spread)
+    dbf_records = dbf.read_records(dbf_files, [*keep, "names"], spread=spread)
+    return xml_records.withColumn("cells", xml.cell_texts()).select(*columns).union(dbf_records.select(*columns))
 
 
 class DictionaryStore:
@@ -50,7 +52,8 @@ class DictionaryStore:
         sends = usable.withColumns(stamp()).groupBy(*STORE_KEY, *ARRIVAL_ORDER)
         latest = last_per_key(sends.agg(F.collect_set("table_name").alias("tables")), STORE_KEY, ARRIVAL_ORDER)
         fresh = materialize(self.records.versions.newer(latest))
-        wanted = usable.join(fresh.select("delivery_id"), "delivery_id", "left_semi")
+        stale = usable.where(F.col("status") == ACCEPTED).join(fresh, "delivery_id", "left_anti")
+        wanted = without_keys(usable, stale, ["delivery_id"])
         self.records.replace(stamped_records(wanted, schemas), fresh)
 
     def packages(self) -> DataFrame:
@@ -65,7 +68,7 @@ class DictionaryStore:
         """One dictionary with a text column for every field that any of its files has, then sender and stamp."""
         rows = self.records.read().where(F.col("table_name") == name)
         keys = rows.select(F.posexplode(F.map_keys("record"))).groupBy("col").agg(F.min("pos").alias("pos"))
-        fields = [field for _, field in sorted(collect_metadata(keys.select("pos", "col"), MAX_COLUMNS, "columns"))]
+        fields = [field for _, field in sorted(collect_metadata(keys.select("pos", "col"), most_columns(), "columns"))]
         names = distinct_names(fields, STORE_KEY)
         columns = (F.col("record")[field].alias(name) for field, name in zip(fields, names))
         return rows.select(*columns, *STORE_KEY)

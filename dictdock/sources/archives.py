@@ -1,5 +1,6 @@
 """ZIP archives, held in a ``content`` column or lying on storage."""
 
+import copy
 import io
 import lzma
 import re
@@ -7,6 +8,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 
 from dictdock.functions.names import extension, last_segment
 from dictdock.operators.skew import widen
-from dictdock.sources.expand import MAX_CONTENT_BYTES, expand
+from dictdock.sources import large
+from dictdock.sources.expand import expand
+from dictdock.sources.large import LARGE, measure, opened, with_large
 from dictdock.storage import open_file, qualify
 
 ARCHIVE_ROW = -1
@@ -22,7 +26,7 @@ ARCHIVE_ROW = -1
 
 SHARE_BYTES = 32 << 20
 
-_MEMBER = "member_index int, member_path string, modified string, content binary, error string"
+_MEMBER = f"member_index int, member_path string, modified string, content binary, large {LARGE}, error string"
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -36,40 +40,51 @@ _DAMAGE = (
 )
 
 
-def opens(content: Column) -> Column:
-    """Whether the bytes have a readable ZIP directory. Nothing is inflated."""
+def opens(content: Column, stored: Column) -> Column:
+    """Whether a file, given by its ``content`` and ``large`` columns, has a readable ZIP directory."""
+
+    def has_directory(*file: bytes | dict | None) -> bool:
+        with opened(*file) as stream:
+            return _open(_StoredFile(stream))[0] is not None
 
     @F.arrow_udf("boolean")
-    def zip_opens(contents: pa.Array) -> pa.Array:
-        return pa.array([_open(io.BytesIO(content.as_py()))[0] is not None for content in contents], pa.bool_())
+    def zip_opens(contents: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.array([has_directory(own.as_py(), place.as_py()) for own, place in zip(contents, places)], pa.bool_())
 
-    return zip_opens(content)
+    return zip_opens(content, stored)
 
 
 def unpack(archives: DataFrame, keep: Sequence[str], wanted: str = "", with_source: bool = False) -> DataFrame:
-    """One row per archive (``ARCHIVE_ROW``), then one per file in it, with its unpacked ``content``.
+    """One row per archive (``ARCHIVE_ROW``), then one per file in it, from the last to the first.
 
-    Damage never fails the job: the row of the archive or member gets an ``error`` and no content. Only
-    entries whose path holds the pattern ``wanted`` are inflated and listed. With ``with_source``, the
-    archive's own row keeps its bytes.
+    A member comes unpacked as ``content`` or, whatever its size, as a ``large`` file. Damage never fails the job:
+    the row of the archive or member gets an ``error`` and neither. Only entries whose path holds the pattern
+    ``wanted`` are inflated and listed. With ``with_source``, the archive's own row keeps its bytes.
     """
+    row_bytes = large.LARGE_FILE_BYTES
 
-    def rows(content: bytes | None) -> Iterator[tuple]:
-        archive, error = _open(io.BytesIO(content))
-        yield ARCHIVE_ROW, None, None, content if archive and with_source else None, error
-        yield from _members(archive, wanted)
+    def rows(content: bytes | None, stored: dict | None) -> Iterator[tuple]:
+        with opened(content, stored) as stream:
+            archive, error = _open(_StoredFile(stream))
+            yield ARCHIVE_ROW, None, None, *((content, stored) if archive and with_source else (None, None)), error
+            yield from _members(archive, stored["uri"] if stored else content, row_bytes, wanted)
 
-    return _with_names(expand(archives, rows, ["content"], _MEMBER, keep))
+    return _with_names(expand(with_large(archives), rows, ["content", "large"], _MEMBER, keep))
 
 
 def unpack_stored(
-    paths: DataFrame, folder: str, keep: Sequence[str], wanted: str = "", share_bytes: int = SHARE_BYTES
+    paths: DataFrame,
+    folder: str,
+    keep: Sequence[str],
+    wanted: str = "",
+    share_bytes: int = SHARE_BYTES,
+    row_bytes: int | None = None,
 ) -> DataFrame:
     """``unpack`` for the archives that ``path`` names within ``folder``, which may be of any size.
 
     A large archive is opened by many tasks, each of which fetches and inflates only its share of the members.
     """
-    uri = qualify(paths.sparkSession, folder)
+    uri, row_bytes = qualify(paths.sparkSession, folder), row_bytes or large.LARGE_FILE_BYTES
 
     def plan(path: str) -> Iterator[tuple]:
         with open_file(f"{uri}/{path}") as file:
@@ -80,8 +95,8 @@ def unpack_stored(
         with open_file(f"{uri}/{path}") as file:
             archive, error = _open(_StoredFile(file))
             if share == 0:
-                yield ARCHIVE_ROW, None, None, None, error
-            yield from _members(archive, wanted, slice(share, None, shares))
+                yield ARCHIVE_ROW, None, None, None, None, error
+            yield from _members(archive, f"{uri}/{path}", row_bytes, wanted, slice(share, None, shares))
 
     planned = widen(expand(paths, plan, ["path"], "share int, shares int", paths.columns), "path", "share")
     return _with_names(expand(planned, rows, ["path", "share", "shares"], _MEMBER, keep))
@@ -94,7 +109,7 @@ class StorageError(Exception):
 class _StoredFile:
     """An open file whose read errors cannot be mistaken for damage to the archive."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: BinaryIO):
         self._file, self.seek, self.seekable, self.tell = file, file.seek, file.seekable, file.tell
 
     def read(self, size: int | None = None) -> bytes:
@@ -109,27 +124,42 @@ def _with_names(members: DataFrame) -> DataFrame:
     return members.withColumns({"filename": filename, "ext": extension(filename)})
 
 
-def _open(file: io.BytesIO | _StoredFile) -> tuple[zipfile.ZipFile | None, str | None]:
+def _open(file: _StoredFile) -> tuple[zipfile.ZipFile | None, str | None]:
     try:
         return zipfile.ZipFile(file), None
     except _DAMAGE as error:
         return None, repr(error)
 
 
-def _members(archive: zipfile.ZipFile | None, wanted: str, share: slice = slice(None)) -> Iterator[tuple]:
-    for index, entry in list(enumerate(archive.infolist() if archive else ()))[share]:
+def _members(
+    archive: zipfile.ZipFile | None, origin: str | bytes, row_bytes: int, wanted: str, share: slice = slice(None)
+) -> Iterator[tuple]:
+    """``origin`` is the archive's URI, or else its bytes."""
+    for index, entry in reversed(list(enumerate(archive.infolist() if archive else ()))[share]):
         path = entry.orig_filename
-        if not path.endswith("/") and re.search(wanted, path, re.ASCII | re.IGNORECASE):
-            modified = "{:04}-{:02}-{:02} {:02}:{:02}:{:02}".format(*entry.date_time)
-            yield index, path, modified, *_inflate(archive, entry)
-
-
-def _inflate(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[bytes | None, str | None]:
-    if entry.file_size > MAX_CONTENT_BYTES:
-        return None, f"{entry.file_size} bytes do not fit in a row"
-    try:
-        # Asking for a size keeps an entry that understates its own from inflating far beyond it.
-        with archive.open(entry) as member:
-            return member.read(entry.file_size + 1), None
-    except _DAMAGE as error:
-        return None, repr(error)
+        if path.endswith("/") or not re.search(wanted, path, re.ASCII | re.IGNORECASE):
+            continue
+        content = stored = error = None
+        try:
+            with archive.open(entry) as member:
+                if entry.file_size < row_bytes:
+                    # Asking for a size keeps an entry that understates its own from inflating far beyond it.
+                    content = member.read(entry.file_size + 1)
+                elif isinstance(origin, str):
+                    stored = measure(member) | {"uri": origin, "member": index}
+                else:
+                    stored = measure(member) | {"archive": _archive_of(entry, origin), "member": 0}
+        except _DAMAGE as damage:
+            error = repr(damage)
+        yield index, path, "{:04}-{:02}-{:02} {:02}:{:02}:{:02}".format(*entry.date_time), content, stored, error
+
+
+def _archive_of(entry: zipfile.ZipInfo, whole: bytes) -> bytes:
+    """An archive of just one entry, still compressed. It fits in a row, since the whole archive did."""
+    header_length = 30 + sum(struct.unpack_from("<26xHH", whole, entry.header_offset))
+    buffer, moved = io.BytesIO(), copy.copy(entry)
+    buffer.write(memoryview(whole)[entry.header_offset :][: header_length + entry.compress_size])
+    moved.header_offset = 0
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.infolist().append(moved)
+    return buffer.getvalue()

@@ -1,7 +1,7 @@
-"""dBASE III files held in a ``content`` column, decoded entirely with built-in expressions.
+"""dBASE III files of any size, decoded entirely with built-in expressions.
 
 A file's layout travels with it in the ``dbf`` struct that ``with_header`` adds, so one plan reads any mix of
-layouts and code pages. The records of a large file are decoded by many tasks (see ``sizes.explode_records``).
+layouts and code pages. A large file is first cut into small ones, which many tasks can decode.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import let, with_computed
 from dictdock.functions.text import cleaned, non_blank, stripped
 from dictdock.functions.values import COMPACT_DATE, decimal_text, read_as, read_date
-from dictdock.sources.sizes import explode_records
+from dictdock.operators.skew import widen
+from dictdock.settings import setting
+from dictdock.sources import large
+from dictdock.sources.dbf_blocks import record_pieces
+from dictdock.sources.sizes import by_file_size, explode_records
 
 FIELD_TYPES = ["C", "N", "F", "D", "L"]
 CODE_PAGES = ["cp1251", "cp866"]
@@ -24,24 +28,45 @@ LIVE, DELETED = b" ", b"*"
 _FIELD_LIST = r"(?s)\A.{32}((?:[^\r].{31})*+\r)"
 _FIELDS = "array<struct<name:string, type:string, length:int, decimal:int, offset:int>>"
 _HIGH_BYTES = bytes(range(128, 256))
+_COUNTED_AT_ONCE = 4096
 
 
 def with_header(files: DataFrame, applies: Column | None = None, code_page: str | None = None) -> DataFrame:
     """Add ``dbf``: the ``fields``, ``code_page`` and sizes of each file, or only of those where ``applies``.
 
     ``dbf.fields`` is null if the header is not whole. ``dbf.error`` says why a file is not sound. A header's
-    language byte decides the code page, unless one of ``CODE_PAGES`` is given for files that state it wrongly.
+    language byte decides the code page, unless one of ``CODE_PAGES`` is given here or any other in the ``codePage``
+    setting.
     """
-    if code_page not in (None, *CODE_PAGES):
-        raise ValueError(f"The code page must be one of {CODE_PAGES}")
-    header = _header(code_page)
+    if code_page not in (None, *_code_pages()):
+        raise ValueError(f"The code page must be one of {_code_pages()}")
+    header = _header(code_page or setting("codePage"), "large" in files.columns)
     return with_computed(files, dbf=header if applies is None else F.when(applies, header))
 
 
 @cache
 def count_records(flag: bytes = LIVE) -> Column:
-    """How many declared records carry ``flag``; null unless the file is sound."""
-    return F.array_size(_records(flag, F.lit(1))).cast("bigint")
+    """How many declared records in ``content`` carry ``flag``; null unless the file is sound."""
+    declared, length = F.col("dbf.declared").cast("int"), F.col("dbf.record_length")
+
+    def count(content: Column) -> Column:
+        def is_flagged(index: Column) -> Column:
+            return F.substring(content, F.col("dbf.header_length") + index * length + 1, 1) == F.lit(flag)
+
+        def add(total: Column, first: Column) -> Column:
+            indexes = F.sequence(first, F.least(first + _COUNTED_AT_ONCE, declared) - 1)
+            return total + F.size(F.filter(indexes, is_flagged))
+
+        firsts = F.sequence(F.lit(0), declared - 1, F.lit(_COUNTED_AT_ONCE))
+        return F.when(declared > 0, F.aggregate(firsts, F.lit(0), add)).otherwise(0)
+
+    return F.when(_is_sound(), let(F.col("content"), count)).cast("bigint")
+
+
+def count_live(files: DataFrame) -> Column:
+    """``count_records`` for files of which some may be ``large``."""
+    counted = F.when(_is_sound(), F.col("large.live")) if "large" in files.columns else F.lit(None)
+    return F.coalesce(counted, count_records())
 
 
 def count_garbled() -> Column:
@@ -57,7 +82,9 @@ def count_garbled() -> Column:
     return F.array_size(F.filter(_live_records(), is_garbled)).cast("bigint")
 
 
-def read_fields(files: DataFrame, names: Sequence[str], keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
+def read_fields(
+    files: DataFrame, names: Sequence[str], keep: Sequence[str], keep_empty: bool = False, spread: bool | None = None
+) -> DataFrame:
     """One row per live record with the stored text of the named fields, null where a file lacks one.
 
     Names match in any case and are located once per file. Other fields are never decoded. With
@@ -65,7 +92,7 @@ def read_fields(files: DataFrame, names: Sequence[str], keep: Sequence[str], kee
     """
     found = F.transform(F.lit(list(names)), lambda name: find_field(F.col("dbf.fields"), name))
     located = with_computed(files, places=F.transform(found, lambda field: F.array(field["offset"], field["length"])))
-    records = explode_records(located, _live_records(), [*keep, "places", "dbf.code_page"], keep_empty)
+    records = _explode(located, [*keep, "places", "dbf.code_page"], keep_empty, spread)
     data = (F.expr(f"substring(record, places[{i}][0] + 1, places[{i}][1])") for i in range(len(names)))
     cut = records.withColumns(dict(zip(names, map(_unpadded, data))))
     return cut.select(*keep, "row_index", *(_stored_text(F.col(name)).alias(name) for name in names))
@@ -87,7 +114,7 @@ def read_stored(
     files: DataFrame, keep: Sequence[str], keep_empty: bool = False, spread: bool | None = None
 ) -> DataFrame:
     """One row per live record with the file's ``fields`` and the stored text of each in ``cells``."""
-    records = explode_records(files, _live_records(), [*keep, "dbf.fields", "dbf.code_page"], keep_empty, spread)
+    records = _explode(files, [*keep, "dbf.fields", "dbf.code_page"], keep_empty, spread)
     unpadded = F.transform("fields", lambda field: _unpadded(_field_bytes(F.col("record"), field)))
     cells = F.transform(unpadded, _stored_text)
     return records.select(*keep, "fields", "row_index", cells.alias("cells"))
@@ -109,9 +136,35 @@ def find_field(fields: Column, name: Column) -> Column:
     return F.get(F.filter(fields, lambda field: F.upper(field["name"]) == F.upper(name)), 0)
 
 
+def _explode(files: DataFrame, keep: Sequence[str], keep_empty: bool, spread: bool | None) -> DataFrame:
+    """One row per live ``record``. ``spread`` shares out the pieces of all files or none; by default, of large ones."""
+    if spread is None:
+        return by_file_size(files, lambda part, is_large: _explode(part, keep, keep_empty, is_large))
+    if not spread and "large" not in files.columns:
+        return explode_records(files, _live_records(), keep, keep_empty, spread=False)
+    carried = list(dict.fromkeys(name.partition(".")[0] for name in keep))
+    pieces = large.cut(large.only_if(files, _is_sound()), record_pieces, carried)
+    declared = _unsigned(_latin1(F.substring("content", 1, 8)), 4, 4)
+    pieces = (widen(pieces) if spread else pieces).withColumn("dbf", F.col("dbf").withField("declared", declared))
+    records = explode_records(pieces, _live_records(), [*keep, "first_row"], keep_empty, spread=False)
+    return records.withColumn("row_index", F.col("row_index") + F.col("first_row")).drop("first_row")
+
+
+def _is_sound() -> Column:
+    return F.col("dbf.fields").isNotNull() & F.col("dbf.error").isNull()
+
+
+def _code_pages() -> list[str]:
+    chosen = setting("codePage")
+    if chosen and any(len(bytes([byte, 0xA1]).decode(chosen, "replace")) != 2 for byte in range(256)):
+        raise ValueError(f"{chosen} is not a single-byte code page")
+    return list(dict.fromkeys([*CODE_PAGES, chosen or CODE_PAGES[0]]))
+
+
 @cache
-def _header(code_page: str | None) -> Column:
-    content = F.col("content")
+def _header(code_page: str, may_be_large: bool) -> Column:
+    content = F.coalesce("content", "large.head") if may_be_large else F.col("content")
+    size = large.size_bytes() if may_be_large else F.length(content)
 
     def sizes(head: Column) -> Column:
         stated = F.when(_unsigned(head, 29, 1).isin(CP866_LANGUAGE_BYTES), "cp866").otherwise("cp1251")
@@ -129,7 +182,7 @@ def _header(code_page: str | None) -> Column:
             F.when(fields.isNull(), "the header is not whole")
             .when(F.exists(fields["type"], lambda kind: ~kind.isin(FIELD_TYPES)), "a field type is not supported")
             .when(filled != header["record_length"], "the fields do not fill the record")
-            .when(F.length(content) < needed, "declared records are missing")
+            .when(size < needed, "declared records are missing")
         )
         return header.withField("fields", fields).withField("error", error)
 
@@ -159,24 +212,20 @@ def _fields(content: Column, header: Column) -> Column:
     return let(F.regexp_extract(_latin1(F.substring(content, 1, header["header_length"])), _FIELD_LIST, 1), parsed)
 
 
-def _records(flag: bytes, width: Column) -> Column:
-    """The first ``width`` bytes of each declared record that carries ``flag``."""
-    declared = F.col("dbf.declared").cast("int")
+@cache
+def _live_records() -> Column:
+    """The bytes of each declared record that is not deleted."""
+    declared, length = F.col("dbf.declared").cast("int"), F.col("dbf.record_length")
 
     def cut(content: Column) -> Column:
         def record(_slot: Column, index: Column) -> Column:
-            return F.substring(content, F.col("dbf.header_length") + index * F.col("dbf.record_length") + 1, width)
+            return F.substring(content, F.col("dbf.header_length") + index * length + 1, length)
 
         records = F.transform(F.array_repeat(F.lit(True), declared), record)
-        return F.filter(records, lambda record: F.startswith(record, F.lit(flag)))
+        return F.filter(records, lambda record: F.startswith(record, F.lit(LIVE)))
 
     # Binding the content keeps Spark from copying the whole file for every record that is cut from it.
-    return F.when(F.col("dbf.fields").isNotNull() & F.col("dbf.error").isNull(), let(F.col("content"), cut))
-
-
-@cache
-def _live_records() -> Column:
-    return _records(LIVE, F.col("dbf.record_length"))
+    return F.when(_is_sound(), let(F.col("content"), cut))
 
 
 @cache
@@ -214,12 +263,12 @@ def _latin1(data: Column) -> Column:
 
 
 def _decoded(latin1: Column, code_page: Column) -> Column:
-    """Spark's ``decode`` knows neither Cyrillic code page, so their upper halves are translated."""
+    """Spark's ``decode`` knows hardly any code page, so their upper halves are translated."""
 
     def translated(codec: str) -> Column:
         return F.translate(latin1, _HIGH_BYTES.decode("latin-1"), _HIGH_BYTES.decode(codec, "replace"))
 
-    return F.when(code_page == "cp866", translated("cp866")).otherwise(translated("cp1251"))
+    return F.coalesce(*(F.when(code_page == codec, translated(codec)) for codec in _code_pages()))
 
 
 def _unsigned(latin1: Column, offset: int, size: int) -> Column:

@@ -1,4 +1,4 @@
-"""DBF files on storage, of any size, read in parallel.
+"""DBF files of any size, cut into small ones.
 
 Records have a fixed width, so a task can fetch any range of them. Each range comes with a copy of the header
 that declares just those records, which makes it a small DBF file that ``sources.dbf`` reads like any other.
@@ -6,16 +6,33 @@ that declares just those records, which makes it a small DBF file that ``sources
 
 import struct
 from collections.abc import Iterator
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
 from dictdock.operators.skew import widen
 from dictdock.sources.expand import expand
+from dictdock.sources.large import PIECE_BYTES
 from dictdock.storage import open_file, qualify
 
 BLOCK_BYTES = 8 << 20
 
 
+def record_pieces(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """A sound file as smaller ones, each with the number of live records before it. Only a sole one has none."""
+    start = stream.read(12)
+    declared, header_length, record_length = struct.unpack("<4xIHH", start)
+    header, step, live = start + stream.read(header_length - 12), max(PIECE_BYTES // record_length, 1), 0
+    for first in range(0, declared, step):
+        count = min(step, declared - first)
+        records = stream.read(count * record_length)
+        if own := records[::record_length].count(b" "):
+            yield live, _declaring(header, count) + records
+            live += own
+    if not live:
+        yield 0, _declaring(header, 0)
+
+
 def read_blocks(paths: DataFrame, folder: str, block_bytes: int | None = BLOCK_BYTES) -> DataFrame:
     """The ``content`` of each block of the files that ``path`` names within ``folder``.
 
@@ -42,8 +59,12 @@ def read_blocks(paths: DataFrame, folder: str, block_bytes: int | None = BLOCK_B
         with open_file(f"{uri}/{path}") as file:
             header = file.read(header_length)
             records = file.read_at(count * record_length, header_length + first * record_length)
-        yield (header and header[:4] + count.to_bytes(4, "little") + header[8:] + records,)
+        yield (header and _declaring(header, count) + records,)
 
     planned = expand(paths, ranges, ["path"], "first_record bigint, count int, header int, record int", ["path"])
     spread = widen(planned, "path", "first_record")
     return expand(spread, fetch, planned.columns, "content binary", ["path", "first_record"])
+
+
+def _declaring(header: bytes, count: int) -> bytes:
+    return header[:4] + count.to_bytes(4, "little") + header[8:]

@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 BATCH_ROWS = 8192
 BATCH_BYTES = 32 << 20
-MAX_CONTENT_BYTES = 1900 << 20
-"""The largest file that fits in a row, since a Spark value ends at 2 GiB."""
 
 
 def expand(
@@ -23,11 +21,12 @@ def expand(
     """Replace each row by the tuples of ``produce(*arguments)``, each beside the row's ``keep`` columns.
 
     Spark cannot prune columns across Python, so only ``arguments`` and ``keep`` are sent. A produced
-    column named ``content`` counts towards the size of a batch, since it may dwarf the input.
+    column named ``content`` counts towards the size of a batch, since it may dwarf the input, and one named
+    ``large`` ends the batch wherever it is set.
     """
     added = StructType.fromDDL(produced) if isinstance(produced, str) else produced
     added_fields = list(to_arrow_schema(added))
-    content_at = added.names.index("content") if "content" in added.names else None
+    content_at, large_at = (added.names.index(name) if name in added.names else None for name in ("content", "large"))
     keep, arguments = list(keep), list(arguments)
     names = keep + added.names
 
@@ -45,7 +44,7 @@ def expand(
                     results.append(result)
                     if content_at is not None:
                         size += len(result[content_at] or b"")
-                    if len(results) >= BATCH_ROWS or size >= BATCH_BYTES:
+                    if len(results) >= BATCH_ROWS or size >= BATCH_BYTES or (large_at is not None and result[large_at]):
                         yield assemble(batch, owners, results)
                         owners, results, size = [], [], 0
             if results:

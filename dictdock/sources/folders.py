@@ -8,85 +8,77 @@ from pyspark.sql import functions as F
 
 from dictdock.functions.names import last_segment
 from dictdock.operators.skew import widen
-from dictdock.sources.expand import MAX_CONTENT_BYTES, expand
+from dictdock.sources import large
+from dictdock.sources.expand import expand
+from dictdock.sources.large import LARGE, measure
 from dictdock.storage import locate, open_file, qualify
+from dictdock.workspace import materialize
 
-STREAM_BATCH_BYTES = 64 << 30
+TASK_BYTES = 128 << 20
 
-_ENTRY = "path string, is_file boolean, modified_micros bigint"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = "path string, is_file boolean, modified_micros bigint, size bigint"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` and ``modified_micros`` of each file below ``folder``, listed on executors.
+    """The relative ``path``, ``modified_micros`` and ``size`` of each file below ``folder``, listed once on executors.
 
-    Unlike Spark's file sources, this also finds empty files, which need an outcome like any other.
-    Hidden names, which start with a dot or an underscore, are left out.
+    Unlike Spark's file sources, this also finds empty files and hidden names, which need an outcome like any other.
     """
     uri = qualify(spark, folder)
 
     def entries(path: str, recursive: bool) -> Iterator[tuple]:
         filesystem, root = locate(uri)
         for info in filesystem.get_file_info(FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)):
-            yield info.path[len(root) + 1 :], info.is_file, (info.mtime_ns or 0) // 1000
+            yield info.path[len(root) + 1 :], info.is_file, (info.mtime_ns or 0) // 1000, info.size
 
-    def descend(path: str, is_file: bool, modified_micros: int) -> Iterator[tuple]:
-        yield from [(path, is_file, modified_micros)] if is_file else entries(path, True)
+    def descend(path: str, is_file: bool, *facts: int) -> Iterator[tuple]:
+        yield from [(path, is_file, *facts)] if is_file else entries(path, True)
 
     start = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"), F.lit(False).alias("recursive"))
     top = expand(start, entries, start.columns, _ENTRY, keep=[])
     found = expand(widen(top, "path"), descend, top.columns, _ENTRY, keep=[])
-    return found.where(F.col("is_file") & ~F.col("path").rlike("(^|/)[._]")).drop("is_file")
+    return materialize(found.where("is_file").drop("is_file"))
 
 
-def read_files(paths: DataFrame, folder: str, keep: Sequence[str]) -> DataFrame:
-    """Fetch as ``content`` the file that each row's ``path`` names within ``folder``."""
-    uri = qualify(paths.sparkSession, folder)
+def read_files(paths: DataFrame, folder: str, keep: Sequence[str], row_bytes: int | None = None) -> DataFrame:
+    """Fetch as ``content`` the file that each row's ``path`` names within ``folder``.
+
+    From ``row_bytes`` on, a file stays where it is and comes as a ``large`` one. If the rows have a ``size``, there
+    are enough tasks for each to get about ``TASK_BYTES``.
+    """
+    uri, row_bytes = qualify(paths.sparkSession, folder), row_bytes or large.LARGE_FILE_BYTES
 
     def fetch(path: str) -> Iterator[tuple]:
         with open_file(f"{uri}/{path}") as file:
-            if file.size() > MAX_CONTENT_BYTES:
-                raise ValueError(f"{path} does not fit in a row; read it with unpack_stored or read_blocks")
-            yield (file.read(),)
+            yield (file.read(), None) if file.size() < row_bytes else (None, measure(file) | {"uri": f"{uri}/{path}"})
 
-    return expand(widen(paths, "path"), fetch, ["path"], "content binary", keep)
+    total = paths.agg(F.sum("size")).first()[0] if "size" in paths.columns else None
+    spread = widen(paths, "path", tasks=(total or 0) // TASK_BYTES)
+    return expand(spread, fetch, ["path"], f"content binary, large {LARGE}", keep)
 
 
 def list_inbox(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
-    """The files of an inbox, each with an id, ``sender_id``, ``file_name``, ``arrived_at`` and its ``path``.
+    """The files of an inbox, each with an id, ``sender_id``, ``file_name``, ``arrived_at``, ``path`` and ``size``.
 
     A file below a top folder named by a number belongs to that sender, any other to sender 0. It arrived
     at its modification time, and its id is a hash of that time and its path.
     """
-    files = list_files(spark, folder).withColumn("arrived_at", F.timestamp_micros("modified_micros"))
-    return _as_deliveries(files, id_column, "path")
+    sender = F.regexp_extract("path", r"\A([0-9]+)/", 1).try_cast("bigint")
+    return list_files(spark, folder).select(
+        F.shiftrightunsigned(F.xxhash64("path", F.expr("modified_micros div 1000")), 1).alias(id_column),
+        F.coalesce(sender, F.lit(0)).alias("sender_id"),
+        last_segment("path").alias("file_name"),
+        F.timestamp_micros("modified_micros").alias("arrived_at"),
+        "path",
+        "size",
+    )
 
 
-def fetch_listed(listed: DataFrame, folder: str) -> DataFrame:
-    """Replace the ``path`` of listed files by their ``content``."""
-    return read_files(listed, folder, listed.drop("path").columns)
+def fetch_listed(listed: DataFrame, folder: str, row_bytes: int | None = None) -> DataFrame:
+    """Replace the ``path`` and ``size`` of listed files by their bytes, as ``read_files`` does."""
+    return read_files(listed, folder, listed.drop("path", "size").columns, row_bytes)
 
 
 def read_inbox(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
-    """The files of ``list_inbox`` with the columns of ``packages``, ``xml_files`` or ``dbf_files``."""
+    """The files of ``list_inbox``, of any size, with the columns of ``packages``, ``xml_files`` or ``dbf_files``."""
     return fetch_listed(list_inbox(spark, folder, id_column), folder)
-
-
-def stream_inbox(spark: SparkSession, folder: str, id_column: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
-    """An inbox as a stream. Each path is seen once, so a re-sent file must land in a new sub-folder."""
-    uri = qualify(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(uri)
-    relative = files.withColumns({"path": F.substr("path", F.lit(len(uri) + 2)), "arrived_at": files.modificationTime})
-    return _as_deliveries(relative, id_column, "content")
-
-
-def _as_deliveries(files: DataFrame, id_column: str, payload: str) -> DataFrame:
-    sender = F.regexp_extract("path", r"\A([0-9]+)/", 1).try_cast("bigint")
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64("path", F.unix_millis("arrived_at")), 1).alias(id_column),
-        F.coalesce(sender, F.lit(0)).alias("sender_id"),
-        last_segment("path").alias("file_name"),
-        "arrived_at",
-        payload,
-    )

@@ -1,7 +1,6 @@
 """Keeping all cores busy when a table lies in few pieces, or when one file holds a large share of all records."""
 
 from collections.abc import Callable, Sequence
-from statistics import fmean
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
@@ -10,16 +9,15 @@ from pyspark.sql import functions as F
 
 from dictdock.functions.columns import let
 from dictdock.operators.skew import widen
-from dictdock.storage import file_size, open_file
+from dictdock.sources import large
+from dictdock.storage import open_file
 from dictdock.workspace import STAGED_SIZE
 
-LARGE_FILE_BYTES = 16 << 20
 RECORDS_PER_SLICE = 2000
 
 # Spark gives a scan task at least 4 MiB of Parquet, but parsing 128 KiB of it is already worth a task.
 _SMALLEST_SCAN_BYTES = 4 << 20
 _SMALLEST_TASK_BYTES = 128 << 10
-_BUSY_CORE_BYTES = 1 << 30
 _FEW_FILES = 32
 
 
@@ -35,15 +33,24 @@ def spread_small_table(rows: DataFrame) -> DataFrame:
 def by_file_size(files: DataFrame, read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """The rows of ``read(ordinary files, False)`` and of ``read(large files, True)``.
 
-    Reading the input twice costs far less than shuffling all of it for the sake of a few large files, and even
-    that is spared where no single file can hold the job up.
+    Each file is judged by its own size. Reading the input twice costs far less than shuffling all of it for the sake
+    of a few large files, and even that is spared where stored sizes prove that there is none.
     """
-    is_staged = STAGED_SIZE in files.columns
-    size = F.col(STAGED_SIZE) if is_staged else F.length("content")
-    is_large = size >= LARGE_FILE_BYTES
-    if not _one_file_may_dominate(files) or (is_staged and files.where(is_large).isEmpty()):
-        return read(files, False)
-    return read(files.where(~is_large | size.isNull()), False).unionByName(read(files.where(is_large), True))
+    if STAGED_SIZE in files.columns:
+        is_large, may_have_large = F.col(STAGED_SIZE) >= large.LARGE_FILE_BYTES, has_large_file(files)
+    elif "large" in files.columns:
+        is_large, may_have_large = large.size_bytes() >= large.LARGE_FILE_BYTES, True
+    else:
+        is_large, may_have_large = F.length("content") >= large.LARGE_FILE_BYTES, _may_hold_large_file(files)
+    if not may_have_large:
+        return read(files.drop("large"), False)
+    ordinary = files.where(~F.coalesce(is_large, F.lit(False))).drop("large")
+    return read(ordinary, False).unionByName(read(files.where(is_large), True))
+
+
+def has_large_file(staged: DataFrame) -> bool:
+    """Whether any staged file is a large one. Only their sizes are read."""
+    return (staged.agg(F.max(STAGED_SIZE)).first()[0] or 0) >= large.LARGE_FILE_BYTES
 
 
 def explode_records(
@@ -54,7 +61,7 @@ def explode_records(
     With ``spread``, the records are dealt out over the cluster in slices; by default, those of large files are.
     """
     if spread is None:
-        return by_file_size(files, lambda part, large: explode_records(part, records, keep, keep_empty, large))
+        return by_file_size(files, lambda part, wide: explode_records(part, records, keep, keep_empty, wide))
     explode = F.posexplode_outer if keep_empty else F.posexplode
     row_index = F.col("row_index").cast("bigint")
     if spread:
@@ -70,12 +77,10 @@ def _slices(records: Column) -> Column:
     return F.transform(starts, lambda start: F.slice(records, start, RECORDS_PER_SLICE))
 
 
-def _one_file_may_dominate(files: DataFrame) -> bool:
-    """False if no row group could hold a large file, or if every core has more to do than any file could be."""
-    if groups := [footer.row_group(i) for _, footer in _few_input_files(files) for i in range(footer.num_row_groups)]:
-        return any(group.total_byte_size >= LARGE_FILE_BYTES for group in groups)
-    uris, cores = files.inputFiles(), files.sparkSession.sparkContext.defaultParallelism
-    return not uris or fmean(file_size(unquote(uri)) for uri in uris[:16]) * len(uris) < cores * _BUSY_CORE_BYTES
+def _may_hold_large_file(files: DataFrame) -> bool:
+    """False only if all row groups were looked at, and each is smaller than a large file."""
+    groups = [footer.row_group(i) for _, footer in _few_input_files(files) for i in range(footer.num_row_groups)]
+    return not groups or any(group.total_byte_size >= large.LARGE_FILE_BYTES for group in groups)
 
 
 def _few_input_files(rows: DataFrame) -> list[tuple[int, pq.FileMetaData]]:

@@ -1,4 +1,4 @@
-"""XML documents held in a ``content`` column, as rows of records or elements.
+"""XML documents of any size, held in a ``content`` column or given as ``large`` files, as rows of records or elements.
 
 Spark's XML source wants one row tag in one case and one schema per scan, keeps the last of repeated
 elements and returns the records that precede a fault. So documents are tokenized in Python, in bounded
@@ -8,9 +8,10 @@ A large document is cut between records, so that many tasks share it.
 """
 
 import io
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
+from typing import BinaryIO
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from xml.parsers import expat
 
@@ -21,27 +22,28 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 
 from dictdock.operators.skew import widen
 from dictdock.sources.expand import expand
+from dictdock.sources.large import LARGE, chunks, cut, opened, with_large
 from dictdock.sources.sizes import by_file_size
+from dictdock.sources.xml_pieces import record_pieces
 from dictdock.sources.xsd import Declaration, Schemas, usable
 
-PIECE_BYTES = 1 << 20
+_WHOLE_TREE_BYTES = 3 << 20
 
-_CHUNK_BYTES = 2 << 20
 
+def inspect(files: DataFrame, record_name: Column, applies: Column | None = None) -> Column:
+    """Check each whole document, or those where ``applies``: ``struct<root, records, error>``.
 
-def inspect(content: Column, record_name: Column) -> Column:
-    """Check a whole document: ``struct<root, records, error>``, where ``error`` is null if it is well-formed.
-
-    ``records`` counts the elements named ``record_name`` or, if that is null, the root's children. A DOCTYPE
-    is an error, which shuts out entity expansion and external entities.
+    ``error`` is null if it is well-formed. ``records`` counts the elements named ``record_name`` or, if that is
+    null, the root's children. A DOCTYPE is an error, which shuts out entity expansion and external entities.
     """
 
     @F.arrow_udf("root string, records bigint, error string")
-    def inspect_xml(contents: pa.Array, record_names: pa.Array) -> pa.Array:
-        verdicts = [_inspect(content.as_py(), name.as_py()) for content, name in zip(contents, record_names)]
+    def inspect_xml(contents: pa.Array, places: pa.Array, record_names: pa.Array) -> pa.Array:
+        verdicts = [_inspect(*(value.as_py() for value in row)) for row in zip(contents, places, record_names)]
         return pa.array(verdicts, pa.struct({"root": pa.string(), "records": pa.int64(), "error": pa.string()}))
 
-    return inspect_xml(content, record_name)
+    forms = F.col("content"), F.col("large") if "large" in files.columns else F.lit(None).cast(LARGE)
+    return inspect_xml(*(form if applies is None else F.when(applies, form) for form in forms), record_name)
 
 
 def read_records(
@@ -92,6 +94,11 @@ def cell_text(ordinal: int) -> Column:
     return F.expr(f"coalesce(cells[{ordinal}], '')")
 
 
+def cell_texts() -> Column:
+    """``cell_text`` for all of a record's ``cells``."""
+    return F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))
+
+
 def read_nested(files: DataFrame, schemas: Schemas, table: str, keep: Sequence[str]) -> DataFrame:
     """One row per record of one table, as a ``record`` struct with lower-case fields and every repeat.
 
@@ -164,12 +171,13 @@ def read_elements(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     named children, each with the number of its ``first`` element.
     """
 
-    def elements(content: bytes | None) -> Iterable[tuple]:
-        return [(None,) * 6] if content is None else _elements(content)
+    def elements(content: bytes | None, large: dict | None) -> Iterator[tuple]:
+        with opened(content, large) as stream:
+            yield from [(None,) * 6] if content is None and large is None else _elements(stream)
 
     runs = "array<struct<name:string, first:bigint, count:bigint>>"
     produced = f"element bigint, path string, nth bigint, tag string, text string, children {runs}"
-    return expand(files, elements, ["content"], produced, keep)
+    return expand(with_large(files), elements, ["content", "large"], produced, keep)
 
 
 def distinct_paths(content: Column) -> Column:
@@ -177,7 +185,7 @@ def distinct_paths(content: Column) -> Column:
 
     @F.arrow_udf("array<string>")
     def element_paths(contents: pa.Array) -> pa.Array:
-        paths = [sorted({element[1] for element in _elements(content.as_py())}) for content in contents]
+        paths = [sorted({element[1] for element in _elements(io.BytesIO(content.as_py()))}) for content in contents]
         return pa.array(paths, pa.list_(pa.string()))
 
     return element_paths(content)
@@ -195,15 +203,12 @@ def _expand_records(
     if spread is None:
         return by_file_size(files, lambda part, large: _expand_records(part, schemas, produce, produced, keep, large))
     arguments = ["content", "table_name"]
-    if not spread:
+    if not spread and "large" not in files.columns:
         return expand(files, produce, arguments, produced, keep)
     record_names = {table: schema.record_name for table, schema in schemas.items()}
-
-    def cut(content: bytes | None, table: str) -> Iterable[tuple]:
-        return _pieces(content, record_names[table]) if content else [(0, None)]
-
     carried = list(dict.fromkeys([*keep, "table_name"]))
-    pieces = widen(expand(files, cut, arguments, "first_row bigint, content binary", carried))
+    pieces = cut(files, lambda stream, table: record_pieces(stream, record_names[table]), carried, "table_name")
+    pieces = widen(pieces) if spread else pieces
     rows = expand(pieces, produce, arguments, produced, [*keep, "first_row"])
     return rows.withColumn("row_index", F.col("row_index") + F.col("first_row")).drop("first_row")
 
@@ -216,64 +221,34 @@ class _LocalNames(dict):
         return name
 
 
-def _inspect(content: bytes | None, record_name: str | None) -> tuple:
+def _inspect(content: bytes | None, large: dict | None, record_name: str | None) -> tuple:
     def refuse_doctype(*_declaration: object) -> None:
         raise ValueError("a DOCTYPE is not allowed")
 
-    if content is None:
+    if content is None and large is None:
         return None, None, None
     names, counts, closed, root = _LocalNames(), Counter(), [], None
     parser = expat.ParserCreate(namespace_separator="}")
     parser.StartDoctypeDeclHandler = refuse_doctype
     parser.EndElementHandler = closed.append
-    try:
-        for start in range(0, len(content) + 1, _CHUNK_BYTES):
-            parser.Parse(content[start : start + _CHUNK_BYTES], start + _CHUNK_BYTES > len(content))
+    with opened(content, large) as stream:
+        for chunk in chain(chunks(stream), [b""]):
+            try:
+                parser.Parse(chunk, not chunk)
+            except (expat.ExpatError, LookupError, ValueError) as error:
+                return None, None, str(error)
             counts.update(closed)
             root = names[closed[-1]] if closed else root
             closed.clear()
-    except (expat.ExpatError, LookupError, ValueError) as error:
-        return None, None, str(error)
     if record_name is None:
-        return root, sum(path.count("/") == 1 for _, path, *_ in _elements(content)), None
+        with opened(content, large) as stream:
+            return root, sum(path.count("/") == 1 for _, path, *_ in _elements(stream)), None
     return root, sum(count for tag, count in counts.items() if names[tag] == record_name), None
 
 
-def _pieces(content: bytes, record_name: str) -> Iterable[tuple[int, bytes]]:
-    """A document as smaller ones that each hold a run of its records, with the number of the first.
-
-    Every piece repeats the text before the first record and after the last. Cuts are found by a text search
-    and then proved by parsing the piece, so one inside a comment or a nested record is passed over. A document
-    that cannot be cut this way stays whole.
-    """
-    whole, tag = [(0, content)], rb"(?:[\w.-]+:)?" + re.escape(record_name.encode())
-    end_tag = re.compile(rb"(?i)</%s\s*>" % tag)
-    first = re.search(rb"(?i)<%s[\s/>]" % tag, content)
-    end = max((found.end() for found in end_tag.finditer(content, len(content) - _CHUNK_BYTES)), default=0)
-    if not first or end <= first.start():
-        return whole
-    head, tail = content[: first.start()], content[end:]
-    counts = [_inspect(head + body + tail, record_name)[1] for body in (b"", f"<{record_name}/>".encode())]
-    if counts != [0, 1] or re.search(rb"-->|]]>|\?>", tail):
-        return whole
-
-    runs, begin, first_row, reach = [], first.start(), 0, PIECE_BYTES
-    while begin < end:
-        stop = found.end() if (found := end_tag.search(content, begin + reach, end)) else end
-        _, count, error = _inspect(head + content[begin:stop] + tail, record_name)
-        if not error:
-            runs.append((first_row, slice(begin, stop)))
-            begin, first_row, reach = stop, first_row + count, PIECE_BYTES
-        elif stop < end:
-            reach *= 2
-        else:
-            return whole
-    return ((row, head + content[run] + tail) for row, run in runs)
-
-
 def _records(content: bytes, record_name: str, names: _LocalNames) -> Iterator[Element]:
     """Complete record elements in start-tag order. In a large document, each is freed once it has been used."""
-    if len(content) <= _CHUNK_BYTES:
+    if len(content) <= _WHOLE_TREE_BYTES:
         yield from [element for element in fromstring(content).iter() if names[element.tag] == record_name]
         return
     started = []
@@ -288,11 +263,11 @@ def _records(content: bytes, record_name: str, names: _LocalNames) -> Iterator[E
             element.clear()
 
 
-def _elements(content: bytes) -> Iterator[tuple]:
+def _elements(stream: BinaryIO) -> Iterator[tuple]:
     """The elements in the order of their end tags, so the root comes last."""
     names, number = _LocalNames(), 0
     ancestors = [(None, "", 1, {}, [])]
-    for event, element in iterparse(io.BytesIO(content), ("start", "end")):
+    for event, element in iterparse(stream, ("start", "end")):
         if event == "end":
             own_number, path, nth, _, runs = ancestors.pop()
             yield own_number, path, nth, element.tag, (element.text or "").strip(), runs

@@ -11,11 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.functions.text import captured
+from dictdock.settings import PREFIX, setting
 from dictdock.sources.tables import read_table
-from dictdock.workspace import collect_metadata
-
-MAX_SCHEMAS = 1000
-MAX_SCHEMA_BYTES = 256 << 10
 
 # XSD types that have a Spark type of their own. Every other type is text.
 SPARK_TYPES = {
@@ -30,6 +27,8 @@ SPARK_TYPES = {
     "base64Binary": "binary",
 }
 
+# What a file counts towards the budget besides its own bytes, so that the number of files is bounded too.
+_BYTES_PER_FILE = 256
 _XS = {"": "http://www.w3.org/2001/XMLSchema"}
 
 
@@ -39,9 +38,7 @@ class Declaration:
 
     name: str
     xsd_type: str
-    min_occurs: int
     max_occurs: int | None
-    facets: tuple[tuple[str, str], ...]
     children: tuple["Declaration", ...] | None
 
     def descendants(self) -> Iterator[tuple[tuple[str, ...], "Declaration"]]:
@@ -79,7 +76,7 @@ class Leaf:
 class Schema:
     """One XSD. Its root is its first element and its record the first unbounded one."""
 
-    text: str
+    text: str | None
     root: Declaration | None = None
     record: Declaration | None = None
 
@@ -111,13 +108,13 @@ class Schema:
 Schemas = dict[str, Schema]
 
 
-def parse_schema(text: str) -> Schema:
+def parse_schema(text: str | None) -> Schema:
     """Read an XSD. One that cannot be read has no leaves, so only its own table's files are rejected."""
     try:
-        document = ElementTree.fromstring(text)
+        document = ElementTree.fromstring(text or "")
         found = (document.find(query, _XS) for query in (".//element", ".//element[@maxOccurs='unbounded']"))
         return Schema(text, *(None if node is None else _declaration(node) for node in found))
-    except (ElementTree.ParseError, ValueError):
+    except (ElementTree.ParseError, RecursionError, ValueError):
         return Schema(text)
 
 
@@ -126,9 +123,9 @@ def usable(schemas: Schemas) -> Schemas:
     return {table: schema for table, schema in schemas.items() if schema.leaves}
 
 
-def read_schemas(spark: SparkSession, data_dir: str) -> Schemas:
-    """The schemas in the ``schema_files`` landing table, by table."""
-    texts = schema_texts(read_table(spark, data_dir, "schema_files"), r"xsd/([^/]+)\.xsd")
+def read_schemas(spark: SparkSession, data_dir: str, source: str = "schema_files") -> Schemas:
+    """The schemas in a landing table, by the table that each describes."""
+    texts = schema_texts(read_table(spark, data_dir, source), r"xsd/([^/]+)\.xsd")
     return {table: parse_schema(text) for table, text in texts.items()}
 
 
@@ -137,34 +134,36 @@ def read_schema_folder(spark: SparkSession, folder: str) -> Schemas:
     return {table: parse_schema(text) for table, text in folder_texts(spark, folder, "xsd").items()}
 
 
-def folder_texts(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
+def folder_texts(spark: SparkSession, folder: str, suffix: str) -> dict[str, str | None]:
     """The text of each schema or descriptor ``<table>.<suffix>`` in a folder, by lower-cased table."""
     files = spark.read.text(str(folder), wholetext=True, pathGlobFilter=f"*.{suffix}")
     return schema_texts(files.selectExpr("lower(_metadata.file_name) AS path", "value AS content"), rf"(.+)\.{suffix}")
 
 
-def schema_texts(files: DataFrame, path_pattern: str) -> dict[str, str]:
-    """The ``content`` of the files whose ``path`` matches, by the table that the pattern captures."""
-    bounded = F.when(F.octet_length("content") <= MAX_SCHEMA_BYTES, F.col("content"))
-    found = files.select(captured("path", path_pattern, 1).alias("table"), bounded).dropna(subset="table")
-    texts = dict(sorted(collect_metadata(found, MAX_SCHEMAS, "schemas")))
-    if oversized := [table for table, text in texts.items() if text is None]:
-        raise ValueError(f"Schemas larger than {MAX_SCHEMA_BYTES} bytes: {oversized}")
-    return texts
+def schema_texts(files: DataFrame, path_pattern: str) -> dict[str, str | None]:
+    """The ``content`` of the files whose ``path`` matches, by the table that the pattern captures.
+
+    Together they must fit in the ``schemaBytes`` setting. A file that exceeds it all by itself is no schema: it
+    comes as None, like any that cannot be read, and only its own table's files are rejected.
+    """
+    budget = int(setting("schemaBytes"))
+    text = F.when(F.octet_length("content") <= budget, F.col("content")).alias("text")
+    found = files.select(captured("path", path_pattern, 1).alias("table"), text).dropna(subset="table").coalesce(1)
+    needed = found.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_FILE)).collect()[0][0] or 0
+    if needed > budget:
+        raise ValueError(f"The schemas need {needed} bytes; raise {PREFIX}schemaBytes.")
+    return dict(sorted(found.collect(), key=lambda row: row.table))
 
 
 def _declaration(node: ElementTree.Element) -> Declaration:
     restriction = node.find("simpleType/restriction", _XS)
     base = "string" if restriction is None else restriction.get("base", "string")
-    facets = node.findall("simpleType/restriction/*[@value]", _XS)
     sequence = node.find("complexType//sequence", _XS)
     children = () if sequence is None else tuple(map(_declaration, sequence.findall("element[@name]", _XS)))
     max_occurs = node.get("maxOccurs", "1")
     return Declaration(
         name=node.get("name", ""),
         xsd_type=node.get("type", base).rpartition(":")[2],
-        min_occurs=int(node.get("minOccurs", "1")),
         max_occurs=None if max_occurs == "unbounded" else int(max_occurs),
-        facets=tuple((facet.tag.rpartition("}")[2], facet.get("value")) for facet in facets),
         children=None if node.find("complexType", _XS) is None else children,
     )

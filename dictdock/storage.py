@@ -40,12 +40,6 @@ def exists(uri: str) -> bool:
     return filesystem.get_file_info(path).type != FileType.NotFound
 
 
-def file_size(uri: str) -> int:
-    """The number of bytes of the file at a qualified URI."""
-    filesystem, path = locate(uri)
-    return filesystem.get_file_info(path).size
-
-
 def open_file(uri: str) -> NativeFile:
     """Open the file at a qualified URI for reading at any position."""
     filesystem, path = locate(uri)

@@ -59,7 +59,8 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFr
     Files are staged with their size, so that large ones can be found without reading any content.
     """
     if "content" in rows.columns:
-        rows = rows.withColumn(STAGED_SIZE, F.length("content"))
+        elsewhere = F.col("large.size") if "large" in rows.columns else F.lit(None)
+        rows = rows.withColumn(STAGED_SIZE, F.coalesce(F.length("content"), elsewhere))
     with temporary_folder(shared_folder(rows.sparkSession)) as folder:
         yield write_through(rows, f"{folder}/rows", partition_by)
 
@@ -85,5 +86,5 @@ def collect_metadata(rows: DataFrame, most: int, what: str) -> list[Row]:
     """Fetch the rows that shape a plan, such as column lists. More than ``most`` is an error, never a cut."""
     fetched = rows.limit(most + 1).collect()
     if len(fetched) > most:
-        raise ValueError(f"More than {most} {what}; split the input into several runs.")
+        raise ValueError(f"More than {most} {what}; raise the schemaBytes setting.")
     return fetched

@@ -4,11 +4,18 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dictdock.catalog import reports
 from dictdock.operators import skew
 from dictdock.workspace import shared_folder
-from tests.support.compare import executed_plan
+from tests.naive import brute_force_versions
+from tests.support.compare import assert_same_rows, executed_plan
+
+
+def shuffles_content(rows):
+    text = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return bool(re.search(r"\) Exchange\nInput [^\n]*\bcontent#", text))
 
 
 @pytest.fixture
@@ -57,6 +64,29 @@ def test_a_summary_that_was_counted_as_small_spares_the_lines_a_shuffle(plan, co
     assert re.findall(r"\w+Join", plan("price_claims")) == ["SortMergeJoin", "BroadcastHashJoin"]
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+@pytest.mark.parametrize("name", ["tariff_totals_by_period", "delivery_coverage", "period_stamp"])
+def test_only_suspected_losers_are_ever_shuffled(spark, awkward, configure, monkeypatch, name, most_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast or 2)
+    report = reports()[name](spark, awkward.folder)
+    assert_same_rows(report, brute_force_versions()[name](awkward))
+    assert shuffles_content(report) == (not most_broadcast)
+
+
+@pytest.mark.parametrize("name", ["replace_packages", "load_xml_tables"])
+def test_loads_shuffle_no_file(spark, awkward, monkeypatch, name):
+    written, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, *arguments):
+        written.append(shuffles_content(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    reports()[name](spark, awkward.folder)
+    assert len(written) > 2 and not any(written)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
