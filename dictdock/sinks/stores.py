@@ -1,6 +1,6 @@
 """Parquet tables that can be reloaded safely.
 
-Every load is written to a new folder, ``load=<number>``, and counts once its small commit file exists.
+Every load is written to a new folder, ``load=<number>``, and counts once the table's one small index names it.
 Nothing is rewritten in place, so a load costs as much as its input, a failed one is simply never seen, and
 a DataFrame that was read earlier keeps showing the table as it was. A table has one writer at a time.
 """
@@ -8,6 +8,7 @@ a DataFrame that was read earlier keeps showing the table as it was. A table has
 import json
 import re
 from collections.abc import Sequence
+from itertools import count
 from uuid import uuid4
 
 from pyarrow.fs import FileSelector
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dictdock.functions.columns import named
 from dictdock.operators.skew import last_per_key, lookup
-from dictdock.storage import locate, qualify
+from dictdock.storage import exists, locate, qualify
 
 LOAD = "load"
 LOADS_PER_COMPACTION = 50
 
-_COMMIT_FILE = "_committed.json"
+_INDEX_FILE = "_index.json"
 
 
 class LoadTable:
@@ -34,68 +36,68 @@ class LoadTable:
         self._filesystem, self._root = locate(self.uri)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Add rows and return the number of the load. A stream's ``batch_id`` is added only once."""
-        for number, commit in self._commits().items():
-            if batch_id is not None and commit["batch_id"] == batch_id:
-                return number
-        return self._load(rows, {"replaces_all": False, "batch_id": batch_id})
+        """Add rows and return the number of the load. A stream's latest ``batch_id`` is added only once."""
+        index = self._index()
+        if batch_id is not None and index["batch"][:1] == [batch_id]:
+            return index["batch"][1]
+        return self._load(rows, index, batch_id)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return the number of the load."""
-        latest = next(iter(self._commits().values()), {})
-        return self._load(rows, {"replaces_all": True, "batch_id": latest.get("batch_id")})
+        return self._load(rows, self._index() | {"runs": []}, None)
 
     def exists(self) -> bool:
         """Whether any load has been completed."""
-        return bool(self._commits())
+        return bool(self._index()["runs"])
 
     def next_load(self) -> int:
-        """The number that the next load will get."""
-        return max(self._numbers(), default=0) + 1
+        """The number that the next load will get. Those of failed loads are not used again."""
+        runs = self._index()["runs"]
+        return next(number for number in count(runs[-1][1] + 1 if runs else 1) if not exists(self._folder(number)))
 
-    def read(self, with_load: bool = False) -> DataFrame:
-        """The table's rows, optionally with the number of the load that brought each."""
-        commits = self._commits()
-        if not commits:
+    def loads(self) -> list[int]:
+        """The numbers of the loads that count."""
+        return [number for first, last in self._index()["runs"] for number in range(first, last + 1)]
+
+    def read(self, with_load: bool = False, loads: Sequence[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some ``loads``, optionally with the number of the load that brought each."""
+        if not self.exists():
             raise FileNotFoundError(f"No completed load in {self.uri}")
-        schema = StructType.fromJson(commits[max(commits)]["schema"]).add(LOAD, "integer")
+        schema = StructType.fromJson(self._index()["schema"]).add(LOAD, "integer")
         reader = self.spark.read.schema(schema).option("basePath", self.uri)
-        rows = reader.parquet(*(f"{self.uri}/{LOAD}={number}" for number in commits))
-        return rows if with_load else rows.drop(LOAD)
+        rows = reader.parquet(*map(self._folder, self.loads() if loads is None else loads))
+        return rows.select(*map(named, schema.names if with_load else schema.names[:-1]))
 
     def retired_folders(self) -> list[str]:
         """The folders of replaced and failed loads, which a retention job may remove."""
-        live = self._commits()
-        retired = (number for number in self._numbers() if number < max(live, default=0) and number not in live)
-        return [f"{self.uri}/{LOAD}={number}" for number in retired]
-
-    def _load(self, rows: DataFrame, commit: dict) -> int:
-        number = self.next_load()
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.uri}/{LOAD}={number}")
-        folder = f"{self._root}/{LOAD}={number}"
-        draft = f"{folder}/_{uuid4().hex}"
+        entries = self._filesystem.get_file_info(FileSelector(self._root, allow_not_found=True))
+        found = (re.fullmatch(rf"{LOAD}=(\d+)", entry.base_name) for entry in entries)
+        live = self.loads()
+        retired = sorted({int(match[1]) for match in found if match} - set(live))
+        return [self._folder(number) for number in retired if live and number < live[-1]]
+
+    def _load(self, rows: DataFrame, index: dict, batch_id: int | None) -> int:
+        number, runs = self.next_load(), index["runs"]
+        rows.write.partitionBy(*self.partition_by).parquet(self._folder(number))
+        first = runs.pop()[0] if runs and runs[-1][1] == number - 1 else number
+        batch = index["batch"] if batch_id is None else [batch_id, number]
+        draft = f"{self._root}/_{uuid4().hex}"
         with self._filesystem.open_output_stream(draft) as file:
-            file.write(json.dumps(commit | {"schema": rows.schema.jsonValue()}).encode())
-        self._filesystem.move(draft, f"{folder}/{_COMMIT_FILE}")
+            entries = {"runs": [*runs, [first, number]], "batch": batch, "schema": rows.schema.jsonValue()}
+            file.write(json.dumps(entries).encode())
+        self._filesystem.move(draft, f"{self._root}/{_INDEX_FILE}")
         return number
 
-    def _numbers(self) -> list[int]:
-        entries = self._filesystem.get_file_info(FileSelector(self._root, allow_not_found=True))
-        found = (re.fullmatch(rf"{LOAD}=(\d+)", entry.base_name) for entry in entries)
-        return sorted(int(match[1]) for match in found if match)
-
-    def _commits(self) -> dict[int, dict]:
-        """The completed loads, newest first, back to the last one that replaced everything."""
-        commits = {}
-        for number in reversed(self._numbers()):
-            try:
-                with self._filesystem.open_input_stream(f"{self._root}/{LOAD}={number}/{_COMMIT_FILE}") as file:
-                    commits[number] = json.loads(file.read())
-            except FileNotFoundError:
-                continue
-            if commits[number]["replaces_all"]:
-                break
-        return commits
+    def _folder(self, number: int) -> str:
+        return f"{self.uri}/{LOAD}={number}"
+
+    def _index(self) -> dict:
+        """The first and last of each run of loads that count, the latest micro-batch with its load, and the schema."""
+        try:
+            with self._filesystem.open_input_stream(f"{self._root}/{_INDEX_FILE}") as file:
+                return json.loads(file.read())
+        except FileNotFoundError:
+            return {"runs": [], "batch": []}
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -164,13 +166,14 @@ class ReplaceTable:
         """
         load = self.rows.append(rows)
         if versions is None:
-            versions = self.rows.read(with_load=True).where(F.col(LOAD) == load).select(*self.keys).distinct()
+            versions = self.rows.read(loads=[load]).select(*self.keys).distinct()
         self.versions.upsert(versions.withColumn("rows_load", F.lit(load)))
 
     def read(self) -> DataFrame:
-        """The rows of each key's current version."""
+        """The rows of each key's current version. Loads that were replaced in full are not even listed."""
         current = self.versions.read().select(*self.keys, F.col("rows_load").alias(LOAD))
-        return lookup(self.rows.read(with_load=True), current, [*self.keys, LOAD], "left_semi").drop(LOAD)
+        needed = sorted(row[LOAD] for row in current.select(LOAD).distinct().collect())
+        return lookup(self.rows.read(with_load=True, loads=needed), current, [*self.keys, LOAD], "left_semi").drop(LOAD)
 
     def compact_to(self, path: str) -> "ReplaceTable":
         """Copy the rows that count into a new table of a single load."""

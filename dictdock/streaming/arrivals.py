@@ -11,6 +11,8 @@ from dictdock.streaming.runner import drain_totals, replay
 
 BURST_GAP_SECONDS = 30 * 60
 
+_ARRIVAL = ["sender_id", "file_name", "arrived_at", "content"]
+
 
 def count_daily_arrivals(packages: DataFrame, xml_files: DataFrame, dbf_files: DataFrame, output: str) -> DataFrame:
     """Keep in ``<output>/days`` the files, bytes, misnamed and empty files of each inbox per UTC day."""
@@ -32,7 +34,8 @@ def count_daily_arrivals(packages: DataFrame, xml_files: DataFrame, dbf_files: D
 
 def stream_daily_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all three inboxes and return their figures per day."""
-    return replay(spark, data_dir, ["packages", "xml_files", "dbf_files"], count_daily_arrivals, output)
+    inboxes = dict.fromkeys(["packages", "xml_files", "dbf_files"], _ARRIVAL)
+    return replay(spark, data_dir, inboxes, count_daily_arrivals, output)
 
 
 def find_bursts(xml_files: DataFrame, dbf_files: DataFrame, output: str) -> DataFrame:
@@ -69,7 +72,7 @@ def find_bursts(xml_files: DataFrame, dbf_files: DataFrame, output: str) -> Data
 
 def stream_delivery_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the loose files, which carry no package key, and return the bursts in which they were uploaded."""
-    return replay(spark, data_dir, ["xml_files", "dbf_files"], find_bursts, output)
+    return replay(spark, data_dir, dict.fromkeys(["xml_files", "dbf_files"], _ARRIVAL), find_bursts, output)
 
 
 def _arrivals(**inboxes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dictdock.operators.claims import PATIENT_KEY, amount, total, with_codes
 from dictdock.operators.intervals import match_in_time
 from dictdock.operators.releases import RELEASE, periods_in_force, with_release, with_release_in_force
-from dictdock.operators.skew import lookup
+from dictdock.operators.skew import broadcast_if_few, lookup
 from dictdock.sinks.stores import LoadTable, UpsertTable
 from dictdock.sources.tables import read_table
 from dictdock.streaming.runner import drain, replay
@@ -28,12 +28,13 @@ def check_providers(lines: DataFrame, providers: DataFrame, output: str) -> Data
     totals = LoadTable(lines.sparkSession, f"{output}/totals")
     in_force = periods_in_force(providers)
     listings = with_codes(with_release(providers), "code_lpu").selectExpr(*RELEASE, "code_lpu", "true AS is_listed")
+    listings = broadcast_if_few(listings.distinct())
     standing = F.when(F.col("release").isNull(), "no_release").when(F.col("is_listed"), "listed").otherwise("unlisted")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         billed = with_codes(batch, "code_lpu").groupBy("sender_id", "batch_id", "ot_per", "code_lpu")
         summed = billed.agg(F.count("*").alias("lines"), F.sum(amount()).alias("amount"))
-        checked = lookup(with_release_in_force(summed, in_force), listings.distinct(), [*RELEASE, "code_lpu"])
+        checked = lookup(with_release_in_force(summed, in_force), listings, [*RELEASE, "code_lpu"])
         totals.append(checked.select(*summed.columns, standing.alias("standing")), batch_id)
 
     drain(lines, output, add)
@@ -48,7 +49,8 @@ def check_providers(lines: DataFrame, providers: DataFrame, output: str) -> Data
 def stream_claim_provider_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the claim lines past the provider dictionary and total the doubtful amounts per batch."""
     job = partial(check_providers, providers=read_table(spark, data_dir, "providers"))
-    return replay(spark, data_dir, ["claim_services"], job, output)
+    columns = ["sender_id", "batch_id", "ot_per", "code_lpu", "sum_rub"]
+    return replay(spark, data_dir, {"claim_services": columns}, job, output)
 
 
 def match_patients(lines: DataFrame, patients: DataFrame, output: str) -> DataFrame:
@@ -67,7 +69,7 @@ def match_patients(lines: DataFrame, patients: DataFrame, output: str) -> DataFr
         return with_codes(rows, "perscode").withColumns(columns).select(*PATIENT_KEY, *columns).fillna("")
 
     def rematch(batch: DataFrame, batch_id: int) -> None:
-        waiting.append(batch, batch_id)
+        batch = waiting.read(loads=[waiting.append(batch, batch_id)])
         first, last = batch.agg(F.min("time"), F.max("time")).fillna(0).first()
 
         def near(waits: int) -> Column:
@@ -91,4 +93,6 @@ def match_patients(lines: DataFrame, patients: DataFrame, output: str) -> DataFr
 
 def stream_claim_patient_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream claim lines and patient rows, and show for each line whether its patient came within a day."""
-    return replay(spark, data_dir, ["claim_services", "claim_patients"], match_patients, output)
+    shared = [*PATIENT_KEY, "received_at"]
+    sides = {"claim_services": ["line_id", *shared], "claim_patients": ["row_id", *shared]}
+    return replay(spark, data_dir, sides, match_patients, output)

@@ -14,7 +14,7 @@ from dictdock.operators.screening import convertible, is_rejected
 from dictdock.operators.skew import first_per_key, last_per_key
 from dictdock.sinks.dictionary_store import DictionaryStore
 from dictdock.sinks.stores import LoadTable, ReplaceTable
-from dictdock.sources import dbf, xml
+from dictdock.sources import dbf, large, xml
 from dictdock.sources.xsd import Schemas, read_schemas
 from dictdock.streaming.runner import drain, replay
 from dictdock.workspace import staged
@@ -45,7 +45,7 @@ def ingest_packages(packages: DataFrame, schemas: Schemas, output: str) -> DataF
 def incremental_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the delivered packages into period-stamped dictionary tables and count what is stored."""
     job = partial(ingest_packages, schemas=read_schemas(spark, data_dir))
-    return replay(spark, data_dir, ["packages"], job, output)
+    return replay(spark, data_dir, {"packages": ["*"]}, job, output)
 
 
 def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataFrame:
@@ -58,14 +58,14 @@ def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataF
     sighting = [*_VERSION, "file_id", "file_name", "arrived_at", "status", "reason"]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        hashed = screening.screen_xml(batch, schemas).withColumn("sha256", F.sha2("content", 256))
-        with staged(hashed.select(*sighting, "content")) as screened:
+        hashed = screening.screen_xml(large.with_large(batch), schemas).withColumn("sha256", large.checksum())
+        with staged(hashed.drop("xml")) as screened:
             new = first_per_key(convertible(screened), _VERSION, ["file_id"])
             if seen.exists():
                 new = new.join(convertible(seen.read()).select(*_VERSION).distinct(), _VERSION, "left_anti")
             named = new.withColumn("names", without_repeats(xml_column_names(schemas)))
             flat = xml.read_records(named, schemas, [*_VERSION, "names"])
-            record = F.map_from_arrays("names", "cells").alias("record")
+            record = F.map_from_arrays("names", xml.cell_texts()).alias("record")
             # Records go first: a version counts as seen only once they are stored.
             records.append(flat.select(*_VERSION, "row_index", record), batch_id)
             seen.append(screened.select(*sighting), batch_id)
@@ -80,7 +80,7 @@ def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataF
 def stream_new_xml_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the loose XML files, converting only content that the sender has not delivered before."""
     job = partial(store_new_versions, schemas=read_schemas(spark, data_dir))
-    return replay(spark, data_dir, ["xml_files"], job, output)
+    return replay(spark, data_dir, {"xml_files": ["*"]}, job, output)
 
 
 def keep_current_tariffs(files: DataFrame, output: str) -> DataFrame:
@@ -90,7 +90,7 @@ def keep_current_tariffs(files: DataFrame, output: str) -> DataFrame:
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         screened = screening.screen_dbf(batch).withColumn("period", period_number("file_period"))
-        candidates = convertible(screened, TARIFF_TABLE).select("sender_id", *rank, "file_period", "dbf", "content")
+        candidates = convertible(screened, TARIFF_TABLE).drop("records")
         with staged(store.versions.newer(last_per_key(candidates, ["sender_id"], rank))) as newest:
             prices = dbf.read_typed(newest, TARIFF_COLUMNS, ["sender_id", "file_id", "file_period"])
             store.replace(prices, newest.select("sender_id", *rank))
@@ -101,4 +101,4 @@ def keep_current_tariffs(files: DataFrame, output: str) -> DataFrame:
 
 def stream_current_tariffs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the loose DBF files and return each sender's current price list."""
-    return replay(spark, data_dir, ["dbf_files"], keep_current_tariffs, output)
+    return replay(spark, data_dir, {"dbf_files": ["*"]}, keep_current_tariffs, output)

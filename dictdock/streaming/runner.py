@@ -3,24 +3,35 @@
 A job takes its input streams and an output folder, works off what has arrived and stops; started again, it
 carries on from ``<output>/checkpoint``. None of them sets a watermark, because a delivery counts however late
 it is. Their results depend neither on the order of reading nor on batch sizes or restarts.
+
+Inboxes and tables at rest are streamed through a *work list*: narrow rows that name files or ranges of rows. Only
+that list is written down. Each micro-batch fetches what its share of the list names, from where it lies.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from dictdock.operators.frames import halves
+from dictdock.operators.frames import small_frame
+from dictdock.operators.skew import widen
 from dictdock.sinks.stores import UpsertTable
-from dictdock.sources.tables import TABLE_SCHEMAS, read_table, table_path
-from dictdock.storage import exists, temporary_folder
-from dictdock.workspace import output_folder, run_together, shared_folder
+from dictdock.sources.expand import BATCH_BYTES, BATCH_ROWS, expand
+from dictdock.sources.folders import list_inbox, read_files
+from dictdock.sources.tables import TABLE_SCHEMAS, read_table
+from dictdock.storage import exists, open_file, qualify
+from dictdock.workspace import materialize, output_folder, run_together
 
 BATCH_FILES = 500
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+BATCH_ITEMS = 5000
+"""The most files, or row groups, that one micro-batch takes from a work list."""
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +39,14 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", BATCH_FILES).parquet(folder)
 
 
+def stream_inbox(spark: SparkSession, folder: str, id_column: str, output: str) -> DataFrame:
+    """An inbox as a stream. Its new or changed files, empty ones too, join the work list ``<output>/arrivals``."""
+    listed, arrivals = list_inbox(spark, folder, id_column), qualify(spark, f"{output}/arrivals")
+    known = spark.read.schema(listed.schema).parquet(arrivals) if exists(arrivals) else listed.limit(0)
+    work = _extend_work_list(listed.join(known, id_column, "left_anti"), arrivals).drop("size")
+    return read_files(work, folder, work.drop("path").columns)
+
+
 def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass each micro-batch that is waiting to ``handle``, which must tolerate seeing the last one again."""
     _writer(stream, output, handle).start().awaitTermination()
@@ -35,45 +54,81 @@ def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], Non
 
 def drain_totals(totals: DataFrame, output: str, table: UpsertTable) -> None:
     """Advance a streaming aggregation and upsert the groups that changed into ``table``."""
-    spark = totals.sparkSession
-    writer = _writer(totals, output, lambda changed, _batch_id: table.upsert(changed)).outputMode("update")
-    # Each shuffle partition gets a state store, and these are never merged. A query copies the setting as it starts.
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
-    query.awaitTermination()
+    writer = _writer(totals, output, lambda changed, _batch_id: table.upsert(changed))
+    writer.outputMode("update").start().awaitTermination()
 
 
 def replay(
-    spark: SparkSession, data_dir: str, names: Sequence[str], job: Callable[..., DataFrame], output: str | None
+    spark: SparkSession,
+    data_dir: str,
+    tables: Mapping[str, Sequence[str]],
+    job: Callable[..., DataFrame],
+    output: str | None,
 ) -> DataFrame:
-    """Run a streaming job over landing tables, into a new ``output`` folder, and return its result.
+    """Run a streaming job over the named columns of landing tables, into a new ``output`` folder.
 
-    Tables of many files are streamed where they lie. A small table would make just one batch, so it is fed
-    through an inbox instead: the job works off its earlier half, stops, and is restarted for the rest.
+    Whatever a table's size, the job first gets the earlier half of each of its files, stops, and is restarted for
+    the rest. Returns the job's final result.
     """
     output = output_folder(spark, "stream", output)
     if exists(f"{output}/checkpoint"):
         raise FileExistsError(f"{output} holds the progress of another stream, which a replay would count again")
-    tables = {name: read_table(spark, data_dir, name) for name in names}
-    inboxes = {name: table_path(data_dir, name) for name in names}
-    small = [name for name in names if len(tables[name].inputFiles()) <= BATCH_FILES]
-
-    def in_two_waves(rows: DataFrame) -> list[DataFrame]:
-        return halves(rows, F.unix_seconds("arrived_at" if "arrived_at" in rows.columns else "received_at"))
-
-    with temporary_folder(shared_folder(spark)) as folder:
-        inboxes |= {name: f"{folder}/{name}" for name in small}
-        waves = dict(zip(small, run_together(spark, (partial(in_two_waves, tables[name]) for name in small))))
-        for wave in range(2):
-            run_together(spark, (partial(waves[name][wave].write.parquet, inboxes[name], "append") for name in small))
-            result = job(*(stream_table(spark, inboxes[name], name) for name in names), output=output)
+    inputs = {name: read_table(spark, data_dir, name).select(*columns) for name, columns in tables.items()}
+    ranges = dict(zip(inputs, run_together(spark, (partial(_row_ranges, rows) for rows in inputs.values()))))
+
+    def stream(name: str, half: int) -> DataFrame:
+        work = _extend_work_list(ranges[name].where(F.col("half") == half), f"{output}/work/{name}")
+        return _read_ranges(work, inputs[name].schema)
+
+    for half in range(2):
+        result = job(*run_together(spark, (partial(stream, name, half) for name in inputs)), output=output)
     return result
 
 
+def _extend_work_list(items: DataFrame, folder: str) -> DataFrame:
+    """Append to a work list, in files of one batch each, and return the whole list as a stream."""
+    items.hint("rebalance").write.option("maxRecordsPerFile", BATCH_ITEMS).parquet(folder, "append")
+    return items.sparkSession.readStream.schema(items.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def _row_ranges(table: DataFrame) -> DataFrame:
+    """The part of each row group that lies in each ``half`` of its file. Only footers are read."""
+
+    def ranges(uri: str) -> Iterator[tuple]:
+        with open_file(uri) as file:
+            footer = pq.read_metadata(file)
+        to_middle = (footer.num_rows + 1) // 2
+        for group in range(footer.num_row_groups):
+            size = footer.row_group(group).num_rows
+            cuts = 0, min(max(to_middle, 0), size), size
+            yield from ((half, group, *cuts[half : half + 2]) for half in range(2) if cuts[half] < cuts[half + 1])
+            to_middle -= size
+
+    files = small_frame(table.sparkSession, ([unquote(uri)] for uri in table.inputFiles()), "uri string")
+    return materialize(expand(files, ranges, ["uri"], "half int, row_group int, start bigint, end bigint", ["uri"]))
+
+
+def _read_ranges(work: DataFrame, schema: StructType) -> DataFrame:
+    declared = to_arrow_schema(schema)
+
+    def rows_of(uri: str, row_group: int, start: int, end: int) -> Iterator[pa.RecordBatch]:
+        with open_file(uri) as file:
+            table = pq.ParquetFile(file)
+            group = table.metadata.row_group(row_group)
+            step = min(BATCH_ROWS, BATCH_BYTES * group.num_rows // group.total_byte_size + 1)
+            for rows in table.iter_batches(step, [row_group], declared.names, use_threads=False):
+                if start < rows.num_rows:
+                    yield rows[max(start, 0) : end].select(declared.names).cast(declared)
+                start, end = start - rows.num_rows, end - rows.num_rows
+                if end <= 0:
+                    return
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows for batch in batches for item in batch.to_pylist() for rows in rows_of(**item))
+
+    return widen(work.drop("half"), "uri", "row_group").mapInArrow(read, schema)
+
+
 def _writer(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     return writer.foreachBatch(handle).trigger(availableNow=True)

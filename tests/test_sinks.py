@@ -91,6 +91,15 @@ def test_a_micro_batch_is_appended_once(spark, rows, tmp_path):
     assert_same_rows(log.read(), INCOMING * 2)
 
 
+def test_what_a_load_reads_and_a_read_lists_does_not_grow_with_history(spark, rows, tmp_path):
+    store, index_sizes = ReplaceTable(spark, tmp_path, KEY), set()
+    for _ in range(4):
+        store.replace(rows(INCOMING))
+        index_sizes.add((tmp_path / "rows/_index.json").stat().st_size)
+    assert len(index_sizes) == 1
+    assert {file.split("/")[-2] for file in store.read().inputFiles() if "/rows/" in file} == {"load=4"}
+
+
 def test_an_upsert_keeps_the_highest_rank_and_compacts_itself(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr("dictdock.sinks.stores.LOADS_PER_COMPACTION", 3)
     latest = UpsertTable(spark, tmp_path, ["period"], rank=["update"])

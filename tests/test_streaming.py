@@ -81,7 +81,7 @@ def test_ingesting_zip_files_as_they_land(spark, tmp_path):
     resent = {"V0020125.dbf": dbf("ID:N2 NAME:C4", [(2, "two")]), "TMU0125.dbf": Damaged(b"lost")}
     write_tree(tmp_path / "in", {"7/NSI01251.zip": archive(first), "8/NSI01251.zip": archive(first)})
     cli.main(["ingest", *folders], spark)
-    write_tree(tmp_path / "in", {"7/again/NSI01251.zip": archive(resent), "8/again/NSI01251.zip": b"cut"})
+    write_tree(tmp_path / "in", {"7/again/NSI01251.zip": archive(resent), "8/again/NSI01251.zip": b""})
     cli.main(["ingest", *folders], spark)
 
     store, stamp = DictionaryStore(spark, tmp_path / "out/dictionaries"), ("25", "01", "1")
