@@ -1,74 +1,87 @@
 """Full validation of XML files against their schemas, as a join of elements with their declarations."""
 
-from collections.abc import Iterator
+from collections.abc import Mapping
+from dataclasses import astuple, replace
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JError
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.functions.columns import let
-from dictdock.functions.text import matches
-from dictdock.functions.values import FIXED_POINT, INTEGER, read_as
+from dictdock.functions.xsd_types import FACETS, FORMS, has_type, satisfies
 from dictdock.operators.frames import small_frame
-from dictdock.sources import xml
-from dictdock.sources.xsd import SPARK_TYPES, Declaration, Schemas
+from dictdock.sources import large, xml
+from dictdock.sources.xsd import Schemas
+from dictdock.sources.xsd_model import ANY_TYPE, Model, element_models
+from dictdock.sources.xsd_patterns import java_pattern
 
 WHOLE_FILE = -1
 """The ``element`` of a violation that concerns the file as a whole."""
 
-# The forms of XSD types that have no Spark type, or a wider range than theirs.
-TYPE_FORMS = {
-    "integer": INTEGER,
-    "decimal": FIXED_POINT,
-    "nonNegativeInteger": r"\+?[0-9]+",
-    "positiveInteger": r"\+?0*[1-9][0-9]*",
-    "gYear": "[0-9]{4}",
-    "gYearMonth": "[0-9]{4}-(0[1-9]|1[0-2])",
-}
+# Java matches a repeated group by recursion, so a longer text could exhaust the stack.
+_LONGEST_TEXT_FOR_GROUPS = 1000
+_REPEATED_GROUP = r"\)[*+{]"
 
+_CHILD = "struct<name:string, rank:int, min_occurs:bigint, max_occurs:bigint, choice:int, choice_required:boolean>"
 _DECLARATION = (
-    "table_name string, path string, max_occurs bigint, xsd_type string, facets map<string,array<string>>, "
-    "sequence array<string>, min_occurs array<bigint>"
+    "table_name string, path string, max_occurs bigint, xsd_type string, "
+    f"facets array<struct<kind:string, limits:array<string>>>, declared array<{_CHILD}>, is_mixed boolean, "
+    "unsupported array<string>"
 )
 
 
 def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
     """One row per violation in screened XML files: its ``element`` number, ``path``, ``rule`` and ``detail``.
 
-    The rules are ``undeclared``, ``order``, ``too_many``, ``too_few``, ``text``, ``type`` and ``restriction``,
-    or the status of a file that cannot be validated. As in conversion, names match in any case and namespace.
-    Nothing below an undeclared element is reported. Elements are never shuffled: each brings the list of its
-    children, and the declarations, which are no larger than the size-checked schemas, are broadcast.
+    The rules are ``undeclared``, ``order``, ``choice``, ``too_many``, ``too_few``, ``text``, ``type`` and
+    ``restriction``, or the status of a file that cannot be validated. ``unsupported`` says that the schema asks
+    something of an element that was not checked. As in conversion, names match in any case and namespace, and text is
+    stripped. Nothing below an undeclared element is reported. Elements are never shuffled: each brings the list of its
+    children, and the declarations, whose number the size of the schemas bounds, are broadcast.
     """
-    can_validate = F.col("xml.root").isNotNull()
-    refusal = F.when(~can_validate, F.struct("status", "reason"))
-    files = screened.withColumns({"content": F.when(can_validate, F.col("content")), "refusal": refusal})
+    spark = screened.sparkSession
+    models = {table: [_checkable(spark, own) for own in element_models(schemas[table].text)] for table in schemas}
+    has_model = F.col("table_name").isin([table for table in models if models[table]])
+    unreadable = F.struct(F.lit("bad_schema").alias("status"), F.lit("the schema cannot be read").alias("reason"))
+    refusal = F.when(F.col("xml.root").isNull(), F.struct("status", "reason")).when(~has_model, unreadable)
+    files = large.only_if(screened.withColumn("refusal", refusal), F.col("refusal").isNull())
     elements = xml.read_elements(files, ["file_id", "table_name", "refusal"]).fillna(WHOLE_FILE, "element")
-    declarations = F.broadcast(small_frame(screened.sparkSession, _declarations(schemas), _DECLARATION))
+    rows = ((table, *astuple(model)) for table in models for model in models[table])
+    declarations = F.broadcast(small_frame(spark, rows, _DECLARATION))
     matched = elements.join(declarations, ["table_name", "path"], "left").where("xsd_type IS NOT NULL OR element <= 0")
 
     # Most elements are plain text leaves or groups with exactly the declared children, and need no closer look.
-    as_declared = F.when(
-        F.col("sequence").isNull(), F.expr("xsd_type = 'string' AND facets IS NULL AND size(children) = 0")
-    ).otherwise(F.expr("children.name = sequence AND text = '' AND array_max(min_occurs) <= 1"))
-    doubtful = matched.where(~F.coalesce(as_declared, F.lit(False)) | F.expr("nth > max_occurs"))
-    findings = F.concat(_own_findings(), F.coalesce(_findings_among_children(), F.array()))
+    is_plain_leaf = F.expr("xsd_type = 'string' AND size(facets) = 0 AND size(children) = 0")
+    is_plain_group = F.expr(
+        "children.name = declared.name AND text = '' AND array_max(declared.min_occurs) <= 1 "
+        "AND array_max(declared.choice) IS NULL"
+    )
+    as_declared = F.when(F.col("declared").isNull(), is_plain_leaf).otherwise(is_plain_group)
+    is_plain = F.coalesce(as_declared, F.lit(False))
+    doubtful = matched.where(~is_plain | F.expr("nth > max_occurs OR size(unsupported) > 0"))
+    findings = F.concat(_own_findings(models), F.coalesce(_findings_among_children(), F.array()))
     return doubtful.select("file_id", "table_name", F.inline(F.array_compact(findings)))
 
 
-def _declarations(schemas: Schemas) -> Iterator[tuple]:
-    def rows(table: str, node: Declaration, prefix: str) -> Iterator[tuple]:
-        path = prefix + node.name.lower()
-        facets = {kind: [value for other, value in node.facets if other == kind] for kind, _ in node.facets}
-        children = {child.name.lower(): child for child in node.children or ()}
-        sequence = None if node.children is None else list(children)
-        min_occurs = [child.min_occurs for child in children.values()]
-        yield table, path, node.max_occurs, node.xsd_type, facets or None, sequence, min_occurs
-        for child in children.values():
-            yield from rows(table, child, f"{path}/")
-
-    for table, schema in schemas.items():
-        if schema.root:
-            yield from rows(table, schema.root, "")
+def _checkable(spark: SparkSession, model: Model) -> Model:
+    """The model with its patterns translated and tried, and all that cannot be checked named as unsupported."""
+    facets, unsupported = [], list(model.unsupported)
+    for kind, limits in model.facets:
+        try:
+            if kind == "pattern":
+                limits = [rf"\A(?:{'|'.join(map(java_pattern, limits))})\z"]
+                spark._jvm.java.util.regex.Pattern.compile(limits[0])
+        except (IllegalArgumentException, Py4JError, ValueError):
+            kind = "malformed pattern"
+        if kind in FACETS:
+            facets.append((kind, limits))
+        else:
+            unsupported.append(f"the facet {kind}")
+    if model.xsd_type not in FORMS:
+        unsupported.append(f"the type {model.xsd_type}")
+    xsd_type = model.xsd_type if model.xsd_type in FORMS else ANY_TYPE
+    return replace(model, xsd_type=xsd_type, facets=facets, unsupported=list(dict.fromkeys(unsupported)))
 
 
 def _finding(rule: Column | str, detail: Column | str, child: Column | None = None, at: Column | None = None) -> Column:
@@ -81,81 +94,70 @@ def _finding(rule: Column | str, detail: Column | str, child: Column | None = No
     )
 
 
-def _own_findings() -> Column:
-    text = F.col("text")
-    unmet = F.map_filter("facets", lambda kind, limits: ~_satisfies(text, kind, limits))
-    broken = F.array_join(F.map_keys(unmet), ", ")
+def _own_findings(models: Mapping[str, list[Model]]) -> Column:
+    text, xsd_type = F.col("text"), F.col("xsd_type")
+
+    def is_too_deep(facet: Column) -> Column:
+        repeats = (facet["kind"] == "pattern") & facet["limits"][0].rlike(_REPEATED_GROUP)
+        return (F.length(text) > _LONGEST_TEXT_FOR_GROUPS) & repeats
+
+    def is_broken(facet: Column) -> Column:
+        return F.when(~is_too_deep(facet), ~satisfies(text, xsd_type, facet["kind"], facet["limits"]))
+
+    def restriction(broken: Column) -> Column:
+        return F.when(broken != "", _finding("restriction", F.format_string("'%s' breaks %s", text, broken)))
+
+    is_of_type = has_type(text, xsd_type, {model.xsd_type for own in models.values() for model in own})
+    stray_text = F.when((text != "") & ~F.col("is_mixed"), _finding("text", "only elements are allowed here"))
     content = (
         F.when(F.col("refusal").isNotNull(), _finding(F.col("refusal.status"), F.col("refusal.reason")))
-        .when(F.col("xsd_type").isNull(), _finding("undeclared", "the schema has another root"))
-        .when(F.col("sequence").isNotNull(), F.when(text != "", _finding("text", "only elements are allowed here")))
-        .when(~_has_its_type(text), _finding("type", F.format_string("'%s' is not a valid %s", text, "xsd_type")))
-        .when(broken != "", _finding("restriction", F.format_string("'%s' breaks %s", text, broken)))
+        .when(xsd_type.isNull(), _finding("undeclared", "the schema has another root"))
+        .when(F.col("declared").isNotNull(), stray_text)
+        .when(~is_of_type, _finding("type", F.format_string("'%s' is not a valid %s", text, xsd_type)))
+        .otherwise(let(F.array_join(F.filter("facets", is_broken)["kind"], ", "), restriction))
     )
     excess = _finding("too_many", F.format_string("occurrence %d of at most %d", "nth", "max_occurs"))
-    return F.array(content, F.when(F.col("nth") > F.col("max_occurs"), excess))
+    unchecked = F.concat_ws(", ", "unsupported", F.when(F.exists("facets", is_too_deep), "a pattern on so long a text"))
+    unsupported = _finding("unsupported", F.concat(F.lit("not checked: "), unchecked))
+    return F.array(content, F.when(F.col("nth") > F.col("max_occurs"), excess), F.when(unchecked != "", unsupported))
 
 
 def _findings_among_children() -> Column:
-    sequence = F.coalesce("sequence", F.array())
+    declared = F.coalesce("declared", F.array().cast(f"array<{_CHILD}>"))
 
-    def position(run: Column) -> Column:
-        return F.array_position(sequence, run["name"])
+    def rank(run: Column) -> Column:
+        return F.get(declared, F.array_position(declared["name"], run["name"]).cast("int") - 1)["rank"]
 
     def undeclared(run: Column) -> Column:
         detail = F.format_string("%d not declared here", run["count"])
-        return F.when(position(run) == 0, _finding("undeclared", detail, run["name"], run["first"]))
+        return F.when(rank(run).isNull(), _finding("undeclared", detail, run["name"], run["first"]))
 
-    def misplaced(declared: Column) -> Column:
+    def misplaced(known: Column) -> Column:
         def check(run: Column, i: Column) -> Column:
-            before = F.get(declared, i - 1)
+            before = F.get(known, i - 1)
             detail = F.concat(F.lit("must come before "), before["name"])
-            return F.when(position(run) < position(before), _finding("order", detail, run["name"], run["first"]))
+            return F.when(rank(run) < rank(before), _finding("order", detail, run["name"], run["first"]))
 
-        return F.transform(declared, check)
+        return F.transform(known, check)
 
-    def too_few(name: Column, least: Column) -> Column:
-        runs = F.filter("children", lambda run: run["name"] == name)
+    def too_few(child: Column) -> Column:
+        runs = F.filter("children", lambda run: run["name"] == child["name"])
         found = F.aggregate(runs, F.lit(0).cast("bigint"), lambda total, run: total + run["count"])
-        return F.when(found < least, _finding("too_few", F.format_string("%d of at least %d", found, least), name))
+        detail = F.format_string("%d of at least %d", found, child["min_occurs"])
+        is_short = (found < child["min_occurs"]) & (child["choice"].isNull() | (found > 0))
+        return F.when(is_short, _finding("too_few", detail, child["name"]))
+
+    def bad_choice(child: Column, i: Column) -> Column:
+        names = F.filter(declared, lambda other: other["choice"] == child["choice"])["name"]
+        chosen = F.size(F.array_intersect(names, "children.name"))
+        detail = F.format_string("%d of %s instead of one", chosen, F.array_join(names, ", "))
+        is_wrong = (chosen > 1) | (child["choice_required"] & (chosen == 0))
+        return F.when((child["choice"] == i) & is_wrong, _finding("choice", detail))
 
     findings = F.concat(
         F.transform("children", undeclared),
-        let(F.filter("children", lambda run: position(run) > 0), misplaced),
-        F.zip_with(sequence, "min_occurs", too_few),
+        let(F.filter("children", lambda run: rank(run).isNotNull()), misplaced),
+        F.transform(declared, too_few),
+        F.transform(declared, bad_choice),
     )
-    return F.when(F.col("xsd_type").isNotNull(), findings)
-
-
-def _has_its_type(text: Column) -> Column:
-    checks = {name: read_as(text, data_type).isNotNull() for name, data_type in SPARK_TYPES.items()}
-    checks |= {name: matches(text, form) for name, form in TYPE_FORMS.items()}
-    checks["base64Binary"] |= text == ""
-    verdict = F.when(F.col("xsd_type") == "string", True)
-    for name, check in checks.items():
-        verdict = verdict.when(F.col("xsd_type") == name, check)
-    return verdict
-
-
-def _satisfies(text: Column, kind: Column, limits: Column) -> Column:
-    """Whether text meets one facet; null, which passes, for a facet that is not known."""
-    limit = limits[0]
-    size = limit.try_cast("int")
-    difference = F.signum(text.try_cast("double") - limit.try_cast("double"))
-    # Dates and times are not numbers, but their text sorts as they do.
-    side = F.coalesce(difference, F.when(text < limit, -1).when(text > limit, 1).otherwise(0))
-    fraction = F.regexp_extract(text, r"\.([0-9]*[1-9])", 1)
-    tests = {
-        "enumeration": F.array_contains(limits, text),
-        "pattern": F.regexp_like(text, F.concat(F.lit(r"\A(?:"), F.array_join(limits, "|"), F.lit(r")\z"))),
-        "length": F.length(text) == size,
-        "minLength": F.length(text) >= size,
-        "maxLength": F.length(text) <= size,
-        "minInclusive": side >= 0,
-        "minExclusive": side > 0,
-        "maxInclusive": side <= 0,
-        "maxExclusive": side < 0,
-        "totalDigits": F.length(F.regexp_extract(text, r"\A[+-]?0*([0-9]*)", 1)) + F.length(fraction) <= size,
-        "fractionDigits": F.length(fraction) <= size,
-    }
-    return F.coalesce(*(F.when(kind == name, test) for name, test in tests.items()))
+    return F.when(F.col("declared").isNotNull() | (F.col("xsd_type") != ANY_TYPE), findings)

@@ -106,3 +106,10 @@ def xml_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     schemas = read_schemas(spark, data_dir)
     return schema_violations(screening.screen_xml(read_for_parsing(spark, data_dir, "xml_files"), schemas), schemas)
+
+
+def xml_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``xml_schema_validation``, for the tables that have a tighter schema in ``strict_schemas``."""
+    schemas = read_schemas(spark, data_dir, "strict_schemas")
+    files = screening.screen_xml(read_for_parsing(spark, data_dir, "xml_files"), schemas)
+    return schema_violations(files.where(F.col("table_name").isin(list(schemas))), schemas)

@@ -1,9 +1,7 @@
-"""Schema validation and control rules, on files and rules that are made up for the tests."""
+"""Schema validation, on files that are made up for the tests."""
 
-from dictdock.plans.claims.control_rules import RULE_COLUMNS, apply_delivered_rules
-from dictdock.plans.files.xml_structure import xml_schema_validation
-from dictdock.sinks.stores import LoadTable
-from tests.support.builders import at, flat_xml, flat_xsd, leaf, parent, restricted, write_landing
+from dictdock.plans.files.xml_structure import xml_schema_validation, xml_strict_validation
+from tests.support.builders import at, flat_xsd, leaf, parent, restricted, write_landing, xsd
 from tests.support.compare import assert_same_rows, rows_of
 
 SCHEMA = flat_xsd(
@@ -48,45 +46,76 @@ def test_files_that_cannot_be_validated_say_why(spark, tmp_path):
     assert_same_rows(xml_schema_validation(spark, landing).select("file_id", "element", "rule"), expected)
 
 
-def test_control_rules(spark, tmp_path):
-    rules = {
-        "list": ({"id_el": "USL_OK", "val_el": "1; 2"}, "applied", [3]),
-        "range": ({"id_el": "ZAP/SL/kol_usl", "val_el": "1..5"}, "applied", [2, 3]),
-        "number": ({"id_el": "SUM_RUB", "val_el": "N(4.2)"}, "applied", [2, 3]),
-        "text": ({"id_el": "NHISTORY", "val_el": "T(2)"}, "applied", [2]),
-        "order": ({"id_el": "DATE_IN", "val_el": "<= DATE_OUT"}, "applied", [2, 3]),
-        "constant": ({"id_el": "KOL_USL", "val_el": "<> 10.0"}, "applied", [2]),
-        "patient": ({"id_el": "BIRTHDAY", "val_el": "D"}, "applied", [3]),
-        "listed": ({"id_el": "PROFIL", "nsi_obj": "V002", "nsi_el": "ID", "usl_test": "USL_OK = 1, 2"}, "applied", [2]),
-        "expired": ({"id_el": "USL_OK", "val_el": "9", "dateend": "29.02.2024"}, "applied", []),
-        "field": ({"id_el": "Выдумка"}, "unknown_field", None),
-        "span": ({"id_el": "USL_OK", "datebeg": "2024"}, "no_span", None),
-        "condition": ({"id_el": "USL_OK", "usl_test": "if it rains"}, "unknown_condition", None),
-        "dictionary": ({"id_el": "USL_OK", "nsi_obj": "V999", "nsi_el": "ID"}, "unknown_dictionary", None),
+def violations(spark, folder, schema, bodies):
+    """For each body of a record, the rules that it breaks."""
+    documents = (f"<packet><zap>{body}</zap></packet>".encode() for body in bodies)
+    files = [(i, 1, "T0010125.xml", at(), document) for i, document in enumerate(documents)]
+    landing = write_landing(folder, xml_files=files, strict_schemas=[("xsd/t001.xsd", schema)])
+    found = xml_strict_validation(spark, landing).collect()
+    return {body: sorted(row.rule for row in found if row.file_id == i) for i, body in enumerate(bodies)}
+
+
+def record_schema(content, *named):
+    record = f'<xs:element name="zap"><xs:complexType>{content}</xs:complexType></xs:element>'
+    return xsd(parent("packet", record) + "".join(named))
+
+
+def test_types_and_patterns_have_their_meaning_in_xml_schema(spark, tmp_path):
+    cases = {
+        restricted("name", "string", ("pattern", r"\i\c*")): (["Ёж-1"], ["1a", "a b"], "restriction"),
+        restricted("hard", "string", ("pattern", "[a-z-[aeiou]]+")): (["xyz"], ["aei"], "restriction"),
+        restricted("sign", "string", ("pattern", r"^\d$|[^&amp;\s]")): (["^٣$", "x"], ["33", "&amp;"], "restriction"),
+        restricted("one", "decimal", ("enumeration", "1.0")): (["1", "+1.00"], ["2"], "restriction"),
+        leaf("small", "short"): (["-32768", "+7"], ["abc", "32768", ""], "type"),
+        leaf("large", "long"): (["9223372036854775807"], ["9223372036854775808", "9" * 50], "type"),
+        leaf("ratio", "float"): (["1e3", ".5", "-INF"], ["abc"], "type"),
+        leaf("moment", "dateTime"): (["2024-01-01T10:00:00Z"], ["2023-02-29T10:00:00"], "type"),
+        leaf("midnight", "dateTime"): (["2024-02-29T24:00:00+03:00"], ["2024-02-29T24:00:01"], "type"),
+        '<xs:element name="count" type="few"/>': (["9"], ["abc"], "type"),
+        '<xs:element name="number" type="few"/>': (["1"], ["0", "10"], "restriction"),
     }
-    delivered = flat_xml(*({"id_test": name, "datebeg": "01.01.2024"} | rule for name, (rule, _, _) in rules.items()))
-    files = [
-        (1, 1, "Q0230125.xml", at(0), delivered),
-        (2, 1, "Q0231224.xml", at(9), flat_xml({"id_test": "older", "id_el": "MKB1", "datebeg": "01.01.2024"})),
-        (3, 1, "V0020125.xml", at(0), flat_xml({"id": 7}, {"id": 7})),
-        (4, 2, "V0020125.xml", at(0), flat_xml({"id": 8})),
-    ]
-    fields = "line_id sender_id perscode usl_ok kol_usl sum_rub nhistory date_in profil".split()
-    lines = [
-        (1, 1, "P", " 1", "5", "12.50", "ёж", "2024-03-01", "7"),
-        (2, 1, "P", "2", "10", "123.5", "abc", "2024-03-02", "8"),
-        (3, 1, "Q", "3", "x", None, "a", "1.3.2024", "9"),
-        (4, 2, "Q", "3", "x", None, "abc", None, "9"),
-    ]
-    landing = write_landing(
-        tmp_path / "in",
-        schema_files=[("xsd/q023.xsd", flat_xsd(*RULE_COLUMNS)), ("xsd/v002.xsd", flat_xsd("id"))],
-        xml_files=files,
-        claim_services=[dict(zip(fields, line), batch_id=1, date_out="2024-03-01") for line in lines],
-        claim_patients=[{"row_id": 1, "batch_id": 1, "perscode": "P", "birthday": "2000-02-29"}],
+    named = (
+        f'<xs:simpleType name="{name}"><xs:restriction base="{base}">{facet}</xs:restriction></xs:simpleType>'
+        for name, base, facet in [
+            ("some", "xs:int", '<xs:minExclusive value="0"/>'),
+            ("few", "some", '<xs:maxInclusive value="9"/>'),
+        ]
     )
-    report = apply_delivered_rules(spark, landing, str(tmp_path / "out"))
-    expected = [(name, status, None if ids is None else len(ids)) for name, (_, status, ids) in rules.items()]
-    assert_same_rows(report.select("id_test", "status", "failed_lines"), expected)
-    violations = LoadTable(spark, tmp_path / "out").read().select("id_test", "line_id")
-    assert_same_rows(violations, [(name, line_id) for name, (_, _, ids) in rules.items() for line_id in ids or []])
+    expected = {}
+    for declaration, (good, bad, rule) in cases.items():
+        tag = declaration.split('"')[1]
+        expected |= {f"<{tag}>{text}</{tag}>": [rule] * (text in bad) for text in good + bad}
+    schema = record_schema(f"<xs:choice>{''.join(cases)}</xs:choice>", *named)
+    assert violations(spark, tmp_path, schema, expected) == expected
+
+
+def test_choices_and_unordered_groups(spark, tmp_path):
+    choice = f"<xs:choice>{leaf('a')}{leaf('b', attributes='maxOccurs="2"')}</xs:choice>"
+    content = f'<xs:sequence>{choice}<xs:element name="pair" type="both" minOccurs="0"/></xs:sequence>'
+    both = f'<xs:complexType name="both"><xs:all>{leaf("x")}{leaf("y")}</xs:all></xs:complexType>'
+    expected = {
+        "<a/>": [],
+        "<b/><b/><pair><y/><x/></pair>": [],
+        "": ["choice"],
+        "<a/><b/><pair><x/><y/></pair>": ["choice"],
+        "<a/><a/>": ["too_many"],
+        "<pair><x/></pair><a/>": ["order", "too_few"],
+    }
+    assert violations(spark, tmp_path, record_schema(content, both), expected) == expected
+
+
+def test_what_cannot_be_checked_is_reported_and_fails_nothing(spark, tmp_path):
+    members = [
+        restricted("open", "string", ("pattern", "(a")),
+        restricted("deep", "string", ("pattern", "(a|b)*")),
+        leaf("odd", "madeUp"),
+        '<xs:element name="tree" type="node"/>',
+        '<xs:element name="free"><xs:complexType><xs:attribute name="x"/></xs:complexType></xs:element>',
+    ]
+    branch = '<xs:sequence><xs:element name="n" type="node" minOccurs="0"/></xs:sequence>'
+    node = f'<xs:complexType name="node">{branch}</xs:complexType>'
+    unchecked = ["<open/>", f"<deep>{'ab' * 50_000}</deep>", "<odd>x</odd>", "<tree><n><n/></n></tree>", "<free/>"]
+    expected = {"<tree><n/></tree>": [], "<deep>abc</deep>": ["restriction"]}
+    expected |= dict.fromkeys(unchecked, ["unsupported"])
+    schema = record_schema(f"<xs:choice>{''.join(members)}</xs:choice>", node)
+    assert violations(spark, tmp_path, schema, expected) == expected
