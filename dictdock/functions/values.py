@@ -18,6 +18,7 @@ ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 COMPACT_DATE = "(?!0000)(?<year>[0-9]{4})(?<month>[0-9]{2})(?<day>[0-9]{2})"
 DOTTED_DATE = r"(?<day>[0-9]{2})\.(?<month>[0-9]{2})\.(?!0000)(?<year>[0-9]{4})"
 
+_NUMBER_PARTS = r"\+?(-?)([0-9]+)\.?([0-9]*)[eE]?(.*)"
 _BASE64 = "(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 
 # Types whose text only has to have the right form for Spark's cast to do the rest.
@@ -76,23 +77,21 @@ def read_span(begin: Column | str, end: Column | str) -> Column:
 def decimal_text(text: Column, precision: Column, scale: Column) -> Column:
     """Read text as a decimal whose precision and scale vary by row, and print it with exactly that scale.
 
-    Most numbers already have that form. A cast needs a fixed type, so the others are counted in units of their
-    last decimal place, which limits them to 38 digits.
+    Most numbers already have that form. The others are rounded as strings of digits, so their length has no limit.
     """
 
-    def printed(units: Column) -> Column:
-        digits = F.abs(units).cast("string")
+    def printed(sign: Column, digits: Column) -> Column:
         padded = F.lpad(digits, F.greatest(F.length(digits), scale + 1), "0")
         point = F.when(scale > 0, ".").otherwise("")
         unsigned = F.concat(F.left(padded, F.length(padded) - scale), point, F.right(padded, scale))
-        return F.when(F.length(digits) <= precision, F.concat(F.when(units < 0, "-").otherwise(""), unsigned))
+        return F.when(F.length(digits) <= precision, F.concat(F.when(digits != "", sign).otherwise(""), unsigned))
 
     def rescaled(number: Column) -> Column:
-        parts = F.split(number, "[eE]")
-        exponent = F.coalesce(F.get(parts, 1), F.lit("0")).try_cast("decimal(30,0)") + scale
-        scaled = F.concat(F.get(parts, 0), F.lit("e"), exponent.cast("string"))
-        units = let(scaled, lambda value: _with_exponent(value, "decimal(38,0)"))
-        return F.when(matches(number, NUMBER), let(units, printed))
+        sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in range(1, 5))
+        shift = F.coalesce(exponent.try_cast("double"), F.lit(0)) + scale - F.length(fraction)
+        digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+        units = let(digits, lambda own: let(shift, lambda places: _shifted(own, places, precision)))
+        return F.when(matches(number, NUMBER), let(units, lambda own: printed(sign, own)))
 
     def standard(number: Column) -> Column:
         decimals = F.greatest(F.length(number) - F.instr(F.concat(number, F.lit(".")), "."), F.lit(0))
@@ -103,11 +102,34 @@ def decimal_text(text: Column, precision: Column, scale: Column) -> Column:
     return let(F.trim(text), standard)
 
 
+def exact_total(number: Column, scale: int) -> Column:
+    """The sum of numbers printed by ``decimal_text``, with up to 30 more decimals than ``scale``, rounded only once."""
+    parts, one = F.split(number, r"\."), F.lit("1" + "0" * 30).cast("decimal(38,0)")
+    fraction = F.rpad(F.coalesce(F.get(parts, 1), F.lit("")), scale + 30, "0")
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    units = F.try_sum(F.concat(parts[0], F.substring(fraction, 1, scale)).try_cast("decimal(38,0)"))
+    rest = F.try_sum(F.concat(sign, F.substring(fraction, scale + 1, 30)).cast("decimal(38,0)"))
+    remainder = F.pmod(rest, one)
+    floor = F.try_add(units, ((rest - remainder) / one).cast("bigint"))
+    rounded = F.try_add(floor, ((remainder * 2 > one) | ((remainder * 2 == one) & (floor >= 0))).cast("int"))
+    return F.concat(rounded.cast("string"), F.lit(f"e-{scale}")).try_cast(f"decimal(38,{scale})")
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
+def _shifted(digits: Column, places: Column, most: Column) -> Column:
+    """Digits times a power of ten, rounded half up, without leading zeros; null if far more than ``most`` remain."""
+    length = F.length(digits) + places
+    kept = F.concat(F.lit("0"), F.rpad(digits, length.cast("int"), "0"))
+    stem = F.rtrim(kept, F.lit("9"))
+    carried = F.concat(F.left(stem, F.length(stem) - 1), F.char(F.ascii(F.right(stem, F.lit(1))) + 1))
+    rounded = F.when(F.substring(digits, length.cast("int") + 1, 1) >= "5", F.rpad(carried, F.length(kept), "0"))
+    return F.when((digits == "") | (length < 0), "").when(length <= most, F.ltrim(rounded.otherwise(kept), F.lit("0")))
+
+
 def _with_exponent(value: Column, data_type: str) -> Column:
     # Extreme exponents are settled as doubles: a decimal cast refuses 0e999 and expands 1e-999999999.
     size = F.abs(value.try_cast("double"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dictdock.domain import COEFFICIENT_TABLE, TARIFF_TABLE
 from dictdock.functions.columns import with_computed
 from dictdock.functions.text import stripped
-from dictdock.functions.values import decimal_text, read_as
+from dictdock.functions.values import decimal_text, exact_total, read_as
 from dictdock.operators.casting import CAST_ERRORS, LOGICAL, MAX_PRECISION, Cast, cast_columns
 from dictdock.operators.definitions import LONGEST_SIZED_TEXT, strict_type
 from dictdock.operators.layouts import united_columns, united_layouts, upper_names, without_repeats
@@ -18,7 +18,7 @@ from dictdock.sources.csv import HEADER_ROW
 from dictdock.sources.dbf import find_field
 from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import read_schemas
-from dictdock.workspace import materialize, output_folder, staged, write_through
+from dictdock.workspace import materialize, output_folder, staged
 
 # The fields of the coefficient dictionary and their lenient types.
 COEFFICIENT_COLUMNS = {
@@ -44,16 +44,16 @@ def load_bundle_text_tables(spark: SparkSession, data_dir: str, output: str | No
     """Load the converted XML dictionaries into stamped all-text tables; return their rows, the header as row -1."""
     files = bundles.text_tables(read_table(spark, data_dir, "bundle_files"), list(read_schemas(spark, data_dir)))
     parsed = csv.read_rows(files.withColumn("names", upper_names(without_repeats("header"))), [*BUNDLE_TABLE, "names"])
-    rows = write_through(parsed, output_folder(spark, "bundle-rows"), ["table_name"])
 
     def text_field(name: Column) -> Column:
         zero = F.lit(0)
         return F.struct(name.alias("name"), F.lit("C").alias("type"), zero.alias("length"), zero.alias("decimal"))
 
-    headers = rows.where(F.col("row_index") == HEADER_ROW)
-    layouts = united_layouts(headers.withColumn("fields", F.transform(without_repeats("cells"), text_field)))
-    _write(rows, layouts, output_folder(spark, "text-tables", output), STAMPED)
-    return rows.select(*BUNDLE_TABLE, "row_index", "cells")
+    with staged_by_table(parsed) as rows:
+        headers = rows.where(F.col("row_index") == HEADER_ROW)
+        layouts = united_layouts(headers.withColumn("fields", F.transform(without_repeats("cells"), text_field)))
+        _write(rows, layouts, output_folder(spark, "text-tables", output), STAMPED)
+        return materialize(rows.select(*BUNDLE_TABLE, "row_index", "cells"))
 
 
 def judge_strictly(tables: DataFrame) -> DataFrame:
@@ -118,11 +118,16 @@ def load_bundle_typed_tables(spark: SparkSession, data_dir: str, output: str | N
 
 
 def cast_dbf_strict(spark: SparkSession, data_dir: str, table: str = TARIFF_TABLE) -> DataFrame:
-    """One converted dictionary of all bundles as a typed table, under the strict rules."""
+    """One converted dictionary of all bundles as a typed table, under the strict rules.
+
+    A bundle whose table they reject, such as one with a floating field, gets a single row -1 whose ``status`` says why.
+    """
     tables = judge_strictly(bundles.described_tables(_files_of(spark, data_dir, table)))
     layout = united_layouts(tables.where(F.col("status") == OK)).get(table, [])
-    columns = united_columns(layout, [*_ROW_KEY, CAST_ERRORS])
-    return _data_rows(read_strictly(tables)).select(*_ROW_KEY, *columns, CAST_ERRORS)
+    columns = united_columns(layout, [*_ROW_KEY, "status", CAST_ERRORS])
+    typed = _data_rows(read_strictly(tables)).select(*_ROW_KEY, F.lit(OK).alias("status"), *columns, CAST_ERRORS)
+    rejected = tables.where(F.col("status") != OK).withColumn("row_index", F.lit(HEADER_ROW))
+    return typed.unionByName(rejected.select(*_ROW_KEY, "status"), allowMissingColumns=True)
 
 
 def cast_dbf_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +166,7 @@ def _field_figures(rows: DataFrame) -> DataFrame:
         F.count_if(is_data).alias("n_rows"),
         F.count_if(is_data & value.isNull()).alias("n_null"),
         F.count_if(is_data & F.col("cell.failed")).alias("n_errors"),
-        F.try_sum(F.when(kind == "N", value.try_cast("decimal(38,8)"))).alias("total"),
+        exact_total(F.when(kind == "N", value), 8).alias("total"),
         F.max(F.when(kind == "D", value.try_cast("date"))).alias("last_date"),
     )
 

@@ -3,47 +3,94 @@
 Millions of small files are slow to list and open. Landed once in Parquet, they are scanned like any table.
 """
 
+import hashlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.functions.names import BUNDLE_PATTERN
 from dictdock.functions.text import captured
-from dictdock.sources import archives
-from dictdock.sources.folders import fetch_listed, list_files, list_inbox, read_files
-from dictdock.sources.tables import read_table, table_path
-from dictdock.storage import exists, qualify
-from dictdock.workspace import SMALL_ROW_GROUPS
-
-# The tables that hold files, and the columns that tell whether a file has been landed already.
-FILE_KEYS = {
-    "packages": ["delivery_id"],
-    "xml_files": ["file_id"],
-    "dbf_files": ["file_id"],
-    "schema_files": ["path"],
-    "bundle_files": ["sender_id", "bundle_name"],
-}
+from dictdock.operators.skew import last_per_key, widen
+from dictdock.sinks.stores import LoadTable
+from dictdock.sources import archives, large
+from dictdock.sources.expand import expand
+from dictdock.sources.folders import list_files, list_inbox, read_files
+from dictdock.sources.tables import CORRECTABLE, SUPERSEDED_FOLDER, read_editions, read_table, table_path
+from dictdock.storage import exists, open_file, qualify
+from dictdock.workspace import SMALL_ROW_GROUPS, STAGED_SIZE, staged
+
+# The tables that hold files, and the columns that tell one landed file from another.
+FILE_KEYS = {"packages": ["delivery_id"], "xml_files": ["file_id"], "dbf_files": ["file_id"], **CORRECTABLE}
+
+ROW_BYTES = 1900 << 20
+"""A Parquet value ends at 2 GiB. Larger files are converted and loaded straight from their folder instead."""
+
+_DIRECTORY_BYTES = 4 << 20
 
 
 def land_files(spark: SparkSession, folder: str, data_dir: str, table: str) -> DataFrame:
-    """Append the files below ``folder`` that ``table`` does not hold yet, and return the table.
+    """Add the files below ``folder`` that are new or changed to ``table``, and return the table.
 
-    Schemas are expected below ``xsd/`` and ``registry/``, and bundles as ZIP files below their sender's folder.
-    Files that were landed before are not fetched again.
+    Schemas are expected below ``xsd/`` and ``registry/``, and bundles as ZIP files below their sender's folder. A
+    changed one replaces its earlier edition whole. What cannot be landed is recorded, with the reason, in the table
+    ``<data_dir>/rejected``. Deliveries and bundles that were landed before are not fetched again.
     """
-    path = qualify(spark, table_path(data_dir, table))
+    path, keys = qualify(spark, table_path(data_dir, table)), FILE_KEYS[table]
+    landed = read_editions(spark, data_dir, table) if exists(path) else None
 
-    def new(listed: DataFrame) -> DataFrame:
-        return listed.join(read_table(spark, data_dir, table), FILE_KEYS[table], "anti") if exists(path) else listed
+    def new(offered: DataFrame, *versions: str) -> DataFrame:
+        if landed is None:
+            return offered
+        current = last_per_key(landed.select(*keys, "edition", "checksum"), keys, ["edition"])
+        return offered.join(current, [*keys, *versions], "left_anti")
 
     if table == "schema_files":
-        rows = read_files(new(list_files(spark, folder)), folder, ["path"])
-        rows = rows.withColumn("content", F.col("content").cast("string"))
+        files = read_files(list_files(spark, folder), folder, ["path"], ROW_BYTES)
+        rows = new(files.withColumn("checksum", large.checksum()), "checksum")
+        rows = rows.withColumns({"content": F.col("content").cast("string"), "origin": F.col("path")})
     elif table == "bundle_files":
-        name = captured("file_name", rf"({BUNDLE_PATTERN})\.zip", 1)
-        bundles = new(list_inbox(spark, folder, "file_id").withColumn("bundle_name", name).dropna())
-        entries = archives.unpack_stored(bundles, folder, FILE_KEYS[table], r"\A(csv|json)/")
-        rows = entries.selectExpr(*FILE_KEYS[table], "member_path AS path", "content").dropna()
+        bundles, kept = new(_bundles(spark, folder), "checksum"), [*keys, "checksum", "path"]
+        entries = archives.unpack_stored(bundles, folder, kept, r"\A(csv|json)/", row_bytes=ROW_BYTES)
+        entries = entries.withColumns({"origin": F.concat_ws("/", "path", "member_path"), "path": F.col("member_path")})
+        rows = entries.select(*keys, "path", "content", "checksum", "large", "error", "origin")
     else:
-        rows = fetch_listed(new(list_inbox(spark, folder, *FILE_KEYS[table])), folder)
-    rows.write.options(**SMALL_ROW_GROUPS).parquet(path, "append")
+        listed = new(list_inbox(spark, folder, *keys))
+        rows = read_files(listed, folder, listed.drop("size").columns, ROW_BYTES).withColumnRenamed("path", "origin")
+
+    too_large = F.when(F.col("large").isNotNull(), "the file is too large for a table")
+    reason = F.coalesce(too_large, F.col("error") if "error" in rows.columns else F.lit(None))
+    edition = (landed.agg(F.max("edition")).first()[0] if landed is not None else 0) or 0
+    with staged(rows.withColumn("reason", reason).drop("large", "error")) as fetched:
+        rejected = fetched.dropna(subset="reason").select(F.lit(table).alias("table"), "origin", "reason")
+        LoadTable(spark, f"{data_dir}/rejected").append(rejected)
+        accepted = fetched.dropna(subset="content").drop("origin", "reason", STAGED_SIZE)
+        accepted.withColumn("edition", F.lit(edition + 1)).write.options(**SMALL_ROW_GROUPS).parquet(path, "append")
+    if table in CORRECTABLE:
+        _mark_superseded(read_editions(spark, data_dir, table), keys, f"{path}/{SUPERSEDED_FOLDER}")
     return read_table(spark, data_dir, table)
+
+
+def _bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest file of each bundle, with a checksum of its end: the directory, which has every entry's own."""
+    uri = qualify(spark, folder)
+
+    def checksum(path: str, size: int) -> Iterator[tuple]:
+        with open_file(f"{uri}/{path}") as file:
+            file.seek(max(size - _DIRECTORY_BYTES, 0))
+            yield (hashlib.sha256(file.read()).hexdigest(),)
+
+    name = captured("file_name", rf"({BUNDLE_PATTERN})\.zip", 1)
+    named = list_inbox(spark, folder, "file_id").withColumn("bundle_name", name).dropna()
+    latest = last_per_key(named, CORRECTABLE["bundle_files"], ["arrived_at", "file_id"])
+    return expand(widen(latest, "path"), checksum, ["path", "size"], "checksum string", latest.columns)
+
+
+def _mark_superseded(landed: DataFrame, keys: list[str], path: str) -> None:
+    """List the editions that no longer count. They follow from the table itself, so a rerun completes a stopped run."""
+    editions = landed.select(*keys, "edition").distinct()
+    outdated = editions.subtract(last_per_key(editions, keys, ["edition"]))
+    if exists(path):
+        outdated = outdated.subtract(landed.sparkSession.read.schema(editions.schema).parquet(path))
+    if not outdated.isEmpty():
+        outdated.write.parquet(path, "append")

@@ -88,6 +88,9 @@ def cast_dbf_strict(data):
     loaded = [(key, fields, rows) for key, fields, rows in found if _strict_status(fields, rows) == "ok"]
     forms = group((item for _, fields, _ in loaded for item in enumerate(fields)), lambda item: item[1][0].upper())
     names = sorted(forms, key=lambda name: (min(forms[name])[0], name))
+    for key, fields, rows in found:
+        if (status := _strict_status(fields, rows)) != "ok":
+            yield *key, -1, status, *[None] * len(names), None
     for key, fields, rows in loaded:
         for index, texts in enumerate(zip(*(_column(rows, field[0]) for field in fields))):
             values = {field[0].upper(): to_type(text, _strict_type(field)) for field, text in zip(fields, texts)}
@@ -95,7 +98,7 @@ def cast_dbf_strict(data):
                 if value is not None and united_type([field for _, field in forms[name]]) == "string":
                     values[name] = str(value)
             errors = [field[0] for field, text in zip(fields, texts) if is_faulty(text, field, _strict_type(field))]
-            yield *key, index, *map(values.get, names), errors
+            yield *key, index, "ok", *map(values.get, names), errors
 
 
 def cast_dbf_lenient(data):

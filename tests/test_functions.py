@@ -60,7 +60,7 @@ def test_reading_numbers(spark, data_type, texts):
     assert evaluate(spark, values.read_as("x", data_type), texts) == [naive.to_type(t, data_type) for t in texts]
 
 
-@pytest.mark.parametrize(("precision", "scale"), [(1, 0), (10, 2), (5, 5), (19, 0), (38, 8)])
+@pytest.mark.parametrize(("precision", "scale"), [(1, 0), (10, 2), (5, 5), (19, 0), (38, 8), (45, 0), (90, 50)])
 @few_large_examples
 @given(many(numbers))
 def test_printing_decimals_of_any_size(spark, precision, scale, texts):
@@ -69,6 +69,27 @@ def test_printing_decimals_of_any_size(spark, precision, scale, texts):
     assert printed == [None if value is None else f"{value:f}" for value in expected]
 
 
+def test_numbers_longer_than_any_decimal_type_keep_their_digits(spark):
+    cases = {"+" + "1" * 40: "1" * 40, "-" + "9" * 40 + ".5": "-1" + "0" * 40, "9" * 45 + ".5": None}
+    cases["1e-999999999"] = "0"
+    assert evaluate(spark, values.decimal_text(F.col("x"), F.lit(45), F.lit(0)), cases) == list(cases.values())
+
+
+@pytest.mark.parametrize(
+    ("texts", "total"),
+    [
+        (["0.0000000040"] * 1000, "0.000004"),
+        (["-1.000000004", "-0.000000001"], "-1.00000001"),
+        (["1", "-0.000000005"], "1"),
+        (["9" * 29, "0.5", None], "9" * 29 + ".5"),
+        (["9" * 38, "9" * 38], None),
+    ],
+)
+def test_totals_are_rounded_only_once(spark, texts, total):
+    rows = spark.createDataFrame([(text,) for text in texts], "x string")
+    assert rows.agg(values.exact_total(F.col("x"), 8)).first()[0] == (total and Decimal(total))
+
+
 def test_halves_go_away_from_zero_and_wild_exponents_do_no_harm(spark):
     cases = {"100.005": "100.01", "-0.005": "-0.01", "0e999": "0", "1e-999999999": "0", "1e999999999": None}
     expected = [value and Decimal(value) for value in cases.values()]
