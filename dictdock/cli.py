@@ -1,8 +1,11 @@
 """The command line: ``python -m dictdock <command>``, or ``spark-submit dictdock/__main__.py <command>``."""
 
 import inspect
+import re
+import tomllib
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +15,16 @@ from dictdock.operators.screening import screen_stored_packages
 from dictdock.plans.files.convert import convert_dbf_folder, convert_xml_folder
 from dictdock.plans.landing import FILE_KEYS, land_files
 from dictdock.plans.packages.convert import convert_folder, convert_pending, write_manifests
+from dictdock.plans.packages.database import load_database as load_into_database
 from dictdock.plans.packages.load import load_dbf, load_xml
 from dictdock.session import build_session
+from dictdock.settings import PREFIX, SETTINGS
+from dictdock.sinks.jdbc import Database, private_database
 from dictdock.sources.descriptors import parse_descriptor
-from dictdock.sources.folders import list_inbox, read_inbox, stream_inbox
+from dictdock.sources.folders import list_inbox, read_inbox
 from dictdock.sources.xsd import folder_texts, read_schema_folder
 from dictdock.streaming.dictionaries import ingest_packages
+from dictdock.streaming.runner import stream_inbox
 
 _FOLDERS = {
     "inbox": "folder of delivered files, directly or below one numbered folder per sender",
@@ -54,9 +61,17 @@ def load_tables(spark: SparkSession, inbox: str, schemas: str, output: str) -> N
     print("DBF tables:", *load_dbf(packages, known, f"{output}/dbf")[0])
 
 
+def load_database(spark: SparkSession, inbox: str, schemas: str, output: str, database: Database | None = None) -> None:
+    """Load the dictionaries in ZIP packages into typed, period-stamped tables of a SQL database."""
+    packages, known = read_inbox(spark, inbox, "delivery_id"), read_schema_folder(spark, schemas)
+    figures = load_into_database(packages, known, database or private_database(spark), output)
+    figures.select("kind", "table_name", "n_rows").distinct().orderBy("kind", "table_name").show(1000)
+
+
 def ingest(spark: SparkSession, inbox: str, schemas: str, output: str) -> None:
     """Stream the packages that have arrived since the last run into the dictionary store."""
-    counts = ingest_packages(stream_inbox(spark, inbox, "delivery_id"), read_schema_folder(spark, schemas), output)
+    packages = stream_inbox(spark, inbox, "delivery_id", output)
+    counts = ingest_packages(packages, read_schema_folder(spark, schemas), output)
     counts.groupBy("table_name").sum("n_rows").orderBy("table_name").show(1000)
 
 
@@ -83,22 +98,31 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         for name, function in reports().items():
             print(f"{name:29} {inspect.getdoc(function).splitlines()[0].replace('``', '')}")
-    elif options.command == "land":
-        landed = land_files(spark or build_session(), options.folder, options.data_dir, options.table)
+        return
+    spark = spark or build_session()
+    for name in SETTINGS:
+        if getattr(options, name) is not None:
+            spark.conf.set(PREFIX + name, getattr(options, name))
+    if options.command == "land":
+        landed = land_files(spark, options.folder, options.data_dir, options.table)
         print(options.table, "now holds", landed.count(), "files")
     elif options.command == "report":
-        _report(spark or build_session(), options)
+        _report(spark, options)
     else:
-        options.job(spark or build_session(), *(getattr(options, name) for name in options.folders))
+        options.job(spark, *(getattr(options, name) for name in options.folders), **_connection(options.job, options))
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dictdock", description="Convert, audit and load deliveries of dictionaries.")
+    for name, (default, meaning) in SETTINGS.items():
+        flag = re.sub("[A-Z]", lambda capital: f"-{capital[0].lower()}", name)
+        parser.add_argument(f"--{flag}", dest=name, metavar="VALUE", help=f"{meaning} (default: {default or 'none'})")
+    parser.add_argument("--database", metavar="FILE", help="TOML file with a JDBC url and, optionally, [properties]")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     conversions = [convert_packages, convert_xml, convert_dbf, manifests, bundle_pending]
-    for job in (*conversions, load_tables, ingest, table_definitions):
+    for job in (*conversions, load_tables, load_database, ingest, table_definitions):
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        folders = list(inspect.signature(job).parameters)[1:]
+        folders = [name for name in inspect.signature(job).parameters if name in _FOLDERS]
         for name in folders:
             command.add_argument(name, help=_FOLDERS[name])
         command.set_defaults(job=job, folders=folders)
@@ -121,12 +145,22 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     function = reports()[options.name]
     if options.output and "output" not in inspect.signature(function).parameters:
         raise SystemExit(f"{options.name} writes nothing itself; use --save to keep its result.")
-    result = function(spark, options.data_dir, **({"output": options.output} if options.output else {}))
+    output = {"output": options.output} if options.output else {}
+    result = function(spark, options.data_dir, **output, **_connection(function, options))
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(truncate=40)
 
 
+def _connection(job: Callable, options: Namespace) -> dict[str, Database]:
+    """The job's ``database`` argument. Settings come from a file, so that no login shows in a list of processes."""
+    if not options.database:
+        return {}
+    if "database" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{job.__name__} uses no database.")
+    return {"database": Database(**tomllib.loads(Path(options.database).read_text(encoding="utf-8")))}
+
+
 def _show_statuses(outcomes: DataFrame) -> None:
     outcomes.groupBy("status").count().orderBy("status").show()

@@ -1,6 +1,7 @@
 """Overlaps in time, found by ordering and counting rather than by comparing all pairs of a key."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,13 +22,18 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str], id_column: str) -> D
 
     Spans include both ``first_day`` and ``last_day``; a null last day is open. In order of first day, a row
     overlaps exactly the rows that follow it up to the last one that begins by its end. Only those pairs are
-    produced, so the work is proportional to the result.
+    produced, so the work is proportional to the result. A key is never sorted whole: rows are numbered within
+    their first day, and running totals have one row per key and day.
     """
-    entry = F.struct(id_column, *SPAN).alias("a")
-    ends = rows.select(*keys, entry, F.posexplode(F.array(*SPAN)).alias("is_end", "day"))
-    sweep = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("day"), "is_end", f"a.{id_column}")
-    begun = ends.withColumn("begun", F.count_if(F.col("is_end") == 0).over(sweep))
-    ranked = materialize(begun.groupBy(*keys, "a").agg(F.min("begun").alias("rank"), F.max("begun").alias("reach")))
+    rows = materialize(rows.withColumn("end_day", F.coalesce("last_day", F.lit(date.max))))
+    ends = rows.select(*keys, F.posexplode(F.array("first_day", "end_day")).alias("is_end", "day"))
+    days = ends.groupBy(*keys, "day").agg(F.count_if(F.col("is_end") == 0).alias("begins"))
+    days = days.withColumn("begun", F.sum("begins").over(Window.partitionBy(*keys).orderBy("day")))
+    earlier = days.selectExpr(*keys, "day AS first_day", "begun - begins AS earlier")
+    reached = days.selectExpr(*keys, "day AS end_day", "begun AS reach")
+    counted = lookup(lookup(rows, earlier, [*keys, "first_day"]), reached, [*keys, "end_day"])
+    rank = F.col("earlier") + F.row_number().over(Window.partitionBy(*keys, "first_day").orderBy(id_column))
+    ranked = materialize(counted.select(*keys, F.struct(id_column, *SPAN).alias("a"), rank.alias("rank"), "reach"))
     leaders = widen(ranked.where("reach > rank"), *keys, "rank")
     partners = leaders.select(*keys, "a", F.expr("explode(sequence(rank + 1, reach)) AS rank"))
     return lookup(partners, ranked.select(*keys, "rank", F.col("a").alias("b")), [*keys, "rank"], "inner").drop("rank")
@@ -107,6 +113,15 @@ def coverage(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return days.select(*keys, "since", until.alias("until"), (F.sum("change").over(in_order) > 0).alias("covered"))
 
 
+def least_by_stretch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The covered stretches of ``coverage``, each with the least ``value`` among the rows whose spans hold it."""
+    spans = rows.groupBy(*keys, *SPAN).agg(F.min(value).alias(value))
+    day = F.date_from_unix_date("since")
+    holds = day.between(F.col("first_day"), F.coalesce("last_day", day))
+    held = lookup(coverage(spans, keys).where("covered"), spans, keys, "inner", holds)
+    return held.groupBy(*keys, "since", "until").agg(F.min(value).alias(value))
+
+
 def match_in_time(probes: DataFrame, events: DataFrame, keys: Sequence[str], within_hours: int) -> DataFrame:
     """Add to each probe the key's ``events`` whose ``time`` (in microseconds) is this near to its own.
 

@@ -2,7 +2,18 @@
 
 from itertools import combinations
 
-from tests.naive.values import edit_distance, field_type, group, is_faulty, release_order, strip, to_identifier, to_type
+from tests.naive.values import (
+    clean,
+    edit_distance,
+    field_type,
+    group,
+    is_faulty,
+    release_order,
+    strip,
+    to_identifier,
+    to_span,
+    to_type,
+)
 
 
 def cast_claim_services(data):
@@ -25,6 +36,35 @@ def load_registry_tables(data):
             yield table, ordinal, "ok", field[0], data_type.replace("logical", "boolean"), len(texts), nulls, errors
 
 
+def decode_claims(data):
+    def least(names):
+        return min(filter(None, (strip(clean(name)) for name in names)), default=None)
+
+    def release(row):
+        return row.sender_id, release_order(row.ot_per_y, row.ot_per_m, row.ot_per_n)
+
+    providers = group(data.rows("providers"), release)
+    diagnoses = group(data.rows("diagnoses"), lambda row: strip(row.mkb).upper() or None)
+    entries = group(data.rows("code_lists"), lambda row: (row.list_name, strip(row.code) or None))
+    lists = {"profil": "v002", "usl_ok": "v006", "vid_mp": "v008", "res_gosp": "v009", "ish_mov": "v012"}
+    for line in data.rows("claim_services"):
+        day, period = to_type(line.date_out, "date"), line.ot_per or ""
+        latest = release_order(period[2:], period[:2], "999")
+        in_force = [own for sender, own in providers if sender == line.sender_id and own and latest and own <= latest]
+        listed = providers[line.sender_id, max(in_force)] if in_force else []
+        titles = (
+            least(
+                entry.title
+                for entry in entries[name, strip(getattr(line, field))]
+                if day and (span := to_span(entry.datebeg, entry.dateend)) and span[0] <= day <= (span[1] or day)
+            )
+            for field, name in lists.items()
+        )
+        provider = least(p.name_lpu for p in listed if strip(p.code_lpu) == strip(line.code_lpu) != "")
+        diagnosis = least(row.diag_name for row in diagnoses[strip(line.mkb1).upper()])
+        yield line.line_id, line.sender_id, day, to_type(line.sum_rub, "decimal(10,2)"), provider, diagnosis, *titles
+
+
 def similar_provider_names(data):
     def release(row):
         return release_order(row.ot_per_y, row.ot_per_m, row.ot_per_n)

@@ -169,7 +169,10 @@ def reload_dictionary_tables(data):
 def period_stamp(data):
     for p in data.standing:
         for table, m in p.winners.items():
-            yield from ((p.delivery_id, table, i, row, *p.stamp) for i, row in enumerate(m.rows))
+            header = [name.lower() for name in m.header]
+            names = [f"{name} (column {i + 1})" if name in header[:i] else name for i, name in enumerate(header)]
+            for i, row in enumerate(m.rows):
+                yield p.delivery_id, table, i, names, [cell or "" for cell in row] if m.ext == "xml" else row, *p.stamp
 
 
 def load_xml_tables(data):
@@ -193,6 +196,32 @@ def load_dbf_tables(data):
             yield table, name, data_type, len(having), rows, rows - len(texts), len(distinct)
 
 
+def dictionary_database_load(data):
+    sql_types = {"double": "FLOAT", "timestamp_ntz": "DATETIME2", "boolean": "BIT", "binary": "VARBINARY(MAX)"}
+
+    def figures(files, data_type, values, length="MAX"):
+        sql_type = f"NVARCHAR({length})" if data_type == "string" else sql_types.get(data_type, data_type.upper())
+        rows, values = sum(m.count for _, m in files), [value for value in values if value is not None]
+        total = sum(values) if values and data_type.startswith(("int", "bigint", "decimal")) else None
+        longest = max(map(len, values)) if values and data_type == "string" else None
+        return sql_type, rows, len({p.key for p, m in files if m.count}), rows - len(values), total, longest
+
+    typed = [(p, m) for p, m in _winners(data, "dbf") if all(field[1] != "F" for field in m.dbf.fields)]
+    tables = group([*_winners(data, "xml"), *typed], lambda pair: (pair[1].ext, pair[1].table))
+    for (kind, table), files in tables.items():
+        if not any(m.count for _, m in files):
+            continue
+        for at, leaf in enumerate(data.schemas[table].leaves if kind == "xml" else []):
+            values = [to_type(row[at] or "", leaf.type) for _, m in files for row in m.rows]
+            yield kind, table, "_".join(leaf.steps), *figures(files, leaf.type, values)
+        for name in {name.upper() for _, m in files for name in m.header if kind == "dbf"}:
+            having = [(m, m.dbf.position(name)) for _, m in files if m.dbf.position(name) is not None]
+            fields = [m.dbf.fields[at] for m, at in having]
+            values = [to_type(row[at], united_type(fields)) for m, at in having for row in m.rows]
+            length = max(field[2] for field in fields) if {field[1] for field in fields} == {"C"} else "MAX"
+            yield kind, table, name, *figures(files, united_type(fields), values, length)
+
+
 def tariff_totals_by_period(data):
     records = [
         ((*p.stamp[1:3], strip(setting)), p.delivery_id, to_decimal(price, 10, 2))

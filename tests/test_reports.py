@@ -1,11 +1,14 @@
 """Every report that has one right answer against its SQL or its brute-force version, on built and sample data."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from fnmatch import fnmatchcase
+from pathlib import Path
 
 import pytest
 
 from dictdock.catalog import equivalent_sql, reports
-from dictdock.sources import sizes, xml
+from dictdock.sources import dbf_blocks, large, sizes, xml_pieces
 from dictdock.sources.tables import read_table
 from dictdock.streaming import runner
 from dictdock.workspace import materialize
@@ -14,6 +17,7 @@ from tests.support.builders import write_landing
 from tests.support.compare import assert_same_rows, run_sql
 
 BRUTE_FORCE = brute_force_versions()
+COLUMNS = tomllib.loads(Path(__file__).with_name("report_columns.toml").read_text())
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +47,12 @@ def test_report_equals_its_brute_force_version(landing, results, name):
     assert_same_rows(results[name].result(), expected)
 
 
+@pytest.mark.parametrize("name", sorted({*equivalent_sql(), *BRUTE_FORCE}))
+def test_report_has_its_published_columns(results, name):
+    columns = " ".join(map(":".join, results[name].result().dtypes))
+    assert fnmatchcase(columns, " ".join(COLUMNS[name].split()))
+
+
 @pytest.mark.parametrize(("name", "table_name"), [("csv_sink_quoted", "xml_files"), ("csv_sink_minimal", "dbf_files")])
 def test_every_loose_file_gets_its_outcome(landing, results, name, table_name):
     expected = [(f.file_id, f.status, f.count if f.status == "ok" else None) for f in getattr(landing, table_name)]
@@ -59,24 +69,34 @@ def test_every_loose_file_gets_its_outcome(landing, results, name, table_name):
         "dbf_scan",
         "convert_packages",
         "package_orphan_tariffs",
+        "archive_explode",
+        "package_manifest",
+        "bundle_sink",
+        "period_stamp",
+        "load_xml_tables",
+        "load_dbf_tables",
         "load_bundle_typed_tables",
         "cast_dbf_lenient",
     ],
 )
 def test_sharing_out_large_files_changes_no_result(spark, awkward, configure, monkeypatch, name):
-    monkeypatch.setattr(sizes, "LARGE_FILE_BYTES", 200)
+    monkeypatch.setattr(large, "LARGE_FILE_BYTES", 200)
     monkeypatch.setattr(sizes, "RECORDS_PER_SLICE", 3)
     monkeypatch.setattr("dictdock.plans.files.convert._MANY_ROWS", 5)
-    monkeypatch.setattr(xml, "PIECE_BYTES", 150)
+    for module in (large, xml_pieces, dbf_blocks):
+        monkeypatch.setattr(module, "PIECE_BYTES", 150)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     assert_same_rows(reports()[name](spark, awkward.folder), BRUTE_FORCE[name](awkward))
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward, monkeypatch, tmp_path):
-    monkeypatch.setattr(runner, "BATCH_FILES", 2)
-    read_table(spark, awkward.folder, "dbf_files").repartition(5).write.parquet(str(tmp_path / "dbf_files.parquet"))
+@pytest.mark.parametrize(("files", "batches"), [(1, 2), (3, 4)])
+def test_a_table_is_streamed_in_batches_without_a_copy(spark, awkward, monkeypatch, tmp_path, files, batches):
+    monkeypatch.setattr(runner, "BATCH_ITEMS", 2)
+    read_table(spark, awkward.folder, "dbf_files").repartition(files).write.parquet(f"{tmp_path}/dbf_files.parquet")
     name = "stream_current_tariffs"
-    assert_same_rows(reports()[name](spark, str(tmp_path)), BRUTE_FORCE[name](awkward))
+    assert_same_rows(reports()[name](spark, str(tmp_path), f"{tmp_path}/out"), BRUTE_FORCE[name](awkward))
+    assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]*"))) == batches
+    assert spark.read.parquet(f"{tmp_path}/out/work/dbf_files").count() == 2 * files
 
 
 @pytest.mark.parametrize(
