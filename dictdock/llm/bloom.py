@@ -12,9 +12,9 @@ import numpy as np
 from dictdock.llm.arrays import mix, ranges
 from dictdock.llm.parcels import bucket_of
 
-# These give a false-positive rate of about 1%.
+# An entry sets three bits in each of two words, which keeps memory accesses few. About 1% of probes err.
 BITS_PER_ENTRY = 10
-PROBES = 5
+WORDS_PER_ENTRY = 2
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -28,36 +28,42 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
 
 
 def build_segment(keys: np.ndarray, levels: np.ndarray) -> bytes:
-    """The bits for the keys of one bucket, sized to hold them."""
-    entries = _entries(np.repeat(keys, levels), ranges(np.ones(len(keys), np.int64), levels).view(np.uint64))
-    bits = np.zeros((len(entries) * BITS_PER_ENTRY // 8 + 8) * 8, bool)
-    for probe in range(PROBES):
-        bits[_bit(entries, probe, np.uint64(len(bits)))] = True
-    return np.packbits(bits, bitorder="little").tobytes()
-
-
-def read_levels(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-    """The level of each key, up to a ceiling that it is known not to exceed. ``offsets`` bound the segments."""
-    segment = bucket_of(keys, len(offsets) - 1)
-    starts, sizes = offsets[segment] * 8, (np.diff(offsets) * 8).astype(np.uint64)[segment]
+    """The 64-bit words for the keys of one bucket, as many as they need."""
+    entries = _entries(np.repeat(keys, levels), ranges(np.ones(len(keys), np.int64), levels))
+    words = np.zeros(len(entries) * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    for _ in range(WORDS_PER_ENTRY):
+        entries = mix(entries)
+        np.bitwise_or.at(words, *_probe(entries, np.uint64(len(words))))
+    return words.tobytes()
+
+
+def read_levels(words: np.ndarray, segments: np.ndarray, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+    """The level of each key, up to a ceiling that it is known not to exceed.
+
+    ``segments`` has the first word and the number of words of each bucket's segment.
+    """
+    starts, sizes = segments.T[:, bucket_of(keys, len(segments))]
     levels, asking = np.zeros(len(keys), np.int64), np.flatnonzero(ceilings)
     level = 0
     while len(asking):
         level += 1
-        entries = _entries(keys[asking], np.full(1, level, np.uint64))
-        for probe in range(PROBES):
-            bit = starts[asking] + _bit(entries, probe, sizes[asking])
-            is_set = np.flatnonzero(data[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-            asking, entries = asking[is_set], entries[is_set]
+        entries = _entries(keys[asking], np.array([level]))
+        for _ in range(WORDS_PER_ENTRY):
+            entries = mix(entries)
+            place, bits = _probe(entries, sizes[asking].view(np.uint64))
+            present = np.flatnonzero(words[starts[asking] + place] & bits == bits)
+            asking, entries = asking[present], entries[present]
         levels[asking] = level
         asking = asking[ceilings[asking] > level]
     return levels
 
 
 def _entries(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    return mix(keys ^ mix(levels))
+    return keys ^ mix(levels)
 
 
-def _bit(entries: np.ndarray, probe: int, sizes: np.ndarray) -> np.ndarray:
-    """Double hashing: the entry's high half plus a multiple of its low half, scaled to the segment."""
-    return (((entries + (entries << 32) * np.uint64(probe)) >> 32) * sizes >> 32).view(np.int64)
+def _probe(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A word of the segment, from the high half of a hash, and three of its bits, from the low half."""
+    one = np.uint64(1)
+    bits = one << (hashes & 63) | one << (hashes >> 6 & 63) | one << (hashes >> 12 & 63)
+    return ((hashes >> 32) * sizes >> 32).view(np.int64), bits

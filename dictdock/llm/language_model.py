@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dictdock.llm import bloom
-from dictdock.llm.arrays import HashSet, bounds_of, mix, row_sums, run_bounds
+from dictdock.llm.arrays import HashSet, mix, row_sums, run_bounds
 from dictdock.llm.batches import Annotator, annotate, flat, lists, text_slices, whole_text
 from dictdock.llm.parcels import bucket_count, bucket_of, pack
 from dictdock.llm.scratch import scratch_tables
@@ -33,10 +33,12 @@ ADDED_COUNT = 0.1
 _END = np.uint64(0)
 _BYTES_PER_TOKEN = 6
 _COUNTING_SLICE_BYTES = 8 << 20
+_GATHERING_STEPS = 16
 _PARTIAL_COUNTS = "bucket long, keys array<long>, counts array<long>, n int"
 _COUNTS = "n int, bucket long, keys array<long>, counts array<long>, total long, by_level array<long>"
 _SCORES = "n_tokens long, n_known long, log_counts double, score double, rare_words array<long>"
 
+type Filter = tuple[np.ndarray, np.ndarray]
 type Levels = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -99,7 +101,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, context_weight: float
 
     ``score`` is the model's log10 probability of the whole text. After a known context, each order's relative
     frequency gets ``context_weight`` and the orders below it the rest. ``base_score`` is the same under exact unigram
-    counts, each raised by ``ADDED_COUNT`` with room for one unknown word. ``n_known`` counts the tokens seen in training.
+    counts, each raised by ``ADDED_COUNT`` with room for one unknown word. ``n_known`` counts tokens seen in training.
 
     A null or empty text is one end token. Under a model of no text, every token is that unknown word, and both scores
     are 0. Each row is scored alone, and its id only carried along, null or repeated. Other columns are ignored.
@@ -188,8 +190,8 @@ def _lowest_level(sizes: list[tuple[int, float]], limit: int) -> int:
     return next((level + 1 for (level, _), total in zip(sizes, totals) if total > limit), 1)
 
 
-def _build_filters(counts: DataFrame, order: int, buckets: int, from_level: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the bytes of its filter and the offsets of its segments."""
+def _build_filters(counts: DataFrame, order: int, buckets: int, from_level: int) -> list[Filter]:
+    """Build the segments in tasks and gather them a few at a time, so that their bytes are held only once."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
@@ -198,12 +200,13 @@ def _build_filters(counts: DataFrame, order: int, buckets: int, from_level: int)
             yield row.select(["n", "bucket"]).append_column("bits", pa.array([segment]))
 
     built = counts.select("n", "bucket", "keys", "counts").mapInArrow(build, "n int, bucket long, bits binary")
-    segments = {(n, bucket): bits for n, bucket, bits in built.collect()}
-    filters = []
-    for n in range(1, order + 1):
-        own = [segments.pop((n, bucket), b"\0") for bucket in range(buckets)]
-        filters.append((np.frombuffer(b"".join(own), np.uint8), bounds_of([len(bits) for bits in own])))
-    return filters
+    # A bucket without n-grams points at the first word, which stays empty.
+    data, segments = bytearray(8), np.tile([0, 1], (order, buckets, 1))
+    for n, bucket, bits in built.repartition(_GATHERING_STEPS).toLocalIterator():
+        segments[n - 1, bucket] = len(data) // 8, len(bits) // 8
+        data += bits
+    words = np.frombuffer(data, np.uint64)
+    return [(words, own) for own in segments]
 
 
 def _common_words(counts: DataFrame, from_level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,7 +217,7 @@ def _common_words(counts: DataFrame, from_level: int) -> tuple[np.ndarray, np.nd
     return keys[by_key], table["counts"].to_numpy()[by_key]
 
 
-def _reader(filters: list[tuple[np.ndarray, np.ndarray]], filter_level: int, batch: pa.RecordBatch) -> Levels:
+def _reader(filters: list[Filter], filter_level: int, batch: pa.RecordBatch) -> Levels:
     """Reads levels from the filters, and those too low for them from the counts ``fetched`` with the batch."""
     if filter_level == 1:
         return lambda n, keys, ceilings: bloom.read_levels(*filters[n - 1], keys, ceilings)

@@ -49,8 +49,8 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     rng = np.random.default_rng(0)
     keys, levels = rng.integers(0, 2**64, 40_000, np.uint64), bloom.quantise(rng.zipf(2, 40_000))
     levels[20_000:] = 0
-    segment = np.frombuffer(bloom.build_segment(keys, levels), np.uint8)
-    excess = bloom.read_levels(segment, np.array([0, len(segment)]), keys, np.full(len(keys), 63)) - levels
+    segment = np.frombuffer(bloom.build_segment(keys, levels), np.uint64)
+    excess = bloom.read_levels(segment, np.array([[0, len(segment)]]), keys, np.full(len(keys), 63)) - levels
     assert excess.min() == 0 and np.mean(excess > 0) < 0.015 and np.mean(excess > 1) < 0.001
 
 
@@ -58,7 +58,8 @@ def test_levels_are_never_too_low_and_seldom_too_high():
 def test_scores_follow_exact_tables_whether_or_not_all_is_broadcast(spark, limits):
     rng = random.Random(0)
     texts = [" ".join(invent_words(rng, rng.randint(0, 150))) for _ in range(300)]
-    model, plain = train_language_model(documents(spark, enumerate(texts[:250])), 3, **limits), PlainModel(texts[:250], 3)
+    model = train_language_model(documents(spark, enumerate(texts[:250])), 3, **limits)
+    plain = PlainModel(texts[:250], 3)
     assert (model.filter_level > 1, model.word_level > 1) == (bool(limits), bool(limits))
     rows = score_documents(documents(spark, enumerate(texts)), model).sort("doc_id").collect()
     for row, text in zip(rows, texts, strict=True):
@@ -69,7 +70,8 @@ def test_scores_follow_exact_tables_whether_or_not_all_is_broadcast(spark, limit
 
 def test_word_order_matters_to_the_model_but_not_to_the_yardstick(spark):
     model = train_language_model(documents(spark, [(i, "one two three four five") for i in range(9)]))
-    fluent, jumbled = score_documents(documents(spark, [(1, "one two three"), (2, "three two one")]), model).sort("doc_id").collect()
+    docs = documents(spark, [(1, "one two three"), (2, "three two one")])
+    fluent, jumbled = score_documents(docs, model).sort("doc_id").collect()
     assert fluent.base_score == pytest.approx(jumbled.base_score)
     assert fluent.score > jumbled.score + 1
 
