@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dictdock.llm.arrays import HashSet, bounds_of, mix, row_numbers, row_sums, run_bounds
+from dictdock.llm.arrays import HashSet, bounds_of, mix, row_numbers, run_bounds
 from dictdock.llm.batches import Annotator, annotate, lists, whole_text
 from dictdock.llm.license_templates import DECOYS, TEMPLATES
-from dictdock.llm.logistic import SparseRows, fit_logistic, softmax
+from dictdock.llm.logistic import SparseRows, fit_logistic, hash_sample, softmax
 from dictdock.llm.words import chain, folded_words
 
 UNKNOWN = "unknown"
@@ -28,7 +28,7 @@ PARAGRAPH_BREAK = r"\n(?![ \t#*/]*+\p{Ll})"
 
 _VARIANTS_PER_TEMPLATE = 24
 _LONGEST_EXAMPLE = 4000
-_NOTICES = "notices array<struct<paragraph:int, family:string, probability:double, similarity:double, confirmed:boolean>>"
+_NOTICE = "struct<paragraph:int, family:string, probability:double, similarity:double, confirmed:boolean>"
 
 
 class LicenseModel(NamedTuple):
@@ -66,11 +66,13 @@ def train_license_model(
     sample = _sample_paragraphs(docs, max_examples, seed)
     is_ordinary = _features(sample, ngrams).times(shares).max(axis=1) < 0.5
     examples = _examples(wordings, sample.filter(is_ordinary).to_pylist(), random.Random(seed))
-    fitted, held_out = (_labelled(part, ngrams) for part in (examples[len(examples) // 4 :], examples[: len(examples) // 4]))
+    quarter = len(examples) // 4
+    fitted, held_out = _labelled(examples[quarter:], ngrams), _labelled(examples[:quarter], ngrams)
     weights, bias = fit_logistic(*fitted, (len(ngrams.hashes), len(families) + 1), ridge=0.2, steps=100)
     sharpness, shift = _calibration(held_out[0].times(weights) + bias, held_out[1])
     template_families = np.array([number for _, number in wordings])
-    return LicenseModel(families, ngrams.hashes, weights * sharpness, bias * sharpness + shift, shares, template_families)
+    weights, bias = weights * sharpness, bias * sharpness + shift
+    return LicenseModel(families, ngrams.hashes, weights, bias, shares, template_families)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.7) -> DataFrame:
@@ -90,7 +92,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
         ngrams = HashSet(own.ngrams)
         return lambda batch: {"notices": _notices(batch["paragraphs"], own, ngrams, min_similarity)}
 
-    scanned = annotate(docs, prepare, _NOTICES, paragraphs().alias("paragraphs"))
+    scanned = annotate(docs, prepare, f"notices array<{_NOTICE}>", paragraphs().alias("paragraphs"))
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(confirmed["family"])))
 
@@ -132,8 +134,8 @@ def _features(texts: pa.Array, ngrams: HashSet) -> SparseRows:
 
 
 def _sample_paragraphs(docs: DataFrame, most: int, seed: int) -> pa.Array:
-    ticket = F.xxhash64(F.lit(seed), "doc_id", "text")
-    picked = docs.select("text", ticket.alias("ticket")).sort("ticket").limit(most)
+    tickets = docs.select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket"))
+    picked = hash_sample(tickets, F.col("ticket"), most)
     picked = picked.select(F.get(paragraphs(), F.pmod("ticket", F.size(paragraphs())).cast("int")).alias("text"))
     texts = {row.text for row in picked.where(F.length("text") <= _LONGEST_EXAMPLE).collect()}
     return pa.array(sorted(texts), pa.string())

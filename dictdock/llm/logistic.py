@@ -3,6 +3,8 @@
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dictdock.llm.arrays import row_numbers, row_sums
 
@@ -25,6 +27,15 @@ class SparseRows(NamedTuple):
         return SparseRows(bounds, row_numbers(self.bounds)[order], self.values[order])
 
 
+def hash_sample(rows: DataFrame, ticket: Column, most: int) -> DataFrame:
+    """At most ``most`` rows, those with the least 64-bit hash ``ticket``, whatever their layout.
+
+    Only rows in the range where those can be expected compete. Otherwise every task would send its own ``most``.
+    """
+    share = (2 * most + 100) / max(rows.count(), 1)
+    return rows.where(ticket / F.lit(2.0**64) + 0.5 <= share).sort(ticket).limit(most)
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Class probabilities. Class 0 is the default one: its logit is always 0, and is not part of ``logits``."""
     full = np.pad(logits, ((0, 0), (1, 0)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dictdock.llm.arrays import bounds_of, row_numbers
 from dictdock.llm.batches import Annotator, annotate, flat, lists
 from dictdock.llm.deobfuscation import Decoder, character_model, restore_texts
-from dictdock.llm.logistic import SparseRows, fit_logistic, softmax
+from dictdock.llm.logistic import SparseRows, fit_logistic, hash_sample, softmax
 from dictdock.llm.scratch import scratch_tables
 
 TOXIC_FROM = 0.3
@@ -26,7 +26,7 @@ WORD_END = "$"
 
 _STEM_LENGTHS = range(3, 13)
 _MIN_PRECISION = 0.6
-_MIN_DOCUMENTS = 2
+_MIN_USES = 2
 _RIDGE, _LASSO = 0.1, 0.1
 
 # A term's evidence is its count over the root of the text's length. A stray hit in a long text thus says little, and
@@ -44,7 +44,9 @@ class ToxicityModel:
     bias: np.ndarray
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_terms: int = 5000) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_terms: int = 5000
+) -> ToxicityModel:
     """Count the character model over all ``docs``, and fit the classifier to ``labels`` (``doc_id``, ``toxic``).
 
     The classifier sees the whole texts of at most ``max_examples`` documents of each class, picked by hash, and its
@@ -59,9 +61,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 4000,
         labelled = keep(labelled.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
         available = Counter(dict(labelled.groupBy("toxic").count().collect()))
         clean_rate, toxic_rate = (min(1.0, max_examples / max(available[label], 1)) for label in (0, 1))
-        clean, toxic = (
-            labelled.where(F.col("toxic") == label).sort(F.xxhash64("doc_id")).limit(max_examples) for label in (0, 1)
-        )
+        classes = (labelled.where(F.col("toxic") == label) for label in (0, 1))
+        clean, toxic = (hash_sample(members, F.xxhash64("doc_id"), max_examples) for members in classes)
         texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
         texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
         examples = keep(restore_texts(texts, costs).select("doc_id", "toxic", F.col("restored").alias("text")))
@@ -118,7 +119,7 @@ def _candidate_terms(examples: DataFrame, clean_weight: float, max_terms: int) -
     by_term = by_word.withColumn("term", term).groupBy("term")
     by_term = by_term.agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
     precise = F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean") * clean_weight)
-    best = by_term.where(precise & (F.col("uses") >= _MIN_DOCUMENTS)).sort(F.desc("toxic"), "term").limit(max_terms)
+    best = by_term.where(precise & (F.col("uses") >= _MIN_USES)).sort(F.desc("toxic"), "term").limit(max_terms)
     return [row.term for row in best.select("term").collect()]
 
 
@@ -145,7 +146,8 @@ class _Lexicon:
         self._automaton = ahocorasick.Automaton()
         for number, term in enumerate(terms):
             letters = term.removesuffix(WORD_END)
-            self._automaton.add_word(letters, [*self._automaton.get(letters, []), (number, len(letters), letters != term)])
+            entry = number, len(letters), letters != term
+            self._automaton.add_word(letters, [*self._automaton.get(letters, []), entry])
         self._automaton.make_automaton()
 
     def evidence(self, texts: Sequence[str]) -> SparseRows:
