@@ -147,7 +147,8 @@ def _block_entries(sets: DataFrame, threshold: Fraction, boundary: int) -> DataF
     lists = entries(reachable.withColumn("first", F.explode("firsts")), first.elements, first.rests, n >= boundary)
 
     # Both shingles may lie in one element. So does the only one of sets so small that one suffices.
-    subsets = sets.where(n < boundary).withColumn("first", F.explode("firsts")).withColumn("second", F.explode("seconds"))
+    light = sets.where(n < boundary)
+    subsets = light.withColumn("first", F.explode("firsts")).withColumn("second", F.explode("seconds"))
     within_one = (second.rests == first.rests) & ((first.weights > 1) | _suffices(F.lit(1), threshold))
     subsets = subsets.where((second.rests < first.rests) | within_one)
     rest = F.least(first.rests, second.rests + 1)

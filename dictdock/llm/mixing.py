@@ -39,7 +39,7 @@ def word_count() -> Column:
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: in the order of their names, null last, they take those of ``cycle`` in turn."""
+    """A ``weight`` for each ``source``. In order of name, null last, they take those of ``cycle`` in turn."""
     with scratch_tables(docs.sparkSession) as keep:
         ranked = sorted_totals(docs.select("source").distinct(), [F.asc_nulls_last("source")], keep, rank=F.lit(1))
         weight = F.lit([float(value) for value in cycle])[((F.col("rank") - 1) % len(cycle)).cast("int")]

@@ -51,7 +51,8 @@ class HammingIndex:
             keys = _keys(prints[first : first + 4096], groups[first : first + 4096], self._probe_masks)
             hits, places = self._keys.find(keys.ravel())
             sizes = self._bounds[places + 1] - self._bounds[places]
-            probe, entry = np.repeat(first + hits // keys.shape[1], sizes), self._entries[ranges(self._bounds[places], sizes)]
+            probe = np.repeat(first + hits // keys.shape[1], sizes)
+            entry = self._entries[ranges(self._bounds[places], sizes)]
             near = np.bitwise_count(prints[probe] ^ self._prints[entry]) <= self._radius
             near &= groups[probe] == self._groups[entry]
             pairs.append(np.unique(probe[near] << 32 | entry[near]))

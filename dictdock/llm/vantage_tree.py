@@ -22,8 +22,8 @@ _PAIRS_AT_ONCE = 1 << 14
 class Tree(NamedTuple):
     """Points in tree order. Node ``i`` has the children ``2i + 1`` and ``2i + 2``.
 
-    ``vantages`` has the vantage point of each inner node, on the unit sphere. ``shells`` has for each node the least and
-    greatest distance of its points from its parent's vantage point.
+    ``vantages`` has the vantage point of each inner node, on the unit sphere. ``shells`` has for each node the least
+    and greatest distance of its points from its parent's vantage point.
     """
 
     ids: np.ndarray
@@ -81,7 +81,8 @@ class Search:
             return
         distances = _distances(self._directions[active] @ self._tree.vantages[node, :-1])
         middle, is_inside = start + (end - start) // 2, distances <= self._tree.shells[2 * node + 1, 1]
-        for child, span, is_home in (2 * node + 1, (start, middle), is_inside), (2 * node + 2, (middle, end), ~is_inside):
+        children = (2 * node + 1, (start, middle), is_inside), (2 * node + 2, (middle, end), ~is_inside)
+        for child, span, is_home in children:
             nearest, farthest = self._tree.shells[child]
             at_least = np.maximum(nearest - distances, distances - farthest) - _DISTANCE_SLACK
             may_help = at_least * self._relax <= _distances(self._cosines[active, -1])
@@ -115,7 +116,8 @@ class Search:
 
         ids, scores = widened(self.ids, self._tree.ids[points], 0), widened(self.scores, scores, -np.inf)
         order = np.lexsort((ids, -scores), axis=1)[:, :k]
-        for best, table in (self.ids, ids), (self.scores, scores), (self._cosines, widened(self._cosines, cosines, -np.inf)):
+        cosines = widened(self._cosines, cosines, -np.inf)
+        for best, table in (self.ids, ids), (self.scores, scores), (self._cosines, cosines):
             best[changed] = np.take_along_axis(table, order, axis=1)
 
 

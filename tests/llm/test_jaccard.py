@@ -67,7 +67,12 @@ def test_classes_survive_salted_lists_and_repeated_pivots(spark, monkeypatch):
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
     rng, compared, verified = random.Random(1), [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
     words = invent_words(rng, 120)
     rows = [(i, " ".join([*words[: i % 120], f"edit{i}", *words[i % 120 + 1 :]])) for i in range(3000)]
     assert {row.component_id for row in similarity_classes(documents(spark, rows)).collect()} == {0}
@@ -86,7 +91,7 @@ def test_the_boundary_rises_when_small_sets_lie_in_long_lists(spark):
 def test_odd_rows_and_ties(spark):
     long = " ".join(invent_words(random.Random(2), 300_000))
     rows = [(1, None), (2, None), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (None, "two words"), (6, long)]
-    rows += [(7, long + " more"), (8, "a b c d e f g"), (8, "a b c d e f g"), (9, "a b c d e f g h"), (10, "x"), (10, "y")]
+    rows += [(7, long + " more"), *[(8, "a b c d e f g")] * 2, (9, "a b c d e f g h"), (10, "x"), (10, "y")]
     result = similarity_classes(documents(spark, rows)).collect()
     assert sorted((row.doc_id or 0, row.component_id) for row in result) == [
         (0, None), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, 6), (7, 6), (8, 8), (8, 8), (9, 8), (10, 10), (10, 10),

@@ -29,7 +29,7 @@ def test_the_report_meets_reshared_targets(spark, corpus, tmp_path):
     rename = {"src1": None, "src2": "Émile", "src3": "Zed"}
     docs = [(d["doc_id"], d["text"], rename.get(d["source"], d["source"])) for d in corpus]
     docs += [(-1, "few words", "tiny"), (-2, None, "void"), (-3, "word " * 200_000, "src0")]
-    spark.createDataFrame(docs, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, docs, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     rows = {row.doc_id: row for row in source_mix(spark, str(tmp_path)).collect()}
 
     sizes, taken, largest = Counter(), Counter(), Counter()

@@ -46,7 +46,7 @@ def test_a_larger_factor_prunes_more():
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [-2.0, 1.0]), (2, [-2.0, 1.0]), (4, [1.0, 1.0, 1.0]), (None, [1.0, 1.0])]
+    rows = [*[(1, [1.0, 0.0])] * 2, (3, [-2.0, 1.0]), (2, [-2.0, 1.0]), (4, [1.0, 1.0, 1.0]), (None, [1.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
     table = documents(spark, [*rows, *enumerate(unusable, start=5)], VECTORS)
     assert sorted(map(tuple, search_index(build_index(table), table).collect())) == [

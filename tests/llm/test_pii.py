@@ -44,8 +44,10 @@ def spans_of(spark, texts):
 
 def test_spans_equal_those_of_plain_expressions_on_tangled_text(spark):
     rng = random.Random(3)
-    parts = [*"0125.@-+ (_aé😀\n", "4111111111111111", "4111 1111", "10.0.0.1", "255", "256", "0007", "x@y.z", "+1 (555) 010"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)] + ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    parts = [*"0125.@-+ (_aé😀\n", "4111111111111111", "4111 1111", "10.0.0.1", "255", "256", "0007", "x@y.z"]
+    parts += ["+1 (555) 010"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
     for text, spans in zip(texts, spans_of(spark, texts)):
         assert [tuple(span)[:3] for span in spans if span.kind in PLAIN] == plain_spans(text), text
 
@@ -87,9 +89,10 @@ def test_odd_rows_are_kept_and_an_empty_table_stays_empty(spark):
 
 
 def test_masking_replaces_spans_and_merges_overlaps(spark):
-    cases = {"é😀 a@b.cd and 10.0.0.1.": "é😀 [email] and [ip].", "1.2.3.4@b.cd!": "[email]!", "clean": "clean", None: None}
+    cases = {"é😀 a@b.cd and 10.0.0.1.": "é😀 [email] and [ip].", "1.2.3.4@b.cd!": "[email]!", "ok": "ok", None: None}
     found = find_personal_data(documents(spark, enumerate(cases)))
-    assert [row[0] for row in found.select(masked(F.col("text"), F.col("personal_data"))).collect()] == [*cases.values()]
+    rewritten = found.select(masked(F.col("text"), F.col("personal_data")))
+    assert [row[0] for row in rewritten.collect()] == list(cases.values())
 
 
 def test_the_report_is_right_and_uses_neither_python_nor_a_shuffle(spark, corpus_dir, corpus):

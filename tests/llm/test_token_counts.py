@@ -71,7 +71,8 @@ def test_odd_rows_and_sections(spark):
 def test_very_long_texts_and_runs(spark):
     texts = ["one two\n" * 100_000, "a" * 1_200_000, " " * 1_200_000 + "x"]
     result = attribute_tokens(documents(spark, enumerate(texts)), split_sections()).drop("text").collect()
-    assert [(row.n_tokens, len(row.section_tokens)) for row in result] == [(300_000, 100_000), (300_000, 1), (1_200_000, 1)]
+    assert [row.n_tokens for row in result] == [300_000, 300_000, 1_200_000]
+    assert [len(row.section_tokens) for row in result] == [100_000, 1, 1]
 
 
 def test_the_report_accounts_for_every_token(spark, corpus_dir, corpus, offsets):
