@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import with_computed
 from dictdock.functions.names import is_valid_name, name_pattern
 from dictdock.functions.text import captured
-from dictdock.operators.skew import lookup, sift, with_previous, without_keys
+from dictdock.operators.skew import sift, with_previous, without_keys
 from dictdock.sources import archives
 from dictdock.sources.large import with_large
 from dictdock.sources.sizes import spread_small_table
-from dictdock.workspace import materialize
 
 PACKAGE_KEY = ["sender_id", "nsi_ot_per", "nsi_number"]
 ARRIVAL_ORDER = ["arrived_at", "delivery_id"]
@@ -43,7 +42,7 @@ def accepted(packages: DataFrame) -> DataFrame:
 
 
 def standing(packages: DataFrame) -> DataFrame:
-    """The standing package of each key, beside validly named ones that do not open, which unpacking rejects."""
+    """The standing package of each key, perhaps beside others that do not open, which unpacking rejects."""
     return _one_per_key(packages, F.max_by("delivery_id", F.struct(*ARRIVAL_ORDER)))
 
 
@@ -58,13 +57,12 @@ def with_previous_file(files: DataFrame, value: Column) -> DataFrame:
 
 
 def _one_per_key(packages: DataFrame, choice: Column) -> DataFrame:
-    """Leave out the accepted packages that are not their key's ``choice``, without shuffling any archive for it.
+    """Of a key with several accepted packages keep only the ``choice``, without shuffling any archive for it.
 
     Names alone tell which keys were sent more than once, and only those packages have their directories read.
     """
     named = identify(packages).where("valid_name")
     sent_again = named.groupBy(*PACKAGE_KEY).count().where("count > 1")
-    rivals = materialize(accepted(sift(named, sent_again, PACKAGE_KEY)[0]).select(*PACKAGE_KEY, *ARRIVAL_ORDER))
-    chosen = rivals.groupBy(*PACKAGE_KEY).agg(choice.alias("chosen"))
-    losers = lookup(rivals, chosen, PACKAGE_KEY).where("delivery_id != chosen")
-    return spread_small_table(without_keys(named, losers, ["delivery_id"]))
+    rivals = accepted(sift(named, sent_again, PACKAGE_KEY)[0]).groupBy(*PACKAGE_KEY)
+    chosen = rivals.agg(choice.alias("chosen"), F.count("*").alias("rivals")).where("rivals > 1")
+    return spread_small_table(without_keys(named, chosen, PACKAGE_KEY, F.col("delivery_id") != F.col("chosen")))

@@ -81,13 +81,14 @@ def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     return probed.where(is_set).drop("_word", "_bits"), probed.where(~is_set).drop("_word", "_bits")
 
 
-def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An anti join for rows that are costly to shuffle. If the table is too large to broadcast, they are sifted."""
-    table = materialize(table.select(*keys))
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys), "left_anti")
+def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], when: Column | None = None) -> DataFrame:
+    """An anti ``lookup`` for rows that are costly to shuffle. If the narrow table has too many, they are sifted."""
+    few = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if few.num_rows <= MAX_BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(rows.sparkSession.createDataFrame(few)), keys, "left_anti", when)
+    table = materialize(table)
     doubtful, clear = sift(rows, table, keys)
-    return clear.unionByName(doubtful.join(table, list(keys), "left_anti"))
+    return clear.unionByName(lookup(doubtful, table, keys, "left_anti", when))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:

@@ -133,17 +133,14 @@ def _interpret(rules: DataFrame, fields: Mapping[str, _Field], listed: DataFrame
     """Take each rule's text apart once, so that checking a line needs no pattern matching on the rule."""
     if_field, if_test = (captured("usl_test", "(?s)([^ ]+) (.+)", group) for group in (1, 2))
     named = with_computed(rules, field_name=F.lower("id_el"), if_field=F.lower(if_field), if_test=if_test)
-    parsed = with_computed(
-        named,
-        test=_parse_test(F.col("field_name"), F.col("val_el"), fields),
-        condition=_parse_test(F.col("if_field"), F.col("if_test"), fields),
-        span=read_span("datebeg", "dateend"),
-        source=_source("nsi_obj", "nsi_el"),
-    )
+    names, texts = F.array("if_field", "field_name"), F.array("if_test", "val_el")
+    tests = F.zip_with(names, texts, lambda name, text: _parse_test(name, text, fields))
+    parts = {"tests": tests, "span": read_span("datebeg", "dateend"), "source": _source("nsi_obj", "nsi_el")}
+    parsed, condition, test = with_computed(named, **parts), F.col("tests")[0], F.col("tests")[1]
     status = (
-        F.when(F.col("test.place").isNull(), "unknown_field")
-        .when(F.col("val_el").isNotNull() & ~F.col("test.is_valid"), "unknown_test")
-        .when(F.col("usl_test").isNotNull() & ~F.col("condition.is_valid"), "unknown_condition")
+        F.when(test["place"].isNull(), "unknown_field")
+        .when(F.col("val_el").isNotNull() & ~test["is_valid"], "unknown_test")
+        .when(F.col("usl_test").isNotNull() & ~condition["is_valid"], "unknown_condition")
         .when(F.col("source").isNotNull() & F.col("is_known").isNull(), "unknown_dictionary")
         .when(F.col("span").isNull(), "no_span")
         .otherwise(APPLIED)
@@ -182,7 +179,7 @@ def _magnitude(text: Column, data_type: Column, fields: Mapping[str, _Field]) ->
         value = read_as(text, own_type)
         return F.unix_date(value) if own_type == "date" else F.replace(value.try_cast("string"), F.lit("."))
 
-    cases = F.when(data_type.isNull(), None)
+    cases = F.when(text.isNull(), None)
     for own_type in sorted({field.data_type for field in fields.values()} - {"string"}):
         cases = cases.when(data_type == own_type, read(own_type).cast("decimal(38,0)"))
     return cases.cast("decimal(38,0)")
@@ -212,11 +209,13 @@ def _violations(facts: DataFrame, rules: DataFrame, fields: Mapping[str, _Field]
     in_span = undated | F.col("day").between(F.col("span.first_day"), F.coalesce("span.last_day", "day"))
     in_setting = (F.size("settings") == 0) | F.array_contains("settings", F.col("setting"))
     met = fan_out(facts, rules, ["origin", *RELEASE], "line_id", in_span & in_setting)
-    judged = with_computed(
-        met,
-        applies=F.col("usl_test").isNull() | _passes(F.col("condition"), fields),
-        passes=_passes(F.col("test"), fields),
-        value=F.get("values", "test.place"),
+    results = F.col("results")
+    judged = with_computed(met, results=F.transform("tests", lambda test: _passes(test, fields))).withColumns(
+        {
+            "applies": F.col("usl_test").isNull() | results[0],
+            "passes": results[1],
+            "value": F.get("values", F.col("tests")[1]["place"]),
+        }
     )
     needs_listing = F.col("source").isNotNull() & F.col("value").isNotNull()
     suspects = judged.where(F.col("applies") & (~F.col("passes") | needs_listing))
@@ -229,24 +228,24 @@ def _violations(facts: DataFrame, rules: DataFrame, fields: Mapping[str, _Field]
 def _passes(test: Column, fields: Mapping[str, _Field]) -> Column:
     """Whether a line's ``values`` pass a parsed test; null where it neither passes nor fails."""
     keyword, text = test["keyword"], F.get("values", test["place"])
-    own = _magnitude(text, test["type"], fields)
-    other = F.coalesce(test["bound"], _magnitude(F.get("values", test["other"]), test["type"], fields))
 
     def fits(symbol: Column, wanted: Column) -> Column:
         is_digit, is_capital = symbol.between("0", "9"), symbol.between("A", "Z")
         return F.when(wanted == "9", is_digit).when(wanted == "A", is_capital).otherwise(symbol == wanted)
 
-    def compare(sides: Column) -> Column:
-        found = F.when(sides[0] < sides[1], "<").when(sides[0] > sides[1], ">").when(sides[0] == sides[1], "=")
-        return keyword.contains(found)
+    def judge(sides: Column) -> Column:
+        own, other = sides[0], F.coalesce(test["bound"], sides[1])
+        found = F.when(own < other, "<").when(own > other, ">").when(own == other, "=")
+        return F.when(keyword == "TYPE", own.isNotNull()).otherwise(keyword.contains(found))
 
     symbols_fit = F.array_min(F.zip_with(F.split(text, ""), F.split(test["mask"], ""), fits))
-    has_type = F.when(test["type"] == "string", F.length(text) <= test["length"]).otherwise(own.isNotNull())
+    texts = F.array(text, F.get("values", test["other"]))
+    sides = F.transform(texts, lambda own: _magnitude(own, test["type"], fields))
     return (
         F.when(keyword == "REQUIRED", text.isNotNull())
         .when(text.isNull() | keyword.isNull(), None)
-        .when(keyword == "TYPE", has_type)
         .when(keyword == "IN", F.array_contains(test["items"], text))
         .when(keyword == "MASK", (F.length(text) == F.length(test["mask"])) & symbols_fit)
-        .otherwise(let(F.array(own, other), compare))
+        .when(test["type"] == "string", F.length(text) <= test["length"])
+        .otherwise(let(sides, judge))
     )

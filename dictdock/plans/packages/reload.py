@@ -43,7 +43,7 @@ def reload_dictionary_tables(spark: SparkSession, data_dir: str, output: str | N
         return supplied.union(store.counts().drop("delivery_id"))
 
     before = load(deliveries.first_sent(packages), "rows_before")
-    first_sends = store.packages()
+    first_sends = store.packages().select("delivery_id")
     after = load(without_keys(deliveries.standing(packages), first_sends, ["delivery_id"]), "rows_after")
     resent = store.packages().join(first_sends, "delivery_id", "left_anti")
 

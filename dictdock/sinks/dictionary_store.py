@@ -53,7 +53,7 @@ class DictionaryStore:
         latest = last_per_key(sends.agg(F.collect_set("table_name").alias("tables")), STORE_KEY, ARRIVAL_ORDER)
         fresh = materialize(self.records.versions.newer(latest))
         stale = usable.where(F.col("status") == ACCEPTED).join(fresh, "delivery_id", "left_anti")
-        wanted = without_keys(usable, stale, ["delivery_id"])
+        wanted = without_keys(usable, stale.select("delivery_id"), ["delivery_id"])
         self.records.replace(stamped_records(wanted, schemas), fresh)
 
     def packages(self) -> DataFrame:

@@ -37,7 +37,7 @@ def by_file_size(files: DataFrame, read: Callable[[DataFrame, bool], DataFrame])
     of a few large files, and even that is spared where stored sizes prove that there is none.
     """
     if STAGED_SIZE in files.columns:
-        is_large, may_have_large = F.col(STAGED_SIZE) >= large.LARGE_FILE_BYTES, has_large_file(files)
+        is_large, may_have_large = F.col(STAGED_SIZE) >= large.LARGE_FILE_BYTES, _has_large_file(files)
     elif "large" in files.columns:
         is_large, may_have_large = large.size_bytes() >= large.LARGE_FILE_BYTES, True
     else:
@@ -48,9 +48,9 @@ def by_file_size(files: DataFrame, read: Callable[[DataFrame, bool], DataFrame])
     return read(ordinary, False).unionByName(read(files.where(is_large), True))
 
 
-def has_large_file(staged: DataFrame) -> bool:
-    """Whether any staged file is a large one. Only their sizes are read."""
-    return (staged.agg(F.max(STAGED_SIZE)).first()[0] or 0) >= large.LARGE_FILE_BYTES
+def narrowed(staged: DataFrame) -> tuple[DataFrame, bool | None]:
+    """Staged files and the ``spread`` to read them with. If none is large, several readers need not ask again."""
+    return (staged, None) if _has_large_file(staged) else (staged.drop("large"), False)
 
 
 def explode_records(
@@ -77,6 +77,11 @@ def _slices(records: Column) -> Column:
     return F.transform(starts, lambda start: F.slice(records, start, RECORDS_PER_SLICE))
 
 
+def _has_large_file(staged: DataFrame) -> bool:
+    """Whether any staged file is a large one. Only their sizes are read."""
+    return (staged.agg(F.max(STAGED_SIZE)).first()[0] or 0) >= large.LARGE_FILE_BYTES
+
+
 def _may_hold_large_file(files: DataFrame) -> bool:
     """False only if all row groups were looked at, and each is smaller than a large file."""
     groups = [footer.row_group(i) for _, footer in _few_input_files(files) for i in range(footer.num_row_groups)]
