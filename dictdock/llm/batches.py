@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dictdock.llm.arrays import bounds_of
+
 SLICE_BYTES = 1 << 20
 
 type Annotator = Callable[[pa.RecordBatch], dict]
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds at most ``size`` bytes of ``text`` besides its first row."""
+    """Cut batches between rows, so that a slice holds at most ``size`` bytes of ``text`` besides its last row."""
     for batch in batches:
         if batch.num_rows:
-            slot = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // size
+            slot = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1] // size
             cuts = [0, *np.flatnonzero(np.diff(slot)) + 1, batch.num_rows]
             yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
 

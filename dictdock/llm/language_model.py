@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dictdock.llm import bloom
 from dictdock.llm.arrays import HashSet, mix, row_sums, run_bounds
-from dictdock.llm.batches import Annotator, annotate, flat, lists, text_slices, whole_text
+from dictdock.llm.batches import annotate, flat, lists, text_slices, whole_text
 from dictdock.llm.parcels import bucket_count, bucket_of, pack
 from dictdock.llm.scratch import scratch_tables
 from dictdock.llm.words import Words, chain, spaced_words
@@ -110,31 +110,24 @@ def score_documents(docs: DataFrame, model: LanguageModel, context_weight: float
     filter_level, has_rare_words = model.filter_level, model.word_level > 1
     mass = model.tokens + ADDED_COUNT * (model.vocabulary + 1)
 
-    def prepare() -> Annotator:
-        words, counts = HashSet(common_words.value[0]), common_words.value[1]
-
-        def score(batch: pa.RecordBatch) -> dict:
-            tokens = _tokens(batch)
-            levels = _ngram_levels(tokens, order, _reader(filters.value, filter_level, batch))
-            probabilities = _interpolate(levels, tokens.bounds, mass, context_weight)
-            common, places = words.find(tokens.hashes)
-            exact = np.zeros(len(tokens.hashes))
-            exact[common] = counts[places]
-            rare = np.flatnonzero((exact == 0) & has_rare_words)
-            return {
-                "n_tokens": np.diff(tokens.bounds),
-                "n_known": row_sums(exact > 0, tokens.bounds),
-                "log_counts": row_sums(np.log10(exact / ADDED_COUNT + 1), tokens.bounds),
-                "score": row_sums(np.log10(probabilities), tokens.bounds),
-                "rare_words": lists(tokens.hashes[rare], np.searchsorted(rare, tokens.bounds)),
-            }
-
-        return score
+    def score(batch: pa.RecordBatch) -> dict:
+        tokens = _tokens(batch)
+        levels = _ngram_levels(tokens, order, _reader(filters.value, filter_level, batch))
+        probabilities = _interpolate(levels, tokens.bounds, mass, context_weight)
+        exact = _exact_counts(tokens.hashes, *common_words.value)
+        rare = np.flatnonzero((exact == 0) & has_rare_words)
+        return {
+            "n_tokens": np.diff(tokens.bounds),
+            "n_known": row_sums(exact > 0, tokens.bounds),
+            "log_counts": row_sums(np.log10(exact / ADDED_COUNT + 1), tokens.bounds),
+            "score": row_sums(np.log10(probabilities), tokens.bounds),
+            "rare_words": lists(tokens.hashes[rare], np.searchsorted(rare, tokens.bounds)),
+        }
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     texts, extras = (_with_rare_ngrams(texts, model), [F.col("fetched")]) if filter_level > 1 else (texts, [])
     with scratch_tables(docs.sparkSession) as keep:
-        scored = annotate(texts, prepare, _SCORES, *extras).drop("text", "fetched")
+        scored = annotate(texts, lambda: score, _SCORES, *extras).drop("text", "fetched")
         scored = _with_rare_words(keep(scored.withColumn("rare_id", F.xxhash64("rare_words"))), model)
         base_score = F.col("log_counts") + F.col("n_tokens") * F.log10(F.lit(ADDED_COUNT / mass))
         return materialize(scored.select("doc_id", "n_tokens", "n_known", base_score.alias("base_score"), "score"))
@@ -217,6 +210,15 @@ def _common_words(counts: DataFrame, from_level: int) -> tuple[np.ndarray, np.nd
     return keys[by_key], table["counts"].to_numpy()[by_key]
 
 
+def _exact_counts(tokens: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each token among the sorted ``words``, or 0. Searching in sorted order spares the memory cache."""
+    if not len(words):
+        return np.zeros(len(tokens), np.int64)
+    asked, inverse = np.unique(tokens, return_inverse=True)
+    places = np.minimum(np.searchsorted(words, asked), len(words) - 1)
+    return (counts[places] * (words[places] == asked))[inverse]
+
+
 def _reader(filters: list[Filter], filter_level: int, batch: pa.RecordBatch) -> Levels:
     """Reads levels from the filters, and those too low for them from the counts ``fetched`` with the batch."""
     if filter_level == 1:

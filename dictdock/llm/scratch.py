@@ -1,7 +1,7 @@
 """Tables that hold the steps of one job in the shared folder, where they outlive any executor."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +11,24 @@ from dictdock.workspace import shared_folder, write_through
 
 type Keep = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # A written step no longer needs its shuffle files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are worked on in smaller slices anyway, and each batch is held on both sides of the Python bridge.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function that writes rows and reads them back. The tables last until the block ends.
 
-    A written step no longer needs its shuffle files, so Spark is told to release them at once.
+    So do two session settings that save disk and memory and change no result.
     """
-    before, numbers = spark.conf.get(_RELEASE_SHUFFLES), count()
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        with temporary_folder(shared_folder(spark)) as folder:
-            yield lambda rows: write_through(rows, f"{folder}/{next(numbers)}")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    numbers = count()
+    with ExitStack() as stack:
+        for name, value in _SETTINGS.items():
+            stack.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        folder = stack.enter_context(temporary_folder(shared_folder(spark)))
+        yield lambda rows: write_through(rows, f"{folder}/{next(numbers)}")
