@@ -11,7 +11,7 @@ from dictdock.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 
-_SALTS = 64
+_ROWS_PER_SALT = 2000
 
 
 def lookup(
@@ -47,12 +47,16 @@ def broadcast_if_few(summary: DataFrame) -> DataFrame:
 def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], id_column: str, when: Column) -> DataFrame:
     """An inner ``lookup`` in which each row meets many rows of a much smaller table.
 
-    Here the work lies in the output, which adaptive execution does not weigh. So every key is salted: its rows
-    are dealt out by their id, and the table is repeated for each salt.
+    Here the work lies in the output, which adaptive execution does not weigh. So each key gets a salt for every so
+    many of its rows: they are dealt out by their id, and its part of the table is repeated for each salt.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(id_column), F.lit(_SALTS)))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return lookup(dealt, repeated, [*keys, "_salt"], "inner", when).drop("_salt")
+    rows = materialize(rows)
+    salts = broadcast_if_few(rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts")))
+    dealt = lookup(rows, salts, keys, "inner").withColumn("_salt", F.pmod(F.xxhash64(id_column), "_salts"))
+    repeated = lookup(table, salts, keys, "inner").withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
+    salted, tasks = [*keys, "_salt"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, repeated = (widen(side.drop("_salts"), *salted, tasks=tasks) for side in (dealt, repeated))
+    return dealt.join(repeated, salted).where(when).drop("_salt")
 
 
 def widen(rows: DataFrame, *by: str, tasks: int = 0) -> DataFrame:

@@ -135,6 +135,14 @@ def test_a_hot_key_is_split_even_when_the_table_was_just_aggregated(spark, confi
     assert "skew=true" in executed_plan(skew.lookup(rows, counts, ["key"]))
 
 
+def test_a_hot_key_that_fans_out_is_shared_among_tasks(spark):
+    rows = spark.range(20_000).selectExpr("id", "IF(id < 10, 'quiet', 'hot') AS key")
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("quiet", 1), ("unused", 1)], "key string, rule int")
+    met = skew.fan_out(rows, table, ["key"], "id", F.col("id") % F.col("rule") == 0)
+    per_task = [row[1] for row in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 29_995 and max(per_task) < 15_000
+
+
 def test_null_keys_match_nothing(spark):
     rows = small_frame(spark, [(1, None), (1, "a")], "x int, y string")
     found = skew.lookup(rows, rows.withColumn("hit", F.lit(1)), ["x", "y"])
