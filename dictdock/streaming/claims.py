@@ -1,8 +1,9 @@
 """Checking claim lines as they arrive."""
 
 from functools import partial
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.operators.claims import PATIENT_KEY, amount, total, with_codes
@@ -11,12 +12,13 @@ from dictdock.operators.releases import RELEASE, periods_in_force, with_release,
 from dictdock.operators.skew import broadcast_if_few, lookup
 from dictdock.sinks.stores import LoadTable, UpsertTable
 from dictdock.sources.tables import read_table
+from dictdock.streaming.history import History, days_around, days_of, is_on
 from dictdock.streaming.runner import drain, replay
 from dictdock.workspace import materialize
 
 PATIENT_WAIT_HOURS = 24
 
-_WAIT_MICROS = PATIENT_WAIT_HOURS * 3600 * 1_000_000
+_WAIT_DAYS = ceil(PATIENT_WAIT_HOURS / 24)
 
 
 def check_providers(lines: DataFrame, providers: DataFrame, output: str) -> DataFrame:
@@ -58,9 +60,9 @@ def match_patients(lines: DataFrame, patients: DataFrame, output: str) -> DataFr
 
     A stream-stream join would emit every pair of a busy patient number and could not revise a line once a late
     row comes. Here both sides wait in ``<output>/waiting``, and each micro-batch matches anew just the lines
-    that it can affect: those with its keys and near its times.
+    that it can affect: those with its keys and near its times. Rows of other times are not even listed.
     """
-    waiting = LoadTable(lines.sparkSession, f"{output}/waiting")
+    waiting = History(lines.sparkSession, f"{output}/waiting")
     results = UpsertTable(lines.sparkSession, f"{output}/matches", ["line_id"])
 
     def side(rows: DataFrame, id_column: str) -> DataFrame:
@@ -69,15 +71,12 @@ def match_patients(lines: DataFrame, patients: DataFrame, output: str) -> DataFr
         return with_codes(rows, "perscode").withColumns(columns).select(*PATIENT_KEY, *columns).fillna("")
 
     def rematch(batch: DataFrame, batch_id: int) -> None:
-        batch = waiting.read(loads=[waiting.append(batch, batch_id)])
-        first, last = batch.agg(F.min("time"), F.max("time")).fillna(0).first()
-
-        def near(waits: int) -> Column:
-            return F.col("time").between(first - waits * _WAIT_MICROS, last + waits * _WAIT_MICROS)
-
-        nearby = waiting.read().where(near(2))
+        batch = materialize(batch)
+        waiting.add(batch, batch_id)
+        arrived = days_of(batch)
+        nearby = waiting.read(days_around(arrived, 2 * _WAIT_DAYS), batch.schema)
         touched = materialize(lookup(nearby, batch.select(*PATIENT_KEY).distinct(), PATIENT_KEY, "left_semi"))
-        affected = touched.where(F.col("is_line") & near(1))
+        affected = touched.where(F.col("is_line") & is_on(days_around(arrived, _WAIT_DAYS)))
         candidates = touched.where("NOT is_line AND perscode != ''")
         matched = match_in_time(affected, candidates, PATIENT_KEY, PATIENT_WAIT_HOURS).select(
             F.col("id").alias("line_id"),

@@ -11,9 +11,9 @@ from dictdock.operators import screening
 from dictdock.operators.export import xml_column_names
 from dictdock.operators.layouts import without_repeats
 from dictdock.operators.screening import convertible, is_rejected
-from dictdock.operators.skew import first_per_key, last_per_key
+from dictdock.operators.skew import broadcast_if_few, last_per_key
 from dictdock.sinks.dictionary_store import DictionaryStore
-from dictdock.sinks.stores import LoadTable, ReplaceTable
+from dictdock.sinks.stores import LoadTable, ReplaceTable, UpsertTable
 from dictdock.sources import dbf, large, xml
 from dictdock.sources.xsd import Schemas, read_schemas
 from dictdock.streaming.runner import drain, replay
@@ -51,24 +51,28 @@ def incremental_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataFrame:
     """Flatten arriving XML into ``<output>/records``, once per *version*: a sender's table with given bytes.
 
-    ``<output>/files`` records every file with its status. Returns each version's stored records and copies.
+    ``<output>/files`` records every file with its status. A micro-batch reads none of that: it consults only the keys
+    in ``<output>/versions``, which are compacted as they grow. Returns each version's stored records and copies.
     """
     seen = LoadTable(files.sparkSession, f"{output}/files")
+    known = UpsertTable(files.sparkSession, f"{output}/versions", _VERSION)
     records = LoadTable(files.sparkSession, f"{output}/records", partition_by=["table_name"])
     sighting = [*_VERSION, "file_id", "file_name", "arrived_at", "status", "reason"]
 
     def load(batch: DataFrame, batch_id: int) -> None:
         hashed = screening.screen_xml(large.with_large(batch), schemas).withColumn("sha256", large.checksum())
-        with staged(hashed.drop("xml")) as screened:
-            new = first_per_key(convertible(screened), _VERSION, ["file_id"])
-            if seen.exists():
-                new = new.join(convertible(seen.read()).select(*_VERSION).distinct(), _VERSION, "left_anti")
+        with staged(hashed.drop("xml").withColumn("copy", F.monotonically_increasing_id())) as screened:
+            # One copy of each version is picked from narrow columns, so that no file is shuffled for it.
+            firsts = convertible(screened).groupBy(*_VERSION).agg(F.min("copy").alias("copy"))
+            unknown = broadcast_if_few(known.newer(firsts))
+            new = screened.join(unknown.select("copy"), "copy", "left_semi")
             named = new.withColumn("names", without_repeats(xml_column_names(schemas)))
             flat = xml.read_records(named, schemas, [*_VERSION, "names"])
             record = F.map_from_arrays("names", xml.cell_texts()).alias("record")
-            # Records go first: a version counts as seen only once they are stored.
+            # Records go first: a version counts as known only once they are stored.
             records.append(flat.select(*_VERSION, "row_index", record), batch_id)
             seen.append(screened.select(*sighting), batch_id)
+            known.upsert(unknown.select(*_VERSION))
 
     drain(files, output, load)
     copies = convertible(seen.read()).groupBy(*_VERSION)

@@ -14,6 +14,7 @@ from dictdock.sinks.stores import LoadTable
 from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import read_schemas
 from dictdock.streaming import arrivals, claims, dictionaries
+from dictdock.streaming.history import History, days_around, days_of
 from dictdock.streaming.runner import stream_table
 from tests.naive import brute_force_versions
 from tests.support.builders import Damaged, archive, dbf, flat_xml, flat_xsd, write_tree
@@ -90,3 +91,20 @@ def test_ingesting_zip_files_as_they_land(spark, tmp_path):
     assert_same_rows(store.table("tmu"), [("ё", 8, *stamp)])
     rejected = LoadTable(spark, tmp_path / "out/rejected").read()
     assert_same_rows(rejected.select("sender_id", "status"), [(7, "bad_member"), (8, "bad_archive")])
+
+
+def test_history_opens_only_the_days_asked_for_and_counts_a_repeated_batch_once(spark, tmp_path):
+    def rows(*times):
+        return spark.createDataFrame([(time,) for time in times], "time long")
+
+    day, history = 86_400_000_000, History(spark, str(tmp_path / "history"), span_days=2)
+    early, late = rows(-1, 0, day - 1, day, None), rows(100 * day, 300 * day)
+    history.add(early, 0)
+    history.add(early, 0)
+    opened = history.read([-1, 0], early.schema).inputFiles()
+    history.add(late, 1)
+    found = history.read([-1, 0], early.schema)
+    assert sorted(found.inputFiles()) == sorted(opened)
+    assert_same_rows(found, [(-1,), (0,), (day - 1,)])
+    assert days_around(days_of(early), 1) == {-2, -1, 0, 1, 2}
+    assert history.read([], early.schema).isEmpty() and history.read([50], early.schema).isEmpty()
