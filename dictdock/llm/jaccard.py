@@ -75,6 +75,20 @@ def similar_pairs(
         return links, materialize(members.select("doc_id", F.coalesce("id", "doc_id").alias("representative")))
 
 
+def link_counts(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``n_links``, the number of other ids that it links with, from ``similar_pairs``.
+
+    Equal sets are counted, never expanded into pairs. Rows that share an id are one document, and those with a null
+    id or without words have no links.
+    """
+    copies = members.dropna().distinct().groupBy("representative").agg(F.count("*").alias("copies"))
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (own, representative)")
+    others = lookup(ends, copies, ["representative"], "inner").selectExpr("own AS representative", "copies")
+    partners = others.union(copies.selectExpr("representative", "copies - 1"))
+    totals = partners.groupBy("representative").agg(F.sum("copies").alias("n_links"))
+    return lookup(members, totals, ["representative"]).select("doc_id", "n_links").fillna(0, "n_links")
+
+
 def drop_near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """The rows of ``docs``, unchanged, with one row left of each of the ``similarity_classes``: that of its least id.
 

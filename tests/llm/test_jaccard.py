@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -6,7 +7,7 @@ import duckdb
 import pytest
 
 from dictdock.llm import jaccard, shingle_sets
-from dictdock.llm.jaccard import cheapest_boundary, drop_near_copies, similar_pairs, similarity_classes
+from dictdock.llm.jaccard import cheapest_boundary, drop_near_copies, link_counts, similar_pairs, similarity_classes
 from dictdock.llm.queries import near_duplicate_classes
 from dictdock.llm.sql import NEAR_DUPLICATE_CLASSES
 from tests.llm.support import documents, invent_words, words_of
@@ -112,3 +113,11 @@ def test_the_report_equals_its_sql(spark, corpus_dir):
         report = near_duplicate_classes(spark, corpus_dir)
         assert report.columns == expected.columns
         assert sorted(map(tuple, report.collect())) == sorted(expected.fetchall())
+
+
+def test_link_counts_equal_those_of_all_pairs(spark):
+    rows = [*drifting_copies(3), (-1, None), (-2, "")]
+    degrees = Counter(end for link in all_links(rows, 0.75, 5) for end in link)
+    rows += [rows[0], (None, rows[0][1])]
+    counted = link_counts(*similar_pairs(documents(spark, rows)))
+    assert Counter(map(tuple, counted.collect())) == Counter((doc_id, degrees[doc_id]) for doc_id, _ in rows)
