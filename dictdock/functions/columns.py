@@ -2,16 +2,30 @@
 
 import json
 from collections.abc import Callable, Iterable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def reused[**P](build: Callable[P, Column]) -> Callable[P, Column]:
+    """Build an expression only once for the same names and constants, since each of its steps is a call to the JVM."""
+    remembered = lru_cache(maxsize=1024, typed=True)(build)
+
+    @wraps(build)
+    def expression(*arguments: P.args, **options: P.kwargs) -> Column:
+        is_plain = all(isinstance(value, str | int) for value in (*arguments, *options.values()))
+        return (remembered if is_plain else build)(*arguments, **options)
+
+    return expression
+
+
 def as_column(value: Column | str) -> Column:
     """A column, given itself or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
+@reused
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -6,6 +6,7 @@ from urllib.parse import quote
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dictdock.functions.columns import reused
 from dictdock.functions.text import captured, matches
 from dictdock.settings import setting
 
@@ -38,6 +39,7 @@ def dictionary_period(name: Column | str, kind: Column | str) -> Column:
     return _dictionary_name_part(name, kind, 2)
 
 
+@reused
 def last_segment(path: Column | str) -> Column:
     """The file name at the end of a path."""
     return F.substring_index(path, "/", -1)
@@ -48,12 +50,14 @@ def extension(name: Column | str) -> Column:
     return F.lower(F.regexp_extract(name, r"\.([^.]*+)\z", 1))
 
 
+@reused
 def basename(name: Column | str) -> Column:
     """The lower-cased stem without its period. Unlike a table, any name has one: ``V002.xml`` is ``v002``."""
     stem = F.lower(F.regexp_replace(name, r"\.[^.]*+\z", ""))
     return F.regexp_replace(stem, r"(?:[0-9]{4}|\A[0-9]{1,3})\z", "")
 
 
+@reused
 def bundle_name(period: Column | str, update: Column | str) -> Column:
     """The name, without extension, of the bundle that a package is converted to."""
     return F.format_string(BUNDLE_FORMAT, period, update)

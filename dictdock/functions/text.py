@@ -3,18 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dictdock.functions.columns import as_column
+from dictdock.functions.columns import as_column, reused
 
 # The 29 characters that count as white space. Spark's trim knows one of them and its \s six.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SPACE_CLASS = r"[\p{IsWhite_Space}\x1C-\x1F]"
 
+_literal = reused(F.lit)
 
+
+@reused
 def stripped(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, _literal(WHITE_SPACE))
 
 
+@reused
 def non_blank(text: Column | str) -> Column:
     """The stripped text, or null if nothing is left. Codes are compared in this form."""
     last, trimmed = F.substring(text, -1, 1), stripped(text)
@@ -38,11 +42,13 @@ def plain_form(name: Column | str) -> Column:
     return F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]+", "")
 
 
+@reused
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether all of the text matches; unlike ``$``, this does not forgive a final line break."""
-    return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
+    return F.regexp_like(text, _literal(rf"\A(?:{pattern})\z"))
 
 
+@reused
 def captured(text: Column | str, pattern: str, group: int) -> Column:
     """One group of a match of all of the text, or null if the text does not match."""
     return F.nullif(F.regexp_extract(text, rf"\A(?:{pattern})\z", group), F.lit(""))

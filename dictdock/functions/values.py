@@ -7,7 +7,7 @@ Spark's own casts accept far more (``1.0d``, ``2022-7-4``, ``yes``), so every ca
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dictdock.functions.columns import as_column, let
+from dictdock.functions.columns import as_column, let, reused
 from dictdock.functions.text import matches, stripped
 
 INTEGER = "[+-]?[0-9]+"
@@ -30,6 +30,7 @@ _CAST_FORMS = {
 }
 
 
+@reused
 def read_as(text: Column | str, data_type: str) -> Column:
     """Read text as a Spark SQL type such as ``int`` or ``decimal(10,2)``. Strings stay as they are."""
     text = as_column(text)
@@ -51,6 +52,7 @@ def read_as(text: Column | str, data_type: str) -> Column:
     return F.when(matches(text, form), text.try_cast(data_type)).when(matches(value, form), value.try_cast(data_type))
 
 
+@reused
 def read_date(text: Column | str, form: str) -> Column:
     """Read a real day written as ``COMPACT_DATE`` (YYYYMMDD) or ``DOTTED_DATE`` (DD.MM.YYYY)."""
     value = stripped(text)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dictdock.functions.columns import constant, with_computed
+from dictdock.functions.columns import constant, reused, with_computed
 from dictdock.functions.names import DATA_EXTENSIONS, basename, dictionary_period, dictionary_table
 from dictdock.operators.deliveries import PACKAGE_KEY, identify
 from dictdock.sources import archives, dbf, large, xml
@@ -25,11 +25,13 @@ PACKAGE_COLUMNS = ["delivery_id", "file_name", "arrived_at", *PACKAGE_KEY]
 _AUDIT_COLUMNS = ["sha256", "records", "basename", "modified", "xml"]
 
 
+@reused
 def is_package_row() -> Column:
     """Whether a row of ``screen_packages`` stands for the package rather than for one of its members."""
     return F.col("member_index") == ARCHIVE_ROW
 
 
+@reused
 def is_rejected() -> Column:
     """Whether a screened package or file cannot be used. A superseded file is sound, so it is not."""
     return ~F.col("status").isin(OK, SUPERSEDED, ACCEPTED)
@@ -203,6 +205,7 @@ def _xml_reason(schemas: Schemas) -> Column:
     )
 
 
+@reused
 def _dbf_status() -> Column:
     return F.when(F.col("dbf.error").isNotNull(), "parse_error").otherwise(OK)
 

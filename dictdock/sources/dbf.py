@@ -150,6 +150,7 @@ def _explode(files: DataFrame, keep: Sequence[str], keep_empty: bool, spread: bo
     return records.withColumn("row_index", F.col("row_index") + F.col("first_row")).drop("first_row")
 
 
+@cache
 def _is_sound() -> Column:
     return F.col("dbf.fields").isNotNull() & F.col("dbf.error").isNull()
 
