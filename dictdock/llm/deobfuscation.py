@@ -1,8 +1,10 @@
 """Undoing leetspeak, spacing and repetition with a noisy-channel decoder.
 
 A disguised word is expanded into a lattice of the readings of its characters. Viterbi decoding picks the path that
-best balances the cost of each edit against a character language model counted from the corpus itself. A word with
-nothing to undo has only one path, so it is passed over.
+best balances the cost of each edit against a character language model counted from the corpus itself.
+
+A word with nothing to undo has only one path, so it is passed over. Doubled letters and spaces are everywhere in
+plain text; alone, they count as a disguise only where the model finds the text far likelier without them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,10 +35,14 @@ LOOK_ALIKES = {
     "|": "li",
     "+": "t",
 }
-JOINERS = ".-_*"
+# What is put between the letters of a word to break it up, visibly or not.
+JOINERS = ".-_*\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
 
 # Edit costs, as negative natural logarithms of rough probabilities.
 _SUBSTITUTION, _LITERAL_SIGN, _CLOSED_GAP, _STARRED_VOWEL, _UNSTRETCHED, _UNDOUBLED = 1.0, 5.0, 0.5, 1.5, 1.0, 3.0
+# What dropping one doubled letter or one space must save before a word without other marks is suspected.
+_STRAY_LETTER, _STRAY_SPACE = 7.0, 10.0
+_WIDEST_GAP = 3
 
 # The model has 32 symbols: the word boundary, a to z, and five classes for all other letters.
 _SYMBOL_BITS = 5
@@ -96,8 +102,8 @@ class Decoder:
     """Restores texts within one task."""
 
     def __init__(self, costs: np.ndarray):
-        self._costs = memoryview(costs)
-        self._kinds = np.minimum(_symbol_table(), _LETTER)
+        self._costs, self._symbols = costs, _symbol_table()
+        self._kinds = np.minimum(self._symbols, _LETTER)
         self._kinds[list(map(ord, LOOK_ALIKES))] = _SIGN
         self._kinds[list(map(ord, JOINERS))] = _JOINER
         self._words: dict[str, str] = {}
@@ -120,7 +126,7 @@ class Decoder:
 
     def decode(self, word: str) -> str:
         """The cheapest path through the word's lattice. A state is the last three symbols of the current word."""
-        costs, paths = self._costs, {0: (0.0, None)}
+        costs, paths = memoryview(self._costs), {0: (0.0, None)}
         for character, same in groupby(word):
             run, advanced = "".join(same), {}
             for written, symbols, edit_cost in self._arcs_of(character, min(len(run), 3)):
@@ -158,7 +164,7 @@ class Decoder:
         return self._arcs[character, repeats]
 
     def _suspect_spans(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words that mix letters with signs, triple a letter, hold a joiner, or are spelt out with spaces."""
+        """The words that mix letters with signs, triple a letter, hold a joiner or a stray, or are spelt out."""
         kinds = self._kinds.take(codes, mode="clip")
         letter, sign = kinds == _LETTER, kinds == _SIGN
         solid = letter | sign
@@ -168,15 +174,33 @@ class Decoder:
         mixed = sign & (before_letter | (after_letter & (codes != ord("!"))))
         repeated = letter & (codes == np.roll(codes, 1))
         joined = (kinds == _JOINER) & after_solid & before_solid & (after_letter | before_letter)
-        single = solid & ~after_solid & ~before_solid
-        gap = (codes == ord(" ")) & np.roll(single, 1) & np.roll(single, -1)
-        spelt_out = gap & (np.roll(gap, 2) | np.roll(gap, -2))
+        space = codes == ord(" ")
+        spelt_out = _spelling_gaps(solid & ~after_solid & ~before_solid, space | (kinds == _JOINER))
+
+        stray = np.zeros(len(codes), bool)
+        places = np.flatnonzero(repeated | (space & after_letter & before_letter))
+        stray[places] = self._savings(codes, places) > np.where(space[places], _STRAY_SPACE, _STRAY_LETTER)
 
-        starts, ends = true_runs(solid | spelt_out | ((kinds == _JOINER) & after_solid & before_solid))
+        starts, ends = true_runs(solid | spelt_out | stray | ((kinds == _JOINER) & after_solid & before_solid))
         signals = mixed | (repeated & np.roll(repeated, 1)) | joined | (spelt_out & (after_letter | before_letter))
-        suspects = np.unique(np.searchsorted(starts, np.flatnonzero(signals), side="right") - 1)
+        suspects = np.unique(np.searchsorted(starts, np.flatnonzero(signals | stray), side="right") - 1)
         return starts[suspects], ends[suspects]
 
+    def _savings(self, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For each place, how much less the text costs without its character. Only nearby symbols can matter."""
+
+        def cost(symbols: np.ndarray) -> np.ndarray:
+            total, states = np.zeros(len(places)), np.zeros(len(places), np.int32)
+            for symbol in symbols:
+                grams = states << _SYMBOL_BITS | symbol
+                total += self._costs.take(grams) * (grams > 0)
+                states = (grams & _CONTEXTS - 1) * (symbol > 0)
+            return total
+
+        symbols = np.pad(self._symbols.take(codes, mode="clip"), _ORDER - 1)
+        nearby = symbols.take(places + np.arange(2 * _ORDER - 1)[:, None])
+        return cost(nearby) - cost(np.delete(nearby, _ORDER - 1, axis=0))
+
 
 def readings(character: str, repeats: int) -> list[tuple[str | None, float]]:
     """What a run of one character may stand for, and at what cost. None is the run as it is; 3 means 3 or more."""
@@ -190,6 +214,16 @@ def readings(character: str, repeats: int) -> list[tuple[str | None, float]]:
     return [(None, 0.0), ("", _CLOSED_GAP), *vowels]
 
 
+def _spelling_gaps(single: np.ndarray, filler: np.ndarray) -> np.ndarray:
+    """Mark the short runs of ``filler`` that part three or more ``single`` characters in a row."""
+    places, gaps = np.flatnonzero(single), np.zeros(len(single), bool)
+    widths = np.diff(places) - 1
+    between = places[:-1, None] + np.minimum(np.arange(_WIDEST_GAP) + 1, widths[:, None])
+    linked = np.pad((widths <= _WIDEST_GAP) & filler[between].all(axis=1), 1)
+    gaps[between[linked[1:-1] & (linked[:-2] | linked[2:])]] = True
+    return gaps
+
+
 def _symbol(character: str) -> int:
     if not character.isalpha() or character > "￿":
         return 0
