@@ -5,8 +5,8 @@ a multi-index of the items' fingerprints, which yields every item within a Hammi
 verified exactly: its *similarity* is the share of the item's shingle weight that the window holds. A shingle weighs
 less the more items have it, so a prompt that all items share convicts no document.
 
-Windows that hold too little benchmark weight of any kind to pass verification are not fingerprinted. That saves
-most of the work and changes no result.
+A window is not fingerprinted if the shingles that it shares with all items of its size weigh too little to pass
+verification. That saves most of the work and changes no result.
 """
 
 from collections.abc import Iterator
@@ -39,15 +39,19 @@ def find_leaks(
     items: DataFrame,
     min_similarity: float = 0.75,
     width: int = 5,
-    radius: int = 15,
+    radius: int = 23,
     block_shingles: int = 500_000,
+    block_items: int = 10_000,
 ) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it holds, with the best window.
 
     Gives ``doc_id``, ``item_id``, ``similarity``, and the window's ``first_word`` and ``n_words``; the first of equally
     good windows counts. Words ignore case and punctuation. A shingle is ``width`` words and weighs one over the
-    number of different items that have it. The benchmark is broadcast in blocks of ``block_shingles`` and at most one
-    item more, and the corpus is read once per block.
+    number of different items that have it. The benchmark is broadcast in blocks, each of which ends on reaching
+    ``block_shingles`` or ``block_items``, and the corpus is read once per block.
+
+    A window in which a quarter of the words are not the item's differs from it in 15 bits on average, give or take 3.
+    The default ``radius`` leaves room for that spread; a lower ``min_similarity`` calls for a wider one.
 
     A text with fewer words than a shingle is one shingle, so such an item matches only a document of just these words.
     A document shorter than an item is compared whole. Null and wordless texts match nothing. Ids are only carried
@@ -66,7 +70,7 @@ def find_leaks(
         return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(scan, _LEAKS)
 
     with scratch_tables(docs.sparkSession) as keep:
-        blocks = _item_blocks(items, width, block_shingles, keep)
+        blocks = _item_blocks(items, width, block_shingles, block_items, keep)
         return reduce(DataFrame.union, [search(docs.sparkSession.sparkContext.broadcast(block)) for block in blocks])
 
 
@@ -77,7 +81,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> Da
     return rows.join(leaking, "doc_id", "left_anti").select("row.*")
 
 
-def _item_blocks(items: DataFrame, width: int, block_shingles: int, keep: Keep) -> Iterator[pa.Table]:
+def _item_blocks(items: DataFrame, width: int, block_shingles: int, block_items: int, keep: Keep) -> Iterator[pa.Table]:
     """The items' sizes, fingerprints and weighted shingles, one block at a time. Weights span all blocks."""
 
     def describe(batch: pa.RecordBatch) -> dict:
@@ -100,8 +104,9 @@ def _item_blocks(items: DataFrame, width: int, block_shingles: int, keep: Keep)
     )
 
     # Items of like size share a block, so that each block has few window sizes.
-    table = sorted_totals(keep(table), ["n_words", "content", "item_id"], keep, total=F.size("shingle"))
-    table = keep(table.withColumn("block", F.floor((F.col("total") - F.size("shingle")) / block_shingles)))
+    table = sorted_totals(keep(table), ["n_words", "content", "item_id"], keep, total=F.size("shingle"), rank=F.lit(1))
+    by_shingles = F.floor((F.col("total") - F.size("shingle")) / block_shingles)
+    table = keep(table.withColumn("block", by_shingles + F.floor((F.col("rank") - 1) / block_items)))
     for block in sorted(row.block for row in table.select("block").distinct().collect()) or [0]:
         yield table.where(F.col("block") == block).toArrow()
 
@@ -119,6 +124,7 @@ class _Matcher:
         self._known, self._weights = HashSet(known), np.zeros(len(known), np.int64)
         self._weights[number] = weights
         self._holdings = np.sort(row_numbers(bounds) << 32 | number)
+        self._sized = np.unique(sizes[row_numbers(bounds)] << 32 | number)
         self._totals = row_sums(weights, bounds)
         self._needs = {size: self._totals[sizes == size].min() * min_similarity for size in np.unique(sizes).tolist()}
 
@@ -130,7 +136,7 @@ class _Matcher:
         marks = marked - pieces.bounds[owners] + words.bounds[owners]
 
         found = [np.zeros((5, 0), np.int64)]
-        for rows, starts, sizes in self._windows(words, marks, owners, self._weights[numbers]):
+        for rows, starts, sizes in self._windows(words, marks, owners, numbers):
             ends = np.minimum(starts + sizes, words.bounds[rows + 1])
             window, item = self._index.search(fingerprints(words.hashes, starts, ends), sizes)
             rows, starts, ends = rows[window], starts[window], ends[window]
@@ -143,28 +149,37 @@ class _Matcher:
         window = {"first_word": starts - words.bounds[rows], "n_words": ends - starts}
         return pa.record_batch(ids | {"similarity": held / self._totals[item]} | window)
 
-    def _windows(self, words: Words, marks: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
-        """Portions of the rows, first words and sizes of the windows in which benchmark shingles weigh enough.
+    def _windows(self, words: Words, marks: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> Iterator[np.ndarray]:
+        """Portions of the rows, first words and sizes of the windows that could hold enough of an item of their size.
 
-        ``marks`` are the first words of such shingles. A window is listed under the first mark that it holds.
+        ``marks`` are the first words of the benchmark shingles in the slice, and ``numbers`` say which those are.
         """
-        passed, waiting = bounds_of(weights), []
-        doc_starts, doc_ends = words.bounds[rows], words.bounds[rows + 1]
-        earliest = np.maximum(np.concatenate([[0], marks[:-1] + 1])[: len(marks)], doc_starts)
-        reached = np.append(marks, np.iinfo(np.int64).max // 2)
-        for size, need in self._needs.items():
-            last_needed = reached[np.searchsorted(passed, passed[:-1] + need) - 1]
-            first = np.maximum(earliest, last_needed - max(size - self._width, 0))
-            counts = np.maximum(np.minimum(marks, np.maximum(doc_ends - size, doc_starts)) - first + 1, 0)
-            counts[last_needed >= doc_ends] = 0
-            starts = ranges(first, counts)
-            waiting.append(np.array([np.repeat(rows, counts), starts, np.full_like(starts, size)]))
+        present, which = np.unique(numbers, return_inverse=True)
+        waiting = []
+        for size in self._needs:
+            own = np.flatnonzero(_among(size << 32 | present, self._sized)[which])
+            if len(own):
+                waiting.append(self._heavy_windows(words, marks[own], rows[own], self._weights[numbers[own]], size))
             if sum(part.shape[1] for part in waiting) >= _WINDOWS_AT_ONCE:
                 yield np.hstack(waiting)
                 waiting = []
         if waiting:
             yield np.hstack(waiting)
 
+    def _heavy_windows(
+        self, words: Words, marks: np.ndarray, rows: np.ndarray, weights: np.ndarray, size: int
+    ) -> np.ndarray:
+        """The windows of one size whose marks weigh enough. Each is listed under the first mark that it holds."""
+        passed, doc_starts, doc_ends = bounds_of(weights), words.bounds[rows], words.bounds[rows + 1]
+        earliest = np.maximum(np.concatenate([[0], marks[:-1] + 1]), doc_starts)
+        reached = np.append(marks, np.iinfo(np.int64).max // 2)
+        last_needed = reached[np.searchsorted(passed, passed[:-1] + self._needs[size]) - 1]
+        first = np.maximum(earliest, last_needed - max(size - self._width, 0))
+        counts = np.maximum(np.minimum(marks, np.maximum(doc_ends - size, doc_starts)) - first + 1, 0)
+        counts[last_needed >= doc_ends] = 0
+        starts = ranges(first, counts)
+        return np.array([np.repeat(rows, counts), starts, np.full_like(starts, size)])
+
     def _held(self, numbers: np.ndarray, firsts: np.ndarray, ends: np.ndarray, items: np.ndarray) -> np.ndarray:
         """For each candidate, the weight of its item's distinct shingles among ``numbers[first:end]``."""
         held, counts = np.zeros(len(items), np.int64), ends - firsts
@@ -173,12 +188,15 @@ class _Matcher:
             candidates = np.repeat(np.arange(part.start, part.stop), counts[part])
             cells = np.sort(candidates << 32 | numbers[ranges(firsts[part], counts[part])])
             candidates, number = np.divmod(cells[run_bounds(cells)[:-1]], 1 << 32)
-            asked = items[candidates] << 32 | number
-            has = self._holdings.take(np.searchsorted(self._holdings, asked), mode="clip") == asked
+            has = _among(items[candidates] << 32 | number, self._holdings)
             np.add.at(held, candidates[has], self._weights[number[has]])
         return held
 
 
+def _among(asked: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.take(np.searchsorted(ordered, asked), mode="clip") == asked
+
+
 def _best_windows(matches: np.ndarray) -> np.ndarray:
     """Of the columns (row, item, held, start, end), keep the first with the most weight for each row and item."""
     rows, items, held, starts, _ = matches

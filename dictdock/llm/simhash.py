@@ -6,6 +6,8 @@ from dictdock.llm.arrays import HashSet, mix, ranges, run_bounds
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
+_MOST_STORED_FLIPS = 2
+_PROBES_AT_ONCE = 1 << 17
 
 
 def fingerprints(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -30,15 +32,16 @@ def fingerprints(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over fingerprints that each belong to a group.
 
-    Two fingerprints within ``radius`` bits differ by at most a quarter of it in one of their four blocks. Half of
-    those flips are applied when storing a block and half when probing, so no fingerprint in range is ever missed.
+    Two fingerprints within ``radius`` bits differ by at most a quarter of it in one of their four blocks. Some of
+    those flips are applied when storing a block and the rest when probing, so no fingerprint in range is missed.
     """
 
     def __init__(self, prints: np.ndarray, groups: np.ndarray, radius: int):
         self._prints, self._groups, self._radius = prints, groups, radius
         flips = radius // _BLOCKS
-        self._probe_masks = _masks(flips // 2)
-        keys = _keys(prints, groups, _masks(flips - flips // 2))
+        stored_flips = min(flips - flips // 2, _MOST_STORED_FLIPS)
+        self._probe_masks = _masks(flips - stored_flips)
+        keys = _keys(prints, groups, _masks(stored_flips))
         order = np.argsort(keys, axis=None)
         self._bounds = run_bounds(keys.ravel()[order])
         self._keys = HashSet(keys.ravel()[order[self._bounds[:-1]]])
@@ -46,9 +49,9 @@ class HammingIndex:
 
     def search(self, prints: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all pairs of a probe and a stored fingerprint of its group that lie within the radius."""
-        pairs = [np.zeros(0, np.int64)]
-        for first in range(0, len(prints), 4096):
-            keys = _keys(prints[first : first + 4096], groups[first : first + 4096], self._probe_masks)
+        pairs, step = [np.zeros(0, np.int64)], _PROBES_AT_ONCE // (_BLOCKS * len(self._probe_masks)) + 1
+        for first in range(0, len(prints), step):
+            keys = _keys(prints[first : first + step], groups[first : first + step], self._probe_masks)
             hits, places = self._keys.find(keys.ravel())
             sizes = self._bounds[places + 1] - self._bounds[places]
             probe = np.repeat(first + hits // keys.shape[1], sizes)
