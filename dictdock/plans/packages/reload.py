@@ -8,6 +8,7 @@ from dictdock.operators.deliveries import PACKAGE_KEY
 from dictdock.operators.skew import lookup, without_keys
 from dictdock.sinks.dictionary_store import STORE_KEY, DictionaryStore, stamped_records
 from dictdock.sinks.stores import ReplaceTable
+from dictdock.sources.sizes import by_file_size
 from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import Schemas, read_schemas
 from dictdock.workspace import output_folder, staged
@@ -58,7 +59,10 @@ def period_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     Files of one table may differ in their fields, so each record has its ``columns`` beside its ``cells``.
     """
     schemas = read_schemas(spark, data_dir)
-    members = screening.winners(deliveries.standing(read_table(spark, data_dir, "packages")), schemas)
+
+    def stamped(packages: DataFrame, are_large: bool) -> DataFrame:
+        return stamped_records(screening.winners(packages, schemas), schemas, spread=are_large)
+
+    records = by_file_size(deliveries.standing(read_table(spark, data_dir, "packages")), stamped)
     named = F.map_keys("record").alias("columns"), F.map_values("record").alias("cells")
-    records = stamped_records(members, schemas, spread=False)
     return records.select("delivery_id", "table_name", "row_index", *named, *STORE_KEY)

@@ -1,5 +1,7 @@
 """Questions about tariffs, answered from raw packages. Only the members that they need are inflated."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from dictdock.operators import deliveries, screening
 from dictdock.operators.screening import winners_of
 from dictdock.operators.skew import lookup
 from dictdock.sources import dbf
+from dictdock.sources.sizes import by_file_size
 from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import read_schemas
 from dictdock.workspace import materialize
@@ -18,8 +21,8 @@ from dictdock.workspace import materialize
 
 def tariff_totals_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tariffs the standing packages published, and at what prices, per period and care setting."""
-    files = _standing_dbf_files(spark, data_dir, TARIFF_TABLE)
-    records = dbf.read_fields(files, ["usl_ok", "tarif"], ["delivery_id", "ot_per_y", "ot_per_m"], spread=False)
+    package = ["delivery_id", "ot_per_y", "ot_per_m"]
+    records = _standing_records(spark, data_dir, [TARIFF_TABLE], ["usl_ok", "tarif"], package)
     priced = records.withColumns(
         {"usl_ok": F.coalesce(stripped("usl_ok"), F.lit("")), "price": read_as("tarif", "decimal(10,2)")}
     )
@@ -34,10 +37,8 @@ def tariff_totals_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_orphan_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider codes that a package's tariffs name but the sender's provider list at that release does not."""
-    files = _standing_dbf_files(spark, data_dir, TARIFF_TABLE, PROVIDER_TABLE)
-    files = files.withColumn("release", release_key(*STAMP))
-    package = ["sender_id", "release", "delivery_id"]
-    records = dbf.read_fields(files, ["code_lpu"], [*package, "table_name"], keep_empty=True, spread=False)
+    tables, package = [TARIFF_TABLE, PROVIDER_TABLE], ["sender_id", "release", "delivery_id"]
+    records = _standing_records(spark, data_dir, tables, ["code_lpu"], [*package, "table_name"], keep_empty=True)
     codes = materialize(records.groupBy(*package, "table_name", non_blank("code_lpu").alias("code_lpu")).count())
 
     is_list = F.col("table_name") == PROVIDER_TABLE
@@ -52,6 +53,19 @@ def package_orphan_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.select("delivery_id", "code_lpu", "list_delivery_id", F.col("count").alias("tariff_rows"))
 
 
-def _standing_dbf_files(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    standing = deliveries.standing(read_table(spark, data_dir, "packages"))
-    return winners_of(screening.winners(standing, read_schemas(spark, data_dir), *tables), "dbf").withColumns(stamp())
+def _standing_records(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    fields: Sequence[str],
+    keep: Sequence[str],
+    keep_empty: bool = False,
+) -> DataFrame:
+    """Some ``fields`` of the standing packages' DBF ``tables``. Many tasks share the records of a large package."""
+    schemas = read_schemas(spark, data_dir)
+
+    def records(packages: DataFrame, are_large: bool) -> DataFrame:
+        files = winners_of(screening.winners(packages, schemas, *tables), "dbf").withColumns(stamp())
+        return dbf.read_fields(files.withColumn("release", release_key(*STAMP)), fields, keep, keep_empty, are_large)
+
+    return by_file_size(deliveries.standing(read_table(spark, data_dir, "packages")), records)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrameWriter
 
 from dictdock.catalog import reports
 from dictdock.operators import skew
+from dictdock.plans.packages import tariffs
+from dictdock.sources import dbf_blocks, large, xml_pieces
+from dictdock.sources.tables import read_table
 from dictdock.workspace import shared_folder
 from tests.naive import brute_force_versions
 from tests.support.compare import assert_same_rows, executed_plan
@@ -74,6 +77,18 @@ def test_only_suspected_losers_are_ever_shuffled(spark, awkward, configure, monk
     assert shuffles_content(report) == (not most_broadcast)
 
 
+@pytest.mark.parametrize("name", ["tariff_totals_by_period", "package_orphan_tariffs", "period_stamp"])
+def test_large_packages_are_shared_out_with_the_same_results(spark, awkward, monkeypatch, name):
+    sizes = sorted(len(row.content or b"") for row in read_table(spark, awkward.folder, "packages").collect())
+    monkeypatch.setattr(large, "LARGE_FILE_BYTES", sizes[len(sizes) // 2])
+    for module in (xml_pieces, dbf_blocks):
+        monkeypatch.setattr(module, "PIECE_BYTES", 150)
+    monkeypatch.setattr(tariffs, "materialize", lambda rows: rows)
+    report = reports()[name](spark, awkward.folder)
+    assert_same_rows(report, brute_force_versions()[name](awkward))
+    assert shuffles_content(report)
+
+
 @pytest.mark.parametrize("name", ["replace_packages", "load_xml_tables"])
 def test_loads_shuffle_no_file(spark, awkward, monkeypatch, name):
     written, write = [], DataFrameWriter.parquet
