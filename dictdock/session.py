@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch runs several plans; with the default of 100 entries, each batch compiles them all again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds jars of its own, and a class loader per session slows the compilation of every plan.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles a longer method, and wide tables generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.ui.explainMode": "simple",
