@@ -57,7 +57,8 @@ def search_index(
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision; ties go to the smaller
     id. With ``relax`` 1 the search is exact. A larger factor prunes more and may miss neighbours, but none that is
-    more than that factor nearer than the last one found.
+    more than that factor nearer than the last one found, with both scores read as distances on the sphere of the
+    missed vector's own length.
 
     A query never finds its own id, or a vector of another length; with fewer than ``k`` candidates it gets them all.
     Unusable queries, as in ``build_index``, get no rows. Queries that share an id share one ranking.
@@ -104,7 +105,7 @@ def _search_block(trees: pa.Table, block: pa.Table, k: int, relax: float) -> Ite
     if not trees.num_rows or not block.num_rows:
         return
     width, query_ids = trees["width"][0].as_py(), block["vec_id"].to_numpy()
-    shapes = {"vectors": width, "vantages": width + 1, "shells": 2}
+    shapes = {"vectors": width, "vantages": width, "shells": 2}
     tree = Tree(flat(trees["ids"]), *(flat(trees[name]).reshape(-1, size) for name, size in shapes.items()))
     best = Search(tree, query_ids, flat(block["embedding"]).reshape(-1, width), k, relax)
     rows, places = np.nonzero(best.scores > -np.inf)

@@ -1,7 +1,8 @@
 """A vantage-point tree over one shard of vectors, searched for largest inner products by many queries at once.
 
-Every vector is lengthened by one coordinate to the greatest norm of its shard, and every query scaled to that norm.
-All then lie on one sphere, where a larger inner product is a smaller distance and the triangle inequality holds.
+The tree divides the vectors by their directions, which lie on the unit sphere, where the triangle inequality bounds
+the cosines of a subtree. With the lengths of its own vectors, that bounds its inner products. So a long vector has
+no bearing on the bound of any subtree that does not hold it.
 
 The tree is implicit in the order of the points: a node is a range of them, and its children are the half nearer to
 its vantage point and the half farther from it.
@@ -13,9 +14,9 @@ import numpy as np
 
 from dictdock.llm.arrays import run_bounds
 
-# Allowances for rounding, in distances and cosines on the unit sphere, so that it never prunes a true neighbour.
+# Allowances for rounding, in distances and inner products within the unit ball, so that it never prunes a true neighbour.
 _DISTANCE_SLACK = 1e-6
-_COSINE_SLACK = 1e-12
+_PRODUCT_SLACK = 1e-12
 _PAIRS_AT_ONCE = 1 << 14
 
 
@@ -34,7 +35,7 @@ class Tree(NamedTuple):
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> Tree:
     """Split at the median distance from the point farthest from the centre, until no leaf exceeds ``leaf_size``."""
-    points, order = _on_sphere(vectors), np.argsort(ids, kind="stable")
+    points, order = _directions(vectors), np.argsort(ids, kind="stable")
     inner_nodes = 2 ** ((len(ids) - 1) // leaf_size).bit_length() - 1
     vantages, shells = np.zeros((inner_nodes, points.shape[1])), np.zeros((2 * inner_nodes + 1, 2))
     spans = [(0, len(ids))]
@@ -53,16 +54,17 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> Tree:
 class Search:
     """The ``k`` best points of a tree for each query. ``scores`` is -inf where there are fewer.
 
-    A subtree is skipped if ``relax`` times its least possible distance exceeds that of the query's k-th best point.
+    A subtree is skipped if its greatest possible inner product is below the query's k-th best. With both read as
+    distances on the sphere of the subtree's shortest vector, it is also skipped unless it is ``relax`` times nearer.
     ``compared`` counts the pairs of query and point that were not skipped.
     """
 
     def __init__(self, tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float):
         self._tree, self._query_ids, self._queries, self._relax = tree, query_ids, queries, relax
-        self._points = _on_sphere(tree.vectors)[:, :-1]
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        self._directions = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-        self._cosines, self.scores = np.full((2, len(queries), k), -np.inf)
+        scaled = tree.vectors / np.abs(tree.vectors).max()
+        self._points, self._directions = scaled / np.linalg.norm(scaled, axis=1).max(), _directions(queries)
+        self._lengths = np.linalg.norm(self._points, axis=1)
+        self._products, self.scores = np.full((2, len(queries), k), -np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.compared = 0
         # Every query first visits its own leaf, which gives it a radius to prune with in the full walk.
@@ -79,30 +81,38 @@ class Search:
                 self._home[active] = node
             self._scan(start, end, active if homing else active[self._home[active] != node])
             return
-        distances = _distances(self._directions[active] @ self._tree.vantages[node, :-1])
+        distances = _distances(self._directions[active] @ self._tree.vantages[node])
         middle, is_inside = start + (end - start) // 2, distances <= self._tree.shells[2 * node + 1, 1]
         children = (2 * node + 1, (start, middle), is_inside), (2 * node + 2, (middle, end), ~is_inside)
         for child, span, is_home in children:
-            nearest, farthest = self._tree.shells[child]
-            at_least = np.maximum(nearest - distances, distances - farthest) - _DISTANCE_SLACK
-            may_help = at_least * self._relax <= _distances(self._cosines[active, -1])
-            self._visit(child, *span, active[is_home if homing else may_help], homing)
+            enters = is_home if homing else self._may_help(child, *span, active, distances)
+            self._visit(child, *span, active[enters], homing)
+
+    def _may_help(self, node: int, start: int, end: int, active: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """Which queries must search a subtree, given their ``distances`` from its parent's vantage point."""
+        (nearest, farthest), lengths = self._tree.shells[node], self._lengths[start:end]
+        at_least = np.maximum(nearest - distances, distances - farthest) - _DISTANCE_SLACK
+        cosine, shortest = 1 - np.square(np.maximum(at_least, 0)) / 2, lengths.min()
+        at_most, kth_best = cosine * np.where(cosine > 0, lengths.max(), shortest), self._products[active, -1]
+        # On a sphere, the squared distance is proportional to what the product lacks of the radius.
+        margin = (1 - self._relax**-2) * np.clip(shortest - kth_best, 0, 2 * shortest)
+        return at_most + _PRODUCT_SLACK >= kth_best + margin
 
     def _scan(self, start: int, end: int, active: np.ndarray) -> None:
         """Compare with a leaf by one matrix product, and offer what may be among the best."""
         k = self.ids.shape[1]
         self.compared += len(active) * (end - start)
-        cosines = self._directions[active] @ self._points[start:end].T
-        cosines[self._query_ids[active, None] == self._tree.ids[start:end]] = -np.inf
-        floor = self._cosines[active, -1]
+        products = self._directions[active] @ self._points[start:end].T
+        products[self._query_ids[active, None] == self._tree.ids[start:end]] = -np.inf
+        floor = self._products[active, -1]
         if end - start > k and np.isinf(floor).any():
-            floor = np.maximum(floor, np.partition(cosines, -k, axis=1)[:, -k])
-        rows, columns = np.nonzero(cosines > np.maximum(floor - _COSINE_SLACK, -2)[:, None])
+            floor = np.maximum(floor, np.partition(products, -k, axis=1)[:, -k])
+        rows, columns = np.nonzero(products > (floor - _PRODUCT_SLACK)[:, None])
         for first in range(0, len(rows), _PAIRS_AT_ONCE):
             own_rows, own_columns = rows[first : first + _PAIRS_AT_ONCE], columns[first : first + _PAIRS_AT_ONCE]
-            self._offer(active[own_rows], start + own_columns, cosines[own_rows, own_columns])
+            self._offer(active[own_rows], start + own_columns, products[own_rows, own_columns])
 
-    def _offer(self, queries: np.ndarray, points: np.ndarray, cosines: np.ndarray) -> None:
+    def _offer(self, queries: np.ndarray, points: np.ndarray, products: np.ndarray) -> None:
         """Merge pairs, sorted by query, into the best. Scores are summed in one fixed order, so equal vectors tie."""
         k, runs = self.ids.shape[1], run_bounds(queries)
         changed, counts = queries[runs[:-1]], np.diff(runs)
@@ -116,15 +126,14 @@ class Search:
 
         ids, scores = widened(self.ids, self._tree.ids[points], 0), widened(self.scores, scores, -np.inf)
         order = np.lexsort((ids, -scores), axis=1)[:, :k]
-        cosines = widened(self._cosines, cosines, -np.inf)
-        for best, table in (self.ids, ids), (self.scores, scores), (self._cosines, cosines):
+        products = widened(self._products, products, -np.inf)
+        for best, table in (self.ids, ids), (self.scores, scores), (self._products, products):
             best[changed] = np.take_along_axis(table, order, axis=1)
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _distances(cosines: np.ndarray) -> np.ndarray:

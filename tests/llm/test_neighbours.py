@@ -45,6 +45,17 @@ def test_a_larger_factor_prunes_more():
     assert np.mean([np.isin(wanted, got) for wanted, got in zip(exact.ids, relaxed.ids)]) >= 0.9
 
 
+@pytest.mark.parametrize(("width", "long_ones", "length"), [(6, 1, 10), (6, 40, 1000), (64, 5, 10)])
+def test_a_few_long_vectors_cost_no_recall_in_a_deep_tree(spark, width, long_ones, length):
+    vectors = np.random.default_rng(2).normal(size=(20_000, width))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[-long_ones:] *= length
+    ids = np.arange(len(vectors))
+    table = documents(spark, zip(ids.tolist(), vectors.tolist()), VECTORS)
+    found = search_index(build_index(table, min_shards=1), table.where("vec_id < 50"))
+    assert recall(found, spark.createDataFrame(brute_force(ids, vectors, range(50), 20), FOUND)) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [*[(1, [1.0, 0.0])] * 2, (3, [-2.0, 1.0]), (2, [-2.0, 1.0]), (4, [1.0, 1.0, 1.0]), (None, [1.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
