@@ -1,25 +1,27 @@
 """Full validation of XML files against their schemas, as a join of elements with their declarations."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import astuple, replace
 
+import pyarrow as pa
 from py4j.protocol import Py4JError
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dictdock.functions.columns import let
+from dictdock.functions.columns import let, with_computed
 from dictdock.functions.xsd_types import FACETS, FORMS, has_type, satisfies
 from dictdock.operators.frames import small_frame
 from dictdock.sources import large, xml
 from dictdock.sources.xsd import Schemas
 from dictdock.sources.xsd_model import ANY_TYPE, Model, element_models
-from dictdock.sources.xsd_patterns import java_pattern
+from dictdock.sources.xsd_patterns import java_pattern, stackless_pattern
 
 WHOLE_FILE = -1
 """The ``element`` of a violation that concerns the file as a whole."""
 
-# Java matches a repeated group by recursion, so a longer text could exhaust the stack.
+# Java matches a repeated group by recursion, so a longer text could exhaust the stack and is matched in Python.
 _LONGEST_TEXT_FOR_GROUPS = 1000
 _REPEATED_GROUP = r"\)[*+{]"
 
@@ -60,6 +62,7 @@ def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
     as_declared = F.when(F.col("declared").isNull(), is_plain_leaf).otherwise(is_plain_group)
     is_plain = F.coalesce(as_declared, F.lit(False))
     doubtful = matched.where(~is_plain | F.expr("nth > max_occurs OR size(unsupported) > 0"))
+    doubtful = _with_long_matches(doubtful, models)
     findings = F.concat(_own_findings(models), F.coalesce(_findings_among_children(), F.array()))
     return doubtful.select("file_id", "table_name", F.inline(F.array_compact(findings)))
 
@@ -72,6 +75,8 @@ def _checkable(spark: SparkSession, model: Model) -> Model:
             if kind == "pattern":
                 limits = [rf"\A(?:{'|'.join(map(java_pattern, limits))})\z"]
                 spark._jvm.java.util.regex.Pattern.compile(limits[0])
+                if re.search(_REPEATED_GROUP, limits[0]):
+                    stackless_pattern(limits[0])
         except (IllegalArgumentException, Py4JError, ValueError):
             kind = "malformed pattern"
         if kind in FACETS:
@@ -84,6 +89,29 @@ def _checkable(spark: SparkSession, model: Model) -> Model:
     return replace(model, xsd_type=xsd_type, facets=facets, unsupported=list(dict.fromkeys(unsupported)))
 
 
+def _is_too_deep(facet: Column) -> Column:
+    repeats = (facet["kind"] == "pattern") & facet["limits"][0].rlike(_REPEATED_GROUP)
+    return (F.length("text") > _LONGEST_TEXT_FOR_GROUPS) & repeats
+
+
+def _with_long_matches(elements: DataFrame, models: Mapping[str, list[Model]]) -> DataFrame:
+    """Add ``long_matches``: of the patterns that are too deep for Java on an element's text, those that it meets."""
+    facets = (facet for own in models.values() for model in own for facet in model.facets)
+    if not any(kind == "pattern" and re.search(_REPEATED_GROUP, limits[0]) for kind, limits in facets):
+        return elements.withColumn("long_matches", F.array().cast("array<string>"))
+
+    @F.arrow_udf("array<string>")
+    def matching(texts: pa.Array, patterns: pa.Array) -> pa.Array:
+        met = [
+            [pattern for pattern in own or () if stackless_pattern(pattern).fullmatch(text.as_py())]
+            for text, own in zip(texts, patterns.to_pylist())
+        ]
+        return pa.array(met, pa.list_(pa.string()))
+
+    patterns = F.transform(F.filter("facets", _is_too_deep), lambda facet: facet["limits"][0])
+    return with_computed(elements, long_matches=matching(F.when(F.size(patterns) > 0, F.col("text")), patterns))
+
+
 def _finding(rule: Column | str, detail: Column | str, child: Column | None = None, at: Column | None = None) -> Column:
     """A violation by the element itself or by its ``child`` of that name, which may have a number ``at``."""
     return F.struct(
@@ -97,12 +125,9 @@ def _finding(rule: Column | str, detail: Column | str, child: Column | None = No
 def _own_findings(models: Mapping[str, list[Model]]) -> Column:
     text, xsd_type = F.col("text"), F.col("xsd_type")
 
-    def is_too_deep(facet: Column) -> Column:
-        repeats = (facet["kind"] == "pattern") & facet["limits"][0].rlike(_REPEATED_GROUP)
-        return (F.length(text) > _LONGEST_TEXT_FOR_GROUPS) & repeats
-
     def is_broken(facet: Column) -> Column:
-        return F.when(~is_too_deep(facet), ~satisfies(text, xsd_type, facet["kind"], facet["limits"]))
+        is_met = F.when(_is_too_deep(facet), F.array_contains("long_matches", facet["limits"][0]))
+        return ~is_met.otherwise(satisfies(text, xsd_type, facet["kind"], facet["limits"]))
 
     def restriction(broken: Column) -> Column:
         return F.when(broken != "", _finding("restriction", F.format_string("'%s' breaks %s", text, broken)))
@@ -117,7 +142,7 @@ def _own_findings(models: Mapping[str, list[Model]]) -> Column:
         .otherwise(let(F.array_join(F.filter("facets", is_broken)["kind"], ", "), restriction))
     )
     excess = _finding("too_many", F.format_string("occurrence %d of at most %d", "nth", "max_occurs"))
-    unchecked = F.concat_ws(", ", "unsupported", F.when(F.exists("facets", is_too_deep), "a pattern on so long a text"))
+    unchecked = F.concat_ws(", ", "unsupported")
     unsupported = _finding("unsupported", F.concat(F.lit("not checked: "), unchecked))
     return F.array(content, F.when(F.col("nth") > F.col("max_occurs"), excess), F.when(unchecked != "", unsupported))
 

@@ -1,6 +1,9 @@
 """Translating the regular expressions of XML Schema, which look like Java's but are not."""
 
 import re
+from functools import lru_cache
+
+import regex
 
 _NAME_START = r"\p{L}\p{Nl}_:"
 _NAME_REST = _NAME_START + r"\p{Nd}\p{Mn}\p{Mc}.\-\xB7"
@@ -19,7 +22,7 @@ _TOKEN = re.compile(r"\\[pP]\{[^}]*\}|\\.|-?\[\^?|.", re.DOTALL)
 
 def java_pattern(pattern: str) -> str:
     """The Java expression that matches the same whole texts. Raises ValueError for an escape that XSD lacks."""
-    parts, depth, just_closed = [], 0, False
+    parts, depth, just_closed, may_start_range = [], 0, False, False
     for token in _TOKEN.findall(pattern):
         if token.startswith("\\"):
             parts.append(_escape(token))
@@ -34,13 +37,28 @@ def java_pattern(pattern: str) -> str:
         elif depth:
             if just_closed:
                 raise ValueError("A subtraction must end its class.")
-            parts.append(rf"\{token}" if token in "&^" else token)
+            # Within a class, either matcher could take these for operators.
+            needs_escape = token in "&^|~:" or (token == "-" and not may_start_range)
+            parts.append(rf"\{token}" if needs_escape else token)
         else:
             parts.append(_OUTSIDE_CLASSES.get(token, token))
         just_closed = token == "]"
+        may_start_range = len(parts[-1].removeprefix("\\")) == 1 and "-" not in parts[-2:]
     return "".join(parts)
 
 
+@lru_cache(maxsize=1024)
+def stackless_pattern(expression: str) -> regex.Pattern:
+    """A matcher for a ``java_pattern`` that backtracks on the heap. Raises ValueError for syntax that only Java has."""
+    # A class that holds both a property and its complement is wrongly simplified, unless they are sets of their own.
+    tokens = _TOKEN.findall(expression.removesuffix(r"\z"))
+    guarded = (rf"[{token}&&\p{{Any}}]" if token.startswith((r"\p", r"\P")) else token for token in tokens)
+    try:
+        return regex.compile("".join(guarded), regex.VERSION1)
+    except regex.error as error:
+        raise ValueError(str(error)) from error
+
+
 def _escape(token: str) -> str:
     letter = token[1:2]
     if letter.lower() in _CLASSES:

@@ -89,6 +89,29 @@ def test_types_and_patterns_have_their_meaning_in_xml_schema(spark, tmp_path):
     assert violations(spark, tmp_path, schema, expected) == expected
 
 
+def test_repeated_groups_give_the_same_verdict_at_every_length(spark, tmp_path):
+    cases = [
+        ("(a|b)*", "ab", "c"),
+        (r"(\i\c*;)+", "Ёж-1;", "1;"),
+        ("([a-z-[aeiou]]|_)+", "x_", "e"),
+        ("([^a-z-[0-4]]|_)+", "7_", "3"),
+        ("([a-z-[a-f-[c]]]|_)+", "cx", "d"),
+        (r"(\p{IsCyrillic}\p{IsGreek}\p{IsLatin-1Supplement}\d\W)+", "яλé٣.", "zλé٣."),
+        (r"([^\S]?[\D]\P{Lu})+", "ab", "aB"),
+        ("([a||b~~c][:alpha:])+", "|:~p", "ab"),
+        (r"([^\d\D]|[a-[\p{L}\P{L}]]|_)+", "_", "a"),
+        ("([+--][--/][a-c-])+", ",.-", "+0a"),
+    ]
+    members = [restricted(f"p{i}", "string", ("pattern", case[0])) for i, case in enumerate(cases)]
+    members.append(restricted("twice", "string", ("pattern", "(ab){2}")))
+    expected = {"<twice>abab</twice>": [], f"<twice>{'ab' * 501}</twice>": ["restriction"]}
+    for i, (_, good, bad) in enumerate(cases):
+        for text in (good, good * 50_000):
+            expected |= {f"<p{i}>{text}</p{i}>": [], f"<p{i}>{text}{bad}</p{i}>": ["restriction"]}
+    found = violations(spark, tmp_path, record_schema(f"<xs:choice>{''.join(members)}</xs:choice>"), expected)
+    assert list(found.values()) == list(expected.values())
+
+
 def test_choices_and_unordered_groups(spark, tmp_path):
     choice = f"<xs:choice>{leaf('a')}{leaf('b', attributes='maxOccurs="2"')}</xs:choice>"
     content = f'<xs:sequence>{choice}<xs:element name="pair" type="both" minOccurs="0"/></xs:sequence>'
@@ -114,8 +137,8 @@ def test_what_cannot_be_checked_is_reported_and_fails_nothing(spark, tmp_path):
     ]
     branch = '<xs:sequence><xs:element name="n" type="node" minOccurs="0"/></xs:sequence>'
     node = f'<xs:complexType name="node">{branch}</xs:complexType>'
-    unchecked = ["<open/>", f"<deep>{'ab' * 50_000}</deep>", "<odd>x</odd>", "<tree><n><n/></n></tree>", "<free/>"]
-    expected = {"<tree><n/></tree>": [], "<deep>abc</deep>": ["restriction"]}
+    unchecked = ["<open/>", "<odd>x</odd>", "<tree><n><n/></n></tree>", "<free/>"]
+    expected = {"<tree><n/></tree>": [], "<deep>abc</deep>": ["restriction"], f"<deep>{'ab' * 50_000}</deep>": []}
     expected |= dict.fromkeys(unchecked, ["unsupported"])
     schema = record_schema(f"<xs:choice>{''.join(members)}</xs:choice>", node)
     assert violations(spark, tmp_path, schema, expected) == expected
