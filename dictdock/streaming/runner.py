@@ -4,39 +4,31 @@ A job takes its input streams and an output folder, works off what has arrived a
 carries on from ``<output>/checkpoint``. None of them sets a watermark, because a delivery counts however late
 it is. Their results depend neither on the order of reading nor on batch sizes or restarts.
 
-Inboxes and tables at rest are streamed through a *work list*: narrow rows that name files or ranges of rows. Only
-that list is written down. Each micro-batch fetches what its share of the list names, from where it lies.
+Tables are read where they lie, by Spark's file source. Inboxes are streamed through a *work list*: narrow rows that
+name files. Only that list is written down. Each micro-batch fetches the files that its share of the list names.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from dictdock.operators.frames import small_frame
-from dictdock.operators.skew import widen
 from dictdock.sinks.stores import UpsertTable
-from dictdock.sources.expand import BATCH_BYTES, BATCH_ROWS, expand
 from dictdock.sources.folders import list_inbox, read_files
-from dictdock.sources.tables import TABLE_SCHEMAS, read_table
-from dictdock.storage import exists, open_file, qualify
-from dictdock.workspace import materialize, output_folder, run_together
+from dictdock.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from dictdock.storage import exists, qualify
+from dictdock.workspace import output_folder, run_together
 
 BATCH_FILES = 500
 BATCH_ITEMS = 5000
-"""The most files, or row groups, that one micro-batch takes from a work list."""
+"""The most files that one micro-batch takes from a work list."""
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A folder to which Parquet files of one landing table are being added, as a stream of bounded batches."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", BATCH_FILES).parquet(folder)
+    return _reader(spark, name).parquet(folder)
 
 
 def stream_inbox(spark: SparkSession, folder: str, id_column: str, output: str) -> DataFrame:
@@ -67,21 +59,19 @@ def replay(
 ) -> DataFrame:
     """Run a streaming job over the named columns of landing tables, into a new ``output`` folder.
 
-    Whatever a table's size, the job first gets the earlier half of each of its files, stops, and is restarted for
+    Whatever a table's size, the job first gets about half of its rows, by their ids, stops, and is restarted for
     the rest. Returns the job's final result.
     """
     output = output_folder(spark, "stream", output)
     if exists(f"{output}/checkpoint"):
         raise FileExistsError(f"{output} holds the progress of another stream, which a replay would count again")
-    inputs = {name: read_table(spark, data_dir, name).select(*columns) for name, columns in tables.items()}
-    ranges = dict(zip(inputs, run_together(spark, (partial(_row_ranges, rows) for rows in inputs.values()))))
-
-    def stream(name: str, half: int) -> DataFrame:
-        work = _extend_work_list(ranges[name].where(F.col("half") == half), f"{output}/work/{name}")
-        return _read_ranges(work, inputs[name].schema)
-
-    for half in range(2):
-        result = job(*run_together(spark, (partial(stream, name, half) for name in inputs)), output=output)
+    middles = run_together(spark, (partial(_median_id, read_table(spark, data_dir, name)) for name in tables))
+    for arrived in (1, 2):
+        streams = (
+            _stream_halves(spark, data_dir, name, middle, arrived).select(*columns)
+            for (name, columns), middle in zip(tables.items(), middles)
+        )
+        result = job(*streams, output=output)
     return result
 
 
@@ -91,42 +81,26 @@ def _extend_work_list(items: DataFrame, folder: str) -> DataFrame:
     return items.sparkSession.readStream.schema(items.schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def _row_ranges(table: DataFrame) -> DataFrame:
-    """The part of each row group that lies in each ``half`` of its file. Only footers are read."""
-
-    def ranges(uri: str) -> Iterator[tuple]:
-        with open_file(uri) as file:
-            footer = pq.read_metadata(file)
-        to_middle = (footer.num_rows + 1) // 2
-        for group in range(footer.num_row_groups):
-            size = footer.row_group(group).num_rows
-            cuts = 0, min(max(to_middle, 0), size), size
-            yield from ((half, group, *cuts[half : half + 2]) for half in range(2) if cuts[half] < cuts[half + 1])
-            to_middle -= size
-
-    files = small_frame(table.sparkSession, ([unquote(uri)] for uri in table.inputFiles()), "uri string")
-    return materialize(expand(files, ranges, ["uri"], "half int, row_group int, start bigint, end bigint", ["uri"]))
+def _stream_halves(spark: SparkSession, data_dir: str, name: str, middle: int, arrived: int) -> DataFrame:
+    """A landing table as a stream, in which so many of its two halves have ``arrived``: first the ids up to ``middle``.
 
+    Spark records progress per source and file. So each half is a source of its own, which sees no file until it has
+    arrived. Its filter reaches the scan, which skips the row groups that hold only ids of the other half.
+    """
+    # A table may be a single file, which a stream accepts only as the match of a pattern.
+    path = table_path(data_dir, f"{{{name}}}")
+    early, late = (_reader(spark, name).parquet(path, pathGlobFilter="*" if half < arrived else "/") for half in (0, 1))
+    key = F.col(early.columns[0])
+    return early.where(key <= middle).unionByName(late.where((key > middle) | key.isNull()))
 
-def _read_ranges(work: DataFrame, schema: StructType) -> DataFrame:
-    declared = to_arrow_schema(schema)
 
-    def rows_of(uri: str, row_group: int, start: int, end: int) -> Iterator[pa.RecordBatch]:
-        with open_file(uri) as file:
-            table = pq.ParquetFile(file)
-            group = table.metadata.row_group(row_group)
-            step = min(BATCH_ROWS, BATCH_BYTES * group.num_rows // group.total_byte_size + 1)
-            for rows in table.iter_batches(step, [row_group], declared.names, use_threads=False):
-                if start < rows.num_rows:
-                    yield rows[max(start, 0) : end].select(declared.names).cast(declared)
-                start, end = start - rows.num_rows, end - rows.num_rows
-                if end <= 0:
-                    return
+def _median_id(table: DataFrame) -> int:
+    """About the median of a landing table's ids, which are its first column."""
+    return table.agg(F.percentile_approx(table.columns[0], 0.5, 100)).first()[0] or 0
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (rows for batch in batches for item in batch.to_pylist() for rows in rows_of(**item))
 
-    return widen(work.drop("half"), "uri", "row_group").mapInArrow(read, schema)
+def _reader(spark: SparkSession, name: str) -> DataStreamReader:
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", BATCH_FILES)
 
 
 def _writer(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

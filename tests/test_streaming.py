@@ -15,10 +15,10 @@ from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import read_schemas
 from dictdock.streaming import arrivals, claims, dictionaries
 from dictdock.streaming.history import History, days_around, days_of
-from dictdock.streaming.runner import stream_table
+from dictdock.streaming.runner import drain, replay, stream_table
 from tests.naive import brute_force_versions
-from tests.support.builders import Damaged, archive, dbf, flat_xml, flat_xsd, write_tree
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.builders import Damaged, archive, arrow_table, at, dbf, flat_xml, flat_xsd, write_tree
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 JOBS = {
     "incremental_ingest": (dictionaries.ingest_packages, ["packages"], "schemas"),
@@ -75,6 +75,20 @@ def test_shuffled_arrivals_and_crashes_change_nothing(spark, awkward, tmp_path,
         assert_same_rows(result, brute_force_versions()[name](awkward))
 
 
+def test_a_replay_gives_every_row_once_in_two_waves_from_a_store_that_only_spark_reads(spark, tmp_path):
+    rows = [(file_id, 1, "a.xml", at(), b"<a/>") for file_id in (4, 1, None, 3, 2)]
+    pq.write_table(arrow_table("xml_files", rows), tmp_path / "xml_files.parquet")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.replay.link./in", tmp_path.as_uri())
+    waves = []
+
+    def job(files, output):
+        waves.append([])
+        drain(files, output, lambda batch, _batch_id: waves[-1].extend(file_id for (file_id,) in rows_of(batch)))
+
+    replay(spark, "viewfs://replay/in", {"xml_files": ["file_id"]}, job, str(tmp_path / "out"))
+    assert [sorted(wave, key=str) for wave in waves] == [[1, 2], [3, 4, None]]
+
+
 def test_ingesting_zip_files_as_they_land(spark, tmp_path):
     folders = [str(tmp_path / "in"), write_tree(tmp_path / "xsd", {"v002.xsd": flat_xsd("Id")}), str(tmp_path / "out")]
     first = {"V0020125.xml": flat_xml({"Id": 1}), "TMU0125.dbf": dbf("CODE:C2", [("ё",)])}
