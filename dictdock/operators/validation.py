@@ -14,6 +14,7 @@ from dictdock.functions.columns import let, with_computed
 from dictdock.functions.xsd_types import FACETS, FORMS, has_type, satisfies
 from dictdock.operators.frames import small_frame
 from dictdock.sources import large, xml
+from dictdock.sources.sizes import by_file_size
 from dictdock.sources.xsd import Schemas
 from dictdock.sources.xsd_model import ANY_TYPE, Model, element_models
 from dictdock.sources.xsd_patterns import java_pattern, stackless_pattern
@@ -47,8 +48,13 @@ def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
     has_model = F.col("table_name").isin([table for table in models if models[table]])
     unreadable = F.struct(F.lit("bad_schema").alias("status"), F.lit("the schema cannot be read").alias("reason"))
     refusal = F.when(F.col("xml.root").isNull(), F.struct("status", "reason")).when(~has_model, unreadable)
-    files = large.only_if(screened.withColumn("refusal", refusal), F.col("refusal").isNull())
-    elements = xml.read_elements(files, ["file_id", "table_name", "refusal"]).fillna(WHOLE_FILE, "element")
+
+    def read(files: DataFrame, spread: bool) -> DataFrame:
+        accepted = large.only_if(files.withColumn("refusal", refusal), F.col("refusal").isNull())
+        return xml.read_elements(accepted, ["file_id", "table_name", "refusal"], spread)
+
+    # Files are parted by size before their bytes depend on the verdict, so that each is inspected only once.
+    elements = by_file_size(screened, read).fillna(WHOLE_FILE, "element")
     rows = ((table, *astuple(model)) for table in models for model in models[table])
     declarations = F.broadcast(small_frame(spark, rows, _DECLARATION))
     matched = elements.join(declarations, ["table_name", "path"], "left").where("xsd_type IS NOT NULL OR element <= 0")

@@ -4,7 +4,7 @@ Spark's XML source wants one row tag in one case and one schema per scan, keeps
 elements and returns the records that precede a fault. So documents are tokenized in Python, in bounded
 memory, and all that follows is DataFrame work. Elements match by lower-cased local name; an element's
 text is what precedes its first child, stripped. Only ``inspect`` accepts documents that are not well-formed.
-A large document is cut between records, so that many tasks share it.
+A large document is cut between records or elements, so that many tasks share it.
 """
 
 import io
@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, XMLPullParser, fromstring, iterparse
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ from dictdock.operators.skew import widen
 from dictdock.sources.expand import expand
 from dictdock.sources.large import LARGE, chunks, cut, opened, with_large
 from dictdock.sources.sizes import by_file_size
-from dictdock.sources.xml_pieces import record_pieces
+from dictdock.sources.xml_pieces import element_pieces, record_pieces
 from dictdock.sources.xsd import Declaration, Schemas, usable
 
 _WHOLE_TREE_BYTES = 3 << 20
@@ -163,21 +163,38 @@ def read_leftovers(files: DataFrame, schemas: Schemas, keep: Sequence[str]) -> D
     return _expand_records(files, schemas, leftovers, produced, keep)
 
 
-def read_elements(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+def read_elements(files: DataFrame, keep: Sequence[str], spread: bool | None = None) -> DataFrame:
     """One row per element, for documents of unknown shape. A file without content gives one row of nulls.
 
     ``element`` numbers the start tags, ``path`` starts at the root, ``nth`` counts from 1 among siblings of the
     same name and ``tag`` is the name as written, after any ``{namespace}``. ``children`` lists the runs of equally
-    named children, each with the number of its ``first`` element.
+    named children, each with the number of its ``first`` element. ``spread`` is as in ``read_records``.
     """
+    if spread is None:
+        return by_file_size(files, lambda part, large: read_elements(part, keep, large))
 
     def elements(content: bytes | None, large: dict | None) -> Iterator[tuple]:
         with opened(content, large) as stream:
             yield from [(None,) * 6] if content is None and large is None else _elements(stream)
 
+    def pieces(content: bytes | None, large: dict | None) -> Iterator[tuple]:
+        with opened(content, large) as stream:
+            yield from [(None,) * 3] if content is None and large is None else element_pieces(stream, _LocalNames())
+
+    def elements_of_piece(content: bytes | None, first: int | None, enclosing: list[dict] | None) -> Iterable[tuple]:
+        return [(None,) * 6] if content is None else _piece_elements(content, first, map(resumed, enclosing))
+
+    def resumed(own: dict) -> tuple:
+        return own["element"], own["nth"], own["counts"], [tuple(run.values()) for run in own["children"]]
+
     runs = "array<struct<name:string, first:bigint, count:bigint>>"
     produced = f"element bigint, path string, nth bigint, tag string, text string, children {runs}"
-    return expand(with_large(files), elements, ["content", "large"], produced, keep)
+    if not spread:
+        return expand(with_large(files), elements, ["content", "large"], produced, keep)
+    state = f"struct<element:bigint, nth:bigint, counts:map<string,bigint>, children:{runs}>"
+    piece = f"content binary, first_element bigint, enclosing array<{state}>"
+    shared = widen(expand(with_large(files), pieces, ["content", "large"], piece, keep))
+    return expand(shared, elements_of_piece, ["content", "first_element", "enclosing"], produced, keep)
 
 
 def distinct_paths(content: Column) -> Column:
@@ -265,9 +282,24 @@ def _records(content: bytes, record_name: str, names: _LocalNames) -> Iterator[E
 
 def _elements(stream: BinaryIO) -> Iterator[tuple]:
     """The elements in the order of their end tags, so the root comes last."""
-    names, number = _LocalNames(), 0
+    return _ended_elements(iterparse(stream, ("start", "end")), 0, ())
+
+
+def _piece_elements(content: bytes, first: int, enclosing: Iterable[tuple]) -> Iterator[tuple]:
+    """The elements that end in one of the ``element_pieces``, just as the whole document gives them."""
+    parser = XMLPullParser(("start", "end"))
+    parser.feed(content)
+    # Parsers that can hold back the end of their input have a method to release it.
+    if hasattr(parser, "flush"):
+        parser.flush()
+    return _ended_elements(parser.read_events(), first, enclosing)
+
+
+def _ended_elements(events: Iterable[tuple[str, Element]], number: int, enclosing: Iterable[tuple]) -> Iterator[tuple]:
+    """The first start tags reopen the ``enclosing`` elements; the others are counted from ``number``."""
+    names, to_reopen = _LocalNames(), list(enclosing)[::-1]
     ancestors = [(None, "", 1, {}, [])]
-    for event, element in iterparse(stream, ("start", "end")):
+    for event, element in events:
         if event == "end":
             own_number, path, nth, _, runs = ancestors.pop()
             yield own_number, path, nth, element.tag, (element.text or "").strip(), runs
@@ -275,6 +307,10 @@ def _elements(stream: BinaryIO) -> Iterator[tuple]:
             continue
         _, parent_path, _, counts, runs = ancestors[-1]
         name = names[element.tag]
+        if to_reopen:
+            own_number, nth, counts, runs = to_reopen.pop()
+            ancestors.append((own_number, f"{parent_path}/{name}" if own_number else name, nth, dict(counts), runs))
+            continue
         counts[name] = counts.get(name, 0) + 1
         _, first, length = runs.pop() if runs and runs[-1][0] == name else (name, number, 0)
         runs.append((name, first, length + 1))

@@ -1,7 +1,8 @@
 """Cutting a well-formed XML document into smaller ones in one pass, without ever holding all of it."""
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from itertools import chain
 from typing import BinaryIO
 from xml.parsers import expat
@@ -58,6 +59,86 @@ def record_pieces(stream: BinaryIO, record_name: str) -> Iterator[tuple[int, byt
     yield first_row, opening + pending
 
 
+def element_pieces(stream: BinaryIO, names: Mapping[str, str]) -> Iterator[tuple[bytes, int, list[tuple]]]:
+    """Stretches of a document of any shape, each with the number of its first new element and the enclosing ones.
+
+    A cut may lie before any start tag. The next piece opens with the original bytes of the elements that are open
+    there, each up to its first child, and comes with what ``_Enclosing.resumed`` says of them. No end tag is added,
+    so every element ends in exactly one piece.
+    """
+    parser, pending, ready = expat.ParserCreate(namespace_separator="}"), bytearray(), []
+    # Per open element: its number, where it and its first child start, and its runs of children since the last cut.
+    stack, enclosing, opening = [], [], b""
+    number = first = last_cut = 0
+    next_cut = PIECE_BYTES
+
+    def finish(end: int) -> None:
+        ended = [depth >= len(stack) or stack[depth][0] != own.number for depth, own in enumerate(enclosing)]
+        resumed = [own.resumed(has_ended) for own, has_ended in zip(enclosing, ended)]
+        ready.append((opening + pending[: end - last_cut], first, resumed))
+        del enclosing[ended.count(False) :]
+
+    def cut(position: int) -> None:
+        nonlocal opening, first, last_cut, next_cut
+        finish(position)
+        nth = 1
+        for depth, (own_number, start, head_end, runs) in enumerate(stack):
+            if depth == len(enclosing):
+                enclosing.append(_Enclosing(own_number, nth, pending[start - last_cut : head_end - last_cut], runs))
+            nth = enclosing[depth].advance()
+        del pending[: position - last_cut]
+        opening, first, last_cut = b"".join(own.head for own in enclosing), number, position
+        # Long openings get long pieces, so that repeating them costs no more than the document itself.
+        next_cut = position + max(PIECE_BYTES, len(opening))
+
+    def enter(tag: str, _attributes: dict[str, str]) -> None:
+        nonlocal number
+        position = 0
+        if stack:
+            position, parent, name = parser.CurrentByteIndex, stack[-1], names[tag]
+            parent[2] = parent[2] or position
+            if position >= next_cut:
+                cut(position)
+            runs = parent[3]
+            if runs and runs[-1][0] == name:
+                runs[-1][2] += 1
+            else:
+                runs.append([name, number, 1])
+        stack.append([number, position, 0, []])
+        number += 1
+
+    parser.StartElementHandler, parser.EndElementHandler = enter, lambda _tag: stack.pop()
+    for chunk in chain(chunks(stream), [b""]):
+        pending += chunk
+        parser.Parse(chunk, not chunk)
+        if not chunk:
+            finish(last_cut + len(pending))
+        yield from ready
+        ready.clear()
+
+
+class _Enclosing:
+    """An element that spans a cut. ``runs`` are its children since the last cut, and ``earlier`` those before it."""
+
+    def __init__(self, number: int, nth: int, head: bytearray, runs: list[list]):
+        self.number, self.nth, self.head, self.runs = number, nth, head, runs
+        self.counts, self.earlier = Counter(), []
+
+    def resumed(self, has_ended: bool) -> tuple:
+        """Its number and ``nth``, the earlier counts of the children named in this piece, and at its end their runs."""
+        counts = {name: self.counts[name] for name, _, _ in self.runs}
+        return self.number, self.nth, list(counts.items()), self.earlier if has_ended else []
+
+    def advance(self) -> int:
+        """Move past a cut, and give the ``nth`` of the latest child."""
+        for name, first, length in self.runs:
+            self.counts[name] += length
+            _, first, before = self.earlier.pop() if self.earlier and self.earlier[-1][0] == name else (name, first, 0)
+            self.earlier.append((name, first, before + length))
+        self.runs.clear()
+        return self.counts[self.earlier[-1][0]] if self.earlier else 0
+
+
 def _start_tag(tag: str, attributes: dict[str, str]) -> str:
     namespaces = (f" {name}={quoteattr(uri)}" for name, uri in attributes.items() if re.match("xmlns(:|$)", name))
     return f"<{tag}{''.join(namespaces)}>"

@@ -9,12 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dictdock.catalog import reports
 from dictdock.plans.files.convert import convert_dbf_folder, convert_xml_folder, read_converted
 from dictdock.plans.packages.convert import convert_folder
 from dictdock.sources import dbf_blocks, folders, large, xml, xml_pieces
 from dictdock.sources.folders import read_inbox
 from tests.support.builders import Damaged, archive, dbf, flat_xml, flat_xsd, write_tree
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 
 CODES = flat_xml(*({"Id": f'{i}"\n'} for i in range(300)))
 PRICES = dbf("ID:N6", [(i,) for i in range(400)], deleted=range(0, 400, 4))
@@ -99,6 +100,37 @@ def test_cutting_a_document_keeps_every_record_in_its_place(fragments, piece_byt
     assert len(pieces) == 1 or all(records(piece) for _, piece in pieces)
 
 
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=40),
+    st.integers(1, 200),
+    st.sampled_from(["utf-8", "cp1251", "utf-16"]),
+)
+def test_cutting_a_document_keeps_every_element_as_it_is(fragments, piece_bytes, encoding):
+    body = "".join(fragment.format(i) for i, fragment in enumerate(fragments))
+    document = f"<?xml version='1.0' encoding='{encoding}'?><p xmlns:n='n'>ё&lt;<г>{body}</г></p>".encode(encoding)
+    with patch.object(xml_pieces, "PIECE_BYTES", piece_bytes), patch.object(large, "PIECE_BYTES", 7):
+        pieces = list(xml_pieces.element_pieces(io.BytesIO(document), xml._LocalNames()))
+    assert [row for piece in pieces for row in xml._piece_elements(*piece)] == [*xml._elements(io.BytesIO(document))]
+
+
+def test_the_elements_of_a_large_file_are_shared_among_tasks(spark, tiny_rows):
+    files = spark.createDataFrame([(1, CODES), (2, b"<a/>"), (3, None)], "file_id long, content binary")
+    elements = xml.read_elements(files, ["file_id"])
+    expected = [(1, *row) for row in xml._elements(io.BytesIO(CODES))]
+    assert_same_rows(elements, [*expected, (2, 0, "a", 1, "a", "", []), (3, *[None] * 6)])
+    tasks = set(rows_of(elements.where("file_id = 1").selectExpr("spark_partition_id()")))
+    assert len(tasks) >= min(4, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("name", ["xml_schema_validation", "outline_unknown_xml", "xml_name_fold"])
+def test_reports_on_elements_are_the_same_from_pieces(spark, awkward, request, name):
+    whole = rows_of(reports()[name](spark, awkward.folder))
+    request.getfixturevalue("tiny_rows")
+    assert whole
+    assert_same_rows(reports()[name](spark, awkward.folder), whole)
+
+
 def test_live_records_are_counted_across_chunks():
     content = dbf("TEXT:C200", [(" ",)] * 20_000, deleted=range(0, 20_000, 3)) + b" " * 999
     assert large.measure(io.BytesIO(content))["live"] == 13_333
