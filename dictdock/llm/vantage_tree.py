@@ -14,7 +14,7 @@ import numpy as np
 
 from dictdock.llm.arrays import run_bounds
 
-# Allowances for rounding, in distances and inner products within the unit ball, so that it never prunes a true neighbour.
+# Allowances for rounding, in distances and products within the unit ball, so that it never prunes a true neighbour.
 _DISTANCE_SLACK = 1e-6
 _PRODUCT_SLACK = 1e-12
 _PAIRS_AT_ONCE = 1 << 14
