@@ -1,7 +1,7 @@
 """Each corpus operator applied to the tables of one folder, with the settings used in production.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
-``embeddings`` (vec_id, embedding).
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
+and ``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import with_computed
 from dictdock.llm.batches import whole_text
 from dictdock.llm.decontamination import find_leaks
+from dictdock.llm.filter_audit import audit_filters
 from dictdock.llm.jaccard import similarity_classes
 from dictdock.llm.language_model import score_documents, train_language_model
 from dictdock.llm.licenses import UNKNOWN, scan_licenses, train_license_model
 from dictdock.llm.mixing import Mix, cycling_weights, mix_sources, word_count
 from dictdock.llm.neighbours import build_index, search_index
+from dictdock.llm.packing import pack_sequences, sequence_pieces
 from dictdock.llm.pii import CONTACT_AND_CARD, find_personal_data
 from dictdock.llm.sharding import assign_shards, links_by_key
 from dictdock.llm.token_counts import attribute_tokens, split_sections
@@ -149,6 +151,18 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of the ids found there."""
+    pieces = sequence_pieces(pack_sequences(corpus_table(spark, data_dir, "documents")))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what four quality filters and the removal of exact copies each take away, in all 120 orders."""
+    return audit_filters(spark, table_path(data_dir, "documents"), corpus_table(spark, data_dir, "labels"))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model trained on three quarters of the labels; the rest is held out to measure it."""
     return train_toxicity(docs, labels.where(~_toxicity_held_out()))
