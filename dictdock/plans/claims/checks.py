@@ -26,8 +26,12 @@ _CODE_PROBLEM = "struct<field_name:string, code:string, problem:string>"
 
 def price_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every billed amount against price times quantity, in the tariff release in force for its period."""
-    tariffs = read_table(spark, data_dir, "tariffs")
-    lines = with_codes(read_for_parsing(spark, data_dir, "claim_services"), *CODES).select(
+    return priced_lines(read_for_parsing(spark, data_dir, "claim_services"), read_table(spark, data_dir, "tariffs"))
+
+
+def priced_lines(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """``price_claims`` for any lines."""
+    lines = with_codes(lines, *CODES).select(
         "line_id", "sender_id", "ot_per", *CODES, read_as("kol_usl", "decimal(6,0)").alias("quantity"), amount()
     )
     priced = lookup(with_release_in_force(lines, periods_in_force(tariffs)), item_prices(tariffs), [*RELEASE, *CODES])
@@ -49,11 +53,17 @@ def validate_claim_codes(spark: SparkSession, data_dir: str, output: str | None
 
     The failing lines are written whole, with their ``problems``, to a quarantine table.
     """
-    entries = with_codes(read_table(spark, data_dir, "code_lists"), "code")
+    lines, code_lists = read_for_parsing(spark, data_dir, "claim_services"), read_table(spark, data_dir, "code_lists")
+    failing = publish(lines_with_bad_codes(lines, code_lists), output_folder(spark, "quarantine", output))
+    return failing.select("line_id", F.inline("problems"))
+
+
+def lines_with_bad_codes(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """The lines that fail ``validate_claim_codes``, with their ``problems``."""
+    entries = with_codes(code_lists, "code")
     spans = with_computed(entries, span=read_span("datebeg", "dateend")).select("list_name", "code", "span.*")
     validity = materialize(coverage(spans, ["list_name", "code"]))
 
-    lines = read_for_parsing(spark, data_dir, "claim_services")
     checked = lines.withColumn("day", F.coalesce(F.unix_date(read_as("date_out", "date")), F.lit(DAWN)))
     problem = (
         F.when(F.col("code").isNull(), "missing")
@@ -74,26 +84,29 @@ def validate_claim_codes(spark: SparkSession, data_dir: str, output: str | None
         for field in CODE_LISTS
     )
     failing = checked.dropna(how="all", subset=[f"{field}_problem" for field in CODE_LISTS])
-    failing = failing.select(*lines.columns, F.array_compact(F.array(*findings)).alias("problems"))
-    return publish(failing, output_folder(spark, "quarantine", output)).select("line_id", F.inline("problems"))
+    return failing.select(*lines.columns, F.array_compact(F.array(*findings)).alias("problems"))
 
 
 def validate_claim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose main diagnosis is unknown, has no patient, or does not fit the patient's sex or age."""
+    patients, diagnoses = (read_table(spark, data_dir, name) for name in ("claim_patients", "diagnoses"))
+    return misdiagnosed_lines(read_for_parsing(spark, data_dir, "claim_services"), patients, diagnoses)
+
+
+def misdiagnosed_lines(lines: DataFrame, patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """``validate_claim_diagnoses`` for any lines."""
     sex = F.when(non_blank("sex").isin(SEXES), non_blank("sex")).alias("sex")
-    rules = (
-        read_table(spark, data_dir, "diagnoses")
-        .groupBy(diagnosis_code("mkb").alias("diagnosis"))
-        .agg(F.collect_set(F.struct(sex, "vozr_in", "vozr_out")).alias("rules"))
+    rules = diagnoses.groupBy(diagnosis_code("mkb").alias("diagnosis")).agg(
+        F.collect_set(F.struct(sex, "vozr_in", "vozr_out")).alias("rules")
     )
-    lines = read_for_parsing(spark, data_dir, "claim_services").select(
+    lines = lines.select(
         "line_id",
         *PATIENT_KEY,
         diagnosis_code("mkb1").alias("diagnosis"),
         read_as("date_in", "date").alias("day"),
     )
     patient = F.struct(sex, read_as("birthday", "date").alias("birthday"))
-    treated = with_patient(lines, read_table(spark, data_dir, "claim_patients"), patient)
+    treated = with_patient(lines, patients, patient)
     aged = treated.withColumn("age", _completed_years(F.col("patient.birthday"), F.col("day")))
 
     def allows_sex(rule: Column) -> Column:
@@ -114,11 +127,16 @@ def validate_claim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that bill a patient's service for the same days again, each with the line that billed it first."""
+    return repeated_lines(read_for_parsing(spark, data_dir, "claim_services"))
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """``duplicate_claims`` among any lines."""
     codes = {name: non_blank(name) for name in ("code_lpu", "perscode", "code_usl")}
     days = {name: read_as(name, "date") for name in ("date_in", "date_out")}
     parts = codes | days
     service = F.struct("sender_id", *(part.alias(name) for name, part in parts.items()))
-    lines = with_computed(read_for_parsing(spark, data_dir, "claim_services"), service=service)
+    lines = with_computed(lines, service=service)
     complete = lines.dropna(subset=[f"service.{name}" for name in parts])
     billed = complete.groupBy("service").agg(
         F.min(F.struct("received_at", "line_id", "batch_id")).alias("original"), F.count("*").alias("times")
