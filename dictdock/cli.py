@@ -8,36 +8,58 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dictdock.catalog import reports
 from dictdock.operators.definitions import lenient_definitions, write_definitions, xsd_definitions
-from dictdock.operators.screening import screen_stored_packages
+from dictdock.operators.screening import OK, screen_packages
 from dictdock.plans.files.convert import convert_dbf_folder, convert_xml_folder
 from dictdock.plans.landing import FILE_KEYS, land_files
 from dictdock.plans.packages.convert import convert_folder, convert_pending, write_manifests
 from dictdock.plans.packages.database import load_database as load_into_database
-from dictdock.plans.packages.load import load_dbf, load_xml
+from dictdock.plans.packages.inbox import describe_packages
+from dictdock.plans.packages.load import load_tables as load_into_tables
+from dictdock.plans.packages.requests import convert_paths
+from dictdock.plans.packages.retention import compact_store as compact_and_list_retired
 from dictdock.session import build_session
 from dictdock.settings import PREFIX, SETTINGS
 from dictdock.sinks.jdbc import Database, private_database
 from dictdock.sources.descriptors import parse_descriptor
-from dictdock.sources.folders import list_inbox, read_inbox
+from dictdock.sources.folders import list_packages
 from dictdock.sources.xsd import folder_texts, read_schema_folder
 from dictdock.streaming.dictionaries import ingest_packages
 from dictdock.streaming.runner import stream_inbox
 
 _FOLDERS = {
+    "packages": "one or more ZIP files, each directly in its sender's numbered folder or else sender 0's",
+    "store": "folder of a dictionary store, such as <output>/dictionaries after ingest",
     "inbox": "folder of delivered files, directly or below one numbered folder per sender",
     "schemas": "folder of <table>.xsd files",
     "output": "folder to write to; every executor must reach it",
 }
 
 
+def scan_inbox(spark: SparkSession, inbox: str) -> None:
+    """Count the ZIP packages and their bytes per period, from their names alone."""
+    periods = describe_packages(list_packages(spark, inbox)).groupBy("ot_per_y", "ot_per_m")
+    totals = periods.agg(F.count("*").alias("packages"), F.sum("size_bytes").alias("bytes"))
+    totals.orderBy("ot_per_y", "ot_per_m").show(1000)
+
+
 def convert_packages(spark: SparkSession, inbox: str, schemas: str, output: str) -> None:
     """Convert ZIP packages to manifests, CSV tables, descriptors and bundles."""
     _show_statuses(convert_folder(spark, inbox, schemas, output))
 
 
+def convert_package(spark: SparkSession, packages: list[str], schemas: str, output: str) -> None:
+    """Convert the named ZIP packages, and no other, to a manifest and a bundle each. Fails unless all are ok."""
+    answers = convert_paths(spark, packages, read_schema_folder(spark, schemas), output).collect()
+    for answer in sorted(answers):
+        print(answer.sender_id, answer.package_name, answer.status)
+    if any(answer.status != OK for answer in answers):
+        raise SystemExit(1)
+
+
 def convert_xml(spark: SparkSession, inbox: str, schemas: str, output: str) -> None:
     """Flatten loose XML dictionaries to CSV."""
     _show_statuses(convert_xml_folder(spark, inbox, schemas, output))
@@ -50,20 +72,20 @@ def convert_dbf(spark: SparkSession, inbox: str, output: str) -> None:
 
 def bundle_pending(spark: SparkSession, inbox: str, schemas: str, output: str) -> None:
     """Bundle the packages that are new or re-sent since the last run."""
-    progress = convert_pending(read_inbox(spark, inbox, "delivery_id"), read_schema_folder(spark, schemas), output)
+    progress = convert_pending(list_packages(spark, inbox), read_schema_folder(spark, schemas), output)
     progress.groupBy("converted_in").count().orderBy("converted_in", ascending=False).show()
 
 
 def load_tables(spark: SparkSession, inbox: str, schemas: str, output: str) -> None:
     """Load the dictionaries in ZIP packages into typed, period-stamped Parquet tables."""
-    packages, known = read_inbox(spark, inbox, "delivery_id"), read_schema_folder(spark, schemas)
-    print("XML tables:", *load_xml(packages, known, f"{output}/xml"))
-    print("DBF tables:", *load_dbf(packages, known, f"{output}/dbf")[0])
+    from_xml, from_dbf, _ = load_into_tables(list_packages(spark, inbox), read_schema_folder(spark, schemas), output)
+    print("XML tables:", *from_xml)
+    print("DBF tables:", *from_dbf)
 
 
 def load_database(spark: SparkSession, inbox: str, schemas: str, output: str, database: Database | None = None) -> None:
     """Load the dictionaries in ZIP packages into typed, period-stamped tables of a SQL database."""
-    packages, known = read_inbox(spark, inbox, "delivery_id"), read_schema_folder(spark, schemas)
+    packages, known = list_packages(spark, inbox), read_schema_folder(spark, schemas)
     figures = load_into_database(packages, known, database or private_database(spark), output)
     figures.select("kind", "table_name", "n_rows").distinct().orderBy("kind", "table_name").show(1000)
 
@@ -75,10 +97,17 @@ def ingest(spark: SparkSession, inbox: str, schemas: str, output: str) -> None:
     counts.groupBy("table_name").sum("n_rows").orderBy("table_name").show(1000)
 
 
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Move a dictionary store's live records away from replaced ones, and list the folders that can be removed."""
+    retired = sorted(compact_and_list_retired(spark, store).collect())
+    for own in retired:
+        print(own.folder)
+    print(sum(own.files for own in retired), "files and", sum(own.bytes for own in retired), "bytes can be freed")
+
+
 def manifests(spark: SparkSession, inbox: str, schemas: str, output: str) -> None:
     """Audit ZIP packages of any size without converting them."""
-    listed = list_inbox(spark, inbox, "delivery_id")
-    rows = write_manifests(screen_stored_packages(listed, inbox, read_schema_folder(spark, schemas)), output)
+    rows = write_manifests(screen_packages(list_packages(spark, inbox), read_schema_folder(spark, schemas)), output)
     print(rows.count(), "members listed")
 
 
@@ -93,7 +122,7 @@ def table_definitions(spark: SparkSession, schemas: str, output: str) -> None:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. Rejected files are results, not errors, so they do not fail it."""
+    """Run one command. Rejected files are results, not errors, unless they were asked for by name."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, function in reports().items():
@@ -119,12 +148,12 @@ def _parser() -> ArgumentParser:
         parser.add_argument(f"--{flag}", dest=name, metavar="VALUE", help=f"{meaning} (default: {default or 'none'})")
     parser.add_argument("--database", metavar="FILE", help="TOML file with a JDBC url and, optionally, [properties]")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    conversions = [convert_packages, convert_xml, convert_dbf, manifests, bundle_pending]
-    for job in (*conversions, load_tables, load_database, ingest, table_definitions):
+    conversions = [convert_packages, convert_package, convert_xml, convert_dbf, manifests, bundle_pending]
+    for job in (scan_inbox, *conversions, load_tables, load_database, ingest, compact_store, table_definitions):
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         folders = [name for name in inspect.signature(job).parameters if name in _FOLDERS]
         for name in folders:
-            command.add_argument(name, help=_FOLDERS[name])
+            command.add_argument(name, nargs="+" if name == "packages" else None, help=_FOLDERS[name])
         command.set_defaults(job=job, folders=folders)
 
     land = commands.add_parser("land", help="Add the new files of a folder to a landing table.")

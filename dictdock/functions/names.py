@@ -12,6 +12,7 @@ from dictdock.settings import setting
 
 BUNDLE_PATTERN = "NSI([0-9]{4})([0-9]{1,3})_CONVERTED"
 BUNDLE_FORMAT = "NSI%s%s_CONVERTED"
+REPORT_FORMAT = "NSI_report_%s_%s.csv"
 
 DATA_EXTENSIONS = ("xml", "dbf")
 
@@ -63,6 +64,11 @@ def bundle_name(period: Column | str, update: Column | str) -> Column:
     return F.format_string(BUNDLE_FORMAT, period, update)
 
 
+def report_name(period: Column | str, update: Column | str) -> Column:
+    """The name of the manifest of a package that was converted on request."""
+    return F.format_string(REPORT_FORMAT, period, update)
+
+
 def folder_name(table: str) -> str:
     """A name of bounded length under which any table, and no other, can be stored."""
     plain = quote(table, safe="").replace(".", "%2E")

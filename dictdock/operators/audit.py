@@ -21,6 +21,7 @@ MANIFEST_COLUMNS = [
     "modified",
     "records_read",
 ]
+MANIFEST_ENTRY = "manifest.csv"
 NOT_COUNTABLE = -1
 
 
@@ -34,7 +35,7 @@ def manifest_pieces(members: DataFrame, keep: Sequence[str]) -> DataFrame:
     values = F.array(*(F.col(name).cast("string") for name in MANIFEST_COLUMNS))
     line = minimal_line(F.when(is_package_row(), F.lit(MANIFEST_COLUMNS)).otherwise(values))
     listed = _with_manifest_columns(members).where(_is_readable() | (F.col("status") == ACCEPTED))
-    piece = {"entry": F.lit("manifest.csv"), "position": F.col("member_index"), "data": line.cast("binary")}
+    piece = {"entry": F.lit(MANIFEST_ENTRY), "position": F.col("member_index"), "data": line.cast("binary")}
     return listed.withColumns(piece).select(*keep, *piece)
 
 

@@ -12,7 +12,7 @@ from dictdock.functions.names import is_valid_name, name_pattern
 from dictdock.functions.text import captured
 from dictdock.operators.skew import sift, with_previous, without_keys
 from dictdock.sources import archives
-from dictdock.sources.large import with_large
+from dictdock.sources.large import in_place
 from dictdock.sources.sizes import spread_small_table
 
 PACKAGE_KEY = ["sender_id", "nsi_ot_per", "nsi_number"]
@@ -31,9 +31,9 @@ def identify(packages: DataFrame) -> DataFrame:
 
 
 def screen(packages: DataFrame) -> DataFrame:
-    """As ``identify``, and add whether each package is ``accepted``."""
-    opens = archives.opens(*(F.when(F.col("valid_name"), F.col(name)) for name in ("content", "large")))
-    return with_computed(identify(with_large(packages)), accepted=opens)
+    """As ``identify``, and add whether each package is ``accepted``. Of a listed one, only the directory is read."""
+    opens = archives.opens(*(F.when(F.col("valid_name"), form) for form in in_place(packages).values()))
+    return with_computed(identify(packages), accepted=opens)
 
 
 def accepted(packages: DataFrame) -> DataFrame:

@@ -8,16 +8,24 @@ status is ``bad_name``, ``bad_archive`` or ``accepted``.
 import re
 from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dictdock.functions.columns import constant, reused, with_computed
-from dictdock.functions.names import DATA_EXTENSIONS, basename, dictionary_period, dictionary_table
+from dictdock.functions.columns import constant, reused
+from dictdock.functions.names import (
+    DATA_EXTENSIONS,
+    basename,
+    dictionary_period,
+    dictionary_table,
+    extension,
+    last_segment,
+)
 from dictdock.operators.deliveries import PACKAGE_KEY, identify
 from dictdock.sources import archives, dbf, large, xml
 from dictdock.sources.archives import ARCHIVE_ROW
+from dictdock.sources.expand import per_file
 from dictdock.sources.xsd import Schemas, usable
+from dictdock.workspace import STAGED_SIZE
 
 OK, SUPERSEDED, ACCEPTED = "ok", "superseded", "accepted"
 PACKAGE_COLUMNS = ["delivery_id", "file_name", "arrived_at", *PACKAGE_KEY]
@@ -48,9 +56,12 @@ def route(files: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def screen_xml(files: DataFrame, schemas: Schemas) -> DataFrame:
-    """Route and inspect loose XML files, adding ``status``, ``reason`` and their number of ``records``."""
-    inspected = inspect_xml(route(files, "xml"), schemas, F.col("table_name"))
+def screen_xml(files: DataFrame, schemas: Schemas, flatten: bool = False) -> DataFrame:
+    """Route and inspect loose XML files, adding ``status``, ``reason`` and their number of ``records``.
+
+    With ``flatten``, the same parse also yields their records, which ``xml.read_records`` then only unfolds.
+    """
+    inspected = inspect_xml(route(files, "xml"), schemas, F.col("table_name"), flatten)
     return _with_verdict(inspected, _xml_status(schemas), _xml_reason(schemas), F.col("xml.records"))
 
 
@@ -68,59 +79,36 @@ def convertible(screened: DataFrame, *tables: str) -> DataFrame:
 
 def unpack_data_members(packages: DataFrame, tables: Sequence[str] = (), with_source: bool = False) -> DataFrame:
     """A row per package and per XML or DBF member of the validly named ones, optionally of some tables only."""
+
+    def table_of(path: Column) -> Column:
+        return dictionary_table(last_segment(path), extension(last_segment(path)))
+
     named = large.only_if(identify(packages), F.col("valid_name"))
-    return archives.unpack(named, PACKAGE_COLUMNS, _member_pattern(tables), with_source)
+    return archives.unpack(named, PACKAGE_COLUMNS, _member_pattern(tables), with_source, table_of)
 
 
 def screen_packages(
-    packages: DataFrame, schemas: Schemas, tables: Sequence[str] = (), with_source: bool = False
+    packages: DataFrame, schemas: Schemas, tables: Sequence[str] = (), with_source: bool = False, flatten: bool = False
 ) -> DataFrame:
-    """Unpack packages and give each of them, and each of their data members, a ``status``. No shuffle.
+    """Unpack packages and give each of them, and each of their data members, a ``status``.
 
-    An XML member is counted by the schema of its ``basename``, so even a misnamed one has ``records``.
+    Only the last convertible member of a package and table is ``ok``. An XML member is counted by the schema of its
+    ``basename``, so even a misnamed one has ``records``. With ``flatten``, the XML winners that are not large come
+    with their records in place of their bytes. Nothing is shuffled but the shares of large packages.
     """
     needed = {table: schema for table, schema in schemas.items() if not tables or table in tables}
-    members = _screen_members(unpack_data_members(packages, tables, with_source), needed)
+    members = _screen_members(unpack_data_members(packages, tables, with_source), needed, flatten)
     return members.where(is_package_row() | F.col("table_name").isin(*tables)) if tables else members
 
 
-def screen_stored_packages(listed: DataFrame, folder: str, schemas: Schemas) -> DataFrame:
-    """``screen_packages`` for the listed files of an inbox, which may be larger than a row or a task can hold."""
-    members = archives.unpack_stored(identify(listed), folder, PACKAGE_COLUMNS, _member_pattern(()))
-    return _screen_members(members.where(is_package_row() | F.col("nsi_ot_per").isNotNull()), schemas)
-
-
-def elect_winners(members: DataFrame) -> DataFrame:
-    """Leave ``ok`` only the last convertible member of each package and table; the others are ``superseded``.
-
-    It takes the rows of ``screen_packages`` as they come. A package's members then follow each other from the last
-    to the first, so the first convertible one of a table wins, and nothing is shuffled or held back.
-    """
-
-    def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        package, supplied = None, set()
-        for batch in batches:
-            statuses = batch["status"].to_pylist()
-            keys = zip(batch["delivery_id"].to_pylist(), batch["table_name"].to_pylist())
-            for i, (delivery, table) in enumerate(keys):
-                if delivery != package:
-                    package, supplied = delivery, set()
-                if statuses[i] == OK:
-                    statuses[i] = SUPERSEDED if table in supplied else OK
-                    supplied.add(table)
-            yield batch.set_column(batch.schema.get_field_index("status"), "status", pa.array(statuses, pa.string()))
-
-    return members.mapInArrow(elect, members.schema)
-
-
-def elected_members(packages: DataFrame, schemas: Schemas) -> DataFrame:
-    """``screen_packages`` and ``elect_winners``, without the audit columns that a load does not need."""
-    return elect_winners(screen_packages(packages, schemas).drop(*_AUDIT_COLUMNS))
+def elected_members(packages: DataFrame, schemas: Schemas, *tables: str, flatten: bool = True) -> DataFrame:
+    """``screen_packages`` for a load, which needs no audit columns."""
+    return screen_packages(packages, schemas, tables, flatten=flatten).drop(*_AUDIT_COLUMNS)
 
 
 def winners(packages: DataFrame, schemas: Schemas, *tables: str) -> DataFrame:
-    """The member that supplies each table of each package, optionally of some tables only."""
-    return convertible(elect_winners(convertible(screen_packages(packages, schemas, tables)).drop(*_AUDIT_COLUMNS)))
+    """The member, with its bytes, that supplies each table of each package, optionally of some tables only."""
+    return convertible(elected_members(packages, schemas, *tables, flatten=False))
 
 
 def winners_of(members: DataFrame, ext: str) -> DataFrame:
@@ -130,15 +118,12 @@ def winners_of(members: DataFrame, ext: str) -> DataFrame:
 
 def well_formed(files: DataFrame) -> DataFrame:
     """The XML files that parse from end to end, whatever their names."""
-    inspected = with_computed(files, xml=xml.inspect(files, F.lit("")))
-    return inspected.where(F.col("xml.error").isNull()).drop("xml")
+    return xml.inspect(files, {}, F.lit("")).where(F.col("xml.error").isNull()).drop("xml", xml.INDEX)
 
 
-def inspect_xml(files: DataFrame, schemas: Schemas, table: Column) -> DataFrame:
+def inspect_xml(files: DataFrame, schemas: Schemas, table: Column, flatten: bool = False) -> DataFrame:
     """Add ``xml``: the root, records and error of each file whose ``table`` has a schema."""
-    if not schemas:
-        return files.withColumn("xml", F.lit(None).cast("struct<root:string, records:bigint, error:string>"))
-    return with_computed(files, xml=xml.inspect(files, record_name(schemas, table), table.isin(*schemas)))
+    return xml.inspect(files, schemas, table, table.isin(list(schemas)), flatten)
 
 
 def record_name(schemas: Schemas, table: Column) -> Column:
@@ -158,15 +143,38 @@ def _member_pattern(tables: Sequence[str]) -> str:
     return rf"{stem}\.({'|'.join(DATA_EXTENSIONS)})\Z"
 
 
-def _screen_members(unpacked: DataFrame, schemas: Schemas) -> DataFrame:
+def _inspect_and_elect(members: DataFrame, schemas: Schemas, flatten: bool) -> DataFrame:
+    """Add what ``xml.inspect`` does, and ``is_outdone``: whether a later member of the package supplies the table.
+
+    The rivals for a table come from the last to the first, so the first convertible one wins and nothing is held back.
+    """
+    inspect = xml.inspector(schemas)
+
+    def examine(rows: Iterator[list]) -> Iterator[tuple]:
+        package, supplied = None, set()
+        for delivery, table, root, is_sound_dbf, *document in rows:
+            if delivery != package:
+                package, supplied = delivery, set()
+            is_outdone = table in supplied
+            (found_root, _, _), *_ = inspection = inspect(*document, flatten and root is not None and not is_outdone)
+            if is_sound_dbf or (root is not None and found_root == root):
+                supplied.add(table)
+            yield *inspection, is_outdone
+
+    schema_name = F.when(F.col("ext") == "xml", F.coalesce("table_name", "basename"))
+    forms = (F.when(schema_name.isin(list(schemas)), F.col(name)) for name in ("content", "large"))
+    known = F.col("delivery_id"), F.col("table_name"), expected_root(schemas), dbf.is_sound()
+    found = per_file(examine, f"{xml.INSPECTION}, is_outdone boolean", *known, *forms, schema_name, in_order=True)
+    return members.withColumn("found", found).select(*members.columns, "found.*")
+
+
+def _screen_members(unpacked: DataFrame, schemas: Schemas, flatten: bool) -> DataFrame:
     is_xml = F.col("ext") == "xml"
     members = unpacked.withColumns(
         {"table_name": dictionary_table("filename", F.col("ext")), "basename": basename("filename")}
     )
-    schema_name = F.when(is_xml, F.coalesce("table_name", "basename"))
-    inspected = dbf.with_header(inspect_xml(members, schemas, schema_name), ~is_xml)
     judged = _with_verdict(
-        inspected,
+        _inspect_and_elect(dbf.with_header(members, ~is_xml), schemas, flatten),
         F.when(is_xml, _xml_status(schemas)).otherwise(_dbf_status()),
         F.when(is_xml, _xml_reason(schemas)).otherwise(F.col("dbf.error")),
         F.coalesce("xml.records", dbf.count_live(members)),
@@ -176,12 +184,14 @@ def _screen_members(unpacked: DataFrame, schemas: Schemas) -> DataFrame:
         F.when(misnamed, "bad_name")
         .when(is_package_row(), F.when(damaged, "bad_archive").otherwise(ACCEPTED))
         .when(damaged, "bad_member")
+        .when(F.col("is_outdone") & (F.col("status") == OK), SUPERSEDED)
         .otherwise(F.col("status"))
     )
     reason = F.when(~misnamed & (damaged | is_package_row()), F.col("error")).otherwise(F.col("reason"))
     described = {"filename": F.coalesce("filename", "file_name"), "sha256": F.when(~is_package_row(), large.checksum())}
-    screened = judged.withColumns({"status": status, "reason": reason, **described})
-    return large.only_if(screened, F.col("status").isin(OK, ACCEPTED))
+    screened = judged.withColumns({"status": status, "reason": reason, **described}).drop("is_outdone")
+    sized = large.only_if(screened, F.col("status").isin(OK, ACCEPTED)).withColumn(STAGED_SIZE, large.size_bytes())
+    return large.only_if(sized, F.col(xml.FLAT).isNull()) if flatten else sized.drop(xml.FLAT)
 
 
 def _xml_status(schemas: Schemas) -> Column:

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dictdock.workspace import materialize
+from dictdock.functions.columns import constant
+from dictdock.workspace import materialize, observed
 
 MAX_BROADCAST_ROWS = 500_000
 
 _ROWS_PER_SALT = 2000
+_LANES = 1024
 
 
 def lookup(
@@ -40,8 +43,8 @@ def broadcast_if_few(summary: DataFrame) -> DataFrame:
     Spark takes a summary to be about as large as its input. It would learn better only after it had begun to
     shuffle the other side of the join. A larger summary is left to the shuffle, as in any ``lookup``.
     """
-    summary = materialize(summary)
-    return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
+    summary, count = observed(summary, materialize, F.count("*"))
+    return F.broadcast(summary) if count <= MAX_BROADCAST_ROWS else summary
 
 
 def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], id_column: str, when: Column) -> DataFrame:
@@ -71,6 +74,20 @@ def widen(rows: DataFrame, *by: str, tasks: int = 0) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *by)
 
 
+def deal_by_weight(rows: DataFrame, key: str, weight: Column, most: int, fewest_parts: int = 1) -> DataFrame:
+    """Cut rows into partitions of even ``weight``, none of which holds more than ``most`` besides its last row.
+
+    Rows are lined up by the hash of their ``key`` in a fixed number of lanes, so only the lanes' totals are collected.
+    """
+    lane = F.pmod(F.xxhash64(key), F.lit(_LANES)).cast("int")
+    totals = dict(rows.groupBy(lane).agg(F.sum(weight)).collect())
+    *offsets, total = accumulate((totals.get(number, 0) for number in range(_LANES)), initial=0)
+    parts = max(-(-total // most), fewest_parts)
+    so_far = F.sum(weight).over(Window.partitionBy(lane).orderBy(key).rowsBetween(Window.unboundedPreceding, 0))
+    placed = rows.withColumn("_start", constant(offsets, "array<bigint>")[lane] + so_far - weight)
+    return placed.repartitionById(parts, F.expr(f"int(_start div {-(-total // parts) or 1})")).drop("_start")
+
+
 def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Part ``rows``, without shuffling them, into those whose keys may be in ``table`` and those whose keys are not.
 
@@ -95,6 +112,14 @@ def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], when: C
     return clear.unionByName(lookup(doubtful, table, keys, "left_anti", when))
 
 
+def with_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``without_keys``, but keeps the rows whose keys are in the table. Hardly any other is ever shuffled."""
+    table, count = observed(table.select(*keys), materialize, F.count("*"))
+    if count <= MAX_BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(table), keys, "left_semi")
+    return lookup(sift(rows, table, keys)[0], table, keys, "left_semi")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
     """The first ``n`` rows of each key.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.functions.csv import split_cells, split_rows
+from dictdock.functions.names import is_valid_name
 from dictdock.operators import export
 from dictdock.operators.screening import OK, screen_dbf, screen_xml
 from dictdock.operators.skew import widen
@@ -30,7 +31,7 @@ def convert_xml(files: DataFrame, schemas: Schemas, output: str) -> DataFrame:
     """Flatten XML files to fully quoted CSV, as their schemas say, and return each file's outcome."""
 
     def pieces(part: DataFrame, spread: bool) -> DataFrame:
-        screened = _emptied_unless_ok(screen_xml(part, schemas))
+        screened = _emptied_unless_ok(screen_xml(part, schemas, flatten=not spread))
         records = xml.read_records(screened, schemas, _OUTCOME, keep_empty=True, spread=spread)
         return export.xml_pieces(records, schemas, _OUTCOME)
 
@@ -47,13 +48,14 @@ def convert_dbf(files: DataFrame, output: str, code_page: str | None = None) ->
 
 
 def convert_xml_folder(spark: SparkSession, inbox: str, schema_folder: str, output: str) -> DataFrame:
-    """``convert_xml`` for a folder of XML files and a folder of XSD files."""
-    return convert_xml(read_inbox(spark, inbox, "file_id"), read_schema_folder(spark, schema_folder), output)
+    """``convert_xml`` for a folder of XML files and a folder of XSD files. Misnamed files are not fetched."""
+    files = read_inbox(spark, inbox, "file_id", is_valid_name("file_name", "xml"))
+    return convert_xml(files, read_schema_folder(spark, schema_folder), output)
 
 
 def convert_dbf_folder(spark: SparkSession, inbox: str, output: str) -> DataFrame:
-    """``convert_dbf`` for a folder of DBF files."""
-    return convert_dbf(read_inbox(spark, inbox, "file_id"), output)
+    """``convert_dbf`` for a folder of DBF files. Misnamed files are not fetched."""
+    return convert_dbf(read_inbox(spark, inbox, "file_id", is_valid_name("file_name", "dbf")), output)
 
 
 def csv_sink_quoted(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The records of loose DBF dictionaries."""
 
+import glob
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from dictdock.operators.layouts import first_of_each_name, united_columns, unite
 from dictdock.operators.screening import convertible, screen_dbf
 from dictdock.operators.skew import last_per_key
 from dictdock.sources import dbf
-from dictdock.sources.dbf_blocks import BLOCK_BYTES, read_blocks
-from dictdock.sources.folders import list_files
+from dictdock.sources.dbf_source import PARTITION_BYTES, dbf_reader
 from dictdock.sources.tables import read_for_parsing
+from dictdock.storage import qualify
 
 # The fields of the complexity-factor dictionary, as they are read whatever a file declares.
 FACTOR_COLUMNS = {
@@ -42,20 +44,23 @@ def dbf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbf.read_typed(read_convertible(spark, data_dir, FACTOR_TABLE), FACTOR_COLUMNS, ["file_id"])
 
 
-def scan_dbf_folder(spark: SparkSession, folder: str, table: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def scan_dbf_folder(spark: SparkSession, folder: str, table: str, block_bytes: int = PARTITION_BYTES) -> DataFrame:
     """The sound files of one table below a folder as one table, typed by the union of their headers.
 
     Each file is read in blocks by many tasks, so it may be far larger than a row or a task could hold.
     Sorting by ``path``, ``first_record`` and ``row_index`` restores the order of the records.
     """
-    paths = list_files(spark, folder).where(dictionary_table(last_segment("path"), "dbf") == table)
 
-    def sound(blocks: DataFrame) -> DataFrame:
-        described = {"table_name": F.lit(table), "names": upper_names("dbf.fields.name")}
-        return dbf.with_header(blocks).where(F.col("dbf.error").isNull()).withColumns(described)
+    def read(rows: str) -> DataFrame:
+        # Whatever names are valid, a table's is part of its file's.
+        reader = dbf_reader(spark).options(rows=rows, pathGlobFilter=f"*{glob.escape(table)}*")
+        blocks = reader.load(qualify(spark, folder), partitionBytes=block_bytes)
+        routed = blocks.withColumn("table_name", dictionary_table(last_segment("path"), "dbf"))
+        own = dbf.with_header(routed.where(F.col("table_name") == table))
+        return own.withColumn("names", upper_names("dbf.fields.name"))
 
-    layouts = united_layouts(sound(read_blocks(paths, folder, None)).select("table_name", "dbf.fields"))
-    records = dbf.read_records(sound(read_blocks(paths, folder, block_bytes)), ["path", "first_record", "names"])
+    layouts = united_layouts(read("headers").select("table_name", "dbf.fields"))
+    records = dbf.read_records(read("blocks"), ["path", "first_record", "names"], spread=False)
     place = ["path", "first_record", "row_index"]
     return records.select(*place, *united_columns(layouts.get(table, []), place))
 

@@ -10,7 +10,7 @@ from dictdock.operators.deliveries import with_previous_file
 from dictdock.operators.export import xml_column_names
 from dictdock.operators.intervals import overlapping_pairs
 from dictdock.operators.skew import lookup
-from dictdock.plans.files.xml_records import read_convertible
+from dictdock.plans.files.xml_records import read_candidates
 from dictdock.sources import xml
 from dictdock.workspace import materialize
 
@@ -19,7 +19,7 @@ VALIDITY_COLUMNS = ["datebeg", "dateend"]
 
 def xml_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column, to choose sizes and real types for what the schemas leave as unbounded text."""
-    files, schemas = read_convertible(spark, data_dir)
+    files, schemas = read_candidates(spark, data_dir)
     records = xml.read_records(files, schemas, ["table_name"])
     cells = records.select("table_name", F.posexplode("cells").alias("ordinal", "value"))
     value, frequency = F.col("value"), F.col("count")
@@ -47,7 +47,7 @@ def xml_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each file keeps, adds and removes against the sender's previous file of that table."""
-    files, schemas = read_convertible(spark, data_dir)
+    files, schemas = read_candidates(spark, data_dir)
     file = ["file_id", "sender_id", "table_name", "arrived_at"]
     records = xml.read_records(files, schemas, file, keep_empty=True)
     # XML text cannot hold a NUL, so joining on it keeps the columns apart. Only digests are shuffled.
@@ -74,7 +74,7 @@ def dictionary_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_validity_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a file's records that give one code, its first column, two meanings on the same day."""
-    files, schemas = read_convertible(spark, data_dir)
+    files, schemas = read_candidates(spark, data_dir)
     paths = {
         table: [schema.leaves[0].path, *VALIDITY_COLUMNS]
         for table, schema in schemas.items()

@@ -8,22 +8,26 @@ from dictdock.functions.columns import constant, distinct_names
 from dictdock.operators.casting import cast_columns, xsd_casts
 from dictdock.operators.export import xml_column_names
 from dictdock.operators.graphs import follow_chains
-from dictdock.operators.screening import convertible, screen_xml
+from dictdock.operators.screening import route
 from dictdock.operators.skew import first_per_key
 from dictdock.sources import xml
 from dictdock.sources.tables import read_for_parsing
-from dictdock.sources.xsd import Schemas, read_schemas
+from dictdock.sources.xsd import Schemas, read_schemas, usable
 
 
-def read_convertible(spark: SparkSession, data_dir: str, *tables: str) -> tuple[DataFrame, Schemas]:
-    """The convertible loose XML files, optionally of some tables only, and all schemas."""
+def read_candidates(spark: SparkSession, data_dir: str, *tables: str) -> tuple[DataFrame, Schemas]:
+    """The loose XML files that have a usable schema, optionally of some tables only, and all schemas.
+
+    They are not inspected: a reader of records leaves out the documents that its one parse finds not convertible.
+    """
     schemas = read_schemas(spark, data_dir)
-    return convertible(screen_xml(read_for_parsing(spark, data_dir, "xml_files"), schemas), *tables), schemas
+    wanted = [table for table in usable(schemas) if not tables or table in tables]
+    return route(read_for_parsing(spark, data_dir, "xml_files"), "xml").where(F.col("table_name").isin(wanted)), schemas
 
 
 def xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insurer register as nested records, which keep the repeated groups that flattening loses."""
-    files, schemas = read_convertible(spark, data_dir, INSURER_TABLE)
+    files, schemas = read_candidates(spark, data_dir, INSURER_TABLE)
     return xml.read_nested(files, schemas, INSURER_TABLE, ["file_id"]).select(
         "file_id",
         "row_index",
@@ -38,7 +42,7 @@ def xml_flatten(
     spark: SparkSession, data_dir: str, table: str = INSURER_TABLE, separator: str = "-", keep_case: bool = False
 ) -> DataFrame:
     """One dictionary as a flat text table, its nested leaves named ``parent-child``, level by level."""
-    files, schemas = read_convertible(spark, data_dir, table)
+    files, schemas = read_candidates(spark, data_dir, table)
     names = (separator.join(leaf.steps) for leaf in schemas[table].leaves)
     names = distinct_names(names if keep_case else map(str.lower, names), ["file_id", "row_index"])
     columns = (xml.cell_text(ordinal).alias(name) for ordinal, name in enumerate(names))
@@ -47,14 +51,14 @@ def xml_flatten(
 
 def xml_text_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every dictionary in long form. A missing, empty or blank element gives empty text."""
-    files, schemas = read_convertible(spark, data_dir)
+    files, schemas = read_candidates(spark, data_dir)
     records = xml.read_records(files, schemas, ["file_id", "table_name"])
     return _long_form(records, xml_column_names(schemas))
 
 
 def xml_first_child(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that flattening keeps, the first at every step, in the columns that may repeat."""
-    files, schemas = read_convertible(spark, data_dir)
+    files, schemas = read_candidates(spark, data_dir)
     repeatable = {table: leaves for table, schema in schemas.items() if (leaves := schema.repeatable_leaves)}
     paths = {table: [leaf.path for leaf in leaves] for table, leaves in repeatable.items()}
     names = {table: [leaf.csv_name for leaf in leaves] for table, leaves in repeatable.items()}
@@ -65,14 +69,14 @@ def xml_first_child(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_xsd_types(spark: SparkSession, data_dir: str, table: str = AGREEMENT_TABLE) -> DataFrame:
     """One dictionary with the types that its schema declares; ``_cast_errors`` names the values that fail."""
-    files, schemas = read_convertible(spark, data_dir, table)
+    files, schemas = read_candidates(spark, data_dir, table)
     key = ["file_id", "row_index"]
     return cast_columns(xml.read_records(files, schemas, ["file_id"]), xsd_casts(schemas[table], key), before=key)
 
 
 def dictionary_tree_paths(spark: SparkSession, data_dir: str, table: str = TREE_TABLE) -> DataFrame:
     """Resolve each file of a parent-linked dictionary into depths and paths, exposing orphans and rings."""
-    files, schemas = read_convertible(spark, data_dir, table)
+    files, schemas = read_candidates(spark, data_dir, table)
     records = xml.read_records(files, schemas, ["file_id"], {table: ["id", "parent"]})
     node, parent = (F.nullif(F.get("cells", i), F.lit("")) for i in range(2))
     links = records.select("file_id", "row_index", node.alias("node"), parent.alias("next")).dropna(subset="node")

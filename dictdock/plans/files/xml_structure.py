@@ -7,7 +7,7 @@ from dictdock.functions.columns import constant
 from dictdock.functions.names import basename
 from dictdock.operators import audit, screening
 from dictdock.operators.validation import schema_violations
-from dictdock.plans.files.xml_records import read_convertible
+from dictdock.plans.files.xml_records import read_candidates
 from dictdock.sources import xml
 from dictdock.sources.tables import read_for_parsing
 from dictdock.sources.xsd import read_schemas, usable
@@ -36,13 +36,13 @@ def xml_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Once per file and column, where a declared element is first missing. An empty element is not missing."""
-    files, schemas = read_convertible(spark, data_dir)
+    files, schemas = read_candidates(spark, data_dir)
     return audit.missing_columns(xml.read_records(files, schemas, ["file_id", "table_name"]), schemas, ["file_id"])
 
 
 def xml_lost_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the repeated values that flattening drops because it keeps only the first child."""
-    files, schemas = read_convertible(spark, data_dir)
+    files, schemas = read_candidates(spark, data_dir)
     names = {table: {leaf.path: leaf.csv_name for leaf in schema.leaves} for table, schema in schemas.items()}
     name = constant(names, "map<string,map<string,string>>")[F.col("table_name")][F.col("path")]
     leftovers = xml.read_leftovers(files, schemas, ["file_id", "table_name"])
@@ -52,7 +52,7 @@ def xml_lost_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_undeclared_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements that senders put in records but the schemas do not declare, so that conversion drops them."""
-    files, schemas = read_convertible(spark, data_dir)
+    files, schemas = read_candidates(spark, data_dir)
     leftovers = xml.read_leftovers(files, schemas, ["file_id", "sender_id", "arrived_at", "table_name"])
     is_record = F.substring_index("path", "/", -1) == screening.record_name(schemas, F.col("table_name"))
     per_file = (
@@ -84,8 +84,8 @@ def outline_unknown_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_name_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings and namespaces under which each element is delivered, all of which conversion folds to one."""
-    files, _ = read_convertible(spark, data_dir)
-    elements = xml.read_elements(files, ["file_id", "table_name"])
+    files = screening.screen_xml(read_for_parsing(spark, data_dir, "xml_files"), usable(read_schemas(spark, data_dir)))
+    elements = xml.read_elements(screening.convertible(files), ["file_id", "table_name"])
     spellings = elements.groupBy("table_name", "path", "tag").agg(
         F.count("*").alias("occurrences"), F.count_distinct("file_id").alias("files")
     )

@@ -3,7 +3,6 @@
 Millions of small files are slow to list and open. Landed once in Parquet, they are scanned like any table.
 """
 
-import hashlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,10 @@ from dictdock.functions.text import captured
 from dictdock.operators.skew import last_per_key, widen
 from dictdock.sinks.stores import LoadTable
 from dictdock.sources import archives, large
+from dictdock.sources.archives import directory_start
 from dictdock.sources.expand import expand
 from dictdock.sources.folders import list_files, list_inbox, read_files
+from dictdock.sources.large import measure
 from dictdock.sources.tables import CORRECTABLE, SUPERSEDED_FOLDER, read_editions, read_table, table_path
 from dictdock.storage import exists, open_file, qualify
 from dictdock.workspace import SMALL_ROW_GROUPS, STAGED_SIZE, staged
@@ -26,7 +27,7 @@ FILE_KEYS = {"packages": ["delivery_id"], "xml_files": ["file_id"], "dbf_files":
 ROW_BYTES = 1900 << 20
 """A Parquet value ends at 2 GiB. Larger files are converted and loaded straight from their folder instead."""
 
-_DIRECTORY_BYTES = 4 << 20
+_TAIL_BYTES = 4 << 20
 
 
 def land_files(spark: SparkSession, folder: str, data_dir: str, table: str) -> DataFrame:
@@ -72,13 +73,14 @@ def land_files(spark: SparkSession, folder: str, data_dir: str, table: str) -> D
 
 
 def _bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest file of each bundle, with a checksum of its end: the directory, which has every entry's own."""
+    """The latest file of each bundle, with a checksum of its end and whole directory, which has every entry's own."""
     uri = qualify(spark, folder)
 
     def checksum(path: str, size: int) -> Iterator[tuple]:
         with open_file(f"{uri}/{path}") as file:
-            file.seek(max(size - _DIRECTORY_BYTES, 0))
-            yield (hashlib.sha256(file.read()).hexdigest(),)
+            tail, directory = max(size - _TAIL_BYTES, 0), directory_start(file)
+            file.seek(tail if directory is None else min(tail, directory))
+            yield (measure(file)["sha256"],)
 
     name = captured("file_name", rf"({BUNDLE_PATTERN})\.zip", 1)
     named = list_inbox(spark, folder, "file_id").withColumn("bundle_name", name).dropna()

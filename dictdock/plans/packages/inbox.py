@@ -20,11 +20,16 @@ from dictdock.workspace import materialize, output_folder
 EXPECTED_DBF_TABLES = ("lpu", "mkb", "smo", "tmu")
 
 
+def describe_packages(packages: DataFrame) -> DataFrame:
+    """Each package with its size, and the period and update in its name. A listed one is not opened for that."""
+    named = deliveries.identify(packages).withColumns(stamp() | large.in_place(packages))
+    columns = ["delivery_id", "file_name", "valid_name", "nsi_ot_per", "ot_per_y", "ot_per_m", "nsi_number"]
+    return named.select(*columns, large.size_bytes())
+
+
 def package_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every package with the period and update in its name. Only the name decides validity here."""
-    packages = deliveries.identify(read_table(spark, data_dir, "packages")).withColumns(stamp())
-    named = ["delivery_id", "file_name", "valid_name", "nsi_ot_per", "ot_per_y", "ot_per_m", "nsi_number"]
-    return large.with_large(packages).select(*named, large.size_bytes())
+    return describe_packages(read_table(spark, data_dir, "packages"))
 
 
 def distinct_package_keys(spark: SparkSession, data_dir: str) -> DataFrame:

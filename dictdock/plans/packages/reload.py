@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dictdock.operators import audit, deliveries, screening
 from dictdock.operators.deliveries import PACKAGE_KEY
 from dictdock.operators.skew import lookup, without_keys
-from dictdock.sinks.dictionary_store import STORE_KEY, DictionaryStore, stamped_records
+from dictdock.sinks.dictionary_store import STORE_KEY, DictionaryStore, stamped_records, stamped_winners
 from dictdock.sinks.stores import ReplaceTable
 from dictdock.sources.sizes import by_file_size
 from dictdock.sources.tables import read_table
@@ -61,8 +61,8 @@ def period_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = read_schemas(spark, data_dir)
 
     def stamped(packages: DataFrame, are_large: bool) -> DataFrame:
-        return stamped_records(screening.winners(packages, schemas), schemas, spread=are_large)
+        files = stamped_winners(screening.winners(packages, schemas), schemas)
+        return stamped_records(files, schemas, "columns", spread=are_large)
 
     records = by_file_size(deliveries.standing(read_table(spark, data_dir, "packages")), stamped)
-    named = F.map_keys("record").alias("columns"), F.map_values("record").alias("cells")
-    return records.select("delivery_id", "table_name", "row_index", *named, *STORE_KEY)
+    return records.select("delivery_id", "table_name", "row_index", "columns", "cells", *STORE_KEY)

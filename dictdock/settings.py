@@ -11,6 +11,7 @@ SETTINGS = {
     "dbfPattern": (r"(?i)([a-z0-9]{3,6})([0-9]{4})\.dbf", "valid DBF file names; captures table and period"),
     "codePage": ("", "a single-byte code page for all DBF files, whatever their headers say"),
     "schemaBytes": (str(64 << 20), "the most bytes of schemas or descriptors that one job plans with"),
+    "batchBytes": ("", "the bytes of input that a stream admits per micro-batch; if unset, 256 MiB per core"),
 }
 
 

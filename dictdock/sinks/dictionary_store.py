@@ -1,50 +1,57 @@
 """The records of all dictionaries, kept current package by package."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dictdock.functions.columns import distinct_names
+from dictdock.functions.columns import with_computed
 from dictdock.functions.periods import STAMP, stamp
 from dictdock.operators.deliveries import ARRIVAL_ORDER
 from dictdock.operators.export import xml_column_names
-from dictdock.operators.layouts import most_columns, without_repeats
-from dictdock.operators.screening import ACCEPTED, OK, winners_of
+from dictdock.operators.layouts import without_repeats
+from dictdock.operators.screening import ACCEPTED, OK, convertible
 from dictdock.operators.skew import last_per_key, without_keys
+from dictdock.sinks.fields import FieldCatalog
 from dictdock.sinks.stores import ReplaceTable
 from dictdock.sources import dbf, xml
 from dictdock.sources.xsd import Schemas
-from dictdock.workspace import collect_metadata, materialize
+from dictdock.workspace import materialize
 
 STORE_KEY = ["sender_id", *STAMP]
 
+_ORIGIN = [*STORE_KEY, "delivery_id", "table_name"]
+_PARTITIONS = ["table_name", "ot_per_y"]
 
-def stamped_records(members: DataFrame, schemas: Schemas, spread: bool | None = None) -> DataFrame:
-    """The records of the winning members, of both formats, with their package's sender and stamp.
 
-    Each ``record`` maps lower-case column names to text, so files of different layouts fit one table. A missing XML
-    element is empty text.
-    """
-    keep = [*STORE_KEY, "delivery_id", "table_name"]
+def stamped_winners(members: DataFrame, schemas: Schemas) -> DataFrame:
+    """The winning members of both formats, with their package's stamp and the lower-case names of their ``columns``."""
+    names = F.when(F.col("ext") == "xml", xml_column_names(schemas)).otherwise(F.transform("dbf.fields.name", F.lower))
+    named = with_computed(convertible(members).withColumns(stamp()), names=names)
+    return with_computed(named, columns=without_repeats("names")).drop("names")
+
 
-    def named_winners(ext: str, names: Column) -> DataFrame:
-        return winners_of(members, ext).withColumns(stamp() | {"names": without_repeats(names)})
+def stamped_records(files: DataFrame, schemas: Schemas, layout: str, spread: bool | None = None) -> DataFrame:
+    """The text ``cells`` of each record of ``stamped_winners``, with its origin and its file's column ``layout``.
 
-    xml_files = named_winners("xml", xml_column_names(schemas))
-    dbf_files = named_winners("dbf", F.transform("dbf.fields.name", F.lower))
-    columns = [*keep, "row_index", F.map_from_arrays("names", "cells").alias("record")]
-    xml_records = xml.read_records(xml_files, schemas, [*keep, "names"], spread=spread)
-    dbf_records = dbf.read_records(dbf_files, [*keep, "names"], spread=spread)
-    return xml_records.withColumn("cells", xml.cell_texts()).select(*columns).union(dbf_records.select(*columns))
+    A missing XML element is empty text.
+    """
+    keep, is_xml = [*_ORIGIN, layout], F.col("ext") == "xml"
+    from_xml = xml.read_records(files.where(is_xml), schemas, keep, spread=spread).withColumn("cells", xml.cell_texts())
+    from_dbf = dbf.read_records(files.where(~is_xml), keep, spread=spread)
+    return from_xml.drop("groups").unionByName(from_dbf.drop("fields"))
 
 
 class DictionaryStore:
-    """One stored table per dictionary, holding for each package key the records of its latest package."""
+    """The dictionaries as columnar tables, holding for each package key the records of its latest package.
+
+    Each dictionary and year has its own folders, in which records lie in order of month. Fields may come and go
+    between files and loads.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.records = ReplaceTable(spark, path, STORE_KEY, ARRIVAL_ORDER, partition_by=["table_name"])
+        self.records = ReplaceTable(spark, path, STORE_KEY, ARRIVAL_ORDER, _PARTITIONS)
 
     def load(self, members: DataFrame, schemas: Schemas) -> None:
-        """Apply cached ``elected_members``. A package replaces all that is under its key, even tables it lacks.
+        """Apply staged ``elected_members``. A package replaces all that is under its key, even tables it lacks.
 
         A package that is rejected, stored already, or older than the stored one changes nothing.
         """
@@ -54,7 +61,10 @@ class DictionaryStore:
         fresh = materialize(self.records.versions.newer(latest))
         stale = usable.where(F.col("status") == ACCEPTED).join(fresh, "delivery_id", "left_anti")
         wanted = without_keys(usable, stale.select("delivery_id"), ["delivery_id"])
-        self.records.replace(stamped_records(wanted, schemas), fresh)
+        catalog = FieldCatalog(self.records.rows)
+        records = stamped_records(catalog.admit(stamped_winners(wanted, schemas)), schemas, "places")
+        rows = records.select(*_ORIGIN, "row_index", *catalog.stored_columns())
+        self.records.replace(rows.sortWithinPartitions(*_PARTITIONS, "ot_per_m"), fresh, catalog.notes)
 
     def packages(self) -> DataFrame:
         """The stored package of each key, with the ``tables`` that it supplied, empty ones too."""
@@ -64,11 +74,10 @@ class DictionaryStore:
         """The number of stored records per key and table."""
         return self.records.read().groupBy(*STORE_KEY, "table_name", "delivery_id").agg(F.count("*").alias("n_rows"))
 
-    def table(self, name: str) -> DataFrame:
-        """One dictionary with a text column for every field that any of its files has, then sender and stamp."""
-        rows = self.records.read().where(F.col("table_name") == name)
-        keys = rows.select(F.posexplode(F.map_keys("record"))).groupBy("col").agg(F.min("pos").alias("pos"))
-        fields = [field for _, field in sorted(collect_metadata(keys.select("pos", "col"), most_columns(), "columns"))]
-        names = distinct_names(fields, STORE_KEY)
-        columns = (F.col("record")[field].alias(name) for field, name in zip(fields, names))
-        return rows.select(*columns, *STORE_KEY)
+    def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """One dictionary with a text column for every field that it was ever loaded with, then sender and stamp.
+
+        Spark reads only the fields and years that a query uses. With ``keys``, only those packages are looked up.
+        """
+        rows = self.records.read(keys).where(F.col("table_name") == name)
+        return rows.select(*FieldCatalog(self.records.rows).named_columns(name, STORE_KEY), *STORE_KEY)

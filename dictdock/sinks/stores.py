@@ -3,48 +3,82 @@
 Every load is written to a new folder, ``load=<number>``, and counts once the table's one small index names it.
 Nothing is rewritten in place, so a load costs as much as its input, a failed one is simply never seen, and
 a DataFrame that was read earlier keeps showing the table as it was. A table has one writer at a time.
+
+A table of keys is split into hash buckets as it grows, so that a load of a few keys reads only their buckets.
 """
 
 import json
 import re
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 from uuid import uuid4
 
-from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dictdock.functions.columns import named
 from dictdock.operators.skew import last_per_key, lookup
 from dictdock.storage import exists, locate, qualify
+from dictdock.workspace import observed
 
 LOAD = "load"
 LOADS_PER_COMPACTION = 50
+BUCKET_ROWS = 250_000
 
+_BUCKET = "key_bucket"
 _INDEX_FILE = "_index.json"
 
 
 class LoadTable:
-    """A table that each load adds to or replaces as a whole."""
+    """A table that each load adds to or replaces as a whole.
+
+    A load may bring new columns or lack old ones; rows that do not have a column read it as null. With ``bucket_by``,
+    rows are filed by the hash of those columns.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()):
         self.spark = spark
         self.uri = qualify(spark, path)
-        self.partition_by = list(partition_by)
+        self.partition_by, self.bucket_by = list(partition_by), list(bucket_by)
         self._filesystem, self._root = locate(self.uri)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Add rows and return the number of the load. A stream's latest ``batch_id`` is added only once."""
+    def append(self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None) -> int:
+        """Add rows and return the number of the load. A stream's latest ``batch_id`` is added only once.
+
+        Any ``notes`` replace the table's own in the same step.
+        """
         index = self._index()
         if batch_id is not None and index["batch"][:1] == [batch_id]:
             return index["batch"][1]
-        return self._load(rows, index, batch_id)
+        return self._load(rows, index | ({"notes": notes} if notes else {}), batch_id)
+
+    def overwrite(self, rows: DataFrame, buckets: int = 1) -> int:
+        """Make ``rows`` the whole table, from now on in so many ``buckets``, and return the number of the load."""
+        return self._load(rows, self._index() | {"runs": [], "sizes": [], "buckets": buckets}, None)
+
+    def overwrite_recent(self, rows: DataFrame) -> int:
+        """As ``overwrite``, but the oldest load stays."""
+        index = self._index()
+        return self._load(rows, index | {"runs": [index["runs"][0][:1] * 2], "sizes": index["sizes"][:1]}, None)
+
+    def retire(self, loads: Sequence[int]) -> None:
+        """Make some loads no longer count."""
+        index = self._index()
+        sizes = [size for number, size in zip(self.loads(), index["sizes"]) if number not in loads]
+        runs = reduce(_with_load, (number for number in self.loads() if number not in loads), [])
+        self._save(index | {"runs": runs, "sizes": sizes})
+
+    def notes(self) -> dict:
+        """What loads have noted about the table."""
+        return self._index()["notes"]
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table and return the number of the load."""
-        return self._load(rows, self._index() | {"runs": []}, None)
+    def bucketing(self) -> tuple[int, list[int]]:
+        """The number of buckets and, if the table has ``bucket_by``, the number of rows in each load that counts."""
+        index = self._index()
+        return index["buckets"], index["sizes"]
 
     def exists(self) -> bool:
         """Whether any load has been completed."""
@@ -59,13 +93,24 @@ class LoadTable:
         """The numbers of the loads that count."""
         return [number for first, last in self._index()["runs"] for number in range(first, last + 1)]
 
-    def read(self, with_load: bool = False, loads: Sequence[int] | None = None) -> DataFrame:
-        """The table's rows, or those of some ``loads``, optionally with the number of the load that brought each."""
-        if not self.exists():
+    def read(
+        self, with_load: bool = False, loads: Sequence[int] | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's rows, or those of some ``loads``, optionally with the number of the load that brought each.
+
+        With ``near``, only the buckets that its rows fall in are listed and read.
+        """
+        index = self._index()
+        if not index["runs"]:
             raise FileNotFoundError(f"No completed load in {self.uri}")
-        schema = StructType.fromJson(self._index()["schema"]).add(LOAD, "integer")
-        reader = self.spark.read.schema(schema).option("basePath", self.uri)
-        rows = reader.parquet(*map(self._folder, self.loads() if loads is None else loads))
+        schema = StructType.fromJson(index["schema"]).add(LOAD, "integer")
+        folders = [self._folder(number) for number in (self.loads() if loads is None else loads)]
+        if near is not None and index["buckets"] > 1:
+            touched = near.select(self._bucket(schema, index["buckets"])).distinct().collect()
+            folders = [f"{folder}/{_BUCKET}={bucket}" for folder in folders for (bucket,) in touched]
+            found = self._filesystem.get_file_info([locate(folder)[1] for folder in folders])
+            folders = [folder for folder, info in zip(folders, found) if info.type != FileType.NotFound]
+        rows = self.spark.read.schema(schema).option("basePath", self.uri).parquet(*folders)
         return rows.select(*map(named, schema.names if with_load else schema.names[:-1]))
 
     def retired_folders(self) -> list[str]:
@@ -77,27 +122,60 @@ class LoadTable:
         return [self._folder(number) for number in retired if live and number < live[-1]]
 
     def _load(self, rows: DataFrame, index: dict, batch_id: int | None) -> int:
-        number, runs = self.next_load(), index["runs"]
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(number))
-        first = runs.pop()[0] if runs and runs[-1][1] == number - 1 else number
+        number, runs, sizes = self.next_load(), index["runs"], index["sizes"]
+        schema = _merged(StructType.fromJson(index["schema"]), rows.schema) if runs else rows.schema
+        partitions = self.partition_by
+        if index["buckets"] > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(schema, index["buckets"])).hint("rebalance", _BUCKET)
+            partitions = [_BUCKET, *partitions]
+
+        def write(filed: DataFrame) -> None:
+            filed.write.partitionBy(*partitions).parquet(self._folder(number))
+
+        if self.bucket_by:
+            sizes = [*sizes, observed(rows, write, F.count("*"))[1]]
+        else:
+            write(rows)
         batch = index["batch"] if batch_id is None else [batch_id, number]
+        changes = {"runs": _with_load(runs, number), "batch": batch, "schema": schema.jsonValue(), "sizes": sizes}
+        self._save(index | changes)
+        return number
+
+    def _save(self, index: dict) -> None:
         draft = f"{self._root}/_{uuid4().hex}"
         with self._filesystem.open_output_stream(draft) as file:
-            entries = {"runs": [*runs, [first, number]], "batch": batch, "schema": rows.schema.jsonValue()}
-            file.write(json.dumps(entries).encode())
+            file.write(json.dumps(index).encode())
         self._filesystem.move(draft, f"{self._root}/{_INDEX_FILE}")
-        return number
+
+    def _bucket(self, schema: StructType, buckets: int) -> Column:
+        """A hash depends on the types of its values, so keys are hashed as they are stored."""
+        keys = (named(name).try_cast(schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
     def _folder(self, number: int) -> str:
         return f"{self.uri}/{LOAD}={number}"
 
     def _index(self) -> dict:
-        """The first and last of each run of loads that count, the latest micro-batch with its load, and the schema."""
+        """The first and last of each run of loads that count, the latest micro-batch with its load, and the layout."""
+        empty = {"runs": [], "batch": [], "notes": {}, "buckets": 1, "sizes": []}
         try:
             with self._filesystem.open_input_stream(f"{self._root}/{_INDEX_FILE}") as file:
-                return json.loads(file.read())
+                return empty | json.loads(file.read())
         except FileNotFoundError:
-            return {"runs": [], "batch": []}
+            return empty
+
+
+def _with_load(runs: list[list[int]], number: int) -> list[list[int]]:
+    return [*runs[:-1], [runs[-1][0], number]] if runs and runs[-1][1] == number - 1 else [*runs, [number, number]]
+
+
+def _merged(stored: StructType, loaded: StructType) -> StructType:
+    """The stored columns, then the new ones. Files that were written already fix a column's type."""
+    old, new = ({field.name.lower(): field.dataType.simpleString() for field in own} for own in (stored, loaded))
+    for name in sorted(old.keys() & new.keys()):
+        if old[name] != new[name]:
+            raise ValueError(f"{name} is stored as {old[name]}, not {new[name]}")
+    return StructType([*stored, *(field for field in loaded if field.name.lower() not in old)])
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -111,33 +189,44 @@ class UpsertTable:
     """A table with one row per key: the greatest by ``rank`` and, among equals, the last loaded."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], rank: Sequence[str] = ()):
-        self.log = LoadTable(spark, path)
+        self.log = LoadTable(spark, path, bucket_by=keys)
         self.keys, self.rank = list(keys), list(rank)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows of new keys and update those of known ones."""
-        if self.log.append(rows) % LOADS_PER_COMPACTION == 0:
+        self.log.append(rows)
+        (buckets, (oldest, *recent)), loads = self.log.bucketing(), self.log.loads()
+        is_due = len(loads) >= LOADS_PER_COMPACTION
+        if oldest + sum(recent) > buckets * BUCKET_ROWS or (is_due and 4 * sum(recent) > oldest):
             self.compact()
+        elif is_due:
+            # Many small loads are no reason to rewrite a large table.
+            self.log.overwrite_recent(self._ranked(self.log.read(with_load=True, loads=loads[1:])))
 
     def exists(self) -> bool:
         """Whether any load has been completed."""
         return self.log.exists()
 
-    def read(self) -> DataFrame:
-        """The row that counts for each key."""
-        return last_per_key(self.log.read(with_load=True), self.keys, [*self.rank, LOAD]).drop(LOAD)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The row that counts for each key, or for those of ``keys``, from their buckets alone."""
+        rows = self.log.read(with_load=True, near=keys)
+        return self._ranked(rows if keys is None else lookup(rows, keys.select(*self.keys), self.keys, "left_semi"))
 
     def newer(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored yet, or is stored with a lower rank."""
+        """The rows whose key is not stored yet, or is stored with a lower rank. Only their buckets are read."""
         if not self.exists():
             return rows
         rank = F.struct(*self.rank) if self.rank else F.lit(0)
-        stored = self.read().select(*self.keys, rank.alias("_stored"))
+        stored = self.log.read(near=rows).select(*self.keys, rank.alias("_stored"))
         return lookup(rows, stored, self.keys, "left_anti", rank <= F.col("_stored"))
 
     def compact(self) -> None:
-        """Fold all loads into one, so that reads stay cheap."""
-        self.log.overwrite(self.read())
+        """Fold all loads into one, in buckets that are at most half full, so that reads stay cheap."""
+        _, sizes = self.log.bucketing()
+        self.log.overwrite(self.read(), buckets=2 * sum(sizes) // BUCKET_ROWS + 1)
+
+    def _ranked(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, [*self.rank, LOAD]).drop(LOAD)
 
 
 class ReplaceTable:
@@ -159,24 +248,51 @@ class ReplaceTable:
         self.rows = LoadTable(spark, f"{path}/rows", partition_by)
         self.versions = UpsertTable(spark, f"{path}/versions", keys, rank)
 
-    def replace(self, rows: DataFrame, versions: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, versions: DataFrame | None = None, notes: dict | None = None) -> None:
         """Replace the keys of ``versions`` (one row each, with its rank), by default the keys of ``rows``.
 
         A version that ranks below the stored one changes nothing, and neither does loading one again.
         """
-        load = self.rows.append(rows)
+        load = self.rows.append(rows, notes=notes)
         if versions is None:
             versions = self.rows.read(loads=[load]).select(*self.keys).distinct()
         self.versions.upsert(versions.withColumn("rows_load", F.lit(load)))
 
-    def read(self) -> DataFrame:
-        """The rows of each key's current version. Loads that were replaced in full are not even listed."""
-        current = self.versions.read().select(*self.keys, F.col("rows_load").alias(LOAD))
-        needed = sorted(row[LOAD] for row in current.select(LOAD).distinct().collect())
-        return lookup(self.rows.read(with_load=True, loads=needed), current, [*self.keys, LOAD], "left_semi").drop(LOAD)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of each key, or of those of ``keys``. Loads that hold none of them are not even listed."""
+        current = self._current(keys)
+        return self._rows_of(current, _loads_among(current))
+
+    def compact(self) -> None:
+        """Retire every load that holds a replaced row or never took effect, after moving its current rows to a new one.
+
+        Loads that are current throughout are not rewritten. The table reads the same after each step.
+        """
+        current, place = self._current(), [*self.keys, LOAD]
+        stored = self.rows.read(with_load=True).select(*place).distinct()
+        spoiled = _loads_among(lookup(stored, current, place, "left_anti"))
+        if spoiled or self.rows.next_load() > self.rows.loads()[-1] + 1:
+            self.replace(self._rows_of(current, spoiled), self.versions.read().where(F.col("rows_load").isin(spoiled)))
+            self.rows.retire(spoiled)
+        if len(self.versions.log.loads()) > 1:
+            self.versions.compact()
+
+    def retired_folders(self) -> list[str]:
+        """The folders that no read or load needs any more, which a retention job may remove."""
+        return self.rows.retired_folders() + self.versions.log.retired_folders()
 
     def compact_to(self, path: str) -> "ReplaceTable":
         """Copy the rows that count into a new table of a single load."""
         copy = ReplaceTable(self.rows.spark, path, self.keys, self.versions.rank, self.rows.partition_by)
-        copy.replace(self.read(), self.versions.read())
+        copy.replace(self.read(), self.versions.read(), self.rows.notes())
         return copy
+
+    def _current(self, keys: DataFrame | None = None) -> DataFrame:
+        return self.versions.read(keys).select(*self.keys, F.col("rows_load").alias(LOAD))
+
+    def _rows_of(self, current: DataFrame, loads: Sequence[int]) -> DataFrame:
+        return lookup(self.rows.read(with_load=True, loads=loads), current, [*self.keys, LOAD], "left_semi").drop(LOAD)
+
+
+def _loads_among(rows: DataFrame) -> list[int]:
+    return sorted(number for (number,) in rows.select(LOAD).distinct().collect())

@@ -1,13 +1,12 @@
 """ZIP archives, held in a ``content`` column or lying on storage."""
 
-import copy
-import io
 import lzma
 import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -18,13 +17,16 @@ from dictdock.functions.names import extension, last_segment
 from dictdock.operators.skew import widen
 from dictdock.sources import large
 from dictdock.sources.expand import expand
-from dictdock.sources.large import LARGE, measure, opened, with_large
-from dictdock.storage import open_file, qualify
+from dictdock.sources.folders import located, spread_by_size
+from dictdock.sources.large import LARGE, in_place, measure, opened
+from dictdock.sources.sizes import by_file_size
+from dictdock.sources.zip_shares import archive_of, plan_shares
 
 ARCHIVE_ROW = -1
 """The ``member_index`` of the row that stands for the archive itself."""
 
 SHARE_BYTES = 32 << 20
+"""About how much of a large archive one task inflates at a time."""
 
 _MEMBER = f"member_index int, member_path string, modified string, content binary, large {LARGE}, error string"
 _DAMAGE = (
@@ -54,22 +56,41 @@ def opens(content: Column, stored: Column) -> Column:
     return zip_opens(content, stored)
 
 
-def unpack(archives: DataFrame, keep: Sequence[str], wanted: str = "", with_source: bool = False) -> DataFrame:
-    """One row per archive (``ARCHIVE_ROW``), then one per file in it, from the last to the first.
+def unpack(
+    archives: DataFrame,
+    keep: Sequence[str],
+    wanted: str = "",
+    with_source: bool = False,
+    group_of: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """One row per archive (``ARCHIVE_ROW``) and one per file in it. A listed archive is fetched here, and only here.
 
     A member comes unpacked as ``content`` or, whatever its size, as a ``large`` file. Damage never fails the job:
     the row of the archive or member gets an ``error`` and neither. Only entries whose path holds the pattern
     ``wanted`` are inflated and listed. With ``with_source``, the archive's own row keeps its bytes.
+
+    Many tasks share the members of a large archive, by their inflated sizes. Those whose paths have the same
+    ``group_of`` reach one task, from the last to the first, with no member of another archive between them.
     """
     row_bytes = large.LARGE_FILE_BYTES
 
     def rows(content: bytes | None, stored: dict | None) -> Iterator[tuple]:
-        with opened(content, stored) as stream:
+        if stored:
+            with opened(None, stored) as file:
+                content = file.read()
+        with opened(content, None) as stream:
             archive, error = _open(_StoredFile(stream))
-            yield ARCHIVE_ROW, None, None, *((content, stored) if archive and with_source else (None, None)), error
-            yield from _members(archive, stored["uri"] if stored else content, row_bytes, wanted)
+            yield ARCHIVE_ROW, None, None, content if archive and with_source else None, None, error
+            yield from _members(archive, reversed(_entries(archive, wanted).items()), content, row_bytes)
 
-    return _with_names(expand(with_large(archives), rows, ["content", "large"], _MEMBER, keep))
+    def read(part: DataFrame, is_large: bool) -> DataFrame:
+        part = part.withColumns(in_place(part))
+        if is_large:
+            return _unpack_in_shares(part, keep, wanted, with_source, group_of, SHARE_BYTES, row_bytes)
+        spread = spread_by_size(part) if "uri" in part.columns else part
+        return expand(spread, rows, ["content", "large"], _MEMBER, keep)
+
+    return _with_names(by_file_size(archives, read))
 
 
 def unpack_stored(
@@ -80,26 +101,17 @@ def unpack_stored(
     share_bytes: int = SHARE_BYTES,
     row_bytes: int | None = None,
 ) -> DataFrame:
-    """``unpack`` for the archives that ``path`` names within ``folder``, which may be of any size.
-
-    A large archive is opened by many tasks, each of which fetches and inflates only its share of the members.
-    """
-    uri, row_bytes = qualify(paths.sparkSession, folder), row_bytes or large.LARGE_FILE_BYTES
+    """``unpack`` for the archives that ``path`` names within ``folder``. Their sizes need not be known."""
+    listed = located(paths.select(F.struct(*keep).alias("kept"), "path", F.lit(None).alias("size")), folder)
+    placed = widen(listed.withColumns(in_place(listed)).select("kept.*", "content", "large"))
+    members = _unpack_in_shares(placed, keep, wanted, False, None, share_bytes, row_bytes or large.LARGE_FILE_BYTES)
+    return _with_names(members)
 
-    def plan(path: str) -> Iterator[tuple]:
-        with open_file(f"{uri}/{path}") as file:
-            shares = file.size() // share_bytes + 1
-        return ((share, shares) for share in range(shares))
 
-    def rows(path: str, share: int, shares: int) -> Iterator[tuple]:
-        with open_file(f"{uri}/{path}") as file:
-            archive, error = _open(_StoredFile(file))
-            if share == 0:
-                yield ARCHIVE_ROW, None, None, None, None, error
-            yield from _members(archive, f"{uri}/{path}", row_bytes, wanted, slice(share, None, shares))
-
-    planned = widen(expand(paths, plan, ["path"], "share int, shares int", paths.columns), "path", "share")
-    return _with_names(expand(planned, rows, ["path", "share", "shares"], _MEMBER, keep))
+def directory_start(file: BinaryIO) -> int | None:
+    """Where the directory of an open archive begins, if it has one."""
+    archive, _ = _open(_StoredFile(file))
+    return archive and archive.start_dir
 
 
 class StorageError(Exception):
@@ -131,35 +143,89 @@ def _open(file: _StoredFile) -> tuple[zipfile.ZipFile | None, str | None]:
         return None, repr(error)
 
 
+def _unpack_in_shares(
+    archives: DataFrame,
+    keep: Sequence[str],
+    wanted: str,
+    with_source: bool,
+    group_of: Callable[[Column], Column] | None,
+    share_bytes: int,
+    row_bytes: int,
+) -> DataFrame:
+    """Plan from each directory. A share of a stored archive is a list of members; one of a row's takes their bytes."""
+
+    @F.arrow_udf("array<string>")
+    def member_paths(contents: pa.Array, places: pa.Array) -> pa.Array:
+        def paths(*file: pa.Scalar) -> list[str]:
+            with opened(*(form.as_py() for form in file)) as stream:
+                archive, _ = _open(_StoredFile(stream))
+                return [entry.orig_filename for entry in archive.infolist()] if archive else []
+
+        return pa.array(map(paths, contents, places), pa.list_(pa.string()))
+
+    def plan(content: bytes | None, stored: dict | None, groups: list[str | None] | None) -> Iterator[tuple]:
+        with opened(content, stored) as stream:
+            archive, error = _open(_StoredFile(stream))
+        yield 0, None, None, *((content, stored) if archive and with_source else (None, None)), error
+        entries = _entries(archive, wanted)
+        sizes = {index: entry.file_size for index, entry in entries.items()}
+        for number, share in enumerate(plan_shares(sizes, groups, share_bytes)):
+            places, part = share, content
+            if not stored:
+                # A directory that cannot be written again leaves the share with the whole archive.
+                with suppress(*_DAMAGE):
+                    places, part = list(range(len(share))), archive_of([entries[i] for i in share], archive, content)
+            yield number, share, places, part, stored, None
+
+    def rows(
+        share: list[int] | None, places: list[int] | None, content: bytes | None, stored: dict | None, error: str | None
+    ) -> Iterator[tuple]:
+        if share is None:
+            yield ARCHIVE_ROW, None, None, content, stored, error
+            return
+        with opened(content, stored) as stream:
+            archive = zipfile.ZipFile(_StoredFile(stream))
+            entries = zip(share, (archive.infolist()[place] for place in places))
+            yield from _members(archive, entries, stored["uri"] if stored else content, row_bytes)
+
+    groups = F.transform("paths", group_of) if group_of else F.lit(None).cast("array<string>")
+    grouped = archives.withColumn("paths", member_paths("content", "large")).withColumn("groups", groups)
+    planned = f"number int, share array<int>, places array<int>, content binary, large {LARGE}, error string"
+    shares = expand(grouped, plan, ["content", "large", "groups"], planned, keep)
+    spark = archives.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # An archive's shares go to consecutive tasks, from one that its hash picks.
+    dealt = shares.repartitionById(tasks, F.pmod(F.hash(F.lit(0), *keep), F.lit(tasks)) + F.col("number"))
+    return expand(dealt, rows, ["share", "places", "content", "large", "error"], _MEMBER, keep)
+
+
+def _entries(archive: zipfile.ZipFile | None, wanted: str) -> dict[int, zipfile.ZipInfo]:
+    """The wanted files of a directory by their index."""
+    return {
+        index: entry
+        for index, entry in enumerate(archive.infolist() if archive else ())
+        if not entry.orig_filename.endswith("/") and re.search(wanted, entry.orig_filename, re.ASCII | re.IGNORECASE)
+    }
+
+
 def _members(
-    archive: zipfile.ZipFile | None, origin: str | bytes, row_bytes: int, wanted: str, share: slice = slice(None)
+    archive: zipfile.ZipFile, entries: Iterable[tuple[int, zipfile.ZipInfo]], origin: str | bytes, row_bytes: int
 ) -> Iterator[tuple]:
     """``origin`` is the archive's URI, or else its bytes."""
-    for index, entry in reversed(list(enumerate(archive.infolist() if archive else ()))[share]):
-        path = entry.orig_filename
-        if path.endswith("/") or not re.search(wanted, path, re.ASCII | re.IGNORECASE):
-            continue
+    for index, entry in entries:
         content = stored = error = None
         try:
             with archive.open(entry) as member:
                 if entry.file_size < row_bytes:
                     # Asking for a size keeps an entry that understates its own from inflating far beyond it.
                     content = member.read(entry.file_size + 1)
+                elif (figures := measure(member))["size"] < row_bytes:
+                    content = archive.read(entry)
                 elif isinstance(origin, str):
-                    stored = measure(member) | {"uri": origin, "member": index}
+                    stored = figures | {"uri": origin, "member": index}
                 else:
-                    stored = measure(member) | {"archive": _archive_of(entry, origin), "member": 0}
+                    stored = figures | {"archive": archive_of([entry], archive, origin), "member": 0}
         except _DAMAGE as damage:
             error = repr(damage)
-        yield index, path, "{:04}-{:02}-{:02} {:02}:{:02}:{:02}".format(*entry.date_time), content, stored, error
-
-
-def _archive_of(entry: zipfile.ZipInfo, whole: bytes) -> bytes:
-    """An archive of just one entry, still compressed. It fits in a row, since the whole archive did."""
-    header_length = 30 + sum(struct.unpack_from("<26xHH", whole, entry.header_offset))
-    buffer, moved = io.BytesIO(), copy.copy(entry)
-    buffer.write(memoryview(whole)[entry.header_offset :][: header_length + entry.compress_size])
-    moved.header_offset = 0
-    with zipfile.ZipFile(buffer, "w") as archive:
-        archive.infolist().append(moved)
-    return buffer.getvalue()
+        modified = "{:04}-{:02}-{:02} {:02}:{:02}:{:02}".format(*entry.date_time)
+        yield index, entry.orig_filename, modified, content, stored, error

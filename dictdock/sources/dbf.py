@@ -44,6 +44,12 @@ def with_header(files: DataFrame, applies: Column | None = None, code_page: str
     return with_computed(files, dbf=header if applies is None else F.when(applies, header))
 
 
+@cache
+def is_sound() -> Column:
+    """Whether ``with_header`` found a file that can be read."""
+    return F.col("dbf.fields").isNotNull() & F.col("dbf.error").isNull()
+
+
 @cache
 def count_records(flag: bytes = LIVE) -> Column:
     """How many declared records in ``content`` carry ``flag``; null unless the file is sound."""
@@ -60,12 +66,12 @@ def count_records(flag: bytes = LIVE) -> Column:
         firsts = F.sequence(F.lit(0), declared - 1, F.lit(_COUNTED_AT_ONCE))
         return F.when(declared > 0, F.aggregate(firsts, F.lit(0), add)).otherwise(0)
 
-    return F.when(_is_sound(), let(F.col("content"), count)).cast("bigint")
+    return F.when(is_sound(), let(F.col("content"), count)).cast("bigint")
 
 
 def count_live(files: DataFrame) -> Column:
     """``count_records`` for files of which some may be ``large``."""
-    counted = F.when(_is_sound(), F.col("large.live")) if "large" in files.columns else F.lit(None)
+    counted = F.when(is_sound(), F.col("large.live")) if "large" in files.columns else F.lit(None)
     return F.coalesce(counted, count_records())
 
 
@@ -143,18 +149,13 @@ def _explode(files: DataFrame, keep: Sequence[str], keep_empty: bool, spread: bo
     if not spread and "large" not in files.columns:
         return explode_records(files, _live_records(), keep, keep_empty, spread=False)
     carried = list(dict.fromkeys(name.partition(".")[0] for name in keep))
-    pieces = large.cut(large.only_if(files, _is_sound()), record_pieces, carried)
+    pieces = large.cut(large.only_if(files, is_sound()), record_pieces, carried)
     declared = _unsigned(_latin1(F.substring("content", 1, 8)), 4, 4)
     pieces = (widen(pieces) if spread else pieces).withColumn("dbf", F.col("dbf").withField("declared", declared))
     records = explode_records(pieces, _live_records(), [*keep, "first_row"], keep_empty, spread=False)
     return records.withColumn("row_index", F.col("row_index") + F.col("first_row")).drop("first_row")
 
 
-@cache
-def _is_sound() -> Column:
-    return F.col("dbf.fields").isNotNull() & F.col("dbf.error").isNull()
-
-
 def _code_pages() -> list[str]:
     chosen = setting("codePage")
     if chosen and any(len(bytes([byte, 0xA1]).decode(chosen, "replace")) != 2 for byte in range(256)):
@@ -226,7 +227,7 @@ def _live_records() -> Column:
         return F.filter(records, lambda record: F.startswith(record, F.lit(LIVE)))
 
     # Binding the content keeps Spark from copying the whole file for every record that is cut from it.
-    return F.when(_is_sound(), let(F.col("content"), cut))
+    return F.when(is_sound(), let(F.col("content"), cut))
 
 
 @cache

@@ -8,14 +8,7 @@ import struct
 from collections.abc import Iterator
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
-
-from dictdock.operators.skew import widen
-from dictdock.sources.expand import expand
 from dictdock.sources.large import PIECE_BYTES
-from dictdock.storage import open_file, qualify
-
-BLOCK_BYTES = 8 << 20
 
 
 def record_pieces(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
@@ -27,44 +20,12 @@ def record_pieces(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
         count = min(step, declared - first)
         records = stream.read(count * record_length)
         if own := records[::record_length].count(b" "):
-            yield live, _declaring(header, count) + records
+            yield live, declaring(header, count) + records
             live += own
     if not live:
-        yield 0, _declaring(header, 0)
-
-
-def read_blocks(paths: DataFrame, folder: str, block_bytes: int | None = BLOCK_BYTES) -> DataFrame:
-    """The ``content`` of each block of the files that ``path`` names within ``folder``.
-
-    ``first_record`` counts the file's records, live or deleted, before the block. A file that lacks some of its
-    declared records gives one block without content, so none of it is taken for sound. Without
-    ``block_bytes``, each file gives one block of no records: its header.
-    """
-    uri = qualify(paths.sparkSession, folder)
-
-    def ranges(path: str) -> Iterator[tuple]:
-        with open_file(f"{uri}/{path}") as file:
-            declared, header_length, record_length = struct.unpack("<4xIHH", file.read(12).ljust(12, b"\0"))
-            is_whole = record_length > 0 and file.size() >= header_length + declared * record_length
-        if not is_whole:
-            yield 0, 0, 0, 0
-        elif not (declared and block_bytes):
-            yield 0, 0, header_length, record_length
-        else:
-            step = max(block_bytes // record_length, 1)
-            for first in range(0, declared, step):
-                yield first, min(step, declared - first), header_length, record_length
-
-    def fetch(path: str, first: int, count: int, header_length: int, record_length: int) -> Iterator[tuple]:
-        with open_file(f"{uri}/{path}") as file:
-            header = file.read(header_length)
-            records = file.read_at(count * record_length, header_length + first * record_length)
-        yield (header and _declaring(header, count) + records,)
-
-    planned = expand(paths, ranges, ["path"], "first_record bigint, count int, header int, record int", ["path"])
-    spread = widen(planned, "path", "first_record")
-    return expand(spread, fetch, planned.columns, "content binary", ["path", "first_record"])
+        yield 0, declaring(header, 0)
 
 
-def _declaring(header: bytes, count: int) -> bytes:
+def declaring(header: bytes, count: int) -> bytes:
+    """A copy of a header that declares ``count`` records."""
     return header[:4] + count.to_bytes(4, "little") + header[8:]

@@ -1,15 +1,19 @@
-"""The one bridge by which a file row becomes many rows in Python: in Arrow batches of bounded size."""
+"""The bridges by which Python works on file rows, in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_ROWS = 8192
 BATCH_BYTES = 32 << 20
 
+# What is made of a file may take many times its bytes as Python objects.
+_RESULT_BYTES = 4 << 20
+
 
 def expand(
     rows: DataFrame,
@@ -52,3 +56,36 @@ def expand(
 
     sent = rows.select(*dict.fromkeys(keep + arguments))
     return sent.mapInArrow(run, StructType([sent.schema[name] for name in keep] + added.fields))
+
+
+def per_file(
+    results_of: Callable[[Iterator[list]], Iterable[tuple]], result: str, *arguments: Column, in_order: bool = False
+) -> Column:
+    """A struct of the columns ``result``. ``results_of`` gets the ``arguments`` of a task's rows and answers each.
+
+    Unlike ``expand``, this is an expression: Spark filters rows before it, and leaves it out if nothing uses it. With
+    ``in_order``, an answer may depend on earlier rows, so no filter is moved ahead of it.
+    """
+    schema = StructType.fromDDL(result)
+    arrow_type = pa.struct(list(to_arrow_schema(schema)))
+
+    @F.arrow_udf(schema)
+    def each_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        results, size = [], 0
+
+        def weighed(values: Sequence) -> Sequence:
+            nonlocal size
+            size += sum(len(value) for value in values if isinstance(value, bytes))
+            return values
+
+        rows = (weighed([value.as_py() for value in row]) for batch in batches for row in zip(*batch.flatten()))
+        for answer in results_of(rows):
+            results.append(weighed(answer))
+            if len(results) >= BATCH_ROWS or size >= _RESULT_BYTES:
+                yield pa.array(results, arrow_type)
+                results, size = [], 0
+        if results:
+            yield pa.array(results, arrow_type)
+
+    sent = F.struct(*(argument.alias(f"_{number}") for number, argument in enumerate(arguments)))
+    return (each_file.asNondeterministic() if in_order else each_file)(sent)

@@ -1,22 +1,28 @@
-"""Folders of delivered files as rows shaped like the landing tables."""
+"""Folders of delivered files as rows shaped like the landing tables.
+
+A folder is listed once, and jobs choose on that listing: by name, by arrival or by what earlier runs finished. Bytes
+are fetched last, only for the rows that are left, and only if something uses them.
+"""
 
 from collections.abc import Iterator, Sequence
 
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.functions.names import last_segment
-from dictdock.operators.skew import widen
+from dictdock.operators.skew import deal_by_weight, widen
 from dictdock.sources import large
-from dictdock.sources.expand import expand
+from dictdock.sources.expand import expand, per_file
 from dictdock.sources.large import LARGE, measure
 from dictdock.storage import locate, open_file, qualify
-from dictdock.workspace import materialize
+from dictdock.workspace import STAGED_SIZE, materialize, observed, with_largest
 
 TASK_BYTES = 128 << 20
+TASK_FILES = 2048
 
 _ENTRY = "path string, is_file boolean, modified_micros bigint, size bigint"
+_BYTES = f"content binary, large {LARGE}"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,24 +43,29 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     start = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"), F.lit(False).alias("recursive"))
     top = expand(start, entries, start.columns, _ENTRY, keep=[])
     found = expand(widen(top, "path"), descend, top.columns, _ENTRY, keep=[])
-    return materialize(found.where("is_file").drop("is_file"))
+    return with_largest(*observed(found.where("is_file").drop("is_file"), materialize, F.max("size")), "size")
 
 
 def read_files(paths: DataFrame, folder: str, keep: Sequence[str], row_bytes: int | None = None) -> DataFrame:
     """Fetch as ``content`` the file that each row's ``path`` names within ``folder``.
 
-    From ``row_bytes`` on, a file stays where it is and comes as a ``large`` one. If the rows have a ``size``, there
-    are enough tasks for each to get about ``TASK_BYTES``.
+    From ``row_bytes`` on, a file stays where it is and comes as a ``large`` one. If the rows have a ``size``, they are
+    dealt out as by ``spread_by_size``.
     """
     uri, row_bytes = qualify(paths.sparkSession, folder), row_bytes or large.LARGE_FILE_BYTES
+    spread = spread_by_size(paths, "path", "size") if "size" in paths.columns else widen(paths, "path")
+    return expand(spread, lambda path: [_fetch(f"{uri}/{path}", None, row_bytes)], ["path"], _BYTES, keep)
+
+
+def fetch_cost(size: str) -> Column:
+    """The bytes that a file counts as. Even an empty one must be opened, which bounds the files of a task."""
+    return F.greatest(size, F.lit(TASK_BYTES // TASK_FILES))
 
-    def fetch(path: str) -> Iterator[tuple]:
-        with open_file(f"{uri}/{path}") as file:
-            yield (file.read(), None) if file.size() < row_bytes else (None, measure(file) | {"uri": f"{uri}/{path}"})
 
-    total = paths.agg(F.sum("size")).first()[0] if "size" in paths.columns else None
-    spread = widen(paths, "path", tasks=(total or 0) // TASK_BYTES)
-    return expand(spread, fetch, ["path"], f"content binary, large {LARGE}", keep)
+def spread_by_size(listed: DataFrame, name: str = "uri", size: str = STAGED_SIZE) -> DataFrame:
+    """Deal unfetched files out evenly over all cores, at most ``TASK_BYTES`` to a task besides its last file."""
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    return deal_by_weight(listed, name, fetch_cost(size), TASK_BYTES, cores)
 
 
 def list_inbox(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
@@ -74,11 +85,36 @@ def list_inbox(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
     )
 
 
-def fetch_listed(listed: DataFrame, folder: str, row_bytes: int | None = None) -> DataFrame:
-    """Replace the ``path`` and ``size`` of listed files by their bytes, as ``read_files`` does."""
-    return read_files(listed, folder, listed.drop("path", "size").columns, row_bytes)
+def located(entries: DataFrame, folder: str) -> DataFrame:
+    """Make *listed* files of rows that have a ``path`` within ``folder`` and a ``size``."""
+    uri = F.concat(F.lit(f"{qualify(entries.sparkSession, folder)}/"), "path")
+    return entries.withColumn("path", uri).withColumnsRenamed({"path": "uri", "size": STAGED_SIZE})
+
+
+def list_packages(spark: SparkSession, folder: str) -> DataFrame:
+    """An inbox of ZIP files, for any operator that takes ``packages``. Only unpacking one fetches it."""
+    return located(list_inbox(spark, folder, "delivery_id"), folder)
+
+
+def with_content(listed: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add ``content`` and ``large`` to listed files, or to the ``wanted`` ones; the others get nulls.
+
+    These are expressions, so filters on other columns run first, and a query that does not use them fetches nothing.
+    """
+    uri, row_bytes = F.col("uri") if wanted is None else F.when(wanted, F.col("uri")), large.LARGE_FILE_BYTES
+    fetched = per_file(lambda files: (_fetch(*file, row_bytes) for file in files), _BYTES, uri, F.col(STAGED_SIZE))
+    return listed.withColumn("fetched", fetched).select(*listed.columns, "fetched.*")
+
+
+def read_inbox(spark: SparkSession, folder: str, id_column: str, wanted: Column | None = None) -> DataFrame:
+    """The files of ``list_inbox``, of any size and ``with_content``, like ``xml_files`` or ``dbf_files``."""
+    return with_content(spread_by_size(located(list_inbox(spark, folder, id_column), folder)), wanted)
 
 
-def read_inbox(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
-    """The files of ``list_inbox``, of any size, with the columns of ``packages``, ``xml_files`` or ``dbf_files``."""
-    return fetch_listed(list_inbox(spark, folder, id_column), folder)
+def _fetch(uri: str | None, listed_size: int | None, row_bytes: int) -> tuple[bytes | None, dict | None]:
+    """A file takes the form that plans expect from its listed size, even if it has changed since."""
+    if uri is None:
+        return None, None
+    with open_file(uri) as file:
+        size = file.size() if listed_size is None else listed_size
+        return (file.read(), None) if size < row_bytes else (None, measure(file) | {"uri": uri})

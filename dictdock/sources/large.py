@@ -2,6 +2,8 @@
 
 Such a file has no ``content``. Its ``large`` column says where its bytes can be read as a stream, and holds what one
 pass over them found: size, checksum, the first bytes and, should it be a DBF file, the number of live records.
+
+A *listed* file has a ``uri`` and its size. It has not been read, and an operator can open it where it lies.
 """
 
 import hashlib
@@ -15,14 +17,20 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dictdock.operators.skew import widen
 from dictdock.sources.expand import expand
 from dictdock.storage import open_file
+from dictdock.workspace import STAGED_SIZE
 
 LARGE_FILE_BYTES = 16 << 20
 PIECE_BYTES = 1 << 20
 
 LARGE = "struct<uri:string, archive:binary, member:int, size:bigint, sha256:string, head:binary, live:bigint>"
 
+_SPAN = "start:bigint, end:bigint, opening:binary, closing:binary"
+RANGES = f"array<struct<first_row:bigint, {_SPAN}>>"
+"""Consecutive stretches of a file, each with the bytes to put around it so that it can be read by itself."""
+
 # The header of a DBF file is never longer.
 _HEAD_BYTES = 1 << 16
 
@@ -34,10 +42,19 @@ def with_large(files: DataFrame) -> DataFrame:
 
 def only_if(files: DataFrame, wanted: Column) -> DataFrame:
     """Keep every row, but the bytes of the ``wanted`` files only."""
-    forms = (name for name in ("content", "large") if name in files.columns)
+    forms = (name for name in ("content", "large", "uri") if name in files.columns)
     return files.withColumns({name: F.when(wanted, F.col(name)) for name in forms})
 
 
+def in_place(files: DataFrame) -> dict[str, Column]:
+    """The ``content`` and ``large`` by which each file is ``opened``. Those of a listed file fetch nothing."""
+    null = F.lit(None)
+    if "uri" not in files.columns:
+        return {"content": F.col("content"), "large": F.col("large") if "large" in files.columns else null.cast(LARGE)}
+    place = F.struct("uri", null, null, STAGED_SIZE, null, null, null).cast(LARGE)
+    return {"content": null.cast("binary"), "large": F.when(F.col("uri").isNotNull(), place)}
+
+
 def size_bytes() -> Column:
     """The size of a file of either form."""
     return F.coalesce(F.length("content").cast("bigint"), "large.size").alias("size_bytes")
@@ -95,6 +112,48 @@ def cut(
     return expand(with_large(files), rows, ["content", "large", *arguments], "first_row bigint, content binary", keep)
 
 
+def cut_at(files: DataFrame, ranges: Column, keep: Sequence[str], spread: bool = True) -> DataFrame:
+    """Replace each file by one row per range: its ``first_row``, and a ``content`` or ``span`` for ``range_bytes``.
+
+    Only the offsets of a file on storage travel, so that each task fetches its own ranges. A file in a row or in an
+    archive is sliced as it streams by. A row without any bytes stays, as one piece without content.
+    """
+
+    def pieces(content: bytes | None, large: dict | None, spans: list[dict] | None) -> Iterator[tuple]:
+        if content is None and large is None:
+            yield 0, None, None
+        elif spans and large and large["member"] is None:
+            yield from ((span["first_row"], None, span | {"uri": large["uri"]}) for span in spans)
+        elif spans:
+            with opened(content, large) as stream:
+                for span in spans:
+                    data = stream.read(span["end"] - span["start"])
+                    yield span["first_row"], span["opening"] + data + span["closing"], None
+
+    produced = f"first_row bigint, content binary, span struct<uri:string, {_SPAN}>"
+    rows = expand(with_large(files).withColumn("spans", ranges), pieces, ["content", "large", "spans"], produced, keep)
+    return widen(rows) if spread else rows
+
+
+def range_bytes(content: bytes | None, span: dict | None) -> bytes | None:
+    """The bytes of a piece that ``cut_at`` gave."""
+    if span is None:
+        return content
+    with open_file(span["uri"]) as file:
+        return span["opening"] + file.read_at(span["end"] - span["start"], span["start"]) + span["closing"]
+
+
+def read_in_pieces(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``content`` of large staged files, in pieces that ``first_row`` numbers and many tasks share."""
+
+    def span(start: Column, number: Column) -> Column:
+        return F.struct(number, start, F.least(start + PIECE_BYTES, STAGED_SIZE), F.lit(b""), F.lit(b""))
+
+    ranges = F.transform(F.sequence(F.lit(0), F.col(STAGED_SIZE) - 1, F.lit(PIECE_BYTES)), span).cast(RANGES)
+    pieces, keep = cut_at(files, ranges, keep), [*keep, "first_row"]
+    return expand(pieces, lambda *piece: [(range_bytes(*piece),)], ["content", "span"], "content binary", keep)
+
+
 def chunks(stream: BinaryIO) -> Iterator[bytes]:
     """The rest of a stream in portions of bounded size."""
     return iter(lambda: stream.read(PIECE_BYTES), b"")

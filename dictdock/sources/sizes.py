@@ -11,7 +11,7 @@ from dictdock.functions.columns import let
 from dictdock.operators.skew import widen
 from dictdock.sources import large
 from dictdock.storage import open_file
-from dictdock.workspace import STAGED_SIZE
+from dictdock.workspace import STAGED_SIZE, with_largest
 
 RECORDS_PER_SLICE = 2000
 
@@ -34,23 +34,28 @@ def by_file_size(files: DataFrame, read: Callable[[DataFrame, bool], DataFrame])
     """The rows of ``read(ordinary files, False)`` and of ``read(large files, True)``.
 
     Each file is judged by its own size. Reading the input twice costs far less than shuffling all of it for the sake
-    of a few large files, and even that is spared where stored sizes prove that there is none.
+    of a few large files, and even that is spared where noted or stored sizes prove that there is none.
     """
+    limit = large.LARGE_FILE_BYTES
     if STAGED_SIZE in files.columns:
-        is_large, may_have_large = F.col(STAGED_SIZE) >= large.LARGE_FILE_BYTES, _has_large_file(files)
+        if files.schema[STAGED_SIZE].metadata.get("smallest", 0) >= limit:
+            return read(files, True)
+        may_have_large = may_have_large_file(files)
     elif "large" in files.columns:
-        is_large, may_have_large = large.size_bytes() >= large.LARGE_FILE_BYTES, True
+        files, may_have_large = files.withColumn(STAGED_SIZE, large.size_bytes()), True
     else:
-        is_large, may_have_large = F.length("content") >= large.LARGE_FILE_BYTES, _may_hold_large_file(files)
+        files, may_have_large = files.withColumn(STAGED_SIZE, F.length("content")), _may_hold_large_file(files)
+    is_large = F.col(STAGED_SIZE) >= limit
+    ordinary = with_largest(files.drop("large"), limit - 1)
     if not may_have_large:
-        return read(files.drop("large"), False)
-    ordinary = files.where(~F.coalesce(is_large, F.lit(False))).drop("large")
-    return read(ordinary, False).unionByName(read(files.where(is_large), True))
+        return read(ordinary, False)
+    others = files.where(is_large).withMetadata(STAGED_SIZE, {"smallest": limit})
+    return read(ordinary.where(~F.coalesce(is_large, F.lit(False))), False).unionByName(read(others, True))
 
 
-def narrowed(staged: DataFrame) -> tuple[DataFrame, bool | None]:
-    """Staged files and the ``spread`` to read them with. If none is large, several readers need not ask again."""
-    return (staged, None) if _has_large_file(staged) else (staged.drop("large"), False)
+def may_have_large_file(files: DataFrame) -> bool:
+    """Whether staged or listed files may include a large one, by what was noted when they were written down."""
+    return files.schema[STAGED_SIZE].metadata.get("largest", large.LARGE_FILE_BYTES) >= large.LARGE_FILE_BYTES
 
 
 def explode_records(
@@ -77,11 +82,6 @@ def _slices(records: Column) -> Column:
     return F.transform(starts, lambda start: F.slice(records, start, RECORDS_PER_SLICE))
 
 
-def _has_large_file(staged: DataFrame) -> bool:
-    """Whether any staged file is a large one. Only their sizes are read."""
-    return (staged.agg(F.max(STAGED_SIZE)).first()[0] or 0) >= large.LARGE_FILE_BYTES
-
-
 def _may_hold_large_file(files: DataFrame) -> bool:
     """False only if all row groups were looked at, and each is smaller than a large file."""
     groups = [footer.row_group(i) for _, footer in _few_input_files(files) for i in range(footer.num_row_groups)]

@@ -3,16 +3,20 @@
 Spark's XML source wants one row tag in one case and one schema per scan, keeps the last of repeated
 elements and returns the records that precede a fault. So documents are tokenized in Python, in bounded
 memory, and all that follows is DataFrame work. Elements match by lower-cased local name; an element's
-text is what precedes its first child, stripped. Only ``inspect`` accepts documents that are not well-formed.
-A large document is cut between records or elements, so that many tasks share it.
+text is what precedes its first child, stripped.
+
+An ordinary document is parsed once: the readers of records check it as they read it, and ``inspect`` can flatten it
+as it checks. A large one gets one serial pass, which checks it and notes the byte offsets of its records; many tasks
+then parse those ranges.
 """
 
 import io
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import chain
+from functools import partial
+from itertools import starmap
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, XMLPullParser, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring, iterparse
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -21,29 +25,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from dictdock.operators.skew import widen
-from dictdock.sources.expand import expand
-from dictdock.sources.large import LARGE, chunks, cut, opened, with_large
-from dictdock.sources.sizes import by_file_size
-from dictdock.sources.xml_pieces import element_pieces, record_pieces
+from dictdock.sources import large as large_files
+from dictdock.sources.expand import expand, per_file
+from dictdock.sources.large import LARGE, RANGES, chunks, cut_at, opened, range_bytes, with_large
+from dictdock.sources.sizes import by_file_size, explode_records
+from dictdock.sources.xml_pieces import Malformed, check, element_pieces, index_records
 from dictdock.sources.xsd import Declaration, Schemas, usable
 
+_VERDICT = "root string, records bigint, error string"
+_FLAT_RECORD = "cells array<string>, groups array<string>"
+
+INDEX, FLAT = "record_ranges", "flat_records"
+INSPECTION = f"xml struct<{_VERDICT}>, {INDEX} {RANGES}, {FLAT} array<struct<{_FLAT_RECORD}>>"
+
 _WHOLE_TREE_BYTES = 3 << 20
+_DOCTYPE_MARKS = [b"<!DOCTYPE", "<!DOCTYPE".encode("utf-16-le")[:-1]]
 
+_RowsOfRecord = Callable[[str, Element, Mapping[str, str]], Iterable[tuple]]
 
-def inspect(files: DataFrame, record_name: Column, applies: Column | None = None) -> Column:
-    """Check each whole document, or those where ``applies``: ``struct<root, records, error>``.
 
-    ``error`` is null if it is well-formed. ``records`` counts the elements named ``record_name`` or, if that is
-    null, the root's children. A DOCTYPE is an error, which shuts out entity expansion and external entities.
+def inspect(
+    files: DataFrame, schemas: Schemas, table: Column, applies: Column | None = None, flatten: bool = False
+) -> DataFrame:
+    """Check each whole document, or those where ``applies``, and add ``xml``: ``struct<root, records, error>``.
+
+    ``error`` is null if it is well-formed. ``records`` counts the record elements of the schema of ``table`` or, if
+    that has none, the root's children. Convertible documents also get what spares the readers a pass: their
+    ``record_ranges`` and, with ``flatten`` and unless they are large, their ``flat_records``.
     """
+    forms = F.col("content"), F.col("large") if "large" in files.columns else F.lit(None).cast(LARGE)
+    sent = (form if applies is None else F.when(applies, form) for form in forms)
+    found = per_file(partial(starmap, inspector(schemas)), INSPECTION, *sent, table, F.lit(flatten))
+    inspected = files.select("*", F.inline(F.array(found)))
+    return inspected if flatten else inspected.drop(FLAT)
 
-    @F.arrow_udf("root string, records bigint, error string")
-    def inspect_xml(contents: pa.Array, places: pa.Array, record_names: pa.Array) -> pa.Array:
-        verdicts = [_inspect(*(value.as_py() for value in row)) for row in zip(contents, places, record_names)]
-        return pa.array(verdicts, pa.struct({"root": pa.string(), "records": pa.int64(), "error": pa.string()}))
 
-    forms = F.col("content"), F.col("large") if "large" in files.columns else F.lit(None).cast(LARGE)
-    return inspect_xml(*(form if applies is None else F.when(applies, form) for form in forms), record_name)
+def inspector(schemas: Schemas) -> Callable[[bytes | None, dict | None, str | None, bool], tuple]:
+    """A function of a document's ``content``, ``large``, table and whether to flatten it, giving its ``INSPECTION``."""
+    record_names = {table: schema.record_name for table, schema in schemas.items()}
+    roots = {table: schema.root_name for table, schema in usable(schemas).items()}
+    flat, row_bytes = _flattener(_leaf_paths(schemas)), large_files.LARGE_FILE_BYTES
+
+    def inspect_document(content: bytes | None, large: dict | None, table: str | None, flatten: bool) -> tuple:
+        if content is None and large is None:
+            return (None, None, None), None, None
+        record_name, rows = record_names.get(table, ""), None
+        ranges = [(0, 0, len(content or b""), b"", b"")]
+        try:
+            if table in roots and (large or len(content) >= row_bytes):
+                with opened(content, large) as stream:
+                    root, records, ranges = index_records(stream, record_name)
+            elif table in roots and flatten:
+                root, numbered = _parse(content, table, record_name, flat)
+                records, rows = len(numbered), [row[1:] for row in numbered]
+            else:
+                root, records = _count(content, large, record_name)
+        except Malformed as error:
+            return (None, None, str(error)), None, None
+        return (root, records, None), *((ranges, rows) if root == roots.get(table) else (None, None))
+
+    return inspect_document
 
 
 def read_records(
@@ -54,39 +95,24 @@ def read_records(
     keep_empty: bool = False,
     spread: bool | None = None,
 ) -> DataFrame:
-    """One row per record, for files of any mix of tables (``table_name``).
+    """One row per record, for files of any mix of tables (``table_name``) that have a usable schema.
 
     ``cells`` has the text at each of the table's ``paths``, by default its schema's columns, following the
     first matching child at every step; a missing element gives null. ``groups`` lists the paths of the
-    enclosing elements that were found. With ``keep_empty``, a file without records or without content still
-    gives one row, whose ``row_index`` is null. ``spread`` says whether to share out all files or none; by
-    default, the large ones are.
+    enclosing elements that were found. A document that is malformed or has another root gives no rows at all. With
+    ``keep_empty``, any other file without records or without content gives one row, whose ``row_index`` is null.
+    ``spread`` says whether to share out all files or none; by default, the large ones are.
     """
-    schemas = usable(schemas)
-    if paths is None:
-        paths = {table: [leaf.path for leaf in schema.leaves] for table, schema in schemas.items()}
-    layouts = {
-        table: (schema.record_name, list(paths[table]), _enclosing(paths[table]))
-        for table, schema in schemas.items()
-        if table in paths
-    }
 
-    def records(content: bytes | None, table: str) -> Iterator[tuple]:
-        row_index = None
-        if content is not None:
-            record_name, wanted, enclosing = layouts[table]
-            names = _LocalNames()
-            for row_index, record in enumerate(_records(content, record_name, names)):
-                found = {names[child.tag]: child for child in reversed(record)}
-                for group in enclosing:
-                    found.update({f"{group}/{names[child.tag]}": child for child in reversed(found.get(group, ()))})
-                cells = [(found[path].text or "").strip() if path in found else None for path in wanted]
-                yield row_index, cells, [group for group in enclosing if group in found]
-        if keep_empty and row_index is None:
-            yield None, None, None
+    def read_flattened(part: DataFrame, is_large: bool) -> DataFrame:
+        if is_large:
+            return read_records(part.drop(FLAT), schemas, keep, keep_empty=keep_empty, spread=True)
+        return explode_records(part, F.col(FLAT), keep, keep_empty, spread=False).select(*keep, "row_index", "record.*")
 
-    produced = "row_index bigint, cells array<string>, groups array<string>"
-    return _expand_records(files, schemas, records, produced, keep, spread)
+    if FLAT in files.columns and paths is None:
+        return by_file_size(files, read_flattened)
+    flat = _flattener(_leaf_paths(schemas) if paths is None else paths)
+    return _expand_records(files, schemas, flat, StructType.fromDDL(_FLAT_RECORD), keep, keep_empty, spread)
 
 
 def cell_text(ordinal: int) -> Column:
@@ -123,13 +149,8 @@ def read_nested(files: DataFrame, schemas: Schemas, table: str, keep: Sequence[s
                 value[name] = [nested(repeat, child, names) for repeat in found[name]]
         return value
 
-    def records(content: bytes, _table: str) -> Iterator[tuple]:
-        names = _LocalNames()
-        for row_index, element in enumerate(_records(content, record.name.lower(), names)):
-            yield row_index, nested(element, record, names)
-
-    produced = StructType([StructField("row_index", LongType()), StructField("record", _nested_type(record))])
-    return _expand_records(files, schemas, records, produced, keep)
+    produced = StructType([StructField("record", _nested_type(record))])
+    return _expand_records(files, schemas, lambda _table, own, names: [(nested(own, record, names),)], produced, keep)
 
 
 def read_leftovers(files: DataFrame, schemas: Schemas, keep: Sequence[str]) -> DataFrame:
@@ -137,34 +158,31 @@ def read_leftovers(files: DataFrame, schemas: Schemas, keep: Sequence[str]) -> D
 
     ``occurrence`` numbers a record's elements of one ``path``. Nothing below an undeclared element is listed.
     """
-    layouts = {
-        table: (schema.record_name, {"/".join(steps).lower() for steps, _ in schema.record.descendants()})
+    declared = {
+        table: {"/".join(steps).lower() for steps, _ in schema.record.descendants()}
         for table, schema in usable(schemas).items()
     }
 
-    def leftovers(content: bytes, table: str) -> Iterator[tuple]:
-        record_name, declared = layouts[table]
-        names = _LocalNames()
-        for row_index, record in enumerate(_records(content, record_name, names)):
-            occurrences = {}
-            parents = [(record, "", True)]
-            for parent, prefix, parent_is_read in parents:
-                for child in parent:
-                    path = prefix + names[child.tag]
-                    occurrence = occurrences[path] = occurrences.get(path, -1) + 1
-                    is_declared = path in declared
-                    is_read = is_declared and parent_is_read and occurrence == 0
-                    if not is_read:
-                        yield row_index, path, is_declared, occurrence, (child.text or "").strip()
-                    if is_declared and len(child):
-                        parents.append((child, path + "/", is_read))
-
-    produced = "row_index bigint, path string, is_declared boolean, occurrence int, text string"
+    def leftovers(table: str, record: Element, names: Mapping[str, str]) -> Iterator[tuple]:
+        occurrences = {}
+        parents = [(record, "", True)]
+        for parent, prefix, parent_is_read in parents:
+            for child in parent:
+                path = prefix + names[child.tag]
+                occurrence = occurrences[path] = occurrences.get(path, -1) + 1
+                is_declared = path in declared[table]
+                is_read = is_declared and parent_is_read and occurrence == 0
+                if not is_read:
+                    yield path, is_declared, occurrence, (child.text or "").strip()
+                if is_declared and len(child):
+                    parents.append((child, path + "/", is_read))
+
+    produced = StructType.fromDDL("path string, is_declared boolean, occurrence int, text string")
     return _expand_records(files, schemas, leftovers, produced, keep)
 
 
 def read_elements(files: DataFrame, keep: Sequence[str], spread: bool | None = None) -> DataFrame:
-    """One row per element, for documents of unknown shape. A file without content gives one row of nulls.
+    """One row per element of well-formed documents of any shape. A file without content gives one row of nulls.
 
     ``element`` numbers the start tags, ``path`` starts at the root, ``nth`` counts from 1 among siblings of the
     same name and ``tag`` is the name as written, after any ``{namespace}``. ``children`` lists the runs of equally
@@ -211,25 +229,57 @@ def distinct_paths(content: Column) -> Column:
 def _expand_records(
     files: DataFrame,
     schemas: Schemas,
-    produce: Callable[[bytes, str], Iterable[tuple]],
-    produced: StructType | str,
+    produce: _RowsOfRecord,
+    produced: StructType,
     keep: Sequence[str],
+    keep_empty: bool = False,
     spread: bool | None = None,
 ) -> DataFrame:
-    """The rows that ``produce`` makes of each document and its table, numbered by ``row_index`` across pieces."""
+    """The rows that ``produce`` makes of each record of the convertible documents, each with its ``row_index``."""
     if spread is None:
-        return by_file_size(files, lambda part, large: _expand_records(part, schemas, produce, produced, keep, large))
-    arguments = ["content", "table_name"]
+        return by_file_size(
+            files, lambda part, is_large: _expand_records(part, schemas, produce, produced, keep, keep_empty, is_large)
+        )
+    expected = {table: (schema.root_name, schema.record_name) for table, schema in usable(schemas).items()}
+    numbered = StructType([StructField("row_index", LongType()), *produced])
+    when_empty = [(None,) * len(numbered)] * keep_empty
+
+    def document_rows(table: str, content: bytes | None, span: dict | None = None) -> list[tuple]:
+        if (content := range_bytes(content, span)) is None:
+            return when_empty
+        root_name, record_name = expected[table]
+        try:
+            root, rows = _parse(content, table, record_name, produce)
+        except Malformed:
+            return []
+        return (rows or when_empty) if root == root_name else []
+
     if not spread and "large" not in files.columns:
-        return expand(files, produce, arguments, produced, keep)
-    record_names = {table: schema.record_name for table, schema in schemas.items()}
-    carried = list(dict.fromkeys([*keep, "table_name"]))
-    pieces = cut(files, lambda stream, table: record_pieces(stream, record_names[table]), carried, "table_name")
-    pieces = widen(pieces) if spread else pieces
-    rows = expand(pieces, produce, arguments, produced, [*keep, "first_row"])
+        return expand(files, document_rows, ["table_name", "content"], numbered, keep)
+    indexed = files if INDEX in files.columns else inspect(files.drop("xml"), schemas, F.col("table_name"))
+    pieces = cut_at(indexed, F.col(INDEX), list(dict.fromkeys([*keep, "table_name"])), spread)
+    rows = expand(pieces, document_rows, ["table_name", "content", "span"], numbered, [*keep, "first_row"])
     return rows.withColumn("row_index", F.col("row_index") + F.col("first_row")).drop("first_row")
 
 
+def _leaf_paths(schemas: Schemas) -> dict[str, list[str]]:
+    return {table: [leaf.path for leaf in schema.leaves] for table, schema in schemas.items()}
+
+
+def _flattener(paths: Mapping[str, Sequence[str]]) -> _RowsOfRecord:
+    layouts = {table: (list(own), _enclosing(own)) for table, own in paths.items()}
+
+    def flat(table: str, record: Element, names: Mapping[str, str]) -> list[tuple]:
+        wanted, enclosing = layouts[table]
+        found = {names[child.tag]: child for child in reversed(record)}
+        for group in enclosing:
+            found.update({f"{group}/{names[child.tag]}": child for child in reversed(found.get(group, ()))})
+        cells = [(found[path].text or "").strip() if path in found else None for path in wanted]
+        return [(cells, [group for group in enclosing if group in found])]
+
+    return flat
+
+
 class _LocalNames(dict):
     """Lower-cased local names by tag, worked out once per document."""
 
@@ -238,29 +288,40 @@ class _LocalNames(dict):
         return name
 
 
-def _inspect(content: bytes | None, large: dict | None, record_name: str | None) -> tuple:
-    def refuse_doctype(*_declaration: object) -> None:
-        raise ValueError("a DOCTYPE is not allowed")
+def _parse(content: bytes, table: str, record_name: str, produce: _RowsOfRecord) -> tuple[str, list[tuple]]:
+    """The root and the numbered rows of a document, which are held back until all of it has proved well-formed."""
+    if any(mark in content for mark in _DOCTYPE_MARKS):
+        # The tree builder would expand entities, so it sees such a document only if the mark is mere text.
+        check(expat.ParserCreate(namespace_separator="}"), [content])
+    names = _LocalNames()
+    try:
+        records = enumerate(_records(content, record_name, names))
+        rows = [(row_index, *row) for row_index, record in records for row in produce(table, record, names)]
+    except (ParseError, LookupError, ValueError) as error:
+        raise Malformed(str(error)) from error
+    # The first name that was looked up is the root's.
+    return next(iter(names.values())), rows
+
+
+def _count(content: bytes | None, large: dict | None, record_name: str | None) -> tuple[str, int]:
+    """The root and the number of records of a document, without building any element."""
+    names, counts, closed = _LocalNames(), Counter(), []
+
+    def counting(stream: BinaryIO) -> Iterator[bytes]:
+        for chunk in chunks(stream):
+            yield chunk
+            counts.update(closed[:-1])
+            del closed[:-1]
 
-    if content is None and large is None:
-        return None, None, None
-    names, counts, closed, root = _LocalNames(), Counter(), [], None
     parser = expat.ParserCreate(namespace_separator="}")
-    parser.StartDoctypeDeclHandler = refuse_doctype
     parser.EndElementHandler = closed.append
     with opened(content, large) as stream:
-        for chunk in chain(chunks(stream), [b""]):
-            try:
-                parser.Parse(chunk, not chunk)
-            except (expat.ExpatError, LookupError, ValueError) as error:
-                return None, None, str(error)
-            counts.update(closed)
-            root = names[closed[-1]] if closed else root
-            closed.clear()
+        check(parser, counting(stream))
+    counts.update(closed)
     if record_name is None:
         with opened(content, large) as stream:
-            return root, sum(path.count("/") == 1 for _, path, *_ in _elements(stream)), None
-    return root, sum(count for tag, count in counts.items() if names[tag] == record_name), None
+            return names[closed[-1]], sum(path.count("/") == 1 for _, path, *_ in _elements(stream))
+    return names[closed[-1]], sum(count for tag, count in counts.items() if names[tag] == record_name)
 
 
 def _records(content: bytes, record_name: str, names: _LocalNames) -> Iterator[Element]:

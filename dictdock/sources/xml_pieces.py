@@ -1,8 +1,8 @@
-"""Cutting a well-formed XML document into smaller ones in one pass, without ever holding all of it."""
+"""Checking an XML document and finding where it can be cut, in one pass and without ever holding all of it."""
 
-import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 from itertools import chain
 from typing import BinaryIO
 from xml.parsers import expat
@@ -11,52 +11,76 @@ from xml.sax.saxutils import quoteattr
 from dictdock.sources.large import PIECE_BYTES, chunks
 
 
-def record_pieces(stream: BinaryIO, record_name: str) -> Iterator[tuple[int, bytes]]:
-    """Documents that each hold a run of the records, with the number of the first.
+class Malformed(Exception):
+    """A document is not well-formed, or has a DOCTYPE, which could expand entities or name external ones."""
 
-    Cuts lie where the parser meets a record that is within no other. The elements that are open there are closed
-    at the end of one piece, and opened again, with their namespaces, at the start of the next.
+
+def check(parser: "expat.XMLParserType", portions: Iterable[bytes]) -> int:
+    """Pass a whole document through a parser and return its size."""
+
+    def refuse_doctype(*_declaration: object) -> None:
+        raise Malformed("a DOCTYPE is not allowed")
+
+    parser.StartDoctypeDeclHandler, size = refuse_doctype, 0
+    for portion in chain(filter(None, portions), [b""]):
+        size += len(portion)
+        try:
+            parser.Parse(portion, not portion)
+        except (expat.ExpatError, LookupError, ValueError) as error:
+            raise Malformed(str(error)) from error
+    return size
+
+
+def index_records(stream: BinaryIO, record_name: str) -> tuple[str, int, list[tuple]]:
+    """Check a document, and return its root, its number of records and the ``large.RANGES`` of runs of them.
+
+    Ranges meet where a record begins that is within no other. The elements that are open there are closed at the end
+    of one range, and opened again, with their namespaces, at the start of the next.
     """
-    parser, ancestors, cuts = expat.ParserCreate(), [], []
-    records = open_records = last_cut = 0
-    start = stream.read(2)
-    codec = {b"\xff\xfe": "utf-16-le", b"<\0": "utf-16-le", b"\xfe\xff": "utf-16-be", b"\0<": "utf-16-be"}.get(start)
+    parser, ancestors, namespaces, ranges = expat.ParserCreate(namespace_separator="}"), [], [], []
+    records = open_records = first_row = start = 0
+    mark, opening, root = stream.read(2), b"", None
+    codec = {b"\xff\xfe": "utf-16-le", b"<\0": "utf-16-le", b"\xfe\xff": "utf-16-be", b"\0<": "utf-16-be"}.get(mark)
     prolog = "\N{ZERO WIDTH NO-BREAK SPACE}" if codec else ""
+    is_record = cache(lambda tag: _local(tag) == record_name)
 
     def declare(_version: str, encoding: str | None, _standalone: int) -> None:
         nonlocal codec, prolog
         if encoding and not codec:
             codec, prolog = encoding, f'<?xml version="1.0" encoding="{encoding}"?>'
 
-    def enter(tag: str, attributes: dict[str, str]) -> None:
-        nonlocal records, open_records, last_cut
-        is_record = tag.rpartition(":")[2].lower() == record_name
-        if is_record and records and not open_records and parser.CurrentByteIndex - last_cut >= PIECE_BYTES:
-            last_cut = parser.CurrentByteIndex
-            cuts.append((last_cut, records, list(ancestors)))
-        records, open_records = records + is_record, open_records + is_record
-        ancestors.append((tag, attributes, is_record))
-
-    def leave(_tag: str) -> None:
-        nonlocal open_records
-        open_records -= ancestors.pop()[2]
-
-    def encoded(markup: str) -> bytes:
-        return markup.encode(codec or "utf-8", "xmlcharrefreplace")
-
-    parser.XmlDeclHandler, parser.StartElementHandler, parser.EndElementHandler = declare, enter, leave
-    pending, pending_from, first_row, opening = bytearray(), 0, 0, b""
-    for chunk in chain([start], chunks(stream)):
-        pending += chunk
-        parser.Parse(chunk, False)
-        for position, next_row, enclosing in cuts:
-            closing = encoded("".join(f"</{tag}>" for tag, _, _ in reversed(enclosing)))
-            yield first_row, opening + pending[: position - pending_from] + closing
-            del pending[: position - pending_from]
-            opening = encoded(prolog + "".join(_start_tag(tag, attributes) for tag, attributes, _ in enclosing))
-            pending_from, first_row = position, next_row
-        cuts.clear()
-    yield first_row, opening + pending
+    def bind(prefix: str | None, uri: str | None) -> None:
+        namespaces.append(f" xmlns{':' + prefix if prefix else ''}={quoteattr(uri or '')}")
+
+    def cut(end: int) -> None:
+        nonlocal first_row, start, opening
+        closing = "".join(f"</{name}>" for name, _ in reversed(ancestors))
+        ranges.append((first_row, start, end, opening, closing.encode(codec or "utf-8")))
+        reopened = prolog + "".join(f"<{name}{bound}>" for name, bound in ancestors)
+        first_row, start, opening = records, end, reopened.encode(codec or "utf-8", "xmlcharrefreplace")
+
+    def enter(tag: str, _attributes: dict[str, str]) -> None:
+        nonlocal records, open_records
+        if is_record(tag):
+            if records and not open_records and parser.CurrentByteIndex - start >= PIECE_BYTES:
+                cut(parser.CurrentByteIndex)
+            records, open_records = records + 1, open_records + 1
+        elif not open_records:
+            ancestors.append((_as_written(tag), "".join(namespaces)))
+        namespaces.clear()
+
+    def leave(tag: str) -> None:
+        nonlocal open_records, root
+        root = tag
+        if open_records:
+            open_records -= is_record(tag)
+        else:
+            ancestors.pop()
+
+    parser.namespace_prefixes, parser.XmlDeclHandler, parser.StartNamespaceDeclHandler = True, declare, bind
+    parser.StartElementHandler, parser.EndElementHandler = enter, leave
+    size = check(parser, chain([mark], chunks(stream)))
+    return _local(root), records, [*ranges, (first_row, start, size, opening, b"")]
 
 
 def element_pieces(stream: BinaryIO, names: Mapping[str, str]) -> Iterator[tuple[bytes, int, list[tuple]]]:
@@ -139,6 +163,10 @@ class _Enclosing:
         return self.counts[self.earlier[-1][0]] if self.earlier else 0
 
 
-def _start_tag(tag: str, attributes: dict[str, str]) -> str:
-    namespaces = (f" {name}={quoteattr(uri)}" for name, uri in attributes.items() if re.match("xmlns(:|$)", name))
-    return f"<{tag}{''.join(namespaces)}>"
+def _as_written(tag: str) -> str:
+    """The parser gives a name as ``local``, ``namespace}local`` or ``namespace}local}prefix``."""
+    return ":".join(reversed(tag.split("}")[1:] or [tag]))
+
+
+def _local(tag: str) -> str:
+    return _as_written(tag).rpartition(":")[2].lower()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.domain import TARIFF_TABLE
+from dictdock.functions.columns import with_computed
 from dictdock.functions.periods import period_number
 from dictdock.operators import screening
 from dictdock.operators.export import xml_column_names
@@ -13,11 +14,12 @@ from dictdock.operators.layouts import without_repeats
 from dictdock.operators.screening import convertible, is_rejected
 from dictdock.operators.skew import broadcast_if_few, last_per_key
 from dictdock.sinks.dictionary_store import DictionaryStore
+from dictdock.sinks.fields import FieldCatalog
 from dictdock.sinks.stores import LoadTable, ReplaceTable, UpsertTable
 from dictdock.sources import dbf, large, xml
 from dictdock.sources.xsd import Schemas, read_schemas
 from dictdock.streaming.runner import drain, replay
-from dictdock.workspace import staged
+from dictdock.workspace import STAGED_SIZE, staged
 
 TARIFF_COLUMNS = {"code_lpu": "string", "code_usl": "string", "tarif": "decimal(10,2)"}
 
@@ -51,8 +53,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataFrame:
     """Flatten arriving XML into ``<output>/records``, once per *version*: a sender's table with given bytes.
 
-    ``<output>/files`` records every file with its status. A micro-batch reads none of that: it consults only the keys
-    in ``<output>/versions``, which are compacted as they grow. Returns each version's stored records and copies.
+    ``<output>/files`` records every file with its status. A micro-batch reads none of that: it consults only its own
+    buckets of the keys in ``<output>/versions``. Returns each version's stored records and copies.
     """
     seen = LoadTable(files.sparkSession, f"{output}/files")
     known = UpsertTable(files.sparkSession, f"{output}/versions", _VERSION)
@@ -60,17 +62,19 @@ def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataF
     sighting = [*_VERSION, "file_id", "file_name", "arrived_at", "status", "reason"]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        hashed = screening.screen_xml(large.with_large(batch), schemas).withColumn("sha256", large.checksum())
+        parsed = screening.screen_xml(large.with_large(batch), schemas, flatten=True)
+        hashed = parsed.withColumns({"sha256": large.checksum(), STAGED_SIZE: large.size_bytes()})
+        hashed = large.only_if(hashed, F.col(xml.FLAT).isNull())
         with staged(hashed.drop("xml").withColumn("copy", F.monotonically_increasing_id())) as screened:
             # One copy of each version is picked from narrow columns, so that no file is shuffled for it.
             firsts = convertible(screened).groupBy(*_VERSION).agg(F.min("copy").alias("copy"))
             unknown = broadcast_if_few(known.newer(firsts))
             new = screened.join(unknown.select("copy"), "copy", "left_semi")
-            named = new.withColumn("names", without_repeats(xml_column_names(schemas)))
-            flat = xml.read_records(named, schemas, [*_VERSION, "names"])
-            record = F.map_from_arrays("names", xml.cell_texts()).alias("record")
+            catalog = FieldCatalog(records)
+            placed = catalog.admit(with_computed(new, columns=without_repeats(xml_column_names(schemas))))
+            flat = xml.read_records(placed, schemas, [*_VERSION, "places"]).withColumn("cells", xml.cell_texts())
             # Records go first: a version counts as known only once they are stored.
-            records.append(flat.select(*_VERSION, "row_index", record), batch_id)
+            records.append(flat.select(*_VERSION, "row_index", *catalog.stored_columns()), batch_id, catalog.notes)
             seen.append(screened.select(*sighting), batch_id)
             known.upsert(unknown.select(*_VERSION))
 
@@ -81,6 +85,13 @@ def store_new_versions(files: DataFrame, schemas: Schemas, output: str) -> DataF
     return stored.join(versions, _VERSION, "right").fillna(0, "n_rows")
 
 
+def read_versions(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """The records that ``store_new_versions`` holds of one dictionary, with a text column per field."""
+    records, origin = LoadTable(spark, f"{output}/records"), ["sender_id", "sha256", "row_index"]
+    fields = FieldCatalog(records).named_columns(table, origin)
+    return records.read().where(F.col("table_name") == table).select(*origin, *fields)
+
+
 def stream_new_xml_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the loose XML files, converting only content that the sender has not delivered before."""
     job = partial(store_new_versions, schemas=read_schemas(spark, data_dir))

@@ -6,6 +6,7 @@ it is. Their results depend neither on the order of reading nor on batch sizes o
 
 Tables are read where they lie, by Spark's file source. Inboxes are streamed through a *work list*: narrow rows that
 name files. Only that list is written down. Each micro-batch fetches the files that its share of the list names.
+Either way, a micro-batch admits input by its bytes, and its tasks are cut by bytes too.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,15 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from dictdock.operators.skew import deal_by_weight, widen
+from dictdock.settings import setting
 from dictdock.sinks.stores import UpsertTable
-from dictdock.sources.folders import list_inbox, read_files
+from dictdock.sources.folders import fetch_cost, list_inbox, located, spread_by_size, with_content
 from dictdock.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from dictdock.storage import exists, qualify
 from dictdock.workspace import output_folder, run_together
 
-BATCH_FILES = 500
-BATCH_ITEMS = 5000
-"""The most files that one micro-batch takes from a work list."""
+_BATCH_BYTES_PER_CORE = 256 << 20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes a micro-batch admits from one source. Files are taken whole, so one of them may exceed that."""
+    return int(setting("batchBytes") or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,13 +41,26 @@ def stream_inbox(spark: SparkSession, folder: str, id_column: str, output: str)
     """An inbox as a stream. Its new or changed files, empty ones too, join the work list ``<output>/arrivals``."""
     listed, arrivals = list_inbox(spark, folder, id_column), qualify(spark, f"{output}/arrivals")
     known = spark.read.schema(listed.schema).parquet(arrivals) if exists(arrivals) else listed.limit(0)
-    work = _extend_work_list(listed.join(known, id_column, "left_anti"), arrivals).drop("size")
-    return read_files(work, folder, work.drop("path").columns)
+    new = listed.join(known, id_column, "left_anti")
+    # Each file of the list is one micro-batch.
+    deal_by_weight(new, "path", fetch_cost("size"), batch_bytes(spark)).write.parquet(arrivals, "append")
+    # What is noted of today's sizes need not hold for earlier entries, so the schema is passed without notes.
+    work = spark.readStream.schema(new.schema.toDDL()).option("maxFilesPerTrigger", 1).parquet(arrivals)
+    return with_content(located(widen(work, "path"), folder))
 
 
 def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass each micro-batch that is waiting to ``handle``, which must tolerate seeing the last one again."""
-    _writer(stream, output, handle).start().awaitTermination()
+
+    def handle_listed(batch: DataFrame, batch_id: int) -> None:
+        handle(with_content(spread_by_size(batch)), batch_id)
+
+    if "uri" in stream.columns:
+        # Nothing can be pruned from a micro-batch once it is handed over, so an inbox's files are fetched after that.
+        writer = _writer(stream.drop("content", "large"), output, handle_listed)
+    else:
+        writer = _writer(stream, output, handle)
+    writer.start().awaitTermination()
 
 
 def drain_totals(totals: DataFrame, output: str, table: UpsertTable) -> None:
@@ -75,12 +94,6 @@ def replay(
     return result
 
 
-def _extend_work_list(items: DataFrame, folder: str) -> DataFrame:
-    """Append to a work list, in files of one batch each, and return the whole list as a stream."""
-    items.hint("rebalance").write.option("maxRecordsPerFile", BATCH_ITEMS).parquet(folder, "append")
-    return items.sparkSession.readStream.schema(items.schema).option("maxFilesPerTrigger", 1).parquet(folder)
-
-
 def _stream_halves(spark: SparkSession, data_dir: str, name: str, middle: int, arrived: int) -> DataFrame:
     """A landing table as a stream, in which so many of its two halves have ``arrived``: first the ids up to ``middle``.
 
@@ -100,7 +113,7 @@ def _median_id(table: DataFrame) -> int:
 
 
 def _reader(spark: SparkSession, name: str) -> DataStreamReader:
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", BATCH_FILES)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def _writer(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

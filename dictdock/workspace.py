@@ -4,10 +4,11 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dictdock.storage import qualify, temporary_folder
@@ -52,17 +53,31 @@ def write_through(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def observed[T](rows: DataFrame, action: Callable[[DataFrame], T], figure: Column) -> tuple[T, int]:
+    """The result of an action on ``rows``, and an aggregate of them (0 for null) that costs no job of its own."""
+    observation = Observation()
+    result = action(rows.observe(observation, figure.alias("figure")))
+    return result, observation.get["figure"] or 0
+
+
+def with_largest(files: DataFrame, size: int, column: str = STAGED_SIZE) -> DataFrame:
+    """Note on a column of file sizes that none exceeds ``size``. The note passes through filters and joins."""
+    return files.withMetadata(column, {"largest": size})
+
+
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold ``rows`` as a table in the shared folder for the actions of one job, each of which reads only its part.
 
-    Files are staged with their size, so that large ones can be found without reading any content.
+    Files are staged with their size, and the write itself finds the largest. So no reader needs a job, or any content,
+    to learn whether some must be shared among tasks.
     """
-    if "content" in rows.columns:
+    if "content" in rows.columns and STAGED_SIZE not in rows.columns:
         elsewhere = F.col("large.size") if "large" in rows.columns else F.lit(None)
         rows = rows.withColumn(STAGED_SIZE, F.coalesce(F.length("content"), elsewhere))
     with temporary_folder(shared_folder(rows.sparkSession)) as folder:
-        yield write_through(rows, f"{folder}/rows", partition_by)
+        write = partial(write_through, path=f"{folder}/rows", partition_by=partition_by)
+        yield with_largest(*observed(rows, write, F.max(STAGED_SIZE))) if STAGED_SIZE in rows.columns else write(rows)
 
 
 @contextmanager

@@ -71,6 +71,20 @@ def resume_conversion(data):
         yield *key, last.delivery_id, run, replaced, len(last.winners), sum(m.count for m in last.winners.values())
 
 
+def convert_named_package(data):
+    last = {(p.sender_id, p.file_name): p for p in sorted(data.packages, key=lambda p: (p.arrived_at, p.delivery_id))}
+    for request in {(row.sender_id, row.package_name) for row in data.rows("manifest_store")}:
+        p = last.get(request)
+        if p is None:
+            yield *request, None, "not_found", *[None] * 5
+        elif not p.accepted:
+            yield *request, p.delivery_id, "bad_archive" if p.key else "bad_name", *[None] * 5
+        else:
+            names = f"NSI_report_{p.key[1]}_{p.key[2]}.csv", f"NSI{p.key[1]}{p.key[2]}_CONVERTED.zip"
+            counts = len(list(_manifest(p))), len(p.winners), sum(m.count for m in p.winners.values())
+            yield *request, p.delivery_id, "ok", *names, *counts
+
+
 def distinct_package_keys(data):
     for key, sends in data.sends.items():
         times = sends[0].arrived_at, sends[-1].arrived_at

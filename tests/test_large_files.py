@@ -94,7 +94,10 @@ def test_cutting_a_document_keeps_every_record_in_its_place(fragments, piece_byt
     body = "".join(fragment.format(i) for i, fragment in enumerate(fragments))
     document = f"<?xml version='1.0' encoding='{encoding}'?><packet xmlns:n='n'><г>{body}</г></packet>".encode(encoding)
     with patch.object(xml_pieces, "PIECE_BYTES", piece_bytes), patch.object(large, "PIECE_BYTES", 7):
-        pieces = list(xml_pieces.record_pieces(io.BytesIO(document), "zap"))
+        root, count, ranges = xml_pieces.index_records(io.BytesIO(document), "zap")
+    assert (root, count) == ("packet", len(records(document)))
+    assert b"".join(document[start:end] for _, start, end, _, _ in ranges) == document
+    pieces = [(first, opening + document[start:end] + closing) for first, start, end, opening, closing in ranges]
     numbered = [row for first, piece in pieces for row in enumerate(records(piece), first)]
     assert numbered == [*enumerate(records(document))]
     assert len(pieces) == 1 or all(records(piece) for _, piece in pieces)

@@ -34,15 +34,19 @@ def test_decoding_and_typing_need_neither_python_nor_a_shuffle(plan, name):
     assert not re.search("Python|Arrow|Exchange", plan(name))
 
 
-@pytest.mark.parametrize("name", ["xml_scan", "cast_xsd_types", "xml_lost_repeats", "xml_schema_validation"])
-def test_xml_is_inspected_once_and_tokenized_once_without_a_shuffle(plan, name):
-    steps = re.findall(r"\w+EvalPython|MapInArrow|ShuffleQueryStage", plan(name))
+@pytest.mark.parametrize("name", ["xml_scan", "cast_xsd_types", "xml_lost_repeats"])
+def test_records_are_checked_and_read_in_one_pass_without_a_shuffle(plan, name):
+    assert re.findall(r"\w+EvalPython|MapInArrow|ShuffleQueryStage", plan(name)) == ["MapInArrow"]
+
+
+def test_validation_inspects_once_and_tokenizes_once_without_a_shuffle(plan):
+    steps = re.findall(r"\w+EvalPython|MapInArrow|ShuffleQueryStage", plan("xml_schema_validation"))
     assert steps == ["MapInArrow", "ArrowEvalPython"]
 
 
 def test_files_of_other_tables_are_left_out_before_they_reach_python(plan):
     text = plan("xml_scan")
-    assert "f002" in text[text.index("ArrowEvalPython") :].split("Filter", 1)[1]
+    assert "f002" in text[text.index("MapInArrow") :].split("Filter", 1)[1]
 
 
 def test_a_dbf_header_is_parsed_once_although_it_is_filtered_on(plan):

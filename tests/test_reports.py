@@ -91,8 +91,9 @@ def test_sharing_out_large_files_changes_no_result(spark, awkward, configure, mo
 
 @pytest.mark.parametrize(("files", "batches"), [(1, 2), (3, 4)])
 def test_a_table_is_streamed_in_batches_without_a_copy(spark, awkward, monkeypatch, tmp_path, files, batches):
-    monkeypatch.setattr(runner, "BATCH_FILES", 2)
     read_table(spark, awkward.folder, "dbf_files").repartition(files).write.parquet(f"{tmp_path}/dbf_files.parquet")
+    two_files = sum(sorted(path.stat().st_size for path in tmp_path.glob("dbf_files.parquet/part-*"))[-2:])
+    monkeypatch.setattr(runner, "batch_bytes", lambda _spark: two_files)
     name = "stream_current_tariffs"
     assert_same_rows(reports()[name](spark, str(tmp_path), f"{tmp_path}/out"), BRUTE_FORCE[name](awkward))
     assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]*"))) == batches
