@@ -1,8 +1,9 @@
 """Full validation of XML files against their schemas, as a join of elements with their declarations."""
 
 import re
-from collections.abc import Mapping
-from dataclasses import astuple, replace
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from operator import attrgetter
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
@@ -16,6 +17,7 @@ from dictdock.operators.frames import small_frame
 from dictdock.sources import large, xml
 from dictdock.sources.sizes import by_file_size
 from dictdock.sources.xsd import Schemas
+from dictdock.sources.xsd_content import first_fault
 from dictdock.sources.xsd_model import ANY_TYPE, Model, element_models
 from dictdock.sources.xsd_patterns import java_pattern, stackless_pattern
 
@@ -27,11 +29,13 @@ _LONGEST_TEXT_FOR_GROUPS = 1000
 _REPEATED_GROUP = r"\)[*+{]"
 
 _CHILD = "struct<name:string, rank:int, min_occurs:bigint, max_occurs:bigint, choice:int, choice_required:boolean>"
+_FLAGS = ["is_mixed", "is_nillable", "has_default", "is_intricate", "is_open"]
 _DECLARATION = (
-    "table_name string, path string, max_occurs bigint, xsd_type string, "
-    f"facets array<struct<kind:string, limits:array<string>>>, declared array<{_CHILD}>, is_mixed boolean, "
-    "unsupported array<string>"
+    "table_name string, label int, max_occurs bigint, xsd_type string, "
+    f"facets array<struct<kind:string, limits:array<string>>>, declared array<{_CHILD}>, unsupported array<string>, "
+    f"{', '.join(f'{flag} boolean' for flag in _FLAGS)}"
 )
+_FAULT = "struct<rule:string, name:string, first:bigint>"
 
 
 def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
@@ -40,8 +44,9 @@ def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
     The rules are ``undeclared``, ``order``, ``choice``, ``too_many``, ``too_few``, ``text``, ``type`` and
     ``restriction``, or the status of a file that cannot be validated. ``unsupported`` says that the schema asks
     something of an element that was not checked. As in conversion, names match in any case and namespace, and text is
-    stripped. Nothing below an undeclared element is reported. Elements are never shuffled: each brings the list of its
-    children, and the declarations, whose number the size of the schemas bounds, are broadcast.
+    stripped. Nothing below an undeclared element is reported, and among the children of nested or repeating groups
+    only the first fault is. Elements are never shuffled: each brings the list of its children, and the declarations,
+    whose number the size of the schemas bounds, are broadcast.
     """
     spark = screened.sparkSession
     models = {table: [_checkable(spark, own) for own in element_models(schemas[table].text)] for table in schemas}
@@ -51,13 +56,14 @@ def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
 
     def read(files: DataFrame, spread: bool) -> DataFrame:
         accepted = large.only_if(files.withColumn("refusal", refusal), F.col("refusal").isNull())
-        return xml.read_elements(accepted, ["file_id", "table_name", "refusal"], spread)
+        return xml.read_elements(accepted, ["file_id", "table_name", "refusal"], spread, _model_finder(models))
 
     # Files are parted by size before their bytes depend on the verdict, so that each is inspected only once.
     elements = by_file_size(screened, read).fillna(WHOLE_FILE, "element")
-    rows = ((table, *astuple(model)) for table in models for model in models[table])
+    demands = attrgetter("max_occurs", "xsd_type", "facets", "children", "unsupported", *_FLAGS)
+    rows = ((table, number, *demands(model)) for table in models for number, model in enumerate(models[table]))
     declarations = F.broadcast(small_frame(spark, rows, _DECLARATION))
-    matched = elements.join(declarations, ["table_name", "path"], "left").where("xsd_type IS NOT NULL OR element <= 0")
+    matched = elements.join(declarations, ["table_name", "label"], "left").where("xsd_type IS NOT NULL OR element <= 0")
 
     # Most elements are plain text leaves or groups with exactly the declared children, and need no closer look.
     is_plain_leaf = F.expr("xsd_type = 'string' AND size(facets) = 0 AND size(children) = 0")
@@ -67,12 +73,27 @@ def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
     )
     as_declared = F.when(F.col("declared").isNull(), is_plain_leaf).otherwise(is_plain_group)
     is_plain = F.coalesce(as_declared, F.lit(False))
-    doubtful = matched.where(~is_plain | F.expr("nth > max_occurs OR size(unsupported) > 0"))
-    doubtful = _with_long_matches(doubtful, models)
+    doubtful = matched.where(~is_plain | F.expr("nth > max_occurs OR size(unsupported) > 0 OR is_intricate OR is_nil"))
+    doubtful = _with_content_fault(_with_long_matches(doubtful, models), models)
     findings = F.concat(_own_findings(models), F.coalesce(_findings_among_children(), F.array()))
     return doubtful.select("file_id", "table_name", F.inline(F.array_compact(findings)))
 
 
+def _model_finder(models: Mapping[str, list[Model]]) -> Callable[[str, str], int | None]:
+    """A function that follows a path through a table's models, and gives the number of the one at its end."""
+    roots = {table: own[0].name for table, own in models.items() if own}
+    steps = {table: [model.below for model in own] for table, own in models.items()}
+
+    def number_of(table: str, path: str) -> int | None:
+        root, *names = path.split("/")
+        number = 0 if root == roots[table] else None
+        for name in names:
+            number = None if number is None else steps[table][number].get(name)
+        return number
+
+    return number_of
+
+
 def _checkable(spark: SparkSession, model: Model) -> Model:
     """The model with its patterns translated and tried, and all that cannot be checked named as unsupported."""
     facets, unsupported = [], list(model.unsupported)
@@ -118,6 +139,31 @@ def _with_long_matches(elements: DataFrame, models: Mapping[str, list[Model]]) -
     return with_computed(elements, long_matches=matching(F.when(F.size(patterns) > 0, F.col("text")), patterns))
 
 
+def _with_content_fault(elements: DataFrame, models: Mapping[str, list[Model]]) -> DataFrame:
+    """Add ``fault``: where the children of an element with an intricate model first depart from it."""
+    intricate = {
+        (table, number): (model.content, model.is_open, set(model.below))
+        for table in models
+        for number, model in enumerate(models[table])
+        if model.is_intricate
+    }
+    if not intricate:
+        return elements.withColumn("fault", F.lit(None).cast(_FAULT))
+
+    def fault(table: str, number: int, runs: list[dict] | None) -> tuple | None:
+        if runs is None:
+            return None
+        content, is_open, declared = intricate[table, number]
+        return first_fault(content, (run.values() for run in runs if is_open or run["name"] in declared))
+
+    @F.arrow_udf(_FAULT)
+    def faults(tables: pa.Array, numbers: pa.Array, children: pa.Array) -> pa.Array:
+        found = map(fault, tables.to_pylist(), numbers.to_pylist(), children.to_pylist())
+        return pa.array(found, pa.struct({"rule": pa.string(), "name": pa.string(), "first": pa.int64()}))
+
+    return with_computed(elements, fault=faults("table_name", "label", F.when(F.col("is_intricate"), F.col("children"))))
+
+
 def _finding(rule: Column | str, detail: Column | str, child: Column | None = None, at: Column | None = None) -> Column:
     """A violation by the element itself or by its ``child`` of that name, which may have a number ``at``."""
     return F.struct(
@@ -139,11 +185,15 @@ def _own_findings(models: Mapping[str, list[Model]]) -> Column:
         return F.when(broken != "", _finding("restriction", F.format_string("'%s' breaks %s", text, broken)))
 
     is_of_type = has_type(text, xsd_type, {model.xsd_type for own in models.values() for model in own})
+    is_empty = (text == "") & (F.size("children") == 0)
     stray_text = F.when((text != "") & ~F.col("is_mixed"), _finding("text", "only elements are allowed here"))
     content = (
         F.when(F.col("refusal").isNotNull(), _finding(F.col("refusal.status"), F.col("refusal.reason")))
         .when(xsd_type.isNull(), _finding("undeclared", "the schema has another root"))
+        .when(F.expr("is_nil AND NOT is_nillable"), _finding("type", "the element may not be nil"))
+        .when(F.col("is_nil"), F.when(~is_empty, _finding("text", "a nil element must be empty")))
         .when(F.col("declared").isNotNull(), stray_text)
+        .when(F.col("has_default") & (text == ""), F.lit(None))
         .when(~is_of_type, _finding("type", F.format_string("'%s' is not a valid %s", text, xsd_type)))
         .otherwise(let(F.array_join(F.filter("facets", is_broken)["kind"], ", "), restriction))
     )
@@ -161,7 +211,7 @@ def _findings_among_children() -> Column:
 
     def undeclared(run: Column) -> Column:
         detail = F.format_string("%d not declared here", run["count"])
-        return F.when(rank(run).isNull(), _finding("undeclared", detail, run["name"], run["first"]))
+        return F.when(rank(run).isNull() & ~F.col("is_open"), _finding("undeclared", detail, run["name"], run["first"]))
 
     def misplaced(known: Column) -> Column:
         def check(run: Column, i: Column) -> Column:
@@ -185,10 +235,13 @@ def _findings_among_children() -> Column:
         is_wrong = (chosen > 1) | (child["choice_required"] & (chosen == 0))
         return F.when((child["choice"] == i) & is_wrong, _finding("choice", detail))
 
+    rule, name = F.col("fault.rule"), F.col("fault.name")
+    why = F.when(name.isNull(), "required children are missing at the end").otherwise("not allowed at this place")
     findings = F.concat(
+        F.array(F.when(rule.isNotNull(), _finding(rule, why, name, F.coalesce("fault.first", "element")))),
         F.transform("children", undeclared),
         let(F.filter("children", lambda run: rank(run).isNotNull()), misplaced),
         F.transform(declared, too_few),
         F.transform(declared, bad_choice),
     )
-    return F.when(F.col("declared").isNotNull() | (F.col("xsd_type") != ANY_TYPE), findings)
+    return F.when(~F.col("is_nil") & (F.col("declared").isNotNull() | (F.col("xsd_type") != ANY_TYPE)), findings)

@@ -13,7 +13,7 @@ then parse those ranges.
 import io
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import starmap
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring, iterparse
@@ -39,6 +39,7 @@ INDEX, FLAT = "record_ranges", "flat_records"
 INSPECTION = f"xml struct<{_VERDICT}>, {INDEX} {RANGES}, {FLAT} array<struct<{_FLAT_RECORD}>>"
 
 _WHOLE_TREE_BYTES = 3 << 20
+_NIL = "{http://www.w3.org/2001/XMLSchema-instance}nil"
 _DOCTYPE_MARKS = [b"<!DOCTYPE", "<!DOCTYPE".encode("utf-16-le")[:-1]]
 
 _RowsOfRecord = Callable[[str, Element, Mapping[str, str]], Iterable[tuple]]
@@ -181,38 +182,51 @@ def read_leftovers(files: DataFrame, schemas: Schemas, keep: Sequence[str]) -> D
     return _expand_records(files, schemas, leftovers, produced, keep)
 
 
-def read_elements(files: DataFrame, keep: Sequence[str], spread: bool | None = None) -> DataFrame:
+def read_elements(
+    files: DataFrame,
+    keep: Sequence[str],
+    spread: bool | None = None,
+    label: Callable[[str, str], int | None] | None = None,
+) -> DataFrame:
     """One row per element of well-formed documents of any shape. A file without content gives one row of nulls.
 
     ``element`` numbers the start tags, ``path`` starts at the root, ``nth`` counts from 1 among siblings of the
     same name and ``tag`` is the name as written, after any ``{namespace}``. ``children`` lists the runs of equally
-    named children, each with the number of its ``first`` element. ``spread`` is as in ``read_records``.
+    named children, each with the number of its ``first`` element, and ``is_nil`` follows ``xsi:nil``. With ``label``,
+    a function of ``table_name`` and ``path``, its value is added too. ``spread`` is as in ``read_records``.
     """
     if spread is None:
-        return by_file_size(files, lambda part, large: read_elements(part, keep, large))
+        return by_file_size(files, lambda part, large: read_elements(part, keep, large, label))
+    nothing, table_name = [(None,) * 7], ["table_name"] if label else []
+
+    def labelled(rows: Iterable[tuple], *table: str) -> Iterable[tuple]:
+        of_path = cache(lambda path: path and label(*table, path))
+        return ((*row, of_path(row[1])) for row in rows) if label else rows
 
-    def elements(content: bytes | None, large: dict | None) -> Iterator[tuple]:
+    def elements(content: bytes | None, large: dict | None, *table: str) -> Iterator[tuple]:
         with opened(content, large) as stream:
-            yield from [(None,) * 6] if content is None and large is None else _elements(stream)
+            yield from labelled(nothing if content is None and large is None else _elements(stream), *table)
 
     def pieces(content: bytes | None, large: dict | None) -> Iterator[tuple]:
         with opened(content, large) as stream:
             yield from [(None,) * 3] if content is None and large is None else element_pieces(stream, _LocalNames())
 
-    def elements_of_piece(content: bytes | None, first: int | None, enclosing: list[dict] | None) -> Iterable[tuple]:
-        return [(None,) * 6] if content is None else _piece_elements(content, first, map(resumed, enclosing))
+    def elements_of_piece(content: bytes | None, first: int, enclosing: list[dict], *table: str) -> Iterable[tuple]:
+        rows = nothing if content is None else _piece_elements(content, first, map(resumed, enclosing))
+        return labelled(rows, *table)
 
     def resumed(own: dict) -> tuple:
         return own["element"], own["nth"], own["counts"], [tuple(run.values()) for run in own["children"]]
 
     runs = "array<struct<name:string, first:bigint, count:bigint>>"
-    produced = f"element bigint, path string, nth bigint, tag string, text string, children {runs}"
+    produced = f"element bigint, path string, nth bigint, tag string, text string, children {runs}, is_nil boolean"
+    produced += ", label int" if label else ""
     if not spread:
-        return expand(with_large(files), elements, ["content", "large"], produced, keep)
+        return expand(with_large(files), elements, ["content", "large", *table_name], produced, keep)
     state = f"struct<element:bigint, nth:bigint, counts:map<string,bigint>, children:{runs}>"
     piece = f"content binary, first_element bigint, enclosing array<{state}>"
-    shared = widen(expand(with_large(files), pieces, ["content", "large"], piece, keep))
-    return expand(shared, elements_of_piece, ["content", "first_element", "enclosing"], produced, keep)
+    shared = widen(expand(with_large(files), pieces, ["content", "large"], piece, dict.fromkeys([*keep, *table_name])))
+    return expand(shared, elements_of_piece, ["content", "first_element", "enclosing", *table_name], produced, keep)
 
 
 def distinct_paths(content: Column) -> Column:
@@ -363,7 +377,8 @@ def _ended_elements(events: Iterable[tuple[str, Element]], number: int, enclosin
     for event, element in events:
         if event == "end":
             own_number, path, nth, _, runs = ancestors.pop()
-            yield own_number, path, nth, element.tag, (element.text or "").strip(), runs
+            is_nil = element.get(_NIL, "").strip() in ("true", "1")
+            yield own_number, path, nth, element.tag, (element.text or "").strip(), runs, is_nil
             element.clear()
             continue
         _, parent_path, _, counts, runs = ancestors[-1]

@@ -2,6 +2,8 @@
 
 Conversion needs only a schema's inline columns (see ``sources.xsd``). Here named types, references, groups,
 extensions and restrictions are resolved as well. Whatever is not understood is named, never passed over.
+
+There is one model per declaration, however many paths lead to it, so types may be shared and may contain themselves.
 """
 
 from collections.abc import Iterator
@@ -10,10 +12,11 @@ from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+from dictdock.sources.xsd_content import ANY_NAME, NO_MORE, Term, group, repeated
+
 ANY_TYPE = "anyType"
 
-# Named types can multiply paths without end. A schema may have this many, and one more for every so many characters.
-_FREE_PATHS, _CHARACTERS_PER_PATH = 1000, 16
+_GROUPS = ("sequence", "choice", "all", "group")
 
 
 class Child(NamedTuple):
@@ -29,25 +32,32 @@ class Child(NamedTuple):
 
 @dataclass
 class Model:
-    """One element by its lower-case ``path``. A leaf has a built-in ``xsd_type`` and no list of ``children``.
+    """One declaration of an element. A leaf has a built-in ``xsd_type`` and no list of ``children``.
 
-    Each of the ``facets`` is a kind with the values that one step of restriction gives it.
+    Each of the ``facets`` is a kind with the values that one step of restriction gives it. ``below`` has the number of
+    each child's model. If a rank and a count per child cannot say what is allowed, the model ``is_intricate``: its
+    ``children`` then demand nothing, and ``content`` decides. One that ``is_open`` admits undeclared children.
     """
 
-    path: str
+    name: str
     max_occurs: int | None = 1
     xsd_type: str = ANY_TYPE
     facets: list[tuple[str, list[str]]] = field(default_factory=list)
     children: list[Child] | None = None
-    is_mixed: bool = False
     unsupported: list[str] = field(default_factory=list)
+    is_mixed: bool = False
+    is_nillable: bool = False
+    has_default: bool = False
+    is_intricate: bool = False
+    is_open: bool = False
+    content: Term = NO_MORE
+    below: dict[str, int] = field(default_factory=dict)
 
 
 def element_models(text: str | None) -> list[Model]:
-    """The model of every element from the schema's first one down; none if the schema cannot be read."""
+    """The models of the schema's first element and of all that it can contain; none if the schema cannot be read."""
     try:
-        resolver = _Resolver(ElementTree.fromstring(text or ""))
-        return list(resolver.models(_FREE_PATHS + len(text) // _CHARACTERS_PER_PATH))
+        return list(_Resolver(ElementTree.fromstring(text or "")).models())
     except (ElementTree.ParseError, RecursionError, ValueError):
         return []
 
@@ -57,17 +67,19 @@ class _Resolver:
         self._named = {(_kind(node), node.get("name")): node for node in _parts(document)}
         self._roots = [node for node in _parts(document) if _kind(node) == "element"][:1]
 
-    def models(self, most: int) -> Iterator[Model]:
-        waiting = [(node, Model(_name(node)), ()) for node in self._roots]
-        for node, model, ancestors in waiting:
+    def models(self) -> Iterator[Model]:
+        waiting, numbers = [(node, Model(_name(node))) for node in self._roots], {}
+        for node, model in waiting:
             node, declarations = self._referenced(node, model), {}
-            if node in ancestors or len(waiting) > most:
-                model.unsupported.append("a type that nests without end")
-            elif node is not None:
+            if node is not None:
                 self._apply_element(node, model, declarations)
+            if model.is_intricate and model.children:
+                model.children = [Child(child.name, 0, 0, None) for child in model.children]
             for child in model.children or ():
-                below = Model(f"{model.path}/{child.name}", child.max_occurs)
-                waiting.append((declarations[child.name], below, (*ancestors, node)))
+                declaration = declarations[child.name]
+                model.below[child.name] = numbers.setdefault((declaration, child.max_occurs), len(waiting))
+                if model.below[child.name] == len(waiting):
+                    waiting.append((declaration, Model(child.name, child.max_occurs)))
             yield model
 
     def _referenced(self, node: Element, model: Model) -> Element | None:
@@ -82,8 +94,11 @@ class _Resolver:
         self._apply_type(node.get("type"), model, declarations)
         self._apply_parts(node, model, declarations)
         if "fixed" in node.attrib:
-            model.facets.append(("enumeration", [node.get("fixed"), ""]))
-        model.unsupported += (name for name in ("default", "nillable", "substitutionGroup") if name in node.attrib)
+            model.facets.append(("enumeration", [node.get("fixed")]))
+        if "substitutionGroup" in node.attrib:
+            model.unsupported.append("substitutionGroup")
+        model.is_nillable = node.get("nillable") in ("true", "1")
+        model.has_default = "default" in node.attrib or "fixed" in node.attrib
 
     def _apply_type(self, name: str | None, model: Model, declarations: dict[str, Element]) -> None:
         keys = ("simpleType", _local(name)), ("complexType", _local(name))
@@ -100,13 +115,14 @@ class _Resolver:
 
     def _apply(self, node: Element, model: Model, declarations: dict[str, Element]) -> None:
         kind = _kind(node)
-        if kind in ("sequence", "choice", "all", "group"):
+        if kind in _GROUPS:
             model.children = model.children or []
+            model.content = group("sequence", [model.content, self._term(node)])
             self._add_particle(node, model, declarations)
         elif kind in ("restriction", "extension"):
             self._apply_type(node.get("base"), model, declarations)
-            if kind == "restriction" and model.children:
-                model.children = []
+            if kind == "restriction" and model.content != NO_MORE:
+                model.children, model.content, model.is_open = [], NO_MORE, False
                 declarations.clear()
             self._apply_parts(node, model, declarations)
             limits = [(_kind(part), part.get("value")) for part in _parts(node) if "value" in part.attrib]
@@ -118,39 +134,44 @@ class _Resolver:
         else:
             model.unsupported.append(f"xs:{kind}")
 
-    def _add_particle(
-        self, node: Element, model: Model, declarations: dict[str, Element], loose: int | None = None
-    ) -> None:
-        """Add a group's elements. In an optional or repeating one they are ``loose``: of any number and one rank."""
+    def _term(self, node: Element) -> Term:
+        """What a particle allows. A group that cannot be found allows anything."""
+        kind = _kind(node)
+        if kind not in _GROUPS:
+            return repeated(_name(node) if kind == "element" else ANY_NAME, *_occurs(node))
+        members = self._named.get((kind, _local(node.get("ref")))) if "ref" in node.attrib else node
+        if members is None:
+            return repeated(ANY_NAME, 0, None)
+        return repeated(group("sequence" if kind == "group" else kind, map(self._term, _parts(members))), *_occurs(node))
+
+    def _add_particle(self, node: Element, model: Model, declarations: dict[str, Element]) -> None:
+        """Add a group's elements, and find whether their ranks and counts say all that it demands."""
         least, most = _occurs(node)
         kind, rank = _kind(node), len(model.children)
         if kind == "element":
-            self._add_child(node, model, declarations, *((rank, least, most) if loose is None else (loose, 0, None)))
+            self._add_child(node, model, declarations, rank, least, most)
             return
-        if kind not in ("sequence", "choice", "all", "group") or (node := self._referenced(node, model)) is None:
+        if kind not in _GROUPS or (node := self._referenced(node, model)) is None:
             model.unsupported.append(f"xs:{kind}")
+            model.is_intricate = model.is_open = True
             return
         members = _parts(node)
-        is_flat = loose is None and most == 1 and all(_kind(member) == "element" for member in members)
+        is_flat = most == 1 and all(_kind(member) == "element" for member in members)
         if is_flat and (kind == "choice" or (kind == "all" and least)):
             required = least > 0 and all(_occurs(member)[0] for member in members)
             for member in members:
                 choice = (rank, required) if kind == "choice" else ()
                 self._add_child(member, model, declarations, rank, *_occurs(member), *choice)
             return
-        if loose is None and (kind in ("choice", "all") or (least, most) != (1, 1)):
-            model.unsupported.append(f"order and number within a nested, optional or repeating xs:{kind}")
-            loose = rank
+        model.is_intricate |= kind in ("choice", "all") or (least, most) != (1, 1)
         for member in members:
-            self._add_particle(member, model, declarations, loose)
+            self._add_particle(member, model, declarations)
 
     @staticmethod
     def _add_child(node: Element, model: Model, declarations: dict[str, Element], *place: int | None) -> None:
         child = Child(_name(node), *place)
         if child.name in declarations:
-            model.unsupported.append(f"a second declaration of {child.name}")
-            at = [own.name for own in model.children].index(child.name)
-            model.children[at] = model.children[at]._replace(max_occurs=None)
+            model.is_intricate = True
         else:
             declarations[child.name] = node
             model.children.append(child)

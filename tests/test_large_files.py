@@ -121,7 +121,7 @@ def test_the_elements_of_a_large_file_are_shared_among_tasks(spark, tiny_rows):
     files = spark.createDataFrame([(1, CODES), (2, b"<a/>"), (3, None)], "file_id long, content binary")
     elements = xml.read_elements(files, ["file_id"])
     expected = [(1, *row) for row in xml._elements(io.BytesIO(CODES))]
-    assert_same_rows(elements, [*expected, (2, 0, "a", 1, "a", "", []), (3, *[None] * 6)])
+    assert_same_rows(elements, [*expected, (2, 0, "a", 1, "a", "", [], False), (3, *[None] * 7)])
     tasks = set(rows_of(elements.where("file_id = 1").selectExpr("spark_partition_id()")))
     assert len(tasks) >= min(4, spark.sparkContext.defaultParallelism)
 

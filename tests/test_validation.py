@@ -1,6 +1,13 @@
 """Schema validation, on files that are made up for the tests."""
 
+import re
+from itertools import groupby, product
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from dictdock.plans.files.xml_structure import xml_schema_validation, xml_strict_validation
+from dictdock.sources.xsd_content import first_fault, group, repeated
 from tests.support.builders import at, flat_xsd, leaf, parent, restricted, write_landing, xsd
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -137,8 +144,72 @@ def test_what_cannot_be_checked_is_reported_and_fails_nothing(spark, tmp_path):
     ]
     branch = '<xs:sequence><xs:element name="n" type="node" minOccurs="0"/></xs:sequence>'
     node = f'<xs:complexType name="node">{branch}</xs:complexType>'
-    unchecked = ["<open/>", "<odd>x</odd>", "<tree><n><n/></n></tree>", "<free/>"]
+    unchecked = ["<open/>", "<odd>x</odd>", "<free/>"]
     expected = {"<tree><n/></tree>": [], "<deep>abc</deep>": ["restriction"], f"<deep>{'ab' * 50_000}</deep>": []}
+    expected |= {"<tree><n><n/></n></tree>": [], f"<tree>{'<n>' * 50}<x/>{'</n>' * 50}</tree>": ["undeclared"]}
     expected |= dict.fromkeys(unchecked, ["unsupported"])
     schema = record_schema(f"<xs:choice>{''.join(members)}</xs:choice>", node)
     assert violations(spark, tmp_path, schema, expected) == expected
+
+
+def test_shared_types_nested_groups_nil_and_defaults(spark, tmp_path):
+    def element(name, content):
+        return f'<xs:element name="{name}"><xs:complexType>{content}</xs:complexType></xs:element>'
+
+    a, b, nil = leaf("a"), leaf("b"), 'xmlns:i="http://www.w3.org/2001/XMLSchema-instance" i:nil="true"'
+    numbers = "".join(leaf(f"n{i}", "int", 'minOccurs="0"') for i in range(40))
+    members = [
+        *(f'<xs:element name="g{i}" type="wide"/>' for i in range(100)),
+        element("twice", f"<xs:sequence>{a}{b}{a}</xs:sequence>"),
+        element("pairs", f'<xs:sequence maxOccurs="2">{a}<xs:choice>{b}{leaf("c", "int")}</xs:choice></xs:sequence>'),
+        element("open", f'<xs:sequence>{a}<xs:any minOccurs="0"/></xs:sequence>'),
+        leaf("maybe", "int", 'nillable="true"'),
+        leaf("usual", "int", 'default="5"'),
+        leaf("set", "int", 'fixed="5"'),
+    ]
+    expected = {
+        "<g99><n39>1</n39></g99>": [],
+        "<g99><n39>abc</n39></g99>": ["type"],
+        "<twice><a/><b/><a/></twice>": [],
+        "<twice><a/><b/></twice>": ["too_few"],
+        "<twice><a/><a/><b/></twice>": ["too_many"],
+        "<pairs><a/><c>1</c><a/><b/></pairs>": [],
+        "<pairs><a/><x/><c>x</c></pairs>": ["type", "undeclared"],
+        "<pairs><a/><b/><a/><b/><a/><b/></pairs>": ["order"],
+        "<open><a/><anything/></open>": ["unsupported"],
+        f"<maybe {nil}/>": [],
+        f"<maybe {nil}>1</maybe>": ["text"],
+        "<maybe/>": ["type"],
+        "<usual/>": [],
+        f"<usual {nil}/>": ["type"],
+        "<set/>": [],
+        "<set>6</set>": ["restriction"],
+    }
+    wide = f'<xs:complexType name="wide"><xs:sequence>{numbers}</xs:sequence></xs:complexType>'
+    schema = record_schema(f"<xs:choice>{''.join(members)}</xs:choice>", wide)
+    assert violations(spark, tmp_path, schema, expected) == expected
+
+
+def _grouped(kind, parts, least, extra):
+    """A term and the regular expression that means the same."""
+    terms, patterns = zip(*parts)
+    most = None if extra is None else least + extra
+    body = ("|" if kind == "choice" else "").join(patterns)
+    return repeated(group(kind, terms), least, most), f"(?:{body}){{{least},{'' if most is None else most}}}"
+
+
+def _groups_of(parts):
+    kinds, extras = st.sampled_from(["sequence", "choice"]), st.sampled_from([0, 1, None])
+    return st.builds(_grouped, kinds, st.lists(parts, min_size=1, max_size=3), st.integers(0, 2), extras)
+
+
+NAMES = st.sampled_from([("a", "a"), ("b", "b"), ("*", ".")])
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(_groups_of(NAMES | _groups_of(NAMES)))
+def test_groups_allow_what_their_regular_expression_does(content):
+    term, pattern = content
+    for children in ("".join(own) for length in range(6) for own in product("ab", repeat=length)):
+        runs = [(name, 0, len(list(run))) for name, run in groupby(children)]
+        assert (first_fault(term, runs) is None) == bool(re.fullmatch(pattern, children)), children
