@@ -4,16 +4,18 @@ A package is *accepted* if its name is valid and its ZIP directory opens. Its *k
 update. The last accepted package of a key, by arrival time and then id, is the key's *standing* package.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dictdock.functions.columns import with_computed
 from dictdock.functions.names import is_valid_name, name_pattern
 from dictdock.functions.text import captured
-from dictdock.operators.skew import sift, with_previous, without_keys
+from dictdock.operators.skew import first_per_key, sift, with_previous, without_keys
 from dictdock.sources import archives
 from dictdock.sources.large import in_place
-from dictdock.sources.sizes import spread_small_table
+from dictdock.sources.sizes import tasks_to_spread
 
 PACKAGE_KEY = ["sender_id", "nsi_ot_per", "nsi_number"]
 ARRIVAL_ORDER = ["arrived_at", "delivery_id"]
@@ -43,12 +45,12 @@ def accepted(packages: DataFrame) -> DataFrame:
 
 def standing(packages: DataFrame) -> DataFrame:
     """The standing package of each key, perhaps beside others that do not open, which unpacking rejects."""
-    return _one_per_key(packages, F.max_by("delivery_id", F.struct(*ARRIVAL_ORDER)))
+    return _one_per_key(packages, F.max_by, F.desc)
 
 
 def first_sent(packages: DataFrame) -> DataFrame:
     """As ``standing``, but with the first accepted package of each key."""
-    return _one_per_key(packages, F.min_by("delivery_id", F.struct(*ARRIVAL_ORDER)))
+    return _one_per_key(packages, F.min_by, F.asc)
 
 
 def with_previous_file(files: DataFrame, value: Column) -> DataFrame:
@@ -56,13 +58,17 @@ def with_previous_file(files: DataFrame, value: Column) -> DataFrame:
     return with_previous(files, ["sender_id", "table_name"], ["arrived_at", "file_id"], value)
 
 
-def _one_per_key(packages: DataFrame, choice: Column) -> DataFrame:
-    """Of a key with several accepted packages keep only the ``choice``, without shuffling any archive for it.
+def _one_per_key(packages: DataFrame, pick: Callable[..., Column], direction: Callable[[str], Column]) -> DataFrame:
+    """Of a key with several accepted packages keep only the ``pick`` by arrival, without shuffling any archive for it.
 
-    Names alone tell which keys were sent more than once, and only those packages have their directories read.
+    Names alone tell which keys were sent more than once, and only those packages have their directories read. A table
+    in so few pieces that it must be spread anyway is spared those jobs, and is ranked in that ``direction`` on the way.
     """
+    if tasks := tasks_to_spread(packages):
+        return first_per_key(accepted(packages), PACKAGE_KEY, [*map(direction, ARRIVAL_ORDER)]).repartition(tasks)
     named = identify(packages).where("valid_name")
     sent_again = named.groupBy(*PACKAGE_KEY).count().where("count > 1")
     rivals = accepted(sift(named, sent_again, PACKAGE_KEY)[0]).groupBy(*PACKAGE_KEY)
+    choice = pick("delivery_id", F.struct(*ARRIVAL_ORDER))
     chosen = rivals.agg(choice.alias("chosen"), F.count("*").alias("rivals")).where("rivals > 1")
-    return spread_small_table(without_keys(named, chosen, PACKAGE_KEY, F.col("delivery_id") != F.col("chosen")))
+    return without_keys(named, chosen, PACKAGE_KEY, F.col("delivery_id") != F.col("chosen"))

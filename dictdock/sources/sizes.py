@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
+from pyarrow import ArrowException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +24,17 @@ _FEW_FILES = 32
 
 def spread_small_table(rows: DataFrame) -> DataFrame:
     """Spread a table that is stored in too few pieces. A table of many files is never shuffled."""
+    tasks = tasks_to_spread(rows)
+    return rows.repartition(tasks) if tasks else rows
+
+
+def tasks_to_spread(rows: DataFrame) -> int:
+    """Over how many tasks ``spread_small_table`` deals the rows, or 0 if it leaves them where they are."""
     files = _few_input_files(rows)
     pieces = sum(min(footer.num_row_groups, size // _SMALLEST_SCAN_BYTES + 1) for size, footer in files)
     worth = sum(size for size, _ in files) // _SMALLEST_TASK_BYTES
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, worth)
-    return rows.repartition(tasks) if tasks >= 2 * pieces > 0 else rows
+    return tasks if tasks >= 2 * pieces > 0 else 0
 
 
 def by_file_size(files: DataFrame, read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
@@ -94,7 +101,11 @@ def _few_input_files(rows: DataFrame) -> list[tuple[int, pq.FileMetaData]]:
     if len(uris) > _FEW_FILES or not all(uri.endswith(".parquet") for uri in uris):
         return []
     files = []
-    for uri in uris:
-        with open_file(unquote(uri)) as file:
-            files.append((file.size(), pq.read_metadata(file)))
+    try:
+        for uri in uris:
+            with open_file(unquote(uri)) as file:
+                files.append((file.size(), pq.read_metadata(file)))
+    except (ArrowException, OSError):
+        # Footers only tune the plan, and some stores can be read by Spark alone.
+        return []
     return files

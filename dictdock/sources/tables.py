@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dictdock.sources.sizes import spread_small_table
-from dictdock.storage import exists, qualify
+from dictdock.storage import is_visible_to_spark
 
 
 def _strings(names: str) -> str:
@@ -59,7 +59,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landing table, with its declared schema and without the editions of files that were corrected since."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    if name not in CORRECTABLE or not exists(qualify(spark, f"{path}/{SUPERSEDED_FOLDER}")):
+    if name not in CORRECTABLE or not is_visible_to_spark(spark, f"{path}/{SUPERSEDED_FOLDER}"):
         return rows
     editions, keys = read_editions(spark, data_dir, name), [*CORRECTABLE[name], "edition"]
     superseded = spark.read.schema(editions.select(*keys).schema).parquet(f"{path}/{SUPERSEDED_FOLDER}")

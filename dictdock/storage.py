@@ -21,6 +21,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
 
+def is_visible_to_spark(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, which may lie in a store that only Spark can read."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The file system of a qualified URI and the path within it."""
     scheme, _, rest = uri.partition(":")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from dictdock.catalog import reports
 from dictdock.operators import skew
 from dictdock.plans.packages import tariffs
-from dictdock.sources import dbf_blocks, large, xml_pieces
+from dictdock.sources import dbf_blocks, large, sizes, xml_pieces
 from dictdock.sources.tables import read_table
 from dictdock.workspace import shared_folder
 from tests.naive import brute_force_versions
@@ -81,6 +81,18 @@ def test_only_suspected_losers_are_ever_shuffled(spark, awkward, configure, monk
     assert shuffles_content(report) == (not most_broadcast)
 
 
+@pytest.mark.parametrize("name", ["delivery_coverage", "reload_dictionary_tables"])
+def test_a_table_that_is_spread_anyway_gives_the_same_packages(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(sizes, "_SMALLEST_TASK_BYTES", 1)
+    assert sizes.tasks_to_spread(read_table(spark, awkward.folder, "packages"))
+    assert_same_rows(reports()[name](spark, awkward.folder), brute_force_versions()[name](awkward))
+
+
+def test_reports_run_on_a_store_that_only_spark_reads(spark, awkward):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./in", f"file://{awkward.folder}")
+    assert_same_rows(reports()["xml_scan"](spark, "viewfs://landing/in"), brute_force_versions()["xml_scan"](awkward))
+
+
 @pytest.mark.parametrize("name", ["tariff_totals_by_period", "package_orphan_tariffs", "period_stamp"])
 def test_large_packages_are_shared_out_with_the_same_results(spark, awkward, monkeypatch, name):
     sizes = sorted(len(row.content or b"") for row in read_table(spark, awkward.folder, "packages").collect())
