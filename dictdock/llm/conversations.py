@@ -104,7 +104,7 @@ def repair_report(turns: DataFrame, expected: DataFrame | None = None, stretch_b
 
 def _whole_stretches(rows: DataFrame) -> DataFrame:
     is_repeat = F.row_number().over(Window.partitionBy("conversation", "role", "text").orderBy("turn")) > 1
-    judged = rows.repartition("conversation").withColumns({"fault": _fault(is_repeat), "stretch": F.lit(0).cast("long")})
+    judged = rows.repartition("conversation").withColumns({"fault": _fault(is_repeat), "stretch": F.expr("0L")})
     borders = {"first": F.lit(turn_edits.START), "last": F.lit(None).cast("int"), "is_whole": F.lit(True)}
     return _gathered(judged, F.col("fault").eqNullSafe(DUPLICATE)).withColumns(borders)
 

@@ -124,7 +124,7 @@ def pack_sequences(
 
     A document is its ids under the ``tokenizer`` file, by default one in the folder that ``TOKENIZER_DIR`` names, and
     then ``end_id``. Each id lies in exactly one piece: ``length`` of a document's ``doc_tokens`` ids, from ``start``
-    on, at ``offset`` in the sequence. ``end_id`` also pads a sequence to ``window``, unless its length is a power of two.
+    on, at ``offset`` in the sequence. ``end_id`` pads a sequence to ``window``, unless its length is a power of two.
 
     Windows that are still open when a task ends, or when it holds ``max_open``, are closed. Those that lack more than
     ``max_padding`` tokens are first filled by cutting up the emptiest ones, so each closing leaves at most one with
@@ -163,7 +163,7 @@ def pack_sequences(
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of ``pack_sequences``, with its ``sequence_id`` and its own ``ids``, cut from the sequence's."""
+    """One row per piece of ``pack_sequences``, with its ``sequence_id`` and its part of the sequence's ``ids``."""
 
     def with_ids(piece: Column) -> Column:
         first, length = (ID_BYTES * piece[name].cast("int") for name in ("offset", "length"))

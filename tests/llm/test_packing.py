@@ -54,7 +54,7 @@ def test_a_run_that_is_too_long_for_the_fast_encoder(encoder, ids_of):
 
 def test_only_plain_byte_level_vocabularies_take_the_fast_way():
     other, text = TOKENIZER.with_name("word_bpe_49k.json"), "Mixed CASE,  and  spaces"
-    assert _byte_ranks(json.loads(TOKENIZER.read_text("utf-8"))) and not _byte_ranks(json.loads(other.read_text("utf-8")))
+    assert [bool(_byte_ranks(json.loads(path.read_bytes()))) for path in (TOKENIZER, other)] == [True, False]
     expected = Tokenizer.from_file(str(other)).encode(text, add_special_tokens=False).ids
     assert TokenEncoder(str(other)).encode(text).tolist() == expected
 
@@ -98,7 +98,8 @@ def test_documents_that_never_fit_together_do_not_pile_up():
 def test_odd_documents_come_back_whole_from_their_sequences(spark, ids_of):
     rng = random.Random(1)
     rows = [(i, " ".join(invent_words(rng, rng.randint(1, 40)))) for i in range(200)]
-    rows += [(200, None), (201, ""), (202, "ab " * 50_000), (203, "a<|endoftext|>b 🙂"), (None, "no id"), rows[0], rows[0]]
+    rows += [(200, None), (201, ""), (202, "ab " * 50_000), (203, "a<|endoftext|>b 🙂")]
+    rows += [(None, "no id"), rows[0], rows[0]]
     sequences = pack_sequences(documents(spark, rows).repartition(3), window=48, end_id=7, max_padding=4)
 
     found = Counter()
