@@ -161,7 +161,8 @@ def _with_content_fault(elements: DataFrame, models: Mapping[str, list[Model]])
         found = map(fault, tables.to_pylist(), numbers.to_pylist(), children.to_pylist())
         return pa.array(found, pa.struct({"rule": pa.string(), "name": pa.string(), "first": pa.int64()}))
 
-    return with_computed(elements, fault=faults("table_name", "label", F.when(F.col("is_intricate"), F.col("children"))))
+    children = F.when(F.col("is_intricate"), F.col("children"))
+    return with_computed(elements, fault=faults("table_name", "label", children))
 
 
 def _finding(rule: Column | str, detail: Column | str, child: Column | None = None, at: Column | None = None) -> Column:

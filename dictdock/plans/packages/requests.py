@@ -49,8 +49,9 @@ def convert_requested(requests: DataFrame, packages: DataFrame, schemas: Schemas
             F.when(is_accepted, OK).otherwise(F.col("status")).alias("status"),
             *(F.when(is_accepted, F.col(name)).alias(name) for name in names),
         )
+        pieces = export.bundle_pieces(bundled, schemas, keep)
         steps = [
-            partial(write_archives, export.bundle_pieces(bundled, schemas, keep), output, export.schema_entries(schemas)),
+            partial(write_archives, pieces, output, export.schema_entries(schemas)),
             partial(write_files, audit.manifest_pieces(reported, keep), output),
             partial(materialize, verdicts),
         ]

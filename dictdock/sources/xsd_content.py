@@ -28,7 +28,7 @@ def repeated(term: Term, least: int, most: int | None) -> Term:
 
 
 def first_fault(term: Term, runs: Iterable[tuple[str, int, int]]) -> tuple[str, str | None, int | None] | None:
-    """The first rule that runs of children (name, first element, count) break, with the name and element of that run."""
+    """The first rule that runs of children (name, first element, count) break, with that run's name and element."""
     for name, first, count in runs:
         for seen in range(count):
             before, term = term, _after(term, name)

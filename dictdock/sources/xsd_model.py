@@ -142,7 +142,8 @@ class _Resolver:
         members = self._named.get((kind, _local(node.get("ref")))) if "ref" in node.attrib else node
         if members is None:
             return repeated(ANY_NAME, 0, None)
-        return repeated(group("sequence" if kind == "group" else kind, map(self._term, _parts(members))), *_occurs(node))
+        once = group("sequence" if kind == "group" else kind, map(self._term, _parts(members)))
+        return repeated(once, *_occurs(node))
 
     def _add_particle(self, node: Element, model: Model, declarations: dict[str, Element]) -> None:
         """Add a group's elements, and find whether their ranks and counts say all that it demands."""

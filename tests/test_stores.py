@@ -76,8 +76,8 @@ def test_loads_may_add_and_omit_columns_but_not_retype_them(spark, tmp_path):
 
 def test_compaction_retires_all_replaced_and_unfinished_rows_and_no_other(spark, tmp_path, capsys):
     def load(delivery_id, *senders):
-        origin = f"'25' ot_per_y, '01' ot_per_m, '1' ot_per_n, 0 arrived_at, {delivery_id} delivery_id, 'tmu' table_name"
-        return spark.sql(f"SELECT explode(array{*senders, senders[0]}) sender_id, {origin}").coalesce(1)
+        origin = f"'25' ot_per_y, '01' ot_per_m, '1' ot_per_n, 0 arrived_at, 'tmu' table_name"
+        return spark.sql(f"SELECT explode(array{*senders, senders[0]}) sender_id, {delivery_id} delivery_id, {origin}")
 
     def compact(folder):
         cli.main(["compact-store", str(tmp_path / folder)], spark)
