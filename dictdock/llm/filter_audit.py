@@ -35,6 +35,8 @@ _BYTES_PER_STATE_KEY = 2 << 20
 _FEWEST_STATE_KEYS = 64
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What that store reserves for each partition, however little it holds.
+_RESERVED_DISK_BYTES = 4 << 20
 
 _COUNTER = ["part", "mask", "good", "toxic"]
 _HOLDER = ["digest", "doc_id", *_COUNTER]
@@ -88,9 +90,10 @@ def audit_filters(
         with temporary_folder(shared_folder(spark)) as folder:
             return audit_filters(spark, documents, labels, filters, copy_filter, folder, batch_bytes, planned_bytes)
     arriving, total_bytes = _stream_files(spark, documents.rstrip("/"), batch_bytes)
-    keys = _state_keys(LoadTable(spark, f"{progress}/layout"), "".join(letters), max(total_bytes, planned_bytes))
+    corpus_bytes = max(total_bytes, planned_bytes)
+    keys = _state_keys(LoadTable(spark, f"{progress}/layout"), "".join(letters), corpus_bytes)
     changes = LoadTable(spark, f"{progress}/changes")
-    _drain(_counter_changes(_masked(arriving, labels, filters, keys)), changes, f"{progress}/checkpoint")
+    _drain(_counter_changes(_masked(arriving, labels, filters, keys)), changes, f"{progress}/checkpoint", corpus_bytes)
     counters = _summed(changes.read() if changes.exists() else small_frame(spark, [], _CHANGE))
     return _figures(materialize(counters), letters)
 
@@ -173,8 +176,11 @@ def _is_beaten(rivals: pd.DataFrame) -> pd.Series:
     return rivals.doc_id > rivals.groupby("digest", sort=False).doc_id.transform("min")
 
 
-def _drain(changes: DataFrame, log: LoadTable, checkpoint: str) -> None:
-    """Work off the waiting files, with the state on the executors' disks. A repeated micro-batch is logged once."""
+def _drain(changes: DataFrame, log: LoadTable, checkpoint: str, corpus_bytes: int) -> None:
+    """Work off the waiting files. A repeated micro-batch is logged once.
+
+    The state lies on the executors' disks, unless that would reserve more room than the whole corpus takes.
+    """
 
     def record(batch: DataFrame, batch_id: int) -> None:
         # The state advances only when a batch is computed, so one that is logged already must be computed too.
@@ -183,7 +189,8 @@ def _drain(changes: DataFrame, log: LoadTable, checkpoint: str) -> None:
     writer = changes.writeStream.outputMode("update").foreachBatch(record).trigger(availableNow=True)
     settings = changes.sparkSession.conf
     usual = settings.get(_STATE_STORE)
-    settings.set(_STATE_STORE, _ON_DISK)
+    if corpus_bytes >= _RESERVED_DISK_BYTES * int(settings.get("spark.sql.shuffle.partitions")):
+        settings.set(_STATE_STORE, _ON_DISK)
     try:
         query = writer.start(checkpointLocation=checkpoint)
     finally:

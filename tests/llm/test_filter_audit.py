@@ -109,7 +109,8 @@ def test_a_later_run_reads_only_new_files_retracts_and_survives_a_crash(spark, t
 
     def removed(number, rows):
         folder = deliver(tmp_path / "in", number, rows)
-        result = audit_filters(spark, folder, marked, {"S": F.size("words") < 2}, "X", str(tmp_path / "audit"))
+        filters = {"S": F.size("words") < 2}
+        result = audit_filters(spark, folder, marked, filters, "X", str(tmp_path / "audit"), planned_bytes=1 << 40)
         return sorted(rows_of(result.where("filter_order = 'XS' AND step = 1").select("part", "removed", "good_lost")))
 
     def append_and_crash(*arguments):
@@ -123,6 +124,7 @@ def test_a_later_run_reads_only_new_files_retracts_and_survives_a_crash(spark, t
     assert removed(2, [(3, "same", "late")]) == [("late", 1, 0), ("new", 0, 0), ("old", 2, 1)]
     second_batch = LoadTable(spark, tmp_path / "audit/changes").read(loads=[2]).select("part", "mask", "documents")
     assert_same_rows(second_batch, [("new", 0b10, 1), ("old", 0b10, -1), ("old", 0b11, 1)])
+    assert "RocksDB" in (tmp_path / "audit/checkpoint/offsets/0").read_text()
     with pytest.raises(ValueError, match="begun with the filters XS"):
         audit_filters(spark, str(tmp_path / "in"), marked, progress=str(tmp_path / "audit"))
 
