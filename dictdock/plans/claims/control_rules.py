@@ -1,7 +1,7 @@
 """Checking claim lines against the control rules that each sender delivers as its q023 dictionary.
 
-A file is a sender's whole set of rules. A line answers to the set of the latest period that is not after its own, or
-to the latest of all if its period cannot be read. The parts of a rule, whose names match in any case, are:
+A file is a sender's whole set of rules. A line answers to the set of the latest period that is not after its own, and
+to none if its period cannot be read. The parts of a rule, whose names match in any case, are:
 
 ``ID_EL``
     The checked field: one of the line, or else one of its patient. Registry descriptors give fields their types.
@@ -27,30 +27,30 @@ from pyspark.sql import functions as F
 
 from dictdock.domain import DIAGNOSIS_TABLE, RULE_TABLE
 from dictdock.functions.columns import constant, let, with_computed
-from dictdock.functions.periods import period_number, stamp
+from dictdock.functions.periods import STAMP, stamp
 from dictdock.functions.text import captured, non_blank, stripped
 from dictdock.functions.values import read_as, read_span
 from dictdock.operators.claims import with_patient
 from dictdock.operators.frames import union
 from dictdock.operators.releases import RELEASE, periods_in_force, with_release, with_release_in_force
-from dictdock.operators.screening import convertible, screen_xml
+from dictdock.operators.screening import route
 from dictdock.operators.skew import broadcast_if_few, fan_out, last_per_key, lookup
 from dictdock.plans.claims.load import read_registry_descriptors
 from dictdock.sinks.stores import publish
 from dictdock.sources import xml
 from dictdock.sources.descriptors import Field
 from dictdock.sources.tables import read_for_parsing, read_table
-from dictdock.sources.xsd import Schemas, read_schemas
+from dictdock.sources.xsd import Schemas, read_schemas, usable
 from dictdock.workspace import materialize, output_folder
 
 RULE_SOURCES = ["rule_files", "xml_files"]
 RULE_PARTS = ["id_test", "id_el", "usl_test", "nsi_obj", "nsi_el", "val_el", "datebeg", "dateend"]
-APPLIED = "applied"
+USABLE = "usable"
+NO_LINE = -1
 
 _RULE = ["origin", "file_id", "row_index"]
 _SETTING_PATH = "type_md/type_d"
 _TEST = r"(?s)(REQUIRED|TYPE)|(IN|MASK|<=|>=|<|>|=) (.+)"
-_LATEST_PERIOD = "9999"
 
 
 class _Field(NamedTuple):
@@ -60,30 +60,31 @@ class _Field(NamedTuple):
 
 
 def apply_control_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check all claim lines against their senders' delivered rules; return each rule's status and failures.
+    """Check all claim lines against their senders' delivered rules; return each line with each rule that it breaks.
 
-    Rules come loose in both ``rule_files`` and ``xml_files``, and each ``origin`` has its own sets in force. Every
-    broken rule of every line is written to the table ``output``. ``undated_lines`` counts the failures of lines whose
-    last day of care cannot be read.
+    Rules come loose in both ``rule_files`` and ``xml_files``, and each ``origin`` has its own sets in force. The
+    ``problem`` is ``test`` or ``dictionary``. A rule of any file that cannot be understood gives one row, ``unusable``,
+    for ``NO_LINE``. The table ``<output>/rules`` says why, and ``<output>/violations`` also has the offending values.
     """
     schemas, descriptors = read_schemas(spark, data_dir), read_registry_descriptors(spark, data_dir)
     lines, patients = read_for_parsing(spark, data_dir, "claim_services"), read_table(spark, data_dir, "claim_patients")
     fields = _fields(descriptors.get("p"), patients, "patient.") | _fields(descriptors.get("u"), lines)
     listed = materialize(_listed_values(*(read_table(spark, data_dir, name) for name in ("code_lists", "diagnoses"))))
-    files = materialize(union(_rule_sets(read_table(spark, data_dir, name), name, schemas) for name in RULE_SOURCES))
-    rules = materialize(_interpret(_delivered_rules(files, schemas), fields, listed))
+    sent = union(_rule_files(read_table(spark, data_dir, name), name, schemas) for name in RULE_SOURCES)
+    delivered = materialize(_interpret(_delivered_rules(sent, schemas), fields, listed))
+    sets = delivered.select("origin", "file_id", "arrived_at", *RELEASE, *STAMP)
+    files = materialize(last_per_key(sets, ["origin", *RELEASE], ["arrived_at", "file_id"]))
+    rules, is_usable = delivered.dropna(subset="row_index"), F.col("status") == USABLE
+    in_force = rules.where(is_usable).join(files, ["origin", "file_id"], "left_semi")
 
     treated = with_patient(lines, patients, F.struct(*patients.columns))
     facts = _with_sets_in_force(_facts(treated, fields), files)
-    broken = _violations(facts, rules.where(F.col("status") == APPLIED), fields, listed)
-    counts = publish(broken, output_folder(spark, "violations", output)).groupBy(*_RULE).agg(
-        F.count("*").alias("failed_lines"),
-        F.count_if("undated").alias("undated_lines"),
-        F.min("line_id").alias("first_line_id"),
-    )
-    report = rules.select(*_RULE, "sender_id", "id_test", "field_name", "status").join(counts, _RULE, "left")
-    figures = {name: F.coalesce(name, F.lit(0)) for name in ("failed_lines", "undated_lines")}
-    return report.withColumns({name: F.when(F.col("status") == APPLIED, figure) for name, figure in figures.items()})
+    output = output_folder(spark, "control", output)
+    broken = publish(_violations(facts, in_force, fields, listed), f"{output}/violations")
+    judged = publish(rules.select(*_RULE, "sender_id", "id_test", "field_name", "status"), f"{output}/rules")
+    unusable = judged.where(~is_usable).withColumns({"line_id": F.lit(NO_LINE), "problem": F.lit("unusable")})
+    found = broken.unionByName(unusable, allowMissingColumns=True).withColumnRenamed("id_test", "rule_id")
+    return found.select(*_RULE, "line_id", "rule_id", "field_name", "problem").fillna("")
 
 
 def _fields(described: list[Field] | None, rows: DataFrame, prefix: str = "") -> dict[str, _Field]:
@@ -110,17 +111,20 @@ def _source(dictionary: str, column: str) -> Column:
     return F.nullif(F.lower(F.concat_ws("/", dictionary, column)), F.lit(""))
 
 
-def _rule_sets(files: DataFrame, origin: str, schemas: Schemas) -> DataFrame:
-    """The last convertible rule file of each sender and period."""
-    sound = convertible(screen_xml(files, schemas), RULE_TABLE).withColumn("update", F.lit("0"))
-    dated = with_release(sound.withColumns(stamp("file_period", "update"))).withColumn("origin", F.lit(origin))
-    return last_per_key(dated, RELEASE, ["arrived_at", "file_id"])
+def _rule_files(files: DataFrame, origin: str, schemas: Schemas) -> DataFrame:
+    """The files that are named as sets of rules, each as the release of its period."""
+    named = route(files, "xml").where((F.col("table_name") == RULE_TABLE) & F.lit(RULE_TABLE in usable(schemas)))
+    stamped = named.withColumn("update", F.lit("0")).withColumns(stamp("file_period", "update"))
+    return with_release(stamped).withColumn("origin", F.lit(origin))
 
 
 def _delivered_rules(files: DataFrame, schemas: Schemas) -> DataFrame:
-    """The parts of each record, a blank one being null, and all its ``settings``, which flattening would cut to one."""
-    keep = ["origin", "file_id", *RELEASE]
-    records = xml.read_records(files, schemas, keep, {RULE_TABLE: [*RULE_PARTS, _SETTING_PATH]}, spread=False)
+    """The parts of each record, a blank one being null, and all its ``settings``, which flattening would cut to one.
+
+    A convertible file without records still replaces the set before it, so it gives a row without a ``row_index``.
+    """
+    keep = ["origin", "file_id", "arrived_at", *RELEASE, *STAMP]
+    records = xml.read_records(files, schemas, keep, {RULE_TABLE: [*RULE_PARTS, _SETTING_PATH]}, keep_empty=True)
     repeats = xml.read_leftovers(files, schemas, ["origin", "file_id"]).where(F.col("path") == _SETTING_PATH)
     further = repeats.groupBy(*_RULE).agg(F.collect_set("text").alias("further"))
     settings = F.array_append(F.coalesce("further", F.array()), F.element_at("cells", -1))
@@ -143,7 +147,7 @@ def _interpret(rules: DataFrame, fields: Mapping[str, _Field], listed: DataFrame
         .when(F.col("usl_test").isNotNull() & ~condition["is_valid"], "unknown_condition")
         .when(F.col("source").isNotNull() & F.col("is_known").isNull(), "unknown_dictionary")
         .when(F.col("span").isNull(), "no_span")
-        .otherwise(APPLIED)
+        .otherwise(USABLE)
     )
     sources = listed.select("source", F.lit(True).alias("is_known")).distinct()
     return lookup(parsed, sources, ["source"]).withColumn("status", status)
@@ -187,7 +191,7 @@ def _magnitude(text: Column, data_type: Column, fields: Mapping[str, _Field]) ->
 
 def _facts(treated: DataFrame, fields: Mapping[str, _Field]) -> DataFrame:
     facts = {
-        "period": F.when(period_number("ot_per").isNull(), _LATEST_PERIOD).otherwise(F.col("ot_per")),
+        "period": F.col("ot_per"),
         "day": read_as("date_out", "date"),
         "setting": non_blank("usl_ok"),
         "values": F.array(*(non_blank(field.text) for field in fields.values())).cast("array<string>"),

@@ -39,19 +39,22 @@ def test_each_kind_of_rule(spark, tmp_path):
 
     earlier = {"earlier": ({"id_el": "PROFIL", "val_el": "IN none"}, [5])}
     files = [
-        (1, 1, "Q0230224.xml", at(0), rule_file({"replaced": RULES["required"]})),
+        (1, 1, "Q0230224.xml", at(0), rule_file({"replaced": RULES["required"], "old field": RULES["field"]})),
         (2, 1, "Q0230224.xml", at(1), rule_file(RULES)),
         (3, 1, "Q0230224.xml", at(2), rule_file(RULES)[:-9]),
         (4, 1, "Q0231223.xml", at(9), rule_file(earlier)),
+        (5, 1, "Q0230125.xml", at(9), rule_file({})),
     ]
     fields = "line_id sender_id ot_per perscode usl_ok kol_usl sum_rub nhistory date_in date_out profil".split()
     lines = [
         (1, 1, "0324", "P", " 1", "5", "5.49", "Q.1", "2024-03-01", "2024-03-01", "7"),
         (2, 1, "0224", "P", "2", "10", "10.5", "Q.12", "2024-03-02", "2024-03-01", "8"),
-        (3, 1, None, "Q", "3", "x", " ", "Qx1", "1.3.2024", "2024-03-01", "9"),
+        (3, 1, "1324", "Q", "3", "x", " ", "Qx1", "1.3.2024", "2024-03-01", "9"),
         (4, 1, "0324", "P", "1", "5", "1", None, "2024-03-01", "2024-02-30", "7"),
         (5, 1, "0124", "Q", "3", "x", None, "abcd", None, "2024-03-01", "9"),
         (6, 2, "0324", "Q", "3", "x", None, "abcd", None, "2024-03-01", "9"),
+        (7, 1, None, "Q", "3", "x", None, "abcd", None, "2024-03-01", "9"),
+        (8, 1, "0125", "Q", "3", "x", None, "abcd", None, "2024-03-01", "9"),
     ]
     layout = "USL_OK:N1 KOL_USL:N6 SUM_RUB:N10.2 NHISTORY:C3 DATE_IN:D8 DATE_OUT:D8 PROFIL:N3"
     landing = write_landing(
@@ -70,15 +73,24 @@ def test_each_kind_of_rule(spark, tmp_path):
     report = apply_control_rules(spark, landing, str(tmp_path / "out"))
     outcomes = {name: outcome for name, (_, outcome) in (RULES | earlier).items()}
     applied = {name: ids for name, ids in outcomes.items() if isinstance(ids, list)}
-    expected = [(name, "applied", len(ids), ids.count(4)) for name, ids in applied.items()]
-    expected += [(name, status, None, None) for name, status in outcomes.items() if name not in applied]
-    assert_same_rows(report.select("id_test", "status", "failed_lines", "undated_lines"), expected)
-    violations = LoadTable(spark, tmp_path / "out").read().select("id_test", "line_id")
-    assert_same_rows(violations, [(name, line_id) for name, ids in applied.items() for line_id in ids])
+    unusable = {name: why for name, why in outcomes.items() if name not in applied} | {"old field": "unknown_field"}
+    problems = dict.fromkeys(["listed", "diagnosis"], "dictionary")
+    expected = [(name, line_id, problems.get(name, "test")) for name, ids in applied.items() for line_id in ids]
+    expected += [(name, -1, "unusable") for name in unusable]
+    assert_same_rows(report.select("rule_id", "line_id", "problem"), expected)
+    assert_same_rows(report.where("rule_id = 'field'"), [("rule_files", 2, 14, -1, "field", "выдумка", "unusable")])
+    statuses = LoadTable(spark, tmp_path / "out/rules").read().select("id_test", "status")
+    assert_same_rows(statuses, (dict.fromkeys([*applied, "replaced"], "usable") | unusable).items())
 
 
-def test_most_delivered_rules_apply_and_some_fail(spark, sample):
-    rules = apply_control_rules(spark, sample.folder).where("origin = 'rule_files'").collect()
-    applied = [rule for rule in rules if rule.status == "applied"]
-    assert len(rules) / 2 < len(applied) < len(rules)
-    assert 0 < sum(bool(rule.failed_lines) for rule in applied) < len(applied)
+def test_most_delivered_rules_apply_and_some_fail(spark, sample, tmp_path):
+    report = apply_control_rules(spark, sample.folder, str(tmp_path))
+    assert report.schema.simpleString() == (
+        "struct<origin:string,file_id:bigint,row_index:bigint,line_id:bigint,rule_id:string,field_name:string,"
+        "problem:string>"
+    )
+    rows, rules = report.collect(), LoadTable(spark, tmp_path / "rules").read().where("origin = 'rule_files'").collect()
+    usable = {rule[:3] for rule in rules if rule.status == "usable"}
+    assert len({row[:4] for row in rows}) == len(rows)
+    assert len(rules) / 2 < len(usable) < len(rules)
+    assert set() < {row[:3] for row in rows if row.origin == "rule_files" and row.line_id >= 0} < usable
