@@ -11,7 +11,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dictdock.functions.columns import let, with_computed
+from dictdock.functions.columns import constant, let, with_computed
 from dictdock.functions.xsd_types import FACETS, FORMS, has_type, satisfies
 from dictdock.operators.frames import small_frame
 from dictdock.sources import large, xml
@@ -22,31 +22,44 @@ from dictdock.sources.xsd_model import ANY_TYPE, Model, element_models
 from dictdock.sources.xsd_patterns import java_pattern, stackless_pattern
 
 WHOLE_FILE = -1
-"""The ``element`` of a violation that concerns the file as a whole."""
+"""The ``element_index`` of a violation that concerns the file as a whole."""
+
+UNSUPPORTED = "unsupported"
+
+_UNDECLARED = -1
+_TYPES_BY_WHITE_SPACE = {"preserve": "string", "replace": "normalizedString", "collapse": "token"}
 
 # Java matches a repeated group by recursion, so a longer text could exhaust the stack and is matched in Python.
 _LONGEST_TEXT_FOR_GROUPS = 1000
 _REPEATED_GROUP = r"\)[*+{]"
 
 _CHILD = "struct<name:string, rank:int, min_occurs:bigint, max_occurs:bigint, choice:int, choice_required:boolean>"
+_FACET = "struct<kind:string, limits:array<string>, stated:array<string>>"
 _FLAGS = ["is_mixed", "is_nillable", "has_default", "is_intricate", "is_open"]
 _DECLARATION = (
     "table_name string, label int, max_occurs bigint, xsd_type string, "
-    f"facets array<struct<kind:string, limits:array<string>>>, declared array<{_CHILD}>, unsupported array<string>, "
+    f"facets array<{_FACET}>, declared array<{_CHILD}>, unsupported array<string>, "
     f"{', '.join(f'{flag} boolean' for flag in _FLAGS)}"
 )
-_FAULT = "struct<rule:string, name:string, first:bigint>"
+_FAULT = "struct<rule:string, name:string>"
+_ORDER_STATE = "struct<seen:array<bigint>, place:int, fault:string>"
 
 
 def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
-    """One row per violation in screened XML files: its ``element`` number, ``path``, ``rule`` and ``detail``.
-
-    The rules are ``undeclared``, ``order``, ``choice``, ``too_many``, ``too_few``, ``text``, ``type`` and
-    ``restriction``, or the status of a file that cannot be validated. ``unsupported`` says that the schema asks
-    something of an element that was not checked. As in conversion, names match in any case and namespace, and text is
-    stripped. Nothing below an undeclared element is reported, and among the children of nested or repeating groups
-    only the first fault is. Elements are never shuffled: each brings the list of its children, and the declarations,
-    whose number the size of the schemas bounds, are broadcast.
+    """One row per violation in screened XML files: its ``element_index``, ``element_path``, ``rule`` and ``detail``.
+
+    - ``root_mismatch`` or ``undeclared``: the schema has no such element there. Nothing in it is checked.
+    - ``too_many``: a sibling of its name beyond the limit. It is still checked.
+    - ``missing``: a child is too rare. The index is the parent's and the path the child's.
+    - ``order``: a group's children, but for undeclared and surplus ones, are out of sequence.
+    - ``choice``: a group has several of some alternatives, or none.
+    - ``type``, or else ``restriction``: a leaf's direct text is no value of its type, or breaks a facet.
+    - ``unsupported``: the schema asks something of the element that was not checked.
+
+    A file that cannot be validated gets its status as the rule, at ``WHOLE_FILE`` and an empty path. As in conversion,
+    names match in any case and namespace, and a group's own text is ignored. Among the children of nested or repeating
+    groups only the first fault is reported. Elements are never shuffled: each brings the list of its children, and the
+    declarations, whose number the size of the schemas bounds, are broadcast.
     """
     spark = screened.sparkSession
     models = {table: [_checkable(spark, own) for own in element_models(schemas[table].text)] for table in schemas}
@@ -59,21 +72,21 @@ def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
         return xml.read_elements(accepted, ["file_id", "table_name", "refusal"], spread, _model_finder(models))
 
     # Files are parted by size before their bytes depend on the verdict, so that each is inspected only once.
-    elements = by_file_size(screened, read).fillna(WHOLE_FILE, "element")
+    elements = by_file_size(screened, read).fillna({"element": WHOLE_FILE, "path": ""})
     demands = attrgetter("max_occurs", "xsd_type", "facets", "children", "unsupported", *_FLAGS)
     rows = ((table, number, *demands(model)) for table in models for number, model in enumerate(models[table]))
     declarations = F.broadcast(small_frame(spark, rows, _DECLARATION))
-    matched = elements.join(declarations, ["table_name", "label"], "left").where("xsd_type IS NOT NULL OR element <= 0")
+    matched = elements.where("label IS NOT NULL OR element < 0").join(declarations, ["table_name", "label"], "left")
 
     # Most elements are plain text leaves or groups with exactly the declared children, and need no closer look.
     is_plain_leaf = F.expr("xsd_type = 'string' AND size(facets) = 0 AND size(children) = 0")
     is_plain_group = F.expr(
-        "children.name = declared.name AND text = '' AND array_max(declared.min_occurs) <= 1 "
-        "AND array_max(declared.choice) IS NULL"
+        "children.name = declared.name AND array_max(declared.min_occurs) <= 1 AND array_max(declared.choice) IS NULL"
     )
     as_declared = F.when(F.col("declared").isNull(), is_plain_leaf).otherwise(is_plain_group)
     is_plain = F.coalesce(as_declared, F.lit(False))
     doubtful = matched.where(~is_plain | F.expr("nth > max_occurs OR size(unsupported) > 0 OR is_intricate OR is_nil"))
+    doubtful = with_computed(doubtful.withColumnRenamed("text", "written"), text=_normalized("written"))
     doubtful = _with_content_fault(_with_long_matches(doubtful, models), models)
     findings = F.concat(_own_findings(models), F.coalesce(_findings_among_children(), F.array()))
     return doubtful.select("file_id", "table_name", F.inline(F.array_compact(findings)))
@@ -82,22 +95,45 @@ def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
 def _model_finder(models: Mapping[str, list[Model]]) -> Callable[[str, str], int | None]:
     """A function that follows a path through a table's models, and gives the number of the one at its end."""
     roots = {table: own[0].name for table, own in models.items() if own}
-    steps = {table: [model.below for model in own] for table, own in models.items()}
+    steps = {table: [(model.below, _label_of_others(model)) for model in own] for table, own in models.items()}
 
     def number_of(table: str, path: str) -> int | None:
         root, *names = path.split("/")
-        number = 0 if root == roots[table] else None
+        number = 0 if root == roots[table] else _UNDECLARED
         for name in names:
-            number = None if number is None else steps[table][number].get(name)
+            if number in (None, _UNDECLARED):
+                return None
+            below, otherwise = steps[table][number]
+            number = below.get(name, otherwise)
         return number
 
     return number_of
 
 
+def _label_of_others(model: Model) -> int | None:
+    """A child that the model does not declare is a violation, unless the model is open or has no type at all."""
+    return None if model.is_open or (model.children is None and model.xsd_type == ANY_TYPE) else _UNDECLARED
+
+
+def _normalized(written: str) -> Column:
+    """Text with its white space kept, replaced or collapsed, as its type demands."""
+    spaced = F.translate(written, "\t\n\r", "   ")
+    return (
+        F.when(F.col("xsd_type").isin("string", "anySimpleType", ANY_TYPE), F.col(written))
+        .when(F.col("xsd_type") == "normalizedString", spaced)
+        .otherwise(F.trim(F.regexp_replace(spaced, " +", " ")))
+    )
+
+
 def _checkable(spark: SparkSession, model: Model) -> Model:
-    """The model with its patterns translated and tried, and all that cannot be checked named as unsupported."""
-    facets, unsupported = [], list(model.unsupported)
-    for kind, limits in model.facets:
+    """The model with each facet both translated and as stated, and all that cannot be checked named as unsupported."""
+    facets, unsupported, xsd_type = [], list(model.unsupported), model.xsd_type
+    for kind, stated in model.facets:
+        limits = stated
+        if kind == "whiteSpace":
+            is_text = xsd_type in _TYPES_BY_WHITE_SPACE.values()
+            xsd_type = _TYPES_BY_WHITE_SPACE.get(limits[0], xsd_type) if is_text else xsd_type
+            continue
         try:
             if kind == "pattern":
                 limits = [rf"\A(?:{'|'.join(map(java_pattern, limits))})\z"]
@@ -107,12 +143,12 @@ def _checkable(spark: SparkSession, model: Model) -> Model:
         except (IllegalArgumentException, Py4JError, ValueError):
             kind = "malformed pattern"
         if kind in FACETS:
-            facets.append((kind, limits))
+            facets.append((kind, limits, stated))
         else:
             unsupported.append(f"the facet {kind}")
-    if model.xsd_type not in FORMS:
-        unsupported.append(f"the type {model.xsd_type}")
-    xsd_type = model.xsd_type if model.xsd_type in FORMS else ANY_TYPE
+    if xsd_type not in FORMS:
+        unsupported.append(f"the type {xsd_type}")
+        xsd_type = ANY_TYPE
     return replace(model, xsd_type=xsd_type, facets=facets, unsupported=list(dict.fromkeys(unsupported)))
 
 
@@ -124,7 +160,7 @@ def _is_too_deep(facet: Column) -> Column:
 def _with_long_matches(elements: DataFrame, models: Mapping[str, list[Model]]) -> DataFrame:
     """Add ``long_matches``: of the patterns that are too deep for Java on an element's text, those that it meets."""
     facets = (facet for own in models.values() for model in own for facet in model.facets)
-    if not any(kind == "pattern" and re.search(_REPEATED_GROUP, limits[0]) for kind, limits in facets):
+    if not any(kind == "pattern" and re.search(_REPEATED_GROUP, limits[0]) for kind, limits, _ in facets):
         return elements.withColumn("long_matches", F.array().cast("array<string>"))
 
     @F.arrow_udf("array<string>")
@@ -154,22 +190,23 @@ def _with_content_fault(elements: DataFrame, models: Mapping[str, list[Model]])
         if runs is None:
             return None
         content, is_open, declared = intricate[table, number]
-        return first_fault(content, (run.values() for run in runs if is_open or run["name"] in declared))
+        known = (run for run in runs if is_open or run["name"] in declared)
+        return first_fault(content, ((run["name"], run["count"]) for run in known))
 
     @F.arrow_udf(_FAULT)
     def faults(tables: pa.Array, numbers: pa.Array, children: pa.Array) -> pa.Array:
         found = map(fault, tables.to_pylist(), numbers.to_pylist(), children.to_pylist())
-        return pa.array(found, pa.struct({"rule": pa.string(), "name": pa.string(), "first": pa.int64()}))
+        return pa.array(found, pa.struct({"rule": pa.string(), "name": pa.string()}))
 
     children = F.when(F.col("is_intricate"), F.col("children"))
     return with_computed(elements, fault=faults("table_name", "label", children))
 
 
-def _finding(rule: Column | str, detail: Column | str, child: Column | None = None, at: Column | None = None) -> Column:
-    """A violation by the element itself or by its ``child`` of that name, which may have a number ``at``."""
+def _finding(rule: Column | str, detail: Column | str, child: Column | None = None) -> Column:
+    """A violation by the element itself, or one that concerns its ``child`` of that name."""
     return F.struct(
-        (F.col("element") if at is None else at).alias("element"),
-        (F.col("path") if child is None else F.concat_ws("/", "path", child)).alias("path"),
+        F.col("element").alias("element_index"),
+        (F.col("path") if child is None else F.concat_ws("/", "path", child)).alias("element_path"),
         F.lit(rule).alias("rule"),
         F.lit(detail).alias("detail"),
     )
@@ -183,51 +220,54 @@ def _own_findings(models: Mapping[str, list[Model]]) -> Column:
         return ~is_met.otherwise(satisfies(text, xsd_type, facet["kind"], facet["limits"]))
 
     def restriction(broken: Column) -> Column:
-        return F.when(broken != "", _finding("restriction", F.format_string("'%s' breaks %s", text, broken)))
+        demands = F.transform(broken, lambda facet: F.concat_ws(" ", facet["kind"], F.array_join(facet["stated"], "|")))
+        detail = F.format_string("'%s' breaks %s", text, F.array_join(demands, ", "))
+        return F.when(F.size(broken) > 0, _finding("restriction", detail))
 
+    root = constant({table: own[0].name for table, own in models.items() if own}, "map<string,string>")
+    other_root = F.format_string("the root is %s, not %s", "path", root[F.col("table_name")])
+    stranger = F.format_string("its parent declares no %s", F.substring_index("path", "/", -1))
     is_of_type = has_type(text, xsd_type, {model.xsd_type for own in models.values() for model in own})
-    is_empty = (text == "") & (F.size("children") == 0)
-    stray_text = F.when((text != "") & ~F.col("is_mixed"), _finding("text", "only elements are allowed here"))
+    is_empty = (F.col("written") == "") & (F.size("children") == 0)
     content = (
         F.when(F.col("refusal").isNotNull(), _finding(F.col("refusal.status"), F.col("refusal.reason")))
-        .when(xsd_type.isNull(), _finding("undeclared", "the schema has another root"))
-        .when(F.expr("is_nil AND NOT is_nillable"), _finding("type", "the element may not be nil"))
-        .when(F.col("is_nil"), F.when(~is_empty, _finding("text", "a nil element must be empty")))
-        .when(F.col("declared").isNotNull(), stray_text)
-        .when(F.col("has_default") & (text == ""), F.lit(None))
+        .when(xsd_type.isNull() & (F.col("element") == 0), _finding("root_mismatch", other_root))
+        .when(xsd_type.isNull(), _finding("undeclared", stranger))
+        .when(F.expr("is_nil AND NOT is_nillable"), _finding("type", "the element is nil, but may not be"))
+        .when(F.col("is_nil"), F.when(~is_empty, _finding("type", "the element is nil, but not empty")))
+        .when(F.col("declared").isNotNull() | (F.col("has_default") & is_empty), F.lit(None))
         .when(~is_of_type, _finding("type", F.format_string("'%s' is not a valid %s", text, xsd_type)))
-        .otherwise(let(F.array_join(F.filter("facets", is_broken)["kind"], ", "), restriction))
+        .otherwise(let(F.filter("facets", is_broken), restriction))
     )
     excess = _finding("too_many", F.format_string("occurrence %d of at most %d", "nth", "max_occurs"))
     unchecked = F.concat_ws(", ", "unsupported")
-    unsupported = _finding("unsupported", F.concat(F.lit("not checked: "), unchecked))
+    unsupported = _finding(UNSUPPORTED, F.concat(F.lit("not checked: "), unchecked))
     return F.array(content, F.when(F.col("nth") > F.col("max_occurs"), excess), F.when(unchecked != "", unsupported))
 
 
 def _findings_among_children() -> Column:
-    declared = F.coalesce("declared", F.array().cast(f"array<{_CHILD}>"))
-
-    def rank(run: Column) -> Column:
-        return F.get(declared, F.array_position(declared["name"], run["name"]).cast("int") - 1)["rank"]
+    declared = F.col("declared")
 
-    def undeclared(run: Column) -> Column:
-        detail = F.format_string("%d not declared here", run["count"])
-        return F.when(rank(run).isNull() & ~F.col("is_open"), _finding("undeclared", detail, run["name"], run["first"]))
+    def follow(state: Column, run: Column) -> Column:
+        """Count a run of children, and note the first that comes after one that it should precede."""
 
-    def misplaced(known: Column) -> Column:
-        def check(run: Column, i: Column) -> Column:
-            before = F.get(known, i - 1)
-            detail = F.concat(F.lit("must come before "), before["name"])
-            return F.when(rank(run) < rank(before), _finding("order", detail, run["name"], run["first"]))
+        def count_at(place: Column) -> Column:
+            child, seen = F.get(declared, place), F.get(state["seen"], place)
+            counted = F.transform(state["seen"], lambda own, i: own + F.when(i == place, run["count"]).otherwise(0))
+            before = F.get(declared, state["place"])
+            detail = F.format_string("%s follows %s, but must precede it", child["name"], before["name"])
+            fault = F.coalesce(state["fault"], F.when(child["rank"] < before["rank"], detail))
+            is_allowed = child.isNotNull() & F.coalesce(seen < child["max_occurs"], F.lit(True))
+            return F.when(is_allowed, F.struct(counted, place, fault).cast(_ORDER_STATE)).otherwise(state)
 
-        return F.transform(known, check)
+        return let(F.array_position(declared["name"], run["name"]).cast("int") - 1, count_at)
 
-    def too_few(child: Column) -> Column:
+    def missing(child: Column) -> Column:
         runs = F.filter("children", lambda run: run["name"] == child["name"])
         found = F.aggregate(runs, F.lit(0).cast("bigint"), lambda total, run: total + run["count"])
         detail = F.format_string("%d of at least %d", found, child["min_occurs"])
         is_short = (found < child["min_occurs"]) & (child["choice"].isNull() | (found > 0))
-        return F.when(is_short, _finding("too_few", detail, child["name"]))
+        return F.when(is_short, _finding("missing", detail, child["name"]))
 
     def bad_choice(child: Column, i: Column) -> Column:
         names = F.filter(declared, lambda other: other["choice"] == child["choice"])["name"]
@@ -236,13 +276,12 @@ def _findings_among_children() -> Column:
         is_wrong = (chosen > 1) | (child["choice_required"] & (chosen == 0))
         return F.when((child["choice"] == i) & is_wrong, _finding("choice", detail))
 
-    rule, name = F.col("fault.rule"), F.col("fault.name")
-    why = F.when(name.isNull(), "required children are missing at the end").otherwise("not allowed at this place")
-    findings = F.concat(
-        F.array(F.when(rule.isNotNull(), _finding(rule, why, name, F.coalesce("fault.first", "element")))),
-        F.transform("children", undeclared),
-        let(F.filter("children", lambda run: rank(run).isNotNull()), misplaced),
-        F.transform(declared, too_few),
-        F.transform(declared, bad_choice),
+    start = F.struct(F.array_repeat(F.lit(0), F.size(declared)), F.lit(None), F.lit(None)).cast(_ORDER_STATE)
+    misplaced = F.aggregate("children", start, follow)["fault"]
+    stop = F.coalesce(F.concat("fault.name", F.lit(" is not allowed there")), F.lit("the children end too early"))
+    in_sequence = F.array(
+        let(misplaced, lambda detail: F.when(detail.isNotNull(), _finding("order", detail))),
+        F.when(F.col("fault.rule").isNotNull(), _finding(F.col("fault.rule"), stop)),
     )
-    return F.when(~F.col("is_nil") & (F.col("declared").isNotNull() | (F.col("xsd_type") != ANY_TYPE)), findings)
+    findings = F.concat(in_sequence, F.transform(declared, missing), F.transform(declared, bad_choice))
+    return F.when(~F.col("is_nil") & declared.isNotNull(), findings)

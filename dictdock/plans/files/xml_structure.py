@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import constant
 from dictdock.functions.names import basename
 from dictdock.operators import audit, screening
-from dictdock.operators.validation import schema_violations
+from dictdock.operators.validation import UNSUPPORTED, schema_violations
 from dictdock.plans.files.xml_records import read_candidates
 from dictdock.sources import xml
 from dictdock.sources.tables import read_for_parsing
@@ -100,16 +100,19 @@ def xml_name_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every file against its schema and list each violation of order, occurrence, type or restriction.
+    """Validate every file that has a schema and list each violation of order, occurrence, type or restriction.
 
-    A file that cannot be validated at all gets one row, with ``element`` -1, that says why.
+    ``schema_violations`` explains the rules. Valid content gives no row.
     """
-    schemas = read_schemas(spark, data_dir)
-    return schema_violations(screening.screen_xml(read_for_parsing(spark, data_dir, "xml_files"), schemas), schemas)
+    return _validated(spark, data_dir, "schema_files").where(F.col("rule") != UNSUPPORTED)
 
 
 def xml_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``xml_schema_validation``, for the tables that have a tighter schema in ``strict_schemas``."""
-    schemas = read_schemas(spark, data_dir, "strict_schemas")
+    """As ``xml_schema_validation``, against ``strict_schemas``; it also names their demands that were not checked."""
+    return _validated(spark, data_dir, "strict_schemas")
+
+
+def _validated(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    schemas = read_schemas(spark, data_dir, source)
     files = screening.screen_xml(read_for_parsing(spark, data_dir, "xml_files"), schemas)
     return schema_violations(files.where(F.col("table_name").isin(list(schemas))), schemas)

@@ -193,11 +193,13 @@ def read_elements(
     ``element`` numbers the start tags, ``path`` starts at the root, ``nth`` counts from 1 among siblings of the
     same name and ``tag`` is the name as written, after any ``{namespace}``. ``children`` lists the runs of equally
     named children, each with the number of its ``first`` element, and ``is_nil`` follows ``xsi:nil``. With ``label``,
-    a function of ``table_name`` and ``path``, its value is added too. ``spread`` is as in ``read_records``.
+    a function of ``table_name`` and ``path``, its value is added too, and ``text`` is all direct text as written, as
+    validation needs it. ``spread`` is as in ``read_records``.
     """
     if spread is None:
         return by_file_size(files, lambda part, large: read_elements(part, keep, large, label))
-    nothing, table_name = [(None,) * 7], ["table_name"] if label else []
+    nothing = [(None,) * 7]
+    table_name, text_of = (["table_name"], _direct_text) if label else ([], _leading_text)
 
     def labelled(rows: Iterable[tuple], *table: str) -> Iterable[tuple]:
         of_path = cache(lambda path: path and label(*table, path))
@@ -205,14 +207,14 @@ def read_elements(
 
     def elements(content: bytes | None, large: dict | None, *table: str) -> Iterator[tuple]:
         with opened(content, large) as stream:
-            yield from labelled(nothing if content is None and large is None else _elements(stream), *table)
+            yield from labelled(nothing if content is None and large is None else _elements(stream, text_of), *table)
 
     def pieces(content: bytes | None, large: dict | None) -> Iterator[tuple]:
         with opened(content, large) as stream:
             yield from [(None,) * 3] if content is None and large is None else element_pieces(stream, _LocalNames())
 
     def elements_of_piece(content: bytes | None, first: int, enclosing: list[dict], *table: str) -> Iterable[tuple]:
-        rows = nothing if content is None else _piece_elements(content, first, map(resumed, enclosing))
+        rows = nothing if content is None else _piece_elements(content, first, map(resumed, enclosing), text_of)
         return labelled(rows, *table)
 
     def resumed(own: dict) -> tuple:
@@ -355,22 +357,34 @@ def _records(content: bytes, record_name: str, names: _LocalNames) -> Iterator[E
             element.clear()
 
 
-def _elements(stream: BinaryIO) -> Iterator[tuple]:
+def _leading_text(element: Element) -> str:
+    return (element.text or "").strip()
+
+
+def _direct_text(element: Element) -> str:
+    return "".join([element.text or "", *(child.tail or "" for child in element)])
+
+
+def _elements(stream: BinaryIO, text_of: Callable[[Element], str] = _leading_text) -> Iterator[tuple]:
     """The elements in the order of their end tags, so the root comes last."""
-    return _ended_elements(iterparse(stream, ("start", "end")), 0, ())
+    return _ended_elements(iterparse(stream, ("start", "end")), 0, (), text_of)
 
 
-def _piece_elements(content: bytes, first: int, enclosing: Iterable[tuple]) -> Iterator[tuple]:
+def _piece_elements(
+    content: bytes, first: int, enclosing: Iterable[tuple], text_of: Callable[[Element], str] = _leading_text
+) -> Iterator[tuple]:
     """The elements that end in one of the ``element_pieces``, just as the whole document gives them."""
     parser = XMLPullParser(("start", "end"))
     parser.feed(content)
     # Parsers that can hold back the end of their input have a method to release it.
     if hasattr(parser, "flush"):
         parser.flush()
-    return _ended_elements(parser.read_events(), first, enclosing)
+    return _ended_elements(parser.read_events(), first, enclosing, text_of)
 
 
-def _ended_elements(events: Iterable[tuple[str, Element]], number: int, enclosing: Iterable[tuple]) -> Iterator[tuple]:
+def _ended_elements(
+    events: Iterable[tuple[str, Element]], number: int, enclosing: Iterable[tuple], text_of: Callable[[Element], str]
+) -> Iterator[tuple]:
     """The first start tags reopen the ``enclosing`` elements; the others are counted from ``number``."""
     names, to_reopen = _LocalNames(), list(enclosing)[::-1]
     ancestors = [(None, "", 1, {}, [])]
@@ -378,8 +392,11 @@ def _ended_elements(events: Iterable[tuple[str, Element]], number: int, enclosin
         if event == "end":
             own_number, path, nth, _, runs = ancestors.pop()
             is_nil = element.get(_NIL, "").strip() in ("true", "1")
-            yield own_number, path, nth, element.tag, (element.text or "").strip(), runs, is_nil
+            yield own_number, path, nth, element.tag, text_of(element), runs, is_nil
+            # The text after an element is its parent's, and must outlive it.
+            tail = element.tail
             element.clear()
+            element.tail = tail
             continue
         _, parent_path, _, counts, runs = ancestors[-1]
         name = names[element.tag]

@@ -27,16 +27,16 @@ def repeated(term: Term, least: int, most: int | None) -> Term:
     return NO_MORE if most == 0 else term if (least, most) == (1, 1) else ("repeat", term, least, most)
 
 
-def first_fault(term: Term, runs: Iterable[tuple[str, int, int]]) -> tuple[str, str | None, int | None] | None:
-    """The first rule that runs of children (name, first element, count) break, with that run's name and element."""
-    for name, first, count in runs:
-        for seen in range(count):
+def first_fault(term: Term, runs: Iterable[tuple[str, int]]) -> tuple[str, str | None] | None:
+    """Of runs of children (name, count): ``order`` and the first name that may not come, or ``missing`` at the end."""
+    for name, count in runs:
+        for _ in range(count):
             before, term = term, _after(term, name)
             if term == _IMPOSSIBLE:
-                return "too_many" if seen else "order", name, first
+                return "order", name
             if term == before:
                 break
-    return None if _may_end(term) else ("too_few", None, None)
+    return None if _may_end(term) else ("missing", None)
 
 
 def _may_end(term: Term) -> bool:

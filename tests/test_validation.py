@@ -1,7 +1,9 @@
 """Schema validation, on files that are made up for the tests."""
 
 import re
+from collections import Counter
 from itertools import groupby, product
+from xml.etree.ElementTree import fromstring
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,27 +32,33 @@ def test_each_violation_of_a_schema_is_found(spark, tmp_path):
         ((">a<", ">c<"), [(4, "kind", "restriction")]),
         (("9.50", "0"), [(5, "rate", "restriction")]),
         (("9.50", "9.55"), [(5, "rate", "restriction")]),
-        (("<id>1</id>", ""), [(1, "id", "too_few")]),
+        (("<id>1</id>", ""), [(1, "id", "missing")]),
         (("<notes/>", "<notes><note/><note/><note/></notes>"), [(9, "notes/note", "too_many")]),
-        (("<notes/>", "<notes>words</notes>"), [(6, "notes", "text")]),
+        (("<notes/>", "<notes>words</notes>"), []),
+        ((">1<", ">\n 1 <"), []),
+        ((">1<", ">\N{NO-BREAK SPACE}1<"), [(2, "id", "type")]),
+        ((">a<", "> a<"), [(4, "kind", "restriction")]),
+        ((">1<", ">1<b/>x<"), [(2, "id", "type"), (3, "id/b", "undeclared")]),
+        (("<notes/>", "<notes/><x/><x/>"), [(7, "x", "undeclared"), (8, "x", "undeclared")]),
+        (("<notes/>", "<notes/><id>x</id>"), [(7, "id", "too_many"), (7, "id", "type")]),
         (("AB", "AB<b><i/></b>"), [(4, "code/b", "undeclared")]),
-        (("<id>1</id><code>AB</code>", "<code>AB</code><x/><id>1</id>"), [(3, "x", "undeclared"), (4, "id", "order")]),
+        (("<id>1</id><code>AB</code>", "<code>AB</code><x/><id>1</id>"), [(3, "x", "undeclared"), (1, "", "order")]),
     ]
     files = [(i, 1, "T0010125.xml", at(), VALID.replace(*change).encode()) for i, (change, _) in enumerate(cases)]
     landing = write_landing(tmp_path, xml_files=files, schema_files=[("xsd/t001.xsd", SCHEMA)])
     result = xml_schema_validation(spark, landing)
     found = ((i, violation) for i, (_, violations) in enumerate(cases) for violation in violations)
-    expected = [(i, element, f"packet/zap/{path}", rule) for i, (element, path, rule) in found]
-    assert_same_rows(result.select("file_id", "element", "path", "rule"), expected)
-    assert rows_of(result.where("file_id = 3").select("detail")) == [("'ABCd' breaks pattern, maxLength",)]
+    expected = [(i, element, f"packet/zap/{path}".rstrip("/"), rule) for i, (element, path, rule) in found]
+    assert_same_rows(result.select("file_id", "element_index", "element_path", "rule"), expected)
+    assert rows_of(result.where("file_id = 3").select("detail")) == [("'ABCd' breaks pattern [A-Z]+, maxLength 3",)]
 
 
 def test_files_that_cannot_be_validated_say_why(spark, tmp_path):
     contents = {"T0010125.xml": b"<other><zap/></other>", "T0010225.xml": b"<", "Z0010125.xml": b"<a/>", "x.xml": b""}
     files = [(i, 1, name, at(), content) for i, (name, content) in enumerate(contents.items())]
     landing = write_landing(tmp_path, xml_files=files, schema_files=[("xsd/t001.xsd", SCHEMA)])
-    expected = [(0, 0, "undeclared"), (1, -1, "parse_error"), (2, -1, "no_schema"), (3, -1, "bad_name")]
-    assert_same_rows(xml_schema_validation(spark, landing).select("file_id", "element", "rule"), expected)
+    expected = [(0, "t001", 0, "other", "root_mismatch"), (1, "t001", -1, "", "parse_error")]
+    assert_same_rows(xml_schema_validation(spark, landing).drop("detail"), expected)
 
 
 def violations(spark, folder, schema, bodies):
@@ -129,7 +137,7 @@ def test_choices_and_unordered_groups(spark, tmp_path):
         "": ["choice"],
         "<a/><b/><pair><x/><y/></pair>": ["choice"],
         "<a/><a/>": ["too_many"],
-        "<pair><x/></pair><a/>": ["order", "too_few"],
+        "<pair><x/></pair><a/>": ["missing", "order"],
     }
     assert violations(spark, tmp_path, record_schema(content, both), expected) == expected
 
@@ -171,14 +179,14 @@ def test_shared_types_nested_groups_nil_and_defaults(spark, tmp_path):
         "<g99><n39>1</n39></g99>": [],
         "<g99><n39>abc</n39></g99>": ["type"],
         "<twice><a/><b/><a/></twice>": [],
-        "<twice><a/><b/></twice>": ["too_few"],
-        "<twice><a/><a/><b/></twice>": ["too_many"],
+        "<twice><a/><b/></twice>": ["missing"],
+        "<twice><a/><a/><b/></twice>": ["order"],
         "<pairs><a/><c>1</c><a/><b/></pairs>": [],
         "<pairs><a/><x/><c>x</c></pairs>": ["type", "undeclared"],
         "<pairs><a/><b/><a/><b/><a/><b/></pairs>": ["order"],
         "<open><a/><anything/></open>": ["unsupported"],
         f"<maybe {nil}/>": [],
-        f"<maybe {nil}>1</maybe>": ["text"],
+        f"<maybe {nil}>1</maybe>": ["type"],
         "<maybe/>": ["type"],
         "<usual/>": [],
         f"<usual {nil}/>": ["type"],
@@ -211,5 +219,44 @@ NAMES = st.sampled_from([("a", "a"), ("b", "b"), ("*", ".")])
 def test_groups_allow_what_their_regular_expression_does(content):
     term, pattern = content
     for children in ("".join(own) for length in range(6) for own in product("ab", repeat=length)):
-        runs = [(name, 0, len(list(run))) for name, run in groupby(children)]
+        runs = [(name, len(list(run))) for name, run in groupby(children)]
         assert (first_fault(term, runs) is None) == bool(re.fullmatch(pattern, children)), children
+
+
+def structural_faults(element, declaration, path, numbers):
+    """Walk a tree beside a schema of plain sequences."""
+    if declaration.find("{*}complexType") is None and not (declaration.get("type") or len(declaration)):
+        return
+    declared = {own.get("name").lower(): own for own in declaration.findall("{*}complexType/{*}sequence/{*}element")}
+    seen, ranks = Counter(), []
+    for child in element:
+        name = child.tag.rpartition("}")[2].lower()
+        if name not in declared:
+            yield numbers[child], f"{path}/{name}", "undeclared"
+            continue
+        seen[name] += 1
+        if seen[name] > float(declared[name].get("maxOccurs", "1").replace("unbounded", "inf")):
+            yield numbers[child], f"{path}/{name}", "too_many"
+        else:
+            ranks.append(list(declared).index(name))
+        yield from structural_faults(child, declared[name], f"{path}/{name}", numbers)
+    rare = (name for name, own in declared.items() if seen[name] < int(own.get("minOccurs", "1")))
+    yield from ((numbers[element], f"{path}/{name}", "missing") for name in rare)
+    if ranks != sorted(ranks):
+        yield numbers[element], path, "order"
+
+
+def test_the_structure_of_the_sample_files_is_judged_as_by_a_plain_walk(spark, sample):
+    expected = []
+    for file in sample.xml_files:
+        if file.status == "parse_error":
+            expected.append((file.file_id, file.table, -1, "", "parse_error"))
+        elif file.table in sample.schemas:
+            root, declaration = fromstring(file.content), fromstring(sample.schemas[file.table].text).find("{*}element")
+            name, numbers = root.tag.rpartition("}")[2].lower(), {own: i for i, own in enumerate(root.iter())}
+            is_right = name == declaration.get("name").lower()
+            faults = structural_faults(root, declaration, name, numbers) if is_right else [(0, name, "root_mismatch")]
+            expected += [(file.file_id, file.table, *fault) for fault in faults]
+    result = xml_schema_validation(spark, sample.folder)
+    assert result.columns == ["file_id", "table_name", "element_index", "element_path", "rule", "detail"]
+    assert_same_rows(result.where("rule NOT IN ('type', 'restriction')").drop("detail"), expected)
