@@ -5,6 +5,9 @@ a multi-index of the items' fingerprints, which yields every item within a Hammi
 verified exactly: its *similarity* is the share of the item's shingle weight that the window holds. A shingle weighs
 less the more items have it, so a prompt that all items share convicts no document.
 
+Fingerprints are made of what verification counts: the shingles that items of the window's size have. Each votes with
+the root of its weight, so a window's angle to an item depends on the share of weight that it holds, not on which words.
+
 A window is not fingerprinted if the shingles that it shares with all items of its size weigh too little to pass
 verification. That saves most of the work and changes no result.
 """
@@ -50,8 +53,9 @@ def find_leaks(
     number of different items that have it. The benchmark is broadcast in blocks, each of which ends on reaching
     ``block_shingles`` or ``block_items``, and the corpus is read once per block.
 
-    A window in which a quarter of the words are not the item's differs from it in 15 bits on average, give or take 3.
-    The default ``radius`` leaves room for that spread; a lower ``min_similarity`` calls for a wider one.
+    A window that lacks a quarter of an item's weight differs from it in 11 bits on average, give or take 3, and in more
+    if it also holds other items of that size. The default ``radius`` leaves room for that; a lower ``min_similarity``
+    calls for a wider one.
 
     A text with fewer words than a shingle is one shingle, so such an item matches only a document of just these words.
     A document shorter than an item is compared whole. Null and wordless texts match nothing. Ids are only carried
@@ -82,30 +86,27 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> Da
 
 
 def _item_blocks(items: DataFrame, width: int, block_shingles: int, block_items: int, keep: Keep) -> Iterator[pa.Table]:
-    """The items' sizes, fingerprints and weighted shingles, one block at a time. Weights span all blocks."""
+    """The items' sizes and their shingles, in sequence and weighted, one block at a time. Weights span all blocks."""
 
     def describe(batch: pa.RecordBatch) -> dict:
         words = folded_words(batch["text"])
-        return {
-            "n_words": np.diff(words.bounds),
-            "fingerprint": fingerprints(words.hashes, words.bounds[:-1], words.bounds[1:]).view(np.int64),
-            "shingles": lists(*distinct(shingles(words, width))),
-        }
+        runs = shingles(words, width)
+        return {"n_words": np.diff(words.bounds), "sequence": lists(*runs), "shingles": lists(*distinct(runs))}
 
     items = items.select(F.col("item_id").cast("bigint"), "text").distinct()
-    described = annotate(items, lambda: describe, "n_words long, fingerprint long, shingles array<long>")
+    described = annotate(items, lambda: describe, "n_words long, sequence array<long>, shingles array<long>")
     described = keep(described.drop("text").withColumn("content", F.xxhash64("shingles"))).where("n_words > 0")
     uses = described.dropDuplicates(["content"]).select("content", F.explode("shingles").alias("shingle"))
     weights = uses.groupBy("shingle").agg(F.ceil(_WEIGHT_UNIT / F.count("*")).alias("weight"))
     weighted = lookup(uses, weights, ["shingle"]).groupBy("content")
     weighted = weighted.agg(F.collect_list(F.struct("shingle", "weight")).alias("parts"))
     table = lookup(described.drop("shingles"), weighted, ["content"]).select(
-        "item_id", "n_words", "fingerprint", "content", "parts.shingle", "parts.weight"
+        "item_id", "n_words", "sequence", "content", "parts.shingle", "parts.weight"
     )
 
     # Items of like size share a block, so that each block has few window sizes.
-    table = sorted_totals(keep(table), ["n_words", "content", "item_id"], keep, total=F.size("shingle"), rank=F.lit(1))
-    by_shingles = F.floor((F.col("total") - F.size("shingle")) / block_shingles)
+    table = sorted_totals(keep(table), ["n_words", "content", "item_id"], keep, total=F.size("sequence"), rank=F.lit(1))
+    by_shingles = F.floor((F.col("total") - F.size("sequence")) / block_shingles)
     table = keep(table.withColumn("block", by_shingles + F.floor((F.col("rank") - 1) / block_items)))
     for block in sorted(row.block for row in table.select("block").distinct().collect()) or [0]:
         yield table.where(F.col("block") == block).toArrow()
@@ -116,9 +117,7 @@ class _Matcher:
 
     def __init__(self, items: pa.Table, min_similarity: float, width: int, radius: int):
         self._ids, self._min_similarity, self._width = items["item_id"].combine_chunks(), min_similarity, width
-        sizes, prints = items["n_words"].to_numpy(), items["fingerprint"].to_numpy().view(np.uint64)
-        self._index = HammingIndex(prints, sizes, radius)
-
+        sizes = items["n_words"].to_numpy()
         bounds, weights = bounds_of(pc.list_value_length(items["shingle"]).to_numpy()), flat(items["weight"])
         known, number = np.unique(flat(items["shingle"]).view(np.uint64), return_inverse=True)
         self._known, self._weights = HashSet(known), np.zeros(len(known), np.int64)
@@ -128,6 +127,10 @@ class _Matcher:
         self._totals = row_sums(weights, bounds)
         self._needs = {size: self._totals[sizes == size].min() * min_similarity for size in np.unique(sizes).tolist()}
 
+        sequence = flat(items["sequence"]).view(np.uint64)
+        edges = bounds_of(pc.list_value_length(items["sequence"]).to_numpy())
+        self._index = HammingIndex(self._prints(np.searchsorted(known, sequence), edges[:-1], edges[1:]), sizes, radius)
+
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = folded_words(batch["text"])
         pieces = shingles(words, self._width)
@@ -136,9 +139,9 @@ class _Matcher:
         marks = marked - pieces.bounds[owners] + words.bounds[owners]
 
         found = [np.zeros((5, 0), np.int64)]
-        for rows, starts, sizes in self._windows(words, marks, owners, numbers):
+        for rows, starts, sizes, prints in self._windows(words, marks, owners, numbers):
             ends = np.minimum(starts + sizes, words.bounds[rows + 1])
-            window, item = self._index.search(fingerprints(words.hashes, starts, ends), sizes)
+            window, item = self._index.search(prints.view(np.uint64), sizes)
             rows, starts, ends = rows[window], starts[window], ends[window]
             last_starts = np.maximum(ends - self._width, starts)
             held = self._held(numbers, np.searchsorted(marks, starts), np.searchsorted(marks, last_starts + 1), item)
@@ -149,8 +152,11 @@ class _Matcher:
         window = {"first_word": starts - words.bounds[rows], "n_words": ends - starts}
         return pa.record_batch(ids | {"similarity": held / self._totals[item]} | window)
 
+    def _prints(self, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return fingerprints(self._known.hashes[numbers], np.sqrt(self._weights[numbers]).astype(np.int64), starts, ends)
+
     def _windows(self, words: Words, marks: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> Iterator[np.ndarray]:
-        """Portions of the rows, first words and sizes of the windows that could hold enough of an item of their size.
+        """Portions of the rows, first words, sizes and fingerprints of the windows that could hold enough of an item.
 
         ``marks`` are the first words of the benchmark shingles in the slice, and ``numbers`` say which those are.
         """
@@ -159,7 +165,7 @@ class _Matcher:
         for size in self._needs:
             own = np.flatnonzero(_among(size << 32 | present, self._sized)[which])
             if len(own):
-                waiting.append(self._heavy_windows(words, marks[own], rows[own], self._weights[numbers[own]], size))
+                waiting.append(self._heavy_windows(words, marks[own], rows[own], numbers[own], size))
             if sum(part.shape[1] for part in waiting) >= _WINDOWS_AT_ONCE:
                 yield np.hstack(waiting)
                 waiting = []
@@ -167,18 +173,24 @@ class _Matcher:
             yield np.hstack(waiting)
 
     def _heavy_windows(
-        self, words: Words, marks: np.ndarray, rows: np.ndarray, weights: np.ndarray, size: int
+        self, words: Words, marks: np.ndarray, rows: np.ndarray, numbers: np.ndarray, size: int
     ) -> np.ndarray:
-        """The windows of one size whose marks weigh enough. Each is listed under the first mark that it holds."""
-        passed, doc_starts, doc_ends = bounds_of(weights), words.bounds[rows], words.bounds[rows + 1]
+        """The windows of one size whose marks weigh enough. Of those with the same marks, only the first counts."""
+        passed, doc_starts, doc_ends = bounds_of(self._weights[numbers]), words.bounds[rows], words.bounds[rows + 1]
         earliest = np.maximum(np.concatenate([[0], marks[:-1] + 1]), doc_starts)
         reached = np.append(marks, np.iinfo(np.int64).max // 2)
         last_needed = reached[np.searchsorted(passed, passed[:-1] + self._needs[size]) - 1]
         first = np.maximum(earliest, last_needed - max(size - self._width, 0))
         counts = np.maximum(np.minimum(marks, np.maximum(doc_ends - size, doc_starts)) - first + 1, 0)
         counts[last_needed >= doc_ends] = 0
-        starts = ranges(first, counts)
-        return np.array([np.repeat(rows, counts), starts, np.full_like(starts, size)])
+        if not counts.any():
+            return np.zeros((4, 0), np.int64)
+        rows, starts = np.repeat(rows, counts), ranges(first, counts)
+        last_starts = np.maximum(np.minimum(starts + size, words.bounds[rows + 1]) - self._width, starts)
+        begins, ends = np.searchsorted(marks, starts), np.searchsorted(marks, last_starts + 1)
+        kept = run_bounds(begins, ends)[:-1]
+        prints = self._prints(numbers, begins[kept], ends[kept]).view(np.int64)
+        return np.array([rows[kept], starts[kept], np.full_like(kept, size), prints])
 
     def _held(self, numbers: np.ndarray, firsts: np.ndarray, ends: np.ndarray, items: np.ndarray) -> np.ndarray:
         """For each candidate, the weight of its item's distinct shingles among ``numbers[first:end]``."""

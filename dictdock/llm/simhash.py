@@ -1,8 +1,8 @@
-"""SimHash fingerprints of word windows, and exact search among fingerprints by Hamming distance."""
+"""SimHash fingerprints of windows of weighted features, and exact search among fingerprints by Hamming distance."""
 
 import numpy as np
 
-from dictdock.llm.arrays import HashSet, mix, ranges, run_bounds
+from dictdock.llm.arrays import HashSet, bounds_of, mix, ranges, run_bounds
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
@@ -10,22 +10,22 @@ _MOST_STORED_FLIPS = 2
 _PROBES_AT_ONCE = 1 << 17
 
 
-def fingerprints(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each window of word hashes, the 64 bits on which more than half of its words have a one.
+def fingerprints(features: np.ndarray, votes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each window of feature hashes, the 64 bits on which those with a one have more than half of its ``votes``.
 
-    Running vote counts make the cost of a window independent of its length. They are kept only for words that lie
+    Running vote counts make the cost of a window independent of its length. They are kept only for features that lie
     in some window.
     """
-    depth = np.bincount(starts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1)
+    depth = np.bincount(starts, minlength=len(features) + 1) - np.bincount(ends, minlength=len(features) + 1)
     covered = np.flatnonzero(np.cumsum(depth[:-1]))
     first = np.searchsorted(covered, starts)
-    sizes = ends - starts
-    octets = mix(words[covered]).view(np.uint8).reshape(-1, 8)
+    last, cast = first + ends - starts, bounds_of(votes[covered])
+    octets = mix(features[covered]).view(np.uint8).reshape(-1, 8)
     result = np.empty((len(starts), 8), np.uint8)
-    votes = np.zeros((len(covered) + 1, 8), np.int32)
+    ones = np.zeros((len(covered) + 1, 8), np.int64)
     for octet in range(8):
-        np.cumsum(np.unpackbits(octets[:, octet]).reshape(-1, 8), axis=0, out=votes[1:])
-        result[:, octet] = np.packbits(votes[first + sizes] - votes[first] > (sizes // 2)[:, None])
+        np.cumsum(np.unpackbits(octets[:, octet]).reshape(-1, 8) * votes[covered, None], axis=0, out=ones[1:])
+        result[:, octet] = np.packbits(2 * (ones[last] - ones[first]) > (cast[last] - cast[first])[:, None])
     return result.view(np.uint64).ravel()
 
 
