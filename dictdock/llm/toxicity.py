@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dictdock.llm.arrays import bounds_of, row_numbers
-from dictdock.llm.batches import Annotator, annotate, flat, lists
+from dictdock.llm.batches import Annotator, annotate, flat, lists, whole_text
 from dictdock.llm.deobfuscation import Decoder, character_model, restore_texts
 from dictdock.llm.logistic import SparseRows, fit_logistic, hash_sample, softmax
 from dictdock.llm.scratch import scratch_tables
@@ -96,9 +96,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score below ``threshold``."""
+    """The rows of ``docs``, unchanged, that score below ``threshold`` or have no words to be judged by."""
     scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), model)
-    return scored.where(F.col("toxicity") < threshold).select("row.*")
+    has_words = whole_text().rlike(r"[^\x20\x09-\x0D]")
+    return scored.where((F.col("toxicity") < threshold) | ~has_words).select("row.*")
 
 
 def _candidate_terms(examples: DataFrame, clean_weight: float, max_terms: int) -> list[str]:
