@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import named
 from dictdock.operators.casting import CAST_ERRORS, cast_columns, fits_spark, lenient_casts
 from dictdock.operators.claims import amount, total
-from dictdock.operators.definitions import lenient_definitions, write_definitions
+from dictdock.operators.definitions import LONGEST_SIZED_TEXT, lenient_definitions, write_definitions
 from dictdock.operators.frames import halves, small_frame, union
 from dictdock.operators.skew import last_per_key, lookup
 from dictdock.sinks.stores import ReplaceTable, UpsertTable, publish
@@ -61,7 +61,7 @@ def load_registry_tables(spark: SparkSession, data_dir: str, output: str | None
             kept = [rows.columns[0], *_RECEIPT]
         else:
             rows, kept = spark.range(0).select(), []
-        typed = cast_columns(rows, lenient_casts(loadable[table], rows.columns, kept), after=kept)
+        typed = cast_columns(rows, lenient_casts(loadable[table], rows.columns, kept, LONGEST_SIZED_TEXT), after=kept)
         return _field_figures(table, loadable[table], publish(typed, f"{output}/tables/{table}"))
 
     figures = run_together(spark, (partial(load, table) for table in loadable))
