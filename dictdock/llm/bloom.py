@@ -15,6 +15,7 @@ from dictdock.llm.parcels import bucket_of
 # An entry sets three bits in each of two words, which keeps memory accesses few. About 1% of probes err.
 BITS_PER_ENTRY = 10
 WORDS_PER_ENTRY = 2
+TOP_LEVEL = 63
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -37,12 +38,14 @@ def build_segment(keys: np.ndarray, levels: np.ndarray) -> bytes:
     return words.tobytes()
 
 
-def read_levels(words: np.ndarray, segments: np.ndarray, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+def read_levels(
+    words: np.ndarray, segments: np.ndarray, keys: np.ndarray, ceilings: np.ndarray, buckets: int = 1
+) -> np.ndarray:
     """The level of each key, up to a ceiling that it is known not to exceed.
 
-    ``segments`` has the first word and the number of words of each bucket's segment.
+    ``segments`` has the first word and the number of words of each of the ``buckets``, as far as the keys reach.
     """
-    starts, sizes = segments.T[:, bucket_of(keys, len(segments))]
+    starts, sizes = segments.T[:, bucket_of(keys, buckets)]
     levels, asking = np.zeros(len(keys), np.int64), np.flatnonzero(ceilings)
     level = 0
     while len(asking):

@@ -4,9 +4,10 @@ The n-grams of all training texts are counted exactly, quantised, and stored in
 workers. There, repeated membership probes give each n-gram's count, and Jelinek-Mercer interpolation its probability.
 An exact unigram model is kept beside it as a yardstick.
 
-Both broadcasts have a size limit. They take the most frequent entries, and whatever does not fit is fetched by a
-join instead, so no n-gram is ever dropped. Tokens are the words between ASCII white space, with A to Z in lower
-case, and one end token per text. Words and n-grams are told apart by 64-bit hashes.
+Both broadcasts have a size limit, which changes no score. Every n-gram is in the filter at any size, and segments
+beyond the limit are asked where they lie; see ``spread_filter``. The yardstick's rare words are fetched by a join.
+Texts are never shuffled. Tokens are the words between ASCII white space, with A to Z in lower case, and one end token
+per text. Words and n-grams are told apart by 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,11 +20,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dictdock.llm import bloom
-from dictdock.llm.arrays import HashSet, mix, row_sums, run_bounds
+from dictdock.llm import bloom, spread_filter
+from dictdock.llm.arrays import mix, row_sums, run_bounds
 from dictdock.llm.batches import annotate, flat, lists, text_slices, whole_text
 from dictdock.llm.parcels import bucket_count, bucket_of, pack
-from dictdock.llm.scratch import scratch_tables
+from dictdock.llm.scratch import Keep, scratch_tables
+from dictdock.llm.spread_filter import PARCEL, HeldFilter
 from dictdock.llm.words import Words, chain, spaced_words
 from dictdock.operators.skew import lookup
 from dictdock.workspace import materialize
@@ -32,37 +34,37 @@ ADDED_COUNT = 0.1
 
 _END = np.uint64(0)
 _BYTES_PER_TOKEN = 6
-_COUNTING_SLICE_BYTES = 8 << 20
-_GATHERING_STEPS = 16
+_SLICE_BYTES = 8 << 20
 _PARTIAL_COUNTS = "bucket long, keys array<long>, counts array<long>, n int"
-_COUNTS = "n int, bucket long, keys array<long>, counts array<long>, total long, by_level array<long>"
+_COUNTS = "n int, bucket long, keys array<long>, counts array<long>, total long, by_level array<long>, bits binary"
 _SCORES = "n_tokens long, n_known long, log_counts double, score double, rare_words array<long>"
 
-type Filter = tuple[np.ndarray, np.ndarray]
 type Levels = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+type Scorer = Callable[[Words, Levels], dict]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """What ``train_language_model`` learned from ``tokens`` tokens, of which ``vocabulary`` differ.
 
-    ``counts`` has all n-grams, in arrays by order and bucket. ``filters`` holds those from ``filter_level`` up, one
-    filter per order, and ``common_words`` the exact counts of the words from ``word_level`` up.
+    ``counts`` has a row per order and bucket, with its segment of the filter as ``bits`` and, for words, their exact
+    counts. ``held`` is the part of the filter that workers hold, and ``common_words`` the exact counts of the words
+    from ``word_level`` up.
     """
 
     order: int
     tokens: int
     vocabulary: int
     counts: DataFrame
-    filters: Broadcast
-    filter_level: int
+    held: Broadcast
+    is_held_whole: bool
     common_words: Broadcast
     word_level: int
 
-    def rare(self, below_level: int, highest_order: int) -> DataFrame:
-        """The ``key`` and ``count`` of each n-gram below a level."""
-        entries = self.counts.where(F.col("n") <= highest_order).select(F.inline(F.arrays_zip("keys", "counts")))
-        return entries.toDF("key", "count").where(F.col("count") < 1 << (below_level - 1))
+    def rare_words(self) -> DataFrame:
+        """The ``key`` and ``count`` of each word that is not among the common ones."""
+        words = self.counts.where("n = 1").select(F.inline(F.arrays_zip("keys", "counts")))
+        return words.toDF("key", "count").where(F.col("count") < 1 << (self.word_level - 1))
 
 
 def train_language_model(
@@ -77,20 +79,18 @@ def train_language_model(
     with scratch_tables(docs.sparkSession):
         counts = materialize(_count_ngrams(texts, order, buckets))
 
-    levels = counts.select("n", F.posexplode("by_level").alias("level", "keys"), "total")
+    levels = counts.where("n = 1").select(F.posexplode("by_level").alias("level", "keys"), "total")
     # No key has level 0, so that level's row is free to carry the total.
-    census = levels.groupBy("n", "level").agg(F.sum("keys").alias("keys"), F.sum("total").alias("total")).collect()
-    words = [row for row in census if row.n == 1]
-    filter_bytes = [(row.level, row["keys"] * row.level * bloom.BITS_PER_ENTRY / 8) for row in census]
-    filter_level = _lowest_level(filter_bytes, max_filter_bytes)
+    words = levels.groupBy("level").agg(F.sum("keys").alias("keys"), F.sum("total").alias("total")).collect()
     word_level = _lowest_level([(row.level, row["keys"]) for row in words], max_common_words)
+    held = spread_filter.hold(counts, order, buckets, max_filter_bytes)
     return LanguageModel(
         order=order,
         tokens=sum(row.total for row in words if row.level == 0),
         vocabulary=sum(row["keys"] for row in words),
         counts=counts,
-        filters=context.broadcast(_build_filters(counts, order, buckets, filter_level)),
-        filter_level=filter_level,
+        held=context.broadcast(held),
+        is_held_whole=held.is_whole,
         common_words=context.broadcast(_common_words(counts, word_level)),
         word_level=word_level,
     )
@@ -106,13 +106,11 @@ def score_documents(docs: DataFrame, model: LanguageModel, context_weight: float
     A null or empty text is one end token. Under a model of no text, every token is that unknown word, and both scores
     are 0. Each row is scored alone, and its id only carried along, null or repeated. Other columns are ignored.
     """
-    filters, common_words, order = model.filters, model.common_words, model.order
-    filter_level, has_rare_words = model.filter_level, model.word_level > 1
+    held, common_words, order, has_rare_words = model.held, model.common_words, model.order, model.word_level > 1
     mass = model.tokens + ADDED_COUNT * (model.vocabulary + 1)
 
-    def score(batch: pa.RecordBatch) -> dict:
-        tokens = _tokens(batch)
-        levels = _ngram_levels(tokens, order, _reader(filters.value, filter_level, batch))
+    def score(tokens: Words, read: Levels) -> dict:
+        levels = _ngram_levels(tokens, order, read)
         probabilities = _interpolate(levels, tokens.bounds, mass, context_weight)
         exact = _exact_counts(tokens.hashes, *common_words.value)
         rare = np.flatnonzero((exact == 0) & has_rare_words)
@@ -124,10 +122,15 @@ def score_documents(docs: DataFrame, model: LanguageModel, context_weight: float
             "rare_words": lists(tokens.hashes[rare], np.searchsorted(rare, tokens.bounds)),
         }
 
+    def score_in_place(batch: pa.RecordBatch) -> dict:
+        return score(_tokens(batch), held.value.read)
+
     texts = docs.select("doc_id", whole_text().alias("text"))
-    texts, extras = (_with_rare_ngrams(texts, model), [F.col("fetched")]) if filter_level > 1 else (texts, [])
     with scratch_tables(docs.sparkSession) as keep:
-        scored = annotate(texts, lambda: score, _SCORES, *extras).drop("text", "fetched")
+        if model.is_held_whole:
+            scored = annotate(texts, lambda: score_in_place, _SCORES).drop("text")
+        else:
+            scored = _score_by_asking(texts, model, score, keep)
         scored = _with_rare_words(keep(scored.withColumn("rare_id", F.xxhash64("rare_words"))), model)
         base_score = F.col("log_counts") + F.col("n_tokens") * F.log10(F.lit(ADDED_COUNT / mass))
         return materialize(scored.select("doc_id", "n_tokens", "n_known", base_score.alias("base_score"), "score"))
@@ -154,10 +157,10 @@ def _ngram_keys(tokens: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def _count_ngrams(texts: DataFrame, order: int, buckets: int) -> DataFrame:
-    """Exact counts. A slice sends each of its n-grams once, so the most frequent word is no hotter than any other."""
+    """Exact counts, and each bucket's segment of the filter. A slice sends even its most frequent n-gram only once."""
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _COUNTING_SLICE_BYTES):
+        for batch in text_slices(batches, _SLICE_BYTES):
             for n, (keys, exists) in enumerate(_ngram_keys(_tokens(batch), order), start=1):
                 keys = np.sort(keys[exists])
                 runs = run_bounds(keys)
@@ -169,9 +172,12 @@ def _count_ngrams(texts: DataFrame, order: int, buckets: int) -> DataFrame:
         by_key = np.argsort(keys)
         runs = run_bounds(keys[by_key])
         counts = row_sums(flat(parcels["counts"])[by_key], runs)
-        arrays = {"keys": keys[by_key[runs[:-1]]], "counts": counts, "by_level": np.bincount(bloom.quantise(counts))}
+        keys, levels = keys[by_key[runs[:-1]]], bloom.quantise(counts)
+        exact = slice(None if parcels["n"][0].as_py() == 1 else 0)
+        arrays = {"keys": keys[exact], "counts": counts[exact], "by_level": np.bincount(levels)}
         columns = {name: lists(values, [0, len(values)]) for name, values in arrays.items()}
-        return pa.table({"n": parcels["n"][:1], "bucket": parcels["bucket"][:1], "total": [counts.sum()], **columns})
+        columns |= {"total": [counts.sum()], "bits": [bloom.build_segment(keys.view(np.uint64), levels)]}
+        return pa.table({"n": parcels["n"][:1], "bucket": parcels["bucket"][:1], **columns})
 
     return texts.mapInArrow(count_slices, _PARTIAL_COUNTS).groupBy("n", "bucket").applyInArrow(add_up, _COUNTS)
 
@@ -183,25 +189,6 @@ def _lowest_level(sizes: list[tuple[int, float]], limit: int) -> int:
     return next((level + 1 for (level, _), total in zip(sizes, totals) if total > limit), 1)
 
 
-def _build_filters(counts: DataFrame, order: int, buckets: int, from_level: int) -> list[Filter]:
-    """Build the segments in tasks and gather them a few at a time, so that their bytes are held only once."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            keys, levels = flat(row["keys"]).view(np.uint64), bloom.quantise(flat(row["counts"]))
-            segment = bloom.build_segment(keys[levels >= from_level], levels[levels >= from_level])
-            yield row.select(["n", "bucket"]).append_column("bits", pa.array([segment]))
-
-    built = counts.select("n", "bucket", "keys", "counts").mapInArrow(build, "n int, bucket long, bits binary")
-    # A bucket without n-grams points at the first word, which stays empty.
-    data, segments = bytearray(8), np.tile([0, 1], (order, buckets, 1))
-    for n, bucket, bits in built.repartition(_GATHERING_STEPS).toLocalIterator():
-        segments[n - 1, bucket] = len(data) // 8, len(bits) // 8
-        data += bits
-    words = np.frombuffer(data, np.uint64)
-    return [(words, own) for own in segments]
-
-
 def _common_words(counts: DataFrame, from_level: int) -> tuple[np.ndarray, np.ndarray]:
     words = counts.where("n = 1").select(F.inline(F.arrays_zip("keys", "counts")))
     table = words.where(F.col("counts") >= 1 << (from_level - 1)).toArrow()
@@ -219,29 +206,11 @@ def _exact_counts(tokens: np.ndarray, words: np.ndarray, counts: np.ndarray) ->
     return (counts[places] * (words[places] == asked))[inverse]
 
 
-def _reader(filters: list[Filter], filter_level: int, batch: pa.RecordBatch) -> Levels:
-    """Reads levels from the filters, and those too low for them from the counts ``fetched`` with the batch."""
-    if filter_level == 1:
-        return lambda n, keys, ceilings: bloom.read_levels(*filters[n - 1], keys, ceilings)
-    fetched = batch["fetched"].flatten()
-    rare_keys, firsts = np.unique(fetched.field("key").to_numpy().view(np.uint64), return_index=True)
-    rare, rare_levels = HashSet(rare_keys), bloom.quantise(fetched.field("count").to_numpy()[firsts])
-
-    def read(n: int, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-        levels = bloom.read_levels(*filters[n - 1], keys, ceilings)
-        levels[levels < filter_level] = 0
-        found, places = rare.find(keys)
-        levels[found] = rare_levels[places]
-        return levels
-
-    return read
-
-
 def _ngram_levels(tokens: Words, order: int, read: Levels) -> list[np.ndarray]:
     """For each order, the level of the n-gram at each token. It is at most that of either of its shorter parts."""
     levels = []
     for n, (keys, exists) in enumerate(_ngram_keys(tokens, order), start=1):
-        ceilings = exists * (np.minimum(levels[-1], np.roll(levels[-1], 1)) if levels else 63)
+        ceilings = exists * (np.minimum(levels[-1], np.roll(levels[-1], 1)) if levels else bloom.TOP_LEVEL)
         asked = np.flatnonzero(ceilings)
         by_key = asked[np.argsort(keys[asked])]
         runs = run_bounds(keys[by_key])
@@ -264,31 +233,68 @@ def _interpolate(levels: list[np.ndarray], bounds: np.ndarray, mass: float, cont
     return probabilities
 
 
-def _with_rare_ngrams(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``fetched``: the key and count of each of the text's n-grams that is too rare for the filter."""
-    filters, filter_level, order = model.filters, model.filter_level, model.order
+def _score_by_asking(texts: DataFrame, model: LanguageModel, score: Scorer, keep: Keep) -> DataFrame:
+    """Score slices of texts, each of which asks once for every n-gram whose segment the workers lack.
+
+    A slice waits for its answers as compressed word numbers in a written table, so a retried task finds it unchanged.
+    """
+    held, order = model.held, model.order
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            yield pa.record_batch({"data": [_encoded(batch["doc_id"], _tokens(batch))]})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for asker, data in (row for batch in batches for row in zip(batch["asker"].to_pylist(), batch["data"])):
+            for n, keys in enumerate(_lacking_keys(_decoded(data)[1], order, held.value), start=1):
+                yield spread_filter.questions(asker, n, keys, held.value.buckets)
+
+    def finish(parcels: pa.Table) -> pa.Table:
+        doc_ids, tokens = _decoded(parcels["data"][int(parcels["n"].to_numpy().argmin())])
+        asked = _lacking_keys(tokens, order, held.value)
+
+        def read(n: int, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+            levels, lacking = np.zeros(len(keys), np.int64), held.value.lacks(n, keys)
+            levels[~lacking] = held.value.read(n, keys[~lacking], ceilings[~lacking])
+            levels[lacking] = spread_filter.levels_in(parcels, n)[np.searchsorted(asked[n - 1], keys[lacking])]
+            return np.minimum(levels, ceilings)
+
+        return pa.table({"doc_id": doc_ids} | score(tokens, read))
+
+    slices = keep(texts.mapInArrow(encode, "data binary").withColumn("asker", F.monotonically_increasing_id()))
+    answers = spread_filter.answer(slices.mapInArrow(ask, PARCEL), model.counts)
+    # The slice itself joins its answers as a parcel of order 0.
+    gathered = answers.union(slices.selectExpr("asker", "0 AS n", "0L AS bucket", "data"))
+    # The work lies in the tokens, not in the few bytes by which Spark would merge partitions.
+    gathered = gathered.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "asker")
+    return gathered.groupBy("asker").applyInArrow(finish, f"doc_id {dict(texts.dtypes)['doc_id']}, {_SCORES}")
+
+
+def _lacking_keys(tokens: Words, order: int, held: HeldFilter) -> list[np.ndarray]:
+    """For each order, the sorted, distinct n-grams whose segments are not held."""
+    orders = enumerate(_ngram_keys(tokens, order), start=1)
+    lacking = (np.sort(keys[exists & held.lacks(n, keys)]) for n, (keys, exists) in orders)
+    return [keys[run_bounds(keys)[:-1]] for keys in lacking]
+
+
+def _encoded(doc_ids: pa.Array, tokens: Words) -> bytes:
+    numbered = lists(pa.array(tokens.hashes).dictionary_encode(), tokens.bounds)
+    batch, sink = pa.record_batch({"doc_id": doc_ids, "tokens": numbered}), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
-    def absent_keys(batch: pa.RecordBatch) -> dict:
-        tokens, keys, absent = _tokens(batch), [], []
-        for own_filter, (own_keys, exists) in zip(filters.value, _ngram_keys(tokens, order)):
-            keys.append(own_keys)
-            absent.append(exists & (bloom.read_levels(*own_filter, own_keys, exists * filter_level) < filter_level))
-        places = np.flatnonzero(np.column_stack(absent))
-        return {"keys": lists(np.column_stack(keys).ravel()[places], np.searchsorted(places // order, tokens.bounds))}
 
-    texts = texts.withColumn("text_id", F.xxhash64("doc_id", "text"))
-    wanted = annotate(texts, lambda: absent_keys, "keys array<long>")
-    wanted = wanted.select("text_id", F.explode_outer(F.array_distinct("keys")).alias("key"))
-    found = lookup(wanted, model.rare(filter_level, order), ["key"], "inner")
-    fetched = found.groupBy("text_id").agg(F.collect_set(F.struct("key", "count")).alias("fetched"))
-    return lookup(texts, fetched, ["text_id"]).drop("text_id")
+def _decoded(data: pa.BinaryScalar) -> tuple[pa.Array, Words]:
+    doc_ids, tokens = pa.ipc.open_stream(data.as_py()).read_next_batch().columns
+    return doc_ids, Words(tokens.values.dictionary_decode().to_numpy(), tokens.offsets.to_numpy().astype(np.int64))
 
 
 def _with_rare_words(scored: DataFrame, model: LanguageModel) -> DataFrame:
     """Complete the exact measures with the words that were not broadcast. Copies of a text ask only once."""
     asking = scored.where(F.size("rare_words") > 0).select("rare_id", "rare_words").distinct()
     wanted = asking.select("rare_id", F.explode("rare_words").alias("key"))
-    found = lookup(wanted, model.rare(model.word_level, 1), ["key"], "inner").groupBy("rare_id")
+    found = lookup(wanted, model.rare_words(), ["key"], "inner").groupBy("rare_id")
     log_count = F.log10(F.col("count") / ADDED_COUNT + 1).cast("decimal(18,15)")
     found = found.agg(F.count("*").alias("rare_known"), F.sum(log_count).cast("double").alias("rare_logs"))
     completed = lookup(scored.drop("rare_words"), found, ["rare_id"]).fillna(0, ["rare_known", "rare_logs"])

@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter
 from math import log10
@@ -6,7 +7,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from dictdock.llm import bloom
+from dictdock.llm import bloom, scratch
 from dictdock.llm.language_model import score_documents, train_language_model
 from dictdock.llm.queries import language_model_scores
 from tests.llm.support import documents, invent_words, words_of
@@ -60,7 +61,7 @@ def test_scores_follow_exact_tables_whether_or_not_all_is_broadcast(spark, limit
     texts = [" ".join(invent_words(rng, rng.randint(0, 150))) for _ in range(300)]
     model = train_language_model(documents(spark, enumerate(texts[:250])), 3, **limits)
     plain = PlainModel(texts[:250], 3)
-    assert (model.filter_level > 1, model.word_level > 1) == (bool(limits), bool(limits))
+    assert (not model.is_held_whole, model.word_level > 1) == (bool(limits), bool(limits))
     rows = score_documents(documents(spark, enumerate(texts)), model).sort("doc_id").collect()
     for row, text in zip(rows, texts, strict=True):
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(plain.measures(text), rel=1e-11)
@@ -68,6 +69,28 @@ def test_scores_follow_exact_tables_whether_or_not_all_is_broadcast(spark, limit
     assert sum(errors) < 0.01 * sum(row.n_tokens for row in rows)
 
 
+def test_the_broadcast_limit_changes_no_score_and_shuffles_no_text(spark, monkeypatch):
+    rng, write, plans = random.Random(1), scratch.write_through, []
+    rows = [(i, " ".join(invent_words(rng, rng.randint(0, 150)))) for i in range(300)]
+    rows += [(None, "A b"), (1, None), (2, ""), (3, "a É"), (3, "a É"), (4, "a b c " * 300_000)]
+    training, docs = documents(spark, rows[50:]), documents(spark, rows)
+
+    def watched(table, path):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted"))
+        return write(table, path)
+
+    def scores(limit):
+        model = train_language_model(training, 3, max_filter_bytes=limit)
+        words, segments, _ = model.held.value
+        assert words[1:].nbytes + sum(own.nbytes for own in segments) <= limit
+        assert model.is_held_whole == (limit > 30_000)
+        return Counter(score_documents(docs, model).collect())
+
+    monkeypatch.setattr(scratch, "write_through", watched)
+    assert scores(0) == scores(30_000) == scores(1 << 20)
+    assert not any(re.search(r"\) Exchange\nInput [^\n]*\btext#", plan) for plan in plans)
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_yardstick(spark):
     model = train_language_model(documents(spark, [(i, "one two three four five") for i in range(9)]))
     docs = documents(spark, [(1, "one two three"), (2, "three two one")])
@@ -85,8 +108,9 @@ def test_odd_rows_and_a_long_text(spark):
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(plain.measures(text))
 
 
-def test_a_model_of_nothing_knows_no_word(spark):
-    model = train_language_model(documents(spark, []))
+@pytest.mark.parametrize("limits", [{}, {"max_filter_bytes": 0}])
+def test_a_model_of_nothing_knows_no_word(spark, limits):
+    model = train_language_model(documents(spark, []), **limits)
     assert tuple(score_documents(documents(spark, [(1, "a b")]), model).first()) == (1, 3, 0, 0.0, 0.0)
     assert score_documents(documents(spark, []), model).count() == 0
 
