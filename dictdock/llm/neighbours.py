@@ -1,64 +1,99 @@
 """Nearest neighbours by inner product, from one vantage-point tree per shard.
 
-Vectors are dealt into shards by a hash of their ids, so neither clusters nor copies make a shard large. Queries are
-dealt into blocks likewise, each block searches each shard, and the best answers of all shards are merged.
+Top-level vantage points, the *pivots*, divide the directions into regions. A region too large for one shard is split
+by hash, so neither clusters nor copies make a shard large.
+
+Trees stay where they are, and queries stream past them in blocks from a table in the shared folder. A query first
+searches one shard of its own region. Its k-th best answer so far is its *floor*, by which it skips other shards or
+their subtrees, and only answers that beat the floor are shuffled. The other shards follow in waves of growing size,
+with new floors for each. So even where nothing can be skipped, a query's answers grow only with the number of waves.
 """
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dictdock.llm.batches import flat, lists
-from dictdock.llm.vantage_tree import Search, Tree, build_tree
-from dictdock.workspace import materialize
+from dictdock.llm.logistic import hash_sample
+from dictdock.llm.scratch import scratch_tables
+from dictdock.llm.vantage_tree import Search, Tree, build_tree, choose_pivots, nearest_pivots
+from dictdock.operators.skew import broadcast_if_few, lookup
+from dictdock.storage import locate, temporary_folder
+from dictdock.workspace import materialize, shared_folder, write_through
+
+_TREES = "region int, part long, parts long, width int, ids array<long>, " + ", ".join(
+    f"{name} array<double>" for name in Tree._fields[1:]
+)
+_FOUND = "query_id long, vec_id long, score double"
+_SAMPLES_PER_REGION = 16
+_WAVE_GROWTH = 16
 
-_TREES = "shard long, width int, ids array<long>, vectors array<double>, vantages array<double>, shells array<double>"
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+type Pivots = dict[int, np.ndarray]
 
 
 class VectorIndex(NamedTuple):
-    """One row of ``trees`` per shard and vector length. It is an ordinary table, which may be saved and read back."""
+    """One row of ``trees`` for each of the ``shards``, and the ``pivots`` of the regions by vector length."""
 
     trees: DataFrame
     shards: int
+    pivots: Pivots
 
 
 def build_index(
-    vectors: DataFrame, shard_values: int = 1 << 21, min_shards: int = 8, leaf_size: int = 256
+    vectors: DataFrame, shard_values: int = 1 << 21, min_shards: int = 8, leaf_size: int = 256, max_samples: int = 8192
 ) -> VectorIndex:
-    """Index every usable row (``vec_id``, ``embedding``), in shards of about ``shard_values`` numbers.
+    """Index every usable row (``vec_id``, ``embedding``), in shards of at most about ``shard_values`` numbers.
+
+    The pivots are fitted to at most ``max_samples`` vectors, picked by hash. They decide only where a vector lies.
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or non-finite component.
     Repeated rows count once. Other columns are ignored.
     """
     if leaf_size < 2:
         raise ValueError("A leaf must have room for two points.")
+    shard = ["region", "part", "parts", "width"]
 
     def grow(rows: pa.Table) -> pa.Table:
-        tree = build_tree(rows["vec_id"].to_numpy(), flat(rows["embedding"]).reshape(rows.num_rows, -1), leaf_size)
-        parts = {name: lists(values.ravel(), [0, values.size]) for name, values in tree._asdict().items()}
-        return pa.table({"shard": rows["shard"][:1], "width": rows["width"][:1], **parts})
+        tree = build_tree(rows["vec_id"].to_numpy(), _matrix(rows), leaf_size)
+        arrays = {name: lists(values.ravel(), [0, values.size]) for name, values in tree._asdict().items()}
+        return pa.table({name: rows[name][:1] for name in shard} | arrays)
 
-    usable = _usable(vectors)
-    shards = max(min_shards, _parts(usable, shard_values))
-    dealt = usable.distinct().withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards)))
-    return VectorIndex(materialize(dealt.groupBy("shard", "width").applyInArrow(grow, _TREES)), shards)
+    # Short vectors count as 16 numbers, which bounds the rows of a shard as well as its bytes.
+    usable, parts = _usable(vectors), F.ceil(F.sum(F.greatest("width", F.lit(16))) / shard_values).alias("parts")
+    pivots = _fit_pivots(usable, max(min_shards, usable.agg(parts).first()[0] or 1), max_samples)
+    # The work lies in the comparisons, not in the bytes by which Spark would merge partitions.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with scratch_tables(vectors.sparkSession) as keep:
+        placed = keep(_with_regions(usable.distinct(), pivots))
+        sizes = broadcast_if_few(placed.groupBy("width", "region").agg(parts))
+        dealt = lookup(placed, sizes, ["width", "region"], "inner").withColumn("part", F.pmod("ticket", "parts"))
+        trees = materialize(dealt.repartition(tasks, *shard).groupBy(*shard).applyInArrow(grow, _TREES))
+    return VectorIndex(trees, sizes.agg(F.sum("parts")).first()[0] or 0, pivots)
 
 
 def search_index(
-    index: VectorIndex, queries: DataFrame, k: int = 20, relax: float = 1.5, block_values: int = 1 << 18
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 20,
+    relax: float = 1.5,
+    block_values: int = 1 << 18,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """The ``k`` indexed vectors with the largest inner product for each query (``vec_id``, ``embedding``).
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision; ties go to the smaller
     id. With ``relax`` 1 the search is exact. A larger factor prunes more and may miss neighbours, but none that is
     more than that factor nearer than the last one found, with both scores read as distances on the sphere of the
-    missed vector's own length.
+    missed vector's own length. A task holds one tree and ``block_values`` numbers of the queries at a time. The pairs
+    of query and vector that were not pruned are added to ``compared``.
 
     A query never finds its own id, or a vector of another length; with fewer than ``k`` candidates it gets them all.
     Unusable queries, as in ``build_index``, get no rows. Queries that share an id share one ranking.
@@ -66,20 +101,29 @@ def search_index(
     if relax < 1:
         raise ValueError("The pruning factor must be at least 1.")
 
-    def search(trees: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_block(trees, block, k, relax), _FOUND)
-
-    usable = _usable(queries)
-    blocks = _parts(usable, block_values)
-    asked = usable.distinct().withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(index.shards - 1))))
-    trees = index.trees.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
-    # The work lies in the comparisons, not in the bytes by which Spark would merge partitions.
-    cell, tasks = ("shard", "block", "width"), int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    trees, asked = (rows.repartition(tasks, *cell).groupBy(*cell) for rows in (trees, asked))
-    found = trees.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def searched(trees: DataFrame, asked: str, at_home: bool) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+                tree = _tree_of(shard)
+                for block in _blocks_for(shard, asked, at_home, block_values):
+                    yield _answers(tree, block, k, relax, compared)
+
+        return trees.mapInArrow(search, _FOUND)
+
+    spark, waves = queries.sparkSession, ceil(log(max(index.shards, 1), _WAVE_GROWTH))
+    turn = F.pmod(F.xxhash64("region", "part"), F.lit(max(index.shards, 1)))
+    with scratch_tables(spark) as keep, temporary_folder(shared_folder(spark)) as folder:
+        # In order of region, a shard finds its own queries in few row groups.
+        placed = keep(_with_regions(_usable(queries).distinct(), index.pivots))
+        asked = write_through(placed.sort("region", "ticket"), f"{folder}/home")
+        best = _ranked(searched(index.trees, f"{folder}/home", at_home=True), k)
+        for wave in range(waves):
+            best = keep(best)
+            floors = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "floor_id", "floor")
+            write_through(lookup(asked, floors, ["vec_id"]), f"{folder}/{wave}")
+            trees = index.trees.where(turn.between(_WAVE_GROWTH**wave if wave else 0, _WAVE_GROWTH ** (wave + 1) - 1))
+            best = _ranked(best.drop("rank").union(searched(trees, f"{folder}/{wave}", at_home=False)), k)
+        return materialize(best)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -90,23 +134,79 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """Single-precision vectors stay so until they are compared, which halves what is shuffled."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), embedding)
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
-    return rows.where(usable).withColumn("width", F.size("embedding"))
-
-
-def _parts(rows: DataFrame, values_per_part: int) -> int:
-    """Short vectors count as 16 numbers, which bounds the rows of a part as well as its bytes."""
-    return ceil((rows.agg(F.sum(F.greatest("width", F.lit(16)))).first()[0] or 1) / values_per_part)
-
-
-def _search_block(trees: pa.Table, block: pa.Table, k: int, relax: float) -> Iterator[pa.RecordBatch]:
-    if not trees.num_rows or not block.num_rows:
-        return
-    width, query_ids = trees["width"][0].as_py(), block["vec_id"].to_numpy()
-    shapes = {"vectors": width, "vantages": width, "shells": 2}
-    tree = Tree(flat(trees["ids"]), *(flat(trees[name]).reshape(-1, size) for name, size in shapes.items()))
-    best = Search(tree, query_ids, flat(block["embedding"]).reshape(-1, width), k, relax)
-    rows, places = np.nonzero(best.scores > -np.inf)
-    yield pa.record_batch([query_ids[rows], best.ids[rows, places], best.scores[rows, places]], schema=_FOUND)
+    return rows.where(usable).withColumns({"width": F.size("embedding"), "ticket": F.xxhash64("vec_id", "embedding")})
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return flat(rows["embedding"]).astype(np.float64, copy=False).reshape(rows.num_rows, -1)
+
+
+def _fit_pivots(usable: DataFrame, regions: int, max_samples: int) -> Pivots:
+    regions = max(min(regions, max_samples // _SAMPLES_PER_REGION), 1)
+    sample = hash_sample(usable, F.col("ticket"), min(max_samples, 8 * _SAMPLES_PER_REGION * regions)).toArrow()
+    widths = sample["width"].to_numpy()
+    return {int(width): choose_pivots(_matrix(sample.filter(widths == width)), regions) for width in np.unique(widths)}
+
+
+def _with_regions(rows: DataFrame, pivots: Pivots) -> DataFrame:
+    """Add the ``region`` of the nearest pivot. Vectors of a length that the sample lacked share one region."""
+    shared = rows.sparkSession.sparkContext.broadcast(pivots)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths, regions = batch["width"].to_numpy(), np.zeros(batch.num_rows, np.int32)
+            for width in shared.value.keys() & set(widths.tolist()):
+                regions[widths == width] = nearest_pivots(_matrix(batch.filter(widths == width)), shared.value[width])
+            yield batch.append_column("region", pa.array(regions))
+
+    return rows.mapInArrow(place, rows.withColumn("region", F.lit(0)).schema)
+
+
+def _tree_of(shard: pa.RecordBatch) -> Tree:
+    width = shard["width"][0].as_py()
+    shapes = {"vectors": (-1, width), "vantages": (-1, width), "shells": (-1, 2), "centres": (-1, width)}
+    return Tree(*(flat(shard[name]).reshape(shapes.get(name, -1)) for name in Tree._fields))
+
+
+def _blocks_for(shard: pa.RecordBatch, asked: str, at_home: bool, block_values: int) -> Iterator[pa.Table]:
+    """The queries of the table ``asked`` that are at home in a shard, or else all others of its vectors' length."""
+    region, part, parts, width = (shard[name][0].as_py() for name in ("region", "part", "parts", "width"))
+    (filesystem, path), most = locate(asked), block_values // max(width, 16) + 1
+    waiting, count = [], 0
+    for file in ds.dataset(path, format="parquet", filesystem=filesystem).get_fragments():
+        groups = (file.subset(ds.field("region") == region) if at_home else file).row_groups
+        with pq.ParquetFile(file.path, filesystem=filesystem) as reader:
+            for rows in reader.iter_batches(most, [group.id for group in groups], use_threads=False):
+                is_home = (rows["region"].to_numpy() == region) & (rows["ticket"].to_numpy() % parts == part)
+                waiting.append(rows.filter((is_home == at_home) & (rows["width"].to_numpy() == width)))
+                if (count := count + waiting[-1].num_rows) >= most:
+                    yield pa.Table.from_batches(waiting)
+                    waiting, count = [], 0
+    if count:
+        yield pa.Table.from_batches(waiting)
+
+
+def _answers(tree: Tree, block: pa.Table, k: int, relax: float, compared: Accumulator | None) -> pa.RecordBatch:
+    """The best vectors of a tree for a block of queries, as far as they rank before each query's floor."""
+    query_ids, floors = block["vec_id"].to_numpy(), np.full(block.num_rows, -np.inf)
+    floor_ids = np.zeros_like(query_ids)
+    if "floor" in block.column_names:
+        floors, floor_ids = block["floor"].fill_null(-np.inf).to_numpy(), block["floor_id"].fill_null(0).to_numpy()
+    best = Search(tree, query_ids, _matrix(block), k, relax, floors)
+    if compared is not None:
+        compared.add(best.compared)
+    wins_tie = (best.scores == floors[:, None]) & (best.ids < floor_ids[:, None]) & (best.scores > -np.inf)
+    rows, places = np.nonzero((best.scores > floors[:, None]) | wins_tie)
+    found = {"query_id": query_ids[rows], "vec_id": best.ids[rows, places], "score": best.scores[rows, places]}
+    return pa.record_batch(found)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

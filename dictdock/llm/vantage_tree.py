@@ -5,7 +5,8 @@ the cosines of a subtree. With the lengths of its own vectors, that bounds its i
 no bearing on the bound of any subtree that does not hold it.
 
 The tree is implicit in the order of the points: a node is a range of them, and its children are the half nearer to
-its vantage point and the half farther from it.
+its vantage point and the half farther from it. Each node also has a ball around its points. That gives the root a
+bound too, so a query can skip the whole tree.
 """
 
 from typing import NamedTuple
@@ -18,19 +19,42 @@ from dictdock.llm.arrays import run_bounds
 _DISTANCE_SLACK = 1e-6
 _PRODUCT_SLACK = 1e-12
 _PAIRS_AT_ONCE = 1 << 14
+_CENTRING_STEPS = 8
 
 
 class Tree(NamedTuple):
     """Points in tree order. Node ``i`` has the children ``2i + 1`` and ``2i + 2``.
 
     ``vantages`` has the vantage point of each inner node, on the unit sphere. ``shells`` has for each node the least
-    and greatest distance of its points from its parent's vantage point.
+    and greatest distance of its points from its parent's vantage point, and ``centres`` and ``radii`` its ball.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
     vantages: np.ndarray
     shells: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+
+
+def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` directions: each starts farthest from those before, and moves to the centre of its vectors."""
+    points = _directions(vectors)
+    chosen, nearness = [0], points @ points[0]
+    while len(chosen) < count and nearness.min() < 1 - _PRODUCT_SLACK:
+        chosen.append(int(nearness.argmin()))
+        nearness = np.maximum(nearness, points @ points[chosen[-1]])
+    pivots = points[chosen]
+    for _ in range(_CENTRING_STEPS):
+        homes = nearest_pivots(points, pivots)
+        pivots = np.array([_centre(points[homes == home]) for home in np.unique(homes)])
+    return pivots
+
+
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The first of the pivots nearest to each vector. Rounding decides no tie, so a retried task agrees."""
+    cosines = _directions(vectors) @ pivots.T
+    return (cosines >= cosines.max(axis=1, keepdims=True) - _DISTANCE_SLACK).argmax(axis=1)
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> Tree:
@@ -48,7 +72,10 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> Tree:
         order[start:end] = order[start:end][outward]
         shells[2 * node + 1 : 2 * node + 3] = distances[outward[[0, half - 1, half, -1]]].reshape(2, 2)
         spans += (start, start + half), (start + half, end)
-    return Tree(ids[order], vectors[order], vantages, shells)
+    points = points[order]
+    centres = np.array([_centre(points[start:end]) for start, end in spans])
+    radii = [_distances(points[start:end] @ centre).max() for (start, end), centre in zip(spans, centres)]
+    return Tree(ids[order], vectors[order], vantages, shells, centres, np.array(radii))
 
 
 class Search:
@@ -56,22 +83,35 @@ class Search:
 
     A subtree is skipped if its greatest possible inner product is below the query's k-th best. With both read as
     distances on the sphere of the subtree's shortest vector, it is also skipped unless it is ``relax`` times nearer.
-    ``compared`` counts the pairs of query and point that were not skipped.
+    ``floors`` are k-th best scores known from other trees; points below them may be left out. ``compared`` counts the
+    pairs of query and point that were not skipped.
     """
 
-    def __init__(self, tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float):
+    def __init__(
+        self,
+        tree: Tree,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        relax: float,
+        floors: np.ndarray | float = -np.inf,
+    ):
         self._tree, self._query_ids, self._queries, self._relax = tree, query_ids, queries, relax
-        scaled = tree.vectors / np.abs(tree.vectors).max()
-        self._points, self._directions = scaled / np.linalg.norm(scaled, axis=1).max(), _directions(queries)
+        scaled = tree.vectors / (largest := np.abs(tree.vectors).max())
+        longest = np.linalg.norm(scaled, axis=1).max()
+        self._points, self._directions = scaled / longest, _directions(queries)
+        with np.errstate(all="ignore"):
+            floors = floors / (queries * self._directions).sum(axis=1) / largest / longest
+        self._floors = np.where(np.isfinite(floors), floors, -np.inf)
         self._lengths = np.linalg.norm(self._points, axis=1)
         self._products, self.scores = np.full((2, len(queries), k), -np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.compared = 0
         # Every query first visits its own leaf, which gives it a radius to prune with in the full walk.
-        everyone = np.arange(len(queries))
+        hopeful = np.flatnonzero(self._may_help(0, 0, len(tree.ids), np.arange(len(queries)), np.zeros(len(queries))))
         self._home = np.zeros(len(queries), np.int64)
         for homing in (True, False):
-            self._visit(0, 0, len(tree.ids), everyone, homing)
+            self._visit(0, 0, len(tree.ids), hopeful, homing)
 
     def _visit(self, node: int, start: int, end: int, active: np.ndarray, homing: bool) -> None:
         if not len(active):
@@ -85,26 +125,30 @@ class Search:
         middle, is_inside = start + (end - start) // 2, distances <= self._tree.shells[2 * node + 1, 1]
         children = (2 * node + 1, (start, middle), is_inside), (2 * node + 2, (middle, end), ~is_inside)
         for child, span, is_home in children:
-            enters = is_home if homing else self._may_help(child, *span, active, distances)
+            enters = self._may_help(child, *span, active, distances) & (is_home if homing else True)
             self._visit(child, *span, active[enters], homing)
 
     def _may_help(self, node: int, start: int, end: int, active: np.ndarray, distances: np.ndarray) -> np.ndarray:
         """Which queries must search a subtree, given their ``distances`` from its parent's vantage point."""
         (nearest, farthest), lengths = self._tree.shells[node], self._lengths[start:end]
-        at_least = np.maximum(nearest - distances, distances - farthest) - _DISTANCE_SLACK
-        cosine, shortest = 1 - np.square(np.maximum(at_least, 0)) / 2, lengths.min()
-        at_most, kth_best = cosine * np.where(cosine > 0, lengths.max(), shortest), self._products[active, -1]
+        beyond_ball = _distances(self._directions[active] @ self._tree.centres[node]) - self._tree.radii[node]
+        at_least = np.maximum.reduce([nearest - distances, distances - farthest, beyond_ball]) - _DISTANCE_SLACK
+        cosine, shortest = np.cos(np.maximum(at_least, 0)), lengths.min()
+        at_most, kth_best = cosine * np.where(cosine > 0, lengths.max(), shortest), self._kth_best(active)
         # On a sphere, the squared distance is proportional to what the product lacks of the radius.
         margin = (1 - self._relax**-2) * np.clip(shortest - kth_best, 0, 2 * shortest)
         return at_most + _PRODUCT_SLACK >= kth_best + margin
 
+    def _kth_best(self, active: np.ndarray) -> np.ndarray:
+        return np.maximum(self._products[active, -1], self._floors[active])
+
     def _scan(self, start: int, end: int, active: np.ndarray) -> None:
         """Compare with a leaf by one matrix product, and offer what may be among the best."""
         k = self.ids.shape[1]
         self.compared += len(active) * (end - start)
         products = self._directions[active] @ self._points[start:end].T
         products[self._query_ids[active, None] == self._tree.ids[start:end]] = -np.inf
-        floor = self._products[active, -1]
+        floor = self._kth_best(active)
         if end - start > k and np.isinf(floor).any():
             floor = np.maximum(floor, np.partition(products, -k, axis=1)[:, -k])
         rows, columns = np.nonzero(products > (floor - _PRODUCT_SLACK)[:, None])
@@ -136,5 +180,12 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _centre(points: np.ndarray) -> np.ndarray:
+    """The mean direction, or any of the points if they cancel out."""
+    total = points.sum(axis=0)
+    return total / length if (length := np.linalg.norm(total)) > _DISTANCE_SLACK else points[0]
+
+
 def _distances(cosines: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+    """Angles. Along the sphere, the triangle inequality is tighter than through it."""
+    return np.arccos(np.clip(cosines, -1, 1))

@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from dictdock.llm import neighbours
 from dictdock.llm.neighbours import build_index, recall, search_index
 from dictdock.llm.queries import nearest_neighbours
 from dictdock.llm.vantage_tree import Search, build_tree
@@ -26,6 +28,16 @@ def uneven_vectors(count, width):
     return rng.permutation(count), vectors
 
 
+def clustered_vectors(count, clusters, spread):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(clusters, 64))[rng.integers(clusters, size=count)] + rng.normal(0, spread, (count, 64))
+    return np.arange(count), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def table_of(spark, ids, vectors):
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(vectors)}))
+
+
 def test_factor_one_is_exact_across_shards_and_blocks(spark):
     ids, vectors = uneven_vectors(1500, 5)
     table = documents(spark, zip(ids.tolist(), vectors.tolist()), VECTORS)
@@ -56,6 +68,29 @@ def test_a_few_long_vectors_cost_no_recall_in_a_deep_tree(spark, width, long_one
     assert recall(found, spark.createDataFrame(brute_force(ids, vectors, range(50), 20), FOUND)) >= 0.9
 
 
+def test_default_settings_prune_most_of_clustered_vectors(spark):
+    ids, vectors = clustered_vectors(20_000, 16, 0.3)
+    table, compared = table_of(spark, ids, vectors), spark.sparkContext.accumulator(0)
+    found = search_index(build_index(table), table.where("vec_id < 100"), compared=compared)
+    assert recall(found, spark.createDataFrame(brute_force(ids, vectors, range(100), 20), FOUND)) >= 0.9
+    assert compared.value < 0.25 * 100 * len(ids)
+
+
+def test_few_answers_are_shuffled_even_where_nothing_can_be_pruned(spark, monkeypatch):
+    ids, vectors = clustered_vectors(6000, 1, 100)
+    table, ranked, shuffled = table_of(spark, ids, vectors), neighbours._ranked, []
+    monkeypatch.setattr(neighbours, "_ranked", lambda found, k: shuffled.append(found.count()) or ranked(found, k))
+    index = build_index(table, shard_values=64 * 60)
+    found = search_index(index, table.where("vec_id < 50"), k=5, relax=1)
+    assert sorted(map(tuple, found.collect())) == sorted(brute_force(ids, vectors, range(50), 5))
+    assert index.shards >= 100 and sum(shuffled) < 0.2 * index.shards * 50 * 5
+
+
+def test_a_third_of_all_vectors_being_equal_makes_no_shard_large(spark):
+    index = build_index(table_of(spark, *uneven_vectors(6000, 16)), shard_values=16 * 400)
+    assert index.trees.selectExpr("max(size(ids)) < 480", "sum(size(ids))").first() == (True, 6000)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [*[(1, [1.0, 0.0])] * 2, (3, [-2.0, 1.0]), (2, [-2.0, 1.0]), (4, [1.0, 1.0, 1.0]), (None, [1.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
