@@ -1,6 +1,7 @@
-"""The usual wording of licence notices, by family. Each entry is a sentence or clause that identifies its family."""
+"""The usual wording of licence notices, by family, and sentences that only resemble them."""
 
-TEMPLATES = {
+# Sentences and clauses of the licences' own notices, each of which identifies its family.
+CLAUSES = {
     "agpl": [
         "licensed under the GNU Affero General Public License",
         "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
@@ -11,9 +12,13 @@ TEMPLATES = {
         "licensed under the Apache License, Version 2.0",
         "you may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements",
+        "Apache License, Version 2.0; you may not use this file except in compliance with the License",
         "under the Apache 2.0 license",
         "SPDX-License-Identifier: Apache-2.0",
     ],
+    "boost": [
+        "permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software",
+    ],
     "bsd": [
         "redistribution and use in source and binary forms, with or without modification, are permitted",
         "redistributions of source code must retain the above copyright notice",
@@ -46,6 +51,13 @@ TEMPLATES = {
         "licensed under CC BY-SA",
         "https://creativecommons.org/licenses/by-sa/4.0/",
     ],
+    "epl": [
+        "the accompanying materials are made available under the terms of the Eclipse Public License",
+    ],
+    "gfdl": [
+        "modify this document under the terms of the GNU Free Documentation License",
+        "GNU Free Documentation License, Version 1.3 or any later version published by the Free Software Foundation",
+    ],
     "gpl": [
         "licensed under the GNU General Public License",
         "under the terms of the GNU General Public License as published by the Free Software Foundation",
@@ -53,6 +65,9 @@ TEMPLATES = {
         "under the GNU GPL",
         "SPDX-License-Identifier: GPL-3.0",
     ],
+    "isc": [
+        "permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+    ],
     "lgpl": [
         "licensed under the GNU Lesser General Public License",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
@@ -71,6 +86,10 @@ TEMPLATES = {
         "under the Mozilla Public License",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "ofl": [
+        "permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software",
+        "this Font Software is licensed under the SIL Open Font License",
+    ],
     "proprietary": [
         "all rights reserved",
         "no part of this publication may be reproduced without prior written permission",
@@ -89,6 +108,76 @@ TEMPLATES = {
     ],
 }
 
+
+def _gnu(initials: str, title: str, *versions: str) -> list[str]:
+    spellings = ("{0}v{2}", "{0} v{2}", "{0}-{1}-only", "{0}-{1}-or-later")
+    numbered = (spelling.format(initials, version, version[0]) for version in versions for spelling in spellings)
+    return [initials, f"GNU {initials}", f"GNU {title} Public", *numbered]
+
+
+def _creative_commons(*kinds: tuple[str, str]) -> list[str]:
+    editions = ("2.0 Generic", "3.0 Unported", "4.0 International")
+    titles = (f"Creative Commons {title} {edition}" for _, title in kinds for edition in editions)
+    return [*(f"CC {initials}{version}" for initials, _ in kinds for version in ("", " 3.0", " 4.0")), *titles]
+
+
+# What each family is called, short of the word "License".
+NAMES = {
+    "agpl": _gnu("AGPL", "Affero General", "3.0"),
+    "apache": ["Apache", "Apache-2.0", "Apache Software"],
+    "boost": ["Boost Software", "BSL-1.0"],
+    "bsd": ["BSD", "BSD-2-Clause", "BSD-3-Clause", "3-clause BSD", "Simplified BSD", "New BSD"],
+    "cc-by": _creative_commons(("BY", "Attribution")),
+    "cc-by-nc": _creative_commons(
+        ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs"),
+    ),
+    "cc-by-nd": _creative_commons(("BY-ND", "Attribution-NoDerivatives"), ("BY-ND", "Attribution-NoDerivs")),
+    "cc-by-sa": _creative_commons(("BY-SA", "Attribution-ShareAlike"), ("BY-SA", "Attribution-Share Alike")),
+    "epl": ["Eclipse Public", "EPL-1.0", "EPL-2.0"],
+    "gfdl": ["GNU Free Documentation", "GNU FDL", "GFDL", "GFDL-1.3-or-later"],
+    "gpl": _gnu("GPL", "General", "2.0", "3.0"),
+    "isc": ["ISC"],
+    "lgpl": [*_gnu("LGPL", "Lesser General", "2.1", "3.0"), "GNU Library General Public"],
+    "mit": ["MIT", "Expat"],
+    "mpl": ["Mozilla Public", "MPL", "MPL-1.1", "MPL-2.0"],
+    "ofl": ["SIL Open Font", "Open Font", "OFL-1.1"],
+    "public-domain": ["CC0", "CC0-1.0", "Unlicense"],
+}
+
+# Phrases that grant a named licence. Each denial differs from one of them by nothing but its negation.
+GRANTS = [
+    "{} License",
+    "License: {}",
+    "SPDX-License-Identifier: {}",
+    "released under {}",
+    "licensed under the {} License",
+    "licensed under a {} licence",
+    "licensed under {} or another",
+    "available under that or {}",
+    "distributed under that or the {} License",
+    "under the terms of the {} License",
+]
+DENIALS = [f"{negation} {grant}" for negation in ("not", "is not", "no longer") for grant in GRANTS if "under" in grant]
+
+TEMPLATES = {
+    family: list(dict.fromkeys([*clauses, *(grant.format(name) for name in NAMES.get(family, ()) for grant in GRANTS)]))
+    for family, clauses in CLAUSES.items()
+}
+
+# Sentences that stand beside notices of any family, and say nothing about it.
+ASIDES = [
+    "see the file LICENSE in the root of this project for more details",
+    "this program is free software: you can redistribute it and/or modify it",
+    "you may copy it under the terms as published by the Free Software Foundation",
+    "either version 2 of the License, or (at your option) any later version",
+    "the software is provided as is, without warranty of any kind, including but not limited to fitness for a purpose",
+    "it is distributed in the hope that it will be useful, but these files are not supported any longer",
+    "this work is copyright of the authors, and no warranty is given",
+]
+
 # Made-up sentences that sound like notices but belong to no family. They are examples of the unknown class.
 DECOYS = [
     "this work is licensed under the terms of a separate agreement",
@@ -102,4 +191,6 @@ DECOYS = [
     "the Apache people and the public domain of the state",
     "version 4.0 of this software is available in source and binary forms",
     "SPDX-License-Identifier: Example-1.0",
+    "the MIT campus runs the Apache server on BSD",
+    "he will go to either Harvard or MIT",
 ]

@@ -1,13 +1,14 @@
 """Finding licence notices with a trained paragraph classifier.
 
-A logistic regression over word unigrams and bigrams names each paragraph's licence family, or calls it unknown. Its
-probabilities are calibrated on examples that it was not fitted to. A prediction is *confirmed* if the paragraph also
-holds most bigrams of one of that family's templates.
+One logistic regression per licence family reads each paragraph's word unigrams and bigrams; a paragraph that none of
+them claims is unknown. Weights are signed, so a denial or the name of a related licence speaks against a family. The
+probabilities are calibrated on wordings that were held out whole. A prediction is *confirmed* if the paragraph also
+holds most of one of that family's templates, in which a bigram weighs less the more families use it.
 """
 
 import random
-from collections.abc import Mapping, Sequence
-from itertools import product
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import cycle, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,17 +18,19 @@ from pyspark.sql import functions as F
 
 from dictdock.llm.arrays import HashSet, bounds_of, mix, row_numbers, run_bounds
 from dictdock.llm.batches import Annotator, annotate, lists, whole_text
-from dictdock.llm.license_templates import DECOYS, TEMPLATES
-from dictdock.llm.logistic import SparseRows, fit_logistic, hash_sample, softmax
+from dictdock.llm.license_templates import ASIDES, DECOYS, DENIALS, NAMES, TEMPLATES
+from dictdock.llm.logistic import SparseRows, fit_each_class, hash_sample, sigmoid
 from dictdock.llm.words import chain, folded_words
 
 UNKNOWN = "unknown"
 
-# A line that begins in lower case continues a wrapped paragraph.
-PARAGRAPH_BREAK = r"\n(?![ \t#*/]*+\p{Ll})"
+# A line continues a wrapped paragraph if it begins in lower case, or follows a long line that ends amid a sentence.
+PARAGRAPH_BREAK = r"\n(?![ \t#*/]*+\p{Ll})(?!(?<=[^\n]{30}[\p{L},]\r?\n)[ \t#*/]*+\p{L})"
 
-_VARIANTS_PER_TEMPLATE = 24
-_LONGEST_EXAMPLE = 4000
+_VARIANTS_PER_FAMILY = 160
+_FEWEST_VARIANTS = 2
+_NOTICES_AT_ONCE = 256
+_RIDGE, _STEPS = 0.05, 100
 _NOTICE = "struct<paragraph:int, family:string, probability:double, similarity:double, confirmed:boolean>"
 
 
@@ -42,6 +45,16 @@ class LicenseModel(NamedTuple):
     template_families: np.ndarray
 
 
+class _Example(NamedTuple):
+    """The n-grams of a training paragraph, and its families."""
+
+    features: frozenset[int]
+    families: frozenset[int] = frozenset()
+
+    def beside(self, other: "_Example") -> "_Example":
+        return _Example(self.features | other.features, self.families | other.families)
+
+
 def paragraphs() -> Column:
     """The paragraphs of ``text``, empty ones included."""
     return F.split(whole_text(), PARAGRAPH_BREAK)
@@ -50,39 +63,37 @@ def paragraphs() -> Column:
 def train_license_model(
     docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, max_examples: int = 2000, seed: int = 0
 ) -> LicenseModel:
-    """Fit the classifier to reworded ``templates`` and, as the unknown class, to ordinary text of the corpus.
+    """Fit the classifier to variants of ``templates`` and, as unknown, to denials, decoys and text of the corpus.
 
-    That text is one paragraph each, of at most 4,000 characters, from at most ``max_examples`` documents picked by
-    hash. Paragraphs that hold a template are left out of it. An empty corpus gives a model that knows only decoys.
+    That text is one whole paragraph each, however long, from at most ``max_examples`` documents picked by hash; only
+    its features leave the executors. Paragraphs that hold a template are left out. An empty corpus gives a model too.
     """
     families = sorted(templates)
-    wordings = [(text, number) for number, family in enumerate(families) for text in templates[family]]
-    hashes, rows, is_bigram = _ngrams(pa.array([text for text, _ in wordings], pa.string()))
-    ngrams = HashSet(np.unique(hashes))
-    shares = np.zeros((len(ngrams.hashes), len(wordings)), np.float32)
-    shares[ngrams.find(hashes[is_bigram])[1], rows[is_bigram]] = 1
-    shares /= np.maximum(shares.sum(axis=0), 1)
-
-    sample = _sample_paragraphs(docs, max_examples, seed)
-    is_ordinary = _features(sample, ngrams).times(shares).max(axis=1) < 0.5
-    examples = _examples(wordings, sample.filter(is_ordinary).to_pylist(), random.Random(seed))
-    quarter = len(examples) // 4
-    fitted, held_out = _labelled(examples[quarter:], ngrams), _labelled(examples[:quarter], ngrams)
-    weights, bias = fit_logistic(*fitted, (len(ngrams.hashes), len(families) + 1), ridge=0.2, steps=100)
-    sharpness, shift = _calibration(held_out[0].times(weights) + bias, held_out[1])
-    template_families = np.array([number for _, number in wordings])
-    weights, bias = weights * sharpness, bias * sharpness + shift
-    return LicenseModel(families, ngrams.hashes, weights, bias, shares, template_families)
+    wordings = pa.array([text for family in families for text in templates[family]], pa.string())
+    owners = np.repeat(np.arange(len(families)), [len(templates[family]) for family in families])
+    denials = [[denial.format(name) for denial, name in zip(DENIALS * 2, cycle(names))] for names in NAMES.values()]
+    groups = [(templates[family], frozenset([number])) for number, family in enumerate(families)]
+    groups += [(texts, frozenset()) for texts in (*denials, DECOYS, ASIDES)]
+    ngrams = HashSet(np.unique(_ngrams(pa.array([text for texts, _ in groups for text in texts]))[0]))
+    shares = _template_shares(wordings, owners, ngrams)
+
+    sample = _sample_paragraphs(docs, ngrams, max_examples, seed)
+    ordinary = [_Example(frozenset(own)) for own in sample if shares[list(own)].sum(axis=0).max() < 0.5]
+    rng = random.Random(seed)
+    by_wording = [*_variants(groups, ordinary, ngrams, rng), *([example] for example in ordinary)]
+    rng.shuffle(by_wording)
+    weights, bias = _fit_calibrated(by_wording, len(ngrams.hashes), len(families), rng)
+    return LicenseModel(families, ngrams.hashes, weights, bias, shares, owners)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.7) -> DataFrame:
     """Add ``notices`` and ``licenses``. Every paragraph of the whole text is classified, and nothing is shuffled.
 
-    ``notices`` lists the paragraphs, numbered from 0, whose likeliest class is a ``family``, with its ``probability``,
+    ``notices`` lists each ``paragraph``, numbered from 0, with each ``family`` whose ``probability`` is above a half,
     the ``similarity`` of that family's nearest template, and whether that is enough to count as ``confirmed``.
     ``licenses`` has the confirmed families, sorted and distinct.
 
-    A paragraph has one family; on a tie unknown wins, and then the first by name. A null or empty text has no
+    A paragraph's families come in order of name, and at exactly a half unknown wins. A null or empty text has no
     notices. Every row is judged alone and kept, whatever its other columns hold; those of the two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
@@ -99,15 +110,18 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
 def _notices(texts: pa.ListArray, model: LicenseModel, ngrams: HashSet, min_similarity: float) -> pa.Array:
     pieces, bounds = texts.flatten(), bounds_of(texts.value_lengths().to_numpy())
-    probabilities = softmax(_features(pieces, ngrams).times(model.weights) + model.bias)
-    found = np.flatnonzero(probabilities.argmax(axis=1))
-    family = probabilities[found].argmax(axis=1) - 1
-    held = _features(pieces.take(found), ngrams).times(model.template_shares)
-    similarity = (held * (model.template_families == family[:, None])).max(axis=1).astype(np.float64).round(6)
+    logits = _features(pieces, ngrams).times(model.weights) + model.bias
+    found, family = np.nonzero(logits > 0)
+    similarity = np.zeros(len(found))
+    for first in range(0, len(found), _NOTICES_AT_ONCE):
+        some = slice(first, first + _NOTICES_AT_ONCE)
+        held = _features(pieces.take(found[some]), ngrams).times(model.template_shares)
+        similarity[some] = (held * (model.template_families == family[some, None])).max(axis=1)
+    similarity = similarity.round(6)
     fields = {
         "paragraph": (found - bounds[row_numbers(bounds)[found]]).astype(np.int32),
         "family": pa.array(model.families).take(family),
-        "probability": probabilities[found, family + 1].astype(np.float64).round(6),
+        "probability": sigmoid(logits[found, family].astype(np.float64)).round(6),
         "similarity": similarity,
         "confirmed": similarity >= min_similarity,
     }
@@ -133,41 +147,77 @@ def _features(texts: pa.Array, ngrams: HashSet) -> SparseRows:
     return SparseRows(bounds, cells & 0xFFFFFFFF, np.ones(len(cells), np.float32))
 
 
-def _sample_paragraphs(docs: DataFrame, most: int, seed: int) -> pa.Array:
+def _template_shares(wordings: pa.Array, owners: np.ndarray, ngrams: HashSet) -> np.ndarray:
+    """Each bigram's share of each template. It weighs one over the number of families that use it."""
+    hashes, rows, is_bigram = _ngrams(wordings)
+    shares = np.zeros((len(ngrams.hashes), len(wordings)), np.float32)
+    shares[ngrams.find(hashes[is_bigram])[1], rows[is_bigram]] = 1
+    users = sum(shares[:, owners == family].max(axis=1) for family in np.unique(owners))
+    shares /= np.maximum(users, 1)[:, None]
+    return shares / np.maximum(shares.sum(axis=0), np.finfo(np.float32).tiny)
+
+
+def _sample_paragraphs(docs: DataFrame, ngrams: HashSet, most: int, seed: int) -> list[tuple[int, ...]]:
+    """The distinct sets of features among one paragraph each of at most ``most`` documents."""
+
+    def describe(batch: pa.RecordBatch) -> dict:
+        rows = _features(batch["text"], ngrams)
+        return {"features": lists(rows.features, rows.bounds)}
+
     tickets = docs.select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket"))
     picked = hash_sample(tickets, F.col("ticket"), most)
     picked = picked.select(F.get(paragraphs(), F.pmod("ticket", F.size(paragraphs())).cast("int")).alias("text"))
-    texts = {row.text for row in picked.where(F.length("text") <= _LONGEST_EXAMPLE).collect()}
-    return pa.array(sorted(texts), pa.string())
+    described = annotate(picked, lambda: describe, "features array<long>").drop("text")
+    return sorted({tuple(row.features) for row in described.collect()})
 
 
-def _examples(wordings: Sequence[tuple[str, int]], ordinary: list[str], rng: random.Random) -> list[tuple[str, int]]:
-    """Shuffled texts with their classes, 0 being unknown. Variants lose a word or stand amid other text."""
+def _variants(
+    groups: Sequence[tuple[Sequence[str], frozenset]], ordinary: list[_Example], ngrams: HashSet, rng: random.Random
+) -> Iterator[list[_Example]]:
+    """The examples of each wording, some amid other text. Small groups get more, so that no family is slighted."""
 
-    def variant(text: str) -> str:
-        words = text.split()
-        if len(words) > 4 and rng.random() < 0.5:
-            del words[rng.randrange(len(words))]
-        before, after = (rng.choice(ordinary or DECOYS) if rng.random() < 0.2 else "" for _ in range(2))
-        return " ".join([before, *words, after])
+    def examples(texts: Sequence[str], families: frozenset[int]) -> list[_Example]:
+        bounds, features, _ = _features(pa.array(texts, pa.string()), ngrams)
+        return [_Example(frozenset(features[start:end].tolist()), families) for start, end in pairwise(bounds)]
 
-    sources = [*((text, number + 1) for text, number in wordings), *((text, 0) for text in DECOYS)]
-    examples = [(variant(text), label) for text, label in sources for _ in range(_VARIANTS_PER_TEMPLATE)]
-    examples += [(text, 0) for text in ordinary]
-    rng.shuffle(examples)
-    return examples
+    def amid(example: _Example) -> _Example:
+        for surroundings in rng.choices([asides, ordinary or asides], k=rng.randint(1, 2)):
+            example = example.beside(rng.choice(surroundings))
+        return example
 
+    asides = examples(ASIDES, frozenset())
+    for texts, families in groups:
+        for example in examples(texts, families):
+            count = max(_VARIANTS_PER_FAMILY // len(texts), _FEWEST_VARIANTS)
+            yield [amid(example) if number % 2 else example for number in range(count)]
 
-def _labelled(examples: Sequence[tuple[str, int]], ngrams: HashSet) -> tuple[SparseRows, np.ndarray]:
-    texts, labels = zip(*examples)
-    return _features(pa.array(texts, pa.string()), ngrams), np.array(labels)
 
+def _labelled(by_wording: list[list[_Example]], features: int, families: int, rng: random.Random) -> list[np.ndarray]:
+    """The examples of some wordings, and pairs of their notices, which teach that one family excludes no other."""
+    examples = [example for own in by_wording for example in own]
+    notices = [example for example in examples if example.families]
+    examples += [example.beside(rng.choice(notices)) for example in notices * 2]
+    held, wanted = (np.zeros((len(examples), columns), np.float32) for columns in (features, families))
+    for row, example in enumerate(examples):
+        held[row, list(example.features)] = wanted[row, list(example.families)] = 1
+    return [held, wanted]
 
-def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The factor on all logits, and their shift against the unknown class, with the least held-out log loss."""
 
-    def loss(choice: tuple[float, float]) -> float:
-        probabilities = softmax(logits * choice[0] + choice[1])
-        return -np.log(probabilities[np.arange(len(labels)), labels] + 1e-9).sum()
+def _fit_calibrated(
+    by_wording: list[list[_Example]], feature_count: int, families: int, rng: random.Random
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit all wordings. Logits are scaled and shifted as suits a quarter of them under a model of the others."""
 
-    return min(product(np.linspace(0.5, 2, 7).tolist(), np.linspace(-2, 2, 9).tolist()), key=loss)
+    def fit(own: list[list[_Example]]) -> tuple[np.ndarray, np.ndarray]:
+        return fit_each_class(*_labelled(own, feature_count, families, rng), _RIDGE, _STEPS)
+
+    def loss(choice: tuple[float, float]) -> float:
+        return np.logaddexp(0, (1 - 2 * wanted) * (logits * choice[0] + choice[1])).sum()
+
+    quarter = len(by_wording) // 4
+    weights, bias = fit(by_wording[quarter:])
+    held_out, wanted = _labelled(by_wording[:quarter], feature_count, families, rng)
+    logits = held_out @ weights + bias
+    sharpness, shift = min(product(np.linspace(0.5, 2, 7).tolist(), np.linspace(-2, 2, 9).tolist()), key=loss)
+    weights, bias = fit(by_wording)
+    return weights * sharpness, bias * sharpness + shift

@@ -1,5 +1,6 @@
-"""Multinomial logistic regression on a bounded sample with sparse features."""
+"""Logistic regression on a bounded sample with sparse features."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from dictdock.llm.arrays import row_numbers, row_sums
 
+type Slopes = tuple[np.ndarray, np.ndarray]
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has ``values[bounds[i]:bounds[i + 1]]`` in the ``features`` of the same range."""
@@ -43,26 +46,55 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The probabilities of classes that do not exclude each other."""
+    return (1 + np.tanh(logits / 2)) / 2
+
+
+def fit_each_class(rows: np.ndarray, wanted: np.ndarray, ridge: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signed weights and a bias for each column of ``wanted``, which marks the rows of one class against all others."""
+    prior = np.log((wanted.sum(axis=0) + 0.1) / (len(wanted) + 1))
+
+    def slopes(weights: np.ndarray, bias: np.ndarray) -> Slopes:
+        errors = sigmoid(rows @ weights + bias) - wanted
+        return rows.T @ errors, errors.sum(axis=0)
+
+    return _descend(slopes, rows.shape[1], prior, -np.inf, ridge, steps)
+
+
 def fit_logistic(
     rows: SparseRows, labels: np.ndarray, shape: tuple[int, int], ridge: float, lasso: float = 0.0, steps: int = 200
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and biases of all classes but the default one; ``shape`` is the number of features and classes.
 
     Weights are never negative: a feature can only speak against the default class, so evidence is not diluted by
-    the rest of a long text. The summed log loss and both penalties are minimised by projected Adam steps.
+    the rest of a long text.
     """
     feature_count, classes = shape
     columns, wanted = rows.transposed(feature_count), np.eye(classes, dtype=np.float32)[labels][:, 1:]
-    model = np.zeros((feature_count + 1, classes - 1), np.float32)
+    prior = np.log((wanted.sum(axis=0) + 0.1) / (np.count_nonzero(labels == 0) + 1))
+
+    def slopes(weights: np.ndarray, bias: np.ndarray) -> Slopes:
+        errors = softmax(rows.times(weights) + bias)[:, 1:] - wanted
+        return columns.times(errors) + lasso, errors.sum(axis=0)
+
+    return _descend(slopes, feature_count, prior, 0, ridge, steps)
+
+
+def _descend(
+    slopes: Callable[..., Slopes], feature_count: int, prior: np.ndarray, least_weight: float, ridge: float, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise a loss, given its ``slopes`` in weights and biases, and a ridge penalty by projected Adam steps."""
+    model = np.zeros((feature_count + 1, len(prior)), np.float32)
     weights, bias = model[:-1], model[-1]
-    bias[:] = prior = np.log((wanted.sum(axis=0) + 0.1) / (np.count_nonzero(labels == 0) + 1))
+    bias[:] = prior
     momentum, energy = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, steps + 1):
-        errors = softmax(rows.times(weights) + bias)[:, 1:] - wanted
-        gradient = np.vstack([columns.times(errors) + ridge * weights + lasso, errors.sum(0) + ridge * (bias - prior)])
+        of_weights, of_bias = slopes(weights, bias)
+        gradient = np.vstack([of_weights + ridge * weights, of_bias + ridge * (bias - prior)])
         momentum += 0.1 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 1e-6)
         model -= 0.3 * (1 - step / (steps + 1)) * direction
-        np.maximum(weights, 0, out=weights)
+        np.maximum(weights, least_weight, out=weights)
     return weights, bias
