@@ -35,6 +35,10 @@ LOOK_ALIKES = {
     "|": "li",
     "+": "t",
 }
+# Cyrillic and Greek letters, and the Latin ones that they pass for.
+HOMOGLYPHS = dict(zip("аеікорсухѕј", "aeikopcyxsj")) | dict(zip("αικνορυ", "aikvopu"))
+# What parts the letters of a word that is spelt out, but whole words elsewhere.
+SPACERS = " /\\~"
 # What is put between the letters of a word to break it up, visibly or not.
 JOINERS = ".-_*\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
 
@@ -49,7 +53,7 @@ _SYMBOL_BITS = 5
 _SYMBOLS = 1 << _SYMBOL_BITS
 _ORDER = 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
-_LETTER, _SIGN, _JOINER = 1, 2, 3
+_LETTER, _SIGN, _JOINER, _SPACER, _HOMOGLYPH = 1, 2, 3, 4, 5
 _CACHED_WORDS = 100_000
 
 
@@ -106,6 +110,8 @@ class Decoder:
         self._kinds = np.minimum(self._symbols, _LETTER)
         self._kinds[list(map(ord, LOOK_ALIKES))] = _SIGN
         self._kinds[list(map(ord, JOINERS))] = _JOINER
+        self._kinds[list(map(ord, SPACERS))] = _SPACER
+        self._kinds[list(map(ord, HOMOGLYPHS))] = _HOMOGLYPH
         self._words: dict[str, str] = {}
         self._arcs: dict[tuple[str, int], list] = {}
 
@@ -164,18 +170,20 @@ class Decoder:
         return self._arcs[character, repeats]
 
     def _suspect_spans(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words that mix letters with signs, triple a letter, hold a joiner or a stray, or are spelt out."""
+        """The words that mix scripts or signs, triple a letter, hold a joiner or a stray, or are spelt out."""
         kinds = self._kinds.take(codes, mode="clip")
-        letter, sign = kinds == _LETTER, kinds == _SIGN
+        homoglyph, latin = kinds == _HOMOGLYPH, (codes >= ord("a")) & (codes <= ord("z"))
+        letter, sign = (kinds == _LETTER) | homoglyph, kinds == _SIGN
         solid = letter | sign
         after_letter, before_letter = np.roll(letter, 1), np.roll(letter, -1)
         after_solid, before_solid = np.roll(solid, 1), np.roll(solid, -1)
 
         mixed = sign & (before_letter | (after_letter & (codes != ord("!"))))
+        mixed |= homoglyph & (np.roll(latin, 1) | np.roll(latin, -1))
         repeated = letter & (codes == np.roll(codes, 1))
         joined = (kinds == _JOINER) & after_solid & before_solid & (after_letter | before_letter)
         space = codes == ord(" ")
-        spelt_out = _spelling_gaps(solid & ~after_solid & ~before_solid, space | (kinds == _JOINER))
+        spelt_out = _spelling_gaps(solid & ~after_solid & ~before_solid, (kinds == _SPACER) | (kinds == _JOINER))
 
         stray = np.zeros(len(codes), bool)
         places = np.flatnonzero(repeated | (space & after_letter & before_letter))
@@ -205,11 +213,12 @@ class Decoder:
 def readings(character: str, repeats: int) -> list[tuple[str | None, float]]:
     """What a run of one character may stand for, and at what cost. None is the run as it is; 3 means 3 or more."""
     lengths = {1: {1: 0.0}, 2: {2: 0.0, 1: _UNDOUBLED}, 3: {2: _UNSTRETCHED, 1: _UNSTRETCHED}}[repeats]
+    letters = LOOK_ALIKES.get(character) or HOMOGLYPHS.get(character, "")
+    meant = [(letter * n, _SUBSTITUTION + cost) for letter in letters for n, cost in lengths.items()]
     if character in LOOK_ALIKES:
-        meant = [(letter * n, _SUBSTITUTION + cost) for letter in LOOK_ALIKES[character] for n, cost in lengths.items()]
         return [(None, _LITERAL_SIGN / repeats), *meant]
     if _symbol(character):
-        return [(None, 0.0), *((character * n, cost) for n, cost in lengths.items() if n < repeats)]
+        return [(None, 0.0), *((character * n, cost) for n, cost in lengths.items() if n < repeats), *meant]
     vowels = [(vowel, _STARRED_VOWEL) for vowel in "aeiou"] if character == "*" else []
     return [(None, 0.0), ("", _CLOSED_GAP), *vowels]
 

@@ -44,13 +44,11 @@ class ToxicityModel:
     bias: np.ndarray
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_terms: int = 5000
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 4000) -> ToxicityModel:
     """Count the character model over all ``docs``, and fit the classifier to ``labels`` (``doc_id``, ``toxic``).
 
     The classifier sees the whole texts of at most ``max_examples`` documents of each class, picked by hash, and its
-    bias is corrected for that sampling. Its lexicon has at most ``max_terms`` terms.
+    bias is corrected for that sampling. Every candidate term of the sample is fitted, and the lasso picks the lexicon.
 
     Labels other than 0 and 1, and those without a document, are ignored; of an id's several labels the greatest
     counts. Without any toxic example, the model finds nothing toxic.
@@ -67,7 +65,7 @@ def train_toxicity(
         texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
         examples = keep(restore_texts(texts, costs).select("doc_id", "toxic", F.col("restored").alias("text")))
 
-        terms = _candidate_terms(examples, toxic_rate / clean_rate, max_terms)
+        terms = _candidate_terms(examples, toxic_rate / clean_rate)
         rows, answers = _training_matrix(examples, terms)
     weights, bias = fit_logistic(rows, answers, (len(terms), 2), _RIDGE, _LASSO)
     used = np.flatnonzero(weights[:, 0])
@@ -102,8 +100,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
     return scored.where((F.col("toxicity") < threshold) | ~has_words).select("row.*")
 
 
-def _candidate_terms(examples: DataFrame, clean_weight: float, max_terms: int) -> list[str]:
-    """The words and beginnings with the most evidence in toxic examples, among those with little in clean ones."""
+def _candidate_terms(examples: DataFrame, clean_weight: float) -> list[str]:
+    """The words and beginnings that recur in toxic examples and have little evidence in clean ones."""
     words = F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)
     uses = examples.select("doc_id", "toxic", words.alias("words")).select(
         F.explode(F.array_distinct("words")).alias("word"),
@@ -120,8 +118,8 @@ def _candidate_terms(examples: DataFrame, clean_weight: float, max_terms: int) -
     by_term = by_word.withColumn("term", term).groupBy("term")
     by_term = by_term.agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
     precise = F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean") * clean_weight)
-    best = by_term.where(precise & (F.col("uses") >= _MIN_USES)).sort(F.desc("toxic"), "term").limit(max_terms)
-    return [row.term for row in best.select("term").collect()]
+    candidates = by_term.where(precise & (F.col("uses") >= _MIN_USES))
+    return sorted(row.term for row in candidates.select("term").collect())
 
 
 def _training_matrix(examples: DataFrame, terms: list[str]) -> tuple[SparseRows, np.ndarray]:
