@@ -57,7 +57,7 @@ def find_leaks(
     if it also holds other items of that size. The default ``radius`` leaves room for that; a lower ``min_similarity``
     calls for a wider one.
 
-    A text with fewer words than a shingle is one shingle, so such an item matches only a document of just these words.
+    An item with fewer words than a shingle is one shingle of its own length, found wherever its words stand in a row.
     A document shorter than an item is compared whole. Null and wordless texts match nothing. Ids are only carried
     along, null or not; repeated documents repeat in the result, repeated items do not. Other columns are ignored.
     """
@@ -66,10 +66,11 @@ def find_leaks(
 
     def search(block: Broadcast) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = None
+            matchers = None
             for batch in text_slices(batches):
-                matcher = matcher or _Matcher(block.value, min_similarity, width, radius)
-                yield matcher.leaks(batch)
+                matchers = matchers or [_Matcher(own, min_similarity, width, radius) for own in _by_width(block, width)]
+                words = folded_words(batch["text"])
+                yield from (matcher.leaks(batch["doc_id"], words) for matcher in matchers)
 
         return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(scan, _LEAKS)
 
@@ -112,12 +113,19 @@ def _item_blocks(items: DataFrame, width: int, block_shingles: int, block_items:
         yield table.where(F.col("block") == block).toArrow()
 
 
+def _by_width(block: Broadcast, width: int) -> list[pa.Table]:
+    """A block's items, divided by the number of words in their shingles."""
+    widths = np.minimum(block.value["n_words"].to_numpy(), width)
+    return [block.value.filter(widths == own) for own in np.unique(widths)]
+
+
 class _Matcher:
-    """Searches slices of the corpus for the items of one block."""
+    """Searches slices of the corpus for some items whose shingles are equally long."""
 
     def __init__(self, items: pa.Table, min_similarity: float, width: int, radius: int):
-        self._ids, self._min_similarity, self._width = items["item_id"].combine_chunks(), min_similarity, width
+        self._ids, self._min_similarity = items["item_id"].combine_chunks(), min_similarity
         sizes = items["n_words"].to_numpy()
+        self._width, self._full_width = min(int(sizes[0]), width), width
         bounds, weights = bounds_of(pc.list_value_length(items["shingle"]).to_numpy()), flat(items["weight"])
         known, number = np.unique(flat(items["shingle"]).view(np.uint64), return_inverse=True)
         self._known, self._weights = HashSet(known), np.zeros(len(known), np.int64)
@@ -131,9 +139,8 @@ class _Matcher:
         edges = bounds_of(pc.list_value_length(items["sequence"]).to_numpy())
         self._index = HammingIndex(self._prints(np.searchsorted(known, sequence), edges[:-1], edges[1:]), sizes, radius)
 
-    def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = folded_words(batch["text"])
-        pieces = shingles(words, self._width)
+    def leaks(self, doc_ids: pa.Array, words: Words) -> pa.RecordBatch:
+        pieces = shingles(words, self._width, self._full_width)
         marked, numbers = self._known.find(pieces.hashes)
         owners = np.searchsorted(pieces.bounds, marked, side="right") - 1
         marks = marked - pieces.bounds[owners] + words.bounds[owners]
@@ -148,7 +155,7 @@ class _Matcher:
             passed = held >= self._totals[item] * self._min_similarity
             found.append(_best_windows(np.array([rows, item, held, starts, ends])[:, passed]))
         rows, item, held, starts, ends = _best_windows(np.hstack(found))
-        ids = {"doc_id": batch["doc_id"].take(rows), "item_id": self._ids.take(item)}
+        ids = {"doc_id": doc_ids.take(rows), "item_id": self._ids.take(item)}
         window = {"first_word": starts - words.bounds[rows], "n_words": ends - starts}
         return pa.record_batch(ids | {"similarity": held / self._totals[item]} | window)
 

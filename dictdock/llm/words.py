@@ -41,8 +41,11 @@ def chain(earlier: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (earlier ^ (earlier >> 29)) * _CHAIN + words
 
 
-def shingles(words: Words, width: int) -> Words:
-    """Every run of ``width`` words, in order. A text with fewer words has one shingle, and one without words none."""
+def shingles(words: Words, width: int, full_width: int = 0) -> Words:
+    """Every run of ``width`` words, in order. A text with fewer words has one shingle, and one without words none.
+
+    With a greater ``full_width``, each run has the hash that a text of just its words has at that width.
+    """
     lengths = np.diff(words.bounds)
     starts = words.bounds[:-1] + (width - 1) * np.arange(len(lengths))
     padded = np.zeros(len(words.hashes) + (width - 1) * (len(lengths) + 1), np.uint64)
@@ -50,6 +53,8 @@ def shingles(words: Words, width: int) -> Words:
     hashes = padded[: len(padded) - width + 1]
     for step in range(1, width):
         hashes = chain(hashes, padded[step : step + len(hashes)])
+    for _ in range(width, full_width):
+        hashes = chain(hashes, np.uint64(0))
     counts = np.maximum(lengths - width + 1, lengths > 0)
     return Words(mix(hashes[ranges(starts, counts)]), bounds_of(counts))
 
