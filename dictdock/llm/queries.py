@@ -74,7 +74,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in shards of near equal bytes that keep equal texts together."""
+    """Each document's place in shards of near equal bytes that keep equal texts together. Nulls form no group."""
     docs = corpus_table(spark, data_dir, "documents")
     facts = materialize(
         docs.select(

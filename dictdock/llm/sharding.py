@@ -10,6 +10,7 @@ only their totals are ever collected.
 
 import heapq
 from collections.abc import Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -22,6 +23,7 @@ from dictdock.workspace import materialize
 
 _FILL_LOTS_PER_SHARD = 64
 _MOVE_LOTS = 1 << 15
+_IDLE_STEPS = 4
 
 
 def links_by_key(docs: DataFrame, key: Column) -> DataFrame:
@@ -32,12 +34,13 @@ def links_by_key(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, size: Column, shards: int = 16, slack: float = 0.01, max_steps: int = 12
+    docs: DataFrame, links: DataFrame, size: Column, shards: int = 16, slack: float = 0.01, max_steps: int | None = None
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, so that few ``links`` (``a``, ``b``) are cut and the shards' sizes are near equal.
 
     No move fills a shard beyond the mean size plus ``slack``, so a group too large for one shard is split. Slots
     number a shard's rows from 0 without gaps, in shuffled order. The result does not depend on the rows' layout.
+    Documents move until no move fits, or four steps in a row cut no fewer links, or for ``max_steps`` if it is given.
 
     Rows that share a ``doc_id`` go to one shard and get a slot each. Rows with a null id have no links, and a null
     size counts as 0. Links with a null or unknown end, and those of a document to itself, are ignored; a repeated
@@ -91,24 +94,24 @@ def _fill(nodes: DataFrame, loads: Sequence[int]) -> tuple[DataFrame, list[int]]
 
 
 def _propagate(
-    state: DataFrame, edges: DataFrame, loads: list[int], capacity: float, max_steps: int, keep: Keep
+    state: DataFrame, edges: DataFrame, loads: list[int], capacity: float, max_steps: int | None, keep: Keep
 ) -> tuple[DataFrame, list[int]]:
-    """Move linked documents until no wish can be granted. Gives the placement that cut fewest links, with its loads.
+    """Move linked documents until the cut stops falling. Gives the placement that cut fewest links, with its loads.
 
     Neighbours that move at once may pass each other for ever. So in even steps the *hubs*, which have no lesser
     neighbour, hold still, and in odd steps a random half of all documents does.
     """
-    best = None
-    for step in range(max_steps + 1):
+    best, best_step = None, 0
+    for step in count():
         on_turn = ~F.col("is_hub") if step % 2 == 0 else F.xxhash64("node", F.lit(step)) > 0
         state = keep(_with_wishes(state, edges).withColumn("lot", _move_lot(on_turn, len(loads), step)))
         lots = state.groupBy("lot", "shard", "wish").agg(*(F.sum(n).alias(n) for n in ("size", "gain", "cut")))
         lots = sorted(lots.collect(), key=lambda lot: (-lot.gain / max(lot.size, 1), lot.lot))
         cut = sum(lot.cut for lot in lots)
         if best is None or cut < best[0]:
-            best = cut, state, loads
+            best, best_step = (cut, state, loads), step
         wishes = [lot for lot in lots if lot.gain > 0]
-        if step == max_steps or not _grant(wishes, loads, capacity)[0]:
+        if step in (max_steps, best_step + _IDLE_STEPS) or not _grant(wishes, loads, capacity)[0]:
             break
         granted, loads = _grant([lot for lot in wishes if lot.lot % 2], loads, capacity)
         moved = state.join(_decisions(state, granted, "granted"), "lot", "left")

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from dictdock.llm import sharding
 from dictdock.llm.queries import balanced_shards, stored_size
 from dictdock.llm.sharding import assign_shards, cut_links, links_by_key, write_shards
 from tests.llm.support import documents
@@ -41,6 +42,14 @@ def test_propagation_gathers_communities_within_capacity(spark):
     assert cut_links(placed, links).count() < 0.2 * len(pairs)
 
 
+def test_propagation_goes_on_for_as_long_as_the_cut_falls(spark, monkeypatch):
+    grant = sharding._grant
+    monkeypatch.setattr(sharding, "_grant", lambda wishes, *room: grant(wishes[:1], *room))
+    links, docs = spark.createDataFrame([(i, 0) for i in range(1, 30)], LINKS), spark.range(30).toDF("doc_id")
+    # Half of the star starts in the other shard, and comes over one document per step.
+    assert assign_shards(docs, links, F.lit(1), shards=2, slack=1).select("shard").distinct().count() == 1
+
+
 def test_a_group_too_large_for_a_shard_is_split_whatever_the_layout(spark, configure):
     def place(docs):
         return sorted(assign_shards(docs, links_by_key(docs, F.col("text")), F.lit(1), shards=6).collect())
