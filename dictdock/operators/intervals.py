@@ -13,6 +13,8 @@ SPAN = ["first_day", "last_day"]
 DAWN = -10_000_000
 """A day number before any date."""
 
+_BLOCK_SIZES = (-2 * DAWN).bit_length()
+_LANES = 1024
 _FEW_EVENTS = 16
 _SLOT_MICROS = 600 * 1_000_000
 
@@ -22,17 +24,20 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str], id_column: str) -> D
 
     Spans include both ``first_day`` and ``last_day``; a null last day is open. In order of first day, a row
     overlaps exactly the rows that follow it up to the last one that begins by its end. Only those pairs are
-    produced, so the work is proportional to the result. A key is never sorted whole: rows are numbered within
-    their first day, and running totals have one row per key and day.
+    produced, so the work is proportional to the result. Neither a key nor one of its days is ever sorted whole:
+    rows are numbered within hashed lanes of their first day, and running totals have one row per day or lane.
     """
-    rows = materialize(rows.withColumn("end_day", F.coalesce("last_day", F.lit(date.max))))
+    lane, lane_keys = F.pmod(F.xxhash64(id_column), F.lit(_LANES)), [*keys, "first_day", "lane"]
+    rows = materialize(rows.withColumns({"end_day": F.coalesce("last_day", F.lit(date.max)), "lane": lane}))
     ends = rows.select(*keys, F.posexplode(F.array("first_day", "end_day")).alias("is_end", "day"))
     days = ends.groupBy(*keys, "day").agg(F.count_if(F.col("is_end") == 0).alias("begins"))
     days = days.withColumn("begun", F.sum("begins").over(Window.partitionBy(*keys).orderBy("day")))
-    earlier = days.selectExpr(*keys, "day AS first_day", "begun - begins AS earlier")
+    lanes = rows.groupBy(*lane_keys).count().join(days.withColumnRenamed("day", "first_day"), lane_keys[:-1])
+    from_here = F.sum("count").over(Window.partitionBy(*keys, "first_day").orderBy(F.desc("lane")))
+    earlier = lanes.select(*lane_keys, (F.col("begun") - from_here).alias("earlier"))
     reached = days.selectExpr(*keys, "day AS end_day", "begun AS reach")
-    counted = lookup(lookup(rows, earlier, [*keys, "first_day"]), reached, [*keys, "end_day"])
-    rank = F.col("earlier") + F.row_number().over(Window.partitionBy(*keys, "first_day").orderBy(id_column))
+    counted = lookup(lookup(rows, earlier, lane_keys), reached, [*keys, "end_day"])
+    rank = F.col("earlier") + F.row_number().over(Window.partitionBy(*lane_keys).orderBy(id_column))
     ranked = materialize(counted.select(*keys, F.struct(id_column, *SPAN).alias("a"), rank.alias("rank"), "reach"))
     leaders = widen(ranked.where("reach > rank"), *keys, "rank")
     partners = leaders.select(*keys, "a", F.expr("explode(sequence(rank + 1, reach)) AS rank"))
@@ -114,11 +119,22 @@ def coverage(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def least_by_stretch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The covered stretches of ``coverage``, each with the least ``value`` among the rows whose spans hold it."""
-    spans = rows.groupBy(*keys, *SPAN).agg(F.min(value).alias(value))
-    day = F.date_from_unix_date("since")
-    holds = day.between(F.col("first_day"), F.coalesce("last_day", day))
-    held = lookup(coverage(spans, keys).where("covered"), spans, keys, "inner", holds)
+    """The covered stretches of ``coverage``, each with the least ``value`` among the rows whose spans hold it.
+
+    Days are grouped into blocks of 1, 2, 4 and so on. A span is tiled by at most two blocks of each size, and a stretch
+    begins in one of each. They meet only in those blocks, so the work is linear however many spans a key has.
+    """
+    spans, block_keys = rows.groupBy(*keys, *SPAN).agg(F.min(value).alias(value)), [*keys, "level", "block"]
+    level = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_SIZES - 1))).alias("level")
+    begin, end = F.unix_date("first_day") - DAWN, F.coalesce(F.unix_date("last_day") + 1, F.lit(-DAWN)) - DAWN
+    sizes = spans.select(*keys, value, begin.alias("_begin"), end.alias("_end"), level)
+    first, last = F.expr("((_begin - 1) >> level) + 1"), F.expr("(_end >> level) - 1")
+    # A whole block at either end is a tile unless it pairs up with its inner neighbour into a larger one.
+    tiles = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)))
+    tiled = sizes.where(first <= last).withColumn("block", F.explode(tiles))
+    least = tiled.groupBy(*block_keys).agg(F.min(value).alias(value))
+    stretches = coverage(spans, keys).where("covered").select("*", level)
+    held = lookup(stretches.withColumn("block", F.expr(f"(since + {-DAWN}) >> level")), least, block_keys, "inner")
     return held.groupBy(*keys, "since", "until").agg(F.min(value).alias(value))
 
 

@@ -96,6 +96,30 @@ def test_overlaps_of_spans(spark):
     assert_same_rows(both.select("key", *intervals.SPAN, "touching", "least_ids"), expected)
 
 
+def test_spans_that_begin_on_one_day_are_paired_once_each(spark):
+    day = date(2024, 1, 1)
+    spans = [(0, i, day + timedelta(i // 150), None if i % 7 == 0 else day + timedelta(i // 150)) for i in range(200)]
+    rows = small_frame(spark, spans, "key int, id int, first_day date, last_day date")
+    pairs = intervals.overlapping_pairs(rows, ["key"], "id").select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"))
+    assert_same_rows(pairs, [(a[1], b[1]) for a, b in combinations(spans, 2) if b[2] <= (a[3] or date.max)])
+
+
+def test_each_day_gets_the_least_value_of_the_spans_that_hold_it(spark):
+    random, epoch = Random(4), date(1970, 1, 1)
+    starts = [epoch + timedelta(random.randrange(-400, 400)) for _ in range(150)]
+    lengths = [random.choice([0, 1, 2, 7, 8, 31, 64, 200]) for _ in starts]
+    spans = [(i % 3 // 2, day, day + timedelta(n), n + i % 50) for i, (day, n) in enumerate(zip(starts, lengths))]
+    spans += [(0, epoch, None, 180), (2, date(1600, 1, 1), date(9999, 12, 31), 5), (2, None, None, 1)]
+    rows = small_frame(spark, spans, "key int, first_day date, last_day date, value int")
+    stretches = intervals.least_by_stretch(rows, ["key"], "value").collect()
+    for key in range(3):
+        for number in [-200_000, *range(-410, 610), 2_000_000]:
+            day = epoch + timedelta(number)
+            held = [n for own, first, last, n in spans if own == key and first and first <= day <= (last or day)]
+            found = [row.value for row in stretches if row.key == key and row.since <= number < row.until]
+            assert found == sorted(held)[:1]
+
+
 def test_matching_in_time_for_quiet_and_crowded_keys(spark):
     random = Random(2)
 
