@@ -28,6 +28,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The customary way to cut text before byte-level BPE.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SENTENCE_END = r"\n|[.!?] +(?=\S)"
+"""A sentence keeps the spaces after it. The token that opens the next one begins with the last of them, and crosses."""
+
 type Rule = Literal["first", "majority", "proportional"]
 
 _SECTIONS = "array<struct<name:string,start:long,end:long>>"
@@ -39,8 +42,14 @@ def split_sections(boundary: str = r"\n") -> Column:
 
     They cover the text without gaps; a null or empty text has none.
     """
-    pieces = F.regexp_extract_all(whole_text(), F.lit(rf"(?s)(?=.).*?(?:{boundary}|\z)"), 0)
-    return _consecutive(F.transform(pieces, lambda piece: F.length(piece)), lambda i: i.cast("string"), 0)
+    return _consecutive(F.transform(_pieces(boundary), lambda piece: F.length(piece)), lambda i: i.cast("string"), 0)
+
+
+def paragraph_totals(counts: Column, boundary: str) -> Column:
+    """Add up by paragraph the ``counts`` of the sections of a ``boundary`` that matches every line break too."""
+    closes = F.transform(_pieces(boundary), lambda piece, i: piece.endswith("\n") | (i == F.size(counts) - 1))
+    at_ends = F.array_compact(F.zip_with(closes, scan(counts), F.when))
+    return let(at_ends, lambda own: F.transform(own, lambda total, i: total - F.coalesce(F.get(own, i - 1), F.lit(0))))
 
 
 def join_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[Column, Column]:
@@ -89,6 +98,10 @@ def attribute_tokens(
     return annotate(docs, prepare, _COUNTS, F.col("section_tokens").alias("sections"))
 
 
+def _pieces(boundary: str) -> Column:
+    return F.regexp_extract_all(whole_text(), F.lit(rf"(?s)(?=.).*?(?:{boundary}|\z)"), 0)
+
+
 def _consecutive(lengths: Column, name: Callable[[Column], Column], gap: int) -> Column:
     def sections(own: Column) -> Column:
         ends = scan(F.transform(own, lambda length: length + gap))

@@ -1,5 +1,7 @@
 import os
 import random
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -75,6 +77,23 @@ def test_very_long_texts_and_runs(spark):
     assert [len(row.section_tokens) for row in result] == [100_000, 1, 1]
 
 
+def test_the_report_allocates_the_tokens_that_cross_sentences(spark, corpus, offsets, tmp_path):
+    texts = ["It rains. Stay in!  A day?\nGood. \n\nEnd", None, "", "\n", "Yes. " * 300]
+    texts += [doc["text"] for doc in corpus[:30]]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(paragraph_tokens(spark, str(tmp_path)).collect())
+    assert (rows[0].n_sentences, rows[0].n_paragraphs, rows[0].n_crossing) == (6, 4, 2)
+
+    def expected(text, boundary):
+        cuts = sorted({0, len(text), *(match.end() for match in re.finditer(boundary, text, re.ASCII))})
+        counts, crossing, _ = allocate(offsets(text), [("", *ends) for ends in pairwise(cuts)], "majority")
+        return ",".join(str(int(count)) for count in counts), crossing
+
+    for row, text in zip(rows, texts, strict=True):
+        assert (row.sentence_tokens, row.n_crossing) == expected(text or "", r"\n|[.!?] +(?=\S)")
+        assert row.paragraph_tokens == expected(text or "", r"\n")[0]
+
+
 def test_the_report_accounts_for_every_token(spark, corpus_dir, corpus, offsets):
     rows = {row.doc_id: row for row in paragraph_tokens(spark, corpus_dir).collect()}
     for doc in corpus:
