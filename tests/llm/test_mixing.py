@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -65,6 +66,23 @@ def test_every_prefix_is_fair_and_layout_does_not_matter(spark, configure):
     assert again.schedule.sort("served").collect() == schedule
 
 
+def test_the_schedule_equals_a_plain_fair_queue(spark):
+    rng, shares, budget = random.Random(1), {"a": 1.0, "b": 2.0, "c": 4.0}, 900
+    sizes = spark.createDataFrame([(i, rng.choice("aaaaabbbbc"), rng.randint(1, 4)) for i in range(300)], SIZES)
+    shuffled = sorted(sizes.selectExpr("xxhash64(0, doc_id, source, size)", "*").collect())
+    sent, arrivals = Counter(), []
+    for epoch in range(3):
+        for _, doc_id, source, size in shuffled:
+            sent[source] += size
+            arrivals.append((sent[source] / shares[source], source, epoch, doc_id, size))
+    arrivals.sort()
+    expected = [(*own, total) for own, total in zip(arrivals, accumulate(a[-1] for a in arrivals)) if total <= budget]
+    assert len({finish for finish, *_ in expected}) < len(expected)
+
+    schedule = mix_sources(sizes, weights(spark, list(shares.items())), budget).schedule.sort("served")
+    assert schedule.select("finish", "source", "epoch", "doc_id", "size", "served").collect() == expected
+
+
 def test_odd_rows_and_ties(spark):
     rows = [(1, None, 5), (None, "a", 5), (2, "a", None), (3, "a", 0), (4, "unweighted", 5), (5, "b", 5), (5, "b", 5)]
     docs = documents(spark, rows, SIZES)
