@@ -12,7 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dictdock.operators.screening import route, well_formed
+from dictdock.functions.columns import with_computed
+from dictdock.operators.screening import route
 from dictdock.sources import xml
 from dictdock.sources.tables import read_for_parsing
 from dictdock.workspace import materialize, output_folder
@@ -24,8 +25,8 @@ SMOOTHING = 0.001
 
 def describe(files: DataFrame) -> DataFrame:
     """Each well-formed file's distinct element ``paths``, with the ``table_name`` that its name gives."""
-    paths = xml.distinct_paths(F.col("content")).alias("paths")
-    return well_formed(route(files, "xml")).select("file_id", "arrived_at", "table_name", paths)
+    described = with_computed(route(files, "xml"), paths=xml.distinct_paths(F.col("content")))
+    return described.dropna(subset="paths").select("file_id", "arrived_at", "table_name", "paths")
 
 
 def train(described: DataFrame) -> PipelineModel:

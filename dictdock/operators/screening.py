@@ -116,11 +116,6 @@ def winners_of(members: DataFrame, ext: str) -> DataFrame:
     return convertible(members).where(F.col("ext") == ext)
 
 
-def well_formed(files: DataFrame) -> DataFrame:
-    """The XML files that parse from end to end, whatever their names."""
-    return xml.inspect(files, {}, F.lit("")).where(F.col("xml.error").isNull()).drop("xml", xml.INDEX)
-
-
 def inspect_xml(files: DataFrame, schemas: Schemas, table: Column, flatten: bool = False) -> DataFrame:
     """Add ``xml``: the root, records and error of each file whose ``table`` has a schema."""
     return xml.inspect(files, schemas, table, table.isin(list(schemas)), flatten)

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from dictdock.functions.columns import constant, let, with_computed
 from dictdock.functions.xsd_types import FACETS, FORMS, has_type, satisfies
 from dictdock.operators.frames import small_frame
-from dictdock.sources import large, xml
-from dictdock.sources.sizes import by_file_size
+from dictdock.sources import xml
 from dictdock.sources.xsd import Schemas
 from dictdock.sources.xsd_content import first_fault
 from dictdock.sources.xsd_model import ANY_TYPE, Model, element_models
@@ -45,8 +44,8 @@ _FAULT = "struct<rule:string, name:string>"
 _ORDER_STATE = "struct<seen:array<bigint>, place:int, fault:string>"
 
 
-def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
-    """One row per violation in screened XML files: its ``element_index``, ``element_path``, ``rule`` and ``detail``.
+def schema_violations(files: DataFrame, schemas: Schemas) -> DataFrame:
+    """One row per violation in routed XML files: its ``element_index``, ``element_path``, ``rule`` and ``detail``.
 
     - ``root_mismatch`` or ``undeclared``: the schema has no such element there. Nothing in it is checked.
     - ``too_many``: a sibling of its name beyond the limit. It is still checked.
@@ -61,18 +60,9 @@ def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
     groups only the first fault is reported. Elements are never shuffled: each brings the list of its children, and the
     declarations, whose number the size of the schemas bounds, are broadcast.
     """
-    spark = screened.sparkSession
+    spark = files.sparkSession
     models = {table: [_checkable(spark, own) for own in element_models(schemas[table].text)] for table in schemas}
-    has_model = F.col("table_name").isin([table for table in models if models[table]])
-    unreadable = F.struct(F.lit("bad_schema").alias("status"), F.lit("the schema cannot be read").alias("reason"))
-    refusal = F.when(F.col("xml.root").isNull(), F.struct("status", "reason")).when(~has_model, unreadable)
-
-    def read(files: DataFrame, spread: bool) -> DataFrame:
-        accepted = large.only_if(files.withColumn("refusal", refusal), F.col("refusal").isNull())
-        return xml.read_elements(accepted, ["file_id", "table_name", "refusal"], spread, _model_finder(models))
-
-    # Files are parted by size before their bytes depend on the verdict, so that each is inspected only once.
-    elements = by_file_size(screened, read).fillna({"element": WHOLE_FILE, "path": ""})
+    elements = _with_refusal(xml.read_elements(files, ["file_id", "table_name"], label=_model_finder(models)), models)
     demands = attrgetter("max_occurs", "xsd_type", "facets", "children", "unsupported", *_FLAGS)
     rows = ((table, number, *demands(model)) for table in models for number, model in enumerate(models[table]))
     declarations = F.broadcast(small_frame(spark, rows, _DECLARATION))
@@ -92,12 +82,30 @@ def schema_violations(screened: DataFrame, schemas: Schemas) -> DataFrame:
     return doubtful.select("file_id", "table_name", F.inline(F.array_compact(findings)))
 
 
+def _with_refusal(elements: DataFrame, models: Mapping[str, list[Model]]) -> DataFrame:
+    """Of a file that cannot be validated, move one row to ``WHOLE_FILE``; its ``refusal`` has status and reason."""
+
+    def refused(status: str, reason: Column) -> Column:
+        return F.struct(F.lit(status).alias("status"), reason.alias("reason"))
+
+    has_model = F.col("table_name").isin([table for table in models if models[table]])
+    refusal = F.when(F.col("element").isNull(), refused("parse_error", F.col("text"))).when(
+        (F.col("element") == 0) & ~has_model, refused("bad_schema", F.lit("the schema cannot be read"))
+    )
+    is_refused = F.col("refusal").isNotNull()
+    whole_file = {"element": WHOLE_FILE, "path": "", "children": None}
+    moved = {name: F.when(is_refused, value).otherwise(F.col(name)) for name, value in whole_file.items()}
+    return elements.withColumn("refusal", refusal).withColumns(moved)
+
+
 def _model_finder(models: Mapping[str, list[Model]]) -> Callable[[str, str], int | None]:
     """A function that follows a path through a table's models, and gives the number of the one at its end."""
     roots = {table: own[0].name for table, own in models.items() if own}
     steps = {table: [(model.below, _label_of_others(model)) for model in own] for table, own in models.items()}
 
     def number_of(table: str, path: str) -> int | None:
+        if table not in roots:
+            return None
         root, *names = path.split("/")
         number = 0 if root == roots[table] else _UNDECLARED
         for name in names:

@@ -124,13 +124,10 @@ def _delivered_rules(files: DataFrame, schemas: Schemas) -> DataFrame:
     A convertible file without records still replaces the set before it, so it gives a row without a ``row_index``.
     """
     keep = ["origin", "file_id", "arrived_at", *RELEASE, *STAMP]
-    records = xml.read_records(files, schemas, keep, {RULE_TABLE: [*RULE_PARTS, _SETTING_PATH]}, keep_empty=True)
-    repeats = xml.read_leftovers(files, schemas, ["origin", "file_id"]).where(F.col("path") == _SETTING_PATH)
-    further = repeats.groupBy(*_RULE).agg(F.collect_set("text").alias("further"))
-    settings = F.array_append(F.coalesce("further", F.array()), F.element_at("cells", -1))
+    records = xml.read_repeats(files, schemas, keep, RULE_PARTS, _SETTING_PATH)
     parts = (F.nullif(F.get("cells", i), F.lit("")).alias(name) for i, name in enumerate(RULE_PARTS))
-    named = F.filter(settings, lambda text: text != "").alias("settings")
-    return records.join(further, _RULE, "left").select(*keep, "row_index", *parts, named)
+    settings = F.array_distinct(F.array_remove("repeats", "")).alias("settings")
+    return records.select(*keep, "row_index", *parts, settings)
 
 
 def _interpret(rules: DataFrame, fields: Mapping[str, _Field], listed: DataFrame) -> DataFrame:

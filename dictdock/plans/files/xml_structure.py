@@ -72,7 +72,7 @@ def outline_unknown_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline the dictionaries that have no schema yet, path by path, so that one can be written."""
     files = screening.route(read_for_parsing(spark, data_dir, "xml_files"), "xml")
     unknown = files.dropna(subset="table_name").where(~F.col("table_name").isin(list(read_schemas(spark, data_dir))))
-    elements = xml.read_elements(screening.well_formed(unknown), ["file_id", "table_name"])
+    elements = xml.read_elements(unknown, ["file_id", "table_name"]).dropna(subset="element")
     return elements.groupBy("table_name", F.col("path").alias("element_path")).agg(
         F.count_distinct("file_id").alias("files"),
         F.count("*").alias("occurrences"),
@@ -84,8 +84,9 @@ def outline_unknown_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_name_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings and namespaces under which each element is delivered, all of which conversion folds to one."""
-    files = screening.screen_xml(read_for_parsing(spark, data_dir, "xml_files"), usable(read_schemas(spark, data_dir)))
-    elements = xml.read_elements(screening.convertible(files), ["file_id", "table_name"])
+    files, schemas = read_candidates(spark, data_dir)
+    has_its_root = F.substring_index("path", "/", 1) == screening.expected_root(schemas)
+    elements = xml.read_elements(files, ["file_id", "table_name"]).where(has_its_root)
     spellings = elements.groupBy("table_name", "path", "tag").agg(
         F.count("*").alias("occurrences"), F.count_distinct("file_id").alias("files")
     )
@@ -114,5 +115,5 @@ def xml_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _validated(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     schemas = read_schemas(spark, data_dir, source)
-    files = screening.screen_xml(read_for_parsing(spark, data_dir, "xml_files"), schemas)
+    files = screening.route(read_for_parsing(spark, data_dir, "xml_files"), "xml")
     return schema_violations(files.where(F.col("table_name").isin(list(schemas))), schemas)

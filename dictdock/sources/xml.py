@@ -5,9 +5,9 @@ elements and returns the records that precede a fault. So documents are tokenize
 memory, and all that follows is DataFrame work. Elements match by lower-cased local name; an element's
 text is what precedes its first child, stripped.
 
-An ordinary document is parsed once: the readers of records check it as they read it, and ``inspect`` can flatten it
-as it checks. A large one gets one serial pass, which checks it and notes the byte offsets of its records; many tasks
-then parse those ranges.
+An ordinary document is parsed once: the readers check it as they read it, and ``inspect`` can flatten it as it checks.
+A large one gets one serial pass, which checks it and notes the byte offsets of its records; many tasks then parse
+those ranges.
 """
 
 import io
@@ -116,6 +116,25 @@ def read_records(
     return _expand_records(files, schemas, flat, StructType.fromDDL(_FLAT_RECORD), keep, keep_empty, spread)
 
 
+def read_repeats(
+    files: DataFrame, schemas: Schemas, keep: Sequence[str], paths: Sequence[str], repeated: str
+) -> DataFrame:
+    """As ``read_records`` with ``keep_empty``, for the same ``paths`` in every table, and with ``repeats``.
+
+    These are the texts of all elements at the path ``repeated``, in document order, below later groups too.
+    """
+    flat, steps = _flattener(dict.fromkeys(schemas, paths)), repeated.split("/")
+
+    def with_repeats(table: str, record: Element, names: Mapping[str, str]) -> list[tuple]:
+        reached = [record]
+        for step in steps:
+            reached = [child for parent in reached for child in parent if names[child.tag] == step]
+        return [(*row, [*map(_leading_text, reached)]) for row in flat(table, record, names)]
+
+    produced = StructType.fromDDL(f"{_FLAT_RECORD}, repeats array<string>")
+    return _expand_records(files, schemas, with_repeats, produced, keep, keep_empty=True)
+
+
 def cell_text(ordinal: int) -> Column:
     """The value in one of a record's ``cells``: empty text if the element is missing."""
     return F.expr(f"coalesce(cells[{ordinal}], '')")
@@ -188,7 +207,9 @@ def read_elements(
     spread: bool | None = None,
     label: Callable[[str, str], int | None] | None = None,
 ) -> DataFrame:
-    """One row per element of well-formed documents of any shape. A file without content gives one row of nulls.
+    """One row per element of documents of any shape, which are checked as they are read.
+
+    A file without content gives one row of nulls. So does a malformed one, but with its fault as the ``text``.
 
     ``element`` numbers the start tags, ``path`` starts at the root, ``nth`` counts from 1 among siblings of the
     same name and ``tag`` is the name as written, after any ``{namespace}``. ``children`` lists the runs of equally
@@ -198,24 +219,29 @@ def read_elements(
     """
     if spread is None:
         return by_file_size(files, lambda part, large: read_elements(part, keep, large, label))
-    nothing = [(None,) * 7]
     table_name, text_of = (["table_name"], _direct_text) if label else ([], _leading_text)
 
     def labelled(rows: Iterable[tuple], *table: str) -> Iterable[tuple]:
         of_path = cache(lambda path: path and label(*table, path))
         return ((*row, of_path(row[1])) for row in rows) if label else rows
 
-    def elements(content: bytes | None, large: dict | None, *table: str) -> Iterator[tuple]:
-        with opened(content, large) as stream:
-            yield from labelled(nothing if content is None and large is None else _elements(stream, text_of), *table)
+    def elements(content: bytes | None, large: dict | None, *table: str) -> Iterable[tuple]:
+        return labelled(_checked_elements(content, large, text_of), *table)
 
     def pieces(content: bytes | None, large: dict | None) -> Iterator[tuple]:
+        fault = _fault(content, large)
+        if fault or (content is None and large is None):
+            yield None, None, None, fault
+            return
         with opened(content, large) as stream:
-            yield from [(None,) * 3] if content is None and large is None else element_pieces(stream, _LocalNames())
+            yield from ((*piece, None) for piece in element_pieces(stream, _LocalNames()))
 
-    def elements_of_piece(content: bytes | None, first: int, enclosing: list[dict], *table: str) -> Iterable[tuple]:
-        rows = nothing if content is None else _piece_elements(content, first, map(resumed, enclosing), text_of)
-        return labelled(rows, *table)
+    def elements_of_piece(
+        content: bytes | None, first: int, enclosing: list[dict], fault: str | None, *table: str
+    ) -> Iterable[tuple]:
+        if content is None:
+            return labelled([_no_element(fault)], *table)
+        return labelled(_piece_elements(content, first, map(resumed, enclosing), text_of), *table)
 
     def resumed(own: dict) -> tuple:
         return own["element"], own["nth"], own["counts"], [tuple(run.values()) for run in own["children"]]
@@ -226,18 +252,21 @@ def read_elements(
     if not spread:
         return expand(with_large(files), elements, ["content", "large", *table_name], produced, keep)
     state = f"struct<element:bigint, nth:bigint, counts:map<string,bigint>, children:{runs}>"
-    piece = f"content binary, first_element bigint, enclosing array<{state}>"
+    piece = f"content binary, first_element bigint, enclosing array<{state}>, fault string"
     shared = widen(expand(with_large(files), pieces, ["content", "large"], piece, dict.fromkeys([*keep, *table_name])))
-    return expand(shared, elements_of_piece, ["content", "first_element", "enclosing", *table_name], produced, keep)
+    arguments = ["content", "first_element", "enclosing", "fault", *table_name]
+    return expand(shared, elements_of_piece, arguments, produced, keep)
 
 
 def distinct_paths(content: Column) -> Column:
-    """The sorted paths of a document's elements, each once."""
+    """The sorted paths of a document's elements, each once; null unless it is well-formed."""
+
+    def paths_of(document: pa.Scalar) -> list[str] | None:
+        return sorted({row[1] for row in _checked_elements(document.as_py(), None)} - {None}) or None
 
     @F.arrow_udf("array<string>")
     def element_paths(contents: pa.Array) -> pa.Array:
-        paths = [sorted({element[1] for element in _elements(io.BytesIO(content.as_py()))}) for content in contents]
-        return pa.array(paths, pa.list_(pa.string()))
+        return pa.array(map(paths_of, contents), pa.list_(pa.string()))
 
     return element_paths(content)
 
@@ -365,6 +394,44 @@ def _direct_text(element: Element) -> str:
     return "".join([element.text or "", *(child.tail or "" for child in element)])
 
 
+def _checked_elements(
+    content: bytes | None, large: dict | None, text_of: Callable[[Element], str] = _leading_text
+) -> Iterator[tuple]:
+    """All elements of a well-formed document, or else one row that stands for none.
+
+    Rows are held back until the end tag. A document that is too long for that, or may have a DOCTYPE, is checked first.
+    """
+    if content is None and large is None:
+        yield _no_element(None)
+    elif not large and len(content) <= _WHOLE_TREE_BYTES and not any(mark in content for mark in _DOCTYPE_MARKS):
+        try:
+            rows = list(_elements(io.BytesIO(content), text_of))
+        except (ParseError, LookupError, ValueError) as error:
+            rows = [_no_element(str(error))]
+        yield from rows
+    elif fault := _fault(content, large):
+        yield _no_element(fault)
+    else:
+        with opened(content, large) as stream:
+            yield from _elements(stream, text_of)
+
+
+def _fault(content: bytes | None, large: dict | None) -> str | None:
+    """Why a document is malformed; None if it is sound or absent."""
+    if content is None and large is None:
+        return None
+    try:
+        with opened(content, large) as stream:
+            check(expat.ParserCreate(namespace_separator="}"), chunks(stream))
+    except Malformed as error:
+        return str(error)
+    return None
+
+
+def _no_element(fault: str | None) -> tuple:
+    return None, None, None, None, fault, None, None
+
+
 def _elements(stream: BinaryIO, text_of: Callable[[Element], str] = _leading_text) -> Iterator[tuple]:
     """The elements in the order of their end tags, so the root comes last."""
     return _ended_elements(iterparse(stream, ("start", "end")), 0, (), text_of)

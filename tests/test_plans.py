@@ -39,9 +39,14 @@ def test_records_are_checked_and_read_in_one_pass_without_a_shuffle(plan, name):
     assert re.findall(r"\w+EvalPython|MapInArrow|ShuffleQueryStage", plan(name)) == ["MapInArrow"]
 
 
-def test_validation_inspects_once_and_tokenizes_once_without_a_shuffle(plan):
+def test_validation_checks_and_tokenizes_in_one_pass_without_a_shuffle(plan):
     steps = re.findall(r"\w+EvalPython|MapInArrow|ShuffleQueryStage", plan("xml_schema_validation"))
-    assert steps == ["MapInArrow", "ArrowEvalPython"]
+    assert steps == ["MapInArrow"]
+
+
+@pytest.mark.parametrize("name", ["outline_unknown_xml", "xml_name_fold"])
+def test_elements_are_checked_and_read_in_one_pass(plan, name):
+    assert re.findall(r"\w+EvalPython|MapInArrow", plan(name)) == ["MapInArrow"]
 
 
 def test_files_of_other_tables_are_left_out_before_they_reach_python(plan):
