@@ -19,7 +19,7 @@ from dictdock.llm.neighbours import build_index, search_index
 from dictdock.llm.packing import pack_sequences, sequence_pieces
 from dictdock.llm.pii import CONTACT_AND_CARD, find_personal_data
 from dictdock.llm.sharding import assign_shards, links_by_key
-from dictdock.llm.token_counts import SENTENCE_END, attribute_tokens, paragraph_totals, split_sections
+from dictdock.llm.token_counts import attribute_to_sentences
 from dictdock.llm.toxicity import TOXIC_FROM, ToxicityModel, score_toxicity, train_toxicity
 from dictdock.sources.tables import table_path
 from dictdock.workspace import materialize
@@ -131,9 +131,7 @@ def paragraph_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(counts: str) -> Column:
         return F.array_join(F.col(counts).cast("array<long>").cast("array<string>"), ",")
 
-    counted = attribute_tokens(corpus_table(spark, data_dir, "documents"), split_sections(SENTENCE_END))
-    counted = counted.select("doc_id", "text", "n_tokens", "n_crossing", "section_tokens")
-    return with_computed(counted, paragraph_tokens=paragraph_totals(F.col("section_tokens"), SENTENCE_END)).select(
+    return attribute_to_sentences(corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_tokens",
         "n_crossing",

@@ -7,6 +7,7 @@ meet in its own row, so this interval join needs no shuffle.
 
 import base64
 import os
+import re
 from collections.abc import Callable, Mapping
 from pathlib import Path
 from typing import Literal
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The customary way to cut text before byte-level BPE.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SENTENCE_END = r"\n|[.!?] +(?=\S)"
-"""A sentence keeps the spaces after it. The token that opens the next one begins with the last of them, and crosses."""
-
 type Rule = Literal["first", "majority", "proportional"]
 
+_SENTENCE_END = re.compile(r"[\n.!?](?:(?<=\n)| +(?=\S))", re.ASCII)
+
 _SECTIONS = "array<struct<name:string,start:long,end:long>>"
 _COUNTS = "n_tokens long, n_crossing long, n_outside long, section_tokens array<double>"
 
@@ -42,14 +43,8 @@ def split_sections(boundary: str = r"\n") -> Column:
 
     They cover the text without gaps; a null or empty text has none.
     """
-    return _consecutive(F.transform(_pieces(boundary), lambda piece: F.length(piece)), lambda i: i.cast("string"), 0)
-
-
-def paragraph_totals(counts: Column, boundary: str) -> Column:
-    """Add up by paragraph the ``counts`` of the sections of a ``boundary`` that matches every line break too."""
-    closes = F.transform(_pieces(boundary), lambda piece, i: piece.endswith("\n") | (i == F.size(counts) - 1))
-    at_ends = F.array_compact(F.zip_with(closes, scan(counts), F.when))
-    return let(at_ends, lambda own: F.transform(own, lambda total, i: total - F.coalesce(F.get(own, i - 1), F.lit(0))))
+    pieces = F.regexp_extract_all(whole_text(), F.lit(rf"(?s)(?=.).*?(?:{boundary}|\z)"), 0)
+    return _consecutive(F.transform(pieces, lambda piece: F.length(piece)), lambda i: i.cast("string"), 0)
 
 
 def join_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[Column, Column]:
@@ -85,9 +80,7 @@ def attribute_tokens(
     """
     if rule not in ("first", "majority", "proportional"):
         raise ValueError(f"Unknown rule for crossing tokens: {rule}")
-    lines = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = _shared_ranks(docs, vocabulary)
 
     def prepare() -> Annotator:
         encoder = _Encoder(shared.value, pattern)
@@ -98,8 +91,26 @@ def attribute_tokens(
     return annotate(docs, prepare, _COUNTS, F.col("section_tokens").alias("sections"))
 
 
-def _pieces(boundary: str) -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(rf"(?s)(?=.).*?(?:{boundary}|\z)"), 0)
+def attribute_to_sentences(docs: DataFrame, vocabulary: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``attribute_tokens`` by majority, with sentences as sections; their sums by paragraph are ``paragraph_tokens``.
+
+    A paragraph ends after a line break. A sentence ends there too, or after ``.``, ``!`` or ``?`` and the spaces up to
+    the next word, whose first token begins with one of them and so crosses. A null or empty text has neither. Sentences
+    are too many for Spark's interpreted array functions, so they are found where the texts are encoded.
+    """
+    shared = _shared_ranks(docs, vocabulary)
+
+    def prepare() -> Annotator:
+        encoder = _Encoder(shared.value, pattern)
+        return lambda batch: _count_sentences(encoder, batch["text"].to_pylist())
+
+    return annotate(docs, prepare, f"{_COUNTS}, paragraph_tokens array<double>")
+
+
+def _shared_ranks(docs: DataFrame, vocabulary: str | None) -> Broadcast:
+    lines = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return docs.sparkSession.sparkContext.broadcast(ranks)
 
 
 def _consecutive(lengths: Column, name: Callable[[Column], Column], gap: int) -> Column:
@@ -139,6 +150,19 @@ class _Encoder:
             return np.concatenate([whole.encode_ordinary(piece[0]) for piece in regex.finditer(self._pattern, text)])
 
 
+def _count_sentences(encoder: _Encoder, texts: list[str]) -> dict:
+    cuts = [[*(match.end() for match in _SENTENCE_END.finditer(text)), len(text)] for text in texts]
+    cuts = [own[:-1] if text[-1:] in ("", "\n") else own for text, own in zip(texts, cuts)]
+    bounds = bounds_of([len(own) for own in cuts])
+    ends = np.array([end for own in cuts for end in own], np.int64)
+    starts = np.array([start for own in cuts for start in [0, *own][:-1]], np.int64)
+    closes = np.array([text[end - 1] == "\n" or end == len(text) for text, own in zip(texts, cuts) for end in own])
+    spans = pa.StructArray.from_arrays([pa.nulls(len(ends)), starts, ends], ["name", "start", "end"])
+    counts = _count(encoder, texts, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans), "majority")
+    totals = row_sums(counts["section_tokens"].flatten().to_numpy(), np.append(0, np.flatnonzero(closes) + 1))
+    return counts | {"paragraph_tokens": lists(totals, bounds_of(closes)[bounds])}
+
+
 def _count(encoder: _Encoder, texts: list[str], sections: pa.ListArray, rule: Rule) -> dict:
     token_starts, token_ends, token_bounds = encoder.spans(texts)
     bounds = bounds_of(sections.value_lengths().fill_null(0).to_numpy())
