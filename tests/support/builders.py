@@ -8,6 +8,7 @@ import warnings
 import zipfile
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from random import Random
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -120,3 +121,15 @@ def write_landing(folder: Path, **tables) -> str:
     for name in TABLE_SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_bulky_landing(folder: Path, senders: int) -> str:
+    """A package and a loose XML file per sender, each with one made-up record of 100 kB. One task reads them all."""
+    document = flat_xml({"Id": Random(0).randbytes(50_000).hex()})
+    package = archive({"V0020125.xml": document})
+    return write_landing(
+        folder,
+        packages=[(sender, sender, "NSI01251.zip", at(sender), package) for sender in range(senders)],
+        xml_files=[(sender, sender, "V0020125.xml", at(sender), document) for sender in range(senders)],
+        schema_files=[("xsd/v002.xsd", flat_xsd("Id"))],
+    )

@@ -1,10 +1,14 @@
-"""Seeing what a job really does: the bytes that its tasks fetch and the Spark jobs that it starts."""
+"""Seeing what a job really does: the bytes that its tasks fetch or hold and the Spark jobs that it starts."""
 
 from collections import Counter
 from contextlib import contextmanager
+from functools import wraps
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from dictdock import storage
 from dictdock.sources import folders, large
 
@@ -50,6 +54,30 @@ def watch_fetches(monkeypatch, log: Path):
     return fetched
 
 
+def watch_batches(spark, monkeypatch, log: Path):
+    """Log every Arrow batch that enters or leaves Python, from Spark's default limit on.
+
+    Returns a function that gives the bytes of the largest.
+    """
+    frame = type(spark.range(0))
+    map_in_arrow, arrow_udf = frame.mapInArrow, F.arrow_udf
+
+    def logged(data):
+        if not isinstance(data, (pa.Array, pa.RecordBatch)):
+            return map(logged, data)
+        with log.open("a") as lines:
+            lines.write(f"{data.nbytes}\n")
+        return data
+
+    def watched(function):
+        return wraps(function)(lambda *arguments: logged(function(*map(logged, arguments))))
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, run, schema: map_in_arrow(rows, watched(run), schema))
+    monkeypatch.setattr(F, "arrow_udf", lambda result: lambda function: arrow_udf(result)(watched(function)))
+    return lambda: max(map(int, log.read_text().split()))
+
+
 @contextmanager
 def counted_jobs(spark):
     """Gives a function that says how many Spark jobs the block has started so far."""
