@@ -6,6 +6,7 @@ from dictdock.operators import deliveries
 from dictdock.plans.packages import convert
 from dictdock.sources.expand import in_small_batches
 from dictdock.sources.tables import read_table
+from dictdock.streaming.dictionaries import incremental_ingest
 from tests.support.builders import at, write_bulky_landing
 from tests.support.compare import assert_same_rows
 from tests.support.watching import watch_batches
@@ -41,3 +42,8 @@ def test_a_resumed_conversion_works_in_small_batches(spark, bulky, largest_batch
     progress = convert.resume_conversion(spark, bulky, stopped_at=at(100))
     assert_same_rows(progress, [(i, "0125", "1", i, 1 if i < 100 else 2, None, 1, 1) for i in range(SENDERS)])
     assert largest_batch() < MOST_BYTES
+
+
+def test_the_session_of_a_stream_gets_small_batches_too(spark, bulky, largest_batch):
+    assert_same_rows(incremental_ingest(spark, bulky), [(i, "25", "01", "1", "v002", i, 1) for i in range(SENDERS)])
+    assert largest_batch() < MOST_BYTES
