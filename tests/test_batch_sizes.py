@@ -4,6 +4,7 @@ import pytest
 
 from dictdock.operators import deliveries
 from dictdock.plans.packages import convert
+from dictdock.plans.packages.reload import period_stamp
 from dictdock.sources.expand import in_small_batches
 from dictdock.sources.tables import read_table
 from dictdock.streaming.dictionaries import incremental_ingest
@@ -47,3 +48,9 @@ def test_a_resumed_conversion_works_in_small_batches(spark, bulky, largest_batch
 def test_the_session_of_a_stream_gets_small_batches_too(spark, bulky, largest_batch):
     assert_same_rows(incremental_ingest(spark, bulky), [(i, "25", "01", "1", "v002", i, 1) for i in range(SENDERS)])
     assert largest_batch() < MOST_BYTES
+
+
+def test_records_that_are_read_later_still_come_in_small_batches(spark, bulky, largest_batch):
+    records = period_stamp(spark, bulky).selectExpr("delivery_id", "length(cells[0])", "ot_per_y")
+    assert_same_rows(records, [(i, 100_000, "25") for i in range(SENDERS)])
+    assert largest_batch() < MOST_BYTES
