@@ -5,6 +5,7 @@ import pytest
 from dictdock.operators import deliveries
 from dictdock.plans.packages import convert
 from dictdock.plans.packages.reload import period_stamp
+from dictdock.sinks.files import write_files
 from dictdock.sources.expand import in_small_batches
 from dictdock.sources.tables import read_table
 from dictdock.streaming.dictionaries import incremental_ingest
@@ -54,3 +55,16 @@ def test_records_that_are_read_later_still_come_in_small_batches(spark, bulky, l
     records = period_stamp(spark, bulky).selectExpr("delivery_id", "length(cells[0])", "ot_per_y")
     assert_same_rows(records, [(i, 100_000, "25") for i in range(SENDERS)])
     assert largest_batch() < MOST_BYTES
+
+
+def test_packages_are_converted_in_small_batches(spark, bulky, largest_batch):
+    outcomes = convert.convert_packages(spark, bulky)
+    assert_same_rows(outcomes, [(i, 0, "V0020125.xml", "v002", "ok", 1) for i in range(SENDERS)])
+    assert largest_batch() < MOST_BYTES
+
+
+def test_named_files_are_written_in_small_batches(spark, largest_batch, tmp_path):
+    pieces = spark.range(100).selectExpr("'a.csv' AS path", "id AS position", "repeat('x', 100000) AS data")
+    assert_same_rows(write_files(pieces, str(tmp_path / "out")), [("a.csv", 100)])
+    assert (tmp_path / "out/a.csv").read_bytes() == b"x" * 10_000_000
+    assert largest_batch() < MOST_BYTES
