@@ -2,12 +2,14 @@
 
 import pytest
 
-from dictdock.operators import deliveries
+from dictdock.operators import deliveries, screening
+from dictdock.plans.files.xml_content import dictionary_record_changes
 from dictdock.plans.packages import convert
 from dictdock.plans.packages.reload import period_stamp
 from dictdock.sinks.files import write_files
 from dictdock.sources.expand import in_small_batches
 from dictdock.sources.tables import read_table
+from dictdock.sources.xsd import read_schemas
 from dictdock.streaming.dictionaries import incremental_ingest
 from tests.support.builders import at, write_bulky_landing
 from tests.support.compare import assert_same_rows
@@ -68,3 +70,14 @@ def test_named_files_are_written_in_small_batches(spark, largest_batch, tmp_path
     assert_same_rows(write_files(pieces, str(tmp_path / "out")), [("a.csv", 100)])
     assert (tmp_path / "out/a.csv").read_bytes() == b"x" * 10_000_000
     assert largest_batch() < MOST_BYTES
+
+
+def test_loose_files_are_compared_in_small_batches(spark, bulky, largest_batch):
+    assert_same_rows(dictionary_record_changes(spark, bulky), [(i, "v002", None, 0, 1, 0) for i in range(SENDERS)])
+    assert largest_batch() < MOST_BYTES
+
+
+def test_loose_files_are_inspected_in_small_batches(spark, bulky, largest_batch):
+    screened = screening.screen_xml(read_table(spark, bulky, "xml_files"), read_schemas(spark, bulky))
+    assert_same_rows(screened.select("file_id", "status", "records"), [(i, "ok", 1) for i in range(SENDERS)])
+    assert largest_batch() < MOST_BYTES
