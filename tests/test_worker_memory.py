@@ -1,14 +1,18 @@
 """A worker's memory does not follow the number of records in a file. The documents, cut ones too, are made up."""
 
+import re
 import tracemalloc
 
+import pytest
+
 from dictdock.operators import screening
+from dictdock.plans.packages.reload import period_stamp
 from dictdock.sinks.dictionary_store import DictionaryStore
-from dictdock.sources import xml
+from dictdock.sources import large, xml
 from dictdock.sources.xsd import parse_schema
 from dictdock.streaming.dictionaries import incremental_ingest
 from tests.support.builders import archive, at, flat_xml, flat_xsd, write_landing
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, executed_plan
 from tests.support.watching import watch_batches
 
 RECORDS = 60_000
@@ -59,3 +63,25 @@ def test_every_record_of_a_long_member_is_ingested_and_none_of_a_cut_one(spark,
     assert_same_rows(incremental_ingest(spark, landing, f"{tmp_path}/out"), [(0, "25", "01", "1", "v002", 0, RECORDS)])
     stored = DictionaryStore(spark, f"{tmp_path}/out/dictionaries").table("v002").select("id", "name", "note")
     assert_same_rows(stored, [(str(i), f"наименование {i}", "") for i in range(RECORDS)])
+
+
+def test_the_rows_of_a_long_document_are_passed_on_as_they_are_read(table, monkeypatch):
+    monkeypatch.setattr(xml, "expand", lambda _files, produce, *_columns: produce)
+    rows = xml.read_records(screening.route(table("xml_files", []), "xml"), SCHEMAS, [], spread=False)
+    count, peak = with_peak(lambda: sum(1 for _ in rows("v002", LONG)))
+    assert count == RECORDS
+    assert peak < MOST_BYTES
+
+
+@pytest.mark.parametrize("row_bytes", [len(LONG), large.LARGE_FILE_BYTES])
+def test_a_member_is_cut_and_stamped_without_a_further_worker(spark, monkeypatch, tmp_path, row_bytes):
+    monkeypatch.setattr(large, "LARGE_FILE_BYTES", row_bytes)
+    # The builder stores members of some lengths uncompressed, and this package has to stay small.
+    document = LONG if len(LONG) % 3 else LONG + b" "
+    sent = [(1, 1, "NSI01251.zip", at(), archive({"V0020125.xml": document}))]
+    records = period_stamp(spark, write_landing(tmp_path, packages=sent, schema_files=[("xsd/v002.xsd", XSD)]))
+    # For XML as for DBF: reading, electing and unpacking.
+    steps = ["MapInArrow", "ArrowEvalPython", "MapInArrow"] * 2
+    assert re.findall(r"\w+EvalPython|MapInArrow", executed_plan(records)) == steps
+    expected = [(i, [str(i), f"наименование {i}", ""], "25") for i in range(RECORDS)]
+    assert_same_rows(records.select("row_index", "cells", "ot_per_y"), expected)
