@@ -1,7 +1,10 @@
 """A worker's memory does not follow the number of records in a file. The documents, cut ones too, are made up."""
 
+import mmap
 import re
 import tracemalloc
+from itertools import starmap
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +12,7 @@ from dictdock.operators import screening
 from dictdock.plans.packages.reload import period_stamp
 from dictdock.sinks.dictionary_store import DictionaryStore
 from dictdock.sources import large, xml
+from dictdock.sources.expand import expand, in_small_batches, per_file
 from dictdock.sources.xsd import parse_schema
 from dictdock.streaming.dictionaries import incremental_ingest
 from tests.support.builders import archive, at, flat_xml, flat_xsd, write_landing
@@ -85,3 +89,19 @@ def test_a_member_is_cut_and_stamped_without_a_further_worker(spark, monkeypatch
     assert re.findall(r"\w+EvalPython|MapInArrow", executed_plan(records)) == steps
     expected = [(i, [str(i), f"наименование {i}", ""], "25") for i in range(RECORDS)]
     assert_same_rows(records.select("row_index", "cells", "ot_per_y"), expected)
+
+
+@pytest.mark.parametrize("as_expression", [False, True])
+def test_a_worker_gives_back_the_room_that_a_big_file_took(spark, as_expression):
+    def echo(content):
+        return content, int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    content = "binary(repeat('x', if(id IN (4, 5), 15000000, 2200000))) AS content"
+    files = in_small_batches(spark.range(0, 12, numPartitions=1).selectExpr("id", content))
+    result = "content binary, held bigint"
+    if as_expression:
+        echoed = files.select("id", per_file(lambda rows: starmap(echo, rows), result, files.content)["held"])
+    else:
+        echoed = expand(files, lambda own: [echo(own)], ["content"], result, ["id"]).drop("content")
+    held = dict(echoed.collect())
+    assert held[11] - held[3] < 15_000_000
