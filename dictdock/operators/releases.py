apply_control_rules: shuffle only what the rules look at

Symptom: Checking 828,090 claim lines (0.06 GB of input) wrote and read 333 MB of shuffle.
Evidence: 183 MB were 1,260,891 line rows sent to their rule sets, 457,035 of them to sets without a usable rule; 24 MB were parsed rules shuffled only to drop replaced files; every patient column travelled too.
Fix: Find the sets in force before the first shuffle and skip those without usable rules, carry only the fields that some rule names, and drop replaced files' rules in place by file key (broadcast only under the row limit, sifted by a fixed-size bitmap above it).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1673 -> 1532 s, shuffle 3.45 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.86 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 373 -> 327 MB; at 6 GB of input CPU 7360 -> 6963 s, shuffle 27.66 -> 18.46 GB, spill 0.18 -> 0.15 GB, read 5.18 -> 5.16 GB, longest task 69 -> 69 s, peak JVM execution memory of a task 1024 -> 940 MB; with hot keys, at 1 GB of input CPU 1699 -> 1495 s, shuffle 3.81 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.87 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 369 -> 323 MB.

@@ -38,11 +38,16 @@ def current_rows(stamped: DataFrame) -> DataFrame:
     return lookup(with_release(stamped), broadcast_if_few(current), RELEASE, "left_semi")
 
 
-def periods_in_force(stamped: DataFrame) -> DataFrame:
-    """The periods from which and until which each release is its sender's last, listed under every year of them."""
+def periods_in_force(stamped: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The periods from which and until which each release is its sender's last, listed under every year of them.
+
+    With ``only``, no other releases are listed, but each still ends the one before it.
+    """
     closing = releases(stamped).groupBy("sender_id", release_period("release").alias("_from"))
     until = F.lead("_from", default=_LAST_PERIOD + 1).over(Window.partitionBy("sender_id").orderBy("_from")) - 1
     spans = closing.agg(F.max("release").alias("release")).withColumn("_until", until)
+    if only is not None:
+        spans = lookup(spans, only.select(*RELEASE), RELEASE, "left_semi")
     return broadcast_if_few(spans.selectExpr("*", "explode(sequence(_from div 100, _until div 100)) AS _year"))
 
 

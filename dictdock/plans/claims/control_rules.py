@@ -34,7 +34,7 @@ from dictdock.operators.claims import with_patient
 from dictdock.operators.frames import union
 from dictdock.operators.releases import RELEASE, periods_in_force, with_release, with_release_in_force
 from dictdock.operators.screening import route
-from dictdock.operators.skew import broadcast_if_few, fan_out, last_per_key, lookup
+from dictdock.operators.skew import broadcast_if_few, fan_out, last_per_key, lookup, with_keys
 from dictdock.plans.claims.load import read_registry_descriptors
 from dictdock.sinks.stores import publish
 from dictdock.sources import xml
@@ -68,17 +68,21 @@ def apply_control_rules(spark: SparkSession, data_dir: str, output: str | None =
     """
     schemas, descriptors = read_schemas(spark, data_dir), read_registry_descriptors(spark, data_dir)
     lines, patients = read_for_parsing(spark, data_dir, "claim_services"), read_table(spark, data_dir, "claim_patients")
-    fields = _fields(descriptors.get("p"), patients, "patient.") | _fields(descriptors.get("u"), lines)
+    line_fields = _fields(descriptors.get("u"), lines)
+    fields = _fields(descriptors.get("p"), patients, "patient.") | line_fields
     listed = materialize(_listed_values(*(read_table(spark, data_dir, name) for name in ("code_lists", "diagnoses"))))
     sent = union(_rule_files(read_table(spark, data_dir, name), name, schemas) for name in RULE_SOURCES)
     delivered = materialize(_interpret(_delivered_rules(sent, schemas), fields, listed))
     sets = delivered.select("origin", "file_id", "arrived_at", *RELEASE, *STAMP)
     files = materialize(last_per_key(sets, ["origin", *RELEASE], ["arrived_at", "file_id"]))
     rules, is_usable = delivered.dropna(subset="row_index"), F.col("status") == USABLE
-    in_force = rules.where(is_usable).join(files, ["origin", "file_id"], "left_semi")
+    in_force = with_keys(rules.where(is_usable), files, ["origin", "file_id"])
 
-    treated = with_patient(lines, patients, F.struct(*patients.columns))
-    facts = _with_sets_in_force(_facts(treated, fields), files)
+    # Lines are shuffled to their patients and then to their rules, so what no rule looks at is left behind first.
+    needed = _needed_fields(in_force, fields)
+    patient = F.struct(*(name for name in patients.columns if name in needed and name not in line_fields))
+    treated = with_patient(_with_sets_in_force(lines, files, in_force), patients, patient)
+    facts = _facts(treated, fields, needed)
     output = output_folder(spark, "control", output)
     broken = publish(_violations(facts, in_force, fields, listed), f"{output}/violations")
     judged = publish(rules.select(*_RULE, "sender_id", "id_test", "field_name", "status"), f"{output}/rules")
@@ -186,23 +190,33 @@ def _magnitude(text: Column, data_type: Column, fields: Mapping[str, _Field]) ->
     return cases.cast("decimal(38,0)")
 
 
-def _facts(treated: DataFrame, fields: Mapping[str, _Field]) -> DataFrame:
+def _needed_fields(rules: DataFrame, fields: Mapping[str, _Field]) -> set[str]:
+    """The fields that any of the rules tests, has in its condition or compares with."""
+    places = rules.select(F.explode(F.concat("tests.place", "tests.other"))).dropna().distinct()
+    names = list(fields)
+    return {names[place] for (place,) in places.collect()}
+
+
+def _with_sets_in_force(lines: DataFrame, files: DataFrame, rules: DataFrame) -> DataFrame:
+    """The lines that answer to any of the rules, with a column per origin: the release in force, if it has any."""
+    with_rules = materialize(rules.select("origin", *RELEASE).distinct())
+    for origin in RULE_SOURCES:
+        is_own = F.col("origin") == origin
+        in_force = periods_in_force(files.where(is_own), only=with_rules.where(is_own))
+        lines = with_release_in_force(lines, in_force).withColumnRenamed("release", origin)
+    return lines.dropna(how="all", subset=RULE_SOURCES)
+
+
+def _facts(treated: DataFrame, fields: Mapping[str, _Field], needed: set[str]) -> DataFrame:
+    """Each line once for every ``origin`` in which it has a ``release``. Of its ``values``, unneeded ones are null."""
+    values = (non_blank(field.text) if name in needed else F.lit(None) for name, field in fields.items())
     facts = {
-        "period": F.col("ot_per"),
         "day": read_as("date_out", "date"),
         "setting": non_blank("usl_ok"),
-        "values": F.array(*(non_blank(field.text) for field in fields.values())).cast("array<string>"),
+        "values": F.array(*values).cast("array<string>"),
     }
-    return with_computed(treated, **facts).select("line_id", "sender_id", *facts)
-
-
-def _with_sets_in_force(facts: DataFrame, files: DataFrame) -> DataFrame:
-    """Each line once for every ``origin`` in which a ``release`` of its sender's rules is in force."""
-    columns = facts.columns
-    for origin in RULE_SOURCES:
-        in_force = periods_in_force(files.where(F.col("origin") == origin))
-        facts = with_release_in_force(facts, in_force, "period").withColumnRenamed("release", origin)
-    return facts.unpivot(columns, RULE_SOURCES, "origin", "release").dropna(subset="release")
+    lines, columns = with_computed(treated, **facts), ["line_id", "sender_id", *facts]
+    return lines.unpivot(columns, RULE_SOURCES, "origin", "release").dropna(subset="release")
 
 
 def _violations(facts: DataFrame, rules: DataFrame, fields: Mapping[str, _Field], listed: DataFrame) -> DataFrame:

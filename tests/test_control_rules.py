@@ -1,9 +1,12 @@
 """Control rules, on rules and claims that are made up for the tests and on those of the sample data."""
 
+import pytest
+
+from dictdock.plans.claims import control_rules
 from dictdock.plans.claims.control_rules import RULE_PARTS, apply_control_rules
 from dictdock.sinks.stores import LoadTable
 from tests.support.builders import at, descriptor, flat_xml, flat_xsd, parent, write_landing
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, executed_plan
 
 # Per rule: its parts, and the lines that break it or else why it is not applied.
 RULES = {
@@ -83,6 +86,87 @@ def test_each_kind_of_rule(spark, tmp_path):
     assert_same_rows(statuses, (dict.fromkeys([*applied, "replaced"], "usable") | unusable).items())
 
 
+@pytest.fixture
+def sparse_rules(tmp_path):
+    """Made-up rules that look at few of the lines and fields, with repeated ids, null keys and sets without rules."""
+
+    def rule_file(*rules):
+        return flat_xml(*({"id_test": name, "datebeg": "01.01.2024"} | RULES[name][0] for name in rules))
+
+    fields = "line_id sender_id ot_per perscode date_in date_out sum_rub".split()
+    lines = [
+        (1, 1, "0124", "P", "2024-01-09", "2024-01-08", None),
+        (1, 1, "0124", "P", "2024-01-09", "2024-01-08", None),
+        (2, 1, "0224", None, None, None, None),
+        (3, 1, "0324", "Q", "2024-03-09", "2024-03-08", None),
+        (4, 1, "0424", "Q", "2024-04-09", "2024-04-08", None),
+        (5, 1, None, "Q", None, None, None),
+        (6, None, "0124", "Q", None, None, None),
+        (7, 2, "0124", "Q", None, None, None),
+    ]
+    return write_landing(
+        tmp_path / "in",
+        schema_files=[
+            ("xsd/q023.xsd", flat_xsd(*RULE_PARTS)),
+            ("registry/u.json", descriptor("NHISTORY:C3 SUM_RUB:N10.2 DATE_IN:D8 DATE_OUT:D8")),
+            ("registry/p.json", descriptor("FAM:C9 BIRTHDAY:D8")),
+        ],
+        rule_files=[
+            (1, 1, "Q0230124.xml", at(0), rule_file("mask")),
+            *[(2, 1, "Q0230124.xml", at(1), rule_file("order", "patient"))] * 2,
+            (3, 1, "Q0230324.xml", at(0), rule_file()),
+        ],
+        xml_files=[
+            (1, 1, "Q0230224.xml", at(0), rule_file("required")),
+            (2, 1, "Q0230424.xml", at(0), rule_file("field")),
+        ],
+        claim_services=[dict(zip(fields, line), batch_id=1, nhistory="unread") for line in lines],
+        claim_patients=[
+            {"row_id": 1, "batch_id": 1, "perscode": "P", "fam": "unread"},
+            {"row_id": 2, "batch_id": 1, "perscode": "P ", "fam": "unread", "birthday": "2000-02-29"},
+            {"row_id": 3, "batch_id": 1, "perscode": None, "fam": "unread", "birthday": "2000-02-29"},
+        ],
+    )
+
+
+def test_repeated_ids_null_keys_and_sets_without_rules(spark, sparse_rules):
+    expected = [("rule_files", "order", 1)] * 4 + [("rule_files", "patient", 2)] * 2
+    expected += [("xml_files", "required", 2), ("xml_files", "required", 3), ("xml_files", "field", -1)]
+    assert_same_rows(apply_control_rules(spark, sparse_rules).select("origin", "rule_id", "line_id"), expected)
+
+
+def test_what_no_rule_looks_at_is_left_behind_before_any_shuffle(spark, sparse_rules, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    given = {}
+
+    def watch(name):
+        operator = getattr(control_rules, name)
+        monkeypatch.setattr(control_rules, name, lambda *inputs: operator(*given.setdefault(name, inputs)))
+
+    watch("with_patient")
+    watch("fan_out")
+    apply_control_rules(spark, sparse_rules)
+    (lines, patients, patient), (facts, rules, *_) = given["with_patient"], given["fan_out"]
+    assert_same_rows(lines.select("line_id"), [(1,), (1,), (2,), (3,)])
+    assert patients.select(patient).schema[0].dataType.names == ["birthday"]
+    met = [(1, "rule_files"), (1, "rule_files"), (2, "rule_files"), (2, "xml_files"), (3, "xml_files")]
+    assert_same_rows(facts.select("line_id", "origin"), met)
+    assert facts.where("array_contains(values, 'unread')").isEmpty()
+    assert "ShuffleQueryStage" not in executed_plan(rules)
+
+
+def test_lines_are_checked_without_any_rule_on_patients_or_any_rule_at_all(spark, tmp_path):
+    rule = flat_xml({"id_test": "required", "datebeg": "01.01.2024"} | RULES["required"][0])
+    tables = {
+        "schema_files": [("xsd/q023.xsd", flat_xsd(*RULE_PARTS)), ("registry/u.json", descriptor("SUM_RUB:N10.2"))],
+        "claim_services": [{"line_id": 1, "sender_id": 1, "batch_id": 1, "perscode": "P", "ot_per": "0124"}],
+        "claim_patients": [{"row_id": 1, "batch_id": 1, "perscode": "P"}],
+    }
+    ruled = write_landing(tmp_path / "ruled", rule_files=[(1, 1, "Q0230124.xml", at(0), rule)], **tables)
+    assert_same_rows(apply_control_rules(spark, ruled).select("rule_id", "line_id"), [("required", 1)])
+    assert apply_control_rules(spark, write_landing(tmp_path / "free", **tables)).isEmpty()
+
+
 def test_most_delivered_rules_apply_and_some_fail(spark, sample, tmp_path):
     report = apply_control_rules(spark, sample.folder, str(tmp_path))
     assert report.schema.simpleString() == (
