decode_claims: look providers up before lines carry names

Symptom: Decoding 828,090 claim lines (0.02 GB of input) wrote and read 125 MB of shuffle.
Evidence: 119 MB were the lines on their way to the provider join, which came last, so each already carried five titles and a diagnosis name.
Fix: Join providers first, while lines hold only codes. Provider names grow with the data and stay shuffled; Spark hashes them instead of sorting the lines only where it measures every partition as within the advisory size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 581 -> 471 s, shuffle 1.25 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 320 -> 201 MB; at 6 GB of input CPU 2514 -> 2022 s, shuffle 13.66 -> 3.84 GB, spill 0.32 -> 0.00 GB, read 1.40 -> 1.52 GB, longest task 77 -> 55 s, peak JVM execution memory of a task 973 -> 201 MB; with hot keys, at 1 GB of input CPU 604 -> 561 s, shuffle 1.32 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 320 -> 201 MB.

@@ -1,11 +1,12 @@
 """Joins and per-key orderings that hold up when one key has a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dictdock.functions.columns import constant
@@ -15,6 +16,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 _ROWS_PER_SALT = 2000
 _LANES = 1024
+_HASHED_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def lookup(
@@ -37,6 +39,23 @@ def lookup(
     return rows.join(keyed, condition if when is None else condition & when, how).drop("_key")
 
 
+@contextmanager
+def hashed_lookups(spark: SparkSession) -> Iterator[None]:
+    """Spare the rows of a shuffled ``lookup`` their sort, in the actions of this block, where its table allows it.
+
+    Adaptive execution hashes the table only if it has measured each of its partitions at no more than the advisory
+    size, and sorts as usual otherwise. Unlike a join hint, this leaves a small table to be broadcast.
+    """
+    if spark.conf.get(_HASHED_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(_HASHED_BYTES, spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_HASHED_BYTES)
+
+
 def broadcast_if_few(summary: DataFrame) -> DataFrame:
     """Count a narrow summary of a large table, and mark it for broadcast only if it has few enough rows.
 

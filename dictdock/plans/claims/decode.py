@@ -9,7 +9,7 @@ from dictdock.functions.values import read_as, read_span
 from dictdock.operators.claims import amount, diagnosis_code
 from dictdock.operators.intervals import least_by_stretch
 from dictdock.operators.releases import RELEASE, periods_in_force, with_release, with_release_in_force
-from dictdock.operators.skew import broadcast_if_few, lookup
+from dictdock.operators.skew import broadcast_if_few, hashed_lookups, lookup
 from dictdock.plans.claims.checks import CODE_LISTS
 from dictdock.sinks.stores import publish
 from dictdock.sources.tables import read_for_parsing, read_table
@@ -30,11 +30,13 @@ def decode_claims(spark: SparkSession, data_dir: str, output: str | None = None)
     lines = with_computed(lines, service_date=read_as("date_out", "date"), amount=amount())
     lines = lines.select("line_id", "sender_id", "service_date", "amount", *codes)
 
-    decoded = _with_titles(lines, read_table(spark, data_dir, "code_lists"))
+    # Providers grow with senders and releases, so lines are shuffled to them. They go while they hold only codes.
+    decoded = _with_provider(lines, read_table(spark, data_dir, "providers"))
+    decoded = _with_titles(decoded, read_table(spark, data_dir, "code_lists"))
     decoded = _with_diagnosis(decoded, read_table(spark, data_dir, "diagnoses"))
-    decoded = _with_provider(decoded, read_table(spark, data_dir, "providers"))
     table = decoded.select(*lines.columns, "provider_name", "diagnosis_name", *TITLES.values())
-    return publish(table, output_folder(spark, "decoded-claims", output)).drop(*codes)
+    with hashed_lookups(spark):
+        return publish(table, output_folder(spark, "decoded-claims", output)).drop(*codes)
 
 
 def _with_titles(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
