@@ -11,7 +11,7 @@ from dictdock.sinks.stores import ReplaceTable
 from dictdock.sources.sizes import by_file_size
 from dictdock.sources.tables import read_table
 from dictdock.sources.xsd import Schemas, read_schemas
-from dictdock.workspace import output_folder, staged
+from dictdock.workspace import materialize, output_folder, staged
 
 
 def reload_manifest(store: ReplaceTable, packages: DataFrame, schemas: Schemas) -> None:
@@ -38,18 +38,23 @@ def reload_dictionary_tables(spark: SparkSession, data_dir: str, output: str | N
     store = DictionaryStore(spark, output_folder(spark, "dictionaries", output))
 
     def load(chosen: DataFrame, figure: str) -> DataFrame:
+        """The packages that the store then holds, marked with the ``figure`` towards which their records count."""
         with staged(screening.elected_members(chosen, schemas)) as members:
             store.load(members, schemas)
-        supplied = store.packages().select(*STORE_KEY, F.explode("tables").alias("table_name"), F.lit(0).alias(figure))
-        return supplied.union(store.counts().drop("delivery_id"))
+        return materialize(store.packages()).withColumn("figure", F.lit(figure))
 
     before = load(deliveries.first_sent(packages), "rows_before")
-    first_sends = store.packages().select("delivery_id")
+    first_sends = before.select("delivery_id")
     after = load(without_keys(deliveries.standing(packages), first_sends, ["delivery_id"]), "rows_after")
-    resent = store.packages().join(first_sends, "delivery_id", "left_anti")
-
-    counts = before.unionByName(after, allowMissingColumns=True).fillna(0).groupBy(*STORE_KEY, "table_name")
-    totals = counts.agg(*(F.sum(name).alias(name) for name in ("rows_before", "rows_after")))
+    resent = after.join(first_sends, "delivery_id", "left_anti")
+
+    # A load rewrites no earlier one, so one pass over the store reads back what it held before and what it holds now.
+    stored, place = before.union(after), [*STORE_KEY, "rows_load"]
+    counted = lookup(store.counts(stored), stored.select(*place, "figure"), place, "inner")
+    supplied = stored.select(*STORE_KEY, F.explode("tables").alias("table_name"))
+    counts = counted.unionByName(supplied, allowMissingColumns=True).fillna(0).groupBy(*STORE_KEY, "table_name")
+    shares = {name: F.when(F.col("figure") == name, F.col("n_rows")) for name in ("rows_before", "rows_after")}
+    totals = counts.agg(*(F.sum(share.otherwise(0)).alias(name) for name, share in shares.items()))
     return lookup(totals, resent.select(*STORE_KEY, F.lit(True).alias("reloaded")), STORE_KEY).fillna(False)
 
 

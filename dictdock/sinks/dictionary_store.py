@@ -11,7 +11,7 @@ from dictdock.operators.layouts import without_repeats
 from dictdock.operators.screening import ACCEPTED, OK, convertible
 from dictdock.operators.skew import last_per_key, without_keys
 from dictdock.sinks.fields import FieldCatalog
-from dictdock.sinks.stores import ReplaceTable
+from dictdock.sinks.stores import LOAD, ReplaceTable
 from dictdock.sources import dbf, xml
 from dictdock.sources.xsd import Schemas
 from dictdock.workspace import materialize
@@ -67,12 +67,17 @@ class DictionaryStore:
         self.records.replace(rows.sortWithinPartitions(*_PARTITIONS, "ot_per_m"), fresh, catalog.notes)
 
     def packages(self) -> DataFrame:
-        """The stored package of each key, with the ``tables`` that it supplied, empty ones too."""
-        return self.records.versions.read().select(*STORE_KEY, *ARRIVAL_ORDER, "tables")
+        """The stored package of each key, with the ``tables`` that it supplied, empty ones too, and its load."""
+        return self.records.versions.read().select(*STORE_KEY, *ARRIVAL_ORDER, "tables", "rows_load")
 
-    def counts(self) -> DataFrame:
-        """The number of stored records per key and table."""
-        return self.records.read().groupBy(*STORE_KEY, "table_name", "delivery_id").agg(F.count("*").alias("n_rows"))
+    def counts(self, packages: DataFrame | None = None) -> DataFrame:
+        """The number of stored records per key and table.
+
+        Given ``packages``, listed at any times since the last compaction, one pass counts theirs per ``rows_load``.
+        """
+        loads = [] if packages is None else [F.col(LOAD).alias("rows_load")]
+        groups = self.records.read(versions=packages).groupBy(*STORE_KEY, "table_name", "delivery_id", *loads)
+        return groups.agg(F.count("*").alias("n_rows"))
 
     def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """One dictionary with a text column for every field that it was ever loaded with, then sender and stamp.
